@@ -1,0 +1,35 @@
+"""General-purpose expression helpers."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for ``groupBy`` and ``agg``, which have no ``selectExpr`` form of their own."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def text_literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def int_array(values: Iterable[int]) -> str:
+    """A constant array that stays one node of the plan however long it is."""
+    return f"from_json('{json.dumps(list(values))}', 'array<int>')"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and call it ``name`` in ``body``, also within the body's lambdas."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def count_at_most(ascending: str, bound: str) -> str:
+    """How many elements of a sorted array are at most ``bound``, by binary search."""
+    return f"""aggregate(
+        sequence(CAST(log2(size({ascending}) + 1) AS INT), 0),
+        0,
+        (found, bit) -> found + IF(get({ascending}, found + (1 << bit) - 1) <= {bound}, 1 << bit, 0))"""
