@@ -1,0 +1,121 @@
+"""Equal-weight purchases in whole shares, with the leftover cash reinvested in turns.
+
+The rule is described in ``closebook.functions.shares``. Both functions here apply it to *positions*,
+rows with a portfolio's ``keys`` and
+
+* ``requested_symbol`` and ``start_close``, the ticker and its buying price as money,
+* ``allocation``, the money this position adds to the portfolio's capital,
+* ``dearest_first``, the order in which leftover cash is offered; equal prices go by ticker.
+
+They keep all columns and add ``turn``, the position's place in that order from 0, ``shares`` and the
+portfolio's ``cash_remaining``. They give the same result and differ only in the sizes they suit.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from closebook.defaults import LEFTOVER_STRATEGIES
+from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
+from closebook.distributed.ordering import running_totals
+from closebook.distributed.skew import broadcast_if_few
+from closebook.functions.prices import MONEY, money
+from closebook.functions.shares import whole_share_purchase
+from closebook.functions.sql import exprs
+from closebook.functions.text import share_list
+
+PRIORITY = "IF(dearest_first, -start_close, start_close)"
+BASE_SHARES = "(allocation DIV start_close)"
+EXTRA_SHARES = f"(shares - {BASE_SHARES})"
+
+# Aggregates over the holdings of one portfolio; all of them are zero or 'none' without any.
+TOTAL_SHARES = "coalesce(sum(shares), 0)"
+TOTAL_INVESTED = money("coalesce(sum(shares * start_close), 0)")
+CASH_REMAINING = money("coalesce(max(cash_remaining), 0)")
+END_VALUE = money("coalesce(sum(shares * end_close), 0)")
+END_WEALTH = money(f"{END_VALUE} + {CASH_REMAINING}")
+EXTRA_SHARE_BUYS = share_list(
+    f"collect_list(IF({EXTRA_SHARES} > 0, struct(requested_symbol, {EXTRA_SHARES} AS shares), NULL))"
+)
+
+
+def check_strategy(leftover_strategy: str) -> None:
+    if leftover_strategy not in LEFTOVER_STRATEGIES:
+        raise ValueError(f"Unknown leftover strategy {leftover_strategy!r}; choose one of {LEFTOVER_STRATEGIES}.")
+
+
+def buy_in_one_task(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For portfolios known to be small: each is gathered into one row. One shuffle, nothing eager."""
+    others = [column for column in positions.columns if column not in (*keys, "requested_symbol")]
+    lot = f"struct({PRIORITY} AS priority, requested_symbol, {', '.join(others)})"
+    return (
+        positions.repartition(*keys)
+        .groupBy(*keys)
+        .agg(*exprs(f"sort_array(collect_list({lot})) AS lot", "sum(allocation) AS capital"))
+        .selectExpr(*keys, "lot", f"{whole_share_purchase('lot.start_close', 'capital')} AS purchase")
+        .selectExpr(*keys, "purchase.cash AS cash_remaining", "lot", "purchase.shares AS shares")
+        .selectExpr(*keys, "cash_remaining", "posexplode_outer(arrays_zip(lot, shares)) AS (turn, held)")
+        .selectExpr(*keys, "held.lot.*", "bigint(turn) AS turn", "held.shares", "cash_remaining")
+        .drop("priority")
+    )
+
+
+def buy_across_tasks(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For portfolios of any size: positions stay spread out, and only one row per portfolio changes.
+
+    A position's ``reach`` is the cost of one share of everything up to its turn, which makes a run an
+    interval of reach. Each run costs two scans of the positions; a handful of runs is usual.
+    """
+    keys = list(keys)
+    queue = checkpoint(running_totals(positions, keys, [PRIORITY, "requested_symbol"], place="1", reach="start_close"))
+    stakes, portfolio_count = checkpoint_counted(
+        queue.groupBy(*keys).agg(*exprs(f"{money('sum(allocation)')} AS capital", "count(*) AS position_count"))
+    )
+
+    def beside(per_portfolio: DataFrame) -> DataFrame:
+        return queue.join(broadcast_if_few(per_portfolio, portfolio_count), keys)
+
+    base_shares = "(capital DIV (start_close * position_count))"
+    wallets = (
+        beside(stakes)
+        .groupBy(*keys, "capital", "position_count")
+        .agg(
+            *exprs(
+                f"{money(f'capital - sum({base_shares} * start_close)')} AS cash",
+                "min(start_close) AS cheapest",
+                f"CAST(array() AS ARRAY<STRUCT<skipped: {MONEY}, cost: {MONEY}, times: BIGINT>>) AS runs",
+            )
+        )
+    )
+    wallets, still_buying = checkpoint_counted(wallets, "cash >= cheapest")
+    while still_buying:
+        starts = (
+            beside(wallets.select(*keys, "cash"))
+            .where("start_close <= cash")
+            .groupBy(*keys, "cash")
+            .agg(*exprs(f"{money('min(reach - start_close)')} AS skipped"))
+        )
+        runs = (
+            beside(starts)
+            .where("reach <= skipped + cash")
+            .groupBy(*keys, "skipped")
+            .agg(*exprs(f"{money('max(reach) - skipped')} AS cost"))
+        )
+        wallets, still_buying = checkpoint_counted(_after_runs(wallets, runs, keys), "cash >= cheapest")
+
+    extra_shares = """aggregate(
+        runs, 0L, (extra, run) -> extra + IF(reach > run.skipped AND reach <= run.skipped + run.cost, run.times, 0))"""
+    return beside(wallets).selectExpr(
+        *positions.columns, "place - 1 AS turn", f"{base_shares} + {extra_shares} AS shares", "cash AS cash_remaining"
+    )
+
+
+def _after_runs(wallets: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
+    return wallets.join(runs, keys, "left").selectExpr(
+        *keys,
+        "capital",
+        "position_count",
+        "cheapest",
+        "coalesce(cash % cost, cash) AS cash",
+        "IF(cost IS NULL, runs, array_append(runs, struct(skipped, cost, cash DIV cost AS times))) AS runs",
+    )

@@ -1,0 +1,120 @@
+"""Pairs of portfolios with nearly the same tickers, found exactly without comparing all pairs.
+
+This is a prefix-filtered set similarity join (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins
+for Near Duplicate Detection", 2008). With every list sorted from its rarest ticker to its most
+popular, two lists that overlap enough must share one of their first few tickers, so the tickers that
+nearly everyone holds bring no candidates together. Identical lists are searched for only once.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+
+from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
+from closebook.distributed.ordering import running_totals
+from closebook.distributed.skew import GROUP_LIMIT, HotKeys
+from closebook.functions.sql import exprs
+
+# Wherever many rows meet many, one side is cut into parts of about this size.
+PART_SIZE = 1_000
+
+
+def overlapping_portfolios(
+    members: DataFrame, min_overlap: Fraction = Fraction(4, 5), group_limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """Every pair whose shared tickers are at least ``min_overlap``, above zero, of all their tickers."""
+    listed, row_count = checkpoint_counted(members.where("requested_symbol IS NOT NULL").distinct())
+    long_lists = HotKeys.find(listed, ["portfolio_id"], group_limit, row_count)
+    popular = HotKeys.find(listed, ["requested_symbol"], group_limit, row_count)
+    lists = _lists_with_originals(listed, group_limit)
+
+    originals = lists.where("portfolio_id = original").select("portfolio_id", "length", "parity")
+    entries = long_lists.join(listed, originals, "requested_symbol")
+    entries = popular.join(entries, listed.groupBy("requested_symbol").count(), "portfolio_id")
+    ranked = running_totals(entries, ["portfolio_id"], ["count", "requested_symbol"], place="1")
+
+    shared = (
+        long_lists.join(listed, _candidates(ranked, min_overlap), "requested_symbol")
+        .join(listed.selectExpr("portfolio_id AS partner", "requested_symbol"), ["partner", "requested_symbol"])
+        .groupBy("portfolio_id", "partner", "both_lengths")
+        .count()
+    )
+    similar = shared.selectExpr(
+        "portfolio_id AS original", "partner", "count AS shared_tickers", "both_lengths - count AS all_tickers"
+    ).where(f"shared_tickers >= {_at_least(min_overlap, 'all_tickers')}")
+    identical = lists.where("portfolio_id = original AND copies > 1").selectExpr(
+        "original", "original AS partner", "length AS shared_tickers", "length AS all_tickers"
+    )
+    return _portfolio_pairs(similar.unionByName(identical), lists)
+
+
+def _at_least(share: Fraction, count: str) -> str:
+    """``share`` of ``count``, rounded up, in whole numbers throughout."""
+    return f"(({share.numerator} * ({count}) + {share.denominator - 1}) DIV {share.denominator})"
+
+
+def _lists_with_originals(listed: DataFrame, group_limit: int) -> DataFrame:
+    """Each list's ``length``, and the smallest id and number of the lists with its 128-bit fingerprint.
+
+    In ``parity`` every ticker flips one of 64 bits, so two lists differ in at least as many tickers
+    as their parities differ in bits.
+    """
+    lists, list_count = checkpoint_counted(
+        listed.groupBy("portfolio_id").agg(
+            *exprs(
+                "count(*) AS length",
+                "bit_xor(xxhash64(requested_symbol)) AS first_print",
+                "bit_xor(xxhash64(1, requested_symbol)) AS second_print",
+                "bit_xor(1L << (hash(requested_symbol) & 63)) AS parity",
+            )
+        )
+    )
+    fingerprint = ["length", "first_print", "second_print"]
+    originals = lists.groupBy(*fingerprint).agg(*exprs("min(portfolio_id) AS original", "count(*) AS copies"))
+    return checkpoint(HotKeys.find(lists, fingerprint, group_limit, list_count).join(lists, originals, "portfolio_id"))
+
+
+def _candidates(ranked: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """The pairs of a list and a longer ``partner`` that no cheap bound rules out."""
+    of_both = min_overlap / (1 + min_overlap)
+    parts = f"ceil(count / {PART_SIZE})"
+    shorter = ranked.where(f"count > 1 AND place <= length - {_at_least(2 * of_both, 'length')} + 1").selectExpr(
+        "*", f"pmod(xxhash64(portfolio_id), {parts}) AS part"
+    )
+    longer = ranked.where(f"count > 1 AND place <= length - {_at_least(min_overlap, 'length')} + 1").selectExpr(
+        "requested_symbol",
+        "struct(portfolio_id, length, place, parity) AS other",
+        f"explode(sequence(0, {parts} - 1)) AS part",
+    )
+    needed = _at_least(of_both, "length + other.length")
+    return (
+        shorter.join(longer, ["requested_symbol", "part"])
+        .where("(length, portfolio_id) < (other.length, other.portfolio_id)")
+        .where(f"least(length - place, other.length - other.place) + 1 >= {needed}")
+        .where(f"bit_count(parity ^ other.parity) <= length + other.length - 2 * {needed}")
+        .selectExpr("portfolio_id", "other.portfolio_id AS partner", "length + other.length AS both_lengths")
+        .distinct()
+    )
+
+
+def _portfolio_pairs(matches: DataFrame, lists: DataFrame) -> DataFrame:
+    """Spell out matches between distinct lists for all portfolios that have them, part by part."""
+    holders = lists.groupBy(*exprs("original", f"pmod(xxhash64(portfolio_id), ceil(copies / {PART_SIZE})) AS part")).agg(
+        *exprs("collect_list(portfolio_id) AS holders")
+    )
+    partners = holders.selectExpr("original AS partner", "part AS partner_part", "holders AS partner_holders")
+    return (
+        matches.join(holders, "original")
+        .join(partners, "partner")
+        .repartition("original", "part", "partner", "partner_part")
+        .selectExpr("*", "explode(holders) AS one")
+        .selectExpr("*", "explode(partner_holders) AS other")
+        .where("original != partner OR one < other")
+        .selectExpr(
+            "least(one, other) AS portfolio_a",
+            "greatest(one, other) AS portfolio_b",
+            "shared_tickers",
+            "all_tickers",
+            "shared_tickers / all_tickers AS overlap",
+        )
+    )

@@ -1,0 +1,83 @@
+"""The one equal-weight portfolio that holds every ticker, bought at their first closes."""
+
+from collections.abc import Sequence
+from decimal import Decimal
+from itertools import product
+
+from pyspark.sql import DataFrame
+
+from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, DEAREST_FIRST, LEFTOVER_STRATEGIES
+from closebook.distributed.checkpoints import checkpoint_counted
+from closebook.distributed.skew import GROUP_LIMIT
+from closebook.functions.prices import money, share_price
+from closebook.functions.sql import exprs
+from closebook.operators import allocation as purchases
+from closebook.operators.growth import span_ends
+
+Scenario = tuple[Decimal | int, str]
+
+_SCENARIO_KEYS = ["allocation", "leftover_strategy"]
+
+
+def _scenario_rows(scenarios: Sequence[Scenario]) -> str:
+    rows = []
+    for allocation, strategy in scenarios:
+        purchases.check_strategy(strategy)
+        if allocation < 0:
+            raise ValueError(f"An allocation cannot be negative: {allocation}.")
+        rows.append(f"named_struct('allocation', {money(f'{allocation:f}')}, 'leftover_strategy', '{strategy}')")
+    return f"inline(array({', '.join(rows)}))"
+
+
+def universe_holdings(
+    ends: DataFrame, ticker_count: int, scenarios: Sequence[Scenario], group_limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """The purchase of all ``ticker_count`` tickers of ``ends``, once per allocation and strategy."""
+    positions = ends.selectExpr(
+        "requested_symbol",
+        f"{share_price('start_close')} AS start_close",
+        f"{share_price('end_close')} AS end_close",
+        _scenario_rows(scenarios),
+    ).selectExpr("*", f"leftover_strategy = '{DEAREST_FIRST}' AS dearest_first")
+    buy = purchases.buy_in_one_task if ticker_count <= group_limit else purchases.buy_across_tasks
+    return buy(positions, _SCENARIO_KEYS)
+
+
+def universe_positions(
+    prices: DataFrame,
+    allocation: Decimal | int = ALLOCATION,
+    leftover_strategy: str = CHEAPEST_FIRST,
+    group_limit: int = GROUP_LIMIT,
+) -> DataFrame:
+    """One row per ticker: its shares from the allocation and from leftovers, and their value at the end."""
+    ends, ticker_count = checkpoint_counted(span_ends(prices))
+    return universe_holdings(ends, ticker_count, [(allocation, leftover_strategy)], group_limit).selectExpr(
+        "requested_symbol",
+        "start_close",
+        "end_close",
+        f"{purchases.BASE_SHARES} AS base_shares",
+        f"{purchases.EXTRA_SHARES} AS extra_shares",
+        f"{money('shares * end_close')} AS end_value",
+    )
+
+
+def allocation_sweep(
+    prices: DataFrame, allocations: Sequence[int] = (1_000, 10_000, 100_000), group_limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """The portfolio's totals for each allocation under both strategies, from one scan of the prices."""
+    scenarios = list(product(sorted(set(allocations)), LEFTOVER_STRATEGIES))
+    ends, ticker_count = checkpoint_counted(span_ends(prices))
+    holdings = universe_holdings(ends, ticker_count, scenarios, group_limit)
+    if not ticker_count:
+        empty_handed = prices.sparkSession.sql(f"SELECT {_scenario_rows(scenarios)}")
+        holdings = holdings.unionByName(empty_handed, allowMissingColumns=True)
+    totals = holdings.groupBy(*_SCENARIO_KEYS).agg(
+        *exprs(
+            f"{purchases.TOTAL_SHARES} AS total_shares",
+            f"coalesce(sum({purchases.EXTRA_SHARES}), 0) AS extra_shares",
+            f"{purchases.TOTAL_INVESTED} AS total_invested",
+            f"{purchases.CASH_REMAINING} AS cash_remaining",
+            f"{purchases.END_VALUE} AS end_value",
+        )
+    )
+    return totals.selectExpr("bigint(allocation) AS allocation", "* EXCEPT (allocation)")
