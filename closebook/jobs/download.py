@@ -1,0 +1,119 @@
+"""Asking the price vendor for the listed tickers, from the executors, and landing every answer as it came."""
+
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import urlopen
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from closebook.defaults import REPORT_YEAR
+from closebook.distributed.checkpoints import checkpoint_counted
+from closebook.functions.dates import Period, date_literal
+from closebook.operators.companies import vendor_symbols
+from closebook.sources import vendor
+from closebook.sources.tables import SCHEMAS
+
+# A connection lands its answers after about this many requests, which is all that a lost task repeats.
+REQUESTS_PER_TASK = 50
+
+Answer = tuple[int | None, str | None]
+
+
+def http_get(url: str, timeout_seconds: float) -> Answer:
+    """The status and body of a GET; both are ``None`` if no answer came."""
+    try:
+        with urlopen(url, timeout=timeout_seconds) as answer:
+            return answer.status, answer.read().decode(errors="replace")
+    except HTTPError as refusal:
+        return refusal.code, refusal.read().decode(errors="replace")
+    except (OSError, HTTPException):
+        return None, None
+
+
+@dataclass(frozen=True)
+class VendorAccess:
+    """How to reach the vendor, and how hard it may be pressed.
+
+    ``url_template`` has the fields ``{symbol}``, ``{start}`` and ``{end}``, and should ask for
+    unadjusted daily closes. Each of the ``connections`` waits ``pause_seconds`` after a request, and
+    that much longer with every refusal.
+    """
+
+    url_template: str
+    pause_seconds: float = 12.5
+    connections: int = 1
+    max_attempts: int = 3
+    timeout_seconds: float = 30
+    get: Callable[[str, float], Answer] = http_get
+
+    def attempts(self, symbol: str, period: Period) -> Iterator[dict]:
+        url = self.url_template.format(symbol=quote(symbol, safe=""), start=period.start, end=period.end)
+        for attempt in range(1, self.max_attempts + 1):
+            status, payload = self.get(url, self.timeout_seconds)
+            yield dict(symbol=symbol, attempt=attempt, http_status=status, fetched_at=datetime.now(UTC), payload=payload)
+            time.sleep(self.pause_seconds * (attempt if status == vendor.HTTP_THROTTLED else 1))
+            if status != vendor.HTTP_THROTTLED:
+                break
+
+
+def pending_requests(
+    companies: DataFrame, responses: DataFrame, period: Period = REPORT_YEAR, aliases: DataFrame | None = None
+) -> DataFrame:
+    """The vendor symbols of listed tickers that have no readable, uncut answer for the whole period yet."""
+    start, end = date_literal(period.start), date_literal(period.end)
+    covering = responses.where(f"range_start <= {start} AND range_end >= {end}")
+    answered = vendor.outcomes_by_symbol(vendor.read_answers(covering))
+    return (
+        vendor_symbols(companies, aliases)
+        .groupBy("symbol")
+        .count()
+        .join(answered.where("arrays_overlap(outcomes, array('ok', 'empty'))"), "symbol", "left_anti")
+        .selectExpr("symbol", f"{start} AS range_start", f"{end} AS range_end", "count AS listed_tickers")
+    )
+
+
+def download_prices(
+    companies: DataFrame,
+    access: VendorAccess,
+    landing_dir: str,
+    period: Period = REPORT_YEAR,
+    aliases: DataFrame | None = None,
+) -> int:
+    """Make the pending requests, add every attempt to the landing folder, and return their number.
+
+    Run again, it asks only for what is still missing.
+    """
+    spark = companies.sparkSession
+    spark.createDataFrame([], SCHEMAS["vendor_responses"]).write.mode("append").parquet(landing_dir)
+    landed = spark.read.schema(SCHEMAS["vendor_responses"]).parquet(landing_dir)
+    requests, request_count = checkpoint_counted(pending_requests(companies, landed, period, aliases))
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for symbol in batch["symbol"]:
+                yield pd.DataFrame(access.attempts(symbol, period))
+
+    waves = -(-request_count // (REQUESTS_PER_TASK * access.connections))
+    run = f"'{uuid.uuid4().hex}'"
+    for wave in range(waves):
+        attempts = (
+            requests.where(f"pmod(xxhash64(symbol), {waves}) = {wave}")
+            .repartition(access.connections)
+            .mapInPandas(ask, "symbol string, attempt int, http_status int, fetched_at timestamp, payload string")
+        )
+        responses = attempts.selectExpr(
+            "*",
+            f"xxhash64({run}, symbol, attempt) AS response_id",
+            f"xxhash64({run}, symbol) AS request_id",
+            f"{date_literal(period.start)} AS range_start",
+            f"{date_literal(period.end)} AS range_end",
+        )
+        responses.select(*landed.columns).write.mode("append").parquet(landing_dir)
+    return request_count

@@ -11,7 +11,7 @@ from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.skew import HotKeys
 from closebook.functions.dates import Period
 from closebook.jobs.loading import save_table
-from closebook.operators.companies import known_renames, vendor_symbols
+from closebook.operators.companies import vendor_symbols
 from closebook.sources import csv_files, vendor
 from closebook.sources.tables import SCHEMAS
 
@@ -44,11 +44,10 @@ def ingest_prices(
 ) -> Ingest:
     """Write ``daily_prices`` as CSV: the latest close the vendor offered for each listed ticker and day."""
     spark = responses.sparkSession
-    renames = known_renames(spark) if aliases is None else aliases
     (answers, failed_count), (tickers, ticker_count) = run_together(
         spark,
         lambda: checkpoint_counted(vendor.without_readable_payloads(vendor.read_answers(responses)), "items IS NULL"),
-        lambda: checkpoint_counted(vendor_symbols(companies, renames).drop("renamed")),
+        lambda: checkpoint_counted(vendor_symbols(companies, aliases).drop("renamed")),
     )
     log.info("%d vendor answers failed or were unreadable", failed_count)
 

@@ -1,20 +1,18 @@
 """The report jobs, from any source of prices to the written answers."""
 
 import logging
-from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, REPORT_YEAR
-from closebook.distributed.checkpoints import observed
 from closebook.functions.dates import Period
 from closebook.functions.sql import exprs, text_literal
 from closebook.jobs.ingest import ingest_prices, ingested_prices
 from closebook.jobs.loading import load_company_list, load_price_lines, save_table
 from closebook.operators import answers
 from closebook.operators.allocation import check_strategy
-from closebook.operators.bars import UNUSABLE_ROW
+from closebook.operators.answers import Report
 from closebook.operators.book import PortfolioBook
 from closebook.operators.portfolios import portfolio_answers
 from closebook.sources import csv_files
@@ -22,14 +20,6 @@ from closebook.sources import csv_files
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Report:
-    """The written answers as read back, and how many price rows or lines they had to leave out."""
-
-    results: DataFrame
-    rejected_count: int
-
-
 def write_report(
     prices: DataFrame,
     companies: DataFrame,
@@ -39,14 +29,11 @@ def write_report(
 ) -> Report:
     """Write ``results``, one CSV file with the four answers in their fixed order."""
     check_strategy(leftover_strategy)
-    prices, counts = observed(
-        prices.selectExpr("requested_symbol", "trade_date", "close_price"), rejected=f"count_if({UNUSABLE_ROW})"
-    )
+    report = answers.all_answers(prices, companies, allocation, leftover_strategy)
+    log.info("%d price rows were rejected", report.rejected_count)
     place = f"array_position(array({', '.join(map(text_literal, answers.METRICS))}), metric)"
-    four_rows = answers.all_answers(prices, companies, allocation, leftover_strategy)
-    results = csv_files.write_results(four_rows.repartition(1).sortWithinPartitions(*exprs(place)), f"{output_dir}/results")
-    log.info("%d price rows were rejected", counts.get["rejected"])
-    return Report(results, counts.get["rejected"])
+    four_rows = report.results.repartition(1).sortWithinPartitions(*exprs(place))
+    return Report(csv_files.write_results(four_rows, f"{output_dir}/results"), report.rejected_count)
 
 
 def report_from_price_files(

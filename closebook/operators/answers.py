@@ -1,24 +1,25 @@
 """The four answers of the report: best gain, portfolio value, best monthly growth and worst week.
 
-Each answer is a row of ``RESULT_SCHEMA``. Ties go to the smallest ticker, then to the earliest week.
+Each answer is a row of ``csv_files.RESULT_SCHEMA``. Ties go to the smallest ticker, then to the earliest week.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
 from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, FIRST_HALF, GROWTH_MONTHS
-from closebook.distributed.checkpoints import checkpoint_counted
+from closebook.distributed.checkpoints import checkpoint_counted, checkpoint_measured
 from closebook.functions.dates import Period
 from closebook.functions.prices import monthly_growth, relative_change
 from closebook.functions.sql import exprs
 from closebook.functions.text import details, plain_amount, plain_number
 from closebook.operators import allocation as purchases
-from closebook.operators.bars import WEEKDAYS, first_bar_among
+from closebook.operators.bars import WEEKDAYS, counted_weeks, first_bar_among
 from closebook.operators.companies import with_company_name
 from closebook.operators.growth import monthly_cagrs, relative_gains, span_ends
 from closebook.operators.universe import universe_holdings
-from closebook.operators.weekly import weekly_bars, weekly_returns, with_weekly_return
+from closebook.operators.weekly import weekly_returns, with_week_summary, with_weekly_return
 
 GAIN = "max_relative_gain"
 PORTFOLIO = "equal_weight_portfolio_end_value"
@@ -29,6 +30,14 @@ WEEKLY_DROP = "max_single_week_drop"
 METRICS = (GAIN, PORTFOLIO, GROWTH, WEEKLY_DROP)
 
 
+@dataclass(frozen=True)
+class Report:
+    """The four answers, and how many price rows or lines they had to leave out."""
+
+    results: DataFrame
+    rejected_count: int
+
+
 def max_relative_gain(prices: DataFrame, companies: DataFrame, places: int = 1) -> DataFrame:
     """The ticker that gained most from its first close to its last."""
     return _named(_best_gains(relative_gains(prices), places), companies)
@@ -67,15 +76,19 @@ def all_answers(
     allocation: Decimal | int = ALLOCATION,
     leftover_strategy: str = CHEAPEST_FIRST,
     list_extra_buys: bool = True,
-) -> DataFrame:
-    """The four answers, from a single scan of the prices."""
-    tickers, ticker_count = checkpoint_counted(_ticker_figures(prices, FIRST_HALF, GROWTH_MONTHS))
+) -> Report:
+    """The four answers and the count of unusable rows, from a single scan of the prices."""
+    tickers, counts = checkpoint_measured(
+        _ticker_figures(prices, FIRST_HALF, GROWTH_MONTHS),
+        tickers="count(requested_symbol)",
+        rejected="coalesce(sum(IF(requested_symbol IS NULL, row_count, 0)), 0)",
+    )
     gains, growth, weeks = (
         tickers.selectExpr("requested_symbol", f"{figure}.*").dropna() for figure in ("gain", "growth", "worst_week")
     )
     leaders = _best_gains(gains, 1).union(_best_growth(growth, GROWTH_MONTHS, 1)).union(_worst_weeks(weeks, 1))
-    portfolio = _portfolio_value(gains, ticker_count, allocation, leftover_strategy, list_extra_buys)
-    return _named(leaders, companies).unionByName(portfolio)
+    portfolio = _portfolio_value(gains, counts["tickers"], allocation, leftover_strategy, list_extra_buys)
+    return Report(_named(leaders, companies).unionByName(portfolio), counts["rejected"])
 
 
 def gain_results(prices: DataFrame, companies: DataFrame) -> DataFrame:
@@ -87,7 +100,8 @@ def scorecards(
     prices: DataFrame, companies: DataFrame, period: Period = FIRST_HALF, months: int = GROWTH_MONTHS
 ) -> DataFrame:
     """Every ticker's gain, monthly growth and worst week in one row, unrounded."""
-    return with_company_name(_ticker_figures(prices, period, months), companies).selectExpr(
+    tickers = _ticker_figures(prices, period, months).where("requested_symbol IS NOT NULL")
+    return with_company_name(tickers, companies).selectExpr(
         "requested_symbol",
         "company_name",
         "gain.relative_gain",
@@ -98,7 +112,7 @@ def scorecards(
 
 
 def _ticker_figures(prices: DataFrame, period: Period, months: int) -> DataFrame:
-    """One row per ticker with the structs ``gain``, ``growth`` and ``worst_week``, all from packed weeks."""
+    """One row per ticker with the structs ``gain``, ``growth`` and ``worst_week``, all from ``counted_weeks``."""
 
     def ends(first: str, last: str) -> str:
         return (
@@ -110,7 +124,7 @@ def _ticker_figures(prices: DataFrame, period: Period, months: int) -> DataFrame
     gain = relative_change("first_bar.close_price", "last_bar.close_price")
     growth = monthly_growth("first_in_period.close_price", "last_in_period.close_price", months)
     return (
-        with_weekly_return(weekly_bars(prices))
+        with_weekly_return(with_week_summary(counted_weeks(prices)))
         .groupBy("requested_symbol")
         .agg(
             *exprs(
@@ -119,6 +133,7 @@ def _ticker_figures(prices: DataFrame, period: Period, months: int) -> DataFrame
                 f"min({first_bar_among(WEEKDAYS, period)}) AS first_in_period",
                 f"max({first_bar_among(reversed(WEEKDAYS), period)}) AS last_in_period",
                 f"min(IF(weekly_return IS NULL, NULL, {week})) AS worst_week",
+                "sum(row_count) AS row_count",
             )
         )
         .selectExpr(
@@ -126,6 +141,7 @@ def _ticker_figures(prices: DataFrame, period: Period, months: int) -> DataFrame
             f"struct({ends('first_bar', 'last_bar')}, {gain} AS relative_gain) AS gain",
             f"struct({ends('first_in_period', 'last_in_period')}, {growth} AS monthly_cagr) AS growth",
             "worst_week",
+            "row_count",
         )
     )
 

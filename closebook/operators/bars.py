@@ -63,6 +63,13 @@ def packed_weeks(prices: DataFrame) -> DataFrame:
     return by_ticker_week(usable_prices(prices)).agg(*exprs(*per_weekday("max", "close_price", "close")))
 
 
+def counted_weeks(prices: DataFrame) -> DataFrame:
+    """``packed_weeks`` with each week's ``row_count``, and all unusable rows counted under a null ticker."""
+    columns = ("requested_symbol", "trade_date", "close_price")
+    blanked = prices.selectExpr(*(f"IF({USABLE_ROW}, {column}, NULL) AS {column}" for column in columns))
+    return by_ticker_week(blanked).agg(*exprs(*per_weekday("max", "close_price", "close"), "count(*) AS row_count"))
+
+
 def first_bar_among(weekdays: Iterable[int], period: Period | None = None) -> str:
     """``struct<trade_date, close_price>`` of the first of a packed week's ``weekdays`` that has a bar."""
     branches = []

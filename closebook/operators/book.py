@@ -1,6 +1,6 @@
 """Many portfolios at once, each with its own tickers, period, allocation and leftover strategy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from closebook.defaults import DEAREST_FIRST
 from closebook.distributed.checkpoints import checkpoint
@@ -9,6 +9,7 @@ from closebook.functions.prices import money, share_price
 from closebook.functions.sql import count_at_most
 from closebook.operators.allocation import buy_across_tasks, buy_in_one_task, check_strategy
 from closebook.operators.bars import price_histories
+from closebook.sources.tables import read_tables
 
 
 def first_bar_from(day: str) -> str:
@@ -40,6 +41,11 @@ class PortfolioBook:
         self.long_lists = HotKeys.find(members, ["portfolio_id"], group_limit, row_count)
         self.popular_tickers = HotKeys.find(members, ["requested_symbol"], group_limit, row_count)
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str) -> "PortfolioBook":
+        """The book kept in a folder of Parquet tables."""
+        return cls(*read_tables(spark, data_dir, "daily_prices", "portfolios", "portfolio_members"))
+
     def terms(self, leftover_strategy: str | None = None) -> DataFrame:
         """Each portfolio's settings; ``leftover_strategy`` overrides the portfolios' own."""
         strategy = "leftover_strategy"

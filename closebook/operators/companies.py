@@ -4,7 +4,7 @@ A ticker is always the ``requested_symbol``, the name on the user's list. ``symb
 is only the name the vendor was asked for.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from closebook.defaults import KNOWN_RENAMES
 from closebook.distributed.graphs import follow_chains
@@ -32,18 +32,16 @@ def named_bars(prices: DataFrame, companies: DataFrame) -> DataFrame:
     return unpack_weeks(with_company_name(packed_weeks(prices), companies), "company_name")
 
 
-def known_renames(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(KNOWN_RENAMES.items()), SCHEMAS["symbol_aliases"])
-
-
 def with_vendor_symbol(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``symbol``, the name to ask the vendor for. Only one rename is followed."""
     renamed = rows.join(aliases, "requested_symbol", "left")
     return renamed.selectExpr(*rows.columns, "coalesce(vendor_symbol, requested_symbol) AS symbol")
 
 
-def vendor_symbols(companies: DataFrame, aliases: DataFrame) -> DataFrame:
+def vendor_symbols(companies: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """Each listed ticker, the vendor's name for it, and whether the two differ."""
+    if aliases is None:
+        aliases = companies.sparkSession.createDataFrame(list(KNOWN_RENAMES.items()), SCHEMAS["symbol_aliases"])
     tickers = listed_tickers(companies).select("requested_symbol")
     return with_vendor_symbol(tickers, aliases).selectExpr("*", "symbol != requested_symbol AS renamed")
 

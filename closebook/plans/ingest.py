@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.distributed.checkpoints import new_folder
-from closebook.jobs import history, ingest, loading
+from closebook.jobs import download, history, ingest, loading
 from closebook.operators import companies
 from closebook.plans import shared_sql as sql
 from closebook.sources import vendor
@@ -120,6 +120,21 @@ SELECT symbol, requested_symbol, trade_date, close_price
 FROM ({ALIAS_SYMBOLS_SQL}) JOIN vendor_closes USING (symbol) WHERE year(trade_date) = 2025"""
 
 
+def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests still to be made before every listed company has an answer for the whole year."""
+    listed, responses, aliases = read_tables(spark, data_dir, "companies", "vendor_responses", "symbol_aliases")
+    return download.pending_requests(listed, responses, aliases=aliases)
+
+
+PENDING_REQUESTS_SQL = f"""
+WITH {sql.VENDOR_ITEMS},
+answered AS (
+    SELECT symbol FROM answers
+    WHERE readable AND len(results) < 5000 AND range_start <= DATE '2025-01-01' AND range_end >= DATE '2025-12-31')
+SELECT symbol, DATE '2025-01-01' AS range_start, DATE '2025-12-31' AS range_end, count(*) AS listed_tickers
+FROM ({ALIAS_SYMBOLS_SQL}) ANTI JOIN answered USING (symbol) GROUP BY symbol"""
+
+
 def upsert_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the feed of new, corrected and withdrawn closes is merged into it."""
     table = history.PriceTable(spark, new_folder(spark, "history"))

@@ -20,10 +20,6 @@ daily_values AS (
     FROM held_days ASOF LEFT JOIN member_bars USING (portfolio_id, requested_symbol, trade_date) GROUP BY ALL)"""
 
 
-def open_book(spark: SparkSession, data_dir: str) -> PortfolioBook:
-    return PortfolioBook(*read_tables(spark, data_dir, "daily_prices", "portfolios", "portfolio_members"))
-
-
 def universe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings of the one portfolio that spans every ticker."""
     return universe.universe_positions(read_table(spark, data_dir, "daily_prices"))
@@ -59,7 +55,7 @@ FROM (SELECT allocation, leftover_strategy, coalesce(sum(extra_shares), 0)::BIGI
 
 def base_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole shares that every member's allocation buys, and what is left of it."""
-    return portfolios.base_allocations(open_book(spark, data_dir))
+    return portfolios.base_allocations(PortfolioBook.open(spark, data_dir))
 
 
 BASE_ALLOCATION_SQL = f"""
@@ -71,7 +67,7 @@ FROM lots"""
 
 def leftover_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash that whole-share buying leaves idle in each portfolio."""
-    return portfolios.leftover_pools(open_book(spark, data_dir))
+    return portfolios.leftover_pools(PortfolioBook.open(spark, data_dir))
 
 
 LEFTOVER_POOL_SQL = f"""
@@ -84,7 +80,7 @@ FROM portfolios LEFT JOIN lots USING (portfolio_id) GROUP BY ALL"""
 
 def leftover_maximize_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's leftover cash reinvested in turns, cheapest ticker first."""
-    return portfolios.leftover_purchases(open_book(spark, data_dir), CHEAPEST_FIRST)
+    return portfolios.leftover_purchases(PortfolioBook.open(spark, data_dir), CHEAPEST_FIRST)
 
 
 LEFTOVER_MAXIMIZE_UTILIZATION_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('false')} {_LEFTOVER_PURCHASES}"
@@ -92,7 +88,7 @@ LEFTOVER_MAXIMIZE_UTILIZATION_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('fa
 
 def leftover_expensive_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's leftover cash reinvested in turns, dearest ticker first."""
-    return portfolios.leftover_purchases(open_book(spark, data_dir), DEAREST_FIRST)
+    return portfolios.leftover_purchases(PortfolioBook.open(spark, data_dir), DEAREST_FIRST)
 
 
 LEFTOVER_EXPENSIVE_FIRST_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('true')} {_LEFTOVER_PURCHASES}"
@@ -100,7 +96,7 @@ LEFTOVER_EXPENSIVE_FIRST_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('true')}
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's value at the end of its period, and its extra purchases."""
-    return portfolios.summaries(open_book(spark, data_dir))
+    return portfolios.summaries(PortfolioBook.open(spark, data_dir))
 
 
 PORTFOLIO_SUMMARY_SQL = f"""
@@ -111,7 +107,7 @@ FROM portfolios LEFT JOIN holdings USING (portfolio_id) GROUP BY ALL"""
 
 def portfolio_top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three holdings that moved each portfolio's value most, up or down."""
-    return portfolios.top_contributors(open_book(spark, data_dir))
+    return portfolios.top_contributors(PortfolioBook.open(spark, data_dir))
 
 
 PORTFOLIO_TOP_CONTRIBUTORS_SQL = f"""
@@ -124,7 +120,7 @@ FROM (SELECT *, (shares * (end_close - start_close))::DECIMAL(28, 4) AS profit F
 
 def portfolio_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's return beside the benchmark fund's over the same period."""
-    return portfolios.against_benchmark(open_book(spark, data_dir))
+    return portfolios.against_benchmark(PortfolioBook.open(spark, data_dir))
 
 
 PORTFOLIO_VS_BENCHMARK_SQL = f"""
@@ -144,7 +140,7 @@ FROM wealth LEFT JOIN fund USING (portfolio_id)"""
 
 def ticker_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's holdings across all portfolios."""
-    return portfolios.ticker_exposures(open_book(spark, data_dir))
+    return portfolios.ticker_exposures(PortfolioBook.open(spark, data_dir))
 
 
 TICKER_EXPOSURE_SQL = f"""
@@ -157,7 +153,7 @@ FROM (SELECT requested_symbol, count(*) AS portfolio_count, {sql.HOLDING_TOTALS}
 
 def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's value on each trading day of its period."""
-    return valuation.daily_values(open_book(spark, data_dir), read_table(spark, data_dir, "trading_days"))
+    return valuation.daily_values(PortfolioBook.open(spark, data_dir), read_table(spark, data_dir, "trading_days"))
 
 
 PORTFOLIO_DAILY_VALUE_SQL = f"""
@@ -169,7 +165,7 @@ FROM daily_values"""
 
 def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's historical one-day 95% value at risk and expected shortfall."""
-    return valuation.values_at_risk(open_book(spark, data_dir), read_table(spark, data_dir, "trading_days"))
+    return valuation.values_at_risk(PortfolioBook.open(spark, data_dir), read_table(spark, data_dir, "trading_days"))
 
 
 PORTFOLIO_VALUE_AT_RISK_SQL = f"""
@@ -200,10 +196,10 @@ WHERE 5 * shared_tickers >= 4 * all_tickers"""
 
 def quarterly_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio brought back to equal weights each quarter, its wealth carried forward."""
-    return rebalance.quarterly_rebalance(open_book(spark, data_dir))
+    return rebalance.quarterly_rebalance(PortfolioBook.open(spark, data_dir))
 
 
 def growth_leader_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's month-by-month wealth had it always held its five best six-month growers."""
     notices, trading_days = read_tables(spark, data_dir, "stock_splits", "trading_days")
-    return backtest.growth_leader_backtest(open_book(spark, data_dir), notices, trading_days)
+    return backtest.growth_leader_backtest(PortfolioBook.open(spark, data_dir), notices, trading_days)

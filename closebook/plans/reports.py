@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.distributed.checkpoints import new_folder
 from closebook.jobs import reports
 from closebook.operators import answers
+from closebook.operators.book import PortfolioBook
 from closebook.plans import shared_sql as sql
 from closebook.plans.ingest import INGEST_VENDOR_PRICES_SQL
-from closebook.plans.portfolios import open_book
 from closebook.sources.tables import read_table, read_tables
 
 
@@ -132,7 +132,7 @@ LEFT JOIN worst USING (requested_symbol)"""
 
 def portfolio_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four answers for every portfolio, written as one table and read back."""
-    return reports.write_portfolio_reports(open_book(spark, data_dir), new_folder(spark, "report"))
+    return reports.write_portfolio_reports(PortfolioBook.open(spark, data_dir), new_folder(spark, "report"))
 
 
 PORTFOLIO_REPORTS_SQL = f"""

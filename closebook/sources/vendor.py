@@ -87,13 +87,14 @@ def latest_closes(answers: DataFrame) -> DataFrame:
     return newest_per_key(offered_closes(answers), OFFER_KEYS, OFFER_ORDER)
 
 
+def outcomes_by_symbol(answers: DataFrame) -> DataFrame:
+    """The different ``outcomes`` that each symbol's answers had."""
+    return answers.groupBy("symbol").agg(*exprs("sort_array(collect_set(outcome)) AS outcomes"))
+
+
 def symbols_without_items(answers: DataFrame) -> DataFrame:
     """The symbols that were asked for and never got a single item, with the outcomes they had."""
-    return (
-        answers.groupBy("symbol")
-        .agg(*exprs("sort_array(collect_set(outcome)) AS outcomes"))
-        .where("NOT arrays_overlap(outcomes, array('ok', 'capped'))")
-    )
+    return outcomes_by_symbol(answers).where("NOT arrays_overlap(outcomes, array('ok', 'capped'))")
 
 
 def request_outcomes(responses: DataFrame) -> DataFrame:

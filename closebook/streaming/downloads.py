@@ -15,6 +15,8 @@ from closebook.streaming.job import FeedJob
 class VendorIngest(FeedJob):
     """Keeps the latest close the vendor offered for each symbol and day, and sets failed answers aside."""
 
+    feed = "vendor_responses"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.closes = VersionedTable(
@@ -51,6 +53,8 @@ class ThrottleEpisodes(FeedJob):
     late ones. Here a batch redoes the stretch of time it touches, from the stored refusals.
     """
 
+    feed = "vendor_responses"
+
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = 300) -> None:
         super().__init__(spark, folder)
         self.pause = pause_seconds * 1_000_000

@@ -14,6 +14,8 @@ class FeedJob(ABC):
     input row takes effect exactly once. A job holds nothing in memory that a restart would lose.
     """
 
+    # The table whose rows the job's stream carries.
+    feed = "price_updates"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

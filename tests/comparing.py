@@ -1,7 +1,9 @@
-"""Comparing a query's rows with those of an SQL statement run by DuckDB over the same tables."""
+"""Comparing a query's rows with expected ones or with those of SQL run by DuckDB, and looking at its plan."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from typing import Any
 
 import duckdb
@@ -46,3 +48,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_no_cross_join(result: DataFrame) -> None:
+    plan = plan_of(result)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
