@@ -4,9 +4,10 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from closebook.functions.sql import exprs
+from closebook.functions.columns import ColumnOrName, named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,11 +30,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """``rows`` with aggregates attached that the next action on them computes in passing."""
     observation = Observation()
-    columns = exprs(*(f"{measure} AS {name}" for name, measure in measures.items()))
-    return rows.observe(observation, *columns), observation
+    return rows.observe(observation, *named(**measures)), observation
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,13 +42,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """A checkpoint and some aggregates over it, from the same pass."""
     watched, observation = observed(rows, **measures)
     return checkpoint(watched), observation.get
 
 
-def checkpoint_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """A checkpoint and the number of its rows that meet ``condition``."""
-    saved, measures = checkpoint_measured(rows, matching=f"count_if({condition})")
+def checkpoint_counted(rows: DataFrame, condition: ColumnOrName | None = None) -> tuple[DataFrame, int]:
+    """A checkpoint and the number of its rows, or of those that meet ``condition``."""
+    saved, measures = checkpoint_measured(rows, matching=F.count("*") if condition is None else F.count_if(condition))
     return saved, measures["matching"]

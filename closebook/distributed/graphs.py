@@ -1,16 +1,10 @@
 """Chains and connected groups of names, in a number of joins logarithmic in their length."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted, checkpoint_measured
 from closebook.distributed.skew import HotKeys, broadcast_if_few
-from closebook.functions.sql import exprs
-
-
-def _look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, row_bound: int) -> DataFrame:
-    """A left join on a key that many rows may share. Neither side has over ``row_bound`` rows."""
-    hot = HotKeys.find(rows, [key], row_count=row_bound)
-    return hot.join(rows, table if hot else broadcast_if_few(table, row_bound), spread_by, "left")
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -20,24 +14,25 @@ def follow_chains(links: DataFrame) -> DataFrame:
     step replaces a target with that target's own, doubling the distance covered. It also settles
     the open name nearest to the end of every chain, so a step that settles none leaves only cycles.
     """
+    is_open = ~F.col("settled")
     chains, counts = checkpoint_measured(
         links.selectExpr("name", "target", "IF(name = target, 0L, 1L) AS hops", "name = target AS settled"),
-        names="count(*)",
-        unsettled="count_if(NOT settled)",
+        names=F.count("*"),
+        open_names=F.count_if(is_open),
     )
-    unsettled, before = counts["unsettled"], None
-    while unsettled and unsettled != before:
+    open_count, open_before = counts["open_names"], None
+    while open_count and open_count != open_before:
         onward = chains.selectExpr("name AS target", "struct(target, hops, settled) AS onward")
-        advanced = _look_up(chains.where("NOT settled"), onward, "target", "name", counts["names"]).selectExpr(
+        advanced = _look_up(chains.where(is_open), onward, "target", "name", counts["names"]).selectExpr(
             "name",
             "coalesce(onward.target, target) AS target",
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.settled, true) AS settled",
         )
-        before = unsettled
+        open_before = open_count
         # The union doubles the partitions at every step unless they are evened out again.
         merged = advanced.unionByName(chains.where("settled")).hint("rebalance")
-        chains, unsettled = checkpoint_counted(merged, "NOT settled")
+        chains, open_count = checkpoint_counted(merged, is_open)
     return chains
 
 
@@ -51,17 +46,19 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     name_bound = 2 * edge_count
     groups = None
     while edge_count:
-        hooks = (
-            edges.selectExpr("explode(array(low, high)) AS name", "low")
-            .groupBy("name")
-            .agg(*exprs("min(low) AS target"))
-        )
-        trees = follow_chains(hooks)
+        ends = edges.select(F.explode(F.array("low", "high")).alias("name"), "low")
+        trees = follow_chains(ends.groupBy("name").agg(F.min("low").alias("target")))
         groups = _regrouped(groups, trees, name_bound)
         edges, edge_count = checkpoint_counted(_contracted(edges, trees, 2 * edge_count))
     return edges.selectExpr("high AS name", "low AS root") if groups is None else groups
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, row_bound: int) -> DataFrame:
+    """A left join on a key that many rows may share. Neither side has over ``row_bound`` rows."""
+    hot = HotKeys.find(rows, [key], row_count=row_bound)
+    return hot.join(rows, table if hot else broadcast_if_few(table, row_bound), spread_by, "left")
+
+
 def _regrouped(groups: DataFrame | None, trees: DataFrame, row_bound: int) -> DataFrame:
     if groups is None:
         return trees.selectExpr("name", "target AS root")
@@ -70,9 +67,8 @@ def _regrouped(groups: DataFrame | None, trees: DataFrame, row_bound: int) -> Da
 
 
 def _contracted(edges: DataFrame, trees: DataFrame, row_bound: int) -> DataFrame:
-    for end, other_end in (("low", "high"), ("high", "low")):
-        roots = trees.selectExpr(f"name AS {end}", f"target AS {end}_root")
-        edges = _look_up(edges, roots, end, other_end, row_bound)
+    edges = _look_up(edges, trees.selectExpr("name AS low", "target AS low_root"), "low", "high", row_bound)
+    edges = _look_up(edges, trees.selectExpr("name AS high", "target AS high_root"), "high", "low", row_bound)
     return (
         edges.where("low_root != high_root")
         .selectExpr("least(low_root, high_root) AS low", "greatest(low_root, high_root) AS high")

@@ -2,55 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint
-from closebook.functions.sql import exprs
+from closebook.functions.columns import ColumnOrName
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **amounts: ColumnOrName
+) -> DataFrame:
     """Add a column for each of ``amounts``: its sum over the group's rows up to and including this one.
 
-    An amount of ``"1"`` numbers the rows. ``order`` holds ascending expressions that must tell all
-    rows of a group apart; with no ``keys`` the whole table is one group.
+    ``order`` must tell all rows of a group apart; with no ``keys`` the whole table is one group.
 
     A plain window would sort each group in one task. Here the rows are cut by range into blocks of
     about equal size, each block is summed by itself, and only the block totals are combined.
     """
-    blocks = checkpoint(
-        rows.repartitionByRange(*exprs(*keys, *order)).selectExpr("*", "spark_partition_id() AS block")
-    )
+    blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
     block_keys = [*keys, "block"]
-    by_group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier_blocks = f"({by_group} ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    within_block = f"(PARTITION BY {', '.join(block_keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    within_block = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     # Only the group that opens a block can have begun in an earlier one: at most a row per block.
+    carries = {f"carried_{name}": F.sum(name).over(earlier_blocks) for name in amounts}
     carried = (
         blocks.groupBy(*block_keys)
-        .agg(*exprs(*(f"sum({amount}) AS {name}" for name, amount in amounts.items())))
-        .selectExpr(*block_keys, *(f"sum({name}) OVER {earlier_blocks} AS carried_{name}" for name in amounts))
-        .dropna(how="all", subset=[f"carried_{name}" for name in amounts])
-    )
-    totals = (
-        f"sum({amount}) OVER {within_block} + coalesce(carried_{name}, 0) AS {name}"
-        for name, amount in amounts.items()
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns(carries)
+        .dropna(how="all", subset=list(carries))
+        .drop(*amounts)
     )
-    return blocks.join(F.broadcast(carried), block_keys, "left").selectExpr(*rows.columns, *totals)
+    totals = {
+        name: F.sum(amount).over(within_block) + F.zeroifnull(f"carried_{name}") for name, amount in amounts.items()
+    }
+    return blocks.join(F.broadcast(carried), block_keys, "left").withColumns(totals).select(*rows.columns, *amounts)
+
+
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers the rows of each group from 1 however many they are."""
+    return running_totals(rows, keys, order, **{name: F.lit(1)})
 
 
-def top_per_group(rows: DataFrame, group: str, order: str, places: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], places: int) -> DataFrame:
     """The first ``places`` rows of each group, numbered as ``place``.
 
     Spark applies the limit in every task before the shuffle, so no group arrives anywhere whole.
     """
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS place")
-    return numbered.where(f"place <= {places:d}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``version`` columns. An aggregate, so hot keys shrink early."""
     others = [column for column in rows.columns if column not in (*keys, *version)]
-    newest = rows.groupBy(*keys).agg(*exprs(f"max(struct({', '.join([*version, *others])})) AS newest"))
-    return newest.selectExpr(*(column if column in keys else f"newest.{column}" for column in rows.columns))
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("newest"))
+    return newest.select(*(column if column in keys else f"newest.{column}" for column in rows.columns))

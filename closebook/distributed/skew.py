@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint_counted
@@ -14,6 +14,9 @@ GROUP_LIMIT = 50_000
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_LIMIT = 200_000
 
+# The most tasks that one key of a join is spread over, and so the most copies of its partner rows.
+MAX_SALTS = 4_096
+
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Ask for a broadcast when ``row_count``, a counted upper bound, allows it; else leave the join to shuffle."""
@@ -22,7 +25,10 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a table that have too many rows for one task. False when there are none."""
+    """The keys of a table that have too many rows for one task. False when there are none.
+
+    ``ways`` has a row per hot key with the number of parts it must be cut into.
+    """
 
     keys: list[str]
     ways: DataFrame | None
@@ -35,8 +41,8 @@ class HotKeys:
         keys = list(keys)
         if row_count is not None and row_count <= limit:
             return cls(keys, None)
-        crowded = rows.groupBy(*keys).count().where(f"count > {limit:d}")
-        ways, hot_count = checkpoint_counted(crowded.selectExpr(*keys, f"ceil(count / {limit:d}) AS ways"))
+        parts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("ways"))
+        ways, hot_count = checkpoint_counted(parts.where("ways > 1"))
         return cls(keys, broadcast_if_few(ways, hot_count) if hot_count else None)
 
     def __bool__(self) -> bool:
@@ -54,14 +60,16 @@ class HotKeys:
         """
         if not self:
             return skewed.join(lookup, self.keys, how)
-        copied = self._with(lookup, "explode(sequence(0, coalesce(ways, 1) - 1)) AS salt").hint("merge")
-        return self.dealt(skewed, spread_by, "salt").join(copied, [*self.keys, "salt"], how).drop("salt")
+        salts = F.least(F.coalesce("ways", F.lit(1)), F.lit(MAX_SALTS))
+        salted = self._with(skewed, "salt", F.pmod(F.xxhash64(spread_by), salts))
+        copied = self._with(lookup, "salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copied.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
-    def dealt(self, rows: DataFrame, spread_by: str, name: str) -> DataFrame:
+    def dealt(self, rows: DataFrame, spread_by: Sequence[str], name: str) -> DataFrame:
         """Add a column ``name`` that cuts each hot key into parts that fit a task; 0 for other keys."""
         if not self:
-            return rows.selectExpr("*", f"0L AS {name}")
-        return self._with(rows, f"pmod(xxhash64({spread_by}), coalesce(ways, 1)) AS {name}")
+            return rows.withColumn(name, F.lit(0).cast("bigint"))
+        return self._with(rows, name, F.zeroifnull(F.pmod(F.xxhash64(*spread_by), "ways")))
 
-    def _with(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.join(self.ways, self.keys, "left").selectExpr("*", column).drop("ways")
+    def _with(self, rows: DataFrame, name: str, column: Column) -> DataFrame:
+        return rows.join(self.ways, self.keys, "left").withColumn(name, column).drop("ways")

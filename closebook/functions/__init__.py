@@ -1,6 +1 @@
-"""Spark SQL expressions shared by the operators.
-
-Each helper takes expressions as text and returns an expression as text, ready for ``selectExpr``,
-``where`` or ``exprs``. A whole expression reaches the JVM in one call that way, where the same
-expression built from ``Column`` operators costs a dozen calls per operator.
-"""
+"""Column expressions shared by the operators. Like Spark's own functions, they take columns or column names."""

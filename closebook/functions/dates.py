@@ -4,7 +4,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from closebook.functions.columns import ColumnOrName, as_column
+
+SECONDS_PER_HOUR = 3_600
 MILLIS_PER_DAY = 86_400_000
+MICROS_PER_SECOND = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -14,33 +21,35 @@ class Period:
     start: date
     end: date
 
-    def holds(self, day: str = "trade_date") -> str:
-        return f"{day} BETWEEN {date_literal(self.start)} AND {date_literal(self.end)}"
-
+    def holds(self, day: ColumnOrName = "trade_date") -> Column:
+        return as_column(day).between(self.start, self.end)
 
-def date_literal(day: date) -> str:
-    return f"DATE '{day.isoformat()}'"
 
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """``isin`` for hundreds of dates, which reach the JVM in one call instead of several each."""
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(days))
+    return F.expr(f"`{day}` IN ({listed})") if listed else F.lit(False)
 
-def is_among(day: str, days: Iterable[date]) -> str:
-    """A test against constants, which Parquet scans use to skip row groups."""
-    listed = ", ".join(date_literal(each) for each in sorted(days))
-    return f"{day} IN ({listed})" if listed else "false"
 
+def monday_of(day: ColumnOrName) -> Column:
+    return F.trunc(day, "week")
 
-def monday_of(day: str) -> str:
-    return f"trunc({day}, 'week')"
 
-
-def month_number(day: str) -> str:
+def month_number(day: ColumnOrName) -> Column:
     """Months since year 0, so that neighbouring months differ by one across a year's end."""
-    return f"(year({day}) * 12 + month({day}) - 1)"
+    return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_start(number: str) -> str:
+def month_start(number: ColumnOrName) -> Column:
     """The first day of the month with this ``month_number``."""
-    return f"make_date({number} DIV 12, {number} % 12 + 1, 1)"
+    number = as_column(number)
+    return F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))
+
+
+def utc_date(epoch_millis: ColumnOrName) -> Column:
+    """The UTC day of an instant; null if no date can hold it."""
+    return F.date_from_unix_date(F.floor(as_column(epoch_millis) / MILLIS_PER_DAY).try_cast("int"))
 
 
-def utc_date(epoch_millis: str) -> str:
-    return f"date_from_unix_date(try_cast(floor(({epoch_millis}) / {MILLIS_PER_DAY}) AS INT))"
+def utc_midnight(day: ColumnOrName) -> Column:
+    return F.timestamp_millis(F.unix_date(day).cast("bigint") * MILLIS_PER_DAY)

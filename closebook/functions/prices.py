@@ -1,32 +1,53 @@
 """What counts as a price, how prices compare, and how they become exact money."""
 
-MONEY = "DECIMAL(28, 4)"
-SMALLEST_AMOUNT = "0.0001"
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def is_usable(close: str) -> str:
+from closebook.functions.columns import ColumnOrName, as_column
+
+MONEY = "decimal(28, 4)"
+SMALLEST_AMOUNT = 0.0001
+
+
+def is_usable(close: ColumnOrName) -> Column:
     """Finite and positive; null for a null close. Spark orders NaN above infinity, so NaN fails."""
-    return f"({close} > 0 AND {close} < double('Infinity'))"
+    close = as_column(close)
+    return (close > 0) & (close < math.inf)
 
 
-def relative_change(earlier: str, later: str) -> str:
-    return f"(({later} - {earlier}) / {earlier})"
+def relative_change(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    earlier = as_column(earlier)
+    return (as_column(later) - earlier) / earlier
 
 
-def monthly_growth(earlier: str, later: str, months: int) -> str:
-    """The rate that, compounded ``months`` times, leads from one close to the other."""
-    return f"(pow({later} / {earlier}, 1D / {months:d}) - 1)"
+def monthly_growth(ratio: ColumnOrName, months: int) -> Column:
+    """The rate that, compounded ``months`` times, multiplies a price by ``ratio``."""
+    return F.pow(ratio, 1 / months) - 1
 
 
-def clipped(change: str, limit: float = 0.1) -> str:
+def clipped(change: ColumnOrName, limit: float = 0.1) -> Column:
     """A return kept within the limit either way, so that splits and bad quotes do not dominate. Null stays null."""
-    return f"(sign({change}) * least(abs({change}), {limit}D))"
+    change = as_column(change)
+    return F.when(change > limit, limit).when(change < -limit, -limit).otherwise(change)
+
 
+def money(amount: ColumnOrName) -> Column:
+    return as_column(amount).cast(MONEY)
 
-def money(amount: str) -> str:
-    return f"CAST({amount} AS {MONEY})"
 
+def money_sum(amount: ColumnOrName) -> Column:
+    """The aggregate sum as money; zero without any amount."""
+    return money(F.zeroifnull(F.sum(amount)))
 
-def share_price(close: str) -> str:
+
+def share_price(close: ColumnOrName) -> Column:
     """A close as money: rounded half up to four decimals, but never to zero. Null stays null."""
-    return money(f"IF({close} < {SMALLEST_AMOUNT}D, {SMALLEST_AMOUNT}D, {close})")
+    close = as_column(close)
+    return money(F.when(close < SMALLEST_AMOUNT, SMALLEST_AMOUNT).otherwise(close))
+
+
+def times_affordable(cash: ColumnOrName, cost: ColumnOrName) -> Column:
+    """How many whole times ``cash`` pays for ``cost``. Exact, which the floor of a rounded quotient is not."""
+    return F.call_function("div", cash, cost)

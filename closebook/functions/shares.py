@@ -1,4 +1,4 @@
-"""The equal-weight whole-share purchase, for a portfolio whose prices fit in one array.
+"""The equal-weight whole-share purchase, for a portfolio whose tickers fit in one array.
 
 Every ticker first gets as many shares as its equal part of the capital pays for. The cash that is
 left then goes over the tickers in passes, buying one share of each that it can still afford, until
@@ -6,46 +6,63 @@ it affords none.
 
 Buying share by share could take millions of passes, so the passes are taken in *runs*. A run is the
 longest stretch of the tickers priced within the cash, counted from the first of them, that the cash
-pays for together. Passes buy that same stretch for as long as the cash covers it, that is
-``cash DIV cost`` times, and what follows is the same as a fresh start with ``cash % cost``. That
-remainder is below half the cash, so there are no more runs than the cash has binary digits.
+pays for together. Passes buy that same stretch for as long as the cash covers it, and what follows is
+the same as a fresh start with the remainder. That remainder is below half the cash, so there are no
+more runs than the cash has binary digits.
 """
 
-from closebook.functions.prices import SMALLEST_AMOUNT, money
-from closebook.functions.sql import let
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_BASE_SHARES = "(deal.capital DIV (price * size(deal.prices)))"
+from closebook.functions.columns import record
+from closebook.functions.prices import SMALLEST_AMOUNT, money, times_affordable
 
-_BASE_PURCHASE = f"""named_struct(
-    'cash', aggregate(deal.prices, deal.capital, (cash, price) -> {money(f"cash - price * {_BASE_SHARES}")}),
-    'shares', transform(deal.prices, price -> {_BASE_SHARES}))"""
 
-_BUY_NEXT_RUN = f"""aggregate(
-    deal.prices,
-    named_struct('turns', 0, 'cost', {money("0")}, 'ended', false),
-    (run, price) -> CASE
-        WHEN run.ended THEN run
-        WHEN price > held.cash THEN named_struct('turns', run.turns + 1, 'cost', run.cost, 'ended', false)
-        WHEN run.cost + price > held.cash THEN named_struct('turns', run.turns, 'cost', run.cost, 'ended', true)
-        ELSE named_struct('turns', run.turns + 1, 'cost', {money("run.cost + price")}, 'ended', false)
-    END,
-    run -> named_struct(
-        'cash', held.cash % run.cost,
-        'shares', transform(
-            held.shares,
-            (owned, turn) ->
-                owned + IF(turn < run.turns AND deal.prices[turn] <= held.cash, held.cash DIV run.cost, 0))))"""
+def whole_share_purchase(lots: Column, capital: Column) -> Column:
+    """``struct<cash, shares>``: what is left of the capital, and the shares bought of each lot.
 
-_CHEAPEST = "least(get(deal.prices, 0), get(deal.prices, size(deal.prices) - 1))"
+    ``lots`` is an array of structs in buying order, which is by ``start_close`` up or down. Prices and
+    capital are money.
+    """
+
+    def base_shares(lot: Column) -> Column:
+        return times_affordable(capital, lot.start_close * F.size(lots))
+
+    def buy_more(held: Column, _: Column) -> Column:
+        cheapest = F.least(F.get(lots, 0).start_close, F.try_element_at(lots, F.lit(-1)).start_close)
+        return F.when(held.cash >= cheapest, _buy_next_run(lots, held.cash, held.shares)).otherwise(held)
+
+    base_purchase = record(
+        cash=F.aggregate(lots, capital, lambda cash, lot: money(cash - base_shares(lot) * lot.start_close)),
+        shares=F.transform(lots, base_shares),
+    )
+    binary_digits = F.log2(capital / SMALLEST_AMOUNT + 1).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), binary_digits), base_purchase, buy_more)
 
 
-def whole_share_purchase(prices: str, capital: str) -> str:
-    """``struct<cash, shares>``: the cash left and the shares bought at each of ``prices``.
+def _buy_next_run(lots: Column, cash: Column, shares: Column) -> Column:
+    """Walk along the lots to find the run, then buy it as often as the cash allows.
 
-    ``prices`` is an array of money in buying order, which is either ascending or descending.
+    ``asked`` adds up all affordable prices so far; ``turns`` and ``cost`` stop once that exceeds the cash.
     """
-    purchase = f"""aggregate(
-        sequence(0, CAST(log2(deal.capital / {SMALLEST_AMOUNT}D + 1) AS INT)),
-        {_BASE_PURCHASE},
-        (held, run_no) -> IF(held.cash >= {_CHEAPEST}, {_BUY_NEXT_RUN}, held))"""
-    return let("deal", f"named_struct('prices', {prices}, 'capital', {money(capital)})", purchase)
+    nothing = money(F.lit(0))
+
+    def extend(run: Column, lot: Column) -> Column:
+        price, turns = lot.start_close, run.turns
+        asked = money(run.asked + F.when(price <= cash, price).otherwise(nothing))
+        is_covered = asked <= cash
+        return record(
+            asked=asked,
+            turns=F.when(is_covered, turns + 1).otherwise(turns),
+            cost=F.when(is_covered, asked).otherwise(run.cost),
+        )
+
+    def buy(run: Column) -> Column:
+        def topped_up(owned: Column, turn: Column) -> Column:
+            is_in_run = (turn < run.turns) & (lots[turn].start_close <= cash)
+            return F.when(is_in_run, owned + times_affordable(cash, run.cost)).otherwise(owned)
+
+        return record(cash=cash % run.cost, shares=F.transform(shares, topped_up))
+
+    no_run = record(asked=nothing, turns=F.lit(0), cost=nothing)
+    return F.aggregate(lots, no_run, lambda run, lot: F.when(run.asked > cash, run).otherwise(extend(run, lot)), buy)

@@ -1,31 +1,34 @@
 """Numbers and lists as they are worded in reports."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _without_trailing_zeros(digits: str) -> str:
-    return rf"regexp_replace({digits}, r'(\.\d+?)0+$', '$1')"
+from closebook.functions.columns import ColumnOrName
 
 
-def plain_number(value: str, decimals: int) -> str:
+def _without_trailing_zeros(digits: Column) -> Column:
+    return F.regexp_replace(digits, r"(\.\d+?)0+$", "$1")
+
+
+def plain_number(value: ColumnOrName, decimals: int) -> Column:
     """A double rounded half up, never in exponent notation, with at least one decimal."""
-    digits = f"format_string('%.{decimals:d}f', {value})"
-    return f"IF({value} IS NULL, NULL, {_without_trailing_zeros(digits)})"
+    return F.when(F.isnotnull(value), _without_trailing_zeros(F.format_string(f"%.{decimals}f", value)))
 
 
-def plain_amount(amount: str) -> str:
+def plain_amount(amount: ColumnOrName) -> Column:
     """Money rounded half up to cents, with at least one decimal."""
-    return _without_trailing_zeros(f"CAST(round({amount}, 2) AS STRING)")
+    return _without_trailing_zeros(F.round(amount, 2).cast("string"))
 
 
-def details(**fields: str) -> str:
+def details(**fields: ColumnOrName) -> Column:
     """``name=value | name=value`` in the order given."""
-    parts = ", ".join(f"concat('{name}=', {value})" for name, value in fields.items())
-    return f"concat_ws(' | ', {parts})"
+    return F.format_string(" | ".join(f"{name}=%s" for name in fields), *fields.values())
 
 
-def share_list(lots: str) -> str:
+def share_list(lots: ColumnOrName) -> Column:
     """``TICKER:count;TICKER:count`` in ticker order, or ``none``.
 
     ``lots`` is an array of structs that start with ``requested_symbol`` and have ``shares``.
     """
-    worded = f"transform(sort_array({lots}), lot -> concat(lot.requested_symbol, ':', lot.shares))"
-    return f"IF(size({lots}) > 0, array_join({worded}, ';'), 'none')"
+    worded = F.transform(F.sort_array(lots), lambda lot: F.concat_ws(":", lot.requested_symbol, lot.shares))
+    return F.when(F.size(lots) > 0, F.array_join(worded, ";")).otherwise("none")

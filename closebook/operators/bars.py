@@ -9,22 +9,26 @@ aggregate which does most of its work before the shuffle, and it shuffles a fift
 grouping by day would.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from closebook.functions.columns import ColumnOrName, as_column, named
 from closebook.functions.dates import Period, monday_of
 from closebook.functions.prices import is_usable
-from closebook.functions.sql import exprs
 
-USABLE_ROW = f"requested_symbol IS NOT NULL AND trade_date IS NOT NULL AND {is_usable('close_price')}"
-UNUSABLE_ROW = f"({USABLE_ROW}) IS NOT TRUE"
+DAYS_PER_WEEK = 7
 
-# The columns of a packed week, Monday to Sunday; null on a day without a bar.
-WEEKDAYS = range(7)
-WEEKDAY_CLOSES = [f"close_{weekday}" for weekday in WEEKDAYS]
 
-BY_DAY = "PARTITION BY requested_symbol ORDER BY trade_date"
+def per_ticker(order: ColumnOrName = "trade_date") -> WindowSpec:
+    """A window over one ticker's bars, or over its weeks or months. Never use it on raw rows."""
+    return Window.partitionBy("requested_symbol").orderBy(order)
+
+
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The window's rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def within(prices: DataFrame, period: Period) -> DataFrame:
@@ -32,117 +36,104 @@ def within(prices: DataFrame, period: Period) -> DataFrame:
     return prices.where(period.holds())
 
 
+def is_usable_row() -> Column:
+    """Whether a row has a ticker, a date and a usable close; never null."""
+    is_filled = F.expr("requested_symbol IS NOT NULL AND trade_date IS NOT NULL AND close_price IS NOT NULL")
+    return is_filled & is_usable("close_price")
+
+
+def row_status(has_good_close: Column) -> Column:
+    """``ok``, or the first of ``no_ticker``, ``no_date`` and ``bad_close`` that applies."""
+    return (
+        F.when(F.isnull("requested_symbol"), "no_ticker")
+        .when(F.isnull("trade_date"), "no_date")
+        .when(has_good_close, "ok")
+        .otherwise("bad_close")
+    )
+
+
 def usable_prices(prices: DataFrame) -> DataFrame:
-    return prices.where(USABLE_ROW)
+    return prices.where(is_usable_row())
 
 
 def rejected_prices(prices: DataFrame) -> DataFrame:
     """The rows that ``usable_prices`` drops, each with its ``reason``."""
-    return prices.where(UNUSABLE_ROW).selectExpr(
-        "*",
-        """CASE WHEN requested_symbol IS NULL THEN 'no_ticker'
-                WHEN trade_date IS NULL THEN 'no_date'
-                ELSE 'bad_close' END AS reason""",
-    )
+    return prices.where(~is_usable_row()).withColumn("reason", row_status(F.lit(False)))
 
 
-def by_ticker_week(rows: DataFrame) -> GroupedData:
+def by_ticker_week(rows: DataFrame, *other_keys: str) -> GroupedData:
     """Rows grouped by ticker and ``week_start``; aggregates can use ``weekday``, 0 on Mondays."""
     monday = monday_of("trade_date")
-    dated = rows.selectExpr("*", f"{monday} AS week_start", f"datediff(trade_date, {monday}) AS weekday")
-    return dated.groupBy("requested_symbol", "week_start")
+    dated = rows.withColumns({"week_start": monday, "weekday": F.datediff("trade_date", monday)})
+    return dated.groupBy("requested_symbol", "week_start", *other_keys)
 
 
-def per_weekday(aggregate: str, value: str, name: str) -> list[str]:
-    """Seven aggregates of ``value``, named ``<name>_0`` for Monday to ``<name>_6`` for Sunday."""
-    return [f"{aggregate}(IF(weekday = {weekday}, {value}, NULL)) AS {name}_{weekday}" for weekday in WEEKDAYS]
+def per_weekday(aggregate: Callable[[Column], Column], value: ColumnOrName) -> Column:
+    """An array of seven aggregates of ``value``, from Monday's to Sunday's."""
+    weekday, value = F.col("weekday"), as_column(value)
+    return F.array(*(aggregate(F.when(weekday == each, value)) for each in range(DAYS_PER_WEEK)))
 
 
-def packed_weeks(prices: DataFrame) -> DataFrame:
-    """One row per ticker and week with bars: ``week_start`` and the seven ``WEEKDAY_CLOSES``."""
-    return by_ticker_week(usable_prices(prices)).agg(*exprs(*per_weekday("max", "close_price", "close")))
+def close_on(day: ColumnOrName) -> Column:
+    """The close of one of a packed week's days."""
+    return F.get("closes", F.datediff(day, "week_start"))
 
 
-def counted_weeks(prices: DataFrame) -> DataFrame:
-    """``packed_weeks`` with each week's ``row_count``, and all unusable rows counted under a null ticker."""
-    columns = ("requested_symbol", "trade_date", "close_price")
-    blanked = prices.selectExpr(*(f"IF({USABLE_ROW}, {column}, NULL) AS {column}" for column in columns))
-    return by_ticker_week(blanked).agg(*exprs(*per_weekday("max", "close_price", "close"), "count(*) AS row_count"))
+def pack(weeks: GroupedData, **others: Column) -> DataFrame:
+    """Reduce each group to its seven ``closes``, its last bar as ``week_end, week_close``, and other aggregates."""
+    packed = weeks.agg(*named(closes=per_weekday(F.max, "close_price"), week_end=F.max("trade_date"), **others))
+    return packed.withColumn("week_close", close_on("week_end"))
 
 
-def first_bar_among(weekdays: Iterable[int], period: Period | None = None) -> str:
-    """``struct<trade_date, close_price>`` of the first of a packed week's ``weekdays`` that has a bar."""
-    branches = []
-    for weekday in weekdays:
-        day, close = f"date_add(week_start, {weekday})", WEEKDAY_CLOSES[weekday]
-        wanted = f"{close} IS NOT NULL AND {period.holds(day) if period else 'true'}"
-        branches.append(f"WHEN {wanted} THEN named_struct('trade_date', {day}, 'close_price', {close})")
-    return f"CASE {' '.join(branches)} END"
+def packed_weeks(prices: DataFrame) -> DataFrame:
+    """One row per ticker and week with bars. Weeks run from Monday to Sunday; a day without a bar is null."""
+    return pack(by_ticker_week(usable_prices(prices)))
+
+
+def traded_days() -> Column:
+    """The dates of a packed week's bars, in order."""
+    days = F.sequence("week_start", F.date_add("week_start", DAYS_PER_WEEK - 1))
+    return F.filter(days, lambda _, weekday: F.get("closes", weekday).isNotNull())
 
 
 def unpack_weeks(weeks: DataFrame, *kept: str) -> DataFrame:
     """One row per bar of the packed weeks, with the ``kept`` columns repeated."""
     return (
-        weeks.selectExpr("*", f"posexplode(array({', '.join(WEEKDAY_CLOSES)})) AS (weekday, close_price)")
+        weeks.selectExpr("*", "posexplode_outer(closes) AS (weekday, close_price)")
         .where("close_price IS NOT NULL")
         .selectExpr("requested_symbol", "date_add(week_start, weekday) AS trade_date", "close_price", *kept)
     )
 
 
+def _in_ticker_order(weeks: DataFrame) -> DataFrame:
+    """Shuffle and sort while the rows are still packed, which leaves later windows nothing to move."""
+    return weeks.repartition("requested_symbol").sortWithinPartitions("requested_symbol", "week_start")
+
+
 def daily_bars(prices: DataFrame) -> DataFrame:
-    """The bars, partitioned by ticker while still packed, so windows and joins on it shuffle nothing."""
-    return unpack_weeks(packed_weeks(prices).repartition("requested_symbol"))
+    """``requested_symbol, trade_date, close_price``, partitioned by ticker."""
+    return unpack_weeks(_in_ticker_order(packed_weeks(prices)))
 
 
 def bars_with_symbol(prices: DataFrame) -> DataFrame:
     """Like ``daily_bars``, with the smallest vendor ``symbol`` among the rows that have the bar's close."""
-    quote = "struct(-close_price AS negated_close, symbol IS NULL AS unnamed, symbol)"
-    quotes = ", ".join(f"quote_{weekday}" for weekday in WEEKDAYS)
+    quotes = unpack_weeks(_in_ticker_order(pack(by_ticker_week(usable_prices(prices), "symbol"))), "symbol")
+    preference = F.struct(-F.col("close_price"), F.isnull("symbol"), "symbol")
     return (
-        by_ticker_week(usable_prices(prices))
-        .agg(*exprs(*per_weekday("min", quote, "quote")))
-        .repartition("requested_symbol")
-        .selectExpr("*", f"posexplode(array({quotes})) AS (weekday, quote)")
-        .where("quote IS NOT NULL")
-        .selectExpr(
-            "quote.symbol",
-            "requested_symbol",
-            "date_add(week_start, weekday) AS trade_date",
-            "-quote.negated_close AS close_price",
-        )
+        quotes.groupBy("requested_symbol", "trade_date")
+        .agg(F.min(preference).symbol.alias("symbol"), F.max("close_price").alias("close_price"))
+        .select("symbol", "requested_symbol", "trade_date", "close_price")
     )
 
 
 def with_previous_bar(bars: DataFrame) -> DataFrame:
     """Add ``previous_date`` and ``previous_close``, however old; null on a ticker's first bar."""
-    return bars.selectExpr(
-        "*",
-        f"lag(trade_date) OVER ({BY_DAY}) AS previous_date",
-        f"lag(close_price) OVER ({BY_DAY}) AS previous_close",
+    by_day = per_ticker()
+    return bars.withColumns(
+        {"previous_date": F.lag("trade_date").over(by_day), "previous_close": F.lag("close_price").over(by_day)}
     )
 
 
-def price_histories(prices: DataFrame) -> DataFrame:
-    """One row per ticker, for lookups by binary search.
-
-    ``days`` and ``closes`` hold its bars in date order; ``week_days`` and ``week_closes`` hold only
-    the last bar of each week.
-    """
-    days = ", ".join(
-        f"IF({close} IS NULL, NULL, date_add(week_start, {weekday}))" for weekday, close in enumerate(WEEKDAY_CLOSES)
-    )
-    closes = ", ".join(WEEKDAY_CLOSES)
-    week = f"struct(week_start, array_compact(array({days})) AS days, array_compact(array({closes})) AS closes)"
-    return (
-        packed_weeks(prices)
-        .repartition("requested_symbol")
-        .groupBy("requested_symbol")
-        .agg(*exprs(f"sort_array(collect_list({week})) AS weeks"))
-        .selectExpr(
-            "requested_symbol",
-            "flatten(weeks.days) AS days",
-            "flatten(weeks.closes) AS closes",
-            "transform(weeks, week -> element_at(week.days, -1)) AS week_days",
-            "transform(weeks, week -> element_at(week.closes, -1)) AS week_closes",
-        )
-    )
+def daily_moves(prices: DataFrame) -> DataFrame:
+    """Every bar but a ticker's first, beside the bar before it."""
+    return with_previous_bar(daily_bars(prices)).where("previous_close IS NOT NULL")

@@ -4,10 +4,13 @@ from bisect import bisect_right
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from closebook.functions.dates import date_literal
-from closebook.functions.sql import int_array
+from closebook.functions.arrays import constant_array
+from closebook.functions.columns import ColumnOrName, as_column
+
+_ANY_DAY = date(2000, 1, 1)
 
 
 class TradingCalendar:
@@ -19,25 +22,30 @@ class TradingCalendar:
 
     def __init__(self, days: Iterable[date]) -> None:
         self.days = sorted(set(days))
-        self._eve = min(self.days, default=date.max) - timedelta(days=1)
-        self._offsets = [(day - self._eve).days for day in self.days]
+        eve = min(self.days, default=_ANY_DAY) - timedelta(days=1)
+        offsets = [(day - eve).days for day in self.days]
+        every_offset = range(max(offsets, default=0) + 1)
+        self._eve = F.lit(eve)
+        self._last_offset = F.lit(every_offset[-1])
+        self._offset_by_session = constant_array(offsets, "int")
+        self._session_by_offset = constant_array((bisect_right(offsets, offset) for offset in every_offset), "int")
 
     @classmethod
     def load(cls, trading_days: DataFrame) -> "TradingCalendar":
         return cls(row.trade_date for row in trading_days.select("trade_date").collect())
 
-    def last_session(self, day: str) -> str:
+    def last_session(self, day: ColumnOrName) -> Column:
         """The last session on or before ``day``; 0 before the calendar begins."""
-        span = max(self._offsets, default=0)
-        sessions = int_array(bisect_right(self._offsets, offset) for offset in range(span + 1))
-        return f"{sessions}[least(greatest(datediff({day}, {date_literal(self._eve)}), 0), {span})]"
+        offset = F.least(F.greatest(F.datediff(day, self._eve), F.lit(0)), self._last_offset)
+        return self._session_by_offset[offset]
 
-    def next_session(self, day: str) -> str:
+    def next_session(self, day: ColumnOrName) -> Column:
         """The first session on or after ``day``; one more than the last after the calendar ends."""
-        return f"({self.last_session(f'date_sub({day}, 1)')} + 1)"
+        return self.last_session(F.date_sub(day, 1)) + 1
 
-    def is_open(self, day: str) -> str:
-        return f"({self.last_session(day)} = {self.next_session(day)})"
+    def date_of(self, session: ColumnOrName) -> Column:
+        """A session's day; null for a number outside the calendar."""
+        return F.date_add(self._eve, F.get(self._offset_by_session, as_column(session) - 1))
 
-    def date_of(self, session: str) -> str:
-        return f"date_add({date_literal(self._eve)}, get({int_array(self._offsets)}, {session} - 1))"
+    def is_open(self, day: ColumnOrName) -> Column:
+        return self.date_of(self.last_session(day)) == as_column(day)

@@ -5,10 +5,10 @@ is only the name the vendor was asked for.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import KNOWN_RENAMES
 from closebook.distributed.graphs import follow_chains
-from closebook.functions.sql import exprs
 from closebook.operators.bars import packed_weeks, unpack_weeks
 from closebook.sources.tables import SCHEMAS
 
@@ -17,8 +17,9 @@ def listed_tickers(companies: DataFrame) -> DataFrame:
     """One row per listed ticker: its smallest ``company_name`` and its number of ``listings``."""
     return (
         companies.where("symbol IS NOT NULL")
-        .groupBy(*exprs("symbol AS requested_symbol"))
-        .agg(*exprs("min(company_name) AS company_name", "count(*) AS listings"))
+        .withColumnRenamed("symbol", "requested_symbol")
+        .groupBy("requested_symbol")
+        .agg(F.min("company_name").alias("company_name"), F.count("*").alias("listings"))
     )
 
 
@@ -35,7 +36,7 @@ def named_bars(prices: DataFrame, companies: DataFrame) -> DataFrame:
 def with_vendor_symbol(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``symbol``, the name to ask the vendor for. Only one rename is followed."""
     renamed = rows.join(aliases, "requested_symbol", "left")
-    return renamed.selectExpr(*rows.columns, "coalesce(vendor_symbol, requested_symbol) AS symbol")
+    return renamed.withColumn("symbol", F.coalesce("vendor_symbol", "requested_symbol")).drop("vendor_symbol")
 
 
 def vendor_symbols(companies: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
@@ -51,6 +52,6 @@ def current_symbols(aliases: DataFrame) -> DataFrame:
     return follow_chains(aliases.selectExpr("requested_symbol AS name", "vendor_symbol AS target")).selectExpr(
         "name AS requested_symbol",
         "IF(settled, target, NULL) AS current_symbol",
-        "CAST(IF(settled, hops, NULL) AS INT) AS hops",
+        "IF(settled, int(hops), NULL) AS hops",
         "NOT settled AS circular",
     )

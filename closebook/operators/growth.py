@@ -5,32 +5,32 @@ and span leaves each task.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import FIRST_HALF, GROWTH_MONTHS, REPORT_YEAR, SECOND_HALF
 from closebook.distributed.checkpoints import checkpoint_counted
-from closebook.distributed.ordering import running_totals, top_per_group
-from closebook.functions.dates import Period, date_literal, month_number
+from closebook.distributed.ordering import numbered, top_per_group
+from closebook.functions.columns import named
+from closebook.functions.dates import Period, month_number
 from closebook.functions.prices import monthly_growth, relative_change
-from closebook.functions.sql import exprs
-from closebook.operators.bars import usable_prices, within
+from closebook.operators.bars import per_ticker, usable_prices, within
 from closebook.operators.companies import with_company_name
 
-RELATIVE_GAIN = f"{relative_change('start_close', 'end_close')} AS relative_gain"
+DECILES = 10
 
-# Of several closes for one day the largest counts, hence the negation where the minimum is taken.
-_FIRST_BAR = "min(struct(trade_date, -close_price AS negated_close))"
-_LAST_BAR = "max(struct(trade_date, close_price))"
 
-
-def span_ends(prices: DataFrame, **spans: str) -> DataFrame:
+def span_ends(prices: DataFrame, **spans: Column) -> DataFrame:
     """``start_date, start_close, end_date, end_close`` per ticker, and per value of each of ``spans``."""
+    # Of several closes for one day the largest counts, hence the negation where the minimum is taken.
+    first_bar = F.min(F.struct("trade_date", F.negative("close_price").alias("negated_close")))
+    last_bar = F.max(F.struct("trade_date", "close_price"))
     return (
         usable_prices(prices)
-        .groupBy(*exprs("requested_symbol", *(f"{span} AS {name}" for name, span in spans.items())))
-        .agg(*exprs(f"{_FIRST_BAR} AS first_bar", f"{_LAST_BAR} AS last_bar"))
+        .groupBy("requested_symbol", *named(**spans))
+        .agg(first_bar.alias("first_bar"), last_bar.alias("last_bar"))
         .selectExpr(
             "requested_symbol",
             *spans,
@@ -43,72 +43,75 @@ def span_ends(prices: DataFrame, **spans: str) -> DataFrame:
 
 
 def month_ends(prices: DataFrame) -> DataFrame:
-    """``span_ends`` for every calendar month, labelled ``month_start``."""
-    return span_ends(prices, month_start="trunc(trade_date, 'month')")
+    """``span_ends`` for every calendar month, labelled ``month_start`` and ``month_no``."""
+    months = span_ends(prices, month_start=F.trunc("trade_date", "month"))
+    return months.withColumn("month_no", month_number("month_start"))
+
+
+def with_relative_gain(ends: DataFrame) -> DataFrame:
+    return ends.withColumn("relative_gain", relative_change("start_close", "end_close"))
+
+
+def with_monthly_cagr(ends: DataFrame, months: int) -> DataFrame:
+    """The exponent is ``1 / months`` however few of them lie between the ends."""
+    return ends.withColumn("monthly_cagr", monthly_growth(F.expr("end_close / start_close"), months))
 
 
 def first_last_closes(prices: DataFrame, companies: DataFrame) -> DataFrame:
-    return with_company_name(span_ends(prices), companies).selectExpr(
+    """Each ticker's first and last bar, with its company's name."""
+    return with_company_name(span_ends(prices), companies).select(
         "requested_symbol", "company_name", "start_date", "start_close", "end_date", "end_close"
     )
 
 
 def relative_gains(prices: DataFrame) -> DataFrame:
     """Each ticker's ends and its ``relative_gain`` between them."""
-    return span_ends(prices).selectExpr("*", RELATIVE_GAIN)
+    return with_relative_gain(span_ends(prices))
 
 
 def ranked_gains(prices: DataFrame) -> DataFrame:
     """All tickers numbered by gain as ``gain_rank``, the best first and ties by ticker."""
     gains = relative_gains(prices).drop("start_date", "end_date")
-    return running_totals(gains, [], ["-relative_gain", "requested_symbol"], gain_rank="1")
+    return numbered(gains, [], [F.desc("relative_gain"), "requested_symbol"], "gain_rank")
 
 
 def monthly_cagrs(prices: DataFrame, period: Period = FIRST_HALF, months: int = GROWTH_MONTHS) -> DataFrame:
-    """Each ticker's ends within the period and its growth per month.
-
-    The exponent is ``1 / months`` however little of the period a ticker traded in.
-    """
-    growth = monthly_growth("start_close", "end_close", months)
-    return span_ends(within(prices, period)).selectExpr("*", f"{growth} AS monthly_cagr")
+    """Each ticker's ends within the period and its compound growth per month between them."""
+    return with_monthly_cagr(span_ends(within(prices, period)), months)
 
 
 def rolling_monthly_cagrs(prices: DataFrame, months: int = GROWTH_MONTHS) -> DataFrame:
     """Growth per month over the ``months`` calendar months that end with each month a ticker traded in."""
-    span = f"(PARTITION BY requested_symbol ORDER BY month_no RANGE {months - 1:d} PRECEDING)"
-    return (
-        month_ends(prices)
-        .selectExpr("*", f"{month_number('month_start')} AS month_no")
-        .selectExpr(
-            "requested_symbol",
-            "month_start",
-            f"first(start_date) OVER {span} AS start_date",
-            "end_date",
-            f"{monthly_growth(f'first(start_close) OVER {span}', 'end_close', months)} AS monthly_cagr",
-        )
+    span = per_ticker("month_no").rangeBetween(1 - months, 0)
+    spans = month_ends(prices).withColumns({name: F.first(name).over(span) for name in ("start_date", "start_close")})
+    return with_monthly_cagr(spans, months).select(
+        "requested_symbol", "month_start", "start_date", "end_date", "monthly_cagr"
     )
 
 
 def monthly_return_grid(prices: DataFrame) -> DataFrame:
     """One row per ticker and year with the returns ``m01`` to ``m12``, each against the month just before."""
-    by_month = "(PARTITION BY requested_symbol ORDER BY month_start)"
-    previous_close = f"""IF(lag(month_start) OVER {by_month} = add_months(month_start, -1),
-                            lag(end_close) OVER {by_month}, NULL)"""
-    change = relative_change("previous_close", "end_close")
-    columns = (f"max(IF(month(month_start) = {month}, {change}, NULL)) AS m{month:02d}" for month in range(1, 13))
+    previous_close = F.first("end_close").over(per_ticker("month_no").rangeBetween(-1, -1))
     return (
         month_ends(prices)
-        .selectExpr("*", f"{previous_close} AS previous_close")
-        .groupBy(*exprs("requested_symbol", "year(month_start) AS trade_year"))
-        .agg(*exprs(*columns))
+        .withColumns(
+            {
+                "monthly_return": relative_change(previous_close, "end_close"),
+                "trade_year": F.year("month_start"),
+                "label": F.format_string("m%02d", F.month("month_start")),
+            }
+        )
+        .groupBy("requested_symbol", "trade_year")
+        .pivot("label", [f"m{month:02d}" for month in range(1, 13)])
+        .max("monthly_return")
     )
 
 
 def quarterly_leaders(prices: DataFrame, companies: DataFrame, places: int = 10) -> DataFrame:
     """The best gainers within each calendar quarter."""
-    gains = span_ends(prices, quarter_start="trunc(trade_date, 'quarter')").selectExpr("*", RELATIVE_GAIN)
-    leaders = top_per_group(gains, "quarter_start", "relative_gain DESC, requested_symbol", places)
-    return with_company_name(leaders, companies).selectExpr(
+    gains = with_relative_gain(span_ends(prices, quarter_start=F.trunc("trade_date", "quarter")))
+    leaders = top_per_group(gains, ["quarter_start"], [F.desc("relative_gain"), "requested_symbol"], places)
+    return with_company_name(leaders, companies).select(
         "quarter_start", "place", "requested_symbol", "company_name", "relative_gain"
     )
 
@@ -120,23 +123,18 @@ def trailing_returns(
 
     Counting back from a month's last day leads to the last days of the earlier months.
     """
-    day_after = f"date_add({date_literal(as_of)}, 1)"
-    bases = (
-        f"{_LAST_BAR} FILTER (WHERE trade_date < add_months({day_after}, -{months:d})) AS base_{months}"
-        for months in horizons
-    )
-    returns = (
-        f"{relative_change(f'base_{months}.close_price', 'last_bar.close_price')} AS return_{months}m"
-        for months in horizons
-    )
+    day, bar, day_after = F.col("trade_date"), F.struct("trade_date", "close_price"), F.lit(as_of + timedelta(days=1))
+    last_date, last_close = F.max(day), F.max(bar).close_price
+
+    def return_over(months: int) -> Column:
+        base = F.max(F.when(day < F.add_months(day_after, -months), bar))
+        return relative_change(base.close_price, last_close).alias(f"return_{months}m")
+
     return (
         usable_prices(prices)
-        .where(f"trade_date < {day_after}")
+        .where(day <= as_of)
         .groupBy("requested_symbol")
-        .agg(*exprs(f"{_LAST_BAR} AS last_bar", *bases))
-        .selectExpr(
-            "requested_symbol", "last_bar.trade_date AS last_date", "last_bar.close_price AS last_close", *returns
-        )
+        .agg(*named(last_date=last_date, last_close=last_close), *map(return_over, horizons))
     )
 
 
@@ -147,29 +145,28 @@ def momentum_deciles(
 
     A decile holds a tenth of all tickers, so its exact median is found by distributed numbering too.
     """
-    ratios, ticker_count = checkpoint_counted(_close_ratios(prices, earlier_ratio=earlier, later_ratio=later))
-    total = f"{ticker_count}L"
-    ranked = running_totals(ratios, [], ["earlier_ratio", "requested_symbol"], earlier_rank="1")
-    graded = ranked.selectExpr("*", f"CAST(10 * (earlier_rank - 1) DIV {total} + 1 AS INT) AS decile")
-    reranked = running_totals(graded, [], ["decile", "later_ratio", "requested_symbol"], later_rank="1")
-    first_rank, last_rank = f"((decile - 1) * {total} + 9) DIV 10 + 1", f"(decile * {total} + 9) DIV 10"
-    in_the_middle = f"abs(2 * later_rank - ({first_rank}) - ({last_rank})) <= 1"
-    return reranked.groupBy("decile").agg(
-        *exprs(
-            "count(*) AS ticker_count",
-            f"avg({monthly_growth('1', 'earlier_ratio', months)}) AS mean_monthly_cagr",
-            "avg(later_ratio - 1) AS mean_later_gain",
-            f"avg(later_ratio - 1) FILTER (WHERE {in_the_middle}) AS median_later_gain",
+    ratios, ticker_count = checkpoint_counted(_close_ratios(prices, earlier, later))
+    ranked = numbered(ratios, [], ["earlier_ratio", "requested_symbol"], "rank")
+    graded = ranked.withColumn("decile", (DECILES * (F.col("rank") - 1) / ticker_count).cast("int") + 1)
+
+    decile, later_gain = F.col("decile"), F.col("later_ratio") - 1
+    decile_size = F.ceil(decile * float(ticker_count) / DECILES) - F.ceil((decile - 1) * float(ticker_count) / DECILES)
+    is_in_the_middle = F.abs(2 * F.col("place") - decile_size - 1) <= 1
+    return (
+        numbered(graded, ["decile"], ["later_ratio", "requested_symbol"], "place")
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("ticker_count"),
+            F.avg(monthly_growth("earlier_ratio", months)).alias("mean_monthly_cagr"),
+            F.avg(later_gain).alias("mean_later_gain"),
+            F.avg(F.when(is_in_the_middle, later_gain)).alias("median_later_gain"),
         )
     )
 
 
-def _close_ratios(prices: DataFrame, **periods: Period) -> DataFrame:
-    """Last over first close in each of the periods, for the tickers that traded in all of them."""
-    ratios = (
-        f"""({_LAST_BAR} FILTER (WHERE {period.holds()})).close_price
-            / -({_FIRST_BAR} FILTER (WHERE {period.holds()})).negated_close AS {name}"""
-        for name, period in periods.items()
-    )
-    in_any = " OR ".join(period.holds() for period in periods.values())
-    return usable_prices(prices).where(in_any).groupBy("requested_symbol").agg(*exprs(*ratios)).dropna()
+def _close_ratios(prices: DataFrame, earlier: Period, later: Period) -> DataFrame:
+    """Last over first close in each of two separate periods, for the tickers that traded in both."""
+    ends = span_ends(prices.where(earlier.holds() | later.holds()), is_earlier=earlier.holds())
+    ratio, is_earlier = F.expr("end_close / start_close"), F.col("is_earlier")
+    ratios = named(earlier_ratio=F.max(F.when(is_earlier, ratio)), later_ratio=F.max(F.when(~is_earlier, ratio)))
+    return ends.groupBy("requested_symbol").agg(*ratios).dropna()

@@ -1,5 +1,6 @@
 """Day-by-day measures of a single ticker. All of them share one sort of its bars."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -8,65 +9,57 @@ from pyspark.sql import functions as F
 
 from closebook.functions import vectors
 from closebook.functions.prices import money, relative_change
-from closebook.functions.sql import exprs
-from closebook.operators.bars import BY_DAY, daily_bars, price_histories, with_previous_bar
+from closebook.operators.bars import daily_bars, daily_moves, per_ticker, so_far
+from closebook.operators.histories import price_histories
 
 SESSIONS_PER_YEAR = 252
 
-_SO_FAR = f"({BY_DAY} ROWS UNBOUNDED PRECEDING)"
-
 
 def daily_returns(prices: DataFrame) -> DataFrame:
     """Simple and logarithmic returns against the previous bar, however old."""
-    return (
-        with_previous_bar(daily_bars(prices))
-        .where("previous_close IS NOT NULL")
-        .selectExpr(
-            "requested_symbol",
-            "trade_date",
-            "previous_date",
-            f"{relative_change('previous_close', 'close_price')} AS daily_return",
-            "ln(close_price / previous_close) AS log_return",
-        )
+    return daily_moves(prices).select(
+        "requested_symbol",
+        "trade_date",
+        "previous_date",
+        relative_change("previous_close", "close_price").alias("daily_return"),
+        F.expr("ln(close_price / previous_close) AS log_return"),
     )
 
 
 def rolling_volatility(prices: DataFrame, returns: int = 21) -> DataFrame:
     """The annualised sample standard deviation of the last ``returns`` log returns."""
-    deviation = f"stddev_samp(log_return) OVER ({BY_DAY} ROWS {returns - 1:d} PRECEDING)"
+    by_day = per_ticker()
+    deviation = F.stddev_samp("log_return").over(by_day.rowsBetween(1 - returns, 0))
     return (
         daily_returns(prices)
-        .selectExpr(
-            "requested_symbol",
-            "trade_date",
-            f"{deviation} * sqrt({SESSIONS_PER_YEAR}) AS volatility",
-            f"row_number() OVER ({BY_DAY}) AS return_no",
-        )
-        .where(f"return_no >= {returns:d}")
-        .drop("return_no")
+        .withColumns({"volatility": deviation * math.sqrt(SESSIONS_PER_YEAR), "return_no": F.row_number().over(by_day)})
+        .where(F.col("return_no") >= returns)
+        .select("requested_symbol", "trade_date", "volatility")
     )
 
 
 def max_drawdowns(prices: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from an earlier peak, and the day it regained that peak, if it did."""
+    days_so_far, by_spell = so_far(per_ticker()), per_ticker("spell_start")
+    close, peak = F.col("close_price"), F.col("peak")
     # A spell runs from a bar that is at the peak up to the next such bar, which is its recovery.
     spells = (
         daily_bars(prices)
-        .selectExpr("*", f"max(close_price) OVER {_SO_FAR} AS peak")
-        .selectExpr("*", f"max(IF(close_price = peak, trade_date, NULL)) OVER {_SO_FAR} AS spell_start")
+        .withColumn("peak", F.max(close).over(days_so_far))
+        .withColumn("spell_start", F.max(F.when(close == peak, F.col("trade_date"))).over(days_so_far))
+        .withColumn("depth", close / peak - 1)
         .groupBy("requested_symbol", "spell_start")
-        .agg(*exprs("max(peak) AS peak", "min(struct(close_price / peak - 1 AS depth, trade_date)) AS trough"))
+        .agg(F.max(peak).alias("peak"), F.min(F.struct("depth", "trade_date")).alias("trough"))
     )
-    by_spell = "PARTITION BY requested_symbol ORDER BY spell_start"
     return (
-        spells.selectExpr(
-            "*",
-            f"lead(spell_start) OVER ({by_spell}) AS recovery_date",
-            f"IF(peak = lag(peak) OVER ({by_spell}), NULL, spell_start) AS new_peak_date",
+        spells.withColumns(
+            {
+                "recovery_date": F.lead("spell_start").over(by_spell),
+                "peak_date": F.min(F.struct(-peak, "spell_start")).over(so_far(by_spell)).spell_start,
+            }
         )
-        .selectExpr("*", f"max(new_peak_date) OVER ({by_spell}) AS peak_date")
         .groupBy("requested_symbol")
-        .agg(*exprs("min(struct(trough.depth, trough.trade_date, peak_date, recovery_date)) AS fall"))
+        .agg(F.min(F.struct("trough.depth", "trough.trade_date", "peak_date", "recovery_date")).alias("fall"))
         .selectExpr(
             "requested_symbol",
             "fall.depth AS max_drawdown",
@@ -83,25 +76,27 @@ def average_crossovers(prices: DataFrame, short: int = 50, long: int = 200) -> D
     Each sum is the difference of two exact running totals, so the cost does not depend on the
     lengths and equal averages are never told apart by rounding.
     """
-    total = money(f"sum({money('close_price')}) OVER {_SO_FAR}")
+    by_day = per_ticker()
+    short_sum, long_sum = F.col("short_sum"), F.col("long_sum")
+
+    def sum_of_last(bars: int) -> Column:
+        return F.col("total") - F.lag("total", bars, 0).over(by_day)
+
+    total = money(F.sum(money("close_price")).over(so_far(by_day)))
     return (
         daily_bars(prices)
-        .selectExpr("*", f"{total} AS total", f"row_number() OVER ({BY_DAY}) AS bar_no")
-        .selectExpr(
-            "*",
-            f"total - lag(total, {short:d}, 0) OVER ({BY_DAY}) AS short_sum",
-            f"total - lag(total, {long:d}, 0) OVER ({BY_DAY}) AS long_sum",
-        )
-        .where(f"bar_no >= {long:d}")
-        .selectExpr("*", f"short_sum * {long:d} > long_sum * {short:d} AS above")
-        .selectExpr("*", f"lag(above) OVER ({BY_DAY}) AS was_above")
+        .withColumns({"total": total, "bar_no": F.row_number().over(by_day)})
+        .withColumns({"short_sum": sum_of_last(short), "long_sum": sum_of_last(long)})
+        .where(F.col("bar_no") >= long)
+        .withColumn("above", short_sum * long > long_sum * short)
+        .withColumn("was_above", F.lag("above").over(by_day))
         .where("above != was_above")
-        .selectExpr(
+        .select(
             "requested_symbol",
             "trade_date",
-            "IF(above, 'up', 'down') AS direction",
-            f"double(short_sum) / {short:d} AS short_average",
-            f"double(long_sum) / {long:d} AS long_average",
+            F.when(F.col("above"), "up").otherwise("down").alias("direction"),
+            (short_sum / float(short)).alias("short_average"),
+            (long_sum / float(long)).alias("long_average"),
         )
     )
 
@@ -124,6 +119,6 @@ def exponential_averages(prices: DataFrame, spans: Sequence[int] = (12, 26)) ->
     return (
         price_histories(prices)
         .withColumns(averages)
-        .selectExpr("requested_symbol", f"inline(arrays_zip(days, {', '.join(averages)}))")
+        .select("requested_symbol", F.inline_outer(F.arrays_zip("days", *averages)))
         .withColumnRenamed("days", "trade_date")
     )

@@ -4,108 +4,89 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.defaults import BENCHMARK, FIRST_HALF
-from closebook.functions.dates import Period, date_literal
-from closebook.functions.sql import exprs, text_literal
-from closebook.operators.bars import (
-    WEEKDAY_CLOSES,
-    WEEKDAYS,
-    daily_bars,
-    packed_weeks,
-    unpack_weeks,
-    with_previous_bar,
-    within,
-)
+from closebook.functions.dates import Period
+from closebook.operators.bars import DAYS_PER_WEEK, daily_moves, packed_weeks, per_ticker, unpack_weeks, within
 from closebook.operators.calendar import TradingCalendar
 from closebook.operators.splits import share_multiple, with_splits
-from closebook.operators.weekly import BY_WEEK, weekly_bars, weekly_returns
+from closebook.operators.weekly import weekly_returns, with_week_range
 
 DAYS_PER_MONTH = 365.25 / 12
 INDEX_BASE = 100
 
 
-def _over_dates_so_far(aggregate: Column) -> Column:
-    """A running aggregate over a table that is already reduced to one row per date."""
-    return aggregate.over(Window.orderBy("trade_date"))
-
-
 def market_breadth(prices: DataFrame, lookback_weeks: int = 52) -> DataFrame:
-    """Each day's rising and falling tickers, and those at a new high or low of ``lookback_weeks``.
-
-    The windows slide over packed weeks, not days. A day's lookback is the earlier days of its own
-    week, the whole weeks before that, and the rest of the week in which the lookback begins.
-    """
-    lookback_days = 7 * lookback_weeks
-    whole_weeks = f"({BY_WEEK} RANGE BETWEEN {lookback_days - 1:d} PRECEDING AND 1 PRECEDING)"
-    oldest_week = f"({BY_WEEK} RANGE BETWEEN {lookback_days:d} PRECEDING AND {lookback_days:d} PRECEDING)"
+    """Each day's rising and falling tickers, and those at a new high or low of ``lookback_weeks``."""
+    close, previous = F.col("close_price"), F.col("previous_close")
     return (
-        weekly_bars(prices)
-        .selectExpr(
-            "week_start",
-            *WEEKDAY_CLOSES,
-            f"lag(week_close) OVER ({BY_WEEK}) AS previous_week_close",
-            f"max(week_high) OVER {whole_weeks} AS earlier_high",
-            f"min(week_low) OVER {whole_weeks} AS earlier_low",
-            *(f"max({close}) OVER {oldest_week} AS oldest_{close}" for close in WEEKDAY_CLOSES),
-        )
-        .selectExpr(f"inline(array({', '.join(map(_bar_with_lookback, WEEKDAYS))}))")
-        .where("close_price IS NOT NULL")
+        _bars_with_lookback(prices, lookback_weeks)
         .groupBy("trade_date")
         .agg(
-            *exprs(
-                "count(*) AS ticker_count",
-                "count_if(close_price > previous_close) AS advancers",
-                "count_if(close_price < previous_close) AS decliners",
-                "count_if(close_price = previous_close) AS unchanged",
-                "count_if(close_price > high) AS new_highs",
-                "count_if(close_price < low) AS new_lows",
-            )
+            F.count("*").alias("ticker_count"),
+            F.count_if(close > previous).alias("advancers"),
+            F.count_if(close < previous).alias("decliners"),
+            F.count_if(close == previous).alias("unchanged"),
+            F.count_if(close > F.col("high")).alias("new_highs"),
+            F.count_if(close < F.col("low")).alias("new_lows"),
         )
         .withColumn("advance_decline_line", _over_dates_so_far(F.expr("sum(advancers - decliners)")))
     )
 
 
-def _bar_with_lookback(weekday: int) -> str:
-    this_week = WEEKDAY_CLOSES[:weekday]
-    partial_weeks = ", ".join([*this_week, *(f"oldest_{close}" for close in WEEKDAY_CLOSES[weekday:])])
-    return f"""named_struct(
-        'trade_date', date_add(week_start, {weekday}),
-        'close_price', {WEEKDAY_CLOSES[weekday]},
-        'previous_close', coalesce({", ".join([*reversed(this_week), "previous_week_close"])}),
-        'high', greatest(earlier_high, {partial_weeks}),
-        'low', least(earlier_low, {partial_weeks}))"""
+def _bars_with_lookback(prices: DataFrame, lookback_weeks: int) -> DataFrame:
+    """Every bar with the ``previous_close`` and the ``high`` and ``low`` of the lookback before it.
+
+    The windows slide over packed weeks, not days. A day's lookback is the earlier days of its own
+    week, the whole weeks before that, and the rest of the week in which the lookback begins.
+    """
+    by_week, first_day = per_ticker("week_no"), -DAYS_PER_WEEK * lookback_weeks
+    whole_weeks = by_week.rangeBetween(first_day + 1, -1)
+    earlier = {
+        "previous_week_close": F.lag("week_close").over(by_week),
+        "earlier_high": F.max("week_high").over(whole_weeks),
+        "earlier_low": F.min("week_low").over(whole_weeks),
+        "oldest_closes": F.first("closes").over(by_week.rangeBetween(first_day, first_day)),
+    }
+    weeks = with_week_range(packed_weeks(prices)).withColumn("week_no", F.unix_date("week_start")).withColumns(earlier)
+
+    weekday = F.col("weekday")
+    days_before = [F.get("closes", weekday - back) for back in range(1, DAYS_PER_WEEK)]
+    partial_weeks = F.slice("closes", 1, weekday), F.slice("oldest_closes", weekday + 1, DAYS_PER_WEEK)
+    return unpack_weeks(weeks, "closes", "weekday", *earlier).withColumns(
+        {
+            "previous_close": F.coalesce(*days_before, "previous_week_close"),
+            "high": F.greatest("earlier_high", *map(F.array_max, partial_weeks)),
+            "low": F.least("earlier_low", *map(F.array_min, partial_weeks)),
+        }
+    )
 
 
 def equal_weight_index(prices: DataFrame, notices: DataFrame, trading_days: DataFrame) -> DataFrame:
     """An index that compounds each trading day's mean split-adjusted return over all tickers."""
-    on_open_days = prices.where(TradingCalendar.load(trading_days).is_open("trade_date"))
-    moves = with_previous_bar(daily_bars(on_open_days)).where("previous_close IS NOT NULL")
-    adjusted_return = f"close_price / previous_close * {share_multiple('previous_date', 'trade_date')} - 1"
+    moves = daily_moves(prices.where(TradingCalendar.load(trading_days).is_open("trade_date")))
+    adjusted_return = F.expr("close_price / previous_close") * share_multiple("previous_date", "trade_date") - 1
     return (
         with_splits(moves, notices)
         .groupBy("trade_date")
-        .agg(*exprs("count(*) AS ticker_count", f"avg({adjusted_return}) AS mean_return"))
-        .withColumn("index_level", INDEX_BASE * _over_dates_so_far(F.product(F.expr("1 + mean_return"))))
+        .agg(F.count("*").alias("ticker_count"), F.avg(adjusted_return).alias("mean_return"))
+        .withColumn("index_level", INDEX_BASE * _over_dates_so_far(F.product(1 + F.col("mean_return"))))
     )
 
 
 def benchmark_betas(prices: DataFrame, benchmark: str = BENCHMARK, min_weeks: int = 26) -> DataFrame:
     """Slope and correlation of each ticker's weekly returns on the benchmark's, adjacent weeks only."""
-    fund = weekly_returns(prices.where(f"requested_symbol = {text_literal(benchmark)}"), max_weeks_apart=1)
-    # One ticker has one row per week.
-    fund = fund.selectExpr("week_start", "weekly_return AS fund_return").hint("broadcast")
+    returns = weekly_returns(prices, max_weeks_apart=1)
+    fund = returns.where(F.col("requested_symbol") == benchmark)
     return (
-        weekly_returns(prices, max_weeks_apart=1)
-        .join(fund, "week_start")
+        # One ticker has one row per week.
+        returns.join(F.broadcast(fund.selectExpr("week_start", "weekly_return AS fund_return")), "week_start")
         .groupBy("requested_symbol")
         .agg(
-            *exprs(
-                "count(*) AS week_count",
-                "covar_pop(weekly_return, fund_return) AS covariance",
-                f"{_variance_unless_constant('fund_return')} AS fund_variance",
-                f"{_variance_unless_constant('weekly_return')} AS own_variance",
-            )
+            F.count("*").alias("week_count"),
+            F.covar_pop("weekly_return", "fund_return").alias("covariance"),
+            _variance_unless_constant("fund_return").alias("fund_variance"),
+            _variance_unless_constant("weekly_return").alias("own_variance"),
         )
-        .where(f"week_count >= {min_weeks:d}")
+        .where(F.col("week_count") >= min_weeks)
         .selectExpr(
             "requested_symbol",
             "week_count",
@@ -117,30 +98,35 @@ def benchmark_betas(prices: DataFrame, benchmark: str = BENCHMARK, min_weeks: in
 
 def growth_trends(prices: DataFrame, period: Period = FIRST_HALF, min_bars: int = 20) -> DataFrame:
     """Monthly growth from a least-squares line through the logarithms of all closes in the period."""
+    growth = F.when(F.isnull("level_variance"), 0.0).otherwise(F.expm1(F.col("slope") * DAYS_PER_MONTH))
     return (
         unpack_weeks(packed_weeks(within(prices, period)))
-        .selectExpr("*", f"datediff(trade_date, {date_literal(period.end)}) AS day", "ln(close_price) AS level")
+        .withColumns({"day": F.datediff("trade_date", F.lit(period.end)), "level": F.ln("close_price")})
         .groupBy("requested_symbol")
         .agg(
-            *exprs(
-                "count(*) AS bar_count",
-                "regr_slope(level, day) AS slope",
-                "regr_intercept(level, day) AS end_level",
-                "var_pop(day) AS day_variance",
-                f"{_variance_unless_constant('level')} AS level_variance",
-            )
+            F.count("*").alias("bar_count"),
+            F.regr_slope("level", "day").alias("slope"),
+            F.regr_intercept("level", "day").alias("end_level"),
+            F.var_pop("day").alias("day_variance"),
+            _variance_unless_constant("level").alias("level_variance"),
         )
-        .where(f"bar_count >= {min_bars:d}")
+        .where(F.col("bar_count") >= min_bars)
+        .withColumn("monthly_growth", growth)
         .selectExpr(
             "requested_symbol",
             "bar_count",
-            f"IF(level_variance IS NULL, 0D, expm1(slope * {DAYS_PER_MONTH}D)) AS monthly_growth",
+            "monthly_growth",
             "exp(end_level) AS fitted_end_close",
             "try_divide(slope * slope * day_variance, level_variance) AS r_squared",
         )
     )
 
 
-def _variance_unless_constant(value: str) -> str:
+def _over_dates_so_far(aggregate: Column) -> Column:
+    """A running aggregate over a table that is already reduced to one row per date."""
+    return aggregate.over(Window.orderBy("trade_date"))
+
+
+def _variance_unless_constant(value: str) -> Column:
     """Rounding can leave equal values a tiny variance, so constancy is tested on the values themselves."""
-    return f"IF(min({value}) < max({value}), var_pop({value}), NULL)"
+    return F.when(F.min(value) < F.max(value), F.var_pop(value))

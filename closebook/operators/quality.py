@@ -1,17 +1,18 @@
 """Checks to run on the stored history before trusting an answer, and the repairs they call for."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from closebook.functions.columns import named
 from closebook.functions.dates import monday_of
 from closebook.functions.prices import is_usable
-from closebook.functions.sql import exprs
 from closebook.operators.bars import (
-    BY_DAY,
-    WEEKDAY_CLOSES,
-    WEEKDAYS,
+    DAYS_PER_WEEK,
     by_ticker_week,
+    close_on,
     daily_bars,
     packed_weeks,
+    per_ticker,
     per_weekday,
     usable_prices,
 )
@@ -24,35 +25,31 @@ def audit_prices(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
 
     Rows without a ticker are counted together under null. A week's days are kept as a bit mask.
     """
-    usable_close = f"IF(trade_date IS NOT NULL AND {is_usable('close_price')}, close_price, NULL)"
-    weeks = by_ticker_week(prices.selectExpr("*", f"{usable_close} AS usable_close")).agg(
-        *exprs(
-            "count(*) AS raw_rows",
-            "count(trade_date) AS dated_rows",
-            "count(usable_close) AS usable_rows",
-            "bit_or(IF(usable_close IS NULL, 0, 1 << weekday)) AS bar_mask",
-            *per_weekday("min", "usable_close", "low"),
-            *per_weekday("max", "usable_close", "high"),
-        )
+    usable_close = F.when(F.isnotnull("trade_date") & is_usable("close_price"), F.col("close_price"))
+    weeks = by_ticker_week(prices.withColumn("usable_close", usable_close)).agg(
+        F.count("*").alias("raw_rows"),
+        F.count("trade_date").alias("dated_rows"),
+        F.count("usable_close").alias("usable_rows"),
+        F.expr("bit_or(IF(usable_close IS NULL, 0, 1 << weekday)) AS bar_mask"),
+        per_weekday(F.min, "usable_close").alias("lows"),
+        per_weekday(F.max, "usable_close").alias("highs"),
     )
-    open_days = trading_days.groupBy(*exprs(f"{monday_of('trade_date')} AS week_start")).agg(
-        *exprs("bit_or(1 << weekday(trade_date)) AS open_mask")
+    open_days = trading_days.groupBy(monday_of("trade_date").alias("week_start")).agg(
+        F.expr("bit_or(1 << weekday(trade_date)) AS open_mask")
     )
-    conflicts = " + ".join(f"IF(low_{weekday} < high_{weekday}, 1, 0)" for weekday in WEEKDAYS)
+    conflicts = sum(F.count_if(F.get("lows", day) < F.get("highs", day)) for day in range(DAYS_PER_WEEK))
     return (
         # The calendar has one row per week.
-        weeks.join(open_days.hint("broadcast"), "week_start", "left")
+        weeks.join(F.broadcast(open_days), "week_start", "left")
         .groupBy("requested_symbol")
         .agg(
-            *exprs(
-                "sum(raw_rows) AS raw_rows",
-                "sum(raw_rows - dated_rows) AS undated_rows",
-                "sum(dated_rows - usable_rows) AS bad_close_rows",
-                "sum(bit_count(bar_mask)) AS bar_days",
-                "sum(usable_rows - bit_count(bar_mask)) AS surplus_rows",
-                f"sum({conflicts}) AS conflict_days",
-                "sum(bit_count(bar_mask & ~coalesce(open_mask, 0))) AS off_calendar_days",
-            )
+            F.expr("sum(raw_rows) AS raw_rows"),
+            F.expr("sum(raw_rows - dated_rows) AS undated_rows"),
+            F.expr("sum(dated_rows - usable_rows) AS bad_close_rows"),
+            F.expr("sum(bit_count(bar_mask)) AS bar_days"),
+            F.expr("sum(usable_rows - bit_count(bar_mask)) AS surplus_rows"),
+            conflicts.alias("conflict_days"),
+            F.expr("sum(bit_count(bar_mask & ~coalesce(open_mask, 0))) AS off_calendar_days"),
         )
     )
 
@@ -61,99 +58,82 @@ def list_coverage(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Every listed or priced ticker as ``covered``, ``no_prices`` or ``unlisted``."""
     priced = (
         by_ticker_week(usable_prices(prices))
-        .agg(*exprs("bit_or(1 << weekday) AS bar_mask", "max(trade_date) AS week_end"))
+        .agg(F.expr("bit_count(bit_or(1 << weekday)) AS bar_count"), F.max("trade_date").alias("week_end"))
         .groupBy("requested_symbol")
-        .agg(*exprs("sum(bit_count(bar_mask)) AS bar_count", "max(week_end) AS last_date"))
+        .agg(F.sum("bar_count").alias("bar_count"), F.max("week_end").alias("last_date"))
     )
-    return priced.join(listed_tickers(companies), "requested_symbol", "full").selectExpr(
-        "requested_symbol",
-        """CASE WHEN listings IS NULL THEN 'unlisted'
-                WHEN bar_count IS NULL THEN 'no_prices'
-                ELSE 'covered' END AS status""",
-        "coalesce(bar_count, 0) AS bar_count",
-        "last_date",
+    status = F.when(F.isnull("listings"), "unlisted").when(F.isnull("bar_count"), "no_prices").otherwise("covered")
+    return priced.join(listed_tickers(companies), "requested_symbol", "full").select(
+        "requested_symbol", *named(status=status, bar_count=F.zeroifnull("bar_count")), "last_date"
     )
 
 
 def missing_ranges(prices: DataFrame, trading_days: DataFrame, aliases: DataFrame) -> DataFrame:
     """The runs of trading days missing between a ticker's first and last bar, with the name to ask for."""
-    calendar = TradingCalendar.load(trading_days)
-    at_either_end = f"lag(trade_date) OVER ({BY_DAY}) IS NULL OR lead(trade_date) OVER ({BY_DAY}) IS NULL"
+    calendar, by_day = TradingCalendar.load(trading_days), per_ticker()
+    at_either_end = F.lag("trade_date").over(by_day).isNull() | F.lead("trade_date").over(by_day).isNull()
     gaps = (
         daily_bars(prices)
-        .selectExpr("*", f"{at_either_end} AS at_either_end")
+        .withColumn("at_either_end", at_either_end)
         # A bar on a closed day can begin or end a history, but it does not interrupt a gap.
-        .where(f"at_either_end OR {calendar.is_open('trade_date')}")
-        .selectExpr(
+        .where(F.col("at_either_end") | calendar.is_open("trade_date"))
+        .select(
             "requested_symbol",
-            f"lag({calendar.last_session('trade_date')}) OVER ({BY_DAY}) + 1 AS first_missing",
-            f"{calendar.next_session('trade_date')} - 1 AS last_missing",
+            (F.lag(calendar.last_session("trade_date")).over(by_day) + 1).alias("first_missing"),
+            (calendar.next_session("trade_date") - 1).alias("last_missing"),
         )
         .where("first_missing <= last_missing")
     )
-    return with_vendor_symbol(gaps, aliases).selectExpr(
+    return with_vendor_symbol(gaps, aliases).select(
         "requested_symbol",
         "symbol",
-        f"{calendar.date_of('first_missing')} AS gap_start",
-        f"{calendar.date_of('last_missing')} AS gap_end",
-        "bigint(last_missing - first_missing + 1) AS missing_days",
+        calendar.date_of("first_missing").alias("gap_start"),
+        calendar.date_of("last_missing").alias("gap_end"),
+        F.expr("bigint(last_missing - first_missing + 1) AS missing_days"),
     )
 
 
 def forward_filled(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
     """A close for every trading day of a ticker's history: each bar stands until the next one."""
     calendar = TradingCalendar.load(trading_days)
-    stands_until = f"coalesce(date_sub(lead(trade_date) OVER ({BY_DAY}), 1), trade_date)"
+    stands_until = F.coalesce(F.date_sub(F.lead("trade_date").over(per_ticker()), 1), "trade_date")
     return (
         daily_bars(prices)
-        .selectExpr(
-            "requested_symbol",
-            "close_price",
-            "trade_date AS source_date",
-            f"{calendar.next_session('trade_date')} AS first_session",
-            f"{calendar.last_session(stands_until)} AS last_session",
+        .withColumns(
+            {"first_session": calendar.next_session("trade_date"), "last_session": calendar.last_session(stands_until)}
         )
         .where("first_session <= last_session")
-        .selectExpr("*", "explode(sequence(first_session, last_session)) AS session")
-        .selectExpr("requested_symbol", f"{calendar.date_of('session')} AS trade_date", "close_price", "source_date")
-        .selectExpr("*", "source_date < trade_date AS carried")
+        .selectExpr("*", "trade_date AS source_date", "explode(sequence(first_session, last_session)) AS session")
+        .withColumn("trade_date", calendar.date_of("session"))
+        .selectExpr("requested_symbol", "trade_date", "close_price", "source_date", "source_date < trade_date AS carried")
     )
 
 
 def frozen_runs(prices: DataFrame, min_bars: int = 5) -> DataFrame:
     """The runs of at least ``min_bars``, and at least two, successive bars with the very same close."""
+    by_day, close = per_ticker(), F.col("close_price")
+    neighbours = {
+        "bar_no": F.row_number().over(by_day).cast("bigint"),
+        "repeats": close.eqNullSafe(F.lag(close).over(by_day)),
+        "is_repeated": close.eqNullSafe(F.lead(close).over(by_day)),
+    }
     # Only the bars that open or close a run are kept, so a closing bar follows its opening bar.
-    edges = (
-        daily_bars(prices)
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({BY_DAY}) AS bar_no",
-            f"close_price <=> lag(close_price) OVER ({BY_DAY}) AS repeats",
-            f"close_price <=> lead(close_price) OVER ({BY_DAY}) AS is_repeated",
-        )
-        .where("repeats != is_repeated")
-    )
+    edges = daily_bars(prices).withColumns(neighbours).where("repeats != is_repeated")
+    bar_count = F.col("bar_no") - F.lag("bar_no").over(by_day) + 1
     return (
-        edges.selectExpr(
-            "requested_symbol",
-            f"lag(trade_date) OVER ({BY_DAY}) AS run_start",
-            "trade_date AS run_end",
-            f"bigint(bar_no - lag(bar_no) OVER ({BY_DAY}) + 1) AS bar_count",
-            "close_price",
-            "repeats",
-        )
-        .where(f"repeats AND bar_count >= {min_bars:d}")
-        .drop("repeats")
+        edges.withColumns({"run_start": F.lag("trade_date").over(by_day), "bar_count": bar_count})
+        .where(F.col("repeats") & (F.col("bar_count") >= min_bars))
+        .selectExpr("requested_symbol", "run_start", "trade_date AS run_end", "bar_count", "close_price")
     )
 
 
 def vendor_differences(vendor_closes: DataFrame, prices: DataFrame) -> DataFrame:
     """The vendor's closes that the stored history lacks or contradicts, matched by the vendor's symbol."""
     stored = packed_weeks(prices.selectExpr("symbol AS requested_symbol", "trade_date", "close_price"))
-    offered = vendor_closes.selectExpr("*", "symbol AS requested_symbol", f"{monday_of('trade_date')} AS week_start")
     return (
-        offered.join(stored.hint("merge"), ["requested_symbol", "week_start"], "left")
-        .selectExpr("*", f"array({', '.join(WEEKDAY_CLOSES)})[weekday(trade_date)] AS stored_close")
+        vendor_closes.withColumn("week_start", monday_of("trade_date"))
+        .join(stored.withColumnRenamed("requested_symbol", "symbol").hint("merge"), ["symbol", "week_start"], "left")
+        .withColumn("stored_close", close_on("trade_date"))
         .where("NOT close_price <=> stored_close")
         .selectExpr(
             "symbol",

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebook.functions.sql import count_at_most, exprs
+from closebook.functions.arrays import constant_array, count_at_most
 from closebook.operators.bars import usable_prices
 from closebook.operators.indicators import daily_returns
 from closebook.operators.weekly import weekly_returns
@@ -18,20 +19,13 @@ DISTINCT_SKETCH_BITS = 14
 
 def monthly_return_quantiles(prices: DataFrame, percents: Sequence[int] = (1, 5, 50, 95, 99)) -> DataFrame:
     """Each month's number of daily returns and their quantiles ``p01`` to ``p99``."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    quantiles = F.approx_percentile("daily_return", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         daily_returns(prices)
-        .groupBy(*exprs("trunc(trade_date, 'month') AS month_start"))
+        .groupBy(F.trunc("trade_date", "month").alias("month_start"))
         .agg(
-            *exprs(
-                "count(*) AS return_count",
-                f"approx_percentile(daily_return, array({shares}), {QUANTILE_ACCURACY}) AS quantiles",
-            )
-        )
-        .selectExpr(
-            "month_start",
-            "return_count",
-            *(f"quantiles[{place}] AS p{percent:02d}" for place, percent in enumerate(percents)),
+            F.count("*").alias("return_count"),
+            *(quantiles[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents)),
         )
     )
 
@@ -41,36 +35,34 @@ def weekly_standings(prices: DataFrame, steps: int = 250) -> DataFrame:
 
     No week is sorted: a return is placed among the week's approximate quantiles.
     """
-    returns = weekly_returns(prices).selectExpr("requested_symbol", "week_start", "weekly_return")
-    shares = ", ".join(f"{step / steps}D" for step in range(1, steps + 1))
+    returns = weekly_returns(prices).select("requested_symbol", "week_start", "weekly_return")
+    shares = constant_array((step / steps for step in range(1, steps + 1)), "double")
     ladders = returns.groupBy("week_start").agg(
-        *exprs(f"approx_percentile(weekly_return, array({shares}), {QUANTILE_ACCURACY}) AS ladder")
+        F.approx_percentile("weekly_return", shares, QUANTILE_ACCURACY).alias("ladder")
     )
+    standing = count_at_most("ladder", "weekly_return") / steps
     # There is one ladder of fixed length per week.
-    return returns.join(ladders.hint("broadcast"), "week_start").selectExpr(
-        *returns.columns, f"{count_at_most('ladder', 'weekly_return')} / {steps:d} AS standing"
-    )
+    return returns.join(F.broadcast(ladders), "week_start").select(*returns.columns, standing.alias("standing"))
 
 
 def monthly_activity(prices: DataFrame) -> DataFrame:
     """Each month's number of usable rows and a sketch of its tickers."""
+    tickers = F.hll_sketch_agg(F.xxhash64("requested_symbol"), DISTINCT_SKETCH_BITS)
     return (
         usable_prices(prices)
-        .groupBy(*exprs("trunc(trade_date, 'month') AS month_start"))
-        .agg(
-            *exprs(
-                "count(*) AS price_rows",
-                f"hll_sketch_agg(xxhash64(requested_symbol), {DISTINCT_SKETCH_BITS}) AS tickers",
-            )
-        )
+        .groupBy(F.trunc("trade_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("price_rows"), tickers.alias("tickers"))
     )
 
 
 def active_tickers(months: DataFrame) -> DataFrame:
     """Rows and estimated tickers per month, per year and overall, from ``monthly_activity`` alone."""
-    labels = "array(date_format(month_start, 'yyyy-MM'), date_format(month_start, 'yyyy'), 'all')"
+    labels = F.array(F.date_format("month_start", "yyyy-MM"), F.date_format("month_start", "yyyy"), F.lit("all"))
     return (
-        months.selectExpr("*", f"explode({labels}) AS period_label")
+        months.withColumn("period_label", F.explode(labels))
         .groupBy("period_label")
-        .agg(*exprs("sum(price_rows) AS price_rows", "hll_sketch_estimate(hll_union_agg(tickers)) AS ticker_estimate"))
+        .agg(
+            F.sum("price_rows").alias("price_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("ticker_estimate"),
+        )
     )

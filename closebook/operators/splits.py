@@ -1,10 +1,13 @@
 """Share splits. Stored closes are unadjusted, so a split looks like a crash until it is taken out."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from closebook.functions.sql import exprs
-from closebook.operators.bars import BY_DAY, daily_bars, unpack_weeks, with_previous_bar
-from closebook.operators.weekly import compared_weeks, weekly_bars
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from closebook.functions.columns import ColumnOrName, as_column, named
+from closebook.operators.bars import daily_bars, packed_weeks, per_ticker, unpack_weeks, with_previous_bar
+from closebook.operators.weekly import compared_weeks
 
 # A close at or beyond these multiples of the one before is a jump.
 JUMP_DOWN = 0.75
@@ -19,81 +22,78 @@ def with_splits(rows: DataFrame, notices: DataFrame) -> DataFrame:
     splits = (
         notices.where("shares_before > 0 AND shares_after > 0")
         .groupBy("requested_symbol", "split_date")
-        .agg(*exprs("max_by(shares_before, split_id) AS before", "max_by(shares_after, split_id) AS after"))
+        .agg(*named(before=F.max_by("shares_before", "split_id"), after=F.max_by("shares_after", "split_id")))
         .groupBy("requested_symbol")
-        .agg(*exprs("sort_array(collect_list(struct(split_date, before, after))) AS splits"))
+        .agg(F.sort_array(F.collect_list(F.struct("split_date", "before", "after"))).alias("splits"))
     )
     return rows.join(splits, "requested_symbol", "left")
 
 
-def _falls_between(earlier: str, later: str) -> str:
-    return f"split.split_date > {earlier} AND split.split_date <= {later}"
+def _splits_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The splits dated after the day ``earlier`` and not after the day ``later``."""
+    return F.filter("splits", lambda split: split.split_date.between(F.date_add(earlier, 1), as_column(later)))
 
 
-def _product_over_splits(ratio: str, condition: str) -> str:
-    return f"coalesce(aggregate(splits, 1D, (factor, split) -> IF({condition}, factor * ({ratio}), factor)), 1D)"
+def _product(splits: Column, ratio: Callable[[Column], Column]) -> Column:
+    one = F.lit(1.0)
+    return F.coalesce(F.aggregate(splits, one, lambda factor, split: factor * ratio(split)), one)
 
 
-def share_multiple(earlier: str, later: str) -> str:
+def share_multiple(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """How many shares one share held on the day ``earlier`` has become by the day ``later``."""
-    return _product_over_splits("split.after / split.before", _falls_between(earlier, later))
+    return _product(_splits_between(earlier, later), lambda split: split.after / split.before)
 
 
-def is_jump(ratio: str) -> str:
-    return f"({ratio} <= {JUMP_DOWN}D OR {ratio} >= {JUMP_UP}D)"
+def is_jump(ratio: Column) -> Column:
+    return (ratio <= JUMP_DOWN) | (ratio >= JUMP_UP)
 
 
 def adjusted_prices(prices: DataFrame, notices: DataFrame) -> DataFrame:
     """Every bar restated in the share units of its ticker's last bar."""
-    weeks = weekly_bars(prices).selectExpr("*", "max(week_end) OVER (PARTITION BY requested_symbol) AS last_date")
-    factor = _product_over_splits("split.before / split.after", _falls_between("trade_date", "last_date"))
+    weeks = packed_weeks(prices).withColumn("last_date", F.max("week_end").over(Window.partitionBy("requested_symbol")))
+    factor = _product(_splits_between("trade_date", "last_date"), lambda split: split.before / split.after)
     return (
         unpack_weeks(with_splits(weeks, notices), "last_date", "splits")
-        .selectExpr("requested_symbol", "trade_date", "close_price", f"{factor} AS split_factor")
+        .select("requested_symbol", "trade_date", "close_price", factor.alias("split_factor"))
         .selectExpr("*", "close_price * split_factor AS adjusted_close")
     )
 
 
 def worst_adjusted_weeks(prices: DataFrame, notices: DataFrame, places: int = 20) -> DataFrame:
     """The lowest weekly returns once splits are taken out, beside the unadjusted ones."""
-    ratio = "week_close / previous_week_close"
+    ratio = F.expr("week_close / previous_week_close")
+    returns = named(raw_return=ratio - 1, adjusted_return=ratio * share_multiple("previous_week_end", "week_end") - 1)
     order = ["adjusted_return", "requested_symbol", "week_start"]
     return (
         with_splits(compared_weeks(prices), notices)
-        .selectExpr(
-            "requested_symbol",
-            "week_start",
-            f"{ratio} - 1 AS raw_return",
-            f"{ratio} * {share_multiple('previous_week_end', 'week_end')} - 1 AS adjusted_return",
-        )
+        .select("requested_symbol", "week_start", *returns)
         .orderBy(*order)
         .limit(places)
-        .selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS place", "*")
+        .select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
     )
 
 
 def price_jumps(bars: DataFrame, notices: DataFrame) -> DataFrame:
-    """The bars that jump, with ``price_ratio`` and whether a split since the previous bar ``has_notice``."""
+    """The bars that jump, with their ``price_ratio``.
+
+    ``has_notice`` tells whether a split is dated since the previous bar, and ``reverted`` whether the
+    next bar is back near the close before the jump; that is null without a next bar.
+    """
     jumps = (
         with_previous_bar(bars)
+        .withColumn("next_close", F.lead("close_price").over(per_ticker()))
         .selectExpr("*", "close_price / previous_close AS price_ratio")
-        .where(is_jump("price_ratio"))
+        .where(is_jump(F.col("price_ratio")))
+    )
+    return with_splits(jumps, notices).withColumns(
+        {
+            "has_notice": F.zeroifnull(F.array_size(_splits_between("previous_date", "trade_date"))) > 0,
+            "reverted": ~is_jump(F.expr("next_close / previous_close")),
+        }
     )
-    noticed = f"exists(splits, split -> {_falls_between('previous_date', 'trade_date')})"
-    return with_splits(jumps, notices).selectExpr(*jumps.columns, f"{noticed} IS TRUE AS has_notice")
 
 
 def unexplained_jumps(prices: DataFrame, notices: DataFrame) -> DataFrame:
     """Jumps without a split notice. One that ``reverted`` on the next bar is likely a bad quote."""
-    bars = daily_bars(prices).selectExpr("*", f"lead(close_price) OVER ({BY_DAY}) AS next_close")
-    return (
-        price_jumps(bars, notices)
-        .where("NOT has_notice")
-        .selectExpr(
-            "requested_symbol",
-            "trade_date",
-            "previous_date",
-            "price_ratio",
-            f"NOT {is_jump('next_close / previous_close')} AS reverted",
-        )
-    )
+    jumps = price_jumps(daily_bars(prices), notices).where("NOT has_notice")
+    return jumps.select("requested_symbol", "trade_date", "previous_date", "price_ratio", "reverted")

@@ -1,40 +1,45 @@
 """The feed of new, corrected and withdrawn closes. Updates count in order of ``UPDATE_ORDER``, not of arrival."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint
-from closebook.distributed.ordering import running_totals
+from closebook.distributed.ordering import numbered
 from closebook.distributed.skew import GROUP_LIMIT, HotKeys
 from closebook.functions.prices import is_usable
+from closebook.operators.bars import row_status
 
 BAR_KEYS = ["requested_symbol", "trade_date"]
 UPDATE_ORDER = ["published_at", "update_id"]
 
-UPDATE_STATUS = f"""CASE WHEN requested_symbol IS NULL THEN 'no_ticker'
-                         WHEN trade_date IS NULL THEN 'no_date'
-                         WHEN withdrawn OR {is_usable("close_price")} THEN 'ok'
-                         ELSE 'bad_close' END"""
+# ``previous`` is the update before, as a struct so that a withdrawal differs from no update at all.
+_CHANGES_THE_CLOSE = "NOT previous <=> struct(close_price)"
+
+
+def update_status() -> Column:
+    """``ok`` for an update that says something about a bar, or else what it lacks."""
+    return row_status(F.col("withdrawn") | is_usable("close_price"))
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates that say something about a bar; a withdrawal has a null ``close_price``."""
-    return updates.where(f"{UPDATE_STATUS} = 'ok'").selectExpr(
+    return updates.where(update_status() == "ok").selectExpr(
         *BAR_KEYS, "IF(withdrawn, NULL, close_price) AS close_price", *UPDATE_ORDER
     )
 
 
 def unusable_updates(updates: DataFrame) -> DataFrame:
     """The other updates, unchanged, each with its ``status``."""
-    return updates.selectExpr("*", f"{UPDATE_STATUS} AS status").where("status != 'ok'")
+    return updates.withColumn("status", update_status()).where("status != 'ok'")
 
 
 def revision_history(updates: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Every version of each close with the time it was valid; an update that changes nothing makes none."""
-    steps = usable_updates(updates).distinct()
-    much_revised = HotKeys.find(usable_updates(updates), BAR_KEYS, group_limit)
+    steps = usable_updates(updates)
+    much_revised = HotKeys.find(steps, BAR_KEYS, group_limit)
     if much_revised:
-        ordinary, hot = much_revised.split(checkpoint(steps))
-        versions = _versions_in_one_task(ordinary).unionByName(_versions_across_tasks(hot))
+        ordinary, hot = much_revised.split(steps)
+        versions = _versions_in_one_task(ordinary).unionByName(_versions_across_tasks(checkpoint(hot.distinct())))
     else:
         versions = _versions_in_one_task(steps)
     return versions.selectExpr(
@@ -43,23 +48,22 @@ def revision_history(updates: DataFrame, group_limit: int = GROUP_LIMIT) -> Data
 
 
 def _versions_in_one_task(steps: DataFrame) -> DataFrame:
-    in_order = f"(PARTITION BY {', '.join(BAR_KEYS)} ORDER BY {', '.join(UPDATE_ORDER)})"
+    """A redelivered update follows its original and changes nothing, so copies need no step of their own."""
+    in_order = Window.partitionBy(*BAR_KEYS).orderBy(*UPDATE_ORDER)
+    version_no, valid_to = F.row_number().over(in_order).cast("bigint"), F.lead("published_at").over(in_order)
     return (
-        steps.selectExpr("*", f"lag(struct(close_price)) OVER {in_order} AS previous")
-        .where("NOT previous <=> struct(close_price)")
-        .selectExpr(
-            *steps.columns,
-            f"bigint(row_number() OVER {in_order}) AS version_no",
-            f"lead(published_at) OVER {in_order} AS valid_to",
-        )
+        steps.withColumn("previous", F.lag(F.struct("close_price")).over(in_order))
+        .where(_CHANGES_THE_CLOSE)
+        .withColumns({"version_no": version_no, "valid_to": valid_to})
+        .drop("previous")
     )
 
 
 def _versions_across_tasks(steps: DataFrame) -> DataFrame:
     """The same without a window per bar: rows are numbered, and meet their neighbours in a join on that number."""
-    numbered = running_totals(steps, BAR_KEYS, UPDATE_ORDER, step_no="1")
-    previous = numbered.selectExpr(*BAR_KEYS, "step_no + 1 AS step_no", "struct(close_price) AS previous")
-    changes = numbered.join(previous, [*BAR_KEYS, "step_no"], "left").where("NOT previous <=> struct(close_price)")
-    versions = running_totals(changes.select(*steps.columns), BAR_KEYS, UPDATE_ORDER, version_no="1")
+    counted = numbered(steps, BAR_KEYS, UPDATE_ORDER, "step_no")
+    previous = counted.selectExpr(*BAR_KEYS, "step_no + 1 AS step_no", "struct(close_price) AS previous")
+    changes = counted.join(previous, [*BAR_KEYS, "step_no"], "left").where(_CHANGES_THE_CLOSE)
+    versions = numbered(changes.select(*steps.columns), BAR_KEYS, UPDATE_ORDER, "version_no")
     following = versions.selectExpr(*BAR_KEYS, "version_no - 1 AS version_no", "published_at AS valid_to")
     return versions.join(following, [*BAR_KEYS, "version_no"], "left")

@@ -1,56 +1,51 @@
 """Weekly closes and returns. Weeks run from Monday to Sunday; a week's close is its last bar's."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.distributed.ordering import top_per_group
 from closebook.functions.prices import relative_change
-from closebook.functions.sql import exprs
-from closebook.operators.bars import WEEKDAY_CLOSES, packed_weeks
+from closebook.operators.bars import DAYS_PER_WEEK, packed_weeks, per_ticker, so_far
 from closebook.operators.companies import with_company_name
 
-BY_WEEK = "PARTITION BY requested_symbol ORDER BY week_start"
 
-
-def with_week_summary(weeks: DataFrame) -> DataFrame:
-    """Add ``week_end, week_close, week_high, week_low, bar_count`` to packed weeks."""
-    closes = ", ".join(reversed(WEEKDAY_CLOSES))
-    traded_weekdays = (f"IF({close} IS NULL, NULL, {weekday})" for weekday, close in enumerate(WEEKDAY_CLOSES))
+def with_week_range(weeks: DataFrame) -> DataFrame:
+    """Add ``week_high, week_low, bar_count`` to packed weeks."""
     return weeks.selectExpr(
         "*",
-        f"date_add(week_start, greatest({', '.join(traded_weekdays)})) AS week_end",
-        f"coalesce({closes}) AS week_close",
-        f"greatest({closes}) AS week_high",
-        f"least({closes}) AS week_low",
-        f"{' + '.join(f'bigint({close} IS NOT NULL)' for close in WEEKDAY_CLOSES)} AS bar_count",
+        "array_max(closes) AS week_high",
+        "array_min(closes) AS week_low",
+        "bigint(size(array_compact(closes))) AS bar_count",
     )
 
 
 def with_weekly_return(weeks: DataFrame) -> DataFrame:
     """Add the comparison with the ticker's previous week that has bars; null in its first week."""
-    return weeks.selectExpr(
-        "*",
-        f"lag(week_end) OVER ({BY_WEEK}) AS previous_week_end",
-        f"lag(week_close) OVER ({BY_WEEK}) AS previous_week_close",
-        f"CAST(datediff(week_start, lag(week_start) OVER ({BY_WEEK})) DIV 7 AS INT) AS weeks_apart",
-    ).selectExpr("*", f"{relative_change('previous_week_close', 'week_close')} AS weekly_return")
-
-
-def weekly_bars(prices: DataFrame) -> DataFrame:
-    return with_week_summary(packed_weeks(prices))
+    by_week = per_ticker("week_start")
+    days_apart = F.datediff("week_start", F.lag("week_start").over(by_week))
+    return weeks.withColumns(
+        {
+            "previous_week_end": F.lag("week_end").over(by_week),
+            "previous_week_close": F.lag("week_close").over(by_week),
+            "weeks_apart": (days_apart / DAYS_PER_WEEK).cast("int"),
+        }
+    ).withColumn("weekly_return", relative_change("previous_week_close", "week_close"))
 
 
 def compared_weeks(prices: DataFrame) -> DataFrame:
-    """The weekly bars that have a return, with all columns of the comparison."""
-    return with_weekly_return(weekly_bars(prices)).where("previous_week_close IS NOT NULL")
+    """The packed weeks that have a return, with all columns of the comparison."""
+    return with_weekly_return(packed_weeks(prices)).where("previous_week_close IS NOT NULL")
 
 
 def weekly_closes(prices: DataFrame) -> DataFrame:
-    return weekly_bars(prices).selectExpr("requested_symbol", "week_start", "week_end", "week_close", "bar_count")
+    """Each ticker's last bar of every week, and how many bars that week has."""
+    weeks = with_week_range(packed_weeks(prices))
+    return weeks.select("requested_symbol", "week_start", "week_end", "week_close", "bar_count")
 
 
 def weekly_returns(prices: DataFrame, max_weeks_apart: int | None = None) -> DataFrame:
     """Week-over-week returns. Gaps of any length are bridged unless ``max_weeks_apart`` is given."""
-    returns = compared_weeks(prices).selectExpr(
+    returns = compared_weeks(prices).select(
         "requested_symbol",
         "week_start",
         "week_end",
@@ -59,32 +54,33 @@ def weekly_returns(prices: DataFrame, max_weeks_apart: int | None = None) -> Dat
         "weekly_return",
         "weeks_apart",
     )
-    return returns if max_weeks_apart is None else returns.where(f"weeks_apart <= {max_weeks_apart:d}")
+    return returns if max_weeks_apart is None else returns.where(F.col("weeks_apart") <= max_weeks_apart)
 
 
 def weekly_losers(prices: DataFrame, companies: DataFrame, places: int = 5) -> DataFrame:
     """Each week's lowest returns among the tickers that also traded the week before."""
     returns = weekly_returns(prices, max_weeks_apart=1)
-    losers = top_per_group(returns, "week_start", "weekly_return, requested_symbol", places)
-    return with_company_name(losers, companies).selectExpr(
+    losers = top_per_group(returns, ["week_start"], ["weekly_return", "requested_symbol"], places)
+    return with_company_name(losers, companies).select(
         "week_start", "place", "requested_symbol", "company_name", "weekly_return"
     )
 
 
 def longest_losing_streaks(prices: DataFrame) -> DataFrame:
     """Each ticker's longest run of falling weeks, the earliest of equally long ones."""
+    fell = F.col("weekly_return") < 0
+    ratio = F.max_by("week_close", "week_start") / F.min_by("previous_week_close", "week_start")
     streaks = (
         compared_weeks(prices)
-        .selectExpr("*", f"count_if(weekly_return >= 0) OVER ({BY_WEEK} ROWS UNBOUNDED PRECEDING) AS streak_no")
-        .where("weekly_return < 0")
+        .withColumn("streak_no", F.count_if(~fell).over(so_far(per_ticker("week_start"))))
+        .where(fell)
         .groupBy("requested_symbol", "streak_no")
         .agg(
-            *exprs(
-                "min(week_start) AS first_week",
-                "max(week_start) AS last_week",
-                "count(*) AS week_count",
-                "max_by(week_close, week_start) / min_by(previous_week_close, week_start) - 1 AS streak_return",
-            )
+            F.min("week_start").alias("first_week"),
+            F.max("week_start").alias("last_week"),
+            F.count("*").alias("week_count"),
+            (ratio - 1).alias("streak_return"),
         )
     )
-    return top_per_group(streaks, "requested_symbol", "week_count DESC, first_week", 1).drop("streak_no", "place")
+    longest = top_per_group(streaks, ["requested_symbol"], [F.desc("week_count"), "first_week"], 1)
+    return longest.drop("streak_no", "place")

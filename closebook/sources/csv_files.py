@@ -1,7 +1,9 @@
 """Company lists, price files and result files as CSV: UTF-8, a header, and quotes doubled within quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebook.functions.columns import record
 from closebook.functions.prices import is_usable
 from closebook.functions.text import plain_number
 from closebook.sources.tables import SCHEMAS
@@ -44,8 +46,7 @@ def read_company_list(spark: SparkSession, path: str) -> DataFrame:
 
 def write_results(results: DataFrame, path: str) -> DataFrame:
     """Write result rows, their values in plain notation, and return them as read back."""
-    columns = (f"{plain_number('value', 6)} AS value" if column == "value" else column for column in results.columns)
-    write_csv(results.selectExpr(*columns), path)
+    write_csv(results.withColumn("value", plain_number("value", 6)), path)
     return read_written_csv(results.sparkSession, path, RESULT_SCHEMA)
 
 
@@ -60,26 +61,32 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are dropped. Parsing line by line, instead of with the file reader, keeps
     the exact text of a bad line and stops one stray quote from swallowing the lines after it.
     """
-    schema = ", ".join(f"{column} string" for column in PRICE_COLUMNS)
-    fields = f"""IF(line_text RLIKE r'{_FOUR_FIELDS}', from_csv(line_text, '{schema}', map('escape', '"')), NULL)"""
-    status = f"""CASE WHEN fields IS NULL THEN 'malformed'
-                      WHEN fields.requested_symbol IS NULL THEN 'no_ticker'
-                      WHEN day IS NULL THEN 'bad_date'
-                      WHEN {is_usable("close")} THEN 'ok'
-                      ELSE 'bad_close' END"""
-    values = ("fields.symbol", "fields.requested_symbol", "day", "close")
+    text = F.col("line_text")
+    fields = F.from_csv(text, ", ".join(f"{column} string" for column in PRICE_COLUMNS), {"escape": '"'})
+    typed = record(
+        symbol="fields.symbol",
+        requested_symbol="fields.requested_symbol",
+        trade_date=_strictly_cast("fields.trade_date", _ISO_DATE, "date"),
+        close_price=_strictly_cast("fields.close_price", _DECIMAL_NUMBER, "double"),
+    )
+    status = (
+        F.when(F.isnull("fields"), "malformed")
+        .when(F.isnull("typed.requested_symbol"), "no_ticker")
+        .when(F.isnull("typed.trade_date"), "bad_date")
+        .when(is_usable("typed.close_price"), "ok")
+        .otherwise("bad_close")
+    )
     return (
-        lines.where(f"line_text NOT IN ('', '{','.join(PRICE_COLUMNS)}')")
-        .selectExpr("*", f"{fields} AS fields")
-        .selectExpr(
-            "*",
-            f"IF(fields.trade_date RLIKE r'{_ISO_DATE}', try_cast(fields.trade_date AS DATE), NULL) AS day",
-            f"IF(fields.close_price RLIKE r'{_DECIMAL_NUMBER}', try_cast(fields.close_price AS DOUBLE), NULL) AS close",
-        )
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr(
-            *lines.columns,
-            "status",
-            *(f"IF(status = 'ok', {value}, NULL) AS {column}" for value, column in zip(values, PRICE_COLUMNS)),
-        )
+        lines.where(~text.isin("", ",".join(PRICE_COLUMNS)))
+        .withColumn("fields", F.when(text.rlike(_FOUR_FIELDS), fields))
+        .withColumn("typed", typed)
+        .withColumn("status", status)
+        .withColumn("accepted", F.when(F.col("status") == "ok", F.col("typed")))
+        .select(*lines.columns, "status", "accepted.*")
     )
+
+
+def _strictly_cast(field: str, shape: str, data_type: str) -> Column:
+    """Spark's casts also take padding, short dates and suffixes like ``4.5d``; the shape rules those out."""
+    text = F.col(field)
+    return F.when(text.rlike(shape), text.try_cast(data_type))

@@ -1,4 +1,4 @@
-"""Parquet tables that grow one numbered batch at a time.
+"""Parquet tables that grow one numbered batch at a time: the idempotent sinks of ``foreachBatch``.
 
 A batch is one folder, written whole and counted only once its success marker is there. Writing the
 same batch again replaces it, and ``read(before=batch_id)`` shows the table as that batch found it.
@@ -8,16 +8,16 @@ Changing a table costs only the changed rows; the reader picks the row that stan
 the changes have grown large beside the rest, they are folded into a new snapshot. Nothing is deleted.
 """
 
-import re
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import observed
 from closebook.distributed.ordering import newest_per_key
 from closebook.functions.dates import is_among
-from closebook.functions.sql import exprs
+from closebook.sources.folders import finished_folders, folder_bytes
 
 # Folding is considered after so many batches, and done if they are at least this share of the snapshot.
 FOLD_EVERY = 16
@@ -32,61 +32,52 @@ class BatchTable:
         self.path = path
         self.schema = schema
 
-    def write(self, batch_id: int, rows: DataFrame, **measures: str) -> dict[str, Any]:
+    def write(self, batch_id: int, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Store a batch, and return the aggregates ``measures`` over it."""
         rows, observation = observed(rows, **measures) if measures else (rows, None)
-        self._save(rows, self._folder("batch", batch_id))
+        self._save(rows, "batch", batch_id)
         return observation.get if observation else {}
 
     def write_unseen(
-        self, batch_id: int, rows: DataFrame, keys: Sequence[str], day: str, **measures: str
+        self, batch_id: int, rows: DataFrame, keys: Sequence[str], day: str, **measures: Column
     ) -> dict[str, Any]:
         """Store one copy of each row whose key no earlier batch has, however long ago that was.
 
         Copies agree in the date column ``day``, so only the stored rows of the batch's days are searched.
         """
-        unseen = rows.distinct()
-        if self._complete("batch", before=batch_id):
-            days = [row[0] for row in rows.select(day).distinct().collect()]
-            unseen = unseen.join(self.read(before=batch_id).where(is_among(day, days)), list(keys), "left_anti")
+        unseen = rows.dropDuplicates()
+        if earlier := self._finished("batch", before=batch_id):
+            days = [row[day] for row in rows.select(day).distinct().collect()]
+            unseen = unseen.join(self._load("batch", earlier).where(is_among(day, days)), list(keys), "left_anti")
         return self.write(batch_id, unseen.sortWithinPartitions(day), **measures)
 
     def batch(self, batch_id: int) -> DataFrame:
         return self._load("batch", [batch_id])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._load("batch", self._complete("batch", before))
+        return self._load("batch", self._finished("batch", before))
 
     def next_batch_id(self) -> int:
-        return max(self._complete("batch"), default=-1) + 1
+        return max(self._finished("batch"), default=-1) + 1
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:09d}"
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    def _finished(self, kind: str, before: int | None = None) -> list[int]:
+        names = (name.partition("-") for name in finished_folders(self.spark, self.path))
+        numbers = (int(number) for prefix, _, number in names if prefix == kind)
+        return sorted(number for number in numbers if before is None or number < before)
+
+    def _save(self, rows: DataFrame, kind: str, number: int) -> None:
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(kind, number))
 
     def _load(self, kind: str, numbers: Sequence[int]) -> DataFrame:
         if not numbers:
-            return self.spark.sql(f"SELECT inline(from_json('[]', 'array<struct<{self.schema}>>')) LIMIT 0")
+            # The limit lets the optimiser drop every join and union with this side.
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*(self._folder(kind, number) for number in numbers))
 
-    def _hadoop_path(self, path: str) -> tuple[Any, Any]:
-        """A path and its file system, so that any store Spark can read from will do."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located, located.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
-        pattern, files = self._hadoop_path(f"{literal_path}/{kind}-*/_SUCCESS")
-        folders = (marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or [])
-        numbers = (int(folder.removeprefix(f"{kind}-")) for folder in folders)
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def _bytes(self, kind: str, numbers: Sequence[int]) -> int:
-        folders = (self._hadoop_path(self._folder(kind, number)) for number in numbers)
-        return sum(files.getContentSummary(folder).getLength() for folder, files in folders)
-
 
 class _MergedTable(BatchTable):
     """A table with one row per key. Snapshot ``n`` holds everything before batch ``n``."""
@@ -96,58 +87,57 @@ class _MergedTable(BatchTable):
         self.keys = list(keys)
 
     def is_initialised(self) -> bool:
-        return bool(self._complete("snapshot"))
+        return bool(self._finished("snapshot"))
 
     def initialise(self, rows: DataFrame) -> None:
         """Give the table the rows it starts from, one per key."""
-        self._save_snapshot(0, rows)
-
-    def _save_snapshot(self, number: int, rows: DataFrame) -> None:
-        self._save(rows.sortWithinPartitions(*self.keys), self._folder("snapshot", number))
+        self._save(rows, "snapshot", 0)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches since."""
-        snapshot = self._complete("snapshot", None if before is None else before + 1)[-1:]
-        return snapshot, [number for number in self._complete("batch", before) if number >= max(snapshot, default=0)]
+        snapshot = self._finished("snapshot", None if before is None else before + 1)[-1:]
+        return snapshot, [number for number in self._finished("batch", before) if number >= max(snapshot, default=0)]
+
+    def _snapshot_order(self) -> list[Column | str]:
+        return list(self.keys)
 
     def _fold_if_due(self, next_batch_id: int) -> None:
+        def size(kind: str, numbers: Sequence[int]) -> int:
+            return sum(folder_bytes(self.spark, self._folder(kind, number)) for number in numbers)
+
         if next_batch_id % FOLD_EVERY == 0:
             snapshot, batches = self._parts(next_batch_id)
-            if batches and self._bytes("batch", batches) >= FOLD_SHARE * self._bytes("snapshot", snapshot):
-                self._save_snapshot(next_batch_id, self.read(before=next_batch_id))
+            if batches and size("batch", batches) >= FOLD_SHARE * size("snapshot", snapshot):
+                folded = self.read(before=next_batch_id).sortWithinPartitions(*self._snapshot_order())
+                self._save(folded, "snapshot", next_batch_id)
 
 
 class KeyedTable(_MergedTable):
     """A table in which the latest batch to mention a key replaces or removes its row."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, removed boolean, batch_id bigint", keys)
+        super().__init__(spark, path, f"{schema}, removed boolean, batch_id int", keys)
 
-    def merge(self, batch_id: int, rows: DataFrame, removed: str = "false") -> None:
+    def merge(self, batch_id: int, rows: DataFrame, removed: Column | bool = False) -> None:
         """Store one row per key; those that meet the condition ``removed`` delete their key."""
-        self.write(batch_id, rows.selectExpr("*", f"{removed} AS removed", f"{batch_id:d}L AS batch_id"))
+        self.write(batch_id, rows.withColumns({"removed": F.lit(removed), "batch_id": F.lit(batch_id)}))
         self._fold_if_due(batch_id + 1)
 
     def replace(self, batch_id: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
-        """Put ``new_rows`` in the place of ``old_rows``, storing only what differs.
-
-        The last column must never be null.
-        """
-        values = [column for column in new_rows.columns if column not in self.keys]
-        stored = old_rows.selectExpr(*self.keys, f"struct({', '.join(values)}) AS stored")
-        changes = new_rows.join(stored, self.keys, "full").where(f"NOT stored <=> struct({', '.join(values)})")
-        self.merge(batch_id, changes.drop("stored"), removed=f"{values[-1]} IS NULL")
+        """Put ``new_rows`` in the place of ``old_rows``, storing only what differs."""
+        values = F.struct(*(column for column in new_rows.columns if column not in self.keys))
+        old, new = old_rows.select(*self.keys, values.alias("old")), new_rows.select(*self.keys, values.alias("new"))
+        changes = new.join(old, self.keys, "full").where("NOT old <=> new")
+        self.merge(batch_id, changes.select(*self.keys, "new.*", F.isnull("new").alias("removed")), F.col("removed"))
 
     def read(self, before: int | None = None) -> DataFrame:
         snapshot, batches = self._parts(before)
-        changes = latest = self._load("batch", batches)
-        if len(batches) > 1:
-            values = (f"max_by({column}, batch_id) AS {column}" for column in changes.columns if column not in self.keys)
-            latest = changes.groupBy(*self.keys).agg(*exprs(*values))
+        changes = self._load("batch", batches)
+        latest = newest_per_key(changes, self.keys, ["batch_id"]) if len(batches) > 1 else changes
         rows = latest.where("NOT removed")
         if snapshot:
             rows = rows.unionByName(self._load("snapshot", snapshot).join(changes, self.keys, "left_anti"))
-        return rows.selectExpr(*changes.columns[:-2])
+        return rows.drop("removed", "batch_id")
 
 
 class VersionedTable(_MergedTable):
@@ -156,11 +146,13 @@ class VersionedTable(_MergedTable):
     The rows it starts from have a null version and give way to any other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], version: Sequence[str]
+    ) -> None:
         super().__init__(spark, path, schema, keys)
         self.version = list(version)
 
-    def merge(self, batch_id: int, rows: DataFrame, **measures: str) -> dict[str, Any]:
+    def merge(self, batch_id: int, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Store the newest of the rows for each key, without reading the table."""
         measured = self.write(batch_id, self._newest(rows), **measures)
         self._fold_if_due(batch_id + 1)
@@ -170,12 +162,12 @@ class VersionedTable(_MergedTable):
         snapshot, batches = self._parts(before)
         changes = self._load("batch", batches)
         if not snapshot:
-            return self._newest(changes)
-        folded = self._load("snapshot", snapshot)
-        untouched = folded.where(f"{self.version[0]} IS NULL").join(changes, self.keys, "left_anti")
-        return self._newest(self._versioned(folded).union(changes)).unionByName(untouched)
+            return self._newest(changes) if len(batches) > 1 else changes
+        folded, has_version = self._load("snapshot", snapshot), self._has_version()
+        untouched = folded.where(~has_version).join(changes, self.keys, "left_anti")
+        return self._newest(folded.where(has_version).union(changes)).unionByName(untouched)
 
-    def touched_by(self, batch_id: int, among: str) -> DataFrame:
+    def touched_by(self, batch_id: int, among: Column | str) -> DataFrame:
         """The rows that stand after a batch for the keys it mentions, searched ``among`` those that meet a filter."""
         snapshot, batches = self._parts(before=batch_id)
         batch = self.batch(batch_id).where(among)
@@ -183,11 +175,15 @@ class VersionedTable(_MergedTable):
             return batch
         earlier = self._load("batch", batches)
         if snapshot:
-            earlier = earlier.union(self._versioned(self._load("snapshot", snapshot)))
+            earlier = earlier.union(self._load("snapshot", snapshot).where(self._has_version()))
         return self._newest(batch.unionByName(earlier.where(among).join(batch, self.keys, "left_semi")))
 
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"{self.version[0]} IS NOT NULL")
+    def _snapshot_order(self) -> list[Column | str]:
+        """Rows without a version lie apart, so that a search among the others skips them."""
+        return [self._has_version(), *self.keys]
+
+    def _has_version(self) -> Column:
+        return F.col(self.version[0]).isNotNull()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, self.version)

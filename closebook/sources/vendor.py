@@ -1,11 +1,13 @@
 """Landed answers of the price vendor: JSON like ``{"results": [{"t": <epoch ms>, "c": <close>}]}``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.distributed.ordering import newest_per_key
+from closebook.functions.arrays import computed_once
+from closebook.functions.columns import named
 from closebook.functions.dates import utc_date
 from closebook.functions.prices import is_usable
-from closebook.functions.sql import exprs, let
 
 HTTP_OK = 200
 HTTP_THROTTLED = 429
@@ -17,47 +19,49 @@ ITEM_LIMIT = 5_000
 OFFER_KEYS = ["symbol", "trade_date"]
 OFFER_ORDER = ["fetched_at", "response_id", "close_price"]
 
-USABLE_ITEM = f"trade_date IS NOT NULL AND {is_usable('close_price')}"
+ITEM_SCHEMA = "struct<t: bigint, c: double>"
 
-_ITEM = "struct<t: bigint, c: double>"
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"""
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
-def _results(item_type: str) -> str:
-    """The payload's results as an array of ``item_type``: empty if absent, null if anything is amiss.
+def read_answers(responses: DataFrame) -> DataFrame:
+    """Add each response's parsed ``items``, null unless it succeeded and is readable, and its ``outcome``."""
+    status, item_count = F.col("http_status"), F.array_size("items")
+    # One item of the wrong type fails the typed parse, but must not cost the others.
+    item_by_item = F.transform(_results("string"), lambda item: F.from_json(item, ITEM_SCHEMA, _STRICT_JSON))
+    items = F.when(status == HTTP_OK, F.coalesce(_results(ITEM_SCHEMA), item_by_item))
+    outcome = (
+        F.when(status.isNull(), "no_answer")
+        .when(status == HTTP_THROTTLED, "throttled")
+        .when(status != HTTP_OK, "failed")
+        .when(item_count.isNull(), "unreadable")
+        .when(item_count == 0, "empty")
+        .when(item_count >= ITEM_LIMIT, "capped")
+        .otherwise("ok")
+    )
+    return responses.withColumn("items", items).withColumn("outcome", outcome)
+
+
+def _results(item_schema: str) -> Column:
+    """The payload's results as an array of ``item_schema``: empty if absent, null if anything is amiss.
 
     ``from_json`` stops after the first complete value and would overlook whatever follows it, so the
     payload is parsed inside an envelope whose last field must be reached.
     """
-    envelope = """concat('{"bodies": [', payload, '], "complete": true}')"""
-    schema = f"bodies array<struct<results: array<{item_type}>>>, complete boolean, fault string"
-    is_sound = "json.fault IS NULL AND json.complete AND size(json.bodies) = 1 AND get(json.bodies, 0) IS NOT NULL"
-    return let(
-        "json",
-        f"from_json({envelope}, '{schema}', {_STRICT_JSON})",
-        f"IF({is_sound}, coalesce(json.bodies[0].results, array()), NULL)",
-    )
 
+    def results_of(envelope: Column) -> Column:
+        body = F.get(envelope.bodies, 0)
+        is_sound = envelope.fault.isNull() & envelope.complete & (F.size(envelope.bodies) == 1) & body.isNotNull()
+        return F.when(is_sound, F.coalesce(body.results, F.array()))
 
-def read_answers(responses: DataFrame) -> DataFrame:
-    """Add each response's parsed ``items``, null unless it succeeded and is readable, and its ``outcome``."""
-    # One item of the wrong type fails the typed parse, but must not cost the others.
-    item_by_item = f"transform({_results('string')}, item -> from_json(item, '{_ITEM}', {_STRICT_JSON}))"
-    outcome = f"""CASE WHEN http_status IS NULL THEN 'no_answer'
-                       WHEN http_status = {HTTP_THROTTLED} THEN 'throttled'
-                       WHEN http_status != {HTTP_OK} THEN 'failed'
-                       WHEN items IS NULL THEN 'unreadable'
-                       WHEN size(items) = 0 THEN 'empty'
-                       WHEN size(items) >= {ITEM_LIMIT} THEN 'capped'
-                       ELSE 'ok' END"""
-    items = f"IF(http_status = {HTTP_OK}, coalesce({_results(_ITEM)}, {item_by_item}), NULL)"
-    return responses.selectExpr("*", f"{items} AS items").selectExpr("*", f"{outcome} AS outcome")
+    wrapped = F.concat(F.lit('{"bodies": ['), "payload", F.lit('], "complete": true}'))
+    schema = f"bodies array<struct<results: array<{item_schema}>>>, complete boolean, fault string"
+    return computed_once(F.from_json(wrapped, schema, _STRICT_JSON), results_of)
 
 
 def without_readable_payloads(answers: DataFrame) -> DataFrame:
     """The answers at a fraction of their size: ``payload`` is kept only where it gave no items."""
-    return answers.selectExpr("* EXCEPT (payload)", "IF(items IS NULL, payload, NULL) AS payload")
+    return answers.withColumn("payload", F.when(F.isnull("items"), F.col("payload")))
 
 
 def failed_answers(answers: DataFrame) -> DataFrame:
@@ -67,42 +71,44 @@ def failed_answers(answers: DataFrame) -> DataFrame:
 
 def answer_items(answers: DataFrame) -> DataFrame:
     """One row per item, usable or not, with its ``item_no`` from 0 and the UTC date of its time."""
-    return (
-        answers.selectExpr("response_id", "symbol", "fetched_at", "posexplode_outer(items) AS (item_no, item)")
-        # A plain explode would add a filter on the array, and with it a second parse of every payload.
-        .where("item_no IS NOT NULL")
-        .selectExpr(
-            "response_id", "item_no", "symbol", f"{utc_date('item.t')} AS trade_date", "item.c AS close_price", "fetched_at"
-        )
-    )
+    # A plain explode would add a filter on the array, and with it a second parse of every payload.
+    items = answers.select("*", F.posexplode_outer("items").alias("item_no", "item")).where("item_no IS NOT NULL")
+    bar = named(trade_date=utc_date("item.t"), close_price="item.c")
+    return items.select("response_id", "item_no", "symbol", *bar, "fetched_at")
+
+
+def _is_usable_item() -> Column:
+    return F.isnotnull("trade_date") & F.isnotnull("close_price") & is_usable("close_price")
 
 
 def offered_closes(answers: DataFrame) -> DataFrame:
     """The usable items: ``symbol, trade_date`` and the columns of ``OFFER_ORDER``."""
-    return answer_items(answers).where(USABLE_ITEM).drop("item_no")
+    return answer_items(answers).where(_is_usable_item()).drop("item_no")
 
 
-def latest_closes(answers: DataFrame) -> DataFrame:
-    """The offer that stands for each symbol and day."""
-    return newest_per_key(offered_closes(answers), OFFER_KEYS, OFFER_ORDER)
+def unusable_items(answers: DataFrame) -> DataFrame:
+    """The items that lack a time or a usable close."""
+    return answer_items(answers).where(~_is_usable_item())
 
 
-def outcomes_by_symbol(answers: DataFrame) -> DataFrame:
-    """The different ``outcomes`` that each symbol's answers had."""
-    return answers.groupBy("symbol").agg(*exprs("sort_array(collect_set(outcome)) AS outcomes"))
+def latest_closes(offers: DataFrame) -> DataFrame:
+    """The offer that stands for each symbol and day."""
+    return newest_per_key(offers, OFFER_KEYS, OFFER_ORDER)
 
 
 def symbols_without_items(answers: DataFrame) -> DataFrame:
-    """The symbols that were asked for and never got a single item, with the outcomes they had."""
-    return outcomes_by_symbol(answers).where("NOT arrays_overlap(outcomes, array('ok', 'capped'))")
+    """The symbols that were asked for and never got a single item, with the different ``outcomes`` they had."""
+    symbols = answers.groupBy("symbol").agg(F.sort_array(F.collect_set("outcome")).alias("outcomes"))
+    return symbols.where("NOT arrays_overlap(outcomes, array('ok', 'capped'))")
 
 
 def request_outcomes(responses: DataFrame) -> DataFrame:
     """How each request ended, judged by its last attempt. Payloads are parsed before the shuffle, not sent."""
-    answer = "struct(attempt, response_id, symbol, outcome, bigint(array_size(items)) AS item_count)"
+    answer = F.struct("attempt", "response_id", "symbol", "outcome", "item_count")
     return (
         read_answers(responses)
+        .withColumn("item_count", F.array_size("items").cast("bigint"))
         .groupBy("request_id")
-        .agg(*exprs(f"max({answer}) AS final", "bigint(size(collect_set(attempt))) AS attempts"))
-        .selectExpr("request_id", "final.symbol", "attempts", "final.outcome", "final.item_count")
+        .agg(F.max(answer).alias("final"), F.size(F.collect_set("attempt")).cast("bigint").alias("attempts"))
+        .select("request_id", "final.symbol", "attempts", "final.outcome", "final.item_count")
     )
