@@ -42,6 +42,11 @@ def money_sum(amount: ColumnOrName) -> Column:
     return money(F.zeroifnull(F.sum(amount)))
 
 
+def money_total(amounts: Column) -> Column:
+    """The sum of an array of amounts, each rounded to money first."""
+    return F.aggregate(amounts, money(F.lit(0)), lambda total, amount: money(total + money(amount)))
+
+
 def share_price(close: ColumnOrName) -> Column:
     """A close as money: rounded half up to four decimals, but never to zero. Null stays null."""
     close = as_column(close)

@@ -12,10 +12,12 @@ from urllib.request import urlopen
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import REPORT_YEAR
 from closebook.distributed.checkpoints import checkpoint_counted
-from closebook.functions.dates import Period, date_literal
+from closebook.functions.columns import named
+from closebook.functions.dates import Period
 from closebook.operators.companies import vendor_symbols
 from closebook.sources import vendor
 from closebook.sources.tables import SCHEMAS
@@ -67,15 +69,14 @@ def pending_requests(
     companies: DataFrame, responses: DataFrame, period: Period = REPORT_YEAR, aliases: DataFrame | None = None
 ) -> DataFrame:
     """The vendor symbols of listed tickers that have no readable, uncut answer for the whole period yet."""
-    start, end = date_literal(period.start), date_literal(period.end)
-    covering = responses.where(f"range_start <= {start} AND range_end >= {end}")
-    answered = vendor.outcomes_by_symbol(vendor.read_answers(covering))
+    covering = responses.where((F.col("range_start") <= period.start) & (F.col("range_end") >= period.end))
+    answered = vendor.read_answers(covering).where(F.col("outcome").isin("ok", "empty")).select("symbol").distinct()
     return (
         vendor_symbols(companies, aliases)
         .groupBy("symbol")
         .count()
-        .join(answered.where("arrays_overlap(outcomes, array('ok', 'empty'))"), "symbol", "left_anti")
-        .selectExpr("symbol", f"{start} AS range_start", f"{end} AS range_end", "count AS listed_tickers")
+        .join(answered, "symbol", "left_anti")
+        .select("symbol", *named(range_start=F.lit(period.start), range_end=F.lit(period.end), listed_tickers="count"))
     )
 
 
@@ -101,19 +102,18 @@ def download_prices(
                 yield pd.DataFrame(access.attempts(symbol, period))
 
     waves = -(-request_count // (REQUESTS_PER_TASK * access.connections))
-    run = f"'{uuid.uuid4().hex}'"
+    run = F.lit(uuid.uuid4().hex)
+    labels = {
+        "response_id": F.xxhash64(run, "symbol", "attempt"),
+        "request_id": F.xxhash64(run, "symbol"),
+        "range_start": F.lit(period.start),
+        "range_end": F.lit(period.end),
+    }
     for wave in range(waves):
         attempts = (
-            requests.where(f"pmod(xxhash64(symbol), {waves}) = {wave}")
+            requests.where(F.pmod(F.xxhash64("symbol"), waves) == wave)
             .repartition(access.connections)
             .mapInPandas(ask, "symbol string, attempt int, http_status int, fetched_at timestamp, payload string")
         )
-        responses = attempts.selectExpr(
-            "*",
-            f"xxhash64({run}, symbol, attempt) AS response_id",
-            f"xxhash64({run}, symbol) AS request_id",
-            f"{date_literal(period.start)} AS range_start",
-            f"{date_literal(period.end)} AS range_end",
-        )
-        responses.select(*landed.columns).write.mode("append").parquet(landing_dir)
+        attempts.withColumns(labels).select(*landed.columns).write.mode("append").parquet(landing_dir)
     return request_count

@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
 from closebook.distributed.checkpoints import observed
@@ -23,8 +24,8 @@ def write_price_history(prices: DataFrame, output_dir: str) -> LoadedPrices:
 
     Within a year a ticker's bars lie together and in order, so a scan for one ticker skips the rest.
     """
-    bars = bars_with_symbol(prices).selectExpr("*", "year(trade_date) AS trade_year")
-    rejected, counts = observed(rejected_prices(prices), rejected="count(*)")
+    bars = bars_with_symbol(prices).withColumn("trade_year", F.year("trade_date"))
+    rejected, counts = observed(rejected_prices(prices), rejected=F.count("*"))
     stored = run_together(
         prices.sparkSession,
         lambda: save_table(bars.sortWithinPartitions("trade_year", *BAR_KEYS), f"{output_dir}/prices", "trade_year"),
@@ -79,7 +80,7 @@ class PriceTable:
 
     def merge_batch(self, batch_id: int, updates: DataFrame) -> list[date]:
         """Apply one numbered batch, and return the days it touches."""
-        return self.closes.merge(batch_id, usable_updates(updates), days="collect_set(trade_date)")["days"]
+        return self.closes.merge(batch_id, usable_updates(updates), days=F.collect_set("trade_date"))["days"]
 
     def touched_by(self, batch_id: int, days: list[date]) -> DataFrame:
         """What stands on these days for the bars a batch mentions; ``close_price`` is null if withdrawn."""

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.defaults import REPORT_YEAR
 from closebook.distributed.actions import run_together
@@ -44,23 +45,23 @@ def ingest_prices(
 ) -> Ingest:
     """Write ``daily_prices`` as CSV: the latest close the vendor offered for each listed ticker and day."""
     spark = responses.sparkSession
+    parsed = vendor.without_readable_payloads(vendor.read_answers(responses))
     (answers, failed_count), (tickers, ticker_count) = run_together(
         spark,
-        lambda: checkpoint_counted(vendor.without_readable_payloads(vendor.read_answers(responses)), "items IS NULL"),
+        lambda: checkpoint_counted(parsed, F.isnull("items")),
         lambda: checkpoint_counted(vendor_symbols(companies, aliases).drop("renamed")),
     )
     log.info("%d vendor answers failed or were unreadable", failed_count)
 
     offers = vendor.offered_closes(answers).where(period.holds())
-    closes = vendor.latest_closes(answers).where(period.holds())
+    closes = vendor.latest_closes(offers)
     prices = HotKeys.find(tickers, ["symbol"], row_count=ticker_count).join(tickers, closes, "requested_symbol")
-    unusable = vendor.answer_items(answers).where(f"({vendor.USABLE_ITEM}) IS NOT TRUE")
     unpriced = tickers.join(offers.select("symbol").distinct(), "symbol", "left_anti")
     _, *reports = run_together(
         spark,
         lambda: csv_files.write_csv(prices.select(*csv_files.PRICE_COLUMNS), f"{output_dir}/daily_prices"),
         lambda: save_table(vendor.failed_answers(answers), f"{output_dir}/failed_answers"),
-        lambda: save_table(unusable, f"{output_dir}/unusable_items"),
+        lambda: save_table(vendor.unusable_items(answers), f"{output_dir}/unusable_items"),
         lambda: save_table(unpriced, f"{output_dir}/unpriced_tickers"),
     )
     return Ingest(ingested_prices(spark, output_dir), *reports)

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint_counted, observed
 from closebook.sources import csv_files
@@ -28,7 +29,7 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def load_company_list(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a company list. Those without a symbol, which no analysis uses, are counted in the log."""
-    companies, without_symbol = checkpoint_counted(csv_files.read_company_list(spark, path), "symbol IS NULL")
+    companies, without_symbol = checkpoint_counted(csv_files.read_company_list(spark, path), F.isnull("symbol"))
     log.info("%d rows of the company list have no symbol", without_symbol)
     return companies
 
@@ -44,7 +45,7 @@ def load_price_lines(lines: DataFrame, output_dir: str) -> LoadedPrices:
         "IF(status = 'ok', NULL, line_text) AS line_text",
         "IF(status = 'ok', 'accepted', 'quarantined') AS outcome",
     )
-    parsed, counts = observed(parsed, rejected="count_if(status != 'ok')")
+    parsed, counts = observed(parsed, rejected=F.count_if(F.col("status") != "ok"))
     stored = save_table(parsed, f"{output_dir}/loaded_prices", "outcome")
     log.info("%d price lines were quarantined", counts.get["rejected"])
     return LoadedPrices(

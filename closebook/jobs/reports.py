@@ -4,17 +4,17 @@ import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, REPORT_YEAR
 from closebook.functions.dates import Period
-from closebook.functions.sql import exprs, text_literal
 from closebook.jobs.ingest import ingest_prices, ingested_prices
 from closebook.jobs.loading import load_company_list, load_price_lines, save_table
 from closebook.operators import answers
 from closebook.operators.allocation import check_strategy
 from closebook.operators.answers import Report
 from closebook.operators.book import PortfolioBook
-from closebook.operators.portfolios import portfolio_answers
+from closebook.operators.portfolio_answers import portfolio_answers
 from closebook.sources import csv_files
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,8 @@ def write_report(
     check_strategy(leftover_strategy)
     report = answers.all_answers(prices, companies, allocation, leftover_strategy)
     log.info("%d price rows were rejected", report.rejected_count)
-    place = f"array_position(array({', '.join(map(text_literal, answers.METRICS))}), metric)"
-    four_rows = report.results.repartition(1).sortWithinPartitions(*exprs(place))
+    place = F.array_position(F.lit(list(answers.METRICS)), F.col("metric"))
+    four_rows = report.results.repartition(1).sortWithinPartitions(place)
     return Report(csv_files.write_results(four_rows, f"{output_dir}/results"), report.rejected_count)
 
 
@@ -68,7 +68,10 @@ def report_from_vendor_responses(
 
 
 def report_from_saved_prices(
-    companies: DataFrame, output_dir: str, leftover_strategy: str = CHEAPEST_FIRST, allocation: Decimal | int = ALLOCATION
+    companies: DataFrame,
+    output_dir: str,
+    leftover_strategy: str = CHEAPEST_FIRST,
+    allocation: Decimal | int = ALLOCATION,
 ) -> Report:
     """The second half of the download job, where a restart or a run with other settings can begin."""
     prices = ingested_prices(companies.sparkSession, output_dir)

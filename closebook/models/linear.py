@@ -1,14 +1,15 @@
-"""Linear models fitted by MLlib and handed back as SQL expressions, so scoring stays in generated code."""
+"""Linear models fitted by MLlib and handed back as column expressions, so scoring stays in generated code."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint_measured
+from closebook.functions.columns import named
 
 # Sums over partitions differ in their last digits from run to run; rounded coefficients do not.
 COEFFICIENT_DECIMALS = 6
@@ -17,31 +18,15 @@ COEFFICIENT_DECIMALS = 6
 MIN_ROWS_PER_FEATURE = 2
 
 
-def _examples(training: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int, float]:
-    """The training rows as MLlib takes them, their number and the sum of their labels."""
-    rows, found = checkpoint_measured(
-        training.selectExpr(f"double({label}) AS label", f"array({', '.join(features)}) AS inputs"),
-        row_count="count(*)",
-        label_sum="coalesce(sum(label), 0)",
-    )
-    return rows.withColumn("features", array_to_vector(F.expr("inputs"))), found["row_count"], found["label_sum"]
-
-
-def _formula(intercept: float, coefficients: Sequence[float], features: Sequence[str]) -> str:
-    terms = zip([intercept, *coefficients], ["1", *features])
-    return "(" + " + ".join(f"{weight:.{COEFFICIENT_DECIMALS}f}D * ({feature})" for weight, feature in terms) + ")"
-
-
-def fit_value(training: DataFrame, features: Sequence[str], label: str, fallback: str) -> str:
+def fit_value(training: DataFrame, features: Sequence[str], label: str, fallback: Column) -> Column:
     """The least-squares estimate of ``label``, or ``fallback`` if there is too little to learn from."""
     examples, row_count, _ = _examples(training, features, label)
     if row_count < MIN_ROWS_PER_FEATURE * len(features):
         return fallback
-    model = LinearRegression(solver="normal").fit(examples)
-    return _formula(model.intercept, model.coefficients.toArray(), features)
+    return _formula(LinearRegression(solver="normal").fit(examples), features)
 
 
-def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> str:
+def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The logistic estimate of the chance that ``label`` is true.
 
     The penalty weighs as much as one row, so it tames small samples and vanishes for large ones.
@@ -49,6 +34,22 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     """
     examples, row_count, positives = _examples(training, features, label)
     if row_count < MIN_ROWS_PER_FEATURE * len(features) or positives in (0, row_count):
-        return f"{(positives + 1) / (row_count + 2)}D"
+        return F.lit((positives + 1) / (row_count + 2))
     model = LogisticRegression(regParam=1 / row_count, tol=1e-4).fit(examples)
-    return f"(1 / (1 + exp(-{_formula(model.intercept, model.coefficients.toArray(), features)})))"
+    return 1 / (1 + F.exp(-_formula(model, features)))
+
+
+def _examples(training: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int, float]:
+    """The training rows as MLlib takes them, their number and the sum of their labels."""
+    rows, found = checkpoint_measured(
+        training.select(*named(label=F.col(label).cast("double"), inputs=F.array(*features))),
+        row_count=F.count("*"),
+        label_sum=F.zeroifnull(F.sum("label")),
+    )
+    return rows.withColumn("features", array_to_vector(F.col("inputs"))), found["row_count"], found["label_sum"]
+
+
+def _formula(model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> Column:
+    weights = model.coefficients.toArray().round(COEFFICIENT_DECIMALS).tolist()
+    intercept = F.lit(round(model.intercept, COEFFICIENT_DECIMALS))
+    return sum((weight * F.col(feature) for weight, feature in zip(weights, features)), intercept)

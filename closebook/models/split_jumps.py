@@ -1,50 +1,52 @@
 """Splits told from crashes and bad quotes by prices alone, to catch those that came without a notice."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import REPORT_YEAR
 from closebook.distributed.checkpoints import checkpoint
-from closebook.functions.dates import date_literal
+from closebook.functions.columns import named
 from closebook.models.linear import fit_probability
-from closebook.operators.bars import BY_DAY, daily_bars
+from closebook.operators.bars import DAYS_PER_WEEK, daily_bars, per_ticker
 from closebook.operators.splits import is_jump, price_jumps
 
 # The largest move that is told apart from still larger ones, as a logarithm.
 MAX_LOG_MOVE = 5
 
+# Splits by less than this multiple may be by a half number, such as three for two.
+HALF_STEPS_BELOW = 3
+
 
 def classify_jumps(prices: DataFrame, notices: DataFrame, since: date = REPORT_YEAR.start) -> DataFrame:
-    """Each jump from ``since`` on with the chance that it is a split, learned from the notices of earlier jumps.
+    """Each jump from ``since`` on with the chance that it is a split, learned from the notices of earlier jumps."""
+    bars = daily_bars(prices).withColumn("close_before_previous", F.lag("close_price", 2).over(per_ticker()))
+    shown, features = ["requested_symbol", "trade_date", "price_ratio", "has_notice"], _features()
+    jumps = checkpoint(price_jumps(bars, notices).select(*shown, *named(**features)))
+    is_for_training = F.col("trade_date") < since
+    chance = fit_probability(jumps.where(is_for_training), list(features), "has_notice")
+    return jumps.where(~is_for_training).select(*shown, chance.alias("split_probability"))
+
+
+def _features() -> dict[str, Column]:
+    """A split multiplies or divides the price by a round number, and stays. A crash lands anywhere.
 
-    A split multiplies the price by a whole or half number, or divides it by one, and stays. A crash
-    lands anywhere. A bad quote is undone by the next bar, in a second jump that is no split either.
+    A bad quote is undone by the next bar, in a second jump that is no split either.
     """
-    bars = daily_bars(prices).selectExpr(
-        "*",
-        f"lag(close_price, 2) OVER ({BY_DAY}) AS close_before_previous",
-        f"lead(close_price) OVER ({BY_DAY}) AS next_close",
-    )
-    size = f"least(abs(ln(close_price) - ln(previous_close)), {MAX_LOG_MOVE})"
-    features = {
+
+    def is_near(ratio: str) -> Column:
+        return is_jump(F.expr(ratio)).eqNullSafe(False).cast("double")
+
+    size = F.least(F.abs(F.ln("close_price") - F.ln("previous_close")), F.lit(MAX_LOG_MOVE))
+    step = F.when(size < math.log(HALF_STEPS_BELOW), 0.5).otherwise(1.0)
+    nearest_round_multiple = F.rint(F.exp(size) / step) * step
+    return {
         "size": size,
-        "is_rise": "double(price_ratio > 1)",
-        "oddness": f"sqrt(abs({size} - ln(IF({size} < ln(3), rint(2 * exp({size})) / 2, rint(exp({size}))))))",
-        "is_undone": f"double({is_jump('next_close / previous_close')} IS FALSE)",
-        "undoes_previous": f"double({is_jump('close_price / close_before_previous')} IS FALSE)",
-        "pause": "ln(ceil(datediff(trade_date, previous_date) / 7))",
+        "is_rise": (F.col("price_ratio") > 1).cast("double"),
+        "oddness": F.sqrt(F.abs(size - F.ln(nearest_round_multiple))),
+        "is_undone": is_near("next_close / previous_close"),
+        "undoes_previous": is_near("close_price / close_before_previous"),
+        "pause": F.ln(F.ceil(F.datediff("trade_date", "previous_date") / DAYS_PER_WEEK)),
     }
-    jumps = checkpoint(
-        price_jumps(bars, notices).selectExpr(
-            "requested_symbol",
-            "trade_date",
-            "price_ratio",
-            "has_notice",
-            *(f"{feature} AS {name}" for name, feature in features.items()),
-        )
-    )
-    chance = fit_probability(jumps.where(f"trade_date < {date_literal(since)}"), list(features), "has_notice")
-    return jumps.where(f"trade_date >= {date_literal(since)}").selectExpr(
-        "requested_symbol", "trade_date", "price_ratio", "has_notice", f"{chance} AS split_probability"
-    )

@@ -1,13 +1,15 @@
 """Next month's volatility, learned from how volatility carried over between earlier months."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import REPORT_YEAR
 from closebook.distributed.checkpoints import checkpoint
-from closebook.functions.dates import Period, date_literal, month_number
+from closebook.functions.columns import named
+from closebook.functions.dates import Period, month_number
 from closebook.functions.prices import clipped
-from closebook.functions.sql import exprs
 from closebook.models.linear import fit_value
+from closebook.operators.bars import per_ticker
 from closebook.operators.indicators import daily_returns
 
 # The model's inputs: the ticker's mean volatility over so many months before.
@@ -20,27 +22,25 @@ def forecast_volatility(prices: DataFrame, period: Period = REPORT_YEAR, min_ret
     A month's volatility is the sample standard deviation of at least ``min_returns`` clipped daily
     returns. The model is trained on the months that ended before the period.
     """
-    lookbacks = (
-        f"""avg(actual_volatility) OVER (
-            PARTITION BY requested_symbol ORDER BY month_no RANGE BETWEEN {months} PRECEDING AND 1 PRECEDING
-        ) AS {name}"""
+    lookbacks = {
+        name: F.avg("actual_volatility").over(per_ticker("month_no").rangeBetween(-months, -1))
         for name, months in LOOKBACK_MONTHS.items()
-    )
+    }
     months = checkpoint(
         daily_returns(prices)
-        .groupBy(*exprs("requested_symbol", "trunc(trade_date, 'month') AS month_start"))
-        .agg(*exprs("count(*) AS return_count", f"stddev_samp({clipped('daily_return')}) AS actual_volatility"))
-        .where(f"return_count >= {min_returns:d}")
-        .selectExpr("*", f"{month_number('month_start')} AS month_no")
-        .selectExpr("requested_symbol", "month_start", "actual_volatility", *lookbacks)
+        .groupBy("requested_symbol", F.trunc("trade_date", "month").alias("month_start"))
+        .agg(*named(return_count=F.count("*"), actual_volatility=F.stddev_samp(clipped("daily_return"))))
+        .where(F.col("return_count") >= min_returns)
+        .withColumn("month_no", month_number("month_start"))
+        .select("requested_symbol", "month_start", "actual_volatility", *named(**lookbacks))
         .where("previous_volatility IS NOT NULL")
     )
-    training = months.where(f"last_day(month_start) < {date_literal(period.start)}")
-    forecast = fit_value(training, list(LOOKBACK_MONTHS), "actual_volatility", fallback="quarter_volatility")
-    return months.where(period.holds("month_start")).selectExpr(
+    training = months.where(F.last_day("month_start") < period.start)
+    forecast = fit_value(training, list(lookbacks), "actual_volatility", fallback=F.col("quarter_volatility"))
+    return months.where(period.holds("month_start")).select(
         "requested_symbol",
         "month_start",
         "previous_volatility",
         "actual_volatility",
-        f"greatest({forecast}, 0D) AS predicted_volatility",
+        F.greatest(forecast, F.lit(0.0)).alias("predicted_volatility"),
     )

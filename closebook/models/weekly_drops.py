@@ -1,13 +1,16 @@
 """The chance of a bad week, learned from how restless a ticker was in the weeks before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import REPORT_YEAR
 from closebook.distributed.checkpoints import checkpoint
-from closebook.functions.dates import Period, date_literal
+from closebook.functions.columns import named
+from closebook.functions.dates import Period
 from closebook.functions.prices import clipped
 from closebook.models.linear import fit_probability
-from closebook.operators.weekly import BY_WEEK, weekly_bars, with_weekly_return
+from closebook.operators.bars import DAYS_PER_WEEK, packed_weeks, per_ticker
+from closebook.operators.weekly import with_week_range, with_weekly_return
 
 # A week's swing is its absolute return plus the range of its closes, up to this much.
 MAX_SWING = 0.25
@@ -23,26 +26,21 @@ def predict_weekly_drops(prices: DataFrame, period: Period = REPORT_YEAR, loss:
 
     The model is trained on the weeks that ended before the period, and sees only earlier weeks.
     """
-    features = {}
-    for length in LOOKBACK_WEEKS:
-        earlier = f"({BY_WEEK} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING)"
-        total, count = f"coalesce(sum(swing) OVER {earlier}, 0)", f"count(swing) OVER {earlier}"
-        features[f"swing_{length}"] = f"ln(({total} + {USUAL_SWING}D) / ({count} + 1))"
-    features["pause"] = "ln(weeks_apart)"
-
+    features = {f"swing_{length}": F.ln(_mean_earlier_swing(length)) for length in LOOKBACK_WEEKS}
+    features["pause"] = F.ln("weeks_apart")
     weeks = checkpoint(
-        with_weekly_return(weekly_bars(prices))
-        .selectExpr("*", f"{clipped('abs(weekly_return) + week_high / week_low - 1', MAX_SWING)} AS swing")
-        .selectExpr(
-            "requested_symbol",
-            "week_start",
-            f"weekly_return <= -{loss}D AS dropped",
-            *(f"{feature} AS {name}" for name, feature in features.items()),
-        )
+        with_weekly_return(with_week_range(packed_weeks(prices)))
+        .withColumn("swing", clipped(F.expr("abs(weekly_return) + week_high / week_low - 1"), MAX_SWING))
+        .select("requested_symbol", "week_start", *named(dropped=F.col("weekly_return") <= -loss, **features))
         .where("dropped IS NOT NULL")
     )
-    training = weeks.where(f"date_add(week_start, 6) < {date_literal(period.start)}")
+    training = weeks.where(F.date_add("week_start", DAYS_PER_WEEK) <= period.start)
     chance = fit_probability(training, list(features), "dropped")
-    return weeks.where(period.holds("week_start")).selectExpr(
-        "requested_symbol", "week_start", "dropped", f"{chance} AS drop_probability"
+    return weeks.where(period.holds("week_start")).select(
+        "requested_symbol", "week_start", "dropped", chance.alias("drop_probability")
     )
+
+
+def _mean_earlier_swing(weeks: int) -> Column:
+    earlier = per_ticker("week_start").rowsBetween(-weeks, -1)
+    return (F.zeroifnull(F.sum("swing").over(earlier)) + USUAL_SWING) / (F.count("swing").over(earlier) + 1)

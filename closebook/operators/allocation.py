@@ -1,42 +1,31 @@
 """Equal-weight purchases in whole shares, with the leftover cash reinvested in turns.
 
-The rule is described in ``closebook.functions.shares``. Both functions here apply it to *positions*,
+The rule is described in ``closebook.functions.shares``. Both ways of buying apply it to *positions*,
 rows with a portfolio's ``keys`` and
 
 * ``requested_symbol`` and ``start_close``, the ticker and its buying price as money,
 * ``allocation``, the money this position adds to the portfolio's capital,
 * ``dearest_first``, the order in which leftover cash is offered; equal prices go by ticker.
 
-They keep all columns and add ``turn``, the position's place in that order from 0, ``shares`` and the
-portfolio's ``cash_remaining``. They give the same result and differ only in the sizes they suit.
+They return *holdings*: the same rows with ``turn``, the position's place in that order from 0, its
+``base_shares`` and ``extra_shares``, their sum ``shares``, and the portfolio's ``capital`` and
+``cash_remaining``. They give the same result and differ only in the sizes they suit.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import LEFTOVER_STRATEGIES
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.ordering import running_totals
 from closebook.distributed.skew import broadcast_if_few
-from closebook.functions.prices import MONEY, money
+from closebook.functions.columns import named, record
+from closebook.functions.prices import MONEY, money, money_sum, times_affordable
 from closebook.functions.shares import whole_share_purchase
-from closebook.functions.sql import exprs
-from closebook.functions.text import share_list
 
-PRIORITY = "IF(dearest_first, -start_close, start_close)"
-BASE_SHARES = "(allocation DIV start_close)"
-EXTRA_SHARES = f"(shares - {BASE_SHARES})"
-
-# Aggregates over the holdings of one portfolio; all of them are zero or 'none' without any.
-TOTAL_SHARES = "coalesce(sum(shares), 0)"
-TOTAL_INVESTED = money("coalesce(sum(shares * start_close), 0)")
-CASH_REMAINING = money("coalesce(max(cash_remaining), 0)")
-END_VALUE = money("coalesce(sum(shares * end_close), 0)")
-END_WEALTH = money(f"{END_VALUE} + {CASH_REMAINING}")
-EXTRA_SHARE_BUYS = share_list(
-    f"collect_list(IF({EXTRA_SHARES} > 0, struct(requested_symbol, {EXTRA_SHARES} AS shares), NULL))"
-)
+_RUNS = f"array<struct<skipped: {MONEY}, cost: {MONEY}, times: bigint>>"
 
 
 def check_strategy(leftover_strategy: str) -> None:
@@ -44,78 +33,109 @@ def check_strategy(leftover_strategy: str) -> None:
         raise ValueError(f"Unknown leftover strategy {leftover_strategy!r}; choose one of {LEFTOVER_STRATEGIES}.")
 
 
+def buying_order() -> list[Column]:
+    """The sort key that puts a portfolio's positions in the order in which leftover cash is offered."""
+    return [F.expr("IF(dearest_first, -start_close, start_close) AS priority"), F.col("requested_symbol")]
+
+
+def lots_in_buying_order(*columns: str) -> Column:
+    """The aggregate that gathers a bounded number of positions for ``whole_share_purchase``."""
+    return F.sort_array(F.collect_list(F.struct(*buying_order(), *columns)))
+
+
 def buy_in_one_task(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For portfolios known to be small: each is gathered into one row. One shuffle, nothing eager."""
+    """For portfolios counted as small: each is gathered into one row. One shuffle, nothing eager."""
     others = [column for column in positions.columns if column not in (*keys, "requested_symbol")]
-    lot = f"struct({PRIORITY} AS priority, requested_symbol, {', '.join(others)})"
-    return (
+    bought = (
         positions.repartition(*keys)
         .groupBy(*keys)
-        .agg(*exprs(f"sort_array(collect_list({lot})) AS lot", "sum(allocation) AS capital"))
-        .selectExpr(*keys, "lot", f"{whole_share_purchase('lot.start_close', 'capital')} AS purchase")
-        .selectExpr(*keys, "purchase.cash AS cash_remaining", "lot", "purchase.shares AS shares")
-        .selectExpr(*keys, "cash_remaining", "posexplode_outer(arrays_zip(lot, shares)) AS (turn, held)")
-        .selectExpr(*keys, "held.lot.*", "bigint(turn) AS turn", "held.shares", "cash_remaining")
-        .drop("priority")
+        .agg(lots_in_buying_order(*others).alias("lots"), *_stake())
+        .withColumn("purchase", whole_share_purchase(F.col("lots"), F.col("capital")))
+        .selectExpr("* EXCEPT (purchase)", "purchase.cash", "purchase.shares")
+        .selectExpr("* EXCEPT (lots, shares)", "posexplode_outer(arrays_zip(lots, shares)) AS (turn, held)")
+        .selectExpr("*", "held.lots.*", "held.shares")
     )
+    return _holdings(bought, positions.columns)
 
 
-def buy_across_tasks(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def buy_across_tasks(positions: DataFrame, keys: Sequence[str], carried: DataFrame | None = None) -> DataFrame:
     """For portfolios of any size: positions stay spread out, and only one row per portfolio changes.
 
     A position's ``reach`` is the cost of one share of everything up to its turn, which makes a run an
     interval of reach. Each run costs two scans of the positions; a handful of runs is usual.
+
+    A portfolio that has a row in ``carried`` invests that row's ``wealth`` instead of its allocations.
     """
     keys = list(keys)
-    queue = checkpoint(running_totals(positions, keys, [PRIORITY, "requested_symbol"], place="1", reach="start_close"))
-    stakes, portfolio_count = checkpoint_counted(
-        queue.groupBy(*keys).agg(*exprs(f"{money('sum(allocation)')} AS capital", "count(*) AS position_count"))
+    queue = checkpoint(running_totals(positions, keys, buying_order(), place=F.lit(1), reach="start_close"))
+    stakes = queue.groupBy(*keys).agg(*_stake())
+    if carried is not None:
+        stakes = stakes.join(carried, keys, "left").withColumn("capital", F.coalesce("wealth", "capital"))
+    stakes, portfolio_count = checkpoint_counted(stakes)
+
+    can_buy = F.expr("cash >= cheapest")
+    wallets, still_buying = checkpoint_counted(_after_base_shares(queue, stakes, keys, portfolio_count), can_buy)
+    while still_buying:
+        wallets, still_buying = checkpoint_counted(_after_next_run(queue, wallets, keys, portfolio_count), can_buy)
+
+    def add_if_within(shares: Column, run: Column) -> Column:
+        into_run = F.col("reach") - run.skipped
+        return shares + F.when((into_run > 0) & (into_run <= run.cost), run.times).otherwise(0)
+
+    bought = queue.join(broadcast_if_few(wallets, portfolio_count), keys).withColumns(
+        {"turn": F.col("place") - 1, "shares": F.aggregate("runs", _base_shares(), add_if_within)}
     )
+    return _holdings(bought, positions.columns)
 
-    def beside(per_portfolio: DataFrame) -> DataFrame:
-        return queue.join(broadcast_if_few(per_portfolio, portfolio_count), keys)
 
-    base_shares = "(capital DIV (start_close * position_count))"
-    wallets = (
-        beside(stakes)
-        .groupBy(*keys, "capital", "position_count")
-        .agg(
-            *exprs(
-                f"{money(f'capital - sum({base_shares} * start_close)')} AS cash",
-                "min(start_close) AS cheapest",
-                f"CAST(array() AS ARRAY<STRUCT<skipped: {MONEY}, cost: {MONEY}, times: BIGINT>>) AS runs",
-            )
-        )
+def _stake() -> list[Column]:
+    return named(capital=money_sum("allocation"), position_count=F.count("*"))
+
+
+def _base_shares() -> Column:
+    return times_affordable("capital", F.expr("start_close * position_count"))
+
+
+def _holdings(bought: DataFrame, position_columns: Sequence[str]) -> DataFrame:
+    return bought.withColumn("base_shares", _base_shares()).selectExpr(
+        *position_columns,
+        "bigint(turn) AS turn",
+        "base_shares",
+        "shares - base_shares AS extra_shares",
+        "shares",
+        "capital",
+        "cash AS cash_remaining",
     )
-    wallets, still_buying = checkpoint_counted(wallets, "cash >= cheapest")
-    while still_buying:
-        starts = (
-            beside(wallets.select(*keys, "cash"))
-            .where("start_close <= cash")
-            .groupBy(*keys, "cash")
-            .agg(*exprs(f"{money('min(reach - start_close)')} AS skipped"))
-        )
-        runs = (
-            beside(starts)
-            .where("reach <= skipped + cash")
-            .groupBy(*keys, "skipped")
-            .agg(*exprs(f"{money('max(reach) - skipped')} AS cost"))
-        )
-        wallets, still_buying = checkpoint_counted(_after_runs(wallets, runs, keys), "cash >= cheapest")
-
-    extra_shares = """aggregate(
-        runs, 0L, (extra, run) -> extra + IF(reach > run.skipped AND reach <= run.skipped + run.cost, run.times, 0))"""
-    return beside(wallets).selectExpr(
-        *positions.columns, "place - 1 AS turn", f"{base_shares} + {extra_shares} AS shares", "cash AS cash_remaining"
+
+
+def _after_base_shares(queue: DataFrame, stakes: DataFrame, keys: list[str], portfolio_count: int) -> DataFrame:
+    """A wallet for each portfolio: its stake, its ``cash``, its ``cheapest`` price and the ``runs`` it has bought."""
+    cash = money(F.col("capital") - F.sum(_base_shares() * F.col("start_close")))
+    return (
+        queue.join(broadcast_if_few(stakes, portfolio_count), keys)
+        .groupBy(*keys, "capital", "position_count")
+        .agg(*named(cash=cash, cheapest=F.min("start_close"), runs=F.array().cast(_RUNS)))
     )
 
 
-def _after_runs(wallets: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
-    return wallets.join(runs, keys, "left").selectExpr(
-        *keys,
-        "capital",
-        "position_count",
-        "cheapest",
-        "coalesce(cash % cost, cash) AS cash",
-        "IF(cost IS NULL, runs, array_append(runs, struct(skipped, cost, cash DIV cost AS times))) AS runs",
+def _after_next_run(queue: DataFrame, wallets: DataFrame, keys: list[str], portfolio_count: int) -> DataFrame:
+    """A run begins after the reach ``skipped``, at the first affordable position, and spans the reach ``cost``."""
+    starts = (
+        queue.join(broadcast_if_few(wallets.select(*keys, "cash"), portfolio_count), keys)
+        .where("start_close <= cash")
+        .groupBy(*keys, "cash")
+        .agg(money(F.expr("min(reach - start_close)")).alias("skipped"))
+    )
+    runs = (
+        queue.join(broadcast_if_few(starts, portfolio_count), keys)
+        .where("reach <= skipped + cash")
+        .groupBy(*keys, "skipped")
+        .agg(money(F.expr("max(reach) - skipped")).alias("cost"))
+    )
+    run = record(skipped="skipped", cost="cost", times=times_affordable("cash", "cost"))
+    return (
+        wallets.join(runs, keys, "left")
+        .withColumn("runs", F.when(F.isnull("cost"), F.col("runs")).otherwise(F.array_append("runs", run)))
+        .withColumn("cash", F.expr("coalesce(cash % cost, cash)"))
+        .drop("skipped", "cost")
     )

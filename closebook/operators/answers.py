@@ -6,20 +6,20 @@ Each answer is a row of ``csv_files.RESULT_SCHEMA``. Ties go to the smallest tic
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, FIRST_HALF, GROWTH_MONTHS
 from closebook.distributed.checkpoints import checkpoint_counted, checkpoint_measured
+from closebook.functions.columns import named
 from closebook.functions.dates import Period
-from closebook.functions.prices import monthly_growth, relative_change
-from closebook.functions.sql import exprs
 from closebook.functions.text import details, plain_amount, plain_number
-from closebook.operators import allocation as purchases
-from closebook.operators.bars import WEEKDAYS, counted_weeks, first_bar_among
+from closebook.operators import totals
 from closebook.operators.companies import with_company_name
 from closebook.operators.growth import monthly_cagrs, relative_gains, span_ends
-from closebook.operators.universe import universe_holdings
-from closebook.operators.weekly import weekly_returns, with_week_summary, with_weekly_return
+from closebook.operators.scorecards import ticker_figures
+from closebook.operators.universe import BuyingTerms, universe_holdings
+from closebook.operators.weekly import weekly_returns
 
 GAIN = "max_relative_gain"
 PORTFOLIO = "equal_weight_portfolio_end_value"
@@ -29,6 +29,9 @@ WEEKLY_DROP = "max_single_week_drop"
 # The order in which a report lists its answers.
 METRICS = (GAIN, PORTFOLIO, GROWTH, WEEKLY_DROP)
 
+VALUE_DECIMALS = 6
+CLOSE_DECIMALS = 4
+
 
 @dataclass(frozen=True)
 class Report:
@@ -40,19 +43,19 @@ class Report:
 
 def max_relative_gain(prices: DataFrame, companies: DataFrame, places: int = 1) -> DataFrame:
     """The ticker that gained most from its first close to its last."""
-    return _named(_best_gains(relative_gains(prices), places), companies)
+    return _with_names(_best_gains(relative_gains(prices), places), companies)
 
 
 def max_monthly_cagr(
     prices: DataFrame, companies: DataFrame, period: Period = FIRST_HALF, months: int = GROWTH_MONTHS, places: int = 1
 ) -> DataFrame:
     """The ticker with the best compound monthly growth within the period."""
-    return _named(_best_growth(monthly_cagrs(prices, period, months), months, places), companies)
+    return _with_names(_best_growth(monthly_cagrs(prices, period, months), months, places), companies)
 
 
 def max_weekly_drop(prices: DataFrame, companies: DataFrame, places: int = 1) -> DataFrame:
     """The lowest week-over-week return of any ticker, even if it is a rise."""
-    return _named(_worst_weeks(weekly_returns(prices), places), companies)
+    return _with_names(_worst_weeks(weekly_returns(prices), places), companies)
 
 
 def equal_weight_end_value(
@@ -66,8 +69,9 @@ def equal_weight_end_value(
     The details name every ticker bought from leftovers, in one text. For a universe of many millions
     pass ``list_extra_buys=False`` and read them as rows from ``universe_positions`` instead.
     """
+    terms = BuyingTerms(allocation, leftover_strategy)
     ends, ticker_count = checkpoint_counted(span_ends(prices))
-    return _portfolio_value(ends, ticker_count, allocation, leftover_strategy, list_extra_buys)
+    return _portfolio_value(ends, ticker_count, terms, list_extra_buys)
 
 
 def all_answers(
@@ -78,133 +82,85 @@ def all_answers(
     list_extra_buys: bool = True,
 ) -> Report:
     """The four answers and the count of unusable rows, from a single scan of the prices."""
+    terms = BuyingTerms(allocation, leftover_strategy)
     tickers, counts = checkpoint_measured(
-        _ticker_figures(prices, FIRST_HALF, GROWTH_MONTHS),
-        tickers="count(requested_symbol)",
-        rejected="coalesce(sum(IF(requested_symbol IS NULL, row_count, 0)), 0)",
+        ticker_figures(prices), tickers=F.count("requested_symbol"), rejected=F.zeroifnull(F.sum("rejected_rows"))
     )
     gains, growth, weeks = (
-        tickers.selectExpr("requested_symbol", f"{figure}.*").dropna() for figure in ("gain", "growth", "worst_week")
+        tickers.select("requested_symbol", f"{figure}.*").dropna() for figure in ("gain", "growth", "worst_week")
     )
     leaders = _best_gains(gains, 1).union(_best_growth(growth, GROWTH_MONTHS, 1)).union(_worst_weeks(weeks, 1))
-    portfolio = _portfolio_value(gains, counts["tickers"], allocation, leftover_strategy, list_extra_buys)
-    return Report(_named(leaders, companies).unionByName(portfolio), counts["rejected"])
+    portfolio = _portfolio_value(gains, counts["tickers"], terms, list_extra_buys)
+    return Report(_with_names(leaders, companies).unionByName(portfolio), counts["rejected"])
 
 
 def gain_results(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """Every ticker's gain as a result row, for readers who want more than the winner."""
-    return _named(_gain_rows(relative_gains(prices), "relative_gain"), companies)
-
-
-def scorecards(
-    prices: DataFrame, companies: DataFrame, period: Period = FIRST_HALF, months: int = GROWTH_MONTHS
-) -> DataFrame:
-    """Every ticker's gain, monthly growth and worst week in one row, unrounded."""
-    tickers = _ticker_figures(prices, period, months).where("requested_symbol IS NOT NULL")
-    return with_company_name(tickers, companies).selectExpr(
-        "requested_symbol",
-        "company_name",
-        "gain.relative_gain",
-        "growth.monthly_cagr",
-        "worst_week.week_start AS worst_week_start",
-        "worst_week.weekly_return AS worst_week_return",
-    )
+    return _with_names(_gain_rows(relative_gains(prices), "relative_gain"), companies)
 
 
-def _ticker_figures(prices: DataFrame, period: Period, months: int) -> DataFrame:
-    """One row per ticker with the structs ``gain``, ``growth`` and ``worst_week``, all from ``counted_weeks``."""
-
-    def ends(first: str, last: str) -> str:
-        return (
-            f"{first}.trade_date AS start_date, {first}.close_price AS start_close, "
-            f"{last}.trade_date AS end_date, {last}.close_price AS end_close"
-        )
-
-    week = "struct(weekly_return, week_start, week_end, previous_week_close, week_close)"
-    gain = relative_change("first_bar.close_price", "last_bar.close_price")
-    growth = monthly_growth("first_in_period.close_price", "last_in_period.close_price", months)
-    return (
-        with_weekly_return(with_week_summary(counted_weeks(prices)))
-        .groupBy("requested_symbol")
-        .agg(
-            *exprs(
-                f"min({first_bar_among(WEEKDAYS)}) AS first_bar",
-                f"max({first_bar_among(reversed(WEEKDAYS))}) AS last_bar",
-                f"min({first_bar_among(WEEKDAYS, period)}) AS first_in_period",
-                f"max({first_bar_among(reversed(WEEKDAYS), period)}) AS last_in_period",
-                f"min(IF(weekly_return IS NULL, NULL, {week})) AS worst_week",
-                "sum(row_count) AS row_count",
-            )
-        )
-        .selectExpr(
-            "requested_symbol",
-            f"struct({ends('first_bar', 'last_bar')}, {gain} AS relative_gain) AS gain",
-            f"struct({ends('first_in_period', 'last_in_period')}, {growth} AS monthly_cagr) AS growth",
-            "worst_week",
-            "row_count",
-        )
-    )
-
-
-def _ticker_rows(
-    rows: DataFrame, metric: str, value: str, dates: tuple[str, str], closes: tuple[str, str], **remarks: str
-) -> DataFrame:
-    worded = details(**{close: plain_number(close, 4) for close in closes}, **remarks)
-    return rows.selectExpr(
-        f"'{metric}' AS metric",
-        "requested_symbol",
-        f"round({value}, 6) AS value",
-        f"string({dates[0]}) AS start_date",
-        f"string({dates[1]}) AS end_date",
-        f"{worded} AS details",
-    )
+def _best_gains(gains: DataFrame, places: int) -> DataFrame:
+    return _gain_rows(gains.orderBy(F.desc("relative_gain"), "requested_symbol").limit(places), GAIN)
 
 
 def _gain_rows(gains: DataFrame, metric: str) -> DataFrame:
-    return _ticker_rows(gains, metric, "relative_gain", ("start_date", "end_date"), ("start_close", "end_close"))
-
-
-def _best_gains(gains: DataFrame, places: int) -> DataFrame:
-    return _gain_rows(gains.orderBy(*exprs("-relative_gain", "requested_symbol")).limit(places), GAIN)
+    return _ticker_rows(gains, metric, "relative_gain", details(**_worded("start_close", "end_close")))
 
 
 def _best_growth(growth: DataFrame, months: int, places: int) -> DataFrame:
-    best = growth.orderBy(*exprs("-monthly_cagr", "requested_symbol")).limit(places)
-    return _ticker_rows(
-        best, GROWTH, "monthly_cagr", ("start_date", "end_date"), ("start_close", "end_close"), months=f"{months:d}"
-    )
+    best = growth.orderBy(F.desc("monthly_cagr"), "requested_symbol").limit(places)
+    wording = details(**_worded("start_close", "end_close"), months=F.lit(months))
+    return _ticker_rows(best, GROWTH, "monthly_cagr", wording)
 
 
 def _worst_weeks(returns: DataFrame, places: int) -> DataFrame:
     worst = returns.orderBy("weekly_return", "requested_symbol", "week_start").limit(places)
-    return _ticker_rows(
-        worst, WEEKLY_DROP, "weekly_return", ("week_start", "week_end"), ("previous_week_close", "week_close")
+    dated = worst.withColumnsRenamed({"week_start": "start_date", "week_end": "end_date"})
+    return _ticker_rows(dated, WEEKLY_DROP, "weekly_return", details(**_worded("previous_week_close", "week_close")))
+
+
+def _worded(*closes: str) -> dict[str, Column]:
+    return {close: plain_number(close, CLOSE_DECIMALS) for close in closes}
+
+
+def _ticker_rows(rows: DataFrame, metric: str, value: str, wording: Column) -> DataFrame:
+    return rows.select(
+        "requested_symbol",
+        "start_date",
+        "end_date",
+        *named(metric=F.lit(metric), value=F.round(value, VALUE_DECIMALS), details=wording),
     )
 
 
-def _named(rows: DataFrame, companies: DataFrame) -> DataFrame:
+def _with_names(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return with_company_name(rows, companies).selectExpr(
-        "metric", "requested_symbol AS symbol", "company_name", "value", "start_date", "end_date", "details"
+        "metric",
+        "requested_symbol AS symbol",
+        "company_name",
+        "value",
+        "string(start_date) AS start_date",
+        "string(end_date) AS end_date",
+        "details",
     )
 
 
-def _portfolio_value(
-    ends: DataFrame, ticker_count: int, allocation: Decimal | int, leftover_strategy: str, list_extra_buys: bool
-) -> DataFrame:
-    holdings = universe_holdings(ends, ticker_count, [(allocation, leftover_strategy)])
-    worded = details(
-        total_invested=plain_amount(purchases.TOTAL_INVESTED),
-        cash_remaining=plain_amount(purchases.CASH_REMAINING),
-        total_shares=purchases.TOTAL_SHARES,
-        extra_share_strategy=f"'{leftover_strategy}'",
-        **({"extra_share_buys": purchases.EXTRA_SHARE_BUYS} if list_extra_buys else {}),
-    )
-    return holdings.selectExpr(
-        f"'{PORTFOLIO}' AS metric",
-        "string(NULL) AS symbol",
-        "string(NULL) AS company_name",
-        f"double({purchases.END_VALUE}) AS value",
-        "string(NULL) AS start_date",
-        "string(NULL) AS end_date",
-        f"{worded} AS details",
+def _portfolio_value(ends: DataFrame, ticker_count: int, terms: BuyingTerms, list_extra_buys: bool) -> DataFrame:
+    figures = {
+        "total_invested": plain_amount(totals.total_invested()),
+        "cash_remaining": plain_amount(totals.cash_remaining()),
+        "total_shares": totals.total_shares(),
+        "extra_share_strategy": F.lit(terms.leftover_strategy),
+    }
+    if list_extra_buys:
+        figures["extra_share_buys"] = totals.extra_share_buys()
+    no_text = F.lit(None).cast("string")
+    row = named(
+        metric=F.lit(PORTFOLIO),
+        symbol=no_text,
+        company_name=no_text,
+        value=totals.end_value().cast("double"),
+        start_date=no_text,
+        end_date=no_text,
+        details=details(**figures),
     )
+    return universe_holdings(ends, ticker_count, [terms]).agg(*row)

@@ -7,38 +7,33 @@ The rules, none of which uses anything that was not known on the day:
 * On a month's first trading day it sells what it can, and spends all its cash on the ``leaders``
   members with the best split-adjusted growth over the months before, among those with a bar that
   day. It buys equal weights in whole shares and reinvests leftovers by its own strategy.
-* A holding without a bar on that day is *halted*: it is kept, valued at its last close, and sold on
-  the first later rebalancing day on which it trades.
-* After ``silent_months`` whole months without a bar it counts as *delisted*, and is paid out at its
-  last close on the next rebalancing day.
-* A split changes the number of shares held. A fraction of a share is paid out with the rest.
-
-What becomes of a share bought in a given month does not depend on who bought it, so that is worked
-out once per ticker. Only the cash, which links one month to the next, is carried per portfolio.
+* Splits, halts and delistings befall its shares as ``closebook.operators.share_fates`` describes.
+
+Only the cash and the unsold lots link one month to the next, and they are carried per portfolio.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import GROWTH_MONTHS
 from closebook.distributed.ordering import top_per_group
+from closebook.functions.arrays import computed_once
+from closebook.functions.columns import named, record
 from closebook.functions.dates import month_number, month_start
-from closebook.functions.prices import MONEY, money, monthly_growth, share_price
+from closebook.functions.prices import MONEY, money, money_total
 from closebook.functions.shares import whole_share_purchase
-from closebook.functions.sql import exprs, let
 from closebook.functions.text import share_list
-from closebook.operators.allocation import PRIORITY
+from closebook.operators.allocation import lots_in_buying_order
 from closebook.operators.book import PortfolioBook
 from closebook.operators.calendar import TradingCalendar
-from closebook.operators.growth import month_ends
-from closebook.operators.splits import share_multiple, with_splits
-
-_BY_MONTH = "PARTITION BY requested_symbol ORDER BY month_no"
+from closebook.operators.share_fates import share_fates
 
-_LOTS = """ARRAY<STRUCT<
-    requested_symbol: STRING, shares: BIGINT, month_no: INT,
-    exit_month: INT, exit_value: DOUBLE, delisted: BOOLEAN, marks: ARRAY<DOUBLE>>>"""
-_LEDGER = f"""ARRAY<STRUCT<
-    month_no: INT, bought: STRING, halted: INT, delisted: INT, cash: {MONEY}, holdings_value: {MONEY}>>"""
+_FATE = ["month_no", "exit_month", "exit_value", "delisted", "marks"]
+_LOTS = """array<struct<
+    requested_symbol: string, shares: bigint,
+    month_no: int, exit_month: int, exit_value: double, delisted: boolean, marks: array<double>>>"""
+_LEDGER = f"""array<struct<
+    month_no: int, bought: string, halted: int, delisted: int, cash: {MONEY}, holdings_value: {MONEY}>>"""
 
 
 def growth_leader_backtest(
@@ -52,138 +47,85 @@ def growth_leader_backtest(
     """One row per portfolio and month: what it ``bought`` at the start and its ``wealth`` at the end."""
     calendar = TradingCalendar.load(trading_days)
     terms = _with_whole_months(book.funded_terms(), calendar)
-    offers = _offers(book.prices, notices, calendar, months, silent_months)
-    candidates = book.members_with(terms, offers.hint("merge")).where("month_no BETWEEN first_month AND last_month")
-    pick = f"struct({PRIORITY}, requested_symbol, start_close, month_no, exit_month, exit_value, delisted, marks)"
+    fates = share_fates(book.prices, notices, calendar, months, silent_months)
+    candidates = book.members_with(terms, fates).where("month_no BETWEEN first_month AND last_month")
     # However long a list is, it has at most ``leaders`` picks a month.
     picks = (
-        top_per_group(candidates, "portfolio_id, month_no", "growth DESC, requested_symbol", leaders)
+        top_per_group(candidates, ["portfolio_id", "month_no"], [F.desc("growth"), "requested_symbol"], leaders)
         .groupBy("portfolio_id")
-        .agg(*exprs(f"sort_array(collect_list({pick})) AS picks"))
+        .agg(lots_in_buying_order("start_close", *_FATE).alias("picks"))
     )
     accounts = (
         terms.join(book.members.groupBy("portfolio_id").count(), "portfolio_id")
         .join(picks, "portfolio_id", "left")
-        .selectExpr(*terms.columns, f"{money('allocation * count')} AS capital", "coalesce(picks, array()) AS picks")
+        .withColumns({"capital": money(F.expr("allocation * count")), "picks": F.coalesce("picks", F.array())})
     )
-    return accounts.selectExpr("portfolio_id", "capital", f"inline({_ledger()})").selectExpr(
+    opening = record(cash="capital", lots=F.array().cast(_LOTS), ledger=F.array().cast(_LEDGER))
+    closing = F.aggregate(F.sequence("first_month", "last_month"), opening, _after_month)
+    month = month_start("month_no")
+    return accounts.select("portfolio_id", "capital", F.inline(closing.ledger)).select(
         "portfolio_id",
-        f"{month_start('month_no')} AS month_start",
-        f"{calendar.date_of(calendar.next_session(month_start('month_no')))} AS rebalance_date",
+        *named(month_start=month, rebalance_date=calendar.date_of(calendar.next_session(month))),
         "bought",
         "halted",
         "delisted",
         "cash",
         "holdings_value",
-        f"{money('cash + holdings_value')} AS wealth",
-        "double(cash + holdings_value) / double(capital) - 1 AS total_return",
+        money(F.expr("cash + holdings_value")).alias("wealth"),
+        F.expr("double(cash + holdings_value) / double(capital) - 1 AS total_return"),
     )
 
 
 def _with_whole_months(terms: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Add ``first_month`` and ``last_month``, leaving out a month that has sessions outside the period."""
+    opening, closing = F.col("opening"), F.col("closing")
 
-    def month_of(session: str) -> str:
+    def month_of(session: Column) -> Column:
         return month_number(calendar.date_of(session))
 
-    sessions = terms.selectExpr(
-        "*", f"{calendar.next_session('start_date')} AS opening", f"{calendar.last_session('end_date')} AS closing"
+    whole_months = named(
+        first_month=F.greatest(month_of(opening), month_of(opening - 1) + 1),
+        last_month=F.least(month_of(closing), month_of(closing + 1) - 1),
     )
+    sessions = {"opening": calendar.next_session("start_date"), "closing": calendar.last_session("end_date")}
     return (
-        sessions.where("opening <= closing")
-        .selectExpr(
-            *terms.columns,
-            f"greatest({month_of('opening')}, {month_of('opening - 1')} + 1) AS first_month",
-            f"least({month_of('closing')}, {month_of('closing + 1')} - 1) AS last_month",
-        )
+        terms.withColumns(sessions)
+        .where(opening <= closing)
+        .select(*terms.columns, *whole_months)
         .where("first_month <= last_month")
     )
 
 
-def _offers(
-    prices: DataFrame, notices: DataFrame, calendar: TradingCalendar, months: int, silent_months: int
-) -> DataFrame:
-    """One row per ticker and month in which it can be bought: its ``growth`` and the fate of one share.
-
-    The share leaves the portfolio in ``exit_month`` for ``exit_value``; ``marks`` has its value at the
-    end of each month until then.
-    """
-    lookback = f"({_BY_MONTH} RANGE BETWEEN {months:d} PRECEDING AND 1 PRECEDING)"
-    rebalancing_day = calendar.date_of(calendar.next_session("month_start"))
-    monthly = (
-        month_ends(prices.where(calendar.is_open("trade_date")))
-        .selectExpr("*", f"{month_number('month_start')} AS month_no", f"start_date = {rebalancing_day} AS tradable")
-        .selectExpr(
-            "*",
-            f"first(struct(start_date AS day, start_close AS close)) OVER {lookback} AS base",
-            f"last(struct(end_date AS day, end_close AS close)) OVER {lookback} AS latest",
-            f"lead(struct(month_no, tradable, start_date, start_close)) OVER ({_BY_MONTH}) AS next",
-            f"max(IF(tradable, month_no, NULL)) OVER ({_BY_MONTH} ROWS UNBOUNDED PRECEDING) AS bought_in",
-        )
-    )
-    written_off = f"month_no + {silent_months + 1:d}"
-    way_out = f"""CASE
-        WHEN next IS NULL OR next.month_no >= {written_off}
-            THEN named_struct('month_no', {written_off}, 'day', end_date, 'close', end_close, 'delisted', true)
-        WHEN next.tradable
-            THEN named_struct('month_no', next.month_no, 'day', next.start_date, 'close', next.start_close,
-                              'delisted', false) END"""
-    quote = f"""struct(month_no, end_date AS day, end_close AS close,
-                       least(next.month_no, {written_off}) - month_no AS months_standing)"""
-    spells = monthly.groupBy("requested_symbol", "bought_in").agg(
-        *exprs(
-            "min(struct(start_date, start_close, base, latest)) AS entry",
-            f"min({way_out}) AS way_out",
-            f"sort_array(collect_list({quote})) AS quotes",
+def _after_month(account: Column, month: Column) -> Column:
+    """An account's ``cash``, ``lots`` and ``ledger`` after it has sold, bought and been valued for one more month."""
+    sold = F.filter(account.lots, lambda lot: lot.exit_month <= month)
+    kept = F.filter(account.lots, lambda lot: lot.exit_month > month)
+    funds = money(account.cash + money_total(F.transform(sold, lambda lot: lot.shares * lot.exit_value)))
+    order = record(picks=F.filter("picks", lambda pick: pick.month_no == month), funds=funds)
+
+    def booked(trade: Column) -> Column:
+        lots = F.concat(kept, trade.lots)
+        entry = record(
+            month_no=month,
+            bought=share_list(trade.lots),
+            halted=F.size(kept),
+            delisted=F.size(F.filter(sold, lambda lot: lot.delisted)),
+            cash=trade.cash,
+            holdings_value=money_total(F.transform(lots, lambda lot: lot.shares * lot.marks[month - lot.month_no])),
         )
-    )
+        return record(cash=trade.cash, lots=lots, ledger=F.array_append(account.ledger, entry))
 
-    def share_value(quote: str) -> str:
-        return f"double({share_price(f'{quote}.close')}) * {share_multiple('entry.start_date', f'{quote}.day')}"
-
-    adjusted_latest = f"entry.latest.close * {share_multiple('entry.base.day', 'entry.latest.day')}"
-    return with_splits(spells.where("bought_in IS NOT NULL AND entry.base.day < entry.latest.day"), notices).selectExpr(
-        "requested_symbol",
-        "bought_in AS month_no",
-        f"{share_price('entry.start_close')} AS start_close",
-        f"{monthly_growth('entry.base.close', adjusted_latest, months)} AS growth",
-        "way_out.month_no AS exit_month",
-        f"{share_value('way_out')} AS exit_value",
-        "way_out.delisted",
-        f"flatten(transform(quotes, mark -> array_repeat({share_value('mark')}, mark.months_standing))) AS marks",
-    )
+    return computed_once(computed_once(order, _filled), booked)
+
+
+def _filled(order: Column) -> Column:
+    """The ``lots`` that an order's funds buy of its picks, and the ``cash`` that is left."""
+
+    def lot(pick: Column, shares: Column) -> Column:
+        return record(requested_symbol=pick.requested_symbol, shares=shares, **{field: pick[field] for field in _FATE})
 
+    def trade(purchase: Column) -> Column:
+        lots = F.zip_with(order.picks, purchase.shares, lot)
+        return record(cash=purchase.cash, lots=F.filter(lots, lambda bought: bought.shares > 0))
 
-def _ledger() -> str:
-    """A portfolio's months in order, carrying its cash and the lots it could not sell."""
-
-    def worth(lots: str, share_value: str) -> str:
-        value = money(f"lot.shares * {share_value}")
-        return f"aggregate({lots}, {money('0')}, (total, lot) -> {money(f'total + {value}')})"
-
-    today = """named_struct(
-        'sold', filter(account.lots, lot -> lot.exit_month <= this_month),
-        'kept', filter(account.lots, lot -> lot.exit_month > this_month),
-        'wanted', filter(picks, pick -> pick.month_no = this_month))"""
-    purchase = whole_share_purchase("today.wanted.start_close", f"account.cash + {worth('today.sold', 'lot.exit_value')}")
-    new_lots = """filter(
-        zip_with(today.wanted, purchase.shares, (pick, owned) -> named_struct(
-            'requested_symbol', pick.requested_symbol, 'shares', owned, 'month_no', this_month,
-            'exit_month', pick.exit_month, 'exit_value', pick.exit_value,
-            'delisted', pick.delisted, 'marks', pick.marks)),
-        lot -> lot.shares > 0)"""
-    account = f"""named_struct(
-        'cash', purchase.cash,
-        'lots', concat(today.kept, new_lots),
-        'ledger', array_append(account.ledger, named_struct(
-            'month_no', this_month,
-            'bought', {share_list("new_lots")},
-            'halted', size(today.kept),
-            'delisted', size(filter(today.sold, lot -> lot.delisted)),
-            'cash', purchase.cash,
-            'holdings_value', {worth("concat(today.kept, new_lots)", "lot.marks[this_month - lot.month_no]")})))"""
-    return f"""aggregate(
-        sequence(first_month, last_month),
-        named_struct('cash', capital, 'lots', CAST(array() AS {_LOTS}), 'ledger', CAST(array() AS {_LEDGER})),
-        (account, this_month) -> {let("today", today, let("purchase", purchase, let("new_lots", new_lots, account)))},
-        account -> account.ledger)"""
+    return computed_once(whole_share_purchase(order.picks, order.funds), trade)

@@ -91,9 +91,9 @@ def packed_weeks(prices: DataFrame) -> DataFrame:
 
 
 def traded_days() -> Column:
-    """The dates of a packed week's bars, in order."""
-    days = F.sequence("week_start", F.date_add("week_start", DAYS_PER_WEEK - 1))
-    return F.filter(days, lambda _, weekday: F.get("closes", weekday).isNotNull())
+    """The dates that go with a packed week's ``closes``, null where those are."""
+    is_traded = (F.isnotnull(F.get("closes", weekday)) for weekday in range(DAYS_PER_WEEK))
+    return F.array(*(F.when(traded, F.date_add("week_start", weekday)) for weekday, traded in enumerate(is_traded)))
 
 
 def unpack_weeks(weeks: DataFrame, *kept: str) -> DataFrame:

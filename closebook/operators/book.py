@@ -1,32 +1,23 @@
 """Many portfolios at once, each with its own tickers, period, allocation and leftover strategy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.defaults import DEAREST_FIRST
-from closebook.distributed.checkpoints import checkpoint
+from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.skew import GROUP_LIMIT, HotKeys
+from closebook.functions.columns import ColumnOrName, named
 from closebook.functions.prices import money, share_price
-from closebook.functions.sql import count_at_most
 from closebook.operators.allocation import buy_across_tasks, buy_in_one_task, check_strategy
-from closebook.operators.bars import price_histories
+from closebook.operators.histories import close_at, price_histories, with_period_bars
 from closebook.sources.tables import read_tables
 
 
-def first_bar_from(day: str) -> str:
-    """The index in a price history of the first bar on or after ``day``."""
-    return count_at_most("days", f"date_sub({day}, 1)")
-
-
-def last_bar_until(day: str) -> str:
-    """The index in a price history of the last bar on or before ``day``."""
-    return f"({count_at_most('days', day)} - 1)"
-
-
 class PortfolioBook:
     """The portfolios, their members and the prices they are valued at.
 
-    Opening a book counts the members once. Lists longer than ``group_limit`` and tickers that are on
-    more lists than that are then salted in joins, and such lists are never gathered into one row.
+    Opening a book counts the members. Lists longer than ``group_limit`` and tickers that are on more
+    lists than that are then salted in joins, and such lists are never gathered into one row.
     """
 
     def __init__(
@@ -34,12 +25,12 @@ class PortfolioBook:
     ) -> None:
         self.prices = prices
         self.portfolios = portfolios
-        self.members = members.where("requested_symbol IS NOT NULL").distinct()
-        # Spark underestimates arrays, and would broadcast histories that are too large for it.
-        self.histories = price_histories(prices).hint("merge")
-        row_count = members.count()
-        self.long_lists = HotKeys.find(members, ["portfolio_id"], group_limit, row_count)
-        self.popular_tickers = HotKeys.find(members, ["requested_symbol"], group_limit, row_count)
+        self.histories = price_histories(prices)
+        self.members, member_bound = members.where("requested_symbol IS NOT NULL").distinct(), members.count()
+        if member_bound > group_limit:
+            self.members, member_bound = checkpoint_counted(self.members)
+        self.long_lists = HotKeys.find(self.members, ["portfolio_id"], group_limit, member_bound)
+        self.popular_tickers = HotKeys.find(self.members, ["requested_symbol"], group_limit, member_bound)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "PortfolioBook":
@@ -48,17 +39,13 @@ class PortfolioBook:
 
     def terms(self, leftover_strategy: str | None = None) -> DataFrame:
         """Each portfolio's settings; ``leftover_strategy`` overrides the portfolios' own."""
-        strategy = "leftover_strategy"
+        strategy = F.col("leftover_strategy")
         if leftover_strategy is not None:
             check_strategy(leftover_strategy)
-            strategy = f"'{leftover_strategy}'"
-        return self.portfolios.selectExpr(
-            "portfolio_id",
-            f"{money('greatest(allocation_per_stock, 0)')} AS allocation",
-            f"{strategy} = '{DEAREST_FIRST}' AS dearest_first",
-            "start_date",
-            "end_date",
-        )
+            strategy = F.lit(leftover_strategy)
+        allocation = money(F.expr("greatest(allocation_per_stock, 0)"))
+        settings = named(allocation=allocation, dearest_first=strategy == DEAREST_FIRST)
+        return self.portfolios.select("portfolio_id", *settings, "start_date", "end_date")
 
     def funded_terms(self, leftover_strategy: str | None = None) -> DataFrame:
         return self.terms(leftover_strategy).where("allocation > 0")
@@ -68,30 +55,15 @@ class PortfolioBook:
         return self.join_tickers(self.long_lists.join(self.members, per_portfolio, "requested_symbol"), per_ticker)
 
     def join_tickers(self, per_member: DataFrame, per_ticker: DataFrame) -> DataFrame:
-        return self.popular_tickers.join(per_member, per_ticker, "portfolio_id")
+        """Spark underestimates arrays, and without the hint would broadcast histories that are too large for it."""
+        return self.popular_tickers.join(per_member, per_ticker.hint("merge"), "portfolio_id")
 
     def priced_members(self, terms: DataFrame) -> DataFrame:
         """The members with bars in their period, beside their history and ``first_bar, last_bar`` in it.
 
         A member meets one row of prices, not one per day, and finds its period there by binary search.
         """
-        return (
-            self.members_with(terms, self.histories)
-            .selectExpr("*", f"{first_bar_from('start_date')} AS first_bar", f"{last_bar_until('end_date')} AS last_bar")
-            .where("first_bar <= last_bar")
-        )
-
-    def positions(self, terms: DataFrame, *figures: str) -> DataFrame:
-        """The priced members with ``start_close`` and ``end_close`` as money, and any further ``figures``."""
-        return self.priced_members(terms).selectExpr(
-            "portfolio_id",
-            "requested_symbol",
-            "allocation",
-            "dearest_first",
-            f"{share_price('closes[first_bar]')} AS start_close",
-            f"{share_price('closes[last_bar]')} AS end_close",
-            *figures,
-        )
+        return with_period_bars(self.members_with(terms, self.histories)).where("first_bar <= last_bar")
 
     def buy(self, positions: DataFrame) -> DataFrame:
         """The positions with their shares, each portfolio bought in the way that suits its size."""
@@ -101,6 +73,12 @@ class PortfolioBook:
         short, long = self.long_lists.split(checkpoint(positions))
         return buy_in_one_task(short, keys).unionByName(buy_across_tasks(long, keys))
 
-    def holdings(self, *figures: str, leftover_strategy: str | None = None) -> DataFrame:
+    def holdings(self, *kept: ColumnOrName, leftover_strategy: str | None = None) -> DataFrame:
         """The bought positions of all portfolios that have money."""
-        return self.buy(self.positions(self.funded_terms(leftover_strategy), *figures))
+        return self.buy(as_positions(self.priced_members(self.funded_terms(leftover_strategy)), *kept))
+
+
+def as_positions(priced_members: DataFrame, *kept: ColumnOrName) -> DataFrame:
+    """Trade each member's history for its ``start_close`` and ``end_close`` as money, and the ``kept`` columns."""
+    prices = named(start_close=share_price(close_at("first_bar")), end_close=share_price(close_at("last_bar")))
+    return priced_members.select("portfolio_id", "requested_symbol", "allocation", "dearest_first", *prices, *kept)

@@ -18,7 +18,6 @@ from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.graphs import connected_groups
 from closebook.distributed.skew import HotKeys, broadcast_if_few
 from closebook.functions import vectors
-from closebook.functions.sql import exprs
 from closebook.operators.profiles import ReturnProfiles
 
 MIN_CORRELATION = 0.9
@@ -27,6 +26,7 @@ MIN_CORRELATION = 0.9
 TILE_SIZE = 2_000
 
 _BUCKET = ["table_no", "code"]
+_ENTRY = ["requested_symbol", "table_no"]
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def comovement_groups(
     crowded = HotKeys.find(entries, _BUCKET, tile_size, profiles.count)
 
     # Tiles are first compared only within themselves, which already connects a crowd of near copies.
-    tiles = crowded.dealt(entries, "requested_symbol, table_no", "tile").selectExpr("*", "tile AS partner_tile")
+    tiles = crowded.dealt(entries, _ENTRY, "tile").selectExpr("*", "tile AS partner_tile")
     groups = connected_groups(_spanning_links(tiles.groupBy(*_BUCKET, "tile"), threshold))
     if crowded:
         _, entries = crowded.split(_bucket_entries(coded.join(_by_ticker(groups), "requested_symbol", "left")))
@@ -102,7 +102,7 @@ def comovement_groups(
     members = profiles.rows.join(_by_ticker(groups), "requested_symbol", "left").selectExpr(
         "requested_symbol", "coalesce(root, requested_symbol) AS group_symbol"
     )
-    sizes = members.groupBy("group_symbol").agg(*exprs("count(*) AS group_size"))
+    sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     large_groups = HotKeys.find(members, ["group_symbol"], row_count=profiles.count)
     return large_groups.join(members, sizes, "requested_symbol").select(*members.columns, "group_size")
 
@@ -118,7 +118,7 @@ def _bucket_entries(coded: DataFrame) -> DataFrame:
 def _mark_largest_group(entries: DataFrame, crowded: HotKeys) -> DataFrame:
     """Mark as ``linked`` the entries of the largest group known so far in each bucket."""
     largest = entries.where("root IS NOT NULL").groupBy(*_BUCKET, "root").count()
-    largest = largest.groupBy(*_BUCKET).agg(*exprs("max(struct(count, root)).root AS largest"))
+    largest = largest.groupBy(*_BUCKET).agg(F.max(F.struct("count", "root")).root.alias("largest"))
     marked = crowded.join(entries, largest, "requested_symbol", "left")
     return marked.selectExpr("*", "(root = largest) IS TRUE AS linked")
 
@@ -132,27 +132,25 @@ def _tile_pairs(entries: DataFrame, tile_size: int) -> GroupedData:
     tile_counts, crowded_count = checkpoint_counted(
         entries.groupBy(*_BUCKET)
         .agg(
-            *exprs(
-                f"ceil(count_if(NOT linked) / {tile_size:d}) AS open_tiles",
-                f"ceil(count_if(linked) / {tile_size:d}) AS linked_tiles",
-            )
+            F.ceil(F.count_if(~F.col("linked")) / tile_size).alias("open_tiles"),
+            F.ceil(F.count_if("linked") / tile_size).alias("linked_tiles"),
         )
         .where("open_tiles > 1 OR linked_tiles > 0")
     )
-    sized = entries.join(broadcast_if_few(tile_counts, crowded_count), _BUCKET, "left")
-    draw = "xxhash64(requested_symbol, table_no)"
     return (
-        sized.fillna({"open_tiles": 1, "linked_tiles": 0})
+        entries.join(broadcast_if_few(tile_counts, crowded_count), _BUCKET, "left")
+        .fillna({"open_tiles": 1, "linked_tiles": 0})
         .where("open_tiles > 0")
+        .withColumn("draw", F.xxhash64(*_ENTRY))
         .selectExpr(
             *_BUCKET,
             "requested_symbol",
             "profile",
             "codes",
-            f"IF(linked, open_tiles + pmod({draw}, linked_tiles), pmod({draw}, open_tiles)) AS tile",
+            "IF(linked, open_tiles + pmod(draw, linked_tiles), pmod(draw, open_tiles)) AS tile",
             "explode(sequence(0, open_tiles + IF(linked, 0, linked_tiles) - 1)) AS partner_tile",
         )
-        .groupBy(*exprs(*_BUCKET, "least(tile, partner_tile)", "greatest(tile, partner_tile)"))
+        .groupBy(*_BUCKET, F.least("tile", "partner_tile"), F.greatest("tile", "partner_tile"))
     )
 
 

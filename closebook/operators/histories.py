@@ -8,34 +8,40 @@ from pyspark.sql import functions as F
 
 from closebook.functions.arrays import count_at_most
 from closebook.functions.columns import ColumnOrName
+from closebook.functions.prices import relative_change
 from closebook.operators.bars import packed_weeks, traded_days
 
 
 def price_histories(prices: DataFrame) -> DataFrame:
     """One row per ticker.
 
-    ``days`` and ``closes`` hold its bars in date order; ``week_days`` and ``week_closes`` hold only
-    the last bar of each week.
+    ``days`` and ``closes`` hold its bars in date order. ``week_days`` and ``week_closes`` hold only
+    the last bar of each week, and ``week_returns`` its change since the week before.
     """
+
+    def weekly_return(close: Column, week: Column) -> Column:
+        return relative_change(F.get("week_closes", week - 1), close)
+
     return (
         packed_weeks(prices)
         .repartition("requested_symbol")
-        .withColumns({"days": traded_days(), "closes": F.array_compact("closes")})
+        .withColumn("days", traded_days())
         .groupBy("requested_symbol")
         .agg(F.sort_array(F.collect_list(F.struct("week_end", "week_close", "days", "closes"))).alias("weeks"))
         .selectExpr(
             "requested_symbol",
-            "flatten(weeks.days) AS days",
-            "flatten(weeks.closes) AS closes",
+            "array_compact(flatten(weeks.days)) AS days",
+            "array_compact(flatten(weeks.closes)) AS closes",
             "weeks.week_end AS week_days",
             "weeks.week_close AS week_closes",
         )
+        .withColumn("week_returns", F.transform("week_closes", weekly_return))
     )
 
 
-def first_bar_from(day: ColumnOrName, days: str = "days") -> Column:
+def first_bar_from(day: ColumnOrName) -> Column:
     """The index in a history of the first bar on or after ``day``."""
-    return count_at_most(days, F.date_sub(day, 1))
+    return count_at_most("days", F.date_sub(day, 1))
 
 
 def last_bar_until(day: ColumnOrName) -> Column:
@@ -54,3 +60,8 @@ def close_at(bar: ColumnOrName) -> Column:
 
 def day_at(bar: ColumnOrName) -> Column:
     return F.get("days", bar)
+
+
+def week_of(bar: ColumnOrName) -> Column:
+    """The index among a history's weeks of the week that holds a bar."""
+    return count_at_most("week_days", F.date_sub(day_at(bar), 1))

@@ -8,12 +8,12 @@ nearly everyone holds bring no candidates together. Identical lists are searched
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
-from closebook.distributed.ordering import running_totals
+from closebook.distributed.ordering import numbered
 from closebook.distributed.skew import GROUP_LIMIT, HotKeys
-from closebook.functions.sql import exprs
 
 # Wherever many rows meet many, one side is cut into parts of about this size.
 PART_SIZE = 1_000
@@ -31,7 +31,7 @@ def overlapping_portfolios(
     originals = lists.where("portfolio_id = original").select("portfolio_id", "length", "parity")
     entries = long_lists.join(listed, originals, "requested_symbol")
     entries = popular.join(entries, listed.groupBy("requested_symbol").count(), "portfolio_id")
-    ranked = running_totals(entries, ["portfolio_id"], ["count", "requested_symbol"], place="1")
+    ranked = numbered(entries, ["portfolio_id"], ["count", "requested_symbol"], "place")
 
     shared = (
         long_lists.join(listed, _candidates(ranked, min_overlap), "requested_symbol")
@@ -41,16 +41,16 @@ def overlapping_portfolios(
     )
     similar = shared.selectExpr(
         "portfolio_id AS original", "partner", "count AS shared_tickers", "both_lengths - count AS all_tickers"
-    ).where(f"shared_tickers >= {_at_least(min_overlap, 'all_tickers')}")
+    ).where(F.col("shared_tickers") >= _at_least(min_overlap, F.col("all_tickers")))
     identical = lists.where("portfolio_id = original AND copies > 1").selectExpr(
         "original", "original AS partner", "length AS shared_tickers", "length AS all_tickers"
     )
     return _portfolio_pairs(similar.unionByName(identical), lists)
 
 
-def _at_least(share: Fraction, count: str) -> str:
+def _at_least(share: Fraction, count: Column) -> Column:
     """``share`` of ``count``, rounded up, in whole numbers throughout."""
-    return f"(({share.numerator} * ({count}) + {share.denominator - 1}) DIV {share.denominator})"
+    return F.call_function("div", count * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
 def _lists_with_originals(listed: DataFrame, group_limit: int) -> DataFrame:
@@ -61,37 +61,39 @@ def _lists_with_originals(listed: DataFrame, group_limit: int) -> DataFrame:
     """
     lists, list_count = checkpoint_counted(
         listed.groupBy("portfolio_id").agg(
-            *exprs(
-                "count(*) AS length",
-                "bit_xor(xxhash64(requested_symbol)) AS first_print",
-                "bit_xor(xxhash64(1, requested_symbol)) AS second_print",
-                "bit_xor(1L << (hash(requested_symbol) & 63)) AS parity",
-            )
+            F.count("*").alias("length"),
+            F.expr("bit_xor(xxhash64(requested_symbol)) AS first_print"),
+            F.expr("bit_xor(xxhash64(1, requested_symbol)) AS second_print"),
+            F.expr("bit_xor(1L << (hash(requested_symbol) & 63)) AS parity"),
         )
     )
     fingerprint = ["length", "first_print", "second_print"]
-    originals = lists.groupBy(*fingerprint).agg(*exprs("min(portfolio_id) AS original", "count(*) AS copies"))
+    originals = lists.groupBy(*fingerprint).agg(F.min("portfolio_id").alias("original"), F.count("*").alias("copies"))
     return checkpoint(HotKeys.find(lists, fingerprint, group_limit, list_count).join(lists, originals, "portfolio_id"))
 
 
 def _candidates(ranked: DataFrame, min_overlap: Fraction) -> DataFrame:
     """The pairs of a list and a longer ``partner`` that no cheap bound rules out."""
+
+    def prefixes(shared_part: Fraction) -> DataFrame:
+        """The first entries of each list, one of which any list that shares this part of it must have."""
+        can_be_first_shared = F.expr("length - place + 1") >= _at_least(shared_part, F.col("length"))
+        entries = ranked.where("count > 1").where(can_be_first_shared)
+        return entries.withColumn("parts", F.ceil(F.col("count") / PART_SIZE))
+
     of_both = min_overlap / (1 + min_overlap)
-    parts = f"ceil(count / {PART_SIZE})"
-    shorter = ranked.where(f"count > 1 AND place <= length - {_at_least(2 * of_both, 'length')} + 1").selectExpr(
-        "*", f"pmod(xxhash64(portfolio_id), {parts}) AS part"
-    )
-    longer = ranked.where(f"count > 1 AND place <= length - {_at_least(min_overlap, 'length')} + 1").selectExpr(
+    shorter = prefixes(2 * of_both).selectExpr("*", "pmod(xxhash64(portfolio_id), parts) AS part")
+    longer = prefixes(min_overlap).selectExpr(
         "requested_symbol",
         "struct(portfolio_id, length, place, parity) AS other",
-        f"explode(sequence(0, {parts} - 1)) AS part",
+        "explode(sequence(0, parts - 1)) AS part",
     )
-    needed = _at_least(of_both, "length + other.length")
+    needed = _at_least(of_both, F.expr("length + other.length"))
     return (
         shorter.join(longer, ["requested_symbol", "part"])
         .where("(length, portfolio_id) < (other.length, other.portfolio_id)")
-        .where(f"least(length - place, other.length - other.place) + 1 >= {needed}")
-        .where(f"bit_count(parity ^ other.parity) <= length + other.length - 2 * {needed}")
+        .where(F.expr("least(length - place, other.length - other.place) + 1") >= needed)
+        .where(F.expr("length + other.length - bit_count(parity ^ other.parity)") >= 2 * needed)
         .selectExpr("portfolio_id", "other.portfolio_id AS partner", "length + other.length AS both_lengths")
         .distinct()
     )
@@ -99,9 +101,8 @@ def _candidates(ranked: DataFrame, min_overlap: Fraction) -> DataFrame:
 
 def _portfolio_pairs(matches: DataFrame, lists: DataFrame) -> DataFrame:
     """Spell out matches between distinct lists for all portfolios that have them, part by part."""
-    holders = lists.groupBy(*exprs("original", f"pmod(xxhash64(portfolio_id), ceil(copies / {PART_SIZE})) AS part")).agg(
-        *exprs("collect_list(portfolio_id) AS holders")
-    )
+    part = F.pmod(F.xxhash64("portfolio_id"), F.ceil(F.col("copies") / PART_SIZE))
+    holders = lists.groupBy("original", part.alias("part")).agg(F.collect_list("portfolio_id").alias("holders"))
     partners = holders.selectExpr("original AS partner", "part AS partner_part", "holders AS partner_holders")
     return (
         matches.join(holders, "original")

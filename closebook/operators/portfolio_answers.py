@@ -1,0 +1,77 @@
+"""The report's four answers for every portfolio, over its own tickers and period.
+
+Each position brings its own *candidate* for three of the answers, a struct that sorts first if it is
+the answer. The candidates travel with it through the purchase, so one aggregate yields all four.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from closebook.defaults import FIRST_HALF, GROWTH_MONTHS
+from closebook.functions.columns import record
+from closebook.functions.dates import Period, monday_of
+from closebook.functions.prices import monthly_growth, relative_change
+from closebook.operators import totals
+from closebook.operators.answers import GAIN, GROWTH, METRICS, PORTFOLIO, WEEKLY_DROP
+from closebook.operators.book import PortfolioBook, as_positions
+from closebook.operators.histories import close_at, day_at, first_bar_from, last_bar_until, week_of
+from closebook.operators.portfolios import for_every_portfolio
+
+_TICKER_METRICS = (GAIN, GROWTH, WEEKLY_DROP)
+
+
+def portfolio_answers(book: PortfolioBook, period: Period = FIRST_HALF, months: int = GROWTH_MONTHS) -> DataFrame:
+    """One row per portfolio and metric, unrounded. Only the portfolio's value is there without a candidate."""
+    members = book.priced_members(book.terms())
+    candidates = _with_worst_week(_with_growth(_with_gain(members), period, months))
+    winners = (
+        book.buy(as_positions(candidates, *_TICKER_METRICS))
+        .groupBy("portfolio_id")
+        .agg(totals.end_value(), *(F.min(metric).alias(metric) for metric in _TICKER_METRICS))
+    )
+    nothing, end_value = F.lit(None), F.zeroifnull("end_value").cast("double")
+    value = record(standing=nothing, symbol=nothing, value=end_value, start_date=nothing, end_date=nothing)
+    return (
+        for_every_portfolio(book, winners)
+        .withColumn(PORTFOLIO, value)
+        .unpivot("portfolio_id", list(METRICS), "metric", "answer")
+        .where("answer IS NOT NULL")
+        .select("portfolio_id", "metric", "answer.*")
+        .drop("standing")
+    )
+
+
+def _candidate(standing: Column, value: Column, start_date: Column, end_date: Column) -> Column:
+    return record(standing=standing, symbol="requested_symbol", value=value, start_date=start_date, end_date=end_date)
+
+
+def _with_gain(members: DataFrame) -> DataFrame:
+    gain = relative_change(close_at("first_bar"), close_at("last_bar"))
+    return members.withColumn(GAIN, _candidate(-gain, gain, day_at("first_bar"), day_at("last_bar")))
+
+
+def _with_growth(members: DataFrame, period: Period, months: int) -> DataFrame:
+    """Growth counts the bars that lie both in ``period`` and in the portfolio's own."""
+    shared_bars = {
+        "opening": F.greatest("first_bar", first_bar_from(F.lit(period.start))),
+        "closing": F.least("last_bar", last_bar_until(F.lit(period.end))),
+    }
+    growth = monthly_growth(close_at("closing") / close_at("opening"), months)
+    candidate = _candidate(-growth, growth, day_at("opening"), day_at("closing"))
+    return members.withColumns(shared_bars).withColumn(GROWTH, F.when(F.expr("opening <= closing"), candidate))
+
+
+def _with_worst_week(members: DataFrame) -> DataFrame:
+    """The period may cut its last week short, so that week closes with the period's last bar."""
+    whole_weeks = F.expr("slice(week_returns, first_week + 2, last_week - first_week - 1)")
+    last_week = relative_change(F.expr("week_closes[last_week - 1]"), close_at("last_bar"))
+    returns = F.when(F.expr("first_week < last_week"), F.array_append(whole_weeks, last_week))
+
+    worst = F.array_min("returns")
+    worst_week = F.col("first_week") + F.array_position("returns", worst).cast("int")
+    week_end = F.least(F.get("week_days", worst_week), day_at("last_bar"))
+    return (
+        members.withColumns({"first_week": week_of("first_bar"), "last_week": week_of("last_bar")})
+        .withColumn("returns", returns)
+        .withColumn(WEEKLY_DROP, F.when(worst.isNotNull(), _candidate(worst, worst, monday_of(week_end), week_end)))
+    )

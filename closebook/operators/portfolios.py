@@ -1,83 +1,61 @@
 """What every portfolio buys at the start of its period and what that is worth at the end."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebook.defaults import BENCHMARK, FIRST_HALF, GROWTH_MONTHS
+from closebook.defaults import BENCHMARK
 from closebook.distributed.ordering import top_per_group
-from closebook.functions.dates import Period, date_literal, monday_of
-from closebook.functions.prices import money, monthly_growth, relative_change, share_price
-from closebook.functions.sql import count_at_most, exprs, let, text_literal
-from closebook.operators import allocation as purchases
-from closebook.operators import answers
-from closebook.operators.bars import price_histories
-from closebook.operators.book import PortfolioBook, first_bar_from, last_bar_until
+from closebook.functions.columns import named
+from closebook.functions.prices import money, money_sum, relative_change, share_price, times_affordable
+from closebook.operators import totals
+from closebook.operators.book import PortfolioBook, as_positions
+from closebook.operators.histories import close_at, price_histories, with_period_bars
 
 
 def base_allocations(book: PortfolioBook) -> DataFrame:
     """The whole shares each position's own allocation buys, and what they leave of it."""
-    return book.positions(book.funded_terms()).selectExpr(
-        "portfolio_id",
-        "requested_symbol",
-        "start_close",
-        f"{purchases.BASE_SHARES} AS base_shares",
-        f"{money(f'{purchases.BASE_SHARES} * start_close')} AS spent",
-        "allocation % start_close AS leftover",
+    leftover = F.expr("allocation % start_close")
+    purchase = named(
+        base_shares=times_affordable("allocation", "start_close"),
+        spent=money(F.col("allocation") - leftover),
+        leftover=leftover,
     )
+    positions = as_positions(book.priced_members(book.funded_terms()))
+    return positions.select("portfolio_id", "requested_symbol", "start_close", *purchase)
 
 
 def leftover_pools(book: PortfolioBook) -> DataFrame:
     """The cash that whole shares leave idle in each portfolio, before any of it is reinvested."""
-    pools = (
-        base_allocations(book)
-        .groupBy("portfolio_id")
-        .agg(
-            *exprs(
-                "count(*) AS positions",
-                f"{money('sum(spent)')} AS base_invested",
-                f"{money('sum(leftover)')} AS pooled_cash",
-            )
-        )
-    )
-    return _for_every_portfolio(book, pools).fillna(0)
+    amounts = named(base_invested=money_sum("spent"), pooled_cash=money_sum("leftover"))
+    pools = base_allocations(book).groupBy("portfolio_id").agg(totals.positions(), *amounts)
+    return for_every_portfolio(book, pools).fillna(0)
 
 
 def leftover_purchases(book: PortfolioBook, leftover_strategy: str | None = None) -> DataFrame:
     """Each position's shares from its allocation and from the pooled leftovers."""
-    return book.holdings(leftover_strategy=leftover_strategy).selectExpr(
-        "portfolio_id",
-        "requested_symbol",
-        "start_close",
-        f"{purchases.BASE_SHARES} AS base_shares",
-        f"{purchases.EXTRA_SHARES} AS extra_shares",
-        "cash_remaining",
+    return book.holdings(leftover_strategy=leftover_strategy).select(
+        "portfolio_id", "requested_symbol", "start_close", "base_shares", "extra_shares", "cash_remaining"
     )
 
 
 def summaries(book: PortfolioBook) -> DataFrame:
     """One row per portfolio: what it invested, kept and ended with, and what its leftovers bought."""
-    totals = (
-        book.holdings()
-        .groupBy("portfolio_id")
-        .agg(
-            *exprs(
-                "count(*) AS positions",
-                f"{purchases.TOTAL_SHARES} AS total_shares",
-                f"{purchases.TOTAL_INVESTED} AS total_invested",
-                f"{purchases.CASH_REMAINING} AS cash_remaining",
-                f"{purchases.END_VALUE} AS end_value",
-                f"{purchases.EXTRA_SHARE_BUYS} AS extra_share_buys",
-            )
-        )
-    )
-    return _for_every_portfolio(book, totals).fillna(0).fillna("none")
+    figures = [
+        totals.positions(),
+        totals.total_shares(),
+        totals.total_invested(),
+        totals.cash_remaining(),
+        totals.end_value(),
+        totals.extra_share_buys(),
+    ]
+    return for_every_portfolio(book, book.holdings().groupBy("portfolio_id").agg(*figures)).fillna(0).fillna("none")
 
 
 def top_contributors(book: PortfolioBook, places: int = 3) -> DataFrame:
     """The holdings that moved each portfolio's value most, up or down."""
-    profits = book.holdings().selectExpr("*", f"{money('shares * (end_close - start_close)')} AS profit")
-    return top_per_group(profits, "portfolio_id", "abs(profit) DESC, requested_symbol", places).selectExpr(
-        "portfolio_id", "place", "requested_symbol", "shares", "profit"
-    )
+    profits = book.holdings().withColumn("profit", money(F.expr("shares * (end_close - start_close)")))
+    largest = top_per_group(profits, ["portfolio_id"], [F.abs("profit").desc(), "requested_symbol"], places)
+    return largest.select("portfolio_id", "place", "requested_symbol", "shares", "profit")
 
 
 def ticker_exposures(book: PortfolioBook) -> DataFrame:
@@ -87,101 +65,35 @@ def ticker_exposures(book: PortfolioBook) -> DataFrame:
         .where("shares > 0")
         .groupBy("requested_symbol")
         .agg(
-            *exprs(
-                "count(*) AS portfolio_count",
-                f"{purchases.TOTAL_SHARES} AS total_shares",
-                f"{purchases.TOTAL_INVESTED} AS total_invested",
-                f"{purchases.END_VALUE} AS end_value",
-                "min(struct(-shares, portfolio_id)).portfolio_id AS largest_holder",
-            )
+            F.count("*").alias("portfolio_count"),
+            totals.total_shares(),
+            totals.total_invested(),
+            totals.end_value(),
+            F.expr("min(struct(-shares, portfolio_id)).portfolio_id AS largest_holder"),
         )
     )
 
 
 def against_benchmark(book: PortfolioBook, benchmark: str = BENCHMARK) -> DataFrame:
     """Each portfolio's return, cash included, beside the benchmark's over the same period."""
-    fund = price_histories(book.prices.where(f"requested_symbol = {text_literal(benchmark)}"))
-    fund_return = relative_change(*(f"double({share_price(f'closes[{bar}]')})" for bar in ("first_bar", "last_bar")))
-    return (
+    fund = price_histories(book.prices.where(F.col("requested_symbol") == benchmark))
+    fund_prices = (share_price(close_at(bar)).cast("double") for bar in ("first_bar", "last_bar"))
+    wealth = (
         book.holdings("start_date", "end_date")
-        .groupBy("portfolio_id", "start_date", "end_date")
-        .agg(
-            *exprs(
-                f"{money('sum(allocation)')} AS capital",
-                f"{purchases.END_WEALTH} AS end_wealth",
-            )
-        )
-        .withColumn("fund", fund.selectExpr("struct(days, closes)").scalar())
-        .selectExpr("*", "fund.*")
-        .selectExpr("*", f"{first_bar_from('start_date')} AS first_bar", f"{last_bar_until('end_date')} AS last_bar")
-        .selectExpr(
-            "portfolio_id",
-            "capital",
-            "end_wealth",
-            "double(end_wealth - capital) / double(capital) AS portfolio_return",
-            f"IF(first_bar <= last_bar, {fund_return}, NULL) AS benchmark_return",
-        )
+        .groupBy("portfolio_id", "start_date", "end_date", "capital")
+        .agg(totals.end_wealth())
+        .withColumn("fund", fund.select(F.struct("days", "closes")).scalar())
+        .select("*", "fund.*")
     )
-
-
-def portfolio_answers(book: PortfolioBook, period: Period = FIRST_HALF, months: int = GROWTH_MONTHS) -> DataFrame:
-    """The report's four answers for every portfolio, over its own tickers and period, unrounded.
-
-    Each position brings its own candidate for three of the answers, and the candidates travel with
-    it through the purchase, so one aggregate per portfolio yields all four.
-    """
-    gain = _candidate(relative_change("closes[first_bar]", "closes[last_bar]"), "days[first_bar]", "days[last_bar]")
-    candidates = {
-        answers.GAIN: gain,
-        answers.GROWTH: _growth_candidate(period, months),
-        answers.WEEKLY_DROP: _weekly_drop_candidate(),
-    }
-    positions = book.positions(book.terms(), *(f"{candidate} AS {metric}" for metric, candidate in candidates.items()))
-    winners = (
-        book.buy(positions)
-        .groupBy("portfolio_id")
-        .agg(*exprs(f"{purchases.END_VALUE} AS end_value", *(f"min({metric}) AS {metric}" for metric in candidates)))
+    return with_period_bars(wealth).select(
+        "portfolio_id",
+        "capital",
+        "end_wealth",
+        F.expr("double(end_wealth - capital) / double(capital) AS portfolio_return"),
+        F.when(F.expr("first_bar <= last_bar"), relative_change(*fund_prices)).alias("benchmark_return"),
     )
-    rows = [
-        f"'{answers.PORTFOLIO}', NULL, double(coalesce(end_value, 0)), NULL, NULL",
-        *(f"'{name}', {name}.symbol, {name}.value, {name}.start_date, {name}.end_date" for name in candidates),
-    ]
-    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (metric, symbol, value, start_date, end_date)"
-    return _for_every_portfolio(book, winners).selectExpr("portfolio_id", stacked).where("value IS NOT NULL")
 
 
-def _for_every_portfolio(book: PortfolioBook, per_portfolio: DataFrame) -> DataFrame:
+def for_every_portfolio(book: PortfolioBook, per_portfolio: DataFrame) -> DataFrame:
+    """The rows, and a row of nulls for each portfolio that has none."""
     return book.portfolios.select("portfolio_id").join(per_portfolio, "portfolio_id", "left")
-
-
-def _candidate(value: str, start_date: str, end_date: str, highest_wins: bool = True) -> str:
-    """A struct that sorts first when it is the answer."""
-    return f"""named_struct(
-        'standing', {"-" if highest_wins else ""}{value}, 'symbol', requested_symbol,
-        'start_date', {start_date}, 'end_date', {end_date}, 'value', {value})"""
-
-
-def _growth_candidate(period: Period, months: int) -> str:
-    bars = f"""named_struct(
-        'opening', greatest(first_bar, {first_bar_from(date_literal(period.start))}),
-        'closing', least(last_bar, {last_bar_until(date_literal(period.end))}))"""
-    growth = monthly_growth("closes[bar.opening]", "closes[bar.closing]", months)
-    candidate = _candidate(growth, "days[bar.opening]", "days[bar.closing]")
-    return let("bar", bars, f"IF(bar.opening <= bar.closing, {candidate}, NULL)")
-
-
-def _weekly_drop_candidate() -> str:
-    """The period may cut its last week short, so that week closes with the period's last bar."""
-    weeks = f"""named_struct(
-        'opening', {count_at_most("week_days", "date_sub(days[first_bar], 1)")},
-        'closing', {count_at_most("week_days", "date_sub(days[last_bar], 1)")})"""
-    day = "IF(week = weeks.closing, days[last_bar], week_days[week])"
-    close = "IF(week = weeks.closing, closes[last_bar], week_closes[week])"
-    returns = f"""transform(
-        sequence(weeks.opening + 1, weeks.closing), week -> {relative_change("week_closes[week - 1]", close)})"""
-    worst = let(
-        "week",
-        "weeks.opening + int(array_position(returns, array_min(returns)))",
-        _candidate("returns[week - weeks.opening - 1]", monday_of(day), day, highest_wins=False),
-    )
-    return let("weeks", weeks, f"IF(weeks.opening < weeks.closing, {let('returns', returns, worst)}, NULL)")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from closebook.defaults import REPORT_YEAR
 from closebook.distributed.checkpoints import checkpoint_counted
 from closebook.functions import vectors
-from closebook.functions.dates import Period, date_literal
+from closebook.functions.columns import named
+from closebook.functions.dates import Period
 from closebook.functions.prices import clipped
-from closebook.functions.sql import exprs
-from closebook.operators.bars import daily_bars, with_previous_bar
+from closebook.operators.bars import daily_moves
 from closebook.operators.calendar import TradingCalendar
 
 
@@ -37,7 +37,7 @@ class ReturnProfiles:
             yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
         cells = self.rows.select("profile").mapInArrow(partition_total, "cell bigint, value double")
-        summed = cells.groupBy("cell").agg(*exprs("sum(value) AS value")).toArrow().sort_by("cell")
+        summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
         return summed["value"].to_numpy().reshape(shape)
 
 
@@ -56,24 +56,15 @@ def return_profiles(
     def unit_vector(entries: pa.Array) -> pa.Array:
         return vectors.unit_vectors(entries, width)
 
-    returns = (
-        with_previous_bar(daily_bars(prices.where(f"trade_date <= {date_literal(period.end)}")))
-        .where(f"previous_close IS NOT NULL AND {calendar.is_open('trade_date')}")
-        .selectExpr(
-            "requested_symbol",
-            f"{calendar.last_session('trade_date')} - 1 AS slot",
-            f"{clipped('close_price / previous_close - 1')} AS value",
-        )
-    )
-    varies = f"min(value) < max(value) OR (count(*) < {width} AND max(value) != 0)"
+    entry = named(slot=calendar.last_session("trade_date") - 1, value=clipped(F.expr("close_price / previous_close - 1")))
+    return_count = F.count("*")
+    varies = (F.min("value") < F.max("value")) | ((return_count < width) & (F.max("value") != 0))
     profiles = (
-        returns.groupBy("requested_symbol")
-        .agg(
-            *exprs(
-                "collect_list(struct(slot, value)) AS entries",
-                f"count(*) >= {min_returns:d} AND ({varies}) AS eligible",
-            )
-        )
+        daily_moves(prices.where(F.col("trade_date") <= period.end))
+        .where(calendar.is_open("trade_date"))
+        .select("requested_symbol", *entry)
+        .groupBy("requested_symbol")
+        .agg(*named(entries=F.collect_list(F.struct("slot", "value")), eligible=(return_count >= min_returns) & varies))
         .where("eligible")
         .select("requested_symbol", unit_vector("entries").alias("profile"))
     )

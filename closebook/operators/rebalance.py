@@ -2,17 +2,23 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint, checkpoint_measured
-from closebook.functions.prices import MONEY, money, share_price
+from closebook.functions.arrays import computed_once
+from closebook.functions.columns import named, record
+from closebook.functions.prices import MONEY, money, money_total, share_price
 from closebook.functions.shares import whole_share_purchase
-from closebook.functions.sql import exprs, let
-from closebook.operators import allocation as purchases
-from closebook.operators.book import PortfolioBook, first_bar_from, last_bar_until
+from closebook.operators import totals
+from closebook.operators.allocation import buy_across_tasks, lots_in_buying_order
+from closebook.operators.book import PortfolioBook
+from closebook.operators.histories import close_at, day_at, first_bar_from
 
-_LEDGER = f"""ARRAY<STRUCT<
-    quarter_start: DATE, positions: BIGINT, capital: {MONEY}, cash_remaining: {MONEY}, end_wealth: {MONEY}>>"""
+MONTHS_PER_QUARTER = 3
+
+_LEDGER = f"""array<struct<
+    quarter_start: date, positions: bigint, capital: {MONEY}, cash_remaining: {MONEY}, end_wealth: {MONEY}>>"""
 
 
 def quarterly_rebalance(book: PortfolioBook) -> DataFrame:
@@ -21,85 +27,79 @@ def quarterly_rebalance(book: PortfolioBook) -> DataFrame:
     if not book.long_lists:
         return _carry_in_one_task(positions)
     short, long = book.long_lists.split(checkpoint(positions))
-    return reduce(DataFrame.unionByName, _carry_across_tasks(book, long), _carry_in_one_task(short))
+    return reduce(DataFrame.unionByName, _carry_across_tasks(long), _carry_in_one_task(short))
 
 
 def _quarter_positions(book: PortfolioBook) -> DataFrame:
     """Each member's first and last close within each quarter's part of its portfolio's period."""
-    first_quarter = "trunc(days[first_bar], 'quarter')"
-    later_quarters = f"int(months_between(trunc(days[last_bar], 'quarter'), {first_quarter})) DIV 3"
-    piece = f"""named_struct(
-        'quarter_start', quarter,
-        'opening', greatest(first_bar, {first_bar_from("quarter")}),
-        'closing', least(last_bar, {last_bar_until("date_sub(add_months(quarter, 3), 1)")}))"""
-    pieces = f"""filter(
-        transform(
-            transform(sequence(0, int({later_quarters})), n -> add_months({first_quarter}, 3 * n)),
-            quarter -> {piece}),
-        piece -> piece.opening <= piece.closing)"""
-    closes = f"""transform({pieces}, piece -> named_struct(
-        'quarter_start', piece.quarter_start,
-        'start_close', {share_price("closes[piece.opening]")},
-        'end_close', {share_price("closes[piece.closing]")}))"""
-    return book.priced_members(book.funded_terms()).selectExpr(
-        "portfolio_id", "requested_symbol", "allocation", "dearest_first", f"inline({closes})"
+
+    def bars_within(quarter: Column) -> Column:
+        return record(
+            quarter_start=quarter,
+            opening=F.greatest("first_bar", first_bar_from(quarter)),
+            closing=F.least("last_bar", first_bar_from(F.add_months(quarter, MONTHS_PER_QUARTER)) - 1),
+        )
+
+    def priced(piece: Column) -> Column:
+        opening, closing = close_at(piece.opening), close_at(piece.closing)
+        return record(quarter_start=piece.quarter_start, opening_close=opening, closing_close=closing)
+
+    first_quarter, last_quarter = (F.trunc(day_at(bar), "quarter") for bar in ("first_bar", "last_bar"))
+    quarters = F.sequence(first_quarter, last_quarter, F.make_ym_interval(months=F.lit(MONTHS_PER_QUARTER)))
+    pieces = F.filter(F.transform(quarters, bars_within), lambda piece: piece.opening <= piece.closing)
+    prices = named(start_close=share_price("opening_close"), end_close=share_price("closing_close"))
+    member = ["portfolio_id", "requested_symbol", "allocation", "dearest_first"]
+    return (
+        book.priced_members(book.funded_terms())
+        .select(*member, F.inline(F.transform(pieces, priced)))
+        .select(*member, "quarter_start", *prices)
     )
 
 
 def _carry_in_one_task(positions: DataFrame) -> DataFrame:
     """For short lists: all quarters of a portfolio in one row, folded in date order."""
-    held_value = f"""aggregate(
-        zip_with(purchase.shares, piece.lots, (owned, lot) -> owned * lot.end_close),
-        purchase.cash,
-        (wealth, value) -> {money("wealth + value")})"""
-    entry = f"""named_struct(
-        'quarter_start', piece.quarter_start, 'positions', bigint(size(piece.lots)),
-        'capital', capital, 'cash_remaining', purchase.cash, 'end_wealth', {held_value})"""
-    next_entry = let(
-        "capital",
-        f"coalesce(try_element_at(ledger, -1).end_wealth, {money('allocation * size(piece.lots)')})",
-        let("purchase", whole_share_purchase("piece.lots.start_close", "capital"), entry),
-    )
-    ledger = f"aggregate(pieces, CAST(array() AS {_LEDGER}), (ledger, piece) -> array_append(ledger, {next_entry}))"
-    lot = f"struct({purchases.PRIORITY}, requested_symbol, start_close, end_close)"
+
+    def add_quarter(ledger: Column, piece: Column) -> Column:
+        first_capital = money(F.col("allocation") * F.size(piece.lots))
+        capital = F.coalesce(F.try_element_at(ledger, F.lit(-1)).end_wealth, first_capital)
+        return F.array_append(ledger, computed_once(capital, lambda amount: _ledger_entry(piece, amount)))
+
     return (
         positions.repartition("portfolio_id")
         .groupBy("portfolio_id", "allocation", "quarter_start")
-        .agg(*exprs(f"sort_array(collect_list({lot})) AS lots"))
+        .agg(lots_in_buying_order("start_close", "end_close").alias("lots"))
         .groupBy("portfolio_id", "allocation")
-        .agg(*exprs("sort_array(collect_list(struct(quarter_start, lots))) AS pieces"))
-        .selectExpr("portfolio_id", f"inline({ledger})")
+        .agg(F.sort_array(F.collect_list(F.struct("quarter_start", "lots"))).alias("pieces"))
+        .select("portfolio_id", F.inline(F.aggregate("pieces", F.array().cast(_LEDGER), add_quarter)))
     )
 
 
-def _carry_across_tasks(book: PortfolioBook, positions: DataFrame) -> list[DataFrame]:
+def _ledger_entry(piece: Column, capital: Column) -> Column:
+    lots = piece.lots
+
+    def settled(purchase: Column) -> Column:
+        end_values = F.zip_with(purchase.shares, lots, lambda shares, lot: shares * lot.end_close)
+        return record(
+            quarter_start=piece.quarter_start,
+            positions=F.size(lots).cast("bigint"),
+            capital=capital,
+            cash_remaining=purchase.cash,
+            end_wealth=money(purchase.cash + money_total(end_values)),
+        )
+
+    return computed_once(whole_share_purchase(lots, capital), settled)
+
+
+def _carry_across_tasks(positions: DataFrame) -> list[DataFrame]:
     """For long lists: one distributed purchase per quarter, for all of them together."""
-    positions, found = checkpoint_measured(positions, quarters="collect_set(quarter_start)")
-    entries: list[DataFrame] = []
+    positions, found = checkpoint_measured(positions, quarters=F.collect_set("quarter_start"))
+    entries, carried = [], None
     for quarter in sorted(found["quarters"]):
-        piece = positions.where(positions.quarter_start == quarter)
-        if entries:
-            piece = _funded_by(book, piece, reduce(DataFrame.unionByName, entries))
-        entry = (
-            purchases.buy_across_tasks(piece, ["portfolio_id"])
-            .groupBy("portfolio_id", "quarter_start")
-            .agg(
-                *exprs(
-                    "count(*) AS positions",
-                    f"{money('sum(allocation)')} AS capital",
-                    f"{purchases.CASH_REMAINING} AS cash_remaining",
-                    f"{purchases.END_WEALTH} AS end_wealth",
-                )
-            )
+        holdings = buy_across_tasks(positions.where(F.col("quarter_start") == quarter), ["portfolio_id"], carried)
+        entry = holdings.groupBy("portfolio_id", "quarter_start", "capital").agg(
+            totals.positions(), totals.cash_remaining(), totals.end_wealth()
         )
         entries.append(checkpoint(entry))
+        ledger = reduce(DataFrame.unionByName, entries)
+        carried = ledger.groupBy("portfolio_id").agg(F.max_by("end_wealth", "quarter_start").alias("wealth"))
     return entries
-
-
-def _funded_by(book: PortfolioBook, piece: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Replace the allocations by the wealth so far. Only their sum matters, so one position brings it all."""
-    wealth = ledger.groupBy("portfolio_id").agg(*exprs("max_by(end_wealth, quarter_start) AS wealth"))
-    bearers = piece.groupBy("portfolio_id").agg(*exprs("min(requested_symbol) AS bearer")).join(wealth, "portfolio_id")
-    brought = money("CASE WHEN wealth IS NULL THEN allocation WHEN requested_symbol = bearer THEN wealth ELSE 0 END")
-    funded = book.long_lists.join(piece, bearers, "requested_symbol", "left")
-    return funded.selectExpr("* EXCEPT (allocation, wealth, bearer)", f"{brought} AS allocation")

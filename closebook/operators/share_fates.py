@@ -1,0 +1,83 @@
+"""What becomes of one share bought on a month's first trading day, its *rebalancing day*.
+
+* It is sold on the first later rebalancing day on which its ticker has a bar. Until then the ticker
+  is *halted*, and the share is valued at its last close.
+* After ``silent_months`` whole months without a bar the ticker counts as *delisted*, and the share is
+  paid out at its last close on the next rebalancing day.
+* A split changes the number of shares held. A fraction of a share is paid out with the rest.
+
+None of this depends on who bought the share, so it is worked out once per ticker and month.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from closebook.functions.columns import named, record
+from closebook.functions.prices import monthly_growth, share_price
+from closebook.operators.bars import per_ticker, so_far
+from closebook.operators.calendar import TradingCalendar
+from closebook.operators.growth import month_ends
+from closebook.operators.splits import share_multiple, with_splits
+
+
+def share_fates(
+    prices: DataFrame, notices: DataFrame, calendar: TradingCalendar, months: int, silent_months: int
+) -> DataFrame:
+    """One row per ticker and month in which it can be bought and has two bars in the ``months`` before.
+
+    ``growth`` is its split-adjusted monthly growth over those months. A share bought for ``start_close``
+    leaves in ``exit_month`` for ``exit_value``; ``marks`` has its value at the end of each month until then.
+    """
+    bought, base, latest = F.col("entry.opening"), F.col("entry.base"), F.col("entry.latest")
+
+    def value_at(quote: Column) -> Column:
+        return share_price(quote.close).cast("double") * share_multiple(bought.day, quote.day)
+
+    growth = monthly_growth(latest.close * share_multiple(base.day, latest.day) / base.close, months)
+    marks = F.transform("quotes", lambda quote: F.array_repeat(value_at(quote.closing), quote.months_standing))
+    spells = _holding_spells(_traded_months(prices, calendar, months), silent_months)
+    fate = named(
+        month_no="bought_in",
+        start_close=share_price(bought.close),
+        growth=growth,
+        exit_month="way_out.month_no",
+        exit_value=value_at(F.col("way_out.quote")),
+        delisted="way_out.delisted",
+        marks=F.flatten(marks),
+    )
+    with_lookback = spells.where(F.isnotnull("bought_in") & (base.day < latest.day))
+    return with_splits(with_lookback, notices).select("requested_symbol", *fate)
+
+
+def _traded_months(prices: DataFrame, calendar: TradingCalendar, months: int) -> DataFrame:
+    """Each month's ``opening`` and ``closing`` quote, the ends of its lookback, and the ``following`` month."""
+    by_month = per_ticker("month_no")
+    lookback = by_month.rangeBetween(-months, -1)
+    own = named(
+        opening=record(day="start_date", close="start_close"),
+        closing=record(day="end_date", close="end_close"),
+        tradable=F.col("start_date") == calendar.date_of(calendar.next_session("month_start")),
+    )
+    neighbours = {
+        "base": F.first("opening").over(lookback),
+        "latest": F.last("closing").over(lookback),
+        "following": F.lead(F.struct("month_no", "tradable", "opening")).over(by_month),
+        "bought_in": F.max(F.when(F.col("tradable"), F.col("month_no"))).over(so_far(by_month)),
+    }
+    ends = month_ends(prices.where(calendar.is_open("trade_date")))
+    return ends.select("requested_symbol", "month_no", *own).withColumns(neighbours)
+
+
+def _holding_spells(traded_months: DataFrame, silent_months: int) -> DataFrame:
+    """A spell is a month in which the ticker can be bought and the months up to the next such one."""
+    month, following = F.col("month_no"), F.col("following")
+    written_off_in = month + (silent_months + 1)
+    payout = record(month_no=written_off_in, quote="closing", delisted=F.lit(True))
+    sale = record(month_no=following.month_no, quote=following.opening, delisted=F.lit(False))
+    way_out = F.when(following.isNull() | (following.month_no >= written_off_in), payout).when(following.tradable, sale)
+    quote = record(closing="closing", months_standing=F.least(following.month_no, written_off_in) - month)
+    return traded_months.groupBy("requested_symbol", "bought_in").agg(
+        F.min(F.struct("opening", "base", "latest")).alias("entry"),
+        F.min(way_out).alias("way_out"),
+        F.sort_array(F.collect_list(quote)).alias("quotes"),
+    )

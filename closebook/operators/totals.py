@@ -1,0 +1,44 @@
+"""Aggregates over holdings, each under its own name. Without any holding they are zero, or ``none``."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from closebook.functions.columns import record
+from closebook.functions.prices import money, money_sum
+from closebook.functions.text import share_list
+
+
+def positions() -> Column:
+    return F.count("requested_symbol").alias("positions")
+
+
+def total_shares() -> Column:
+    return F.zeroifnull(F.sum("shares")).alias("total_shares")
+
+
+def extra_shares() -> Column:
+    return F.zeroifnull(F.sum("extra_shares")).alias("extra_shares")
+
+
+def total_invested() -> Column:
+    return money_sum(F.expr("shares * start_close")).alias("total_invested")
+
+
+def end_value() -> Column:
+    """What the shares are worth at their last closes. Idle cash is not part of it."""
+    return money_sum(F.expr("shares * end_close")).alias("end_value")
+
+
+def cash_remaining() -> Column:
+    """Only for the holdings of one portfolio, which all carry the same figure."""
+    return money(F.zeroifnull(F.max("cash_remaining"))).alias("cash_remaining")
+
+
+def end_wealth() -> Column:
+    return money(end_value() + cash_remaining()).alias("end_wealth")
+
+
+def extra_share_buys() -> Column:
+    """``TICKER:count;TICKER:count`` for the shares bought from leftovers."""
+    buy = F.when(F.col("extra_shares") > 0, record(requested_symbol="requested_symbol", shares="extra_shares"))
+    return share_list(F.collect_list(buy)).alias("extra_share_buys")

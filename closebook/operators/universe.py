@@ -1,46 +1,47 @@
 """The one equal-weight portfolio that holds every ticker, bought at their first closes."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, DEAREST_FIRST, LEFTOVER_STRATEGIES
 from closebook.distributed.checkpoints import checkpoint_counted
 from closebook.distributed.skew import GROUP_LIMIT
+from closebook.functions.columns import named, record
 from closebook.functions.prices import money, share_price
-from closebook.functions.sql import exprs
-from closebook.operators import allocation as purchases
+from closebook.operators import totals
+from closebook.operators.allocation import buy_across_tasks, buy_in_one_task, check_strategy
 from closebook.operators.growth import span_ends
 
-Scenario = tuple[Decimal | int, str]
+_TERMS_COLUMNS = ["allocation", "leftover_strategy"]
 
-_SCENARIO_KEYS = ["allocation", "leftover_strategy"]
 
+@dataclass(frozen=True)
+class BuyingTerms:
+    """The dollars each ticker gets, and the order in which the cash they leave is offered again."""
 
-def _scenario_rows(scenarios: Sequence[Scenario]) -> str:
-    rows = []
-    for allocation, strategy in scenarios:
-        purchases.check_strategy(strategy)
-        if allocation < 0:
-            raise ValueError(f"An allocation cannot be negative: {allocation}.")
-        rows.append(f"named_struct('allocation', {money(f'{allocation:f}')}, 'leftover_strategy', '{strategy}')")
-    return f"inline(array({', '.join(rows)}))"
+    allocation: Decimal | int = ALLOCATION
+    leftover_strategy: str = CHEAPEST_FIRST
+
+    def __post_init__(self) -> None:
+        check_strategy(self.leftover_strategy)
+        if self.allocation < 0:
+            raise ValueError(f"An allocation cannot be negative: {self.allocation}.")
 
 
 def universe_holdings(
-    ends: DataFrame, ticker_count: int, scenarios: Sequence[Scenario], group_limit: int = GROUP_LIMIT
+    ends: DataFrame, ticker_count: int, scenarios: Sequence[BuyingTerms], group_limit: int = GROUP_LIMIT
 ) -> DataFrame:
-    """The purchase of all ``ticker_count`` tickers of ``ends``, once per allocation and strategy."""
-    positions = ends.selectExpr(
-        "requested_symbol",
-        f"{share_price('start_close')} AS start_close",
-        f"{share_price('end_close')} AS end_close",
-        _scenario_rows(scenarios),
-    ).selectExpr("*", f"leftover_strategy = '{DEAREST_FIRST}' AS dearest_first")
-    buy = purchases.buy_in_one_task if ticker_count <= group_limit else purchases.buy_across_tasks
-    return buy(positions, _SCENARIO_KEYS)
+    """The purchase of all ``ticker_count`` tickers of ``ends``, once for each of the scenarios."""
+    prices = named(start_close=share_price("start_close"), end_close=share_price("end_close"))
+    positions = ends.select("requested_symbol", *prices, _row_for_each(scenarios)).withColumn(
+        "dearest_first", F.col("leftover_strategy") == DEAREST_FIRST
+    )
+    buy = buy_in_one_task if ticker_count <= group_limit else buy_across_tasks
+    return buy(positions, _TERMS_COLUMNS)
 
 
 def universe_positions(
@@ -50,14 +51,15 @@ def universe_positions(
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """One row per ticker: its shares from the allocation and from leftovers, and their value at the end."""
+    terms = BuyingTerms(allocation, leftover_strategy)
     ends, ticker_count = checkpoint_counted(span_ends(prices))
-    return universe_holdings(ends, ticker_count, [(allocation, leftover_strategy)], group_limit).selectExpr(
+    return universe_holdings(ends, ticker_count, [terms], group_limit).select(
         "requested_symbol",
         "start_close",
         "end_close",
-        f"{purchases.BASE_SHARES} AS base_shares",
-        f"{purchases.EXTRA_SHARES} AS extra_shares",
-        f"{money('shares * end_close')} AS end_value",
+        "base_shares",
+        "extra_shares",
+        money(F.expr("shares * end_close")).alias("end_value"),
     )
 
 
@@ -65,19 +67,23 @@ def allocation_sweep(
     prices: DataFrame, allocations: Sequence[int] = (1_000, 10_000, 100_000), group_limit: int = GROUP_LIMIT
 ) -> DataFrame:
     """The portfolio's totals for each allocation under both strategies, from one scan of the prices."""
-    scenarios = list(product(sorted(set(allocations)), LEFTOVER_STRATEGIES))
+    scenarios = [BuyingTerms(each, strategy) for each in sorted(set(allocations)) for strategy in LEFTOVER_STRATEGIES]
     ends, ticker_count = checkpoint_counted(span_ends(prices))
     holdings = universe_holdings(ends, ticker_count, scenarios, group_limit)
     if not ticker_count:
-        empty_handed = prices.sparkSession.sql(f"SELECT {_scenario_rows(scenarios)}")
+        empty_handed = prices.sparkSession.range(1).select(_row_for_each(scenarios))
         holdings = holdings.unionByName(empty_handed, allowMissingColumns=True)
-    totals = holdings.groupBy(*_SCENARIO_KEYS).agg(
-        *exprs(
-            f"{purchases.TOTAL_SHARES} AS total_shares",
-            f"coalesce(sum({purchases.EXTRA_SHARES}), 0) AS extra_shares",
-            f"{purchases.TOTAL_INVESTED} AS total_invested",
-            f"{purchases.CASH_REMAINING} AS cash_remaining",
-            f"{purchases.END_VALUE} AS end_value",
-        )
+    share_counts = totals.total_shares(), totals.extra_shares()
+    return (
+        holdings.groupBy(*_TERMS_COLUMNS)
+        .agg(*share_counts, totals.total_invested(), totals.cash_remaining(), totals.end_value())
+        .withColumn("allocation", F.col("allocation").cast("bigint"))
     )
-    return totals.selectExpr("bigint(allocation) AS allocation", "* EXCEPT (allocation)")
+
+
+def _row_for_each(scenarios: Sequence[BuyingTerms]) -> Column:
+    rows = [
+        record(allocation=money(F.lit(terms.allocation)), leftover_strategy=F.lit(terms.leftover_strategy))
+        for terms in scenarios
+    ]
+    return F.inline(F.array(*rows))

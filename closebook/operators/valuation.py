@@ -1,16 +1,64 @@
 """The value of every portfolio's shares on each trading day of its period, and the risk that shows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from closebook.functions.columns import named
 from closebook.functions.prices import money, share_price
-from closebook.functions.sql import exprs, let
+from closebook.operators.bars import so_far
 from closebook.operators.book import PortfolioBook
 from closebook.operators.calendar import TradingCalendar
 
 # Holdings are expanded to days in bundles of this many, each bundle within one task.
 BUNDLE_SIZE = 256
 
-_BY_SESSION = "PARTITION BY portfolio_id ORDER BY session"
+
+def daily_values(book: PortfolioBook, trading_days: DataFrame) -> DataFrame:
+    """``holdings_value`` at the latest closes of the period, without cash, and how far it is ``below_peak``."""
+    calendar = TradingCalendar.load(trading_days)
+    return _session_values(book, calendar).select(
+        "portfolio_id",
+        calendar.date_of("session").alias("trade_date"),
+        "holdings_value",
+        money(F.expr("peak - holdings_value")).alias("below_peak"),
+    )
+
+
+def values_at_risk(book: PortfolioBook, trading_days: DataFrame, one_day_in: int = 20) -> DataFrame:
+    """The daily loss reached on ``one_day_in`` so many days, and the mean loss over those days."""
+    per_portfolio = Window.partitionBy("portfolio_id")
+    standing = {
+        "place": F.row_number().over(per_portfolio.orderBy("change")),
+        "change_count": F.count("*").over(per_portfolio),
+    }
+    return (
+        _session_values(book, TradingCalendar.load(trading_days))
+        .where("session > first_session")
+        .selectExpr("portfolio_id", "IF(session = changed_in, change, 0) AS change")
+        .withColumns(standing)
+        .where(F.col("place") <= F.ceil(F.col("change_count") / one_day_in))
+        .groupBy("portfolio_id", "change_count")
+        .agg(
+            money(-F.max("change")).alias("value_at_risk"),
+            F.expr("double(-sum(change)) / count(*) AS expected_shortfall"),
+        )
+    )
+
+
+def _session_values(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
+    """One row per portfolio and session, with the latest ``change`` and the session it was ``changed_in``."""
+    by_session = Window.partitionBy("portfolio_id").orderBy("changed_in")
+    running = {
+        "holdings_value": money(F.sum("change").over(so_far(by_session))),
+        "first_session": F.min("changed_in").over(so_far(by_session)),
+        "stands_until": F.coalesce(F.lead("changed_in").over(by_session) - 1, "last_session"),
+    }
+    return (
+        _value_changes(book, calendar)
+        .withColumns(running)
+        .withColumn("peak", F.max("holdings_value").over(so_far(by_session)))
+        .withColumn("session", F.explode(F.sequence("changed_in", "stands_until")))
+    )
 
 
 def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
@@ -20,89 +68,28 @@ def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
     its price steps as one array and is expanded only beside the other holdings of its bundle, so the
     row per holding and day is summed away in the task that makes it.
     """
-    steps = let(
-        "prices",
-        f"transform(closes, close -> {share_price('close')})",
-        f"transform(prices, (price, bar) -> {money('price - prices[greatest(bar - 1, 0)]')})",
-    )
-    moves = book.histories.selectExpr(
-        "requested_symbol", f"transform(days, day -> {calendar.next_session('day')}) AS sessions", f"{steps} AS steps"
-    )
-    holdings = book.holdings(
-        "first_bar",
-        "last_bar",
-        f"{calendar.next_session('start_date')} AS first_session",
-        f"{calendar.last_session('end_date')} AS last_session",
-    )
+    period = named(first_session=calendar.next_session("start_date"), last_session=calendar.last_session("end_date"))
     return (
-        book.join_tickers(holdings, moves)
+        book.join_tickers(book.holdings("first_bar", "last_bar", *period), _price_steps(book.histories, calendar))
         .selectExpr(
             "portfolio_id",
-            f"turn DIV {BUNDLE_SIZE} AS bundle",
+            "turn",
             "last_session",
             "shares",
-            "array_prepend(slice(sessions, first_bar + 2, last_bar - first_bar), first_session) AS session",
+            "array_prepend(slice(sessions, first_bar + 2, last_bar - first_bar), first_session) AS changed_in",
             "array_prepend(slice(steps, first_bar + 2, last_bar - first_bar), start_close) AS step",
         )
-        .repartition("portfolio_id", "bundle")
-        .selectExpr("portfolio_id", "last_session", "shares", "inline(arrays_zip(session, step))")
-        .where("session <= last_session")
-        .groupBy("portfolio_id", "last_session", "session")
-        .agg(*exprs("sum(shares * step) AS change"))
-    )
-
-
-def _session_values(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
-    return (
-        _value_changes(book, calendar)
-        .selectExpr(
-            "*",
-            f"{money(f'sum(change) OVER ({_BY_SESSION} ROWS UNBOUNDED PRECEDING)')} AS holdings_value",
-            f"lead(session - 1, 1, last_session) OVER ({_BY_SESSION}) AS stands_until",
-        )
-        .selectExpr(
-            "portfolio_id",
-            "holdings_value",
-            "session AS changed_in",
-            "stands_until",
-            "change",
-            f"max(holdings_value) OVER ({_BY_SESSION} ROWS UNBOUNDED PRECEDING) AS peak",
-            f"min(session) OVER ({_BY_SESSION} ROWS UNBOUNDED PRECEDING) AS first_session",
-        )
-        .selectExpr("*", "explode(sequence(changed_in, stands_until)) AS session")
+        .repartition("portfolio_id", F.floor(F.col("turn") / BUNDLE_SIZE))
+        .selectExpr("portfolio_id", "last_session", "shares", "inline(arrays_zip(changed_in, step))")
+        .where("changed_in <= last_session")
+        .groupBy("portfolio_id", "last_session", "changed_in")
+        .agg(F.expr("sum(shares * step) AS change"))
     )
 
 
-def daily_values(book: PortfolioBook, trading_days: DataFrame) -> DataFrame:
-    """``holdings_value`` at the latest closes of the period, without cash, and how far it is ``below_peak``."""
-    calendar = TradingCalendar.load(trading_days)
-    return _session_values(book, calendar).selectExpr(
-        "portfolio_id",
-        f"{calendar.date_of('session')} AS trade_date",
-        "holdings_value",
-        f"{money('peak - holdings_value')} AS below_peak",
-    )
-
-
-def values_at_risk(book: PortfolioBook, trading_days: DataFrame, one_day_in: int = 20) -> DataFrame:
-    """The daily loss reached on ``one_day_in`` so many days, and the mean loss over those days."""
-    changes = (
-        _session_values(book, TradingCalendar.load(trading_days))
-        .where("session > first_session")
-        .selectExpr("portfolio_id", "IF(session = changed_in, change, 0) AS change")
-    )
-    return (
-        changes.selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY portfolio_id ORDER BY change) AS place",
-            "count(*) OVER (PARTITION BY portfolio_id) AS change_count",
-        )
-        .where(f"place <= ceil(change_count / {one_day_in:d})")
-        .groupBy("portfolio_id", "change_count")
-        .agg(
-            *exprs(
-                f"{money('-max(change)')} AS value_at_risk",
-                "double(-sum(change)) / count(*) AS expected_shortfall",
-            )
-        )
+def _price_steps(histories: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """For each bar of a history, the first session that knows it and its price's step from the bar before."""
+    steps = F.transform("prices", lambda price, bar: money(price - F.get("prices", bar - 1)))
+    return histories.withColumn("prices", F.transform("closes", share_price)).select(
+        "requested_symbol", *named(sessions=F.transform("days", calendar.next_session), steps=steps)
     )

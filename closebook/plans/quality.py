@@ -90,7 +90,8 @@ GROUP BY requested_symbol, close_price, run HAVING count(*) >= 5"""
 def reconcile_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's latest closes that are missing from the stored history or differ from it."""
     responses, prices = read_tables(spark, data_dir, "vendor_responses", "daily_prices")
-    return quality.vendor_differences(vendor.latest_closes(vendor.read_answers(responses)), prices)
+    offers = vendor.offered_closes(vendor.read_answers(responses))
+    return quality.vendor_differences(vendor.latest_closes(offers), prices)
 
 
 RECONCILE_VENDOR_PRICES_SQL = f"""

@@ -6,6 +6,7 @@ from closebook.distributed.checkpoints import new_folder
 from closebook.jobs import reports
 from closebook.operators import answers
 from closebook.operators.book import PortfolioBook
+from closebook.operators.scorecards import scorecards
 from closebook.plans import shared_sql as sql
 from closebook.plans.ingest import INGEST_VENDOR_PRICES_SQL
 from closebook.sources.tables import read_table, read_tables
@@ -116,7 +117,7 @@ WITH {sql.BARS}, {sql.NAMES}, {sql.GAINS}
 
 def ticker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's gain, January-to-June growth and worst week in one row."""
-    return answers.scorecards(*read_tables(spark, data_dir, "daily_prices", "companies"))
+    return scorecards(*read_tables(spark, data_dir, "daily_prices", "companies"))
 
 
 TICKER_SCORECARD_SQL = f"""

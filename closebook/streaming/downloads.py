@@ -1,11 +1,12 @@
 """Jobs that follow a long download while the vendor's answers are still landing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
 from closebook.distributed.skew import broadcast_if_few
-from closebook.functions.dates import utc_date
-from closebook.functions.sql import exprs
+from closebook.functions.columns import named
+from closebook.functions.dates import MICROS_PER_SECOND, utc_date
 from closebook.sources import vendor
 from closebook.sources.stored import BatchTable, KeyedTable, VersionedTable
 from closebook.sources.tables import SCHEMAS
@@ -57,7 +58,7 @@ class ThrottleEpisodes(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = 300) -> None:
         super().__init__(spark, folder)
-        self.pause = pause_seconds * 1_000_000
+        self.pause = pause_seconds * MICROS_PER_SECOND
         self.refusals = BatchTable(
             spark, f"{folder}/refusals", "request_id bigint, attempt int, micros bigint, fetched_on date"
         )
@@ -69,47 +70,42 @@ class ThrottleEpisodes(FeedJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(f"http_status = {vendor.HTTP_THROTTLED}").selectExpr(
-            "request_id", "attempt", "unix_micros(fetched_at) AS micros", f"{utc_date('unix_millis(fetched_at)')} AS fetched_on"
-        )
+        time = named(micros=F.unix_micros("fetched_at"), fetched_on=utc_date(F.unix_millis("fetched_at")))
+        return stream.where(F.col("http_status") == vendor.HTTP_THROTTLED).select("request_id", "attempt", *time)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.refusals.write_unseen(
-            batch_id, batch, ["request_id", "attempt", "micros"], "fetched_on", first="min(micros)", last="max(micros)"
-        )
+        span = {"first": F.min("micros"), "last": F.max("micros")}
+        new = self.refusals.write_unseen(batch_id, batch, ["request_id", "attempt", "micros"], "fetched_on", **span)
         if new["first"] is None:
             return
-        within_reach = self.episodes.read(before=batch_id).where(
-            f"unix_micros(episode_end) >= {new['first'] - self.pause} "
-            f"AND unix_micros(episode_start) <= {new['last'] + self.pause}"
-        )
-        since, until = within_reach.selectExpr(
-            f"least(unix_micros(min(episode_start)), {new['first']})",
-            f"greatest(unix_micros(max(episode_end)), {new['last']})",
+        start, end = F.unix_micros("episode_start"), F.unix_micros("episode_end")
+        is_within_reach = (end >= new["first"] - self.pause) & (start <= new["last"] + self.pause)
+        reached = self.episodes.read(before=batch_id).where(is_within_reach)
+        since, until = reached.agg(
+            F.least(F.min(start), F.lit(new["first"])), F.greatest(F.max(end), F.lit(new["last"]))
         ).first()
-        refusals = self.refusals.read(before=batch_id + 1).where(f"micros BETWEEN {since} AND {until}")
-        self.episodes.replace(batch_id, within_reach, self._episodes_of(refusals, (until - since) // self.pause + 2))
+        refusals = self.refusals.read(before=batch_id + 1).where(F.col("micros").between(since, until))
+        self.episodes.replace(batch_id, reached, self._episodes_of(refusals, (until - since) // self.pause + 2))
 
     def result(self) -> DataFrame:
         return self.episodes.read()
 
     def _episodes_of(self, refusals: DataFrame, slot_bound: int) -> DataFrame:
         """Refusals in one slot of a pause's length share an episode, so only the slots are put in order."""
-        slotted = refusals.selectExpr("*", f"micros - pmod(micros, {self.pause}) AS slot")
+        slotted, in_order = refusals.withColumn("slot", F.floor(F.col("micros") / self.pause)), Window.orderBy("slot")
+        continues = F.col("earliest") - F.lag("latest").over(in_order) <= self.pause
         slots = (
             slotted.groupBy("slot")
-            .agg(*exprs("min(micros) AS earliest", "max(micros) AS latest"))
-            .selectExpr("slot", f"IF(earliest - lag(latest) OVER (ORDER BY slot) <= {self.pause}, NULL, earliest) AS opens")
-            .selectExpr("slot", "timestamp_micros(max(opens) OVER (ORDER BY slot)) AS episode_start")
+            .agg(*named(earliest=F.min("micros"), latest=F.max("micros")))
+            .withColumn("opens_at", F.when(continues, None).otherwise(F.col("earliest")))
+            .select("slot", F.timestamp_micros(F.max("opens_at").over(in_order)).alias("episode_start"))
         )
         return (
             slotted.join(broadcast_if_few(slots, slot_bound), "slot")
             .groupBy("episode_start")
             .agg(
-                *exprs(
-                    "timestamp_micros(max(micros)) AS episode_end",
-                    "count(*) AS refusal_count",
-                    "count(DISTINCT request_id) AS request_count",
-                )
+                F.timestamp_micros(F.max("micros")).alias("episode_end"),
+                F.count("*").alias("refusal_count"),
+                F.count_distinct("request_id").alias("request_count"),
             )
         )

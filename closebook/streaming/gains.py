@@ -1,16 +1,16 @@
 """Gains per ticker, and portfolio values, kept current from the price feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
 from closebook.distributed.checkpoints import checkpoint_counted
 from closebook.distributed.skew import HotKeys
 from closebook.functions.prices import MONEY, money, share_price
-from closebook.functions.sql import exprs, text_literal
 from closebook.jobs.history import PriceTable
-from closebook.operators.allocation import END_VALUE
+from closebook.operators import totals
 from closebook.operators.book import PortfolioBook
-from closebook.operators.growth import RELATIVE_GAIN, relative_gains, span_ends
+from closebook.operators.growth import relative_gains, span_ends, with_relative_gain
 from closebook.sources.stored import BatchTable, KeyedTable
 from closebook.streaming.job import FeedJob
 
@@ -44,7 +44,7 @@ class RunningGains(FeedJob):
             lost = touched.where("lost_an_end").select("requested_symbol")
             recomputed = span_ends(_of_tickers(self.prices.bars(before=batch_id + 1), lost, lost_count))
             ends = ends.unionByName(lost.join(recomputed, "requested_symbol", "left"))
-        self.gains.merge(batch_id, ends.selectExpr("*", RELATIVE_GAIN), removed="start_date IS NULL")
+        self.gains.merge(batch_id, with_relative_gain(ends), removed=F.isnull("start_date"))
 
     def result(self) -> DataFrame:
         return self.gains.read()
@@ -76,7 +76,9 @@ class LivePortfolioValues(RunningGains):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.holdings = BatchTable(
-            spark, f"{folder}/holdings", f"portfolio_id bigint, requested_symbol string, shares bigint, end_close {MONEY}"
+            spark,
+            f"{folder}/holdings",
+            f"portfolio_id bigint, requested_symbol string, shares bigint, end_close {MONEY}",
         )
         self.values = KeyedTable(
             spark, f"{folder}/values", f"portfolio_id bigint, live_value {MONEY}, repriced bigint", ["portfolio_id"]
@@ -85,9 +87,9 @@ class LivePortfolioValues(RunningGains):
     def fix_holdings(self, book: PortfolioBook) -> None:
         """Store the holdings and their opening values, unless an earlier run has."""
         if not self.values.is_initialised():
-            self.holdings.write(0, book.holdings().selectExpr("portfolio_id", "requested_symbol", "shares", "end_close"))
-            opening = self.holdings.read().groupBy("portfolio_id").agg(*exprs(f"{END_VALUE} AS live_value", "0L AS repriced"))
-            self.values.initialise(opening)
+            self.holdings.write(0, book.holdings().select("portfolio_id", "requested_symbol", "shares", "end_close"))
+            opening = self.holdings.read().groupBy("portfolio_id").agg(totals.end_value())
+            self.values.initialise(opening.selectExpr("portfolio_id", "end_value AS live_value", "0L AS repriced"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.values.is_initialised():
@@ -97,26 +99,21 @@ class LivePortfolioValues(RunningGains):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        now = self.gains.batch(batch_id).selectExpr("requested_symbol", f"{share_price('end_close')} AS new_price")
-        before = self.gains.read(before=batch_id).selectExpr("requested_symbol", f"{share_price('end_close')} AS old_price")
+        price = share_price("end_close")
+        now = self.gains.batch(batch_id).select("requested_symbol", price.alias("new_price"))
+        before = self.gains.read(before=batch_id).select("requested_symbol", price.alias("old_price"))
         moves = now.join(before, "requested_symbol", "left").where("NOT new_price <=> old_price")
         changes = (
             self._popular_tickers.join(self.holdings.read(), moves, "portfolio_id")
             .groupBy("portfolio_id")
             .agg(
-                *exprs(
-                    "sum(shares * (coalesce(new_price, end_close) - coalesce(old_price, end_close))) AS gained",
-                    "count(new_price) - count(old_price) AS newly_priced",
-                )
+                F.expr("sum(shares * (coalesce(new_price, end_close) - coalesce(old_price, end_close))) AS gained"),
+                F.expr("count(new_price) - count(old_price) AS newly_priced"),
             )
         )
-        revalued = self.values.read(before=batch_id).join(changes, "portfolio_id")
-        self.values.merge(
-            batch_id,
-            revalued.selectExpr(
-                "portfolio_id", f"{money('live_value + gained')} AS live_value", "repriced + newly_priced AS repriced"
-            ),
-        )
+        revalued = {"live_value": money(F.expr("live_value + gained")), "repriced": F.expr("repriced + newly_priced")}
+        values = self.values.read(before=batch_id)
+        self.values.merge(batch_id, values.join(changes, "portfolio_id").withColumns(revalued).select(*values.columns))
 
     def result(self) -> DataFrame:
         return self.values.read()
@@ -124,22 +121,19 @@ class LivePortfolioValues(RunningGains):
 
 def _moved_ends(stored_ends: DataFrame, changed: DataFrame) -> DataFrame:
     """The ends of every ticker with changed bars. They are right unless the ticker ``lost_an_end``."""
-    bar = "IF(close_price IS NULL, NULL, struct(trade_date, close_price))"
+    is_withdrawn = F.isnull("close_price")
+    bar = F.when(~is_withdrawn, F.struct("trade_date", "close_price"))
     news = changed.groupBy("requested_symbol").agg(
-        *exprs(
-            f"min({bar}) AS earliest",
-            f"max({bar}) AS latest",
-            "collect_set(IF(close_price IS NULL, trade_date, NULL)) AS withdrawn_days",
-        )
+        F.min(bar).alias("earliest"),
+        F.max(bar).alias("latest"),
+        F.collect_set(F.when(is_withdrawn, F.col("trade_date"))).alias("withdrawn_days"),
     )
-    keeps_start = "earliest IS NULL OR start_date < earliest.trade_date"
-    keeps_end = "latest IS NULL OR end_date > latest.trade_date"
     return news.join(stored_ends, "requested_symbol", "left").selectExpr(
         "requested_symbol",
         "least(start_date, earliest.trade_date) AS start_date",
-        f"IF({keeps_start}, start_close, earliest.close_price) AS start_close",
+        "IF(earliest IS NULL OR start_date < earliest.trade_date, start_close, earliest.close_price) AS start_close",
         "greatest(end_date, latest.trade_date) AS end_date",
-        f"IF({keeps_end}, end_close, latest.close_price) AS end_close",
+        "IF(latest IS NULL OR end_date > latest.trade_date, end_close, latest.close_price) AS end_close",
         "arrays_overlap(withdrawn_days, array(start_date, end_date)) IS TRUE AS lost_an_end",
     )
 
@@ -147,5 +141,4 @@ def _moved_ends(stored_ends: DataFrame, changed: DataFrame) -> DataFrame:
 def _of_tickers(bars: DataFrame, tickers: DataFrame, ticker_count: int) -> DataFrame:
     if ticker_count > PUSHDOWN_LIMIT:
         return bars.join(tickers, "requested_symbol", "left_semi")
-    names = ", ".join(text_literal(row.requested_symbol) for row in tickers.collect())
-    return bars.where(f"requested_symbol IN ({names})")
+    return bars.where(F.col("requested_symbol").isin([row.requested_symbol for row in tickers.collect()]))

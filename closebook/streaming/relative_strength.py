@@ -1,10 +1,10 @@
 """Every close in the feed beside the benchmark's close of the same day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.defaults import BENCHMARK
 from closebook.functions.dates import is_among
-from closebook.functions.sql import text_literal
 from closebook.jobs.history import PriceTable
 from closebook.operators.updates import BAR_KEYS, usable_updates
 from closebook.sources.stored import KeyedTable
@@ -19,12 +19,13 @@ class RelativeStrength(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, benchmark: str = BENCHMARK) -> None:
         super().__init__(spark, folder)
-        self.is_benchmark = f"requested_symbol = {text_literal(benchmark)}"
+        self.is_benchmark = F.col("requested_symbol") == benchmark
         self.closes = PriceTable(spark, folder).closes
         self.ratios = KeyedTable(
             spark,
             f"{folder}/ratios",
-            "requested_symbol string, trade_date date, close_price double, benchmark_close double, relative_price double",
+            "requested_symbol string, trade_date date, close_price double, "
+            "benchmark_close double, relative_price double",
             BAR_KEYS,
         )
 
@@ -32,26 +33,22 @@ class RelativeStrength(FeedJob):
         touched = self.closes.merge(
             batch_id,
             usable_updates(batch),
-            days="collect_set(trade_date)",
-            benchmark_days=f"collect_set(IF({self.is_benchmark}, trade_date, NULL))",
+            days=F.collect_set("trade_date"),
+            benchmark_days=F.collect_set(F.when(self.is_benchmark, F.col("trade_date"))),
         )
         other_days = set(touched["days"]) - set(touched["benchmark_days"])
         standing = self.closes.read(before=batch_id + 1)
         to_redo = standing.where(is_among("trade_date", touched["benchmark_days"])).unionByName(
             self.closes.touched_by(batch_id, is_among("trade_date", other_days))
         )
-        # One ticker has one row per day.
-        benchmark = (
-            standing.where(f"{self.is_benchmark} AND {is_among('trade_date', touched['days'])}")
-            .selectExpr("trade_date", "close_price AS benchmark_close")
-            .hint("broadcast")
-        )
+        fund = standing.where(self.is_benchmark & is_among("trade_date", touched["days"]))
         ratios = (
-            to_redo.where(f"NOT {self.is_benchmark}")
-            .join(benchmark, "trade_date", "left")
+            to_redo.where(~self.is_benchmark)
+            # One ticker has one row per day.
+            .join(F.broadcast(fund.selectExpr("trade_date", "close_price AS benchmark_close")), "trade_date", "left")
             .selectExpr(*BAR_KEYS, "close_price", "benchmark_close", "close_price / benchmark_close AS relative_price")
         )
-        self.ratios.merge(batch_id, ratios, removed="close_price IS NULL")
+        self.ratios.merge(batch_id, ratios, removed=F.isnull("close_price"))
 
     def result(self) -> DataFrame:
         return self.ratios.read()

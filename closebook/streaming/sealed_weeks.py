@@ -1,19 +1,20 @@
 """A weekly report that is published once and never revised."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
-from closebook.functions.dates import date_literal, monday_of, utc_date
-from closebook.functions.sql import exprs
+from closebook.functions.columns import named
+from closebook.functions.dates import SECONDS_PER_HOUR, monday_of, utc_date
 from closebook.jobs.history import PriceTable
 from closebook.operators.companies import with_company_name
-from closebook.operators.updates import UPDATE_STATUS
+from closebook.operators.updates import update_status
 from closebook.operators.weekly import weekly_returns
 from closebook.sources.stored import BatchTable
 from closebook.streaming.job import FeedJob
-from closebook.streaming.update_log import LOG_SCHEMA, PUBLISHED_ON, SECONDS_PER_HOUR
+from closebook.streaming.update_log import LOG_SCHEMA, log_once, with_published_on
 
 
 class SealedWeeklyReport(FeedJob):
@@ -28,7 +29,7 @@ class SealedWeeklyReport(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, grace_hours: int = 12) -> None:
         super().__init__(spark, folder)
         self.companies = companies
-        self.first_open_week = monday_of(utc_date(f"unix_millis(published_at) - {grace_hours * SECONDS_PER_HOUR}000L"))
+        self.grace_millis = grace_hours * SECONDS_PER_HOUR * 1_000
         self.prices = PriceTable(spark, folder)
         self.set_aside = BatchTable(spark, f"{folder}/set_aside", LOG_SCHEMA)
         self.progress = BatchTable(spark, f"{folder}/progress", "open_from date")
@@ -39,42 +40,41 @@ class SealedWeeklyReport(FeedJob):
             "previous_week_close double, week_close double, weekly_return double, ticker_count bigint",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_published_on(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        was_open_from = self.progress.batch(batch_id - 1).first().open_from if batch_id else date.min
-        open_for_update = f"greatest({self.first_open_week}, {date_literal(was_open_from)})"
-        judged = batch.selectExpr(
-            "*", f"IF(trade_date < {open_for_update}, 'too_late', {UPDATE_STATUS}) AS status", PUBLISHED_ON
-        )
-        progress = batch.selectExpr(f"coalesce(max({open_for_update}), {date_literal(was_open_from)}) AS open_from")
+        was_open_from = self.progress.batch(batch_id - 1).first().open_from if batch_id else None
+        open_when_published = monday_of(utc_date(F.unix_millis("published_at") - self.grace_millis))
+        open_from = F.greatest(open_when_published, F.lit(was_open_from))
+        status = F.when(F.col("trade_date") < open_from, "too_late").otherwise(update_status())
+        judged = batch.withColumn("status", status)
+        progress = batch.agg(F.coalesce(F.max(open_from), F.lit(was_open_from)).alias("open_from"))
         *_, now = run_together(
             self.spark,
             lambda: self.prices.merge_batch(batch_id, judged.where("status = 'ok'")),
-            lambda: self.set_aside.write_unseen(batch_id, judged.where("status != 'ok'"), ["update_id"], "published_on"),
-            lambda: self.progress.write(batch_id, progress, open_from="max(open_from)"),
+            lambda: log_once(self.set_aside, batch_id, judged.where("status != 'ok'")),
+            lambda: self.progress.write(batch_id, progress, open_from=F.max("open_from")),
         )
-        if now["open_from"] > was_open_from:
+        if now["open_from"] != was_open_from:
             self.report.write(batch_id, self._extremes(batch_id, was_open_from, now["open_from"]))
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _extremes(self, batch_id: int, first_week: date, open_from: date) -> DataFrame:
+    def _extremes(self, batch_id: int, first_week: date | None, open_from: date) -> DataFrame:
         """The report rows of the weeks just sealed. Only they and the week before them are read."""
-        bars = self.prices.bars(before=batch_id + 1).where(
-            f"trade_date >= date_sub({date_literal(first_week)}, 7) AND trade_date < {date_literal(open_from)}"
-        )
-        figures = "requested_symbol, previous_week_close, week_close, weekly_return"
+        bars = self.prices.bars(before=batch_id + 1).where(F.col("trade_date") < open_from)
+        if first_week:
+            bars = bars.where(F.col("trade_date") >= first_week - timedelta(weeks=1))
+        figures = ["requested_symbol", "previous_week_close", "week_close", "weekly_return"]
+        standings = {"best_gain": -F.col("weekly_return"), "worst_drop": F.col("weekly_return")}
+        leaders = {metric: F.min(F.struct(order.alias("standing"), *figures)) for metric, order in standings.items()}
         extremes = (
             weekly_returns(bars, max_weeks_apart=1)
             .groupBy("week_start")
-            .agg(
-                *exprs(
-                    f"min(struct(-weekly_return AS standing, {figures})) AS best",
-                    f"min(struct(weekly_return AS standing, {figures})) AS worst",
-                    "count(*) AS ticker_count",
-                )
-            )
-            .selectExpr("*", "stack(2, 'best_gain', best, 'worst_drop', worst) AS (metric, leader)")
-            .selectExpr("week_start", "metric", "leader.*", "ticker_count")
+            .agg(*named(ticker_count=F.count("*"), **leaders))
+            .unpivot(["week_start", "ticker_count"], list(leaders), "metric", "leader")
+            .select("week_start", "metric", "leader.*", "ticker_count")
         )
         return with_company_name(extremes.drop("standing"), self.companies)

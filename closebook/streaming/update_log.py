@@ -5,21 +5,28 @@ state. Instead a batch is checked against the stored rows that were published on
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
-from closebook.functions.dates import utc_date
-from closebook.functions.sql import exprs
-from closebook.operators.updates import UPDATE_STATUS
+from closebook.functions.columns import named
+from closebook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date
+from closebook.operators.updates import update_status
 from closebook.sources.stored import BatchTable
 from closebook.sources.tables import SCHEMAS
 from closebook.streaming.job import FeedJob
 
-SECONDS_PER_HOUR = 3_600
-
-PUBLISHED_ON = f"{utc_date('unix_millis(published_at)')} AS published_on"
 LOG_SCHEMA = f"{SCHEMAS['price_updates']}, status string, published_on date"
 
 
+def with_published_on(updates: DataFrame) -> DataFrame:
+    return updates.withColumn("published_on", utc_date(F.unix_millis("published_at")))
+
+
+def log_once(table: BatchTable, batch_id: int, updates: DataFrame) -> None:
+    """Append the updates that the table does not have yet."""
+    table.write_unseen(batch_id, updates, ["update_id"], "published_on")
+
+
 class UpdateLog(FeedJob):
     """Appends each usable update to a log and each other one to a quarantine, with its ``status``."""
 
@@ -29,13 +36,13 @@ class UpdateLog(FeedJob):
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", LOG_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("*", f"{UPDATE_STATUS} AS status", PUBLISHED_ON)
+        return with_published_on(stream.withColumn("status", update_status()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
-            lambda: self.log.write_unseen(batch_id, batch.where("status = 'ok'"), ["update_id"], "published_on"),
-            lambda: self.quarantine.write_unseen(batch_id, batch.where("status != 'ok'"), ["update_id"], "published_on"),
+            lambda: log_once(self.log, batch_id, batch.where("status = 'ok'")),
+            lambda: log_once(self.quarantine, batch_id, batch.where("status != 'ok'")),
         )
 
     def result(self) -> DataFrame:
@@ -65,27 +72,27 @@ class FeedLateness(FeedJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("update_id", "trade_date", "withdrawn", "published_at", PUBLISHED_ON)
+        return with_published_on(stream.select("update_id", "trade_date", "withdrawn", "published_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.write_unseen(batch_id, batch, ["update_id"], "published_on")
-        delay = "((unix_micros(published_at) - unix_micros(closes_at)) / 1000000)"
-        hour = f"timestamp_seconds(floor(unix_seconds(published_at) / {SECONDS_PER_HOUR}) * {SECONDS_PER_HOUR})"
-        # The calendar has one row per day.
-        updates = self.seen.batch(batch_id).join(self.trading_days.hint("broadcast"), "trade_date", "left")
-        figures = updates.selectExpr(
-            f"{hour} AS hour_start",
-            "1L AS update_count",
-            "bigint(withdrawn) AS withdrawal_count",
-            f"IF({delay} > {self.late_after_seconds:d}, 1L, 0L) AS late_count",
-            f"floor({delay}) AS max_delay_seconds",
+        log_once(self.seen, batch_id, batch)
+        delay = (F.unix_micros("published_at") - F.unix_micros("closes_at")) / MICROS_PER_SECOND
+        hour = F.floor(F.unix_seconds("published_at") / SECONDS_PER_HOUR)
+        figures = named(
+            hour_start=F.timestamp_seconds(hour * SECONDS_PER_HOUR),
+            update_count=F.lit(1),
+            withdrawal_count=F.col("withdrawn").cast("int"),
+            late_count=F.when(delay > self.late_after_seconds, 1).otherwise(0),
+            max_delay_seconds=F.floor(delay),
         )
-        self.hours.write(batch_id, _by_hour(figures))
+        # The calendar has one row per day.
+        updates = self.seen.batch(batch_id).join(F.broadcast(self.trading_days), "trade_date", "left")
+        self.hours.write(batch_id, _by_hour(updates.select(*figures)))
 
     def result(self) -> DataFrame:
         return _by_hour(self.hours.read())
 
 
 def _by_hour(figures: DataFrame) -> DataFrame:
-    counts = (f"sum({count}) AS {count}" for count in ("update_count", "withdrawal_count", "late_count"))
-    return figures.groupBy("hour_start").agg(*exprs(*counts, "max(max_delay_seconds) AS max_delay_seconds"))
+    counts = {count: F.sum(count) for count in ("update_count", "withdrawal_count", "late_count")}
+    return figures.groupBy("hour_start").agg(*named(**counts, max_delay_seconds=F.max("max_delay_seconds")))

@@ -1,13 +1,14 @@
 """Weekly bars and drop alerts from the price feed, corrections included."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebook.functions.dates import MILLIS_PER_DAY, monday_of, utc_date
-from closebook.functions.sql import exprs
-from closebook.operators.bars import WEEKDAY_CLOSES, per_weekday
+from closebook.functions.columns import named
+from closebook.functions.dates import monday_of, utc_date, utc_midnight
+from closebook.operators.bars import close_on, per_weekday, traded_days
 from closebook.operators.companies import with_company_name
 from closebook.operators.updates import UPDATE_ORDER, usable_updates
-from closebook.operators.weekly import with_week_summary, with_weekly_return
+from closebook.operators.weekly import with_week_range, with_weekly_return
 from closebook.sources.stored import KeyedTable
 from closebook.streaming.job import FeedJob
 
@@ -36,26 +37,23 @@ class WeeklyBars(FeedJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        updates = usable_updates(stream).selectExpr(
-            "*",
-            f"timestamp_millis(unix_date({monday_of('trade_date')}) * {MILLIS_PER_DAY}L) AS week_opens",
-            "weekday(trade_date) AS weekday",
+        updates = usable_updates(stream).withColumns(
+            {"week_opens": utc_midnight(monday_of("trade_date")), "weekday": F.weekday("trade_date")}
         )
         if self.horizon:
             updates = updates.withWatermark("week_opens", self.horizon)
+        week = named(week_start=utc_date(F.unix_millis("week_opens")), closes="standing.close_price")
         packed = (
             updates.groupBy("requested_symbol", "week_opens")
-            .agg(*exprs(*per_weekday("max", f"struct({', '.join(UPDATE_ORDER)}, close_price)", "update")))
-            .selectExpr(
-                "requested_symbol",
-                f"{utc_date('unix_millis(week_opens)')} AS week_start",
-                *(f"update_{weekday}.close_price AS {close}" for weekday, close in enumerate(WEEKDAY_CLOSES)),
-            )
+            .agg(per_weekday(F.max, F.struct(*UPDATE_ORDER, "close_price")).alias("standing"))
+            .select("requested_symbol", *week)
+            .withColumn("week_end", F.array_max(traded_days()))
+            .withColumn("week_close", close_on("week_end"))
         )
-        return with_week_summary(packed).drop(*WEEKDAY_CLOSES)
+        return with_week_range(packed).drop("closes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.weeks.merge(batch_id, batch, removed="bar_count = 0")
+        self.weeks.merge(batch_id, batch, removed=F.col("bar_count") == 0)
 
     def result(self) -> DataFrame:
         return self.weeks.read()
@@ -83,8 +81,8 @@ class WeeklyDropAlerts(WeeklyBars):
         touched = self.weeks.batch(batch_id).select("requested_symbol")
         weeks = self.weeks.read(before=batch_id + 1).join(touched, "requested_symbol", "left_semi")
         raised = self.alerts.read(before=batch_id).join(touched, "requested_symbol", "left_semi")
-        drops = with_company_name(with_weekly_return(weeks).where(f"weekly_return <= -{self.loss}D"), self.companies)
-        self.alerts.replace(batch_id, raised, drops.selectExpr(*raised.columns))
+        drops = with_weekly_return(weeks).where(F.col("weekly_return") <= -self.loss)
+        self.alerts.replace(batch_id, raised, with_company_name(drops, self.companies).select(*raised.columns))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,17 +1,20 @@
 """Comparing a query's rows with expected ones or with those of SQL run by DuckDB, and looking at its plan."""
 
 import io
-import math
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from closebook.sources.tables import SCHEMAS
 
+RELATIVE_TOLERANCE = 1e-9
+ABSOLUTE_TOLERANCE = 1e-12
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
@@ -30,9 +33,13 @@ def _sort_key(row: Sequence[Any]) -> list[tuple]:
     return [*exact, *((f"{value:.6e}" if isinstance(value, float) else "",) for value in row)]
 
 
+def _are_close(one: np.ndarray | float, other: np.ndarray | float) -> np.ndarray:
+    return np.isclose(one, other, RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE, equal_nan=True)
+
+
 def _same(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
+        return bool(_are_close(one, other))
     return one == other
 
 
@@ -47,7 +54,19 @@ def assert_same_rows(actual: Iterable[Sequence[Any]], expected: Iterable[Sequenc
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
-    assert_same_rows(tuples(actual), tuples(expected))
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    doubles_last = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if not all(map(_same_column, actual.columns, expected.columns)):
+        assert_same_rows(tuples(actual), tuples(expected))
+
+
+def _same_column(one: pa.ChunkedArray, other: pa.ChunkedArray) -> bool:
+    """A quick way to accept long results; whatever it does not accept is compared row by row."""
+    if one.type == other.type == pa.float64():
+        return one.is_null().equals(other.is_null()) and _are_close(one.to_numpy(), other.to_numpy()).all()
+    return one.equals(other)
 
 
 def plan_of(result: DataFrame) -> str:

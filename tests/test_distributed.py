@@ -6,6 +6,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook.distributed import checkpoints, graphs
 from closebook.distributed.actions import run_together
@@ -26,7 +27,8 @@ def test_running_totals_continue_across_blocks(frame):
         group = [row for row in rows if row[0] == name]
         expected += [(*row, row[1] + 1, total) for row, total in zip(group, accumulate(row[2] for row in group))]
     shuffled = frame("name string, place int, amount int", random.sample(rows, len(rows)))
-    assert_same_rows(running_totals(shuffled, ["name"], ["place"], number="1", total="amount").collect(), expected)
+    totals = running_totals(shuffled, ["name"], ["place"], number=F.lit(1), total="amount")
+    assert_same_rows(totals.collect(), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -36,7 +38,7 @@ def test_a_salted_join_equals_a_plain_one(frame, how):
     lookup = frame("key string, label string", [("hot", "one"), ("hot", "two"), ("rare", "three"), (None, "four")])
     hot = HotKeys.find(skewed, ["key"], limit=20)
     assert_same_rows(hot.join(skewed, lookup, "number", how).collect(), skewed.join(lookup, "key", how).collect())
-    assert max(Counter((row.key, row.part) for row in hot.dealt(skewed, "number", "part").collect()).values()) <= 40
+    assert max(Counter((row.key, row.part) for row in hot.dealt(skewed, ["number"], "part").collect()).values()) <= 40
 
 
 def test_only_tables_counted_as_small_are_broadcast(frame):

@@ -12,6 +12,7 @@ from closebook.defaults import DEAREST_FIRST
 from closebook.distributed.skew import GROUP_LIMIT
 from closebook.operators import overlap, portfolios, valuation
 from closebook.operators.book import PortfolioBook
+from closebook.operators.portfolio_answers import portfolio_answers
 from closebook.operators.rebalance import quarterly_rebalance
 from closebook.plans import portfolios as statements
 from closebook.plans.reports import PORTFOLIO_REPORTS_SQL
@@ -33,7 +34,7 @@ def hot_book(spark, awkward_dir):
     [
         (portfolios.summaries, statements.PORTFOLIO_SUMMARY_SQL),
         (portfolios.against_benchmark, statements.PORTFOLIO_VS_BENCHMARK_SQL),
-        (portfolios.portfolio_answers, PORTFOLIO_REPORTS_SQL),
+        (portfolio_answers, PORTFOLIO_REPORTS_SQL),
     ],
     ids=["summaries", "against_benchmark", "answers"],
 )

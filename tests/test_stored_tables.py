@@ -1,6 +1,7 @@
 """Tables that grow by batches: repeats, interruptions and folding."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook.sources import stored
 from closebook.sources.stored import BatchTable, KeyedTable, VersionedTable
@@ -41,7 +42,7 @@ def test_keyed_rows_are_replaced_and_removed_across_folds(spark, frame, tmp_path
     states = [{"a": 0, "b": 0, "c": 0}]
     table.initialise(frame(NAMED, list(states[0].items())))
     for batch_id, changes in enumerate([{"a": 1}, {"b": None, "d": 2}, {"a": None}, {"b": 4}, {"a": 5, "d": None}]):
-        table.merge(batch_id, frame(NAMED, list(changes.items())), removed="value IS NULL")
+        table.merge(batch_id, frame(NAMED, list(changes.items())), removed=F.isnull("value"))
         states.append({name: value for name, value in (states[-1] | changes).items() if value is not None})
     assert len(list(tmp_path.glob("snapshot-*"))) == 3
     assert [dict(table.read(before=batch_id).collect()) for batch_id in range(6)] == states
