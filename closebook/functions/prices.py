@@ -56,3 +56,10 @@ def share_price(close: ColumnOrName) -> Column:
 def times_affordable(cash: ColumnOrName, cost: ColumnOrName) -> Column:
     """How many whole times ``cash`` pays for ``cost``. Exact, which the floor of a rounded quotient is not."""
     return F.call_function("div", cash, cost)
+
+
+def equal_part(amount: ColumnOrName, parts: ColumnOrName) -> Column:
+    """One of so many equal parts of an amount, rounded down to money."""
+    smallest = money(F.lit(SMALLEST_AMOUNT))
+    amount, parts = as_column(amount), as_column(parts)
+    return money((amount - amount % (parts * smallest)) / parts)

@@ -9,60 +9,67 @@ longest stretch of the tickers priced within the cash, counted from the first of
 pays for together. Passes buy that same stretch for as long as the cash covers it, and what follows is
 the same as a fresh start with the remainder. That remainder is below half the cash, so there are no
 more runs than the cash has binary digits.
+
+``lots`` is always an array of structs in buying order, which is by ``start_close`` up or down. Prices
+and cash are money. A *purchase* is a ``struct<cash, shares>`` with the shares held of each lot.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.functions.arrays import computed_once
 from closebook.functions.columns import record
-from closebook.functions.prices import SMALLEST_AMOUNT, money, times_affordable
+from closebook.functions.prices import SMALLEST_AMOUNT, money, money_total, times_affordable
 
 
 def whole_share_purchase(lots: Column, capital: Column) -> Column:
-    """``struct<cash, shares>``: what is left of the capital, and the shares bought of each lot.
+    """The purchase that the capital makes of the lots: equal parts first, then the leftovers."""
+
+    def paid_for(shares: Column) -> Column:
+        costs = F.zip_with(shares, lots, lambda count, lot: count * lot.start_close)
+        return record(cash=money(capital - money_total(costs)), shares=shares)
+
+    base_shares = F.transform(lots, lambda lot: times_affordable(capital, lot.start_close * F.size(lots)))
+    return with_cash_reinvested(lots, computed_once(base_shares, paid_for))
 
-    ``lots`` is an array of structs in buying order, which is by ``start_close`` up or down. Prices and
-    capital are money.
-    """
 
-    def base_shares(lot: Column) -> Column:
-        return times_affordable(capital, lot.start_close * F.size(lots))
+def with_cash_reinvested(lots: Column, purchase: Column) -> Column:
+    """The purchase after its cash has bought further shares in passes."""
+    cheapest = F.least(F.get(lots, 0).start_close, F.try_element_at(lots, F.lit(-1)).start_close)
 
     def buy_more(held: Column, _: Column) -> Column:
-        cheapest = F.least(F.get(lots, 0).start_close, F.try_element_at(lots, F.lit(-1)).start_close)
-        return F.when(held.cash >= cheapest, _buy_next_run(lots, held.cash, held.shares)).otherwise(held)
+        return F.when(held.cash >= cheapest, _after_next_run(lots, held.cash, held.shares)).otherwise(held)
 
-    base_purchase = record(
-        cash=F.aggregate(lots, capital, lambda cash, lot: money(cash - base_shares(lot) * lot.start_close)),
-        shares=F.transform(lots, base_shares),
-    )
-    binary_digits = F.log2(capital / SMALLEST_AMOUNT + 1).cast("int")
-    return F.aggregate(F.sequence(F.lit(0), binary_digits), base_purchase, buy_more)
+    def after_all_runs(held: Column) -> Column:
+        binary_digits = F.log2(held.cash / SMALLEST_AMOUNT + 1).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), binary_digits), held, buy_more)
 
+    return computed_once(purchase, after_all_runs)
 
-def _buy_next_run(lots: Column, cash: Column, shares: Column) -> Column:
+
+def _after_next_run(lots: Column, cash: Column, shares: Column) -> Column:
     """Walk along the lots to find the run, then buy it as often as the cash allows.
 
-    ``asked`` adds up all affordable prices so far; ``turns`` and ``cost`` stop once that exceeds the cash.
+    The walk passes over ``skipped`` lots that are too dear, takes the next ones up to ``turns`` at a
+    ``cost``, and ``ends`` at the first that the cash no longer covers.
     """
-    nothing = money(F.lit(0))
 
     def extend(run: Column, lot: Column) -> Column:
-        price, turns = lot.start_close, run.turns
-        asked = money(run.asked + F.when(price <= cash, price).otherwise(nothing))
-        is_covered = asked <= cash
-        return record(
-            asked=asked,
-            turns=F.when(is_covered, turns + 1).otherwise(turns),
-            cost=F.when(is_covered, asked).otherwise(run.cost),
+        skipped, turns, cost, price = run.skipped, run.turns, run.cost, lot.start_close
+        return (
+            F.when(run.ends, run)
+            .when(cost + price <= cash, record(skipped=skipped, turns=turns + 1, cost=money(cost + price), ends=no))
+            .when(cost == 0, record(skipped=skipped + 1, turns=turns + 1, cost=cost, ends=no))
+            .otherwise(run.withField("ends", F.lit(True)))
         )
 
     def buy(run: Column) -> Column:
-        def topped_up(owned: Column, turn: Column) -> Column:
-            is_in_run = (turn < run.turns) & (lots[turn].start_close <= cash)
-            return F.when(is_in_run, owned + times_affordable(cash, run.cost)).otherwise(owned)
-
-        return record(cash=cash % run.cost, shares=F.transform(shares, topped_up))
+        extra_shares = F.concat(
+            F.array_repeat(zero, run.skipped),
+            F.array_repeat(times_affordable(cash, run.cost), run.turns - run.skipped),
+        )
+        topped_up = F.zip_with(shares, extra_shares, lambda held, extra: held + F.coalesce(extra, zero))
+        return record(cash=cash % run.cost, shares=topped_up)
 
-    no_run = record(asked=nothing, turns=F.lit(0), cost=nothing)
-    return F.aggregate(lots, no_run, lambda run, lot: F.when(run.asked > cash, run).otherwise(extend(run, lot)), buy)
+    zero, no = F.lit(0), F.lit(False)
+    return F.aggregate(lots, record(skipped=zero, turns=zero, cost=money(zero), ends=no), extend, buy)

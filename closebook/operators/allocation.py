@@ -4,12 +4,12 @@ The rule is described in ``closebook.functions.shares``. Both ways of buying app
 rows with a portfolio's ``keys`` and
 
 * ``requested_symbol`` and ``start_close``, the ticker and its buying price as money,
-* ``allocation``, the money this position adds to the portfolio's capital,
+* ``allocation``, the position's equal part of the portfolio's capital,
 * ``dearest_first``, the order in which leftover cash is offered; equal prices go by ticker.
 
 They return *holdings*: the same rows with ``turn``, the position's place in that order from 0, its
-``base_shares`` and ``extra_shares``, their sum ``shares``, and the portfolio's ``capital`` and
-``cash_remaining``. They give the same result and differ only in the sizes they suit.
+``base_shares`` and ``extra_shares``, their sum ``shares``, and the portfolio's ``cash_remaining``.
+They give the same result and differ only in the sizes they suit.
 """
 
 from collections.abc import Sequence
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.defaults import LEFTOVER_STRATEGIES
-from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
+from closebook.distributed.checkpoints import checkpoint, checkpoint_measured
 from closebook.distributed.ordering import running_totals
 from closebook.distributed.skew import broadcast_if_few
 from closebook.functions.columns import named, record
-from closebook.functions.prices import MONEY, money, money_sum, times_affordable
-from closebook.functions.shares import whole_share_purchase
+from closebook.functions.prices import MONEY, money, times_affordable
+from closebook.functions.shares import with_cash_reinvested
 
 _RUNS = f"array<struct<skipped: {MONEY}, cost: {MONEY}, times: bigint>>"
 
@@ -39,102 +39,81 @@ def buying_order() -> list[Column]:
 
 
 def lots_in_buying_order(*columns: str) -> Column:
-    """The aggregate that gathers a bounded number of positions for ``whole_share_purchase``."""
+    """The aggregate that gathers a bounded number of positions as the ``lots`` of a purchase."""
     return F.sort_array(F.collect_list(F.struct(*buying_order(), *columns)))
 
 
+def with_base_shares(positions: DataFrame) -> DataFrame:
+    """Add the ``base_shares`` that a position's own allocation buys, and what is ``spent`` on them."""
+    bought = positions.withColumn("base_shares", times_affordable("allocation", "start_close"))
+    return bought.withColumn("spent", money(F.expr("base_shares * start_close")))
+
+
 def buy_in_one_task(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For portfolios counted as small: each is gathered into one row. One shuffle, nothing eager."""
     others = [column for column in positions.columns if column not in (*keys, "requested_symbol")]
+    gathered = named(lots=lots_in_buying_order(*others, "base_shares"), pool=money(F.expr("sum(allocation - spent)")))
     bought = (
-        positions.repartition(*keys)
+        with_base_shares(positions)
+        .repartition(*keys)
         .groupBy(*keys)
-        .agg(lots_in_buying_order(*others).alias("lots"), *_stake())
-        .withColumn("purchase", whole_share_purchase(F.col("lots"), F.col("capital")))
-        .selectExpr("* EXCEPT (purchase)", "purchase.cash", "purchase.shares")
-        .selectExpr("* EXCEPT (lots, shares)", "posexplode_outer(arrays_zip(lots, shares)) AS (turn, held)")
+        .agg(*gathered)
+        .withColumn("purchase", with_cash_reinvested(F.col("lots"), record(cash="pool", shares="lots.base_shares")))
+        .selectExpr(*keys, "lots", "purchase.*")
+        .selectExpr(*keys, "cash", "posexplode_outer(arrays_zip(lots, shares)) AS (turn, held)")
         .selectExpr("*", "held.lots.*", "held.shares")
     )
     return _holdings(bought, positions.columns)
 
 
-def buy_across_tasks(positions: DataFrame, keys: Sequence[str], carried: DataFrame | None = None) -> DataFrame:
-    """For portfolios of any size: positions stay spread out, and only one row per portfolio changes.
+def buy_across_tasks(positions: DataFrame, keys: Sequence[str], capital: Column | None = None) -> DataFrame:
+    """For portfolios of any size: positions stay spread out, and only a wallet per portfolio changes.
 
     A position's ``reach`` is the cost of one share of everything up to its turn, which makes a run an
     interval of reach. Each run costs two scans of the positions; a handful of runs is usual.
 
-    A portfolio that has a row in ``carried`` invests that row's ``wealth`` instead of its allocations.
+    ``capital`` is the aggregate that gives a portfolio's capital, if that is more than its allocations.
     """
-    keys = list(keys)
-    queue = checkpoint(running_totals(positions, keys, buying_order(), place=F.lit(1), reach="start_close"))
-    stakes = queue.groupBy(*keys).agg(*_stake())
-    if carried is not None:
-        stakes = stakes.join(carried, keys, "left").withColumn("capital", F.coalesce("wealth", "capital"))
-    stakes, portfolio_count = checkpoint_counted(stakes)
-
-    can_buy = F.expr("cash >= cheapest")
-    wallets, still_buying = checkpoint_counted(_after_base_shares(queue, stakes, keys, portfolio_count), can_buy)
-    while still_buying:
-        wallets, still_buying = checkpoint_counted(_after_next_run(queue, wallets, keys, portfolio_count), can_buy)
+    keys, capital = list(keys), F.sum("allocation") if capital is None else capital
+    queue = running_totals(with_base_shares(positions), keys, buying_order(), place=F.lit(1), reach="start_close")
+    queue = checkpoint(queue)
+    wallet = named(cash=money(capital - F.sum("spent")), cheapest=F.min("start_close"), runs=F.array().cast(_RUNS))
+    progress = {"wallets": F.count("*"), "still_buying": F.expr("count_if(cash >= cheapest)")}
+    wallets, counts = checkpoint_measured(queue.groupBy(*keys).agg(*wallet), **progress)
+    while counts["still_buying"]:
+        wallets, counts = checkpoint_measured(_after_next_run(queue, wallets, keys, counts["wallets"]), **progress)
 
     def add_if_within(shares: Column, run: Column) -> Column:
         into_run = F.col("reach") - run.skipped
         return shares + F.when((into_run > 0) & (into_run <= run.cost), run.times).otherwise(0)
 
-    bought = queue.join(broadcast_if_few(wallets, portfolio_count), keys).withColumns(
-        {"turn": F.col("place") - 1, "shares": F.aggregate("runs", _base_shares(), add_if_within)}
+    bought = queue.join(broadcast_if_few(wallets, counts["wallets"]), keys).withColumns(
+        {"turn": F.col("place") - 1, "shares": F.aggregate("runs", "base_shares", add_if_within)}
     )
     return _holdings(bought, positions.columns)
 
 
-def _stake() -> list[Column]:
-    return named(capital=money_sum("allocation"), position_count=F.count("*"))
-
-
-def _base_shares() -> Column:
-    return times_affordable("capital", F.expr("start_close * position_count"))
-
-
 def _holdings(bought: DataFrame, position_columns: Sequence[str]) -> DataFrame:
-    return bought.withColumn("base_shares", _base_shares()).selectExpr(
+    return bought.selectExpr(
         *position_columns,
         "bigint(turn) AS turn",
         "base_shares",
         "shares - base_shares AS extra_shares",
         "shares",
-        "capital",
         "cash AS cash_remaining",
     )
 
 
-def _after_base_shares(queue: DataFrame, stakes: DataFrame, keys: list[str], portfolio_count: int) -> DataFrame:
-    """A wallet for each portfolio: its stake, its ``cash``, its ``cheapest`` price and the ``runs`` it has bought."""
-    cash = money(F.col("capital") - F.sum(_base_shares() * F.col("start_close")))
-    return (
-        queue.join(broadcast_if_few(stakes, portfolio_count), keys)
-        .groupBy(*keys, "capital", "position_count")
-        .agg(*named(cash=cash, cheapest=F.min("start_close"), runs=F.array().cast(_RUNS)))
-    )
+def _after_next_run(queue: DataFrame, wallets: DataFrame, keys: list[str], wallet_count: int) -> DataFrame:
+    """A run begins after the reach ``skipped``, at the first affordable position, and spans the reach ``cost``."""
 
+    def with_figure(known: DataFrame, **figure: Column) -> DataFrame:
+        return queue.join(broadcast_if_few(known, wallet_count), keys).groupBy(*known.columns).agg(*named(**figure))
 
-def _after_next_run(queue: DataFrame, wallets: DataFrame, keys: list[str], portfolio_count: int) -> DataFrame:
-    """A run begins after the reach ``skipped``, at the first affordable position, and spans the reach ``cost``."""
-    starts = (
-        queue.join(broadcast_if_few(wallets.select(*keys, "cash"), portfolio_count), keys)
-        .where("start_close <= cash")
-        .groupBy(*keys, "cash")
-        .agg(money(F.expr("min(reach - start_close)")).alias("skipped"))
-    )
-    runs = (
-        queue.join(broadcast_if_few(starts, portfolio_count), keys)
-        .where("reach <= skipped + cash")
-        .groupBy(*keys, "skipped")
-        .agg(money(F.expr("max(reach) - skipped")).alias("cost"))
-    )
+    begun = with_figure(wallets, skipped=money(F.expr("min(IF(start_close <= cash, reach - start_close, NULL))")))
     run = record(skipped="skipped", cost="cost", times=times_affordable("cash", "cost"))
     return (
-        wallets.join(runs, keys, "left")
+        with_figure(begun, cost=money(F.expr("max(IF(reach - skipped <= cash, reach - skipped, NULL))")))
         .withColumn("runs", F.when(F.isnull("cost"), F.col("runs")).otherwise(F.array_append("runs", run)))
         .withColumn("cash", F.expr("coalesce(cash % cost, cash)"))
         .drop("skipped", "cost")

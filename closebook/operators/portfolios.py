@@ -6,22 +6,18 @@ from pyspark.sql import functions as F
 from closebook.defaults import BENCHMARK
 from closebook.distributed.ordering import top_per_group
 from closebook.functions.columns import named
-from closebook.functions.prices import money, money_sum, relative_change, share_price, times_affordable
+from closebook.functions.prices import money, money_sum, relative_change, share_price
 from closebook.operators import totals
+from closebook.operators.allocation import with_base_shares
 from closebook.operators.book import PortfolioBook, as_positions
 from closebook.operators.histories import close_at, price_histories, with_period_bars
 
 
 def base_allocations(book: PortfolioBook) -> DataFrame:
     """The whole shares each position's own allocation buys, and what they leave of it."""
-    leftover = F.expr("allocation % start_close")
-    purchase = named(
-        base_shares=times_affordable("allocation", "start_close"),
-        spent=money(F.col("allocation") - leftover),
-        leftover=leftover,
-    )
-    positions = as_positions(book.priced_members(book.funded_terms()))
-    return positions.select("portfolio_id", "requested_symbol", "start_close", *purchase)
+    positions = with_base_shares(as_positions(book.priced_members(book.funded_terms())))
+    leftover = money(F.expr("allocation - spent")).alias("leftover")
+    return positions.select("portfolio_id", "requested_symbol", "start_close", "base_shares", "spent", leftover)
 
 
 def leftover_pools(book: PortfolioBook) -> DataFrame:
@@ -80,8 +76,8 @@ def against_benchmark(book: PortfolioBook, benchmark: str = BENCHMARK) -> DataFr
     fund_prices = (share_price(close_at(bar)).cast("double") for bar in ("first_bar", "last_bar"))
     wealth = (
         book.holdings("start_date", "end_date")
-        .groupBy("portfolio_id", "start_date", "end_date", "capital")
-        .agg(totals.end_wealth())
+        .groupBy("portfolio_id", "start_date", "end_date")
+        .agg(money_sum("allocation").alias("capital"), totals.end_wealth())
         .withColumn("fund", fund.select(F.struct("days", "closes")).scalar())
         .select("*", "fund.*")
     )

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint, checkpoint_measured
+from closebook.distributed.skew import HotKeys
 from closebook.functions.arrays import computed_once
 from closebook.functions.columns import named, record
-from closebook.functions.prices import MONEY, money, money_total, share_price
+from closebook.functions.prices import MONEY, equal_part, money, money_sum, money_total, share_price
 from closebook.functions.shares import whole_share_purchase
 from closebook.operators import totals
 from closebook.operators.allocation import buy_across_tasks, lots_in_buying_order
@@ -27,7 +28,7 @@ def quarterly_rebalance(book: PortfolioBook) -> DataFrame:
     if not book.long_lists:
         return _carry_in_one_task(positions)
     short, long = book.long_lists.split(checkpoint(positions))
-    return reduce(DataFrame.unionByName, _carry_across_tasks(long), _carry_in_one_task(short))
+    return reduce(DataFrame.unionByName, _carry_across_tasks(long, book.long_lists), _carry_in_one_task(short))
 
 
 def _quarter_positions(book: PortfolioBook) -> DataFrame:
@@ -90,16 +91,27 @@ def _ledger_entry(piece: Column, capital: Column) -> Column:
     return computed_once(whole_share_purchase(lots, capital), settled)
 
 
-def _carry_across_tasks(positions: DataFrame) -> list[DataFrame]:
+def _carry_across_tasks(positions: DataFrame, long_lists: HotKeys) -> list[DataFrame]:
     """For long lists: one distributed purchase per quarter, for all of them together."""
     positions, found = checkpoint_measured(positions, quarters=F.collect_set("quarter_start"))
-    entries, carried = [], None
+    entries: list[DataFrame] = []
     for quarter in sorted(found["quarters"]):
-        holdings = buy_across_tasks(positions.where(F.col("quarter_start") == quarter), ["portfolio_id"], carried)
-        entry = holdings.groupBy("portfolio_id", "quarter_start", "capital").agg(
-            totals.positions(), totals.cash_remaining(), totals.end_wealth()
+        piece = positions.where(F.col("quarter_start") == quarter)
+        funded = long_lists.join(piece.drop("allocation"), _stakes(piece, entries), "requested_symbol")
+        entry = (
+            buy_across_tasks(funded, ["portfolio_id"], capital=F.max("capital"))
+            .groupBy("portfolio_id", "quarter_start", "capital")
+            .agg(totals.positions(), totals.cash_remaining(), totals.end_wealth())
         )
         entries.append(checkpoint(entry))
-        ledger = reduce(DataFrame.unionByName, entries)
-        carried = ledger.groupBy("portfolio_id").agg(F.max_by("end_wealth", "quarter_start").alias("wealth"))
     return entries
+
+
+def _stakes(piece: DataFrame, earlier_entries: list[DataFrame]) -> DataFrame:
+    """Each portfolio's ``capital`` for a quarter, its wealth so far if it has begun, and the new ``allocation``."""
+    stakes = piece.groupBy("portfolio_id").agg(totals.positions(), money_sum("allocation").alias("capital"))
+    if earlier_entries:
+        ledger = reduce(DataFrame.unionByName, earlier_entries)
+        carried = ledger.groupBy("portfolio_id").agg(F.max_by("end_wealth", "quarter_start").alias("wealth"))
+        stakes = stakes.join(carried, "portfolio_id", "left").withColumn("capital", F.coalesce("wealth", "capital"))
+    return stakes.select("portfolio_id", "capital", equal_part("capital", "positions").alias("allocation"))

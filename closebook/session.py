@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works in any session it is given."""
+"""A Spark session for the command line. The library works in any session it is given, and changes none."""
 
 from collections.abc import Mapping
 
@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Prices compress to about four bytes a row, so even a megabyte of them is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Noting the Python line behind every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 

@@ -61,8 +61,6 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     Empty lines and headers are dropped. Parsing line by line, instead of with the file reader, keeps
     the exact text of a bad line and stops one stray quote from swallowing the lines after it.
     """
-    text = F.col("line_text")
-    fields = F.from_csv(text, ", ".join(f"{column} string" for column in PRICE_COLUMNS), {"escape": '"'})
     typed = record(
         symbol="fields.symbol",
         requested_symbol="fields.requested_symbol",
@@ -77,8 +75,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_close")
     )
     return (
-        lines.where(~text.isin("", ",".join(PRICE_COLUMNS)))
-        .withColumn("fields", F.when(text.rlike(_FOUR_FIELDS), fields))
+        _with_fields(lines.where(~F.col("line_text").isin("", ",".join(PRICE_COLUMNS))))
         .withColumn("typed", typed)
         .withColumn("status", status)
         .withColumn("accepted", F.when(F.col("status") == "ok", F.col("typed")))
@@ -86,6 +83,15 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add a line's ``fields`` as text, null unless there are four. Only a line with quotes needs the CSV parser."""
+    text, cells = F.col("line_text"), F.col("cells")
+    parsed = F.from_csv(text, ", ".join(f"{column} string" for column in PRICE_COLUMNS), {"escape": '"'})
+    plain = record(**{column: F.nullif(cells[place], F.lit("")) for place, column in enumerate(PRICE_COLUMNS)})
+    fields = F.when(F.size(cells) == len(PRICE_COLUMNS), plain).when(text.rlike(_FOUR_FIELDS), parsed)
+    return lines.withColumn("cells", F.when(~text.contains('"'), F.split(text, ","))).withColumn("fields", fields)
+
+
 def _strictly_cast(field: str, shape: str, data_type: str) -> Column:
     """Spark's casts also take padding, short dates and suffixes like ``4.5d``; the shape rules those out."""
     text = F.col(field)

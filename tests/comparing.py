@@ -66,7 +66,7 @@ def _same_column(one: pa.ChunkedArray, other: pa.ChunkedArray) -> bool:
     """A quick way to accept long results; whatever it does not accept is compared row by row."""
     if one.type == other.type == pa.float64():
         return one.is_null().equals(other.is_null()) and _are_close(one.to_numpy(), other.to_numpy()).all()
-    return one.equals(other)
+    return one.equals(other.cast(one.type) if pa.types.is_timestamp(other.type) else other)
 
 
 def plan_of(result: DataFrame) -> str:
