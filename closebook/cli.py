@@ -3,7 +3,7 @@
 import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook import defaults
 from closebook.functions.dates import Period
 from closebook.jobs import download, reports
-from closebook.jobs.loading import load_company_list, save_table
+from closebook.jobs.loading import load_company_list
 from closebook.plans.catalog import named_queries
 from closebook.session import build_session
-from closebook.sources.tables import SCHEMAS, stream_table
+from closebook.sources.tables import read_parquet, save_table, stream_table
+from closebook.sources.vendor import read_payload_files
 from closebook.streaming.catalog import FEED_JOBS
 
 # Holds the vendor's URL template, which keeps an access key in it off the command line.
@@ -29,89 +30,118 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options.run(spark or build_session(), options)
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="closebook", description="Spark jobs over daily closing prices.")
+    commands = parser.add_subparsers(required=True)
+    for name, run, add_options in [
+        ("report", _report, _add_report_options),
+        ("download", _download, _add_download_options),
+        ("query", _query, _add_query_options),
+        ("stream", _stream, _add_stream_options),
+    ]:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        add_options(command)
+    return parser
+
+
+def _add_list_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--companies", required=True, help="CSV with the header company_name,symbol")
+    command.add_argument("--aliases", help="Parquet table of ticker renames")
+    command.add_argument("--start-date", type=date.fromisoformat, default=defaults.REPORT_YEAR.start)
+    command.add_argument("--end-date", type=date.fromisoformat, default=defaults.REPORT_YEAR.end)
+
+
+def _period(options: argparse.Namespace) -> Period:
+    return Period(options.start_date, options.end_date)
+
+
+def _aliases(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return read_parquet(spark, options.aliases, "symbol_aliases") if options.aliases else None
+
+
+def _add_report_options(command: argparse.ArgumentParser) -> None:
+    _add_list_options(command)
+    source = command.add_mutually_exclusive_group()
+    source.add_argument("--price-files", help="price CSV files; all their dates count")
+    source.add_argument("--landing-dir", help="answers landed by a download; only the dates asked for count")
+    source.add_argument("--payload-dir", help="answers saved as symbol=NAME/*.json; only the dates asked for count")
+    command.add_argument("--output-dir", required=True)
+    command.add_argument("--leftover-strategy", choices=defaults.LEFTOVER_STRATEGIES, default=defaults.CHEAPEST_FIRST)
+    command.add_argument("--allocation", type=Decimal, default=defaults.ALLOCATION, help="dollars per ticker")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the four answers, from price files, landed vendor answers, or the prices an earlier run saved."""
-    settings = {"leftover_strategy": options.leftover_strategy, "allocation": options.allocation}
+    """Write the four answers, from price files, vendor answers, or the prices an earlier run saved."""
+    settings = {
+        "output_dir": options.output_dir,
+        "leftover_strategy": options.leftover_strategy,
+        "allocation": options.allocation,
+    }
     if options.price_files:
-        report = reports.report_from_price_files(
-            spark, options.companies, options.price_files, options.output_dir, **settings
-        )
-    elif options.landing_dir:
+        report = reports.report_from_price_files(spark, options.companies, options.price_files, **settings)
+    elif options.landing_dir or options.payload_dir:
         report = reports.report_from_vendor_responses(
             load_company_list(spark, options.companies),
-            spark.read.schema(SCHEMAS["vendor_responses"]).parquet(options.landing_dir),
-            options.output_dir,
-            Period(options.start_date, options.end_date),
+            _responses(spark, options),
+            period=_period(options),
             aliases=_aliases(spark, options),
             **settings,
         )
     else:
-        companies = load_company_list(spark, options.companies)
-        report = reports.report_from_saved_prices(companies, options.output_dir, **settings)
+        report = reports.report_from_saved_prices(load_company_list(spark, options.companies), **settings)
     report.results.show(truncate=100, vertical=True)
 
 
+def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.payload_dir:
+        return read_payload_files(spark, options.payload_dir)
+    return read_parquet(spark, options.landing_dir, "vendor_responses")
+
+
+def _add_download_options(command: argparse.ArgumentParser) -> None:
+    _add_list_options(command)
+    command.add_argument("--landing-dir", required=True)
+    command.add_argument("--pause-seconds", type=float, default=download.VendorAccess.pause_seconds)
+    command.add_argument("--connections", type=int, default=download.VendorAccess.connections)
+
+
 def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask the vendor for the listed tickers that have no landed answer yet."""
     if URL_VARIABLE not in os.environ:
         raise SystemExit(f"Set {URL_VARIABLE} to the vendor's URL, with the fields {{symbol}}, {{start}} and {{end}}.")
     access = download.VendorAccess(os.environ[URL_VARIABLE], options.pause_seconds, options.connections)
-    period = Period(options.start_date, options.end_date)
     companies = load_company_list(spark, options.companies)
-    asked = download.download_prices(companies, access, options.landing_dir, period, _aliases(spark, options))
+    asked = download.download_prices(companies, access, options.landing_dir, _period(options), _aliases(spark, options))
     print(f"Asked for {asked} symbols.")
 
 
+def _add_table_options(command: argparse.ArgumentParser, names: Sequence[str]) -> None:
+    command.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--data-dir", required=True, help="folder of Parquet tables")
+    command.add_argument("--output-dir", required=True)
+
+
+def _add_query_options(command: argparse.ArgumentParser) -> None:
+    _add_table_options(command, sorted(named_queries()))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of Parquet tables and store its rows as Parquet."""
     rows = named_queries()[options.name](spark, options.data_dir)
     save_table(rows, f"{options.output_dir}/{options.name}").show()
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    _add_table_options(command, sorted(FEED_JOBS))
+    command.add_argument("--landing-dir", required=True)
+    command.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
+    command.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
     job = FEED_JOBS[options.name](spark, f"{options.output_dir}/{options.name}", options.data_dir)
-    job.start(stream_table(spark, options.landing_dir, job.feed), options.every).awaitTermination()
+    feed = stream_table(spark, options.landing_dir, job.feed, options.files_per_batch)
+    job.start(feed, options.every).awaitTermination()
     job.result().show()
-
-
-def _aliases(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    return spark.read.schema(SCHEMAS["symbol_aliases"]).parquet(options.aliases) if options.aliases else None
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="closebook", description="Spark jobs over daily closing prices.")
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        return added
-
-    report, fetch = command("report", _report), command("download", _download)
-    query, stream = command("query", _query), command("stream", _stream)
-
-    for each in (report, fetch):
-        each.add_argument("--companies", required=True, help="CSV with the header company_name,symbol")
-        each.add_argument("--aliases", help="Parquet table of ticker renames")
-        each.add_argument("--start-date", type=date.fromisoformat, default=defaults.REPORT_YEAR.start)
-        each.add_argument("--end-date", type=date.fromisoformat, default=defaults.REPORT_YEAR.end)
-    for each in (report, query, stream):
-        each.add_argument("--output-dir", required=True)
-    for each, names in ((query, named_queries()), (stream, FEED_JOBS)):
-        each.add_argument("name", choices=sorted(names), metavar="NAME", help="one of: %(choices)s")
-        each.add_argument("--data-dir", required=True, help="folder of Parquet tables")
-
-    source = report.add_mutually_exclusive_group()
-    source.add_argument("--price-files", help="price CSV files; all their dates count")
-    source.add_argument("--landing-dir", help="landed vendor answers; only the dates asked for count")
-    report.add_argument("--leftover-strategy", choices=defaults.LEFTOVER_STRATEGIES, default=defaults.CHEAPEST_FIRST)
-    report.add_argument("--allocation", type=Decimal, default=defaults.ALLOCATION, help="dollars per ticker")
-
-    fetch.add_argument("--landing-dir", required=True)
-    fetch.add_argument("--pause-seconds", type=float, default=download.VendorAccess.pause_seconds)
-    fetch.add_argument("--connections", type=int, default=download.VendorAccess.connections)
-
-    stream.add_argument("--landing-dir", required=True)
-    stream.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
-    return parser

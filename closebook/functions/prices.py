@@ -60,6 +60,6 @@ def times_affordable(cash: ColumnOrName, cost: ColumnOrName) -> Column:
 
 def equal_part(amount: ColumnOrName, parts: ColumnOrName) -> Column:
     """One of so many equal parts of an amount, rounded down to money."""
-    smallest = money(F.lit(SMALLEST_AMOUNT))
     amount, parts = as_column(amount), as_column(parts)
-    return money((amount - amount % (parts * smallest)) / parts)
+    indivisible_rest = amount % (parts * money(F.lit(SMALLEST_AMOUNT)))
+    return money((amount - indivisible_rest) / parts)

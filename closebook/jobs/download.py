@@ -1,11 +1,13 @@
 """Asking the price vendor for the listed tickers, from the executors, and landing every answer as it came."""
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -20,7 +22,7 @@ from closebook.functions.columns import named
 from closebook.functions.dates import Period
 from closebook.operators.companies import vendor_symbols
 from closebook.sources import vendor
-from closebook.sources.tables import SCHEMAS
+from closebook.sources.tables import SCHEMAS, read_parquet
 
 # A connection lands its answers after about this many requests, which is all that a lost task repeats.
 REQUESTS_PER_TASK = 50
@@ -28,11 +30,23 @@ REQUESTS_PER_TASK = 50
 Answer = tuple[int | None, str | None]
 
 
+class Attempt(NamedTuple):
+    symbol: str
+    attempt: int
+    http_status: int | None
+    fetched_at: datetime
+    payload: str | None
+
+
+_ATTEMPT_SCHEMA = "symbol string, attempt int, http_status int, fetched_at timestamp, payload string"
+
+
 def http_get(url: str, timeout_seconds: float) -> Answer:
     """The status and body of a GET; both are ``None`` if no answer came."""
     try:
         with urlopen(url, timeout=timeout_seconds) as answer:
-            return answer.status, answer.read().decode(errors="replace")
+            # A ``file:`` URL, as of a local mirror, has no status.
+            return answer.status or vendor.HTTP_OK, answer.read().decode(errors="replace")
     except HTTPError as refusal:
         return refusal.code, refusal.read().decode(errors="replace")
     except (OSError, HTTPException):
@@ -44,22 +58,22 @@ class VendorAccess:
     """How to reach the vendor, and how hard it may be pressed.
 
     ``url_template`` has the fields ``{symbol}``, ``{start}`` and ``{end}``, and should ask for
-    unadjusted daily closes. Each of the ``connections`` waits ``pause_seconds`` after a request, and
-    that much longer with every refusal.
+    unadjusted daily closes. It may hold an access key, so it is never shown or stored. Each of the
+    ``connections`` waits ``pause_seconds`` after a request, and that much longer with every refusal.
     """
 
-    url_template: str
+    url_template: str = field(repr=False)
     pause_seconds: float = 12.5
     connections: int = 1
     max_attempts: int = 3
     timeout_seconds: float = 30
     get: Callable[[str, float], Answer] = http_get
 
-    def attempts(self, symbol: str, period: Period) -> Iterator[dict]:
+    def attempts(self, symbol: str, period: Period) -> Iterator[Attempt]:
         url = self.url_template.format(symbol=quote(symbol, safe=""), start=period.start, end=period.end)
         for attempt in range(1, self.max_attempts + 1):
             status, payload = self.get(url, self.timeout_seconds)
-            yield dict(symbol=symbol, attempt=attempt, http_status=status, fetched_at=datetime.now(UTC), payload=payload)
+            yield Attempt(symbol, attempt, status, datetime.now(UTC), payload)
             time.sleep(self.pause_seconds * (attempt if status == vendor.HTTP_THROTTLED else 1))
             if status != vendor.HTTP_THROTTLED:
                 break
@@ -70,12 +84,12 @@ def pending_requests(
 ) -> DataFrame:
     """The vendor symbols of listed tickers that have no readable, uncut answer for the whole period yet."""
     covering = responses.where((F.col("range_start") <= period.start) & (F.col("range_end") >= period.end))
-    answered = vendor.read_answers(covering).where(F.col("outcome").isin("ok", "empty")).select("symbol").distinct()
+    outcomes = vendor.outcomes_by_symbol(vendor.read_answers(covering))
     return (
         vendor_symbols(companies, aliases)
         .groupBy("symbol")
         .count()
-        .join(answered, "symbol", "left_anti")
+        .join(outcomes.where(vendor.has_outcome("ok", "empty")), "symbol", "left_anti")
         .select("symbol", *named(range_start=F.lit(period.start), range_end=F.lit(period.end), listed_tickers="count"))
     )
 
@@ -92,28 +106,29 @@ def download_prices(
     Run again, it asks only for what is still missing.
     """
     spark = companies.sparkSession
-    spark.createDataFrame([], SCHEMAS["vendor_responses"]).write.mode("append").parquet(landing_dir)
-    landed = spark.read.schema(SCHEMAS["vendor_responses"]).parquet(landing_dir)
+    spark.createDataFrame([], SCHEMAS["vendor_responses"]).limit(0).write.mode("append").parquet(landing_dir)
+    landed = read_parquet(spark, landing_dir, "vendor_responses")
     requests, request_count = checkpoint_counted(pending_requests(companies, landed, period, aliases))
+    waves = math.ceil(request_count / (REQUESTS_PER_TASK * access.connections))
+    for wave in range(waves):
+        responses = _responses_to(requests.where(F.pmod(F.xxhash64("symbol"), waves) == wave), access, period)
+        responses.select(*landed.columns).write.mode("append").parquet(landing_dir)
+    return request_count
+
+
+def _responses_to(requests: DataFrame, access: VendorAccess, period: Period) -> DataFrame:
+    """Each connection is one task, which keeps to the vendor's pace by itself."""
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for symbol in batch["symbol"]:
                 yield pd.DataFrame(access.attempts(symbol, period))
 
-    waves = -(-request_count // (REQUESTS_PER_TASK * access.connections))
-    run = F.lit(uuid.uuid4().hex)
+    wave_id = F.lit(uuid.uuid4().hex)
     labels = {
-        "response_id": F.xxhash64(run, "symbol", "attempt"),
-        "request_id": F.xxhash64(run, "symbol"),
+        "response_id": F.xxhash64(wave_id, "symbol", "attempt"),
+        "request_id": F.xxhash64(wave_id, "symbol"),
         "range_start": F.lit(period.start),
         "range_end": F.lit(period.end),
     }
-    for wave in range(waves):
-        attempts = (
-            requests.where(F.pmod(F.xxhash64("symbol"), waves) == wave)
-            .repartition(access.connections)
-            .mapInPandas(ask, "symbol string, attempt int, http_status int, fetched_at timestamp, payload string")
-        )
-        attempts.withColumns(labels).select(*landed.columns).write.mode("append").parquet(landing_dir)
-    return request_count
+    return requests.repartition(access.connections).mapInPandas(ask, _ATTEMPT_SCHEMA).withColumns(labels)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from closebook.distributed.actions import run_together
 from closebook.distributed.checkpoints import observed
 from closebook.functions.dates import is_among
-from closebook.jobs.loading import LoadedPrices, save_table
+from closebook.jobs.loading import LoadedPrices
 from closebook.operators import sketches
 from closebook.operators.bars import bars_with_symbol, daily_bars, rejected_prices
 from closebook.operators.updates import BAR_KEYS, UPDATE_ORDER, revision_history, unusable_updates, usable_updates
 from closebook.sources.stored import BatchTable, VersionedTable
-from closebook.sources.tables import SCHEMAS
+from closebook.sources.tables import SCHEMAS, save_table
 
 log = logging.getLogger(__name__)
 

@@ -11,10 +11,9 @@ from closebook.distributed.actions import run_together
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.skew import HotKeys
 from closebook.functions.dates import Period
-from closebook.jobs.loading import save_table
 from closebook.operators.companies import vendor_symbols
 from closebook.sources import csv_files, vendor
-from closebook.sources.tables import SCHEMAS
+from closebook.sources.tables import SCHEMAS, save_table
 
 log = logging.getLogger(__name__)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint_counted, observed
 from closebook.sources import csv_files
+from closebook.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +22,6 @@ class LoadedPrices:
     rejected_count: int
 
 
-def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write Parquet, replacing an earlier table, and return it as read back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def load_company_list(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a company list. Those without a symbol, which no analysis uses, are counted in the log."""
     companies, without_symbol = checkpoint_counted(csv_files.read_company_list(spark, path), F.isnull("symbol"))

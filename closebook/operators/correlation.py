@@ -4,6 +4,9 @@ Profiles are hashed by the sides of random hyperplanes (Charikar, "Similarity Es
 from Rounding Algorithms", 2002), and only tickers that share a bucket in one of several hash tables
 are compared, by their true correlation. A false link is therefore impossible, and the number of
 tables sets the chance of missing a true one. A bucket too large for one task is cut into tiles.
+
+Each table moves every profile once. A universe with fewer tiles than it would need tables is
+therefore not hashed at all: its tiles meet directly, which moves less and misses nothing.
 """
 
 import math
@@ -25,6 +28,9 @@ MIN_CORRELATION = 0.9
 # About this many profiles are compared with one another, or with as many others, in one matrix product.
 TILE_SIZE = 2_000
 
+# A bucket of more tiles than this is searched for a crowd of near copies before its tiles meet.
+CROWD_TILES = 8
+
 _BUCKET = ["table_no", "code"]
 _ENTRY = ["requested_symbol", "table_no"]
 
@@ -44,18 +50,20 @@ class HashTables:
         same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
         if same_bucket == 1:
             return cls(count=1, bits=bits)
-        if miss_chance == 0:
-            return cls(count=1, bits=0)
-        return cls(count=math.ceil(math.log(miss_chance) / math.log1p(-same_bucket)), bits=bits)
+        needed = math.log(miss_chance) / math.log1p(-same_bucket) if miss_chance else math.inf
+        return cls(count=math.ceil(needed), bits=bits) if needed < tickers / tile_size else cls(count=1, bits=0)
 
     def with_codes(self, profiles: DataFrame) -> DataFrame:
+        """Add ``codes``, a profile's bucket in each table."""
         count, bits, seed = self.count, self.bits, self.seed
+        if not bits:
+            return profiles.withColumn("codes", F.expr("array(0L)"))
 
         @F.arrow_udf("array<bigint>")
         def bucket_codes(profile: pa.Array) -> pa.Array:
             return vectors.to_lists(vectors.hyperplane_codes(vectors.to_matrix(profile), count, bits, seed))
 
-        return profiles.withColumn("codes", bucket_codes("profile"))
+        return checkpoint(profiles.withColumn("codes", bucket_codes("profile")))
 
 
 def correlated_pairs(
@@ -63,7 +71,7 @@ def correlated_pairs(
 ) -> DataFrame:
     """``symbol_a, symbol_b, correlation`` for the pairs at or above the threshold, each at most once."""
     tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
-    entries = _bucket_entries(checkpoint(tables.with_codes(profiles.rows))).selectExpr("*", "false AS linked")
+    entries = _bucket_entries(tables.with_codes(profiles.rows))
 
     def new_pairs(tiles: pa.Table) -> pa.Table:
         one, other, correlation = vectors.similar_rows(tiles, threshold)
@@ -83,22 +91,19 @@ def comovement_groups(
 ) -> DataFrame:
     """Each ticker's group, named after its smallest member: all it is linked to through chains of pairs.
 
-    By default the weakest link is missed once in a trillion, and stronger ones far less often. A
-    ``miss_chance`` of 0 leaves nothing to chance, at a cost that grows with the square of the tickers.
+    With the defaults nothing is left to chance up to about 130,000 tickers. Beyond that the weakest
+    link is missed once in a trillion, and stronger ones far less often. A ``miss_chance`` of 0 is
+    exact at any size, at a cost that grows with the square of the tickers.
     """
     tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
-    coded = checkpoint(tables.with_codes(profiles.rows))
-    entries = _bucket_entries(coded)
-    crowded = HotKeys.find(entries, _BUCKET, tile_size, profiles.count)
-
-    # Tiles are first compared only within themselves, which already connects a crowd of near copies.
-    tiles = crowded.dealt(entries, _ENTRY, "tile").selectExpr("*", "tile AS partner_tile")
-    groups = connected_groups(_spanning_links(tiles.groupBy(*_BUCKET, "tile"), threshold))
+    coded = tables.with_codes(profiles.rows)
+    crowded = HotKeys.find(_bucket_entries(coded), _BUCKET, CROWD_TILES * tile_size, profiles.count)
     if crowded:
-        _, entries = crowded.split(_bucket_entries(coded.join(_by_ticker(groups), "requested_symbol", "left")))
-        across_tiles = _spanning_links(_tile_pairs(_mark_largest_group(entries, crowded), tile_size), threshold)
-        groups = connected_groups(across_tiles.union(groups.selectExpr("root AS low", "name AS high")))
+        links = _links_with_crowds(coded, crowded, threshold, tile_size)
+    else:
+        links = _spanning_links(_tile_pairs(_bucket_entries(coded), tile_size), threshold)
 
+    groups = connected_groups(links)
     members = profiles.rows.join(_by_ticker(groups), "requested_symbol", "left").selectExpr(
         "requested_symbol", "coalesce(root, requested_symbol) AS group_symbol"
     )
@@ -112,7 +117,24 @@ def _by_ticker(groups: DataFrame) -> DataFrame:
 
 
 def _bucket_entries(coded: DataFrame) -> DataFrame:
-    return coded.selectExpr("*", "posexplode(codes) AS (table_no, code)")
+    return coded.selectExpr("*", "false AS linked", "posexplode(codes) AS (table_no, code)")
+
+
+def _links_with_crowds(coded: DataFrame, crowded: HotKeys, threshold: float, tile_size: int) -> DataFrame:
+    """Connect each crowd of near copies cheaply first, so that its members need not all meet one another.
+
+    The entries of a crowded bucket are dealt into tiles twice, in different ways, and compared only
+    within a tile. The second deal joins up what the tiles of the first have connected.
+    """
+    _, entries = crowded.split(_bucket_entries(coded))
+    dealt = crowded.dealt(entries.withColumn("deal", F.explode(F.lit([1, 2]))), [*_ENTRY, "deal"], "part")
+    tile = F.col("part") * CROWD_TILES + F.pmod(F.hash(*_ENTRY, "deal"), CROWD_TILES)
+    tiles = dealt.withColumns({"tile": tile, "partner_tile": tile}).groupBy(*_BUCKET, "deal", "tile")
+    crowds = connected_groups(_spanning_links(tiles, threshold))
+
+    known = _bucket_entries(coded.join(_by_ticker(crowds), "requested_symbol", "left"))
+    others = _spanning_links(_tile_pairs(_mark_largest_group(known, crowded), tile_size), threshold)
+    return others.union(crowds.selectExpr("root AS low", "name AS high"))
 
 
 def _mark_largest_group(entries: DataFrame, crowded: HotKeys) -> DataFrame:
@@ -120,7 +142,7 @@ def _mark_largest_group(entries: DataFrame, crowded: HotKeys) -> DataFrame:
     largest = entries.where("root IS NOT NULL").groupBy(*_BUCKET, "root").count()
     largest = largest.groupBy(*_BUCKET).agg(F.max(F.struct("count", "root")).root.alias("largest"))
     marked = crowded.join(entries, largest, "requested_symbol", "left")
-    return marked.selectExpr("*", "(root = largest) IS TRUE AS linked")
+    return marked.withColumn("linked", F.expr("(root = largest) IS TRUE"))
 
 
 def _tile_pairs(entries: DataFrame, tile_size: int) -> GroupedData:

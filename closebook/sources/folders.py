@@ -1,16 +1,20 @@
 """Looking at folders through Hadoop's file systems, so that any store Spark can read from will do."""
 
-import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark write has marked as complete."""
-    literal_parent = re.sub(r"[][{}*?\\]", r"\\\g<0>", parent)
-    pattern, files = _locate(spark, f"{literal_parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in files.globStatus(pattern) or []]
+def subfolder_names(spark: SparkSession, parent: str) -> list[str]:
+    """The names in a folder; none if it does not exist yet."""
+    path, files = _locate(spark, parent)
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write has marked the folder as complete."""
+    marker, files = _locate(spark, f"{folder}/_SUCCESS")
+    return files.exists(marker)
 
 
 def folder_bytes(spark: SparkSession, folder: str) -> int:
@@ -19,5 +23,5 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

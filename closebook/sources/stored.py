@@ -5,11 +5,13 @@ same batch again replaces it, and ``read(before=batch_id)`` shows the table as t
 Together these let any job repeat an interrupted batch without losing or doubling a row.
 
 Changing a table costs only the changed rows; the reader picks the row that stands for each key. When
-the changes have grown large beside the rest, they are folded into a new snapshot. Nothing is deleted.
+the batches have grown large or many, they are folded into a snapshot: snapshot ``n`` holds everything
+before batch ``n``. Nothing is deleted here; ``superseded_folders`` names what may be.
 """
 
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,102 +19,128 @@ from pyspark.sql import functions as F
 from closebook.distributed.checkpoints import observed
 from closebook.distributed.ordering import newest_per_key
 from closebook.functions.dates import is_among
-from closebook.sources.folders import finished_folders, folder_bytes
+from closebook.sources.folders import folder_bytes, is_finished, subfolder_names
 
-# Folding is considered after so many batches, and done if they are at least this share of the snapshot.
+# Folding is considered once in so many batches. It is done if they have grown to this share of the
+# snapshot, which keeps the cost of all folds proportional to the rows written, or to this number.
 FOLD_EVERY = 16
 FOLD_SHARE = 0.25
+FOLD_COUNT = 512
+
+_BATCH = "batch"
+_SNAPSHOT = "snapshot"
+
+
+class _Parts(NamedTuple):
+    """The folders that make up a table at one time: at most one snapshot, and the batches since."""
+
+    snapshot: list[str]
+    batches: list[str]
 
 
 class BatchTable:
-    """A table that batches only add to."""
+    """A table that batches only add to. Its snapshots are sorted by ``keys``, so that a search skips most rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.keys = list(keys)
+
+    def is_initialised(self) -> bool:
+        return bool(self._parts().snapshot)
+
+    def initialise(self, rows: DataFrame) -> None:
+        """Give the table the rows it starts from."""
+        self._save(rows, self._folder(_SNAPSHOT, 0))
 
     def write(self, batch_id: int, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Store a batch, and return the aggregates ``measures`` over it."""
         rows, observation = observed(rows, **measures) if measures else (rows, None)
-        self._save(rows, "batch", batch_id)
+        self._save(rows, self._folder(_BATCH, batch_id))
+        self._fold_if_due(batch_id + 1)
         return observation.get if observation else {}
 
-    def write_unseen(
-        self, batch_id: int, rows: DataFrame, keys: Sequence[str], day: str, **measures: Column
-    ) -> dict[str, Any]:
-        """Store one copy of each row whose key no earlier batch has, however long ago that was.
-
-        Copies agree in the date column ``day``, so only the stored rows of the batch's days are searched.
-        """
-        unseen = rows.dropDuplicates()
-        if earlier := self._finished("batch", before=batch_id):
-            days = [row[day] for row in rows.select(day).distinct().collect()]
-            unseen = unseen.join(self._load("batch", earlier).where(is_among(day, days)), list(keys), "left_anti")
-        return self.write(batch_id, unseen.sortWithinPartitions(day), **measures)
-
     def batch(self, batch_id: int) -> DataFrame:
-        return self._load("batch", [batch_id])
+        return self._load([self._folder(_BATCH, batch_id)])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._load("batch", self._finished("batch", before))
+        snapshot, batches = self._parts(before)
+        return self._load(snapshot + batches)
 
     def next_batch_id(self) -> int:
-        return max(self._finished("batch"), default=-1) + 1
+        return next(self._finished(_BATCH), -1) + 1
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch needs, for a retention job to remove."""
+        needed_from = next(self._finished(_SNAPSHOT, below=self.next_batch_id()), 0)
+        batches = [self._folder(_BATCH, number) for number in self._finished(_BATCH, below=needed_from)]
+        snapshots = self._finished(_SNAPSHOT, below=needed_from, at_least=1)
+        return sorted([*batches, *(self._folder(_SNAPSHOT, number) for number in snapshots)])
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:09d}"
 
-    def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        names = (name.partition("-") for name in finished_folders(self.spark, self.path))
-        numbers = (int(number) for prefix, _, number in names if prefix == kind)
-        return sorted(number for number in numbers if before is None or number < before)
+    def _finished(self, kind: str, below: int | None = None, at_least: int = 0) -> Iterator[int]:
+        """The numbers of the complete folders of one kind, the latest first."""
+        names = (name.partition("-") for name in subfolder_names(self.spark, self.path))
+        numbers = sorted((int(number) for prefix, _, number in names if prefix == kind), reverse=True)
+        wanted = (number for number in numbers if at_least <= number and (below is None or number < below))
+        return (number for number in wanted if is_finished(self.spark, self._folder(kind, number)))
+
+    def _parts(self, before: int | None = None) -> _Parts:
+        snapshot = list(islice(self._finished(_SNAPSHOT, below=None if before is None else before + 1), 1))
+        batches = self._finished(_BATCH, below=before, at_least=max(snapshot, default=0))
+        return _Parts(
+            [self._folder(_SNAPSHOT, number) for number in snapshot],
+            [self._folder(_BATCH, number) for number in batches],
+        )
+
+    def _fold_if_due(self, next_batch_id: int) -> None:
+        if next_batch_id % FOLD_EVERY:
+            return
+        parts = self._parts(next_batch_id)
+        snapshot_bytes, batch_bytes = (sum(folder_bytes(self.spark, folder) for folder in part) for part in parts)
+        if batch_bytes > FOLD_SHARE * snapshot_bytes or len(parts.batches) >= FOLD_COUNT:
+            rows, order = self.read(before=next_batch_id), self._snapshot_order()
+            self._save(rows.sortWithinPartitions(*order) if order else rows, self._folder(_SNAPSHOT, next_batch_id))
+
+    def _snapshot_order(self) -> list[Column | str]:
+        return list(self.keys)
 
-    def _save(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(kind, number))
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _load(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             # The limit lets the optimiser drop every join and union with this side.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(self._folder(kind, number) for number in numbers))
-
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-class _MergedTable(BatchTable):
-    """A table with one row per key. Snapshot ``n`` holds everything before batch ``n``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+class OnceOnlyTable(BatchTable):
+    """A table that keeps the first copy of each key, however long after it further copies come.
 
-    def is_initialised(self) -> bool:
-        return bool(self._finished("snapshot"))
+    Copies agree in all columns, and so in the date ``day``: a batch searches only the rows of its own days.
+    """
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Give the table the rows it starts from, one per key."""
-        self._save(rows, "snapshot", 0)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], day: str) -> None:
+        super().__init__(spark, path, schema, keys)
+        self.day = day
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches since."""
-        snapshot = self._finished("snapshot", None if before is None else before + 1)[-1:]
-        return snapshot, [number for number in self._finished("batch", before) if number >= max(snapshot, default=0)]
+    def merge(self, batch_id: int, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+        """Store the rows that are new, and return the aggregates ``measures`` over them."""
+        unseen = rows.dropDuplicates()
+        if any(self._parts(before=batch_id)):
+            days = [row[self.day] for row in rows.select(self.day).distinct().collect()]
+            unseen = unseen.join(self.read(before=batch_id).where(is_among(self.day, days)), self.keys, "left_anti")
+        return self.write(batch_id, unseen.sortWithinPartitions(self.day), **measures)
 
     def _snapshot_order(self) -> list[Column | str]:
-        return list(self.keys)
-
-    def _fold_if_due(self, next_batch_id: int) -> None:
-        def size(kind: str, numbers: Sequence[int]) -> int:
-            return sum(folder_bytes(self.spark, self._folder(kind, number)) for number in numbers)
+        return [self.day]
 
-        if next_batch_id % FOLD_EVERY == 0:
-            snapshot, batches = self._parts(next_batch_id)
-            if batches and size("batch", batches) >= FOLD_SHARE * size("snapshot", snapshot):
-                folded = self.read(before=next_batch_id).sortWithinPartitions(*self._snapshot_order())
-                self._save(folded, "snapshot", next_batch_id)
 
-
-class KeyedTable(_MergedTable):
+class KeyedTable(BatchTable):
     """A table in which the latest batch to mention a key replaces or removes its row."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
@@ -121,7 +149,6 @@ class KeyedTable(_MergedTable):
     def merge(self, batch_id: int, rows: DataFrame, removed: Column | bool = False) -> None:
         """Store one row per key; those that meet the condition ``removed`` delete their key."""
         self.write(batch_id, rows.withColumns({"removed": F.lit(removed), "batch_id": F.lit(batch_id)}))
-        self._fold_if_due(batch_id + 1)
 
     def replace(self, batch_id: int, old_rows: DataFrame, new_rows: DataFrame) -> None:
         """Put ``new_rows`` in the place of ``old_rows``, storing only what differs."""
@@ -132,15 +159,15 @@ class KeyedTable(_MergedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         snapshot, batches = self._parts(before)
-        changes = self._load("batch", batches)
+        changes = self._load(batches)
         latest = newest_per_key(changes, self.keys, ["batch_id"]) if len(batches) > 1 else changes
         rows = latest.where("NOT removed")
         if snapshot:
-            rows = rows.unionByName(self._load("snapshot", snapshot).join(changes, self.keys, "left_anti"))
+            rows = rows.unionByName(self._load(snapshot).join(changes, self.keys, "left_anti"))
         return rows.drop("removed", "batch_id")
 
 
-class VersionedTable(_MergedTable):
+class VersionedTable(BatchTable):
     """A table in which each key's greatest version stands, in whatever batch it came.
 
     The rows it starts from have a null version and give way to any other.
@@ -154,16 +181,14 @@ class VersionedTable(_MergedTable):
 
     def merge(self, batch_id: int, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Store the newest of the rows for each key, without reading the table."""
-        measured = self.write(batch_id, self._newest(rows), **measures)
-        self._fold_if_due(batch_id + 1)
-        return measured
+        return self.write(batch_id, self._newest(rows), **measures)
 
     def read(self, before: int | None = None) -> DataFrame:
         snapshot, batches = self._parts(before)
-        changes = self._load("batch", batches)
+        changes = self._load(batches)
         if not snapshot:
             return self._newest(changes) if len(batches) > 1 else changes
-        folded, has_version = self._load("snapshot", snapshot), self._has_version()
+        folded, has_version = self._load(snapshot), self._has_version()
         untouched = folded.where(~has_version).join(changes, self.keys, "left_anti")
         return self._newest(folded.where(has_version).union(changes)).unionByName(untouched)
 
@@ -173,17 +198,15 @@ class VersionedTable(_MergedTable):
         batch = self.batch(batch_id).where(among)
         if not snapshot and not batches:
             return batch
-        earlier = self._load("batch", batches)
-        if snapshot:
-            earlier = earlier.union(self._load("snapshot", snapshot).where(self._has_version()))
-        return self._newest(batch.unionByName(earlier.where(among).join(batch, self.keys, "left_semi")))
+        earlier = self._load(snapshot + batches).where(self._has_version()).where(among)
+        return self._newest(batch.unionByName(earlier.join(batch, self.keys, "left_semi")))
 
     def _snapshot_order(self) -> list[Column | str]:
         """Rows without a version lie apart, so that a search among the others skips them."""
         return [self._has_version(), *self.keys]
 
     def _has_version(self) -> Column:
-        return F.col(self.version[0]).isNotNull()
+        return F.isnotnull(self.version[0])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, self.version)

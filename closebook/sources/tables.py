@@ -1,4 +1,4 @@
-"""The input tables and their declared schemas. Nothing is ever inferred from the data."""
+"""Parquet tables, and the declared schemas of the input tables. Nothing is ever inferred from the data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,15 +27,26 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder with the schema of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table stored as ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write Parquet, replacing an earlier table, and return it as read back."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])

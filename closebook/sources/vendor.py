@@ -1,6 +1,6 @@
 """Landed answers of the price vendor: JSON like ``{"results": [{"t": <epoch ms>, "c": <close>}]}``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.distributed.ordering import newest_per_key
@@ -24,6 +24,17 @@ ITEM_SCHEMA = "struct<t: bigint, c: double>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
+def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers that were saved as ``<folder>/symbol=<name>/*.json``, as responses fetched when their file was written."""
+    files = spark.read.schema("payload string, symbol string").text(folder, wholetext=True, pathGlobFilter="*.json")
+    labels = named(
+        response_id=F.xxhash64("_metadata.file_path"),
+        http_status=F.lit(HTTP_OK),
+        fetched_at="_metadata.file_modification_time",
+    )
+    return files.select("symbol", *labels, "payload")
+
+
 def read_answers(responses: DataFrame) -> DataFrame:
     """Add each response's parsed ``items``, null unless it succeeded and is readable, and its ``outcome``."""
     status, item_count = F.col("http_status"), F.array_size("items")
@@ -96,10 +107,18 @@ def latest_closes(offers: DataFrame) -> DataFrame:
     return newest_per_key(offers, OFFER_KEYS, OFFER_ORDER)
 
 
+def outcomes_by_symbol(answers: DataFrame) -> DataFrame:
+    """Each symbol that was asked for, with the different ``outcomes`` it had."""
+    return answers.groupBy("symbol").agg(F.sort_array(F.collect_set("outcome")).alias("outcomes"))
+
+
+def has_outcome(*wanted: str) -> Column:
+    return F.arrays_overlap("outcomes", F.lit(list(wanted)))
+
+
 def symbols_without_items(answers: DataFrame) -> DataFrame:
-    """The symbols that were asked for and never got a single item, with the different ``outcomes`` they had."""
-    symbols = answers.groupBy("symbol").agg(F.sort_array(F.collect_set("outcome")).alias("outcomes"))
-    return symbols.where("NOT arrays_overlap(outcomes, array('ok', 'capped'))")
+    """The symbols that never got a single item, with their ``outcomes``."""
+    return outcomes_by_symbol(answers).where(~has_outcome("ok", "capped"))
 
 
 def request_outcomes(responses: DataFrame) -> DataFrame:

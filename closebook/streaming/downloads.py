@@ -8,7 +8,7 @@ from closebook.distributed.skew import broadcast_if_few
 from closebook.functions.columns import named
 from closebook.functions.dates import MICROS_PER_SECOND, utc_date
 from closebook.sources import vendor
-from closebook.sources.stored import BatchTable, KeyedTable, VersionedTable
+from closebook.sources.stored import BatchTable, KeyedTable, OnceOnlyTable, VersionedTable
 from closebook.sources.tables import SCHEMAS
 from closebook.streaming.job import FeedJob
 
@@ -59,8 +59,12 @@ class ThrottleEpisodes(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, pause_seconds: int = 300) -> None:
         super().__init__(spark, folder)
         self.pause = pause_seconds * MICROS_PER_SECOND
-        self.refusals = BatchTable(
-            spark, f"{folder}/refusals", "request_id bigint, attempt int, micros bigint, fetched_on date"
+        self.refusals = OnceOnlyTable(
+            spark,
+            f"{folder}/refusals",
+            "request_id bigint, attempt int, micros bigint, fetched_on date",
+            ["request_id", "attempt", "micros"],
+            "fetched_on",
         )
         self.episodes = KeyedTable(
             spark,
@@ -74,8 +78,7 @@ class ThrottleEpisodes(FeedJob):
         return stream.where(F.col("http_status") == vendor.HTTP_THROTTLED).select("request_id", "attempt", *time)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        span = {"first": F.min("micros"), "last": F.max("micros")}
-        new = self.refusals.write_unseen(batch_id, batch, ["request_id", "attempt", "micros"], "fetched_on", **span)
+        new = self.refusals.merge(batch_id, batch, first=F.min("micros"), last=F.max("micros"))
         if new["first"] is None:
             return
         start, end = F.unix_micros("episode_start"), F.unix_micros("episode_end")

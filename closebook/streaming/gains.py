@@ -1,5 +1,7 @@
 """Gains per ticker, and portfolio values, kept current from the price feed."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +89,20 @@ class LivePortfolioValues(RunningGains):
     def fix_holdings(self, book: PortfolioBook) -> None:
         """Store the holdings and their opening values, unless an earlier run has."""
         if not self.values.is_initialised():
-            self.holdings.write(0, book.holdings().select("portfolio_id", "requested_symbol", "shares", "end_close"))
+            self.holdings.initialise(book.holdings().select("portfolio_id", "requested_symbol", "shares", "end_close"))
             opening = self.holdings.read().groupBy("portfolio_id").agg(totals.end_value())
             self.values.initialise(opening.selectExpr("portfolio_id", "end_value AS live_value", "0L AS repriced"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.values.is_initialised():
             raise RuntimeError("Call fix_holdings before starting the stream.")
-        self._popular_tickers = HotKeys.find(self.holdings.read(), ["requested_symbol"])
         return stream
 
+    @cached_property
+    def _popular_tickers(self) -> HotKeys:
+        holdings = self.holdings.read()
+        return HotKeys.find(holdings, ["requested_symbol"], row_count=holdings.count())
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
         price = share_price("end_close")

@@ -14,7 +14,7 @@ from closebook.operators.updates import update_status
 from closebook.operators.weekly import weekly_returns
 from closebook.sources.stored import BatchTable
 from closebook.streaming.job import FeedJob
-from closebook.streaming.update_log import LOG_SCHEMA, log_once, with_published_on
+from closebook.streaming.update_log import update_table, with_published_on
 
 
 class SealedWeeklyReport(FeedJob):
@@ -31,7 +31,7 @@ class SealedWeeklyReport(FeedJob):
         self.companies = companies
         self.grace_millis = grace_hours * SECONDS_PER_HOUR * 1_000
         self.prices = PriceTable(spark, folder)
-        self.set_aside = BatchTable(spark, f"{folder}/set_aside", LOG_SCHEMA)
+        self.set_aside = update_table(spark, f"{folder}/set_aside")
         self.progress = BatchTable(spark, f"{folder}/progress", "open_from date")
         self.report = BatchTable(
             spark,
@@ -53,7 +53,7 @@ class SealedWeeklyReport(FeedJob):
         *_, now = run_together(
             self.spark,
             lambda: self.prices.merge_batch(batch_id, judged.where("status = 'ok'")),
-            lambda: log_once(self.set_aside, batch_id, judged.where("status != 'ok'")),
+            lambda: self.set_aside.merge(batch_id, judged.where("status != 'ok'")),
             lambda: self.progress.write(batch_id, progress, open_from=F.max("open_from")),
         )
         if now["open_from"] != was_open_from:

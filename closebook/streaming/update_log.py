@@ -11,20 +11,20 @@ from closebook.distributed.actions import run_together
 from closebook.functions.columns import named
 from closebook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date
 from closebook.operators.updates import update_status
-from closebook.sources.stored import BatchTable
+from closebook.sources.stored import BatchTable, OnceOnlyTable
 from closebook.sources.tables import SCHEMAS
 from closebook.streaming.job import FeedJob
 
-LOG_SCHEMA = f"{SCHEMAS['price_updates']}, status string, published_on date"
+_JUDGED_UPDATE = f"{SCHEMAS['price_updates']}, status string"
 
 
 def with_published_on(updates: DataFrame) -> DataFrame:
     return updates.withColumn("published_on", utc_date(F.unix_millis("published_at")))
 
 
-def log_once(table: BatchTable, batch_id: int, updates: DataFrame) -> None:
-    """Append the updates that the table does not have yet."""
-    table.write_unseen(batch_id, updates, ["update_id"], "published_on")
+def update_table(spark: SparkSession, path: str, columns: str = _JUDGED_UPDATE) -> OnceOnlyTable:
+    """A table that stores each update once. It takes rows ``with_published_on``."""
+    return OnceOnlyTable(spark, path, f"{columns}, published_on date", ["update_id"], "published_on")
 
 
 class UpdateLog(FeedJob):
@@ -32,8 +32,8 @@ class UpdateLog(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.log = BatchTable(spark, f"{folder}/log", LOG_SCHEMA)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", LOG_SCHEMA)
+        self.log = update_table(spark, f"{folder}/log")
+        self.quarantine = update_table(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_published_on(stream.withColumn("status", update_status()))
@@ -41,8 +41,8 @@ class UpdateLog(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
-            lambda: log_once(self.log, batch_id, batch.where("status = 'ok'")),
-            lambda: log_once(self.quarantine, batch_id, batch.where("status != 'ok'")),
+            lambda: self.log.merge(batch_id, batch.where("status = 'ok'")),
+            lambda: self.quarantine.merge(batch_id, batch.where("status != 'ok'")),
         )
 
     def result(self) -> DataFrame:
@@ -59,10 +59,8 @@ class FeedLateness(FeedJob):
         super().__init__(spark, folder)
         self.trading_days = trading_days
         self.late_after_seconds = late_after_hours * SECONDS_PER_HOUR
-        self.seen = BatchTable(
-            spark,
-            f"{folder}/seen",
-            "update_id bigint, trade_date date, withdrawn boolean, published_at timestamp, published_on date",
+        self.seen = update_table(
+            spark, f"{folder}/seen", "update_id bigint, trade_date date, withdrawn boolean, published_at timestamp"
         )
         self.hours = BatchTable(
             spark,
@@ -75,7 +73,7 @@ class FeedLateness(FeedJob):
         return with_published_on(stream.select("update_id", "trade_date", "withdrawn", "published_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log_once(self.seen, batch_id, batch)
+        self.seen.merge(batch_id, batch)
         delay = (F.unix_micros("published_at") - F.unix_micros("closes_at")) / MICROS_PER_SECOND
         hour = F.floor(F.unix_seconds("published_at") / SECONDS_PER_HOUR)
         figures = named(

@@ -1,10 +1,13 @@
 """Profiles, correlated pairs and groups against comparing every pair."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from closebook.functions import vectors
+from closebook.operators import correlation
 from closebook.operators.correlation import TILE_SIZE, HashTables, comovement_groups, correlated_pairs
 from closebook.operators.profiles import ReturnProfiles, return_profiles
 from closebook.sources.tables import read_tables
@@ -49,8 +52,24 @@ def test_profiles_are_clipped_filled_centred_and_scaled(spark, awkward, awkward_
     assert all(np.allclose(found[ticker], expected[ticker]) for ticker in expected)
 
 
-@pytest.mark.parametrize("tile_size, miss_chance", [(TILE_SIZE, 1e-3), (60, 1e-3), (100, 0)])
-def test_pairs_are_true_unique_and_nearly_all(crowd, profiles, tile_size, miss_chance):
+@pytest.fixture
+def hash_as_if_many(monkeypatch):
+    """Makes so few tickers go through the hash tables that sixteen buckets would need."""
+
+    def hash_as_if_many(miss_chance):
+        same_bucket = (1 - math.acos(0.9) / math.pi) ** 4
+        tables = HashTables(count=math.ceil(math.log(miss_chance, 1 - same_bucket)), bits=4)
+        monkeypatch.setattr(HashTables, "sized_for", lambda *_: tables)
+
+    return hash_as_if_many
+
+
+@pytest.mark.parametrize(
+    "tile_size, miss_chance, hashed", [(TILE_SIZE, 1e-3, False), (60, 1e-3, True), (100, 0, False)]
+)
+def test_pairs_are_true_unique_and_nearly_all(crowd, profiles, hash_as_if_many, tile_size, miss_chance, hashed):
+    if hashed:
+        hash_as_if_many(miss_chance)
     names, matrix = crowd
     products = matrix @ matrix.T
     true_pairs = {(names[a], names[b]): products[a, b] for a, b in zip(*np.nonzero(np.triu(products >= 0.9, 1)))}
@@ -59,8 +78,15 @@ def test_pairs_are_true_unique_and_nearly_all(crowd, profiles, tile_size, miss_c
     assert all(abs(row.correlation - true_pairs[row[:2]]) < 1e-12 for row in rows)
 
 
-@pytest.mark.parametrize("tile_size, miss_chance", [(TILE_SIZE, 1e-12), (60, 1e-12), (40, 0)])
-def test_groups_equal_those_from_all_pairs(crowd, profiles, tile_size, miss_chance):
+@pytest.mark.parametrize(
+    "tile_size, miss_chance, hashed", [(TILE_SIZE, 1e-12, False), (60, 1e-12, True), (40, 0, False), (250, 0, False)]
+)
+def test_groups_equal_those_from_all_pairs(
+    crowd, profiles, hash_as_if_many, monkeypatch, tile_size, miss_chance, hashed
+):
+    monkeypatch.setattr(correlation, "CROWD_TILES", 2)
+    if hashed:
+        hash_as_if_many(miss_chance)
     names, matrix = crowd
     reached = matrix @ matrix.T >= 0.9
     for _ in range(len(names).bit_length()):
@@ -69,6 +95,13 @@ def test_groups_equal_those_from_all_pairs(crowd, profiles, tile_size, miss_chan
     assert_same_rows(comovement_groups(profiles, miss_chance=miss_chance, tile_size=tile_size).collect(), expected)
 
 
+@pytest.mark.parametrize("tickers", [0, 1, 3_000, 130_000, 10**6, 10**9])
+def test_hash_tables_keep_to_the_chance_of_a_miss(tickers):
+    tables = HashTables.sized_for(tickers, 0.9, 1e-12, TILE_SIZE)
+    assert (1 - (1 - math.acos(0.9) / math.pi) ** tables.bits) ** tables.count <= 1e-12
+    assert (tables.bits > 0) == (tickers > 130_000)
+
+
 def test_comparisons_grow_far_slower_than_the_pairs():
     def comparisons(tickers):
         tables = HashTables.sized_for(tickers, 0.9, 1e-12, TILE_SIZE)

@@ -148,8 +148,8 @@ def test_refused_requests_are_tried_again_after_longer_pauses(monkeypatch):
     pauses, urls, answers = [], [], iter([(429, ""), (429, ""), (200, "{}"), (500, "")])
     monkeypatch.setattr(download.time, "sleep", pauses.append)
     access = download.VendorAccess("{symbol}/{start}/{end}", 2, get=lambda url, _: urls.append(url) or next(answers))
-    assert [row["http_status"] for row in access.attempts("A/B", download.REPORT_YEAR)] == [429, 429, 200]
-    assert [row["http_status"] for row in access.attempts("C", download.REPORT_YEAR)] == [500]
+    assert [row.http_status for row in access.attempts("A/B", download.REPORT_YEAR)] == [429, 429, 200]
+    assert [row.http_status for row in access.attempts("C", download.REPORT_YEAR)] == [500]
     assert pauses == [2, 4, 2, 2] and urls[0] == "A%2FB/2025-01-01/2025-12-31"
 
 

@@ -1,10 +1,12 @@
 """Tables that grow by batches: repeats, interruptions and folding."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from closebook.sources import stored
-from closebook.sources.stored import BatchTable, KeyedTable, VersionedTable
+from closebook.sources.stored import BatchTable, KeyedTable, OnceOnlyTable, VersionedTable
 from tests.building import day
 
 NAMED = "name string, value int"
@@ -27,12 +29,14 @@ def test_a_batch_that_failed_part_way_does_not_count(spark, frame, tmp_path):
     assert table.read().collect() == [] and table.next_batch_id() == 0
 
 
-def test_copies_are_dropped_however_late_they_come(spark, frame, tmp_path):
+@pytest.mark.parametrize("fold_every", [stored.FOLD_EVERY, 2])
+def test_copies_are_dropped_however_late_they_come(spark, frame, tmp_path, monkeypatch, fold_every):
+    monkeypatch.setattr(stored, "FOLD_EVERY", fold_every)
     schema = "name string, sent_on date"
-    table = BatchTable(spark, str(tmp_path), schema)
+    table = OnceOnlyTable(spark, str(tmp_path), schema, ["name"], "sent_on")
     old, new = ("old", day("2020-01-01")), ("new", day("2025-01-01"))
     for batch_id, rows in enumerate([[old, old], [], [new, old], [new]]):
-        table.write_unseen(batch_id, frame(schema, rows), ["name"], "sent_on")
+        table.merge(batch_id, frame(schema, rows))
     assert sorted(table.read().collect()) == [new, old]
 
 
@@ -48,6 +52,21 @@ def test_keyed_rows_are_replaced_and_removed_across_folds(spark, frame, tmp_path
     assert [dict(table.read(before=batch_id).collect()) for batch_id in range(6)] == states
 
 
+def test_many_small_batches_are_folded_and_then_no_longer_read(spark, frame, tmp_path, monkeypatch):
+    for setting, value in {"FOLD_EVERY": 1, "FOLD_SHARE": 1_000, "FOLD_COUNT": 2}.items():
+        monkeypatch.setattr(stored, setting, value)
+    table = BatchTable(spark, str(tmp_path), NAMED)
+    table.initialise(frame(NAMED, [("start", -1)]))
+    for batch_id in range(6):
+        table.write(batch_id, frame(NAMED, [("added", batch_id)]))
+    assert sorted(row.value for row in table.read().collect()) == list(range(-1, 6))
+
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert superseded == {"snapshot-000000002", *(f"batch-00000000{number}" for number in range(4))}
+    needed = [table.read(), table.read(before=5), table.batch(5), table.read(before=0)]
+    assert superseded.isdisjoint(Path(file).parent.name for rows in needed for file in rows.inputFiles())
+
+
 def test_replacing_stores_only_the_differences(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), NAMED, ["name"])
     table.merge(0, frame(NAMED, [("same", 1), ("changed", 2), ("gone", 3)]))
