@@ -1,6 +1,6 @@
 """The settings of the standard yearly report. Every operator takes them as parameters."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from closebook.functions.dates import Period
@@ -10,6 +10,9 @@ FIRST_HALF = Period(date(2025, 1, 1), date(2025, 6, 30))
 SECOND_HALF = Period(date(2025, 7, 1), date(2025, 12, 31))
 GROWTH_MONTHS = 6
 
+# What is published after this instant was not known when the report year ended.
+REPORT_CUTOFF = datetime(2026, 1, 1, tzinfo=UTC)
+
 # Dollars given to each ticker of an equal-weight portfolio.
 ALLOCATION = Decimal(10_000)
 

@@ -9,6 +9,14 @@ from closebook.distributed.checkpoints import checkpoint
 from closebook.functions.columns import ColumnOrName
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``block``, which cuts the sorted rows into ranges of about equal size, however large a group is.
+
+    The cuts come from a sample and may differ between evaluations: checkpoint before using blocks twice.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **amounts: ColumnOrName
 ) -> DataFrame:
@@ -16,10 +24,10 @@ def running_totals(
 
     ``order`` must tell all rows of a group apart; with no ``keys`` the whole table is one group.
 
-    A plain window would sort each group in one task. Here the rows are cut by range into blocks of
-    about equal size, each block is summed by itself, and only the block totals are combined.
+    A plain window would sort each group in one task. Here each block is summed by itself, and
+    only the block totals are combined.
     """
-    blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+    blocks = checkpoint(in_blocks(rows, keys, order))
     block_keys = [*keys, "block"]
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     within_block = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -12,7 +12,8 @@ from closebook.functions.dates import is_among
 from closebook.jobs.loading import LoadedPrices
 from closebook.operators import sketches
 from closebook.operators.bars import bars_with_symbol, daily_bars, rejected_prices
-from closebook.operators.updates import BAR_KEYS, UPDATE_ORDER, revision_history, unusable_updates, usable_updates
+from closebook.operators.revisions import revision_history
+from closebook.operators.updates import BAR_KEYS, UPDATE_ORDER, unusable_updates, usable_updates
 from closebook.sources.stored import BatchTable, VersionedTable
 from closebook.sources.tables import SCHEMAS, save_table
 

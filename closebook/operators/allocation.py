@@ -66,17 +66,22 @@ def buy_in_one_task(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _holdings(bought, positions.columns)
 
 
-def buy_across_tasks(positions: DataFrame, keys: Sequence[str], capital: Column | None = None) -> DataFrame:
-    """For portfolios of any size: positions stay spread out, and only a wallet per portfolio changes.
+def buy_across_tasks(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For portfolios of any size: positions stay spread out, and only a wallet per portfolio changes."""
+    return buy_queued(queued(positions, keys), keys, capital=F.sum("allocation"))
 
-    A position's ``reach`` is the cost of one share of everything up to its turn, which makes a run an
-    interval of reach. Each run costs two scans of the positions; a handful of runs is usual.
 
-    ``capital`` is the aggregate that gives a portfolio's capital, if that is more than its allocations.
+def queued(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each position's ``place`` in the buying order and its ``reach``, the cost of one share of all up to it."""
+    return running_totals(positions, keys, buying_order(), place=F.lit(1), reach="start_close")
+
+
+def buy_queued(positions: DataFrame, keys: Sequence[str], capital: Column) -> DataFrame:
+    """Buy ``queued`` positions with what the aggregate ``capital`` gives for their portfolio.
+
+    A run is an interval of reach. Finding one costs two scans of the positions; a handful of runs is usual.
     """
-    keys, capital = list(keys), F.sum("allocation") if capital is None else capital
-    queue = running_totals(with_base_shares(positions), keys, buying_order(), place=F.lit(1), reach="start_close")
-    queue = checkpoint(queue)
+    keys, queue = list(keys), checkpoint(with_base_shares(positions))
     wallet = named(cash=money(capital - F.sum("spent")), cheapest=F.min("start_close"), runs=F.array().cast(_RUNS))
     progress = {"wallets": F.count("*"), "still_buying": F.expr("count_if(cash >= cheapest)")}
     wallets, counts = checkpoint_measured(queue.groupBy(*keys).agg(*wallet), **progress)
@@ -90,7 +95,7 @@ def buy_across_tasks(positions: DataFrame, keys: Sequence[str], capital: Column
     bought = queue.join(broadcast_if_few(wallets, counts["wallets"]), keys).withColumns(
         {"turn": F.col("place") - 1, "shares": F.aggregate("runs", "base_shares", add_if_within)}
     )
-    return _holdings(bought, positions.columns)
+    return _holdings(bought, positions.drop("place", "reach").columns)
 
 
 def _holdings(bought: DataFrame, position_columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Many portfolios at once, each with its own tickers, period, allocation and leftover strategy."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ class PortfolioBook:
     ) -> None:
         self.prices = prices
         self.portfolios = portfolios
-        self.histories = price_histories(prices)
+        self.group_limit = group_limit
         self.members, member_bound = members.where("requested_symbol IS NOT NULL").distinct(), members.count()
         if member_bound > group_limit:
             self.members, member_bound = checkpoint_counted(self.members)
@@ -37,6 +39,10 @@ class PortfolioBook:
         """The book kept in a folder of Parquet tables."""
         return cls(*read_tables(spark, data_dir, "daily_prices", "portfolios", "portfolio_members"))
 
+    @cached_property
+    def histories(self) -> DataFrame:
+        return price_histories(self.prices)
+
     def terms(self, leftover_strategy: str | None = None) -> DataFrame:
         """Each portfolio's settings; ``leftover_strategy`` overrides the portfolios' own."""
         strategy = F.col("leftover_strategy")
@@ -65,13 +71,21 @@ class PortfolioBook:
         """
         return with_period_bars(self.members_with(terms, self.histories)).where("first_bar <= last_bar")
 
-    def buy(self, positions: DataFrame) -> DataFrame:
-        """The positions with their shares, each portfolio bought in the way that suits its size."""
-        keys = ["portfolio_id"]
+    def by_size(self, positions: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The positions of the portfolios that fit one task, and those of the others if there are any."""
         if not self.long_lists:
-            return buy_in_one_task(positions, keys)
-        short, long = self.long_lists.split(checkpoint(positions))
-        return buy_in_one_task(short, keys).unionByName(buy_across_tasks(long, keys))
+            return positions, None
+        positions = checkpoint(positions)
+        priced = positions.select("portfolio_id", "requested_symbol").distinct()
+        large = HotKeys.find(priced, ["portfolio_id"], self.group_limit)
+        return large.split(positions) if large else (positions, None)
+
+    def buy(self, positions: DataFrame, *other_keys: str) -> DataFrame:
+        """The positions with their shares: a purchase per portfolio, and per value of the ``other_keys``."""
+        keys = ["portfolio_id", *other_keys]
+        small, large = self.by_size(positions)
+        holdings = buy_in_one_task(small, keys)
+        return holdings if large is None else holdings.unionByName(buy_across_tasks(large, keys))
 
     def holdings(self, *kept: ColumnOrName, leftover_strategy: str | None = None) -> DataFrame:
         """The bought positions of all portfolios that have money."""

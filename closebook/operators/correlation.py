@@ -29,7 +29,7 @@ MIN_CORRELATION = 0.9
 TILE_SIZE = 2_000
 
 # A bucket of more tiles than this is searched for a crowd of near copies before its tiles meet.
-CROWD_TILES = 8
+CROWD_TILES = 16
 
 _BUCKET = ["table_no", "code"]
 _ENTRY = ["requested_symbol", "table_no"]

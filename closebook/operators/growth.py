@@ -17,7 +17,7 @@ from closebook.functions.columns import named
 from closebook.functions.dates import Period, month_number
 from closebook.functions.prices import monthly_growth, relative_change
 from closebook.operators.bars import per_ticker, usable_prices, within
-from closebook.operators.companies import with_company_name
+from closebook.operators.companies import current_symbols, with_company_name
 
 DECILES = 10
 
@@ -75,6 +75,16 @@ def ranked_gains(prices: DataFrame) -> DataFrame:
     return numbered(gains, [], [F.desc("relative_gain"), "requested_symbol"], "gain_rank")
 
 
+def gains_across_renames(prices: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each company's gain over the bars of all its names, under its current one. A circular rename is ignored."""
+    both_ends = span_ends(prices).selectExpr(
+        "requested_symbol", "stack(2, start_date, start_close, end_date, end_close) AS (trade_date, close_price)"
+    )
+    renamed = both_ends.join(current_symbols(aliases), "requested_symbol", "left")
+    gains = relative_gains(renamed.withColumn("requested_symbol", F.coalesce("current_symbol", "requested_symbol")))
+    return gains.withColumnRenamed("requested_symbol", "current_symbol")
+
+
 def monthly_cagrs(prices: DataFrame, period: Period = FIRST_HALF, months: int = GROWTH_MONTHS) -> DataFrame:
     """Each ticker's ends within the period and its compound growth per month between them."""
     return with_monthly_cagr(span_ends(within(prices, period)), months)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.defaults import BENCHMARK
+from closebook.defaults import BENCHMARK, CHEAPEST_FIRST, DEAREST_FIRST
 from closebook.distributed.ordering import top_per_group
 from closebook.functions.columns import named
 from closebook.functions.prices import money, money_sum, relative_change, share_price
@@ -47,6 +47,28 @@ def summaries(book: PortfolioBook) -> DataFrame:
     return for_every_portfolio(book, book.holdings().groupBy("portfolio_id").agg(*figures)).fillna(0).fillna("none")
 
 
+def strategy_comparison(book: PortfolioBook) -> DataFrame:
+    """Each portfolio under both leftover strategies: the cash left idle, the wealth at the end, and the winner."""
+    positions = as_positions(book.priced_members(book.funded_terms()))
+    outcome, is_dearest_first = F.struct("cash_remaining", "end_wealth"), F.col("dearest_first")
+    advantage = F.expr("cheapest.end_wealth - dearest.end_wealth")
+    figures = named(
+        cheapest_first_cash="cheapest.cash_remaining",
+        dearest_first_cash="dearest.cash_remaining",
+        cheapest_first_wealth="cheapest.end_wealth",
+        dearest_first_wealth="dearest.end_wealth",
+        better_strategy=F.when(advantage > 0, CHEAPEST_FIRST).when(advantage < 0, DEAREST_FIRST),
+    )
+    return (
+        book.buy(positions.withColumn("dearest_first", F.explode(F.lit([False, True]))), "dearest_first")
+        .groupBy("portfolio_id", "dearest_first")
+        .agg(totals.cash_remaining(), totals.end_wealth())
+        .groupBy("portfolio_id")
+        .agg(*named(cheapest=F.min_by(outcome, is_dearest_first), dearest=F.max_by(outcome, is_dearest_first)))
+        .select("portfolio_id", *figures)
+    )
+
+
 def top_contributors(book: PortfolioBook, places: int = 3) -> DataFrame:
     """The holdings that moved each portfolio's value most, up or down."""
     profits = book.holdings().withColumn("profit", money(F.expr("shares * (end_close - start_close)")))

@@ -56,8 +56,8 @@ def return_profiles(
     def unit_vector(entries: pa.Array) -> pa.Array:
         return vectors.unit_vectors(entries, width)
 
-    entry = named(slot=calendar.last_session("trade_date") - 1, value=clipped(F.expr("close_price / previous_close - 1")))
-    return_count = F.count("*")
+    daily_return, return_count = F.expr("close_price / previous_close - 1"), F.count("*")
+    entry = named(slot=calendar.last_session("trade_date") - 1, value=clipped(daily_return))
     varies = (F.min("value") < F.max("value")) | ((return_count < width) & (F.max("value") != 0))
     profiles = (
         daily_moves(prices.where(F.col("trade_date") <= period.end))

@@ -105,7 +105,8 @@ def forward_filled(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
         .where("first_session <= last_session")
         .selectExpr("*", "trade_date AS source_date", "explode(sequence(first_session, last_session)) AS session")
         .withColumn("trade_date", calendar.date_of("session"))
-        .selectExpr("requested_symbol", "trade_date", "close_price", "source_date", "source_date < trade_date AS carried")
+        .withColumn("carried", F.expr("source_date < trade_date"))
+        .select("requested_symbol", "trade_date", "close_price", "source_date", "carried")
     )
 
 

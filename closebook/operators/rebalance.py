@@ -12,7 +12,7 @@ from closebook.functions.columns import named, record
 from closebook.functions.prices import MONEY, equal_part, money, money_sum, money_total, share_price
 from closebook.functions.shares import whole_share_purchase
 from closebook.operators import totals
-from closebook.operators.allocation import buy_across_tasks, lots_in_buying_order
+from closebook.operators.allocation import buy_queued, lots_in_buying_order, queued
 from closebook.operators.book import PortfolioBook
 from closebook.operators.histories import close_at, day_at, first_bar_from
 
@@ -24,11 +24,9 @@ _LEDGER = f"""array<struct<
 
 def quarterly_rebalance(book: PortfolioBook) -> DataFrame:
     """One row per portfolio and quarter in which a member traded; a quarter's wealth is the next one's capital."""
-    positions = _quarter_positions(book)
-    if not book.long_lists:
-        return _carry_in_one_task(positions)
-    short, long = book.long_lists.split(checkpoint(positions))
-    return reduce(DataFrame.unionByName, _carry_across_tasks(long, book.long_lists), _carry_in_one_task(short))
+    small, large = book.by_size(_quarter_positions(book))
+    entries = [] if large is None else _carry_across_tasks(large, book.long_lists)
+    return reduce(DataFrame.unionByName, entries, _carry_in_one_task(small))
 
 
 def _quarter_positions(book: PortfolioBook) -> DataFrame:
@@ -93,13 +91,14 @@ def _ledger_entry(piece: Column, capital: Column) -> Column:
 
 def _carry_across_tasks(positions: DataFrame, long_lists: HotKeys) -> list[DataFrame]:
     """For long lists: one distributed purchase per quarter, for all of them together."""
-    positions, found = checkpoint_measured(positions, quarters=F.collect_set("quarter_start"))
+    queues = queued(positions, ["portfolio_id", "quarter_start"])
+    queues, found = checkpoint_measured(queues, quarters=F.collect_set("quarter_start"))
     entries: list[DataFrame] = []
     for quarter in sorted(found["quarters"]):
-        piece = positions.where(F.col("quarter_start") == quarter)
+        piece = queues.where(F.col("quarter_start") == quarter)
         funded = long_lists.join(piece.drop("allocation"), _stakes(piece, entries), "requested_symbol")
         entry = (
-            buy_across_tasks(funded, ["portfolio_id"], capital=F.max("capital"))
+            buy_queued(funded, ["portfolio_id"], capital=F.max("capital"))
             .groupBy("portfolio_id", "quarter_start", "capital")
             .agg(totals.positions(), totals.cash_remaining(), totals.end_wealth())
         )

@@ -1,20 +1,17 @@
 """The feed of new, corrected and withdrawn closes. Updates count in order of ``UPDATE_ORDER``, not of arrival."""
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.distributed.checkpoints import checkpoint
-from closebook.distributed.ordering import numbered
-from closebook.distributed.skew import GROUP_LIMIT, HotKeys
+from closebook.distributed.ordering import newest_per_key
 from closebook.functions.prices import is_usable
-from closebook.operators.bars import row_status
+from closebook.operators.bars import packed_weeks, row_status, unpack_weeks
 
 BAR_KEYS = ["requested_symbol", "trade_date"]
 UPDATE_ORDER = ["published_at", "update_id"]
 
-# ``previous`` is the update before, as a struct so that a withdrawal differs from no update at all.
-_CHANGES_THE_CLOSE = "NOT previous <=> struct(close_price)"
-
 
 def update_status() -> Column:
     """``ok`` for an update that says something about a bar, or else what it lacks."""
@@ -33,37 +30,8 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("status", update_status()).where("status != 'ok'")
 
 
-def revision_history(updates: DataFrame, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """Every version of each close with the time it was valid; an update that changes nothing makes none."""
-    steps = usable_updates(updates)
-    much_revised = HotKeys.find(steps, BAR_KEYS, group_limit)
-    if much_revised:
-        ordinary, hot = much_revised.split(steps)
-        versions = _versions_in_one_task(ordinary).unionByName(_versions_across_tasks(checkpoint(hot.distinct())))
-    else:
-        versions = _versions_in_one_task(steps)
-    return versions.selectExpr(
-        *BAR_KEYS, "version_no", "update_id", "close_price", "published_at AS valid_from", "valid_to"
-    )
-
-
-def _versions_in_one_task(steps: DataFrame) -> DataFrame:
-    """A redelivered update follows its original and changes nothing, so copies need no step of their own."""
-    in_order = Window.partitionBy(*BAR_KEYS).orderBy(*UPDATE_ORDER)
-    version_no, valid_to = F.row_number().over(in_order).cast("bigint"), F.lead("published_at").over(in_order)
-    return (
-        steps.withColumn("previous", F.lag(F.struct("close_price")).over(in_order))
-        .where(_CHANGES_THE_CLOSE)
-        .withColumns({"version_no": version_no, "valid_to": valid_to})
-        .drop("previous")
-    )
-
-
-def _versions_across_tasks(steps: DataFrame) -> DataFrame:
-    """The same without a window per bar: rows are numbered, and meet their neighbours in a join on that number."""
-    counted = numbered(steps, BAR_KEYS, UPDATE_ORDER, "step_no")
-    previous = counted.selectExpr(*BAR_KEYS, "step_no + 1 AS step_no", "struct(close_price) AS previous")
-    changes = counted.join(previous, [*BAR_KEYS, "step_no"], "left").where(_CHANGES_THE_CLOSE)
-    versions = numbered(changes.select(*steps.columns), BAR_KEYS, UPDATE_ORDER, "version_no")
-    following = versions.selectExpr(*BAR_KEYS, "version_no - 1 AS version_no", "published_at AS valid_to")
-    return versions.join(following, [*BAR_KEYS, "version_no"], "left")
+def bars_as_of(prices: DataFrame, updates: DataFrame, instant: datetime) -> DataFrame:
+    """The bars as they stood at an instant: the stored history with the updates published until then."""
+    standing = newest_per_key(usable_updates(updates.where(F.col("published_at") <= instant)), BAR_KEYS, UPDATE_ORDER)
+    untouched = unpack_weeks(packed_weeks(prices)).join(standing, BAR_KEYS, "left_anti")
+    return untouched.unionByName(standing.where("close_price IS NOT NULL").drop(*UPDATE_ORDER))

@@ -16,5 +16,9 @@ def named_queries() -> dict[str, Query]:
         name: function
         for module in (reports, ingest, returns, quality, portfolios, market, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if inspect.getmodule(function) is module and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if inspect.getmodule(function) is module and _is_query(function)
     }
+
+
+def _is_query(function: Callable) -> bool:
+    return list(inspect.signature(function).parameters) == ["spark", "data_dir"]

@@ -130,7 +130,8 @@ WITH RECURSIVE {sql.BARS}, {sql.MOVES},
 sessions AS (SELECT trade_date FROM trading_days WHERE year(trade_date) = 2025),
 changes AS (
     SELECT requested_symbol,
-           map_from_entries(list((trade_date, least(greatest(close_price / previous_close - 1, -0.1), 0.1)))) AS by_date,
+           map_from_entries(
+               list((trade_date, least(greatest(close_price / previous_close - 1, -0.1), 0.1)))) AS by_date,
            (SELECT list(trade_date ORDER BY trade_date) FROM sessions) AS dates
     FROM moves SEMI JOIN sessions USING (trade_date) WHERE bar_no > 1 GROUP BY requested_symbol HAVING count(*) >= 200),
 profiles AS (

@@ -105,6 +105,25 @@ SELECT portfolio_id, count(turn) AS positions, {sql.HOLDING_TOTALS}, {sql.EXTRA_
 FROM portfolios LEFT JOIN holdings USING (portfolio_id) GROUP BY ALL"""
 
 
+def leftover_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leftover strategy would have left each portfolio wealthier, and how much cash each leaves idle."""
+    return portfolios.strategy_comparison(PortfolioBook.open(spark, data_dir))
+
+
+_OUTCOMES = """
+SELECT portfolio_id, max(cash_remaining), (sum(shares * end_close) + max(cash_remaining))::DECIMAL(28, 4)
+FROM holdings GROUP BY ALL"""
+
+LEFTOVER_STRATEGY_COMPARISON_SQL = f"""
+SELECT portfolio_id, cheapest_first_cash, dearest_first_cash, cheapest_first_wealth, dearest_first_wealth,
+       CASE WHEN cheapest_first_wealth > dearest_first_wealth THEN 'maximize_utilization'
+            WHEN cheapest_first_wealth < dearest_first_wealth THEN 'expensive_first' END AS better_strategy
+FROM (WITH RECURSIVE {sql.portfolio_holdings("false")} {_OUTCOMES})
+     AS cheapest(portfolio_id, cheapest_first_cash, cheapest_first_wealth)
+JOIN (WITH RECURSIVE {sql.portfolio_holdings("true")} {_OUTCOMES})
+     AS dearest(portfolio_id, dearest_first_cash, dearest_first_wealth) USING (portfolio_id)"""
+
+
 def portfolio_top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three holdings that moved each portfolio's value most, up or down."""
     return portfolios.top_contributors(PortfolioBook.open(spark, data_dir))
@@ -171,7 +190,8 @@ def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 PORTFOLIO_VALUE_AT_RISK_SQL = f"""
 WITH RECURSIVE {sql.portfolio_holdings()}, {_DAILY_VALUES},
 changes AS (
-    SELECT portfolio_id, holdings_value - lag(holdings_value) OVER (PARTITION BY portfolio_id ORDER BY trade_date) AS change
+    SELECT portfolio_id,
+           holdings_value - lag(holdings_value) OVER (PARTITION BY portfolio_id ORDER BY trade_date) AS change
     FROM daily_values QUALIFY change IS NOT NULL)
 SELECT portfolio_id, change_count, (-worst[-1])::DECIMAL(28, 4) AS value_at_risk, -list_avg(worst) AS expected_shortfall
 FROM (SELECT portfolio_id, count(*) AS change_count, list(change ORDER BY change)[:(count(*) + 19) // 20] AS worst

@@ -8,7 +8,8 @@ from closebook.sources import vendor
 from closebook.sources.tables import read_table, read_tables
 
 _TICKER_SESSIONS = """ticker_sessions AS (
-    SELECT requested_symbol, trade_date, row_number() OVER (PARTITION BY requested_symbol ORDER BY trade_date) AS session
+    SELECT requested_symbol, trade_date,
+           row_number() OVER (PARTITION BY requested_symbol ORDER BY trade_date) AS session
     FROM gains JOIN trading_days ON trade_date BETWEEN start_date AND end_date)"""
 
 
@@ -40,7 +41,8 @@ def list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 LIST_COVERAGE_SQL = f"""
 WITH {sql.BARS}, {sql.NAMES}
 SELECT requested_symbol,
-       CASE WHEN count(listed) = 0 THEN 'unlisted' WHEN count(trade_date) = 0 THEN 'no_prices' ELSE 'covered' END AS status,
+       CASE WHEN count(listed) = 0 THEN 'unlisted' WHEN count(trade_date) = 0 THEN 'no_prices'
+            ELSE 'covered' END AS status,
        count(trade_date) AS bar_count, max(trade_date) AS last_date
 FROM bars FULL JOIN (SELECT requested_symbol, true AS listed FROM names) USING (requested_symbol)
 GROUP BY requested_symbol"""
@@ -96,7 +98,9 @@ def reconcile_vendor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECONCILE_VENDOR_PRICES_SQL = f"""
 WITH {sql.VENDOR_ITEMS},
-kept AS (SELECT symbol, trade_date, max(close_price) AS stored_close FROM daily_prices WHERE {sql.USABLE_CLOSE} GROUP BY ALL)
+kept AS (
+    SELECT symbol, trade_date, max(close_price) AS stored_close
+    FROM daily_prices WHERE {sql.USABLE_CLOSE} GROUP BY ALL)
 SELECT symbol, trade_date, IF(stored_close IS NULL, 'missing', 'different') AS finding,
        close_price AS vendor_close, stored_close
 FROM vendor_closes LEFT JOIN kept USING (symbol, trade_date) WHERE close_price IS DISTINCT FROM stored_close"""

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.defaults import REPORT_CUTOFF
 from closebook.distributed.checkpoints import new_folder
 from closebook.jobs import reports
 from closebook.operators import answers
 from closebook.operators.book import PortfolioBook
 from closebook.operators.scorecards import scorecards
+from closebook.operators.splits import adjusted_prices
+from closebook.operators.updates import bars_as_of
 from closebook.plans import shared_sql as sql
-from closebook.plans.ingest import INGEST_VENDOR_PRICES_SQL
+from closebook.plans.ingest import INGEST_VENDOR_PRICES_SQL, UPSERT_PRICE_TABLE_SQL
+from closebook.plans.quality import SPLIT_ADJUSTED_PRICES_SQL
 from closebook.sources.tables import read_table, read_tables
 
 
@@ -16,7 +20,9 @@ def _plain(number: str, decimals: int = 4) -> str:
     return rf"regexp_replace({number}::VARCHAR::DECIMAL(38, {decimals})::VARCHAR, '(\.\d+?)0+$', '\1')"
 
 
-def _result_rows(metric: str, source: str, value: str, dates: tuple[str, str], closes: tuple[str, str], remark: str = "") -> str:
+def _result_rows(
+    metric: str, source: str, value: str, dates: tuple[str, str], closes: tuple[str, str], remark: str = ""
+) -> str:
     earlier, later = closes
     return f"""SELECT '{metric}' AS metric, requested_symbol AS symbol, company_name,
        {value}::VARCHAR::DECIMAL(38, 6)::VARCHAR::DOUBLE AS value,
@@ -38,7 +44,8 @@ _WORST_WEEK = f"""{_result_rows("max_single_week_drop", "week_returns", "weekly_
 ORDER BY weekly_return, requested_symbol, week_start LIMIT 1"""
 
 _PORTFOLIO_VALUE = f"""SELECT 'equal_weight_portfolio_end_value' AS metric, NULL::VARCHAR AS symbol,
-       NULL::VARCHAR AS company_name, end_value::DOUBLE AS value, NULL::VARCHAR AS start_date, NULL::VARCHAR AS end_date,
+       NULL::VARCHAR AS company_name, end_value::DOUBLE AS value,
+       NULL::VARCHAR AS start_date, NULL::VARCHAR AS end_date,
        'total_invested=' || {_plain("total_invested", 2)} || ' | cash_remaining=' || {_plain("cash_remaining", 2)}
        || ' | total_shares=' || total_shares || ' | extra_share_strategy=maximize_utilization'
        || ' | extra_share_buys=' || extra_share_buys AS details
@@ -98,12 +105,37 @@ COMBINED_RESULTS_SQL = four_answers_sql(sql.BARS)
 def report_from_vendor_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four answers for the listed companies, from landed vendor answers through a saved price file."""
     companies, responses, aliases = read_tables(spark, data_dir, "companies", "vendor_responses", "symbol_aliases")
-    return reports.report_from_vendor_responses(companies, responses, new_folder(spark, "report"), aliases=aliases).results
+    report = reports.report_from_vendor_responses(companies, responses, new_folder(spark, "report"), aliases=aliases)
+    return report.results
 
 
 REPORT_FROM_VENDOR_RESPONSES_SQL = four_answers_sql(f"bars AS ({INGEST_VENDOR_PRICES_SQL})")
 
 
+def split_adjusted_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four answers over closes restated in the latest share units, so that no split passes for the worst week."""
+    prices, notices, companies = read_tables(spark, data_dir, "daily_prices", "stock_splits", "companies")
+    adjusted = adjusted_prices(prices, notices).drop("close_price").withColumnRenamed("adjusted_close", "close_price")
+    return reports.write_report(adjusted, companies, new_folder(spark, "report")).results
+
+
+SPLIT_ADJUSTED_RESULTS_SQL = four_answers_sql(
+    f"bars AS (SELECT requested_symbol, trade_date, adjusted_close AS close_price FROM ({SPLIT_ADJUSTED_PRICES_SQL}))"
+)
+
+
+def results_as_of_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four answers as they could be known when the year ended: later corrections in the feed play no part."""
+    prices, updates, companies = read_tables(spark, data_dir, "daily_prices", "price_updates", "companies")
+    bars = bars_as_of(prices, updates, REPORT_CUTOFF)
+    return reports.write_report(bars, companies, new_folder(spark, "report")).results
+
+
+RESULTS_AS_OF_YEAR_END_SQL = four_answers_sql(f"""known AS (
+    SELECT * FROM price_updates WHERE published_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+bars AS (WITH price_updates AS (SELECT * FROM known) SELECT * FROM ({UPSERT_PRICE_TABLE_SQL}))""")
+
+
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's gain as a result row, written as CSV and read back."""
     prices, companies = read_tables(spark, data_dir, "daily_prices", "companies")
@@ -151,7 +183,8 @@ candidates AS (
     FROM (SELECT portfolio_id, requested_symbol, {sql.FIRST_AND_LAST} FROM member_bars
           WHERE {sql.IN_FIRST_HALF} GROUP BY ALL)
     UNION ALL
-    SELECT portfolio_id, 'max_single_week_drop', requested_symbol, (end_close - previous) / previous, week_start, end_date
+    SELECT portfolio_id, 'max_single_week_drop', requested_symbol,
+           (end_close - previous) / previous, week_start, end_date
     FROM (SELECT *, lag(end_close) OVER (PARTITION BY portfolio_id, requested_symbol ORDER BY week_start) AS previous
           FROM weeks)
     WHERE previous IS NOT NULL)

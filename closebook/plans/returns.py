@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.defaults import FIRST_HALF
 from closebook.operators import bars, companies, growth, indicators, weekly
 from closebook.plans import shared_sql as sql
+from closebook.plans.ingest import RESOLVE_ALIAS_CHAINS_SQL
 from closebook.sources.tables import read_table, read_tables
 
 _MONTHS = f"""months AS (
@@ -51,6 +52,20 @@ SELECT requested_symbol, start_close, end_close, relative_gain,
 FROM gains"""
 
 
+def gains_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's gain over its whole history, whichever of its names the bars were stored under."""
+    return growth.gains_across_renames(*read_tables(spark, data_dir, "daily_prices", "symbol_aliases"))
+
+
+GAINS_ACROSS_RENAMES_SQL = f"""
+WITH bars AS (
+    SELECT coalesce(current_symbol, requested_symbol) AS requested_symbol, trade_date, max(close_price) AS close_price
+    FROM (WITH {sql.BARS} SELECT * FROM bars) LEFT JOIN ({RESOLVE_ALIAS_CHAINS_SQL}) USING (requested_symbol)
+    GROUP BY ALL),
+{sql.GAINS}
+SELECT requested_symbol AS current_symbol, * EXCLUDE (requested_symbol) FROM gains"""
+
+
 def monthly_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's compound monthly growth from January to June."""
     return growth.monthly_cagrs(read_table(spark, data_dir, "daily_prices"))
@@ -149,7 +164,8 @@ def weekly_top_losers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_TOP_LOSERS_SQL = f"""
 WITH {sql.BARS}, {sql.NAMES}, {sql.WEEKS}
-SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY weekly_return, requested_symbol)::INTEGER AS place,
+SELECT week_start,
+       row_number() OVER (PARTITION BY week_start ORDER BY weekly_return, requested_symbol)::INTEGER AS place,
        requested_symbol, company_name, weekly_return
 FROM week_returns LEFT JOIN names USING (requested_symbol) WHERE weeks_apart = 1 QUALIFY place <= 5"""
 
@@ -204,7 +220,8 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_DRAWDOWN_SQL = f"""
 WITH {sql.BARS},
 troughs AS (
-    SELECT requested_symbol, peak, close_price / peak - 1 AS max_drawdown, IF(max_drawdown < 0, trade_date, NULL) AS trough_date
+    SELECT requested_symbol, peak, close_price / peak - 1 AS max_drawdown,
+           IF(max_drawdown < 0, trade_date, NULL) AS trough_date
     FROM (SELECT *, max(close_price) OVER (PARTITION BY requested_symbol ORDER BY trade_date) AS peak FROM bars)
     QUALIFY row_number() OVER (PARTITION BY requested_symbol ORDER BY max_drawdown, trade_date) = 1)
 SELECT requested_symbol, max_drawdown,

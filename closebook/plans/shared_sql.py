@@ -59,7 +59,8 @@ standing AS (
 
 VENDOR_ITEMS = f"""answers AS (
     SELECT *, IF(http_status = 200 AND json_valid(payload), payload, 'null')::JSON AS body,
-           json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.results'), 'NULL') IN ('NULL', 'ARRAY') AS readable,
+           json_type(body) = 'OBJECT'
+           AND coalesce(json_type(body, '$.results'), 'NULL') IN ('NULL', 'ARRAY') AS readable,
            json_extract(body, '$.results[*]') AS results
     FROM vendor_responses),
 items AS (
@@ -85,20 +86,23 @@ HOLDINGS = """lots AS (
     SELECT *, ((allocation * 10000)::HUGEINT // (start_close * 10000)::HUGEINT)::BIGINT AS base_shares,
            (allocation - base_shares * start_close)::DECIMAL(28, 4) AS leftover,
            row_number() OVER (
-               PARTITION BY portfolio_id ORDER BY IF(dearest_first, -start_close, start_close), requested_symbol) AS turn
+               PARTITION BY portfolio_id
+               ORDER BY IF(dearest_first, -start_close, start_close), requested_symbol) AS turn
     FROM positions),
 buys(portfolio_id, prices, cash, turn) AS (
     SELECT portfolio_id, list(start_close ORDER BY turn), sum(leftover), 0::BIGINT FROM lots GROUP BY portfolio_id
     UNION ALL
     SELECT portfolio_id, prices, cash - prices[next_turn], next_turn
-    FROM (SELECT *, coalesce(turn + list_position(affordable[turn + 1:], true), list_position(affordable, true)) AS next_turn
+    FROM (SELECT *, coalesce(turn + list_position(affordable[turn + 1:], true),
+                             list_position(affordable, true)) AS next_turn
           FROM (SELECT *, [price <= cash FOR price IN prices] AS affordable FROM buys))
     WHERE next_turn IS NOT NULL),
 holdings AS (
     SELECT lots.*, coalesce(bought, 0) AS extra_shares, base_shares + coalesce(bought, 0) AS shares, cash_remaining
     FROM lots
     LEFT JOIN (SELECT portfolio_id, turn, count(*) AS bought FROM buys GROUP BY ALL) USING (portfolio_id, turn)
-    JOIN (SELECT portfolio_id, min(cash)::DECIMAL(28, 4) AS cash_remaining FROM buys GROUP BY ALL) USING (portfolio_id))"""
+    JOIN (SELECT portfolio_id, min(cash)::DECIMAL(28, 4) AS cash_remaining FROM buys GROUP BY ALL)
+    USING (portfolio_id))"""
 
 HOLDING_TOTALS = """coalesce(sum(shares), 0)::BIGINT AS total_shares,
        coalesce(sum(shares * start_close), 0)::DECIMAL(28, 4) AS total_invested,

@@ -25,7 +25,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Answers that were saved as ``<folder>/symbol=<name>/*.json``, as responses fetched when their file was written."""
+    """Answers saved as ``<folder>/symbol=<name>/*.json``, as responses fetched when their file was written."""
     files = spark.read.schema("payload string, symbol string").text(folder, wholetext=True, pathGlobFilter="*.json")
     labels = named(
         response_id=F.xxhash64("_metadata.file_path"),

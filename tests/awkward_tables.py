@@ -80,7 +80,8 @@ def _price_lines(prices: list[tuple]) -> list[tuple]:
         text = "" if value is None else str(value)
         return '"' + text.replace('"', '""') + '"' if '"' in text or "," in text else text
 
-    closes = ["N/A", "NaN", "Infinity", "$4.5", '"4,5"', "0", "4.5e+01", "4.5d", "0x1p3", " 4", "4 ", ".5", "5.", "1e999"]
+    closes = ["N/A", "NaN", "Infinity", "$4.5", '"4,5"', "0", "4.5e+01"]
+    closes += ["4.5d", "0x1p3", " 4", "4 ", ".5", "5.", "1e999"]
     dates = ["2025-02-30", "2025-2-3", "02/03/2025", "2025-02-03 ", "2025-02-03T00", "0000-01-01", "2024-02-29"]
     lines = [
         "symbol,requested_symbol,trade_date,close_price",
@@ -94,7 +95,8 @@ def _price_lines(prices: list[tuple]) -> list[tuple]:
 
 
 def _companies() -> list[tuple]:
-    names = ["Plain Inc.", 'Says "so", Ltd.', "Back\\slash\\", "Two\nlines", "Old\r\nlines", "  padded ", "Ünï 株式", None]
+    names = ["Plain Inc.", 'Says "so", Ltd.', "Back\\slash\\"]
+    names += ["Two\nlines", "Old\r\nlines", "  padded ", "Ünï 株式", None]
     listed = [(names[number % len(names)], ticker) for number, ticker in enumerate([*TICKERS[:-1], "TWIN", "UNPRICED"])]
     return [*listed, *listed[:3], ("Another name", "A"), (None, "AA"), ("No symbol", None), (None, None)]
 
@@ -102,31 +104,35 @@ def _companies() -> list[tuple]:
 def _aliases() -> list[tuple]:
     chain = [(f"N{number}", f"N{number + 1}") for number in range(37)]
     cycles = [("C1", "C2"), ("C2", "C3"), ("C3", "C4"), ("C4", "C1"), ("INTO", "C2"), ("P", "Q"), ("Q", "P")]
-    return [("TWIN", "A"), ("a", "A"), ("7", "007"), ("007", "É"), ("SELF", "SELF"), ("TO_SELF", "SELF"), *chain, *cycles]
+    priced = [("TWIN", "A"), ("a", "A"), ("7", "007"), ("007", "É")]
+    return [*priced, ("SELF", "SELF"), ("TO_SELF", "SELF"), *chain, *cycles]
 
 
 def _responses(random: Random) -> list[tuple]:
     def payload() -> str:
         first = random.choice(["2024-12-20", "2025-06-20", "2025-12-22"])
         midnights = [int(instant(first).timestamp()) * 1000 + offset * 86_400_000 for offset in range(20)]
+        closes, times_of_day = [10, 10.5, 11.25, 0, None], [0, 7_200_000, 86_399_999]
         items = [
-            {"c": random.choice([10, 10.5, 11.25, 0, None]), "v": [{}], "t": time + random.choice([0, 7_200_000, 86_399_999])}
+            {"c": random.choice(closes), "v": [{}], "t": time + random.choice(times_of_day)}
             for time in random.choices(midnights, k=20)
         ]
         strays = random.choice([[], [], [{"c": 3.0}, {"t": midnights[0]}, None], [7, {"t": "noon", "c": 2.0}]])
         return json.dumps({"status": "OK", "results": items + strays}, indent=random.choice([None, 1]))
 
     capped = json.dumps({"results": [{"t": number * 86_400_000 - 1, "c": 1.5} for number in range(5000)]})
-    odd = [None, "", "null", "[]", "{}", "<html>", '{"results":null}', '{"results":[]}', '{"results":5}', "{'results':[]}"]
-    payloads = [*(payload() for _ in range(60)), *odd, payload()[:-1], payload()[:-2], payload() + "}", payload() * 2, capped]
+    odd = [None, "", "null", "[]", "{}", "<html>"]
+    odd += ['{"results":null}', '{"results":[]}', '{"results":5}', "{'results':[]}"]
+    payloads = [*(payload() for _ in range(60)), *odd]
+    payloads += [payload()[:-1], payload()[:-2], payload() + "}", payload() * 2, capped]
     answers = [(200, text) for text in payloads] + [(429, payload())] * 60 + [(None, None), (502, "<html>")] * 3
     random.shuffle(answers)
     rows = []
     for number, (status, text) in enumerate(answers):
-        fetched_at = instant("2026-01-05") + timedelta(seconds=150 * random.randrange(130), microseconds=random.randrange(2))
+        delay = timedelta(seconds=150 * random.randrange(130), microseconds=random.randrange(2))
         asked = day(random.choice(["2025-01-01", "2025-06-01"])), day("2025-12-31")
         request = random.randrange(90), random.choice(TICKERS[:9]), *asked, random.randint(1, 3)
-        rows.append((number, *request, status, fetched_at, text))
+        rows.append((number, *request, status, instant("2026-01-05") + delay, text))
     return rows + [(1000 + row[0], *row[1:]) for row in random.sample(rows, 15)]
 
 

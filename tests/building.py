@@ -48,7 +48,9 @@ def price_rows(ticker: str, closes: Mapping[str | date, float | None]) -> list[t
 def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
     """``schema`` is a table's name or a list of columns such as ``"name string, size int"``."""
     fields = [column.split(" ", 1) for column in re.split(r", (?!\d)", SCHEMAS.get(schema, schema))]
-    return pa.table({name: pa.array([row[place] for row in rows], _TYPES[kind]) for place, (name, kind) in enumerate(fields)})
+    return pa.table(
+        {name: pa.array([row[place] for row in rows], _TYPES[kind]) for place, (name, kind) in enumerate(fields)}
+    )
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

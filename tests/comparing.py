@@ -3,13 +3,16 @@
 import io
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from functools import partial
 from typing import Any
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from closebook.distributed.actions import run_together
+from closebook.plans.catalog import Query
 from closebook.sources.tables import SCHEMAS
 
 RELATIVE_TOLERANCE = 1e-9
@@ -69,6 +72,22 @@ def _same_column(one: pa.ChunkedArray, other: pa.ChunkedArray) -> bool:
     return one.equals(other.cast(one.type) if pa.types.is_timestamp(other.type) else other)
 
 
+def assert_query_matches_sql(spark: SparkSession, query: Query, statement: str, data_dirs: Sequence[str]) -> None:
+    """The folders are checked side by side, since one small query leaves most cores idle."""
+
+    def checked(data_dir: str) -> DataFrame:
+        try:
+            result = query(spark, data_dir)
+            assert_matches_sql(result, statement, data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+        return result
+
+    for result in run_together(spark, *(partial(checked, data_dir) for data_dir in data_dirs)):
+        assert_no_cross_join(result)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

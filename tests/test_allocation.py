@@ -42,7 +42,8 @@ def test_runs_buy_what_single_passes_would(frame, buy):
         positions += [(number, ticker, price, allocation, dearest_first) for ticker, price in prices.items()]
         expected += [(number, ticker, turn, shares[ticker], cash) for turn, ticker in enumerate(order)]
     bought = buy(frame(POSITIONS, positions), ["portfolio_id"])
-    assert_same_rows(bought.select("portfolio_id", "requested_symbol", "turn", "shares", "cash_remaining").collect(), expected)
+    found = bought.select("portfolio_id", "requested_symbol", "turn", "shares", "cash_remaining")
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("buy", [buy_in_one_task, buy_across_tasks])
@@ -55,8 +56,11 @@ def test_trillions_of_passes_take_no_longer_than_one(frame, buy):
 
 def test_a_universe_too_large_for_one_task(spark, awkward_dir):
     prices = read_table(spark, awkward_dir, "daily_prices")
-    assert_matches_sql(universe.universe_positions(prices, group_limit=3), statements.UNIVERSE_POSITIONS_SQL, awkward_dir)
-    assert_matches_sql(universe.allocation_sweep(prices, group_limit=3), statements.ALLOCATION_SWEEP_SQL, awkward_dir)
+    for operator, statement in [
+        (universe.universe_positions, statements.UNIVERSE_POSITIONS_SQL),
+        (universe.allocation_sweep, statements.ALLOCATION_SWEEP_SQL),
+    ]:
+        assert_matches_sql(operator(prices, group_limit=3), statement, awkward_dir)
 
 
 @pytest.mark.parametrize("settings", [{"leftover_strategy": "cheapest"}, {"allocation": -1}])

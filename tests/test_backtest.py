@@ -71,7 +71,8 @@ def replayed(tables, leaders):
             sold = [lot for lot in lots if lot not in delisted and today in market.closes[lot[0]]]
             halted = [lot for lot in lots if lot not in delisted + sold]
             cash += sum(market.worth(lot, eve) for lot in delisted) + sum(market.worth(lot, today) for lot in sold)
-            shares, cash = brute_force.buy(market.leaders(lists[portfolio_id], today, leaders), cash, strategy == DEAREST_FIRST)
+            picks = market.leaders(lists[portfolio_id], today, leaders)
+            shares, cash = brute_force.buy(picks, cash, strategy == DEAREST_FIRST)
             bought = [(ticker, count, today) for ticker, count in sorted(shares.items()) if count]
             lots = halted + bought
             value = sum(market.worth(lot, month_end) for lot in lots)

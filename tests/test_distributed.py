@@ -1,6 +1,7 @@
 """The skew-safe building blocks, with limits low enough that small inputs take the large-input paths."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import accumulate
 from random import Random
 from types import SimpleNamespace
@@ -12,9 +13,10 @@ from closebook.distributed import checkpoints, graphs
 from closebook.distributed.actions import run_together
 from closebook.distributed.ordering import running_totals
 from closebook.distributed.skew import BROADCAST_LIMIT, HotKeys, broadcast_if_few
-from closebook.operators.updates import revision_history
+from closebook.operators.revisions import revision_history
 from closebook.plans.ingest import PRICE_REVISION_HISTORY_SQL
 from closebook.sources.tables import read_table
+from tests.building import day, instant
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -60,6 +62,20 @@ def test_much_revised_closes_get_the_same_history(spark, awkward_dir):
     assert_matches_sql(history, PRICE_REVISION_HISTORY_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "closes",
+    [[5.0] * 80, [None] * 70 + [5.0] * 10, [4.0, *[5.0] * 78, 4.0], [4.0, 5.0, 5.0, None] * 20],
+    ids=["never_changed", "long_withdrawn", "unchanged_through_blocks", "restless"],
+)
+def test_versions_are_mended_where_blocks_meet(frame, closes):
+    rows = [
+        (number, "HOT", day("2025-01-02"), close, close is None, instant("2025-01-02") + timedelta(hours=number // 2))
+        for number, close in enumerate(closes)
+    ]
+    updates = frame("price_updates", rows + rows[::3])
+    assert_same_rows(revision_history(updates, group_limit=4).collect(), revision_history(updates).collect())
+
+
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):
     assert checkpoints.new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -5,6 +5,7 @@ The broken lines and payloads here are made up for the tests.
 
 import csv
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,8 @@ from closebook.sources.tables import read_table, read_tables
 from tests.building import day, instant
 from tests.comparing import assert_matches_sql, assert_same_rows
 
+COMPANY_LIST = 'company_name,symbol\r\n"Agents, ""Secret""",007\r\nFaces’ Inc.,FB\r\nLost,\r\n'
+
 PRICE_FILE = """symbol,requested_symbol,trade_date,close_price
 META,FB,2025-01-02,100
 META,FB,2025-01-10,"70.0"
@@ -33,7 +36,7 @@ META,FB,2025-01-1
 
 @pytest.fixture
 def inputs(tmp_path):
-    (tmp_path / "companies.csv").write_text('company_name,symbol\r\n"Agents, ""Secret""",007\r\nFaces’ Inc.,FB\r\nLost,\r\n')
+    (tmp_path / "companies.csv").write_text(COMPANY_LIST, encoding="utf-8")
     (tmp_path / "prices.csv").write_text(PRICE_FILE)
     return str(tmp_path / "companies.csv"), str(tmp_path / "prices.csv")
 
@@ -90,9 +93,9 @@ def test_a_company_list_with_other_columns_is_refused(spark, tmp_path):
 
 
 def test_written_csv_tells_empty_text_from_null(spark, frame, tmp_path):
-    rows = [("", None), (None, ""), (" ", "\n")]
-    csv_files.write_csv(frame("one string, other string", rows), str(tmp_path / "rows"))
-    assert_same_rows(csv_files.read_written_csv(spark, str(tmp_path / "rows"), "one string, other string").collect(), rows)
+    schema, rows = "one string, other string", [("", None), (None, ""), (" ", "\n")]
+    csv_files.write_csv(frame(schema, rows), str(tmp_path / "rows"))
+    assert_same_rows(csv_files.read_written_csv(spark, str(tmp_path / "rows"), schema).collect(), rows)
 
 
 def test_the_download_report_accounts_for_what_is_missing_and_can_restart(frame, tmp_path):
@@ -101,11 +104,16 @@ def test_the_download_report_accounts_for_what_is_missing_and_can_restart(frame,
 
     good = payload({"2024-12-31T23:00": 1, "2025-01-02T02:00": 10, "2025-01-03": 0, "2025-01-09": 12})
     companies = frame("companies", [("Faces", "FB"), ("Cut", "CUT"), ("Unasked", "NONE")])
-    responses = frame("vendor_responses", [answer(1, "META", 200, good), answer(2, "CUT", 200, good[:-1]), answer(3, "CUT", 429, "{}")])
+    answers = [answer(1, "META", 200, good), answer(2, "CUT", 200, good[:-1]), answer(3, "CUT", 429, "{}")]
+    responses = frame("vendor_responses", answers)
     for _ in range(2):
         saved = ingest.ingest_prices(companies, responses, str(tmp_path))
-    assert sorted(saved.prices.collect()) == [("META", "FB", day("2025-01-02"), 10), ("META", "FB", day("2025-01-09"), 12)]
-    assert {row.outcome: row.payload for row in saved.failed_answers.collect()} == {"unreadable": good[:-1], "throttled": "{}"}
+    assert sorted(saved.prices.collect()) == [
+        ("META", "FB", day("2025-01-02"), 10),
+        ("META", "FB", day("2025-01-09"), 12),
+    ]
+    failures = {row.outcome: row.payload for row in saved.failed_answers.collect()}
+    assert failures == {"unreadable": good[:-1], "throttled": "{}"}
     assert [(row.response_id, row.item_no) for row in saved.unusable_items.collect()] == [(1, 2)]
     assert {row.requested_symbol for row in saved.unpriced_tickers.collect()} == {"CUT", "NONE"}
 
@@ -123,8 +131,10 @@ def test_the_history_is_stored_by_year_and_a_rerun_replaces_it(spark, awkward_di
     history.write_price_history(shifted, str(tmp_path))
     stored = history.write_price_history(prices, str(tmp_path))
     assert_matches_sql(stored.prices, WRITE_PRICES_SQL, awkward_dir)
-    assert {folder.name for folder in (tmp_path / "prices").glob("*=*")} == {f"trade_year={year}" for year in range(2023, 2027)}
-    unusable = f"FROM daily_prices WHERE (requested_symbol || trade_date IS NOT NULL AND {sql.USABLE_CLOSE}) IS NOT TRUE"
+    folders = {folder.name for folder in (tmp_path / "prices").glob("*=*")}
+    assert folders == {f"trade_year={year}" for year in range(2023, 2027)}
+    is_usable = f"requested_symbol IS NOT NULL AND trade_date IS NOT NULL AND {sql.USABLE_CLOSE}"
+    unusable = f"FROM daily_prices WHERE ({is_usable}) IS NOT TRUE"
     assert_matches_sql(stored.rejected.drop("reason"), unusable, awkward_dir)
     assert stored.rejected_count == stored.rejected.count() > 0
 
@@ -167,6 +177,23 @@ def test_the_command_line_downloads_what_is_missing_and_reports(spark, inputs, t
     assert (gain[1], gain[3], portfolio[3]) == ("FB", "2.0", "400.0")
 
 
+def test_the_command_line_reports_from_saved_answers_and_the_newest_file_wins(spark, inputs, tmp_path):
+    saved = {
+        "symbol=007/first.json": payload({"2025-01-02": 5, "2025-01-09": 50}),
+        "symbol=007/again.json": json.dumps(json.loads(payload({"2025-01-09": 10})), indent=2),
+        "symbol=META/cut.json": payload({"2025-01-02": 1, "2025-01-09": 99})[:-1],
+    }
+    for written_at, (name, text) in enumerate(saved.items(), start=1_700_000_000):
+        file = tmp_path / "answers" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (written_at, written_at))
+    folders = ["--payload-dir", str(tmp_path / "answers"), "--output-dir", str(tmp_path)]
+    cli.main(["report", "--companies", inputs[0], *folders], spark)
+    assert written_rows(tmp_path / "results")[1][1:4] == ["007", 'Agents, "Secret"', "1.0"]
+    assert [row.symbol for row in spark.read.parquet(str(tmp_path / "failed_answers")).collect()] == ["META"]
+
+
 def test_the_command_line_runs_queries_and_streams(spark, awkward_dir, tmp_path):
     folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path)]
     cli.main(["query", "max_weekly_drop", *folders], spark)

@@ -21,10 +21,12 @@ from tests import brute_force
 from tests.building import day
 from tests.comparing import assert_matches_sql, assert_same_rows
 
+BOOK_TABLES = ["daily_prices", "portfolios", "portfolio_members"]
+
 
 @pytest.fixture(scope="module")
 def hot_book(spark, awkward_dir):
-    book = PortfolioBook(*read_tables(spark, awkward_dir, "daily_prices", "portfolios", "portfolio_members"), group_limit=8)
+    book = PortfolioBook(*read_tables(spark, awkward_dir, *BOOK_TABLES), group_limit=8)
     assert book.long_lists and book.popular_tickers
     return book
 
@@ -34,9 +36,10 @@ def hot_book(spark, awkward_dir):
     [
         (portfolios.summaries, statements.PORTFOLIO_SUMMARY_SQL),
         (portfolios.against_benchmark, statements.PORTFOLIO_VS_BENCHMARK_SQL),
+        (portfolios.strategy_comparison, statements.LEFTOVER_STRATEGY_COMPARISON_SQL),
         (portfolio_answers, PORTFOLIO_REPORTS_SQL),
     ],
-    ids=["summaries", "against_benchmark", "answers"],
+    ids=["summaries", "against_benchmark", "strategies", "answers"],
 )
 def test_hot_keys_change_no_result(hot_book, awkward_dir, operator, statement):
     assert_matches_sql(operator(hot_book), statement, awkward_dir)
@@ -59,7 +62,8 @@ def rebalanced_by_hand(prices, terms, members):
         wealth = None
         for quarter, closes in sorted(quarters.items()):
             capital = allocation * len(closes) if wealth is None else wealth
-            shares, cash = brute_force.buy({name: closes[name][0] for name in closes}, capital, strategy == DEAREST_FIRST)
+            opening = {name: closes[name][0] for name in closes}
+            shares, cash = brute_force.buy(opening, capital, strategy == DEAREST_FIRST)
             wealth = cash + sum(shares[name] * closes[name][-1] for name in closes)
             yield portfolio_id, quarter, len(closes), capital, cash, wealth
 
@@ -71,14 +75,19 @@ def test_rebalancing_carries_wealth_from_quarter_to_quarter(spark, awkward, awkw
 
 def test_long_lists_are_rebalanced_in_the_same_way(frame, awkward):
     prices = [row for row in awkward["daily_prices"] if row[2] and day("2024-11-01") <= row[2] <= day("2025-06-30")]
-    tables = {"daily_prices": prices, "portfolios": awkward["portfolios"], "portfolio_members": awkward["portfolio_members"]}
+    tables = {name: awkward[name] for name in BOOK_TABLES} | {"daily_prices": prices}
     book = PortfolioBook(*(frame(name, rows) for name, rows in tables.items()), group_limit=8)
     assert_same_rows(quarterly_rebalance(book).collect(), rebalanced_by_hand(*tables.values()))
 
 
 @pytest.mark.parametrize(
     "min_overlap, group_limit, part_size",
-    [(Fraction(4, 5), GROUP_LIMIT, overlap.PART_SIZE), (Fraction(4, 5), 10, 4), (Fraction(1, 2), 50, 7), (Fraction(1), 50, 7)],
+    [
+        (Fraction(4, 5), GROUP_LIMIT, overlap.PART_SIZE),
+        (Fraction(4, 5), 10, 4),
+        (Fraction(1, 2), 50, 7),
+        (Fraction(1), 50, 7),
+    ],
 )
 def test_overlap_finds_every_pair(frame, monkeypatch, min_overlap, group_limit, part_size):
     monkeypatch.setattr(overlap, "PART_SIZE", part_size)
@@ -87,7 +96,8 @@ def test_overlap_finds_every_pair(frame, monkeypatch, min_overlap, group_limit,
     lists = [{"HOT"}] * 30 + [{"HOT", *random.sample(tickers, random.choice([2, 3, 4, 9, 19, 80]))} for _ in range(40)]
     for _ in range(150):
         copied = sorted(random.choice(lists[25:]))
-        lists.append({*random.sample(copied, max(1, len(copied) - random.randrange(3))), *random.sample(tickers, random.randrange(3))})
+        kept = random.sample(copied, max(1, len(copied) - random.randrange(3)))
+        lists.append({*kept, *random.sample(tickers, random.randrange(3))})
     members = [(number, ticker) for number, listed in enumerate(lists) for ticker in [*listed, *listed, None]]
     expected = [
         (a, b, len(one & other), len(one | other), len(one & other) / len(one | other))

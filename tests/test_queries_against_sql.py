@@ -5,19 +5,15 @@ import inspect
 import pytest
 
 from closebook.plans.catalog import named_queries
-from tests.comparing import assert_matches_sql, assert_no_cross_join
+from tests.comparing import assert_no_cross_join, assert_query_matches_sql
 
 QUERIES = named_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir)
-    assert_no_cross_join(result)
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    assert_query_matches_sql(spark, QUERIES[name], STATEMENTS[name], [sample_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not STATEMENTS[name]])

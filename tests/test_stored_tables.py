@@ -24,8 +24,9 @@ def test_a_batch_written_again_replaces_itself(spark, frame, tmp_path):
 
 def test_a_batch_that_failed_part_way_does_not_count(spark, frame, tmp_path):
     table = BatchTable(spark, str(tmp_path), NAMED)
+    rows = spark.range(0, 4, 1, 4).selectExpr("IF(id = 3, raise_error('interrupted'), 'a') AS name", "1 AS value")
     with pytest.raises(Exception, match="interrupted"):
-        table.write(0, spark.range(0, 4, 1, 4).selectExpr("IF(id = 3, raise_error('interrupted'), 'a') AS name", "1 AS value"))
+        table.write(0, rows)
     assert table.read().collect() == [] and table.next_batch_id() == 0
 
 
@@ -79,7 +80,8 @@ def test_an_older_version_never_wins_even_after_a_fold(spark, frame, tmp_path, m
     monkeypatch.setattr(stored, "FOLD_EVERY", 2)
     table = VersionedTable(spark, str(tmp_path), VERSIONED, ["name"], ["version"])
     table.initialise(frame(VERSIONED, [("a", 0, None), ("b", 0, None), ("c", 0, None)]))
-    for batch_id, rows in enumerate([[("a", 9, 9), ("a", 7, 7)], [("d", 5, 5)], [("a", 8, 8), ("b", 1, 1), ("d", 6, 6)]]):
+    batches = [[("a", 9, 9), ("a", 7, 7)], [("d", 5, 5)], [("a", 8, 8), ("b", 1, 1), ("d", 6, 6)]]
+    for batch_id, rows in enumerate(batches):
         table.merge(batch_id, frame(VERSIONED, rows))
     assert len(list(tmp_path.glob("snapshot-*"))) == 2
     assert sorted(table.read().collect()) == [("a", 9, 9), ("b", 1, 1), ("c", 0, None), ("d", 6, 6)]

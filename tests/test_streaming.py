@@ -112,7 +112,8 @@ def test_refreshed_gains_equal_a_recomputation(rough_run, awkward_dir):
     job = rough_run("refreshed_gains")
     recomputed = f"""
         FROM (WITH bars AS ({UPSERT_PRICE_TABLE_SQL}), {sql.GAINS} FROM gains)
-        NATURAL LEFT JOIN (WITH {sql.BARS}, {sql.GAINS} SELECT requested_symbol, relative_gain AS previous_gain FROM gains)"""
+        NATURAL LEFT JOIN (
+            WITH {sql.BARS}, {sql.GAINS} SELECT requested_symbol, relative_gain AS previous_gain FROM gains)"""
     assert_matches_sql(job.result(), recomputed, awkward_dir)
     rewritten = {row.requested_symbol for batch_id in range(4) for row in job.gains.batch(batch_id).collect()}
     assert "DUST" in rewritten and "FLAT" not in rewritten
@@ -120,8 +121,10 @@ def test_refreshed_gains_equal_a_recomputation(rough_run, awkward_dir):
 
 
 def test_portfolio_values_equal_a_revaluation(rough_run, awkward_dir):
-    latest = dict(tuples(run_sql(f"{FEED_BARS}, {sql.GAINS} SELECT requested_symbol, end_close FROM gains", awkward_dir)))
-    holdings = f"WITH RECURSIVE {sql.portfolio_holdings()} SELECT portfolio_id, requested_symbol, shares, end_close FROM holdings"
+    last_closes = f"{FEED_BARS}, {sql.GAINS} SELECT requested_symbol, end_close FROM gains"
+    latest = dict(tuples(run_sql(last_closes, awkward_dir)))
+    holdings = f"""WITH RECURSIVE {sql.portfolio_holdings()}
+                   SELECT portfolio_id, requested_symbol, shares, end_close FROM holdings"""
     values, repriced = Counter(), Counter()
     for portfolio_id, ticker, shares, end_close in tuples(run_sql(holdings, awkward_dir)):
         values[portfolio_id] += shares * (brute_force.share_price(latest[ticker]) if ticker in latest else end_close)
@@ -200,7 +203,8 @@ def test_a_sealed_week_is_published_once_and_never_revised(spark, frame, tmp_pat
     deliver(job, [update(3, "UP", "2025-01-17", 11), update(4, "DOWN", "2025-01-17", 5, "2025-01-20T11:59")])
     assert job.result().collect() == []
 
-    deliver(job, [update(5, "UP", "2025-01-17", 15, "2025-01-18T09:00"), update(6, "DOWN", "2025-01-17", 1, "2025-01-20T12:00")])
+    in_time = update(5, "UP", "2025-01-17", 15, "2025-01-18T09:00")
+    deliver(job, [in_time, update(6, "DOWN", "2025-01-17", 1, "2025-01-20T12:00")])
     published = [
         (day("2025-01-13"), "best_gain", "UP", "Up Corp", 10, 15, 0.5, 2),
         (day("2025-01-13"), "worst_drop", "DOWN", None, 10, 5, -0.5, 2),
@@ -209,7 +213,8 @@ def test_a_sealed_week_is_published_once_and_never_revised(spark, frame, tmp_pat
 
     deliver(job, [update(7, "UP", "2025-01-17", 99, "2025-01-19T09:00"), update(8, None, "2025-01-21", 3)])
     assert sorted(job.result().collect()) == published
-    assert {row.update_id: row.status for row in job.set_aside.read().collect()} == {6: "too_late", 7: "too_late", 8: "no_ticker"}
+    set_aside = {row.update_id: row.status for row in job.set_aside.read().collect()}
+    assert set_aside == {6: "too_late", 7: "too_late", 8: "no_ticker"}
 
 
 def test_a_repeated_batch_publishes_no_week_twice(rough_run):
