@@ -1,4 +1,4 @@
-"""Lookups in array columns."""
+"""Lookups and comparisons in array columns."""
 
 import json
 from collections.abc import Callable, Iterable
@@ -25,6 +25,12 @@ def count_at_most(ascending: ColumnOrName, bound: ColumnOrName) -> Column:
     return F.aggregate(F.sequence(highest_bit, zero), zero, advance)
 
 
+def successive(values: ColumnOrName, compare: Callable[[Column, Column], Column]) -> Column:
+    """``compare(previous, value)`` for each value of an array; the first one's ``previous`` is null."""
+    previous = F.slice(F.array_prepend(values, None), 1, F.size(values))
+    return F.zip_with(previous, values, compare)
+
+
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with a single evaluation of ``value``: what ``withColumn`` is outside an array function."""
     return F.transform(F.array(value), use)[0]

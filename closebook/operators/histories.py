@@ -6,7 +6,7 @@ Such a row has at most one entry per calendar day, so it stays small however lar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.arrays import count_at_most
+from closebook.functions.arrays import count_at_most, successive
 from closebook.functions.columns import ColumnOrName
 from closebook.functions.prices import relative_change
 from closebook.operators.bars import packed_weeks, traded_days
@@ -18,10 +18,6 @@ def price_histories(prices: DataFrame) -> DataFrame:
     ``days`` and ``closes`` hold its bars in date order. ``week_days`` and ``week_closes`` hold only
     the last bar of each week, and ``week_returns`` its change since the week before.
     """
-
-    def weekly_return(close: Column, week: Column) -> Column:
-        return relative_change(F.get("week_closes", week - 1), close)
-
     return (
         packed_weeks(prices)
         .repartition("requested_symbol")
@@ -35,7 +31,7 @@ def price_histories(prices: DataFrame) -> DataFrame:
             "weeks.week_end AS week_days",
             "weeks.week_close AS week_closes",
         )
-        .withColumn("week_returns", F.transform("week_closes", weekly_return))
+        .withColumn("week_returns", successive("week_closes", relative_change))
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.arrays import successive
 from closebook.functions.columns import named
 from closebook.functions.prices import money, share_price
 from closebook.operators.bars import so_far
@@ -89,7 +90,7 @@ def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
 
 def _price_steps(histories: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """For each bar of a history, the first session that knows it and its price's step from the bar before."""
-    steps = F.transform("prices", lambda price, bar: money(price - F.get("prices", bar - 1)))
+    steps = successive("prices", lambda previous, price: money(price - previous))
     return histories.withColumn("prices", F.transform("closes", share_price)).select(
         "requested_symbol", *named(sessions=F.transform("days", calendar.next_session), steps=steps)
     )

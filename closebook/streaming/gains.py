@@ -24,7 +24,7 @@ class RunningGains(FeedJob):
     """Keeps each ticker's first bar, last bar and gain, rewriting only the tickers a batch touches.
 
     New ends follow from the stored ends and the batch's bars. A ticker's other bars are read only
-    when one of its ends is withdrawn and a neighbour has to take over.
+    when one of its ends is withdrawn and the batch has no bar beyond it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -134,14 +134,16 @@ def _moved_ends(stored_ends: DataFrame, changed: DataFrame) -> DataFrame:
         F.max(bar).alias("latest"),
         F.collect_set(F.when(is_withdrawn, F.col("trade_date"))).alias("withdrawn_days"),
     )
-    return news.join(stored_ends, "requested_symbol", "left").selectExpr(
+    ends = news.join(stored_ends, "requested_symbol", "left").selectExpr(
         "requested_symbol",
         "least(start_date, earliest.trade_date) AS start_date",
         "IF(earliest IS NULL OR start_date < earliest.trade_date, start_close, earliest.close_price) AS start_close",
         "greatest(end_date, latest.trade_date) AS end_date",
         "IF(latest IS NULL OR end_date > latest.trade_date, end_close, latest.close_price) AS end_close",
-        "arrays_overlap(withdrawn_days, array(start_date, end_date)) IS TRUE AS lost_an_end",
+        "withdrawn_days",
     )
+    lost_an_end = F.expr("arrays_overlap(withdrawn_days, array(start_date, end_date)) IS TRUE")
+    return ends.withColumn("lost_an_end", lost_an_end).drop("withdrawn_days")
 
 
 def _of_tickers(bars: DataFrame, tickers: DataFrame, ticker_count: int) -> DataFrame:
