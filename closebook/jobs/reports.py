@@ -11,10 +11,10 @@ from closebook.functions.dates import Period
 from closebook.jobs.ingest import ingest_prices, ingested_prices
 from closebook.jobs.loading import load_company_list, load_price_lines
 from closebook.operators import answers
-from closebook.operators.allocation import check_strategy
 from closebook.operators.answers import Report
-from closebook.operators.book import PortfolioBook
-from closebook.operators.portfolio_answers import portfolio_answers
+from closebook.operators.portfolio.allocation import check_strategy
+from closebook.operators.portfolio.book import PortfolioBook
+from closebook.operators.portfolio.reports import portfolio_answers
 from closebook.sources import csv_files
 from closebook.sources.tables import save_table
 

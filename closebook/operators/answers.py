@@ -14,11 +14,11 @@ from closebook.distributed.checkpoints import checkpoint_counted, checkpoint_mea
 from closebook.functions.columns import named
 from closebook.functions.dates import Period
 from closebook.functions.text import details, plain_amount, plain_number
-from closebook.operators import totals
 from closebook.operators.companies import with_company_name
 from closebook.operators.growth import monthly_cagrs, relative_gains, span_ends
+from closebook.operators.portfolio import totals
+from closebook.operators.portfolio.universe import BuyingTerms, universe_holdings
 from closebook.operators.scorecards import ticker_figures
-from closebook.operators.universe import BuyingTerms, universe_holdings
 from closebook.operators.weekly import weekly_returns
 
 GAIN = "max_relative_gain"

@@ -7,7 +7,7 @@ The rules, none of which uses anything that was not known on the day:
 * On a month's first trading day it sells what it can, and spends all its cash on the ``leaders``
   members with the best split-adjusted growth over the months before, among those with a bar that
   day. It buys equal weights in whole shares and reinvests leftovers by its own strategy.
-* Splits, halts and delistings befall its shares as ``closebook.operators.share_fates`` describes.
+* Splits, halts and delistings befall its shares as ``closebook.operators.portfolio.share_fates`` describes.
 
 Only the cash and the unsold lots link one month to the next, and they are carried per portfolio.
 """
@@ -23,10 +23,10 @@ from closebook.functions.dates import month_number, month_start
 from closebook.functions.prices import MONEY, money, money_total
 from closebook.functions.shares import whole_share_purchase
 from closebook.functions.text import share_list
-from closebook.operators.allocation import lots_in_buying_order
-from closebook.operators.book import PortfolioBook
 from closebook.operators.calendar import TradingCalendar
-from closebook.operators.share_fates import share_fates
+from closebook.operators.portfolio.allocation import lots_in_buying_order
+from closebook.operators.portfolio.book import PortfolioBook
+from closebook.operators.portfolio.share_fates import share_fates
 
 _FATE = ["month_no", "exit_month", "exit_value", "delisted", "marks"]
 _LOTS = """array<struct<

@@ -10,8 +10,8 @@ from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.skew import GROUP_LIMIT, HotKeys
 from closebook.functions.columns import ColumnOrName, named
 from closebook.functions.prices import money, share_price
-from closebook.operators.allocation import buy_across_tasks, buy_in_one_task, check_strategy
 from closebook.operators.histories import close_at, price_histories, with_period_bars
+from closebook.operators.portfolio.allocation import buy_across_tasks, buy_in_one_task, check_strategy
 from closebook.sources.tables import read_tables
 
 

@@ -11,10 +11,10 @@ from closebook.functions.arrays import computed_once
 from closebook.functions.columns import named, record
 from closebook.functions.prices import MONEY, equal_part, money, money_sum, money_total, share_price
 from closebook.functions.shares import whole_share_purchase
-from closebook.operators import totals
-from closebook.operators.allocation import buy_queued, lots_in_buying_order, queued
-from closebook.operators.book import PortfolioBook
 from closebook.operators.histories import close_at, day_at, first_bar_from
+from closebook.operators.portfolio import totals
+from closebook.operators.portfolio.allocation import buy_queued, lots_in_buying_order, queued
+from closebook.operators.portfolio.book import PortfolioBook
 
 MONTHS_PER_QUARTER = 3
 

@@ -11,11 +11,11 @@ from closebook.defaults import FIRST_HALF, GROWTH_MONTHS
 from closebook.functions.columns import record
 from closebook.functions.dates import Period, monday_of
 from closebook.functions.prices import monthly_growth, relative_change
-from closebook.operators import totals
 from closebook.operators.answers import GAIN, GROWTH, METRICS, PORTFOLIO, WEEKLY_DROP
-from closebook.operators.book import PortfolioBook, as_positions
 from closebook.operators.histories import close_at, day_at, first_bar_from, last_bar_until, week_of
-from closebook.operators.portfolios import for_every_portfolio
+from closebook.operators.portfolio import totals
+from closebook.operators.portfolio.book import PortfolioBook, as_positions
+from closebook.operators.portfolio.summaries import for_every_portfolio
 
 _TICKER_METRICS = (GAIN, GROWTH, WEEKLY_DROP)
 

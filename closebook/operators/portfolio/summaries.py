@@ -7,10 +7,10 @@ from closebook.defaults import BENCHMARK, CHEAPEST_FIRST, DEAREST_FIRST
 from closebook.distributed.ordering import top_per_group
 from closebook.functions.columns import named
 from closebook.functions.prices import money, money_sum, relative_change, share_price
-from closebook.operators import totals
-from closebook.operators.allocation import with_base_shares
-from closebook.operators.book import PortfolioBook, as_positions
 from closebook.operators.histories import close_at, price_histories, with_period_bars
+from closebook.operators.portfolio import totals
+from closebook.operators.portfolio.allocation import with_base_shares
+from closebook.operators.portfolio.book import PortfolioBook, as_positions
 
 
 def base_allocations(book: PortfolioBook) -> DataFrame:
@@ -34,7 +34,7 @@ def leftover_purchases(book: PortfolioBook, leftover_strategy: str | None = None
     )
 
 
-def summaries(book: PortfolioBook) -> DataFrame:
+def portfolio_totals(book: PortfolioBook) -> DataFrame:
     """One row per portfolio: what it invested, kept and ended with, and what its leftovers bought."""
     figures = [
         totals.positions(),

@@ -12,9 +12,9 @@ from closebook.distributed.checkpoints import checkpoint_counted
 from closebook.distributed.skew import GROUP_LIMIT
 from closebook.functions.columns import named, record
 from closebook.functions.prices import money, share_price
-from closebook.operators import totals
-from closebook.operators.allocation import buy_across_tasks, buy_in_one_task, check_strategy
 from closebook.operators.growth import span_ends
+from closebook.operators.portfolio import totals
+from closebook.operators.portfolio.allocation import buy_across_tasks, buy_in_one_task, check_strategy
 
 _TERMS_COLUMNS = ["allocation", "leftover_strategy"]
 

@@ -7,8 +7,8 @@ from closebook.functions.arrays import successive
 from closebook.functions.columns import named
 from closebook.functions.prices import money, share_price
 from closebook.operators.bars import so_far
-from closebook.operators.book import PortfolioBook
 from closebook.operators.calendar import TradingCalendar
+from closebook.operators.portfolio.book import PortfolioBook
 
 # Holdings are expanded to days in bundles of this many, each bundle within one task.
 BUNDLE_SIZE = 256

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.defaults import CHEAPEST_FIRST, DEAREST_FIRST
-from closebook.operators import backtest, overlap, portfolios, rebalance, universe, valuation
-from closebook.operators.book import PortfolioBook
+from closebook.operators.portfolio import backtest, overlap, rebalance, summaries, universe, valuation
+from closebook.operators.portfolio.book import PortfolioBook
 from closebook.plans import shared_sql as sql
 from closebook.sources.tables import read_table, read_tables
 
@@ -55,7 +55,7 @@ FROM (SELECT allocation, leftover_strategy, coalesce(sum(extra_shares), 0)::BIGI
 
 def base_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole shares that every member's allocation buys, and what is left of it."""
-    return portfolios.base_allocations(PortfolioBook.open(spark, data_dir))
+    return summaries.base_allocations(PortfolioBook.open(spark, data_dir))
 
 
 BASE_ALLOCATION_SQL = f"""
@@ -67,7 +67,7 @@ FROM lots"""
 
 def leftover_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash that whole-share buying leaves idle in each portfolio."""
-    return portfolios.leftover_pools(PortfolioBook.open(spark, data_dir))
+    return summaries.leftover_pools(PortfolioBook.open(spark, data_dir))
 
 
 LEFTOVER_POOL_SQL = f"""
@@ -80,7 +80,7 @@ FROM portfolios LEFT JOIN lots USING (portfolio_id) GROUP BY ALL"""
 
 def leftover_maximize_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's leftover cash reinvested in turns, cheapest ticker first."""
-    return portfolios.leftover_purchases(PortfolioBook.open(spark, data_dir), CHEAPEST_FIRST)
+    return summaries.leftover_purchases(PortfolioBook.open(spark, data_dir), CHEAPEST_FIRST)
 
 
 LEFTOVER_MAXIMIZE_UTILIZATION_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('false')} {_LEFTOVER_PURCHASES}"
@@ -88,7 +88,7 @@ LEFTOVER_MAXIMIZE_UTILIZATION_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('fa
 
 def leftover_expensive_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's leftover cash reinvested in turns, dearest ticker first."""
-    return portfolios.leftover_purchases(PortfolioBook.open(spark, data_dir), DEAREST_FIRST)
+    return summaries.leftover_purchases(PortfolioBook.open(spark, data_dir), DEAREST_FIRST)
 
 
 LEFTOVER_EXPENSIVE_FIRST_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('true')} {_LEFTOVER_PURCHASES}"
@@ -96,7 +96,7 @@ LEFTOVER_EXPENSIVE_FIRST_SQL = f"WITH RECURSIVE {sql.portfolio_holdings('true')}
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's value at the end of its period, and its extra purchases."""
-    return portfolios.summaries(PortfolioBook.open(spark, data_dir))
+    return summaries.portfolio_totals(PortfolioBook.open(spark, data_dir))
 
 
 PORTFOLIO_SUMMARY_SQL = f"""
@@ -107,7 +107,7 @@ FROM portfolios LEFT JOIN holdings USING (portfolio_id) GROUP BY ALL"""
 
 def leftover_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which leftover strategy would have left each portfolio wealthier, and how much cash each leaves idle."""
-    return portfolios.strategy_comparison(PortfolioBook.open(spark, data_dir))
+    return summaries.strategy_comparison(PortfolioBook.open(spark, data_dir))
 
 
 _OUTCOMES = """
@@ -126,7 +126,7 @@ JOIN (WITH RECURSIVE {sql.portfolio_holdings("true")} {_OUTCOMES})
 
 def portfolio_top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three holdings that moved each portfolio's value most, up or down."""
-    return portfolios.top_contributors(PortfolioBook.open(spark, data_dir))
+    return summaries.top_contributors(PortfolioBook.open(spark, data_dir))
 
 
 PORTFOLIO_TOP_CONTRIBUTORS_SQL = f"""
@@ -139,7 +139,7 @@ FROM (SELECT *, (shares * (end_close - start_close))::DECIMAL(28, 4) AS profit F
 
 def portfolio_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's return beside the benchmark fund's over the same period."""
-    return portfolios.against_benchmark(PortfolioBook.open(spark, data_dir))
+    return summaries.against_benchmark(PortfolioBook.open(spark, data_dir))
 
 
 PORTFOLIO_VS_BENCHMARK_SQL = f"""
@@ -159,7 +159,7 @@ FROM wealth LEFT JOIN fund USING (portfolio_id)"""
 
 def ticker_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's holdings across all portfolios."""
-    return portfolios.ticker_exposures(PortfolioBook.open(spark, data_dir))
+    return summaries.ticker_exposures(PortfolioBook.open(spark, data_dir))
 
 
 TICKER_EXPOSURE_SQL = f"""

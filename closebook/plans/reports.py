@@ -6,7 +6,7 @@ from closebook.defaults import REPORT_CUTOFF
 from closebook.distributed.checkpoints import new_folder
 from closebook.jobs import reports
 from closebook.operators import answers
-from closebook.operators.book import PortfolioBook
+from closebook.operators.portfolio.book import PortfolioBook
 from closebook.operators.scorecards import scorecards
 from closebook.operators.splits import adjusted_prices
 from closebook.operators.updates import bars_as_of

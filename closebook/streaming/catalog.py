@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from closebook.operators.book import PortfolioBook
+from closebook.operators.portfolio.book import PortfolioBook
 from closebook.sources.tables import read_table, read_tables
 from closebook.streaming.downloads import ThrottleEpisodes, VendorIngest
 from closebook.streaming.gains import LivePortfolioValues, RefreshedGains, RunningGains

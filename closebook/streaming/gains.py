@@ -10,9 +10,9 @@ from closebook.distributed.checkpoints import checkpoint_counted
 from closebook.distributed.skew import HotKeys
 from closebook.functions.prices import MONEY, money, share_price
 from closebook.jobs.history import PriceTable
-from closebook.operators import totals
-from closebook.operators.book import PortfolioBook
 from closebook.operators.growth import relative_gains, span_ends, with_relative_gain
+from closebook.operators.portfolio import totals
+from closebook.operators.portfolio.book import PortfolioBook
 from closebook.sources.stored import BatchTable, KeyedTable
 from closebook.streaming.job import FeedJob
 

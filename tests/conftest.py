@@ -11,10 +11,10 @@ from tests.building import arrow_table, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC that keeps small data in several partitions, as large data would be."""
+    """A session far from UTC that, like a cluster, keeps data in several partitions and retries a failed task."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
-from closebook.operators import universe
-from closebook.operators.allocation import buy_across_tasks, buy_in_one_task
+from closebook.operators.portfolio import universe
+from closebook.operators.portfolio.allocation import buy_across_tasks, buy_in_one_task
 from closebook.plans import portfolios as statements
 from closebook.sources.tables import read_table
 from tests import brute_force

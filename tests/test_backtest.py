@@ -10,8 +10,8 @@ import pytest
 
 from closebook.defaults import CHEAPEST_FIRST, DEAREST_FIRST
 from closebook.distributed.skew import GROUP_LIMIT
-from closebook.operators.backtest import growth_leader_backtest
-from closebook.operators.book import PortfolioBook
+from closebook.operators.portfolio.backtest import growth_leader_backtest
+from closebook.operators.portfolio.book import PortfolioBook
 from tests import brute_force
 from tests.building import calendar_rows, day, price_rows
 from tests.comparing import assert_same_rows

@@ -10,10 +10,10 @@ import pytest
 
 from closebook.defaults import DEAREST_FIRST
 from closebook.distributed.skew import GROUP_LIMIT
-from closebook.operators import overlap, portfolios, valuation
-from closebook.operators.book import PortfolioBook
-from closebook.operators.portfolio_answers import portfolio_answers
-from closebook.operators.rebalance import quarterly_rebalance
+from closebook.operators.portfolio import overlap, summaries, valuation
+from closebook.operators.portfolio.book import PortfolioBook
+from closebook.operators.portfolio.rebalance import quarterly_rebalance
+from closebook.operators.portfolio.reports import portfolio_answers
 from closebook.plans import portfolios as statements
 from closebook.plans.reports import PORTFOLIO_REPORTS_SQL
 from closebook.sources.tables import read_table, read_tables
@@ -34,9 +34,9 @@ def hot_book(spark, awkward_dir):
 @pytest.mark.parametrize(
     "operator, statement",
     [
-        (portfolios.summaries, statements.PORTFOLIO_SUMMARY_SQL),
-        (portfolios.against_benchmark, statements.PORTFOLIO_VS_BENCHMARK_SQL),
-        (portfolios.strategy_comparison, statements.LEFTOVER_STRATEGY_COMPARISON_SQL),
+        (summaries.portfolio_totals, statements.PORTFOLIO_SUMMARY_SQL),
+        (summaries.against_benchmark, statements.PORTFOLIO_VS_BENCHMARK_SQL),
+        (summaries.strategy_comparison, statements.LEFTOVER_STRATEGY_COMPARISON_SQL),
         (portfolio_answers, PORTFOLIO_REPORTS_SQL),
     ],
     ids=["summaries", "against_benchmark", "strategies", "answers"],
