@@ -25,9 +25,14 @@ class Period:
         return as_column(day).between(self.start, self.end)
 
 
-def is_among(day: str, days: Iterable[date]) -> Column:
-    """``isin`` for hundreds of dates, which reach the JVM in one call instead of several each."""
-    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(days))
+def day_numbers(day: ColumnOrName) -> Column:
+    """The aggregate of the distinct days, counted from 1970: unlike very old dates, numbers reach Python unchanged."""
+    return F.collect_set(F.unix_date(day))
+
+
+def is_among(day: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for hundreds of ``day_numbers``, which reach the JVM in one call instead of several each."""
+    listed = ", ".join(f"date_from_unix_date({number:d})" for number in sorted(numbers))
     return F.expr(f"`{day}` IN ({listed})") if listed else F.lit(False)
 
 

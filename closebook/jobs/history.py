@@ -1,24 +1,25 @@
 """Storing the price history, merging updates into it, and the tables kept beside it."""
 
 import logging
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
 from closebook.distributed.checkpoints import observed
-from closebook.functions.dates import is_among
+from closebook.functions.dates import day_numbers, is_among
 from closebook.jobs.loading import LoadedPrices
 from closebook.operators import sketches
 from closebook.operators.bars import bars_with_symbol, daily_bars, rejected_prices
 from closebook.operators.revisions import revision_history
-from closebook.operators.updates import BAR_KEYS, UPDATE_ORDER, unusable_updates, usable_updates
-from closebook.sources.stored import BatchTable, VersionedTable
+from closebook.operators.updates import BAR_KEYS, UPDATE_ORDER, unusable_updates, usable_updates, with_published_on
+from closebook.sources.stored import OnceOnlyTable, VersionedTable
 from closebook.sources.tables import SCHEMAS, save_table
 
 log = logging.getLogger(__name__)
 
+_JUDGED_UPDATE = f"{SCHEMAS['price_updates']}, status string"
+
 
 def write_price_history(prices: DataFrame, output_dir: str) -> LoadedPrices:
     """Write the bars as ``prices``, with a folder per year, and the unusable rows as ``rejected_prices``.
@@ -46,6 +47,11 @@ def write_monthly_activity(prices: DataFrame, output_dir: str) -> DataFrame:
     return save_table(sketches.monthly_activity(prices), f"{output_dir}/monthly_activity")
 
 
+def update_table(spark: SparkSession, path: str, columns: str = _JUDGED_UPDATE) -> OnceOnlyTable:
+    """A table that stores each update once. It takes rows ``with_published_on``."""
+    return OnceOnlyTable(spark, path, f"{columns}, published_on date", ["update_id"], "published_on")
+
+
 class PriceTable:
     """Stored bars that take in new, corrected and withdrawn closes.
 
@@ -62,7 +68,7 @@ class PriceTable:
             BAR_KEYS,
             UPDATE_ORDER,
         )
-        self.unusable = BatchTable(spark, f"{folder}/unusable_updates", f"{SCHEMAS['price_updates']}, status string")
+        self.unusable = update_table(spark, f"{folder}/unusable_updates")
 
     def load_history(self, prices: DataFrame) -> None:
         """Store the bars the table starts from, unless an earlier run has."""
@@ -76,14 +82,14 @@ class PriceTable:
         run_together(
             self.spark,
             lambda: self.merge_batch(batch_id, updates),
-            lambda: self.unusable.write(batch_id, unusable_updates(updates)),
+            lambda: self.unusable.merge(batch_id, with_published_on(unusable_updates(updates))),
         )
 
-    def merge_batch(self, batch_id: int, updates: DataFrame) -> list[date]:
-        """Apply one numbered batch, and return the days it touches."""
-        return self.closes.merge(batch_id, usable_updates(updates), days=F.collect_set("trade_date"))["days"]
+    def merge_batch(self, batch_id: int, updates: DataFrame) -> list[int]:
+        """Apply one numbered batch, and return the ``day_numbers`` it touches."""
+        return self.closes.merge(batch_id, usable_updates(updates), days=day_numbers("trade_date"))["days"]
 
-    def touched_by(self, batch_id: int, days: list[date]) -> DataFrame:
+    def touched_by(self, batch_id: int, days: list[int]) -> DataFrame:
         """What stands on these days for the bars a batch mentions; ``close_price`` is null if withdrawn."""
         return self.closes.touched_by(batch_id, is_among("trade_date", days))
 

@@ -9,6 +9,7 @@ from closebook.distributed.checkpoints import checkpoint, checkpoint_measured
 from closebook.distributed.skew import HotKeys
 from closebook.functions.arrays import computed_once
 from closebook.functions.columns import named, record
+from closebook.functions.dates import day_numbers, is_among
 from closebook.functions.prices import MONEY, equal_part, money, money_sum, money_total, share_price
 from closebook.functions.shares import whole_share_purchase
 from closebook.operators.histories import close_at, day_at, first_bar_from
@@ -92,10 +93,10 @@ def _ledger_entry(piece: Column, capital: Column) -> Column:
 def _carry_across_tasks(positions: DataFrame, long_lists: HotKeys) -> list[DataFrame]:
     """For long lists: one distributed purchase per quarter, for all of them together."""
     queues = queued(positions, ["portfolio_id", "quarter_start"])
-    queues, found = checkpoint_measured(queues, quarters=F.collect_set("quarter_start"))
+    queues, found = checkpoint_measured(queues, quarters=day_numbers("quarter_start"))
     entries: list[DataFrame] = []
     for quarter in sorted(found["quarters"]):
-        piece = queues.where(F.col("quarter_start") == quarter)
+        piece = queues.where(is_among("quarter_start", [quarter]))
         funded = long_lists.join(piece.drop("allocation"), _stakes(piece, entries), "requested_symbol")
         entry = (
             buy_queued(funded, ["portfolio_id"], capital=F.max("capital"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.distributed.ordering import newest_per_key
+from closebook.functions.dates import utc_date
 from closebook.functions.prices import is_usable
 from closebook.operators.bars import packed_weeks, row_status, unpack_weeks
 
@@ -18,6 +19,11 @@ def update_status() -> Column:
     return row_status(F.col("withdrawn") | is_usable("close_price"))
 
 
+def with_published_on(updates: DataFrame) -> DataFrame:
+    """Add the UTC day of publication, by which stored updates are searched for copies."""
+    return updates.withColumn("published_on", utc_date(F.unix_millis("published_at")))
+
+
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates that say something about a bar; a withdrawal has a null ``close_price``."""
     return updates.where(update_status() == "ok").selectExpr(

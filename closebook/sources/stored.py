@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import observed
 from closebook.distributed.ordering import newest_per_key
-from closebook.functions.dates import is_among
+from closebook.functions.dates import day_numbers, is_among
 from closebook.sources.folders import folder_bytes, is_finished, subfolder_names
 
 # Folding is considered once in so many batches. It is done if they have grown to this share of the
@@ -132,7 +132,7 @@ class OnceOnlyTable(BatchTable):
         """Store the rows that are new, and return the aggregates ``measures`` over them."""
         unseen = rows.dropDuplicates()
         if any(self._parts(before=batch_id)):
-            days = [row[self.day] for row in rows.select(self.day).distinct().collect()]
+            (days,) = rows.agg(day_numbers(self.day)).first()
             unseen = unseen.join(self.read(before=batch_id).where(is_among(self.day, days)), self.keys, "left_anti")
         return self.write(batch_id, unseen.sortWithinPartitions(self.day), **measures)
 

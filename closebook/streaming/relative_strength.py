@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.defaults import BENCHMARK
-from closebook.functions.dates import is_among
+from closebook.functions.dates import day_numbers, is_among
 from closebook.jobs.history import PriceTable
 from closebook.operators.updates import BAR_KEYS, usable_updates
 from closebook.sources.stored import KeyedTable
@@ -33,8 +33,8 @@ class RelativeStrength(FeedJob):
         touched = self.closes.merge(
             batch_id,
             usable_updates(batch),
-            days=F.collect_set("trade_date"),
-            benchmark_days=F.collect_set(F.when(self.is_benchmark, F.col("trade_date"))),
+            days=day_numbers("trade_date"),
+            benchmark_days=day_numbers(F.when(self.is_benchmark, F.col("trade_date"))),
         )
         other_days = set(touched["days"]) - set(touched["benchmark_days"])
         standing = self.closes.read(before=batch_id + 1)

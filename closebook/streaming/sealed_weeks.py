@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from closebook.distributed.actions import run_together
 from closebook.functions.columns import named
 from closebook.functions.dates import SECONDS_PER_HOUR, monday_of, utc_date
-from closebook.jobs.history import PriceTable
+from closebook.jobs.history import PriceTable, update_table
 from closebook.operators.companies import with_company_name
-from closebook.operators.updates import update_status
+from closebook.operators.updates import update_status, with_published_on
 from closebook.operators.weekly import weekly_returns
 from closebook.sources.stored import BatchTable
 from closebook.streaming.job import FeedJob
-from closebook.streaming.update_log import update_table, with_published_on
 
 
 class SealedWeeklyReport(FeedJob):

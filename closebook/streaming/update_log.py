@@ -9,23 +9,12 @@ from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
 from closebook.functions.columns import named
-from closebook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, utc_date
-from closebook.operators.updates import update_status
-from closebook.sources.stored import BatchTable, OnceOnlyTable
-from closebook.sources.tables import SCHEMAS
+from closebook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR
+from closebook.jobs.history import update_table
+from closebook.operators.updates import update_status, with_published_on
+from closebook.sources.stored import BatchTable
 from closebook.streaming.job import FeedJob
 
-_JUDGED_UPDATE = f"{SCHEMAS['price_updates']}, status string"
-
-
-def with_published_on(updates: DataFrame) -> DataFrame:
-    return updates.withColumn("published_on", utc_date(F.unix_millis("published_at")))
-
-
-def update_table(spark: SparkSession, path: str, columns: str = _JUDGED_UPDATE) -> OnceOnlyTable:
-    """A table that stores each update once. It takes rows ``with_published_on``."""
-    return OnceOnlyTable(spark, path, f"{columns}, published_on date", ["update_id"], "published_on")
-
 
 class UpdateLog(FeedJob):
     """Appends each usable update to a log and each other one to a quarantine, with its ``status``."""

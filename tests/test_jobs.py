@@ -151,7 +151,9 @@ def test_merges_may_be_interrupted_repeated_and_out_of_order(spark, awkward_dir,
         table.load_history(prices)
         table.merge(feed)
         assert_matches_sql(table.bars(), UPSERT_PRICE_TABLE_SQL, awkward_dir)
-    assert {row.status for row in table.unusable.read().collect()} == {"no_ticker", "no_date", "bad_close"}
+    set_aside = table.unusable.read().collect()
+    assert {row.status for row in set_aside} == {"no_ticker", "no_date", "bad_close"}
+    assert len({row.update_id for row in set_aside}) == len(set_aside)
 
 
 def test_refused_requests_are_tried_again_after_longer_pauses(monkeypatch):

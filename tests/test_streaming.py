@@ -108,6 +108,13 @@ def test_running_gains_equal_a_recomputation(rough_run, awkward_dir, monkeypatch
     assert_matches_sql(rough_run("running_gains").result(), f"{FEED_BARS}, {sql.GAINS} FROM gains", awkward_dir)
 
 
+def test_updates_count_on_days_that_older_calendars_number_differently(spark, tmp_path, deliver):
+    days = ["0001-01-01", "1500-03-01", "1582-10-10", "9999-12-31"]
+    job = gains.RunningGains(spark, str(tmp_path / "job"))
+    deliver(job, [update(number, f"T{number}", when, 5, "2026-01-05") for number, when in enumerate(days)])
+    assert sorted(row.end_date for row in job.result().collect()) == list(map(day, days))
+
+
 def test_refreshed_gains_equal_a_recomputation(rough_run, awkward_dir):
     job = rough_run("refreshed_gains")
     recomputed = f"""
