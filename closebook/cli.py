@@ -3,7 +3,7 @@
 import argparse
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook import defaults
 from closebook.functions.dates import Period
-from closebook.jobs import download, reports
+from closebook.jobs import download, history, reports
 from closebook.jobs.loading import load_company_list
 from closebook.plans.catalog import named_queries
 from closebook.session import build_session
@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, run, add_options in [
         ("report", _report, _add_report_options),
         ("download", _download, _add_download_options),
+        ("store", _store, _add_history_options),
+        ("merge", _merge, _add_merge_options),
         ("query", _query, _add_query_options),
         ("stream", _stream, _add_stream_options),
     ]:
@@ -116,14 +118,39 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Asked for {asked} symbols.")
 
 
-def _add_table_options(command: argparse.ArgumentParser, names: Sequence[str]) -> None:
-    command.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
+def _add_history_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--prices", required=True, help="Parquet table of raw daily prices")
+    command.add_argument("--output-dir", required=True)
+
+
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Validate a price history and store it with a folder per year, keeping the rejected rows aside."""
+    history.write_price_history(read_parquet(spark, options.prices, "daily_prices"), options.output_dir)
+
+
+def _add_merge_options(command: argparse.ArgumentParser) -> None:
+    _add_history_options(command)
+    command.add_argument("--updates", required=True, help="Parquet table of new, corrected and withdrawn closes")
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge updates into a stored price table, which the first run starts from the price history."""
+    table = history.PriceTable(spark, options.output_dir)
+    table.load_history(read_parquet(spark, options.prices, "daily_prices"))
+    table.merge(read_parquet(spark, options.updates, "price_updates"))
+
+
+def _add_table_options(command: argparse.ArgumentParser, choices: Mapping[str, object]) -> None:
+    """The help lists each choice with the first line of its docstring."""
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {choices[name].__doc__.splitlines()[0]}" for name in sorted(choices))
+    command.add_argument("name", choices=sorted(choices), metavar="NAME", help="one of the names below")
     command.add_argument("--data-dir", required=True, help="folder of Parquet tables")
     command.add_argument("--output-dir", required=True)
 
 
 def _add_query_options(command: argparse.ArgumentParser) -> None:
-    _add_table_options(command, sorted(named_queries()))
+    _add_table_options(command, named_queries())
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -133,7 +160,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
-    _add_table_options(command, sorted(FEED_JOBS))
+    _add_table_options(command, FEED_JOBS)
     command.add_argument("--landing-dir", required=True)
     command.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of this many files")
@@ -141,7 +168,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that land in a folder."""
-    job = FEED_JOBS[options.name](spark, f"{options.output_dir}/{options.name}", options.data_dir)
+    job = FEED_JOBS[options.name].open(spark, f"{options.output_dir}/{options.name}", options.data_dir)
     feed = stream_table(spark, options.landing_dir, job.feed, options.files_per_batch)
     job.start(feed, options.every).awaitTermination()
     job.result().show()

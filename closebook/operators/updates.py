@@ -36,8 +36,13 @@ def unusable_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("status", update_status()).where("status != 'ok'")
 
 
+def standing_closes(updates: DataFrame) -> DataFrame:
+    """The last usable update of each bar; a withdrawn bar has a null ``close_price``."""
+    return newest_per_key(usable_updates(updates), BAR_KEYS, UPDATE_ORDER)
+
+
 def bars_as_of(prices: DataFrame, updates: DataFrame, instant: datetime) -> DataFrame:
     """The bars as they stood at an instant: the stored history with the updates published until then."""
-    standing = newest_per_key(usable_updates(updates.where(F.col("published_at") <= instant)), BAR_KEYS, UPDATE_ORDER)
+    standing = standing_closes(updates.where(F.col("published_at") <= instant))
     untouched = unpack_weeks(packed_weeks(prices)).join(standing, BAR_KEYS, "left_anti")
     return untouched.unionByName(standing.where("close_price IS NOT NULL").drop(*UPDATE_ORDER))

@@ -1,11 +1,5 @@
-"""The streaming jobs by name, each set up from a folder of Parquet tables and ready to start."""
+"""The streaming jobs by name."""
 
-from collections.abc import Callable
-
-from pyspark.sql import SparkSession
-
-from closebook.operators.portfolio.book import PortfolioBook
-from closebook.sources.tables import read_table, read_tables
 from closebook.streaming.downloads import ThrottleEpisodes, VendorIngest
 from closebook.streaming.gains import LivePortfolioValues, RefreshedGains, RunningGains
 from closebook.streaming.job import FeedJob
@@ -14,36 +8,16 @@ from closebook.streaming.sealed_weeks import SealedWeeklyReport
 from closebook.streaming.update_log import FeedLateness, UpdateLog
 from closebook.streaming.weekly import WeeklyBars, WeeklyDropAlerts
 
-# Takes the session, the job's own folder and the folder of tables.
-JobSetup = Callable[[SparkSession, str, str], FeedJob]
-
-
-def _given_tables(job: type[FeedJob], *tables: str) -> JobSetup:
-    return lambda spark, folder, data_dir: job(spark, folder, *read_tables(spark, data_dir, *tables))
-
-
-def _refreshed_gains(spark: SparkSession, folder: str, data_dir: str) -> FeedJob:
-    job = RefreshedGains(spark, folder)
-    job.load_history(read_table(spark, data_dir, "daily_prices"))
-    return job
-
-
-def _portfolio_values(spark: SparkSession, folder: str, data_dir: str) -> FeedJob:
-    job = LivePortfolioValues(spark, folder)
-    job.fix_holdings(PortfolioBook.open(spark, data_dir))
-    return job
-
-
-FEED_JOBS: dict[str, JobSetup] = {
-    "feed_lateness": _given_tables(FeedLateness, "trading_days"),
-    "portfolio_values": _portfolio_values,
-    "refreshed_gains": _refreshed_gains,
-    "relative_strength": _given_tables(RelativeStrength),
-    "running_gains": _given_tables(RunningGains),
-    "sealed_weekly_report": _given_tables(SealedWeeklyReport, "companies"),
-    "throttle_episodes": _given_tables(ThrottleEpisodes),
-    "update_log": _given_tables(UpdateLog),
-    "vendor_ingest": _given_tables(VendorIngest),
-    "weekly_bars": _given_tables(WeeklyBars),
-    "weekly_drop_alerts": _given_tables(WeeklyDropAlerts, "companies"),
+FEED_JOBS: dict[str, type[FeedJob]] = {
+    "feed_lateness": FeedLateness,
+    "portfolio_values": LivePortfolioValues,
+    "refreshed_gains": RefreshedGains,
+    "relative_strength": RelativeStrength,
+    "running_gains": RunningGains,
+    "sealed_weekly_report": SealedWeeklyReport,
+    "throttle_episodes": ThrottleEpisodes,
+    "update_log": UpdateLog,
+    "vendor_ingest": VendorIngest,
+    "weekly_bars": WeeklyBars,
+    "weekly_drop_alerts": WeeklyDropAlerts,
 }

@@ -1,6 +1,7 @@
 """Gains per ticker, and portfolio values, kept current from the price feed."""
 
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from closebook.operators.growth import relative_gains, span_ends, with_relative_
 from closebook.operators.portfolio import totals
 from closebook.operators.portfolio.book import PortfolioBook
 from closebook.sources.stored import BatchTable, KeyedTable
+from closebook.sources.tables import read_table
 from closebook.streaming.job import FeedJob
 
 # Up to this many tickers are named in the scan of the stored bars, which then skips all others.
@@ -55,6 +57,12 @@ class RunningGains(FeedJob):
 class RefreshedGains(RunningGains):
     """Running gains that start from a stored history, shown beside each ticker's ``previous_gain`` in it."""
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        job = cls(spark, folder)
+        job.load_history(read_table(spark, data_dir, "daily_prices"))
+        return job
+
     def load_history(self, prices: DataFrame) -> None:
         """Store the bars and gains to start from, unless an earlier run has."""
 
@@ -86,6 +94,13 @@ class LivePortfolioValues(RunningGains):
             spark, f"{folder}/values", f"portfolio_id bigint, live_value {MONEY}, repriced bigint", ["portfolio_id"]
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        job = cls(spark, folder)
+        if not job.values.is_initialised():
+            job.fix_holdings(PortfolioBook.open(spark, data_dir))
+        return job
+
     def fix_holdings(self, book: PortfolioBook) -> None:
         """Store the holdings and their opening values, unless an earlier run has."""
         if not self.values.is_initialised():

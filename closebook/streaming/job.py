@@ -1,10 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.sources.tables import read_tables
+
 
 class FeedJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in one folder.
@@ -16,12 +19,19 @@ class FeedJob(ABC):
 
     # The table whose rows the job's stream carries.
     feed = "price_updates"
+    # The tables that the job's constructor takes after the folder.
+    lookup_tables: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, data_dir: str) -> Self:
+        """The job ready to start or to resume, with what it needs from a folder of Parquet tables."""
+        return cls(spark, folder, *read_tables(spark, data_dir, *cls.lookup_tables))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before ``apply``."""
         return stream

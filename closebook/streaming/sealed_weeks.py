@@ -7,30 +7,33 @@ from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
 from closebook.functions.columns import named
-from closebook.functions.dates import SECONDS_PER_HOUR, monday_of, utc_date
-from closebook.jobs.history import PriceTable, update_table
+from closebook.functions.dates import monday_of, utc_date
+from closebook.jobs.history import update_table
 from closebook.operators.companies import with_company_name
-from closebook.operators.updates import update_status, with_published_on
+from closebook.operators.updates import standing_closes, update_status, with_published_on
 from closebook.operators.weekly import weekly_returns
 from closebook.sources.stored import BatchTable
 from closebook.streaming.job import FeedJob
 
 
 class SealedWeeklyReport(FeedJob):
-    """Publishes each week's best gain and worst drop against the week just before.
+    """Publishes each week's best gain and worst drop against the week just before, as that was sealed.
 
-    The feed's own clock decides: a week is sealed by the first update published ``grace_hours`` or more
-    after its Sunday ends in UTC. Updates for it that were published after that deadline, or that arrive
+    The feed's own clock decides: a week is sealed by the first update published ``grace`` or more after
+    its Sunday ends in UTC. Updates for it that were published after that deadline, or that first arrive
     after it was sealed, are set aside with the status ``too_late``, as are unusable ones with their own.
     A watermark would give the same timing, but it drops late rows without a trace.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, grace_hours: int = 12) -> None:
+    lookup_tables = ("companies",)
+
+    def __init__(
+        self, spark: SparkSession, folder: str, companies: DataFrame, grace: timedelta = timedelta(hours=12)
+    ) -> None:
         super().__init__(spark, folder)
         self.companies = companies
-        self.grace_millis = grace_hours * SECONDS_PER_HOUR * 1_000
-        self.prices = PriceTable(spark, folder)
-        self.set_aside = update_table(spark, f"{folder}/set_aside")
+        self.grace_millis = grace // timedelta(milliseconds=1)
+        self.updates = update_table(spark, f"{folder}/updates")
         self.progress = BatchTable(spark, f"{folder}/progress", "open_from date")
         self.report = BatchTable(
             spark,
@@ -43,34 +46,39 @@ class SealedWeeklyReport(FeedJob):
         return with_published_on(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        was_open_from = self.progress.batch(batch_id - 1).first().open_from if batch_id else None
+        (was_open_from,) = self.progress.read(before=batch_id).agg(F.max("open_from")).first()
         open_when_published = monday_of(utc_date(F.unix_millis("published_at") - self.grace_millis))
         open_from = F.greatest(open_when_published, F.lit(was_open_from))
         status = F.when(F.col("trade_date") < open_from, "too_late").otherwise(update_status())
-        judged = batch.withColumn("status", status)
         progress = batch.agg(F.coalesce(F.max(open_from), F.lit(was_open_from)).alias("open_from"))
-        *_, now = run_together(
+        _, now = run_together(
             self.spark,
-            lambda: self.prices.merge_batch(batch_id, judged.where("status = 'ok'")),
-            lambda: self.set_aside.merge(batch_id, judged.where("status != 'ok'")),
+            lambda: self.updates.merge(batch_id, batch.withColumn("status", status)),
             lambda: self.progress.write(batch_id, progress, open_from=F.max("open_from")),
         )
         if now["open_from"] != was_open_from:
-            self.report.write(batch_id, self._extremes(batch_id, was_open_from, now["open_from"]))
+            self.report.write(batch_id, self._extremes(self._sealed_closes(batch_id, was_open_from, now["open_from"])))
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _extremes(self, batch_id: int, first_week: date | None, open_from: date) -> DataFrame:
-        """The report rows of the weeks just sealed. Only they and the week before them are read."""
-        bars = self.prices.bars(before=batch_id + 1).where(F.col("trade_date") < open_from)
+    def set_aside(self) -> DataFrame:
+        """The updates that count in no report, each with its ``status``."""
+        return self.updates.read().where("status != 'ok'").drop("published_on")
+
+    def _sealed_closes(self, batch_id: int, first_week: date | None, open_from: date) -> DataFrame:
+        """The closes of the weeks just sealed and of the week before them."""
+        counted = self.updates.read(before=batch_id + 1).where("status = 'ok'").where(F.col("trade_date") < open_from)
         if first_week:
-            bars = bars.where(F.col("trade_date") >= first_week - timedelta(weeks=1))
+            counted = counted.where(F.col("trade_date") >= first_week - timedelta(weeks=1))
+        return standing_closes(counted)
+
+    def _extremes(self, closes: DataFrame) -> DataFrame:
         figures = ["requested_symbol", "previous_week_close", "week_close", "weekly_return"]
         standings = {"best_gain": -F.col("weekly_return"), "worst_drop": F.col("weekly_return")}
         leaders = {metric: F.min(F.struct(order.alias("standing"), *figures)) for metric, order in standings.items()}
         extremes = (
-            weekly_returns(bars, max_weeks_apart=1)
+            weekly_returns(closes, max_weeks_apart=1)
             .groupBy("week_start")
             .agg(*named(ticker_count=F.count("*"), **leaders))
             .unpivot(["week_start", "ticker_count"], list(leaders), "metric", "leader")

@@ -44,6 +44,8 @@ class FeedLateness(FeedJob):
     Each batch stores the hourly figures of its own new updates; the figures of all batches add up.
     """
 
+    lookup_tables = ("trading_days",)
+
     def __init__(self, spark: SparkSession, folder: str, trading_days: DataFrame, late_after_hours: int = 6) -> None:
         super().__init__(spark, folder)
         self.trading_days = trading_days

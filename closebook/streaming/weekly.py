@@ -62,6 +62,8 @@ class WeeklyBars(FeedJob):
 class WeeklyDropAlerts(WeeklyBars):
     """Keeps an alert for every week in which a ticker lost ``loss`` or more, for as long as that holds."""
 
+    lookup_tables = ("companies",)
+
     def __init__(
         self, spark: SparkSession, folder: str, companies: DataFrame, loss: float = 0.1, horizon: str | None = None
     ) -> None:

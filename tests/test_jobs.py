@@ -196,6 +196,22 @@ def test_the_command_line_reports_from_saved_answers_and_the_newest_file_wins(sp
     assert [row.symbol for row in spark.read.parquet(str(tmp_path / "failed_answers")).collect()] == ["META"]
 
 
+def test_the_command_line_stores_a_history_and_merges_updates(spark, awkward_dir, tmp_path):
+    folders = ["--prices", f"{awkward_dir}/daily_prices.parquet", "--output-dir", str(tmp_path)]
+    cli.main(["store", *folders], spark)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "prices")), WRITE_PRICES_SQL, awkward_dir)
+
+    cli.main(["merge", *folders, "--updates", f"{awkward_dir}/price_updates.parquet"], spark)
+    assert_matches_sql(history.PriceTable(spark, str(tmp_path)).bars(), UPSERT_PRICE_TABLE_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("command, purpose", [("query", "five worst tickers"), ("stream", "Keeps an alert")])
+def test_the_help_tells_what_each_name_does(capsys, command, purpose):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--help"])
+    assert purpose in capsys.readouterr().out
+
+
 def test_the_command_line_runs_queries_and_streams(spark, awkward_dir, tmp_path):
     folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path)]
     cli.main(["query", "max_weekly_drop", *folders], spark)

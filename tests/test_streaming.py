@@ -46,7 +46,7 @@ def rough_run(spark, tmp_path, awkward, awkward_dir, deliver, monkeypatch):
 
     def rough_run(name):
         def restarted():
-            return FEED_JOBS[name](spark, str(tmp_path / "job"), awkward_dir)
+            return FEED_JOBS[name].open(spark, str(tmp_path / "job"), awkward_dir)
 
         def apply_and_crash(batch, batch_id):
             type(crashing).apply(crashing, batch, batch_id)
@@ -218,9 +218,9 @@ def test_a_sealed_week_is_published_once_and_never_revised(spark, frame, tmp_pat
     ]
     assert sorted(job.result().collect()) == published
 
-    deliver(job, [update(7, "UP", "2025-01-17", 99, "2025-01-19T09:00"), update(8, None, "2025-01-21", 3)])
+    deliver(job, [update(7, "UP", "2025-01-17", 99, "2025-01-19T09:00"), update(8, None, "2025-01-21", 3), in_time])
     assert sorted(job.result().collect()) == published
-    set_aside = {row.update_id: row.status for row in job.set_aside.read().collect()}
+    set_aside = {row.update_id: row.status for row in job.set_aside().collect()}
     assert set_aside == {6: "too_late", 7: "too_late", 8: "no_ticker"}
 
 
