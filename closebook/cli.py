@@ -24,10 +24,11 @@ URL_VARIABLE = "CLOSEBOOK_VENDOR_URL"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the session given or in a new one."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("closebook").setLevel(logging.INFO)
-    options.run(spark or build_session(), options)
+    options.run(spark or build_session(dict(options.conf)), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -44,9 +45,15 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         add_options(command)
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE")
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", maxsplit=1)
+    return key, value
+
+
 def _add_list_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--companies", required=True, help="CSV with the header company_name,symbol")
     command.add_argument("--aliases", help="Parquet table of ticker renames")
@@ -71,6 +78,8 @@ def _add_report_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output-dir", required=True)
     command.add_argument("--leftover-strategy", choices=defaults.LEFTOVER_STRATEGIES, default=defaults.CHEAPEST_FIRST)
     command.add_argument("--allocation", type=Decimal, default=defaults.ALLOCATION, help="dollars per ticker")
+    command.add_argument("--growth-year", type=int, default=defaults.FIRST_HALF.start.year)
+    command.add_argument("--no-extra-buys", action="store_true", help="do not list the tickers bought from leftovers")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,6 +88,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         "output_dir": options.output_dir,
         "leftover_strategy": options.leftover_strategy,
         "allocation": options.allocation,
+        "growth_year": options.growth_year,
+        "list_extra_buys": not options.no_extra_buys,
     }
     if options.price_files:
         report = reports.report_from_price_files(spark, options.companies, options.price_files, **settings)

@@ -37,6 +37,7 @@ def is_among(day: str, numbers: Iterable[int]) -> Column:
 
 
 def monday_of(day: ColumnOrName) -> Column:
+    """The first day of the week, which runs from Monday to Sunday."""
     return F.trunc(day, "week")
 
 
@@ -57,4 +58,5 @@ def utc_date(epoch_millis: ColumnOrName) -> Column:
 
 
 def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which a day begins in UTC."""
     return F.timestamp_millis(F.unix_date(day).cast("bigint") * MILLIS_PER_DAY)

@@ -18,6 +18,7 @@ def is_usable(close: ColumnOrName) -> Column:
 
 
 def relative_change(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The change as a share of the earlier price: 0.5 for a rise by half."""
     earlier = as_column(earlier)
     return (as_column(later) - earlier) / earlier
 
@@ -34,6 +35,7 @@ def clipped(change: ColumnOrName, limit: float = 0.1) -> Column:
 
 
 def money(amount: ColumnOrName) -> Column:
+    """An amount rounded half up to four decimals, and exact from then on."""
     return as_column(amount).cast(MONEY)
 
 

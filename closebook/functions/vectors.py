@@ -19,6 +19,7 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column with a list for each row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
@@ -75,4 +76,5 @@ def smallest_connected(size: int, one_end: np.ndarray, other_end: np.ndarray) ->
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector, the number of the centre that is nearest to it."""
     return ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)

@@ -31,6 +31,8 @@ Answer = tuple[int | None, str | None]
 
 
 class Attempt(NamedTuple):
+    """One try of a request; the status and payload are ``None`` after a timeout."""
+
     symbol: str
     attempt: int
     http_status: int | None

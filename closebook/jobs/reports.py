@@ -2,11 +2,13 @@
 
 import logging
 from decimal import Decimal
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, REPORT_YEAR
+from closebook.defaults import CHEAPEST_FIRST, REPORT_YEAR
+from closebook.distributed.actions import run_together
 from closebook.functions.dates import Period
 from closebook.jobs.ingest import ingest_prices, ingested_prices
 from closebook.jobs.loading import load_company_list, load_price_lines
@@ -21,16 +23,23 @@ from closebook.sources.tables import save_table
 log = logging.getLogger(__name__)
 
 
+class ReportOptions(TypedDict, total=False):
+    """The further settings of ``answers.all_answers``, which every report job passes on."""
+
+    allocation: Decimal | int
+    growth_year: int
+    list_extra_buys: bool
+
+
 def write_report(
     prices: DataFrame,
     companies: DataFrame,
     output_dir: str,
     leftover_strategy: str = CHEAPEST_FIRST,
-    allocation: Decimal | int = ALLOCATION,
+    **options: Unpack[ReportOptions],
 ) -> Report:
     """Write ``results``, one CSV file with the four answers in their fixed order."""
-    check_strategy(leftover_strategy)
-    report = answers.all_answers(prices, companies, allocation, leftover_strategy)
+    report = answers.all_answers(prices, companies, leftover_strategy=leftover_strategy, **options)
     log.info("%d price rows were rejected", report.rejected_count)
     place = F.array_position(F.lit(list(answers.METRICS)), F.col("metric"))
     four_rows = report.results.repartition(1).sortWithinPartitions(place)
@@ -43,13 +52,16 @@ def report_from_price_files(
     price_files: str,
     output_dir: str,
     leftover_strategy: str = CHEAPEST_FIRST,
-    allocation: Decimal | int = ALLOCATION,
+    **options: Unpack[ReportOptions],
 ) -> Report:
     """The offline job: load price CSV files, quarantining bad lines, and report on the rest."""
     check_strategy(leftover_strategy)
-    companies = load_company_list(spark, company_list)
-    loaded = load_price_lines(csv_files.read_price_lines(spark, price_files), output_dir)
-    report = write_report(loaded.prices, companies, output_dir, leftover_strategy, allocation)
+    companies, loaded = run_together(
+        spark,
+        lambda: load_company_list(spark, company_list),
+        lambda: load_price_lines(csv_files.read_price_lines(spark, price_files), output_dir),
+    )
+    report = write_report(loaded.prices, companies, output_dir, leftover_strategy, **options)
     return Report(report.results, loaded.rejected_count)
 
 
@@ -59,24 +71,21 @@ def report_from_vendor_responses(
     output_dir: str,
     period: Period = REPORT_YEAR,
     leftover_strategy: str = CHEAPEST_FIRST,
-    allocation: Decimal | int = ALLOCATION,
     aliases: DataFrame | None = None,
+    **options: Unpack[ReportOptions],
 ) -> Report:
     """The download job: save the period's prices from landed answers, then report on the saved prices."""
     check_strategy(leftover_strategy)
     ingest_prices(companies, responses, output_dir, period, aliases)
-    return report_from_saved_prices(companies, output_dir, leftover_strategy, allocation)
+    return report_from_saved_prices(companies, output_dir, leftover_strategy, **options)
 
 
 def report_from_saved_prices(
-    companies: DataFrame,
-    output_dir: str,
-    leftover_strategy: str = CHEAPEST_FIRST,
-    allocation: Decimal | int = ALLOCATION,
+    companies: DataFrame, output_dir: str, leftover_strategy: str = CHEAPEST_FIRST, **options: Unpack[ReportOptions]
 ) -> Report:
     """The second half of the download job, where a restart or a run with other settings can begin."""
     prices = ingested_prices(companies.sparkSession, output_dir)
-    return write_report(prices, companies, output_dir, leftover_strategy, allocation)
+    return write_report(prices, companies, output_dir, leftover_strategy, **options)
 
 
 def write_gain_results(prices: DataFrame, companies: DataFrame, output_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Each answer is a row of ``csv_files.RESULT_SCHEMA``. Ties go to the smallest tic
 """
 
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -79,12 +80,18 @@ def all_answers(
     companies: DataFrame,
     allocation: Decimal | int = ALLOCATION,
     leftover_strategy: str = CHEAPEST_FIRST,
+    growth_year: int = FIRST_HALF.start.year,
     list_extra_buys: bool = True,
 ) -> Report:
-    """The four answers and the count of unusable rows, from a single scan of the prices."""
+    """The four answers and the count of unusable rows, from a single scan of the prices.
+
+    Growth is measured from January to June of ``growth_year``; the other answers take all dates.
+    """
     terms = BuyingTerms(allocation, leftover_strategy)
     tickers, counts = checkpoint_measured(
-        ticker_figures(prices), tickers=F.count("requested_symbol"), rejected=F.zeroifnull(F.sum("rejected_rows"))
+        ticker_figures(prices, Period(date(growth_year, 1, 1), date(growth_year, 6, 30))),
+        tickers=F.count("requested_symbol"),
+        rejected=F.zeroifnull(F.sum("rejected_rows")),
     )
     gains, growth, weeks = (
         tickers.select("requested_symbol", f"{figure}.*").dropna() for figure in ("gain", "growth", "worst_week")

@@ -53,6 +53,7 @@ def row_status(has_good_close: Column) -> Column:
 
 
 def usable_prices(prices: DataFrame) -> DataFrame:
+    """The rows that can become bars. They may still repeat a ticker and day."""
     return prices.where(is_usable_row())
 
 

@@ -51,10 +51,12 @@ def with_period_bars(rows: DataFrame) -> DataFrame:
 
 
 def close_at(bar: ColumnOrName) -> Column:
+    """The close at an index of a history; null outside it."""
     return F.get("closes", bar)
 
 
 def day_at(bar: ColumnOrName) -> Column:
+    """The date at an index of a history; null outside it."""
     return F.get("days", bar)
 
 

@@ -38,7 +38,7 @@ def _bars_with_lookback(prices: DataFrame, lookback_weeks: int) -> DataFrame:
     The windows slide over packed weeks, not days. A day's lookback is the earlier days of its own
     week, the whole weeks before that, and the rest of the week in which the lookback begins.
     """
-    by_week, first_day = per_ticker("week_no"), -DAYS_PER_WEEK * lookback_weeks
+    by_week, first_day = per_ticker("day_no"), -DAYS_PER_WEEK * lookback_weeks
     whole_weeks = by_week.rangeBetween(first_day + 1, -1)
     earlier = {
         "previous_week_close": F.lag("week_close").over(by_week),
@@ -46,7 +46,7 @@ def _bars_with_lookback(prices: DataFrame, lookback_weeks: int) -> DataFrame:
         "earlier_low": F.min("week_low").over(whole_weeks),
         "oldest_closes": F.first("closes").over(by_week.rangeBetween(first_day, first_day)),
     }
-    weeks = with_week_range(packed_weeks(prices)).withColumn("week_no", F.unix_date("week_start")).withColumns(earlier)
+    weeks = with_week_range(packed_weeks(prices)).withColumn("day_no", F.unix_date("week_start")).withColumns(earlier)
 
     weekday = F.col("weekday")
     days_before = [F.get("closes", weekday - back) for back in range(1, DAYS_PER_WEEK)]

@@ -29,6 +29,7 @@ _RUNS = f"array<struct<skipped: {MONEY}, cost: {MONEY}, times: bigint>>"
 
 
 def check_strategy(leftover_strategy: str) -> None:
+    """Refuse a misspelled strategy, which would otherwise pass for cheapest first."""
     if leftover_strategy not in LEFTOVER_STRATEGIES:
         raise ValueError(f"Unknown leftover strategy {leftover_strategy!r}; choose one of {LEFTOVER_STRATEGIES}.")
 

@@ -48,18 +48,7 @@ def growth_leader_backtest(
     calendar = TradingCalendar.load(trading_days)
     terms = _with_whole_months(book.funded_terms(), calendar)
     fates = share_fates(book.prices, notices, calendar, months, silent_months)
-    candidates = book.members_with(terms, fates).where("month_no BETWEEN first_month AND last_month")
-    # However long a list is, it has at most ``leaders`` picks a month.
-    picks = (
-        top_per_group(candidates, ["portfolio_id", "month_no"], [F.desc("growth"), "requested_symbol"], leaders)
-        .groupBy("portfolio_id")
-        .agg(lots_in_buying_order("start_close", *_FATE).alias("picks"))
-    )
-    accounts = (
-        terms.join(book.members.groupBy("portfolio_id").count(), "portfolio_id")
-        .join(picks, "portfolio_id", "left")
-        .withColumns({"capital": money(F.expr("allocation * count")), "picks": F.coalesce("picks", F.array())})
-    )
+    accounts = _opening_accounts(book, terms, fates, leaders)
     opening = record(cash="capital", lots=F.array().cast(_LOTS), ledger=F.array().cast(_LEDGER))
     closing = F.aggregate(F.sequence("first_month", "last_month"), opening, _after_month)
     month = month_start("month_no")
@@ -96,6 +85,21 @@ def _with_whole_months(terms: DataFrame, calendar: TradingCalendar) -> DataFrame
     )
 
 
+def _opening_accounts(book: PortfolioBook, terms: DataFrame, fates: DataFrame, leaders: int) -> DataFrame:
+    """Each portfolio's ``capital`` and its ``picks``: at most ``leaders`` a month, however long its list is."""
+    candidates = book.members_with(terms, fates).where("month_no BETWEEN first_month AND last_month")
+    picks = (
+        top_per_group(candidates, ["portfolio_id", "month_no"], [F.desc("growth"), "requested_symbol"], leaders)
+        .groupBy("portfolio_id")
+        .agg(lots_in_buying_order("start_close", *_FATE).alias("picks"))
+    )
+    return (
+        terms.join(book.members.groupBy("portfolio_id").count(), "portfolio_id")
+        .join(picks, "portfolio_id", "left")
+        .withColumns({"capital": money(F.expr("allocation * count")), "picks": F.coalesce("picks", F.array())})
+    )
+
+
 def _after_month(account: Column, month: Column) -> Column:
     """An account's ``cash``, ``lots`` and ``ledger`` after it has sold, bought and been valued for one more month."""
     sold = F.filter(account.lots, lambda lot: lot.exit_month <= month)

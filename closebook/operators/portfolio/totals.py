@@ -21,6 +21,7 @@ def extra_shares() -> Column:
 
 
 def total_invested() -> Column:
+    """What all shares cost, those bought from leftovers included."""
     return money_sum(F.expr("shares * start_close")).alias("total_invested")
 
 
@@ -35,6 +36,7 @@ def cash_remaining() -> Column:
 
 
 def end_wealth() -> Column:
+    """The end value together with the idle cash."""
     return money(end_value() + cash_remaining()).alias("end_wealth")
 
 

@@ -33,24 +33,22 @@ def ticker_figures(prices: DataFrame, period: Period = FIRST_HALF, months: int =
     The unusable rows are counted in passing, as the ``rejected_rows`` of one more row without a ticker.
     """
     week = F.struct("weekly_return", "week_start", "week_end", "previous_week_close", "week_close")
-    ends = named(
-        opening=F.min(_bar_on("first_day", "start")),
-        closing=F.max(_bar_on("week_end", "end")),
-        period_opening=F.min(_bar_on("first_period_day", "start")),
-        period_closing=F.max(_bar_on("last_period_day", "end")),
+    figures = named(
+        ends=_ends("first", "last"),
+        period_ends=_ends("period_first", "period_last"),
         worst_week=F.min(F.when(F.isnotnull("weekly_return"), week)),
         rejected_rows=F.sum("rejected_rows"),
     )
-    gain = relative_change("opening.start_close", "closing.end_close")
-    growth = monthly_growth(F.expr("period_closing.end_close / period_opening.start_close"), months)
+    gain = relative_change("ends.start_close", "ends.end_close")
+    growth = monthly_growth(F.expr("period_ends.end_close / period_ends.start_close"), months)
     return (
         with_weekly_return(_weeks_with_rejects(prices, period))
         .groupBy("requested_symbol")
-        .agg(*ends)
+        .agg(*figures)
         .select(
             "requested_symbol",
-            F.struct("opening.*", "closing.*", gain.alias("relative_gain")).alias("gain"),
-            F.struct("period_opening.*", "period_closing.*", growth.alias("monthly_cagr")).alias("growth"),
+            F.struct("ends.*", gain.alias("relative_gain")).alias("gain"),
+            F.struct("period_ends.*", growth.alias("monthly_cagr")).alias("growth"),
             "worst_week",
             "rejected_rows",
         )
@@ -58,18 +56,28 @@ def ticker_figures(prices: DataFrame, period: Period = FIRST_HALF, months: int =
 
 
 def _weeks_with_rejects(prices: DataFrame, period: Period) -> DataFrame:
-    """Packed weeks that know their first day and their ends within the period; unusable rows share a null key."""
+    """Packed weeks with the ``<bar>_day`` and ``<bar>_close`` of four bars each; unusable rows share a null key."""
     is_usable, period_day = is_usable_row(), F.when(period.holds(), F.col("trade_date"))
     keys = (F.when(is_usable, F.col(key)).alias(key) for key in ("requested_symbol", "trade_date"))
-    return pack(
+    bars = {
+        "first": F.min("trade_date"),
+        "last": F.max("trade_date"),
+        "period_first": F.min(period_day),
+        "period_last": F.max(period_day),
+    }
+    weeks = pack(
         by_ticker_week(prices.select(*keys, "close_price")),
-        first_day=F.min("trade_date"),
-        first_period_day=F.min(period_day),
-        last_period_day=F.max(period_day),
         rejected_rows=F.count_if(F.isnull("trade_date")),
+        **{f"{bar}_day": day for bar, day in bars.items()},
     )
+    return weeks.withColumns({f"{bar}_close": close_on(f"{bar}_day") for bar in bars})
 
 
-def _bar_on(day: str, end: str) -> Column:
-    """A packed week's bar as ``<end>_date, <end>_close``; null if ``day`` is."""
-    return F.when(F.isnotnull(day), record(**{f"{end}_date": day, f"{end}_close": close_on(day)}))
+def _ends(first: str, last: str) -> Column:
+    """The aggregate of the earliest of the weeks' bars ``first`` and the latest of their bars ``last``."""
+    return record(
+        start_date=F.min(f"{first}_day"),
+        start_close=F.min_by(f"{first}_close", f"{first}_day"),
+        end_date=F.max(f"{last}_day"),
+        end_close=F.max_by(f"{last}_close", f"{last}_day"),
+    )

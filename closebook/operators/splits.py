@@ -45,6 +45,7 @@ def share_multiple(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def is_jump(ratio: Column) -> Column:
+    """Whether the ratio of a close to the one before is beyond any ordinary day's move."""
     return (ratio <= JUMP_DOWN) | (ratio >= JUMP_UP)
 
 

@@ -1,4 +1,4 @@
-"""Models learned from the history. SQL cannot state them; the tests judge them on data they did not see."""
+"""Models learned from the history. SQL cannot state them; the tests score them on data they did not see."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -113,6 +113,7 @@ def outcomes_by_symbol(answers: DataFrame) -> DataFrame:
 
 
 def has_outcome(*wanted: str) -> Column:
+    """Whether a row of ``outcomes_by_symbol`` has any of these outcomes."""
     return F.arrays_overlap("outcomes", F.lit(list(wanted)))
 
 

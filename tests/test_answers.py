@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook.functions.dates import Period
 from closebook.operators import answers, weekly
@@ -88,6 +89,15 @@ def test_other_periods_and_more_places(prices, companies):
     assert {row.symbol: row.value for row in rows} == {"AAA": 0.25, "BBB": 0.0}
 
 
+def test_growth_can_be_measured_in_another_year(prices, companies):
+    def growth(**year):
+        year_earlier = prices.withColumn("trade_date", F.add_months("trade_date", -12))
+        rows = answers.all_answers(year_earlier, companies, **year).results.collect()
+        return [row.value for row in rows if row.metric == answers.GROWTH]
+
+    assert growth() == [] and growth(growth_year=2024) == [0.102924]
+
+
 def test_gaps_between_weeks_are_bridged_unless_limited(prices):
     def returns(**limit):
         rows = weekly.weekly_returns(prices.where("requested_symbol = 'AAA'"), **limit).orderBy("week_start").collect()
