@@ -117,14 +117,22 @@ def daily_bars(prices: DataFrame) -> DataFrame:
 
 
 def bars_with_symbol(prices: DataFrame) -> DataFrame:
-    """Like ``daily_bars``, with the smallest vendor ``symbol`` among the rows that have the bar's close."""
-    quotes = unpack_weeks(_in_ticker_order(pack(by_ticker_week(usable_prices(prices), "symbol"))), "symbol")
-    preference = F.struct(-F.col("close_price"), F.isnull("symbol"), "symbol")
-    return (
-        quotes.groupBy("requested_symbol", "trade_date")
-        .agg(F.min(preference).symbol.alias("symbol"), F.max("close_price").alias("close_price"))
-        .select("symbol", "requested_symbol", "trade_date", "close_price")
+    """Like ``daily_bars``, with the smallest vendor ``symbol`` among the rows that have the bar's close.
+
+    Weeks are packed per vendor symbol first, which keeps text out of the aggregate over the raw rows.
+    """
+
+    def winning_symbol(close: Column) -> Column:
+        return F.min(F.when(close.isNotNull(), F.struct(-close, F.isnull("symbol"), "symbol"))).symbol
+
+    closes = [F.get("closes", weekday) for weekday in range(DAYS_PER_WEEK)]
+    weeks = (
+        pack(by_ticker_week(usable_prices(prices), "symbol"))
+        .groupBy("requested_symbol", "week_start")
+        .agg(*named(symbols=F.array(*map(winning_symbol, closes)), closes=F.array(*map(F.max, closes))))
     )
+    bars = unpack_weeks(_in_ticker_order(weeks), "symbols[weekday] AS symbol")
+    return bars.select("symbol", "requested_symbol", "trade_date", "close_price")
 
 
 def with_previous_bar(bars: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def revision_history(updates: DataFrame, group_limit: int = GROUP_LIMIT) -> Data
     much_revised = HotKeys.find(steps, BAR_KEYS, group_limit)
     if much_revised:
         ordinary, hot = much_revised.split(steps)
-        versions = _versions_within(ordinary, BAR_KEYS).unionByName(_versions_across_tasks(hot))
+        versions = _versions_within(ordinary, BAR_KEYS).unionByName(_versions_across_tasks(hot.distinct()))
     else:
         versions = _versions_within(steps, BAR_KEYS)
     return versions.selectExpr(
@@ -41,7 +41,10 @@ def _versions_within(steps: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _versions_across_tasks(steps: DataFrame) -> DataFrame:
-    """Find the versions of each block of updates by itself, then mend them where blocks meet."""
+    """Find the versions of each block of updates by itself, then mend them where blocks meet.
+
+    Copies of one update cannot be cut into blocks, so they must be dropped first.
+    """
     versions = checkpoint(_versions_within(in_blocks(steps, BAR_KEYS, UPDATE_ORDER), _BLOCK_KEYS))
     mended = {
         "version_no": F.expr("version_no + zeroifnull(renumbered_by)"),

@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report or a micro-batch generates more classes than the hundred that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.checkpoint.compress": "true",
     # A stream that runs for months must not keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

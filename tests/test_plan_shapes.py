@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from closebook.operators.bars import bars_with_symbol
 from closebook.plans.catalog import named_queries
+from closebook.sources.tables import read_table
 from tests.comparing import plan_of
 
 QUERIES = named_queries()
@@ -39,6 +41,12 @@ def test_ticker_queries_scan_once_stay_in_the_jvm_and_shuffle_little(spark, samp
         assert used[used.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_vendor_symbols_are_settled_before_a_ticker_comes_together_in_one_task(spark, sample_dir):
+    used = operators(plan_of(bars_with_symbol(read_table(spark, sample_dir, "daily_prices"))))
+    after_last_shuffle = " ".join(used).rpartition("Exchange")[2]
+    assert "Generate" in after_last_shuffle and "Aggregate" not in after_last_shuffle
+
+
 @pytest.mark.parametrize("name", ["period_filter", "max_monthly_cagr", "trend_growth_fit"])
 def test_periods_are_pushed_down_to_the_scan(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
