@@ -77,14 +77,18 @@ def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
             "turn",
             "last_session",
             "shares",
-            "array_prepend(slice(sessions, first_bar + 2, last_bar - first_bar), first_session) AS changed_in",
-            "array_prepend(slice(steps, first_bar + 2, last_bar - first_bar), start_close) AS step",
+            "first_session",
+            "start_close",
+            "slice(sessions, first_bar + 1, last_bar - first_bar + 1) AS sessions",
+            "slice(steps, first_bar + 1, last_bar - first_bar + 1) AS steps",
         )
         .repartition("portfolio_id", F.floor(F.col("turn") / BUNDLE_SIZE))
-        .selectExpr("portfolio_id", "last_session", "shares", "inline(arrays_zip(changed_in, step))")
+        .sortWithinPartitions("portfolio_id")
+        .selectExpr("*", "posexplode(sessions) AS (bar, session)")
+        .withColumn("changed_in", F.expr("IF(bar = 0, first_session, session)"))
         .where("changed_in <= last_session")
         .groupBy("portfolio_id", "last_session", "changed_in")
-        .agg(F.expr("sum(shares * step) AS change"))
+        .agg(F.expr("sum(shares * IF(bar = 0, start_close, steps[bar])) AS change"))
     )
 
 
