@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,12 +20,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="closebook-")
+        folder = _local_scratch().name
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself, and that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="closebook-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"

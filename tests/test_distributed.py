@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import timedelta
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -87,6 +88,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         checkpoints.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = checkpoints.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and Path(folder).is_dir()
+
+
 def test_actions_run_together_return_in_order_and_pass_failures_on(spark):
     assert run_together(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
     with pytest.raises(ZeroDivisionError):
