@@ -1,16 +1,19 @@
-"""The exchange's calendar as constant-time lookups."""
+"""The exchange's calendar as lookups within expressions."""
 
 from bisect import bisect_right
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.arrays import constant_array
+from closebook.functions.arrays import constant_array, count_at_most
 from closebook.functions.columns import ColumnOrName, as_column
 
-_ANY_DAY = date(2000, 1, 1)
+# A calendar that spans more days than this is searched, instead of having an entry for every day.
+MAX_INDEXED_DAYS = 40_000
+
+_EPOCH = date(1970, 1, 1)
 
 
 class TradingCalendar:
@@ -22,13 +25,12 @@ class TradingCalendar:
 
     def __init__(self, days: Iterable[date]) -> None:
         self.days = sorted(set(days))
-        eve = min(self.days, default=_ANY_DAY) - timedelta(days=1)
-        offsets = [(day - eve).days for day in self.days]
-        every_offset = range(max(offsets, default=0) + 1)
-        self._eve = F.lit(eve)
-        self._last_offset = F.lit(every_offset[-1])
-        self._offset_by_session = constant_array(offsets, "int")
-        self._session_by_offset = constant_array((bisect_right(offsets, offset) for offset in every_offset), "int")
+        numbers = [(day - _EPOCH).days for day in self.days]
+        self._span = range(min(numbers, default=0) - 1, max(numbers, default=0) + 1)
+        self._day_by_session = constant_array(numbers, "int")
+        self._session_by_day = None
+        if len(self._span) <= MAX_INDEXED_DAYS:
+            self._session_by_day = constant_array((bisect_right(numbers, number) for number in self._span), "int")
 
     @classmethod
     def load(cls, trading_days: DataFrame) -> "TradingCalendar":
@@ -36,8 +38,10 @@ class TradingCalendar:
 
     def last_session(self, day: ColumnOrName) -> Column:
         """The last session on or before ``day``; 0 before the calendar begins."""
-        offset = F.least(F.greatest(F.datediff(day, self._eve), F.lit(0)), self._last_offset)
-        return self._session_by_offset[offset]
+        if self._session_by_day is None:
+            return count_at_most(self._day_by_session, F.unix_date(day))
+        eve, last_day = F.lit(self._span[0]), F.lit(self._span[-1])
+        return self._session_by_day[F.least(F.greatest(F.unix_date(day), eve), last_day) - eve]
 
     def next_session(self, day: ColumnOrName) -> Column:
         """The first session on or after ``day``; one more than the last after the calendar ends."""
@@ -45,7 +49,7 @@ class TradingCalendar:
 
     def date_of(self, session: ColumnOrName) -> Column:
         """A session's day; null for a number outside the calendar."""
-        return F.date_add(self._eve, F.get(self._offset_by_session, as_column(session) - 1))
+        return F.date_from_unix_date(F.get(self._day_by_session, as_column(session) - 1))
 
     def is_open(self, day: ColumnOrName) -> Column:
         return self.date_of(self.last_session(day)) == as_column(day)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.session import build_session
-from tests import awkward_tables
+from tests import awkward_tables, extreme_tables
 from tests.building import arrow_table, write_tables
 
 
@@ -58,6 +58,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, awkward: dict[str, lis
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward)
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), extreme_tables.build(seed=21))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

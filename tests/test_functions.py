@@ -64,7 +64,15 @@ def test_binary_search_counts_like_bisection(applied, length):
     assert counts == [bisect_right(ascending, bound) for bound in bounds]
 
 
-@pytest.mark.parametrize("open_days", [[], ["2025-01-03"], ["2025-01-07", "2025-01-02", "2025-01-03", "2025-01-07"]])
+@pytest.mark.parametrize(
+    "open_days",
+    [
+        [],
+        ["2025-01-03"],
+        ["2025-01-07", "2025-01-02", "2025-01-03", "2025-01-07"],
+        ["0001-01-01", "2025-01-03", "9999-12-31"],
+    ],
+)
 def test_the_calendar_places_days_before_within_and_after_it(applied, open_days):
     sessions, days = sorted(set(map(day, open_days))), days_between("2024-12-30", "2025-01-10")
     calendar = TradingCalendar(map(day, open_days))

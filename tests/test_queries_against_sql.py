@@ -1,4 +1,4 @@
-"""Every named query against the SQL statement beside it, on ordinary, awkward and empty tables."""
+"""Every named query against the SQL statement beside it, on ordinary, awkward, extreme and empty tables."""
 
 import inspect
 
@@ -12,8 +12,8 @@ STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", Non
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if STATEMENTS[name]])
-def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
-    assert_query_matches_sql(spark, QUERIES[name], STATEMENTS[name], [sample_dir, awkward_dir, empty_dir])
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, extreme_dir, empty_dir, name):
+    assert_query_matches_sql(spark, QUERIES[name], STATEMENTS[name], [sample_dir, awkward_dir, extreme_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not STATEMENTS[name]])
