@@ -22,6 +22,12 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, so that it means the same place to every library and on every machine."""
+    path, files = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
