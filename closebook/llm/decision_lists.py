@@ -54,7 +54,9 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return case
 
 
-def learn_rules(statistics: Statistics, is_bad: np.ndarray, min_rows: int = 2, min_precision: float = 0.8) -> list[Rule]:
+def learn_rules(
+    statistics: Statistics, is_bad: np.ndarray, min_rows: int = 2, min_precision: float = 0.8
+) -> list[Rule]:
     """Rules that pick out the bad rows, which must come in random order.
 
     Learning stops at the first rule that covers fewer than ``min_rows`` bad rows, or whose share

@@ -1,11 +1,10 @@
-"""Column expressions over whole texts, their words and their spans. All take time near linear in the text."""
-
-from collections.abc import Callable
+"""Column expressions over whole texts, their words and their spans."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import ColumnOrName, as_column
+from closebook.functions.arrays import computed_once
+from closebook.functions.columns import ColumnOrName, as_column, record
 
 # In Spark's regular expressions, white space is the blank and the characters from tab to carriage return.
 WORD = r"\S+"
@@ -18,8 +17,9 @@ def or_empty(text: ColumnOrName) -> Column:
 def fold_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else: the runs of capitals one by one, unless all of the text is ASCII."""
     capitals = "[A-Z]+"
-    runs = F.zip_with(F.split(text, capitals), matches(text, capitals), lambda gap, run: F.concat_ws("", gap, F.lower(run)))
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.concat_ws("", runs))
+    gaps, runs = F.split(text, capitals), matches(text, capitals)
+    pieces = F.zip_with(gaps, runs, lambda gap, run: F.concat_ws("", gap, F.lower(run)))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.concat_ws("", pieces))
 
 
 def matches(text: Column, pattern: str = WORD, group: int = 0) -> Column:
@@ -41,11 +41,6 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` within one expression, computing ``value`` once however often the body reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running_sums(numbers: Column) -> Column:
     """Each element of an array plus all before it, in a logarithmic number of sweeps."""
 
@@ -53,7 +48,7 @@ def running_sums(numbers: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
         return F.transform(sums, lambda total, place: total + F.zeroifnull(F.get(sums, place - reach)))
 
-    return using(numbers, lambda bound: F.aggregate(indexes(F.ceil(F.log2(F.size(bound)))), bound, sweep))
+    return computed_once(numbers, lambda bound: F.aggregate(indexes(F.ceil(F.log2(F.size(bound)))), bound, sweep))
 
 
 def spans_text(spans: ColumnOrName) -> Column:
@@ -62,6 +57,20 @@ def spans_text(spans: ColumnOrName) -> Column:
     return F.array_join(worded, ",")
 
 
+def redacted(text: ColumnOrName, spans: ColumnOrName) -> Column:
+    """A text with ``[kind]`` in place of each span, given in order of start. Overlapping spans become one mark."""
+
+    def past(done: Column, span: Column) -> Column:
+        kept = F.substring(text, done.end + 1, span.start - done.end)
+        mark = F.when(span.start >= done.end, F.format_string("[%s]", span.kind))
+        return record(text=F.concat_ws("", done.text, kept, mark), end=F.greatest(done.end, span.end))
+
+    def with_rest(done: Column) -> Column:
+        return F.concat(done.text, F.substr(text, done.end + 1))
+
+    return F.aggregate(spans, record(text=F.lit(""), end=F.lit(0)), past, with_rest)
+
+
 def python_text(text: ColumnOrName) -> Column:
     """A text that Python can decode: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_empty(text))

@@ -157,14 +157,15 @@ def _budgets(leaves: DataFrame, leaf_count: int, recipe: Recipe, total: float) -
 def _with_rates(nodes: DataFrame, node_bound: int) -> DataFrame:
     """Add each family's ``rate``: in a window if the counted nodes fit one task, else from distributed sums."""
     roomiest_first = [(F.col("capacity") / F.col("weight")).desc(), "path"]
+    amounts = {"open_capacity": "capacity", "open_weight": "weight"}
     rate = F.expr("(shared - (family_capacity - open_capacity)) / open_weight")
     if node_bound <= GROUP_LIMIT:
         family = Window.partitionBy("parent")
         so_far = family.orderBy(*roomiest_first).rowsBetween(Window.unboundedPreceding, 0)
-        sums = {"open_capacity": F.sum("capacity").over(so_far), "open_weight": F.sum("weight").over(so_far)}
+        sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         summed = nodes.withColumns({**sums, "family_capacity": F.sum("capacity").over(family)})
         return summed.withColumn("rate", F.max(rate).over(family))
-    summed = checkpoint(running_totals(nodes, ["parent"], roomiest_first, open_capacity="capacity", open_weight="weight"))
+    summed = checkpoint(running_totals(nodes, ["parent"], roomiest_first, **amounts))
     families = summed.groupBy("parent").agg(F.sum("capacity").alias("family_capacity"))
     rates = summed.join(families, "parent").groupBy("parent").agg(F.max(rate).alias("rate"))
     return HotKeys.find(summed, ["parent"]).join(summed, rates, "path")

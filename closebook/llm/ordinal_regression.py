@@ -33,8 +33,7 @@ class OrdinalModel:
         grades, ranks = np.unique(ratings, return_inverse=True)
         if len(grades) < 2:
             return cls(tuple(grades.tolist()), (), {})
-        known, columns = np.unique(np.concatenate(features), return_inverse=True)
-        rows = np.repeat(np.arange(len(features)), [len(row) for row in features])
+        known, rows, columns = _cells(features, penalty)
         cuts = len(grades) - 1
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -52,6 +51,19 @@ class OrdinalModel:
         return sum(self.weights[feature] for feature in sorted(self.weights.keys() & features))
 
 
+def _cells(features: Sequence[np.ndarray], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features worth a column, and the row and column of each of their occurrences.
+
+    A row pulls on a weight with less than 1, so a feature of no more rows than the penalty stays at zero.
+    """
+    occurrences = np.concatenate(features)
+    seen, counts = np.unique(occurrences, return_counts=True)
+    places, is_common = np.searchsorted(seen, occurrences), counts > penalty
+    rows = np.repeat(np.arange(len(features)), [len(row) for row in features])
+    kept = is_common[places]
+    return seen[is_common], rows[kept], (np.cumsum(is_common) - 1)[places[kept]]
+
+
 def _thresholds(cuts: np.ndarray) -> np.ndarray:
     """The first threshold is free, and each next one lies a positive gap further, which keeps them in order."""
     return np.cumsum(np.concatenate([cuts[:1], np.logaddexp(0, cuts[1:])]))

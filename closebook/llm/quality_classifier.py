@@ -47,7 +47,7 @@ def learn_grades(
     docs: DataFrame,
     ratings: DataFrame,
     grade: ColumnOrName = "grade",
-    max_rows: int = 6_000,
+    max_rows: int = 8_000,
     penalty: float = 1.0,
     seed: int = 0,
 ) -> OrdinalModel:

@@ -9,10 +9,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.arrays import computed_once, successive
 from closebook.functions.columns import named, record
 from closebook.llm.corpus import labelled_sample, unused_name
 from closebook.llm.decision_lists import Rule, first_match, learn_rules
-from closebook.llm.expressions import indexes, matches, once, or_empty, using
+from closebook.llm.expressions import indexes, matches, once, or_empty
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -83,7 +84,7 @@ def _with_statistics(docs: DataFrame, name: str) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": _characters(text, "[#*$%&|<>]"),
         "n_lines": F.size(lines),
-        "n_dup_lines": using(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
+        "n_dup_lines": computed_once(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
         "n_repeat_words": _repeated_words(F.col(phrases)),
         "n_capitals": _characters(text, r"\p{Lu}"),
         "n_non_letters": _characters(text, r"[^\p{L}\s\p{M}]"),
@@ -121,9 +122,10 @@ def _repeated_words(phrases: Column) -> Column:
         return (phrase.word0 == other.word0) & (phrase.word1 == other.word1) & (phrase.word2 == other.word2)
 
     def newly_covered(starts: Column) -> Column:
-        return F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(PHRASE_WORDS)))
+        return successive(starts, lambda previous, start: F.least(start - previous, F.lit(PHRASE_WORDS)))
 
     repeated = F.filter(
         phrases, lambda phrase, place: same(phrase, F.get(phrases, place - 1)) | same(phrase, F.get(phrases, place + 1))
     )
-    return F.aggregate(using(F.sort_array(repeated.start), newly_covered), F.lit(0), lambda total, new: total + new)
+    covered = computed_once(F.sort_array(repeated.start), newly_covered)
+    return F.aggregate(covered, F.lit(0), lambda total, new: total + new)

@@ -122,9 +122,8 @@ def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each time the training recipe draws a document."""
     docs = read_corpus_table(spark, data_dir, "documents")
     training = recipe.training_recipe()
-    return mixing.mix(docs, training).documents.select(
-        "doc_id", "epoch", *named(domain=training.levels[0].column, lang="lang", source="source", n_tokens=mixing.word_count())
-    )
+    figures = named(domain=training.levels[0].column, lang="lang", source="source", n_tokens=mixing.word_count())
+    return mixing.mix(docs, training).documents.select("doc_id", "epoch", *figures)
 
 
 def _span_report(found: DataFrame, spans: Column, by_pattern: Column, kinds: Sequence[str]) -> DataFrame:

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.arrays import computed_once, constant_array, successive
 from closebook.functions.columns import record
-from closebook.llm.expressions import matches, once, or_empty, running_sums, using
+from closebook.llm.expressions import matches, once, or_empty, running_sums
 
 # The characters of keys in hex, base32, base62 and both kinds of base64. State 0 is the start of a token.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -62,17 +63,14 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """In nats, for a token of the alphabet's characters: positive if it is likelier to be random."""
-        table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in self.log_ratios)), ",").cast("array<double>")
+        table = constant_array((round(ratio, 4) for ratio in self.log_ratios), "double")
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
 def _steps(token: Column) -> Column:
     """Each character of a token with the one before it, as a cell of the square table of states."""
     states = F.transform(matches(token, "."), lambda character: F.position(character, F.lit(ALPHABET)))
-    return using(
-        states,
-        lambda bound: F.transform(bound, lambda state, place: F.zeroifnull(F.get(bound, place - 1)) * STATES + state),
-    )
+    return computed_once(states, lambda row: successive(row, lambda last, state: F.zeroifnull(last) * STATES + state))
 
 
 def find_secrets(
@@ -107,11 +105,14 @@ def _located(text: Column, rank: int, pattern: str, group: int, accepts: Callabl
     matches and of the gaps between them. A text without a match is searched only once.
     """
 
+    def span(match: Column, end: Column) -> Column:
+        return record(start=end - F.length(match), rank=F.lit(rank), end=end)
+
     def place(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(found, ends, lambda match, end: record(start=end - F.length(match), rank=F.lit(rank), end=end))
         values = matches(text, pattern, group) if group else found
-        return F.array_compact(F.zip_with(spans, values, lambda span, value: F.when(accepts(value), span)))
+        spans = F.zip_with(F.zip_with(found, ends, span), values, lambda at, value: F.when(accepts(value), at))
+        return F.when(F.size(found) > 0, F.array_compact(spans)).otherwise(F.array())
 
-    return using(matches(text, pattern), lambda found: F.when(F.size(found) > 0, place(found)).otherwise(F.array()))
+    return computed_once(matches(text, pattern), place)

@@ -144,7 +144,8 @@ class Tagger:
         cell_slope = (np.abs(cell) < 1) & (read != 0)[:, :, None]
 
         # What a unit of gradient at the cell, or for the third gate at the output, means for each gate's input.
-        effects = [effect * ((share > 0) & (share < 1)) / 2 for effect, share in zip((cell_before, candidate, cell), (keep, admit, show))]
+        gated = ((keep, cell_before), (admit, candidate), (show, cell))
+        effects = [value * ((share > 0) & (share < 1)) / 2 for share, value in gated]
         by_gate = np.stack([*effects, admit * (np.abs(candidate) < 1)], axis=2)
         recurrent = self.gate_weights[:, :, EMBEDDING_SIZE:-1].transpose(0, 2, 1)
         from_later_hidden = from_later_cell = 0

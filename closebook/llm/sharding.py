@@ -8,9 +8,10 @@ import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.functions.arrays import constant_array
 from closebook.llm.corpus import text_hash
 from closebook.llm.expressions import or_empty
 from closebook.sources.folders import is_finished, subfolder_names
@@ -103,7 +104,7 @@ class SlotMapStore:
 
     def save(self, slot_map: SlotMap) -> None:
         rows = self.spark.range(1, numPartitions=1).select(
-            F.posexplode(_numbers(slot_map.shards, "int")).alias("virtual_slot", "shard"),
+            F.posexplode(constant_array(slot_map.shards, "int")).alias("virtual_slot", "shard"),
             F.lit(slot_map.shard_count).alias("shard_count"),
         )
         rows.write.mode("overwrite").parquet(f"{self.folder}/version={slot_map.version}")
@@ -118,19 +119,18 @@ def assign_shards(
     numbers a shard's rows from 0 without gaps. The newest map in ``map_dir`` is rebalanced for these
     documents and saved as a new version if it changed; ``slot_count`` applies to the first version only.
 
-    The id decides the slot, or the text where the id is null, so copies of a text spread like any
-    other rows. Repeated rows all stay, side by side. An empty table gives no rows and an even map.
+    Id and text together decide the slot, so copies of a text and rows that share or lack an id spread
+    like any others. Repeated rows all stay, side by side. An empty table gives no rows and an even map.
     Only a row per slot reaches the driver, and rows are numbered slot by slot, not shard by shard.
     """
     store = SlotMapStore(docs.sparkSession, map_dir)
     versions = store.versions()
     current = store.load(versions[-1]) if versions else SlotMap(0, 0, (-1,) * slot_count)
 
-    key_hash = F.when(F.isnull("doc_id"), text_hash()).otherwise(F.xxhash64("doc_id"))
     slotted = docs.withColumns(
         {
             "size": F.octet_length(or_empty("text")).cast("bigint") + RECORD_OVERHEAD,
-            "virtual_slot": F.pmod(key_hash, F.lit(len(current.shards))).cast("int"),
+            "virtual_slot": F.pmod(F.xxhash64("doc_id", text_hash()), F.lit(len(current.shards))).cast("int"),
         }
     )
     loads = slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()
@@ -143,8 +143,8 @@ def assign_shards(
     within_slot = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", text_hash()))
     return slotted.withColumns(
         {
-            "shard": _numbers(slot_map.shards, "int")[slot],
-            "position": _numbers(first_positions, "bigint")[slot] + within_slot - 1,
+            "shard": constant_array(slot_map.shards, "int")[slot],
+            "position": constant_array(first_positions, "bigint")[slot] + within_slot - 1,
             "map_version": F.lit(slot_map.version),
         }
     )
@@ -164,8 +164,3 @@ def _first_positions(slot_map: SlotMap, slot_rows: Mapping[int, int]) -> tuple[i
         firsts.append(filled[shard])
         filled[shard] += slot_rows.get(slot, 0)
     return tuple(firsts)
-
-
-def _numbers(values: tuple[int, ...], kind: str) -> Column:
-    """A constant array, handed to Spark as one text instead of thousands of literals."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")

@@ -141,9 +141,9 @@ def _blocks(distinct: DataFrame, segment_count: int, block_size: int) -> DataFra
 
     cells = distinct.select("fingerprint", F.inline(F.array(*(cell(*bounds) for bounds in pairwise(cuts)))))
     dealt = HotKeys.find(cells, ["low", "value"], block_size).dealt(cells, ["fingerprint"], "part")
-    packed = dealt.groupBy("low", "high", "value", "part").agg(
-        *named(members=F.collect_list("fingerprint"), all_have=F.bit_and("fingerprint"), any_has=F.bit_or("fingerprint"))
-    )
+    bits = F.col("fingerprint")
+    contents = named(members=F.collect_list(bits), all_have=F.bit_and(bits), any_has=F.bit_or(bits))
+    packed = dealt.groupBy("low", "high", "value", "part").agg(*contents)
     return packed.select(F.struct("low", "high", "value", "part").alias("block"), "members", "all_have", "any_has")
 
 

@@ -134,7 +134,8 @@ def fetch_records(folder: str, record_ids: DataFrame) -> DataFrame:
                 frames = FrameReader(source)
                 for number, places in groupby(in_bundle, itemgetter("frame")):
                     frame = frames.frame(number)
-                    yield pa.RecordBatch.from_pylist([next(parse_records(frame, at["offset"])) for at in places], RECORDS)
+                    found = [next(parse_records(frame, place["offset"])) for place in places]
+                    yield pa.RecordBatch.from_pylist(found, RECORDS)
 
     wanted = read_index(spark, folder).join(record_ids.select("record_id").distinct(), "record_id", "left_semi")
     # An index row is tiny beside the frame it stands for, so the tasks are not left to be merged by size.
@@ -226,9 +227,8 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     else:
         joined = HotKeys.find(records, ["payload_digest"]).join(records, shared, "record_id", "left")
     is_revisit = F.col("original.record_id") != F.col("record_id")
-    return joined.withColumns(
-        {"original": F.when(is_revisit, F.col("original")), "payload": F.when(is_revisit, None).otherwise(F.col("payload"))}
-    )
+    marked = joined.withColumn("original", F.when(is_revisit, F.col("original")))
+    return marked.withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Fields]:
