@@ -41,25 +41,45 @@ def unit_vectors(entries: pa.Array, width: int) -> pa.Array:
     return to_lists(dense / np.linalg.norm(dense, axis=1, keepdims=True))
 
 
-def hyperplane_codes(vectors: np.ndarray, tables: int, bits: int, seed: int) -> np.ndarray:
-    """For each vector and table, the sides of that table's random hyperplanes it lies on, as one integer."""
-    planes = np.random.default_rng(seed).standard_normal((tables, vectors.shape[1], bits))
-    place_values = 1 << np.arange(bits, dtype=np.int64)
-    return np.stack([(vectors @ table > 0) @ place_values for table in planes], axis=1)
+def hyperplane_signatures(vectors: np.ndarray, bits: int, seed: int) -> np.ndarray:
+    """For each vector, the sides of so many random hyperplanes that it lies on, packed into 64-bit words."""
+    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], bits))
+    return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
 
 
-def similar_rows(tiles: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and dot product of the pairs of ``profile`` that reach the threshold.
+def bucket_codes(signatures: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each signature and each table, a row of ``places``, the bits at those places as one integer."""
+    sides = np.unpackbits(signatures.view(np.uint8), axis=1)
+    codes = np.zeros((len(signatures), len(places)), np.int64)
+    for column in places.T:
+        codes = codes << 1 | sides[:, column]
+    return codes
+
+
+def candidate_rows(tiles: pa.Table, places: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of the pairs whose ``signature`` is close and that no table before ``table_no`` has paired.
 
     The rows are either one tile, compared within itself, or two that name each other as ``partner_tile``.
     """
-    profiles = to_matrix(tiles["profile"])
+    signatures = to_matrix(tiles["signature"])
     side = tiles["tile"].to_numpy() - tiles["partner_tile"].to_numpy()
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    products = profiles[left] @ profiles[right].T if side.any() else profiles @ profiles.T
-    reached = products >= threshold
-    rows, columns = np.nonzero(reached if side.any() else np.triu(reached, 1))
-    return left[rows], right[columns], np.minimum(products[rows, columns], 1.0)
+    distances = np.zeros((len(left), len(right)), np.uint16)
+    for word in signatures.view(np.uint64).T:
+        distances += np.bitwise_count(word[left, None] ^ word[right])
+    close = distances <= max_distance
+    rows, columns = np.nonzero(close if side.any() else np.triu(close, 1))
+    one, other = left[rows], right[columns]
+    for codes in bucket_codes(signatures, places[: tiles["table_no"][0].as_py()]).T:
+        is_new = codes[one] != codes[other]
+        one, other = one[is_new], other[is_new]
+    return one, other
+
+
+def products_of(vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The dot products of pairs of unit vectors. One matrix product beats gathering two rows for every pair."""
+    (left, rows), (right, columns) = np.unique(one, return_inverse=True), np.unique(other, return_inverse=True)
+    return np.minimum((vectors[left] @ vectors[right].T)[rows, columns], 1.0)
 
 
 def smallest_connected(size: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:

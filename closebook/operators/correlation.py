@@ -1,20 +1,24 @@
 """Strongly correlated tickers, found without comparing every pair.
 
-Profiles are hashed by the sides of random hyperplanes (Charikar, "Similarity Estimation Techniques
-from Rounding Algorithms", 2002), and only tickers that share a bucket in one of several hash tables
-are compared, by their true correlation. A false link is therefore impossible, and the number of
-tables sets the chance of missing a true one. A bucket too large for one task is cut into tiles.
-
-Each table moves every profile once. A universe with fewer tiles than it would need tables is
-therefore not hashed at all: its tiles meet directly, which moves less and misses nothing.
+A profile's *signature* is the sides of 1,536 random hyperplanes that it lies on (Charikar, "Similarity
+Estimation Techniques from Rounding Algorithms", 2002). Each of several hash tables buckets the tickers by a
+few of those bits. Only signatures, a tenth of a profile, go to the buckets, where pairs that are far
+apart or known from an earlier table are pruned. The tickers left over fetch their profiles, and the true
+correlation decides. A bucket too large for one task is cut into tiles.
+
+The guarantee is the same at every size: no link is false, and a pair right at the threshold is missed
+with at most ``miss_chance``, a stronger one far less often.
 """
 
 import math
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
@@ -25,45 +29,89 @@ from closebook.operators.profiles import ReturnProfiles
 
 MIN_CORRELATION = 0.9
 
-# About this many profiles are compared with one another, or with as many others, in one matrix product.
-TILE_SIZE = 2_000
+SIGNATURE_BITS = 1_536
+
+# The fewest bits of a hash table, however few the tickers are.
+MIN_TABLE_BITS = 4
+
+# About this many signatures are compared with one another, or with as many others, as one matrix.
+TILE_SIZE = 1_000
 
 # A bucket of more tiles than this is searched for a crowd of near copies before its tiles meet.
 CROWD_TILES = 16
 
 _BUCKET = ["table_no", "code"]
 _ENTRY = ["requested_symbol", "table_no"]
+_TILE_PAIR = [*_BUCKET, "low_tile", "high_tile"]
+
+# Turns a tile's tickers and its linked pairs, as two arrays of row numbers and their correlations, into rows.
+_Report = Callable[[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """``count`` hash tables of ``bits`` hyperplanes each."""
+    """``count`` hash tables of ``bits`` signature bits each. Signatures beyond ``max_distance`` are no candidates."""
 
     count: int
     bits: int
+    max_distance: int
     seed: int = 1
 
     @classmethod
     def sized_for(cls, tickers: int, threshold: float, miss_chance: float, tile_size: int) -> "HashTables":
-        """Enough bits for buckets of half a tile, and enough tables for a pair right at the threshold."""
-        bits = math.ceil(math.log2(max(2 * tickers / tile_size, 1)))
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        if same_bucket == 1:
-            return cls(count=1, bits=bits)
-        needed = math.log(miss_chance) / math.log1p(-same_bucket) if miss_chance else math.inf
-        return cls(count=math.ceil(needed), bits=bits) if needed < tickers / tile_size else cls(count=1, bits=0)
+        """Bits for buckets of half a tile. Pruning and bucketing may each lose a third of ``miss_chance``."""
+        if not 0 < miss_chance < 1:
+            raise ValueError(f"The chance of a miss must lie between 0 and 1, not at {miss_chance}.")
+        bits = math.ceil(math.log2(max(2 * tickers / tile_size, 2**MIN_TABLE_BITS)))
+        flip, distances = math.acos(threshold) / math.pi, np.arange(SIGNATURE_BITS + 1)
+        chances = reduce(np.convolve, [(1 - flip, flip)] * SIGNATURE_BITS)
+        kept = chances[::-1].cumsum()[::-1] > miss_chance / 3
+        apart = 1 - (1 - distances[kept] / SIGNATURE_BITS) ** bits
+        count = bisect_left(range(2**31), True, key=lambda tables: chances[kept] @ apart**tables <= miss_chance / 3)
+        return cls(count, bits, int(distances[kept][-1]))
+
+    def places(self) -> np.ndarray:
+        """The signature bits that each table reads."""
+        return np.random.default_rng([self.seed, self.bits]).integers(SIGNATURE_BITS, size=(self.count, self.bits))
+
+    def signed(self, profiles: DataFrame) -> DataFrame:
+        """Each ticker's ``signature``, and its bucket in each table as ``codes``."""
+        places, seed = self.places(), self.seed
+
+        @F.arrow_udf("signature array<bigint>, codes array<bigint>")
+        def sign(profile: pa.Array) -> pa.Array:
+            signatures = vectors.hyperplane_signatures(vectors.to_matrix(profile), SIGNATURE_BITS, seed)
+            columns = [vectors.to_lists(signatures), vectors.to_lists(vectors.bucket_codes(signatures, places))]
+            return pa.StructArray.from_arrays(columns, ["signature", "codes"])
+
+        return checkpoint(profiles.withColumn("signed", sign("profile")).select("requested_symbol", "signed.*"))
+
 
-    def with_codes(self, profiles: DataFrame) -> DataFrame:
-        """Add ``codes``, a profile's bucket in each table."""
-        count, bits, seed = self.count, self.bits, self.seed
-        if not bits:
-            return profiles.withColumn("codes", F.expr("array(0L)"))
+@dataclass(frozen=True)
+class _Search:
+    """The two rounds in which tiles of entries are compared: by signature, and then what is left by profile."""
+
+    profiles: DataFrame
+    tables: HashTables
+    threshold: float
+
+    def compare(self, entries: DataFrame, keys: Sequence[str], report: _Report, schema: str) -> DataFrame:
+        places, max_distance, threshold = self.tables.places(), self.tables.max_distance, self.threshold
 
-        @F.arrow_udf("array<bigint>")
-        def bucket_codes(profile: pa.Array) -> pa.Array:
-            return vectors.to_lists(vectors.hyperplane_codes(vectors.to_matrix(profile), count, bits, seed))
+        def with_a_candidate(tiles: pa.Table) -> pa.Table:
+            return tiles.take(np.union1d(*vectors.candidate_rows(tiles, places, max_distance)))
 
-        return checkpoint(profiles.withColumn("codes", bucket_codes("profile")))
+        def verified(tiles: pa.Table) -> pa.Table:
+            one, other = vectors.candidate_rows(tiles, places, max_distance)
+            correlation = vectors.products_of(vectors.to_matrix(tiles["profile"]), one, other)
+            linked = correlation >= threshold
+            return report(tiles["requested_symbol"], one[linked], other[linked], correlation[linked])
+
+        light = entries.select(*keys, "requested_symbol", "signature", "tile", "partner_tile")
+        survivors = light.groupBy(*keys).applyInArrow(with_a_candidate, light.schema)
+        # Spark underestimates arrays, and without the hint would broadcast profiles that are too large for it.
+        loaded = survivors.join(self.profiles.hint("merge"), "requested_symbol")
+        return loaded.groupBy(*keys).applyInArrow(verified, schema)
 
 
 def correlated_pairs(
@@ -71,18 +119,13 @@ def correlated_pairs(
 ) -> DataFrame:
     """``symbol_a, symbol_b, correlation`` for the pairs at or above the threshold, each at most once."""
     tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
-    entries = _bucket_entries(tables.with_codes(profiles.rows))
-
-    def new_pairs(tiles: pa.Table) -> pa.Table:
-        one, other, correlation = vectors.similar_rows(tiles, threshold)
-        # A pair is reported by the first table that puts it into one bucket.
-        for codes in vectors.to_matrix(tiles["codes"]).T[: tiles["table_no"][0].as_py()]:
-            is_new = codes[one] != codes[other]
-            one, other, correlation = one[is_new], other[is_new], correlation[is_new]
-        symbols = tiles["requested_symbol"]
+
+    def all_pairs(symbols: pa.ChunkedArray, one: np.ndarray, other: np.ndarray, correlation: np.ndarray) -> pa.Table:
         return pa.table({"one": symbols.take(one), "other": symbols.take(other), "correlation": correlation})
 
-    pairs = _tile_pairs(entries, tile_size).applyInArrow(new_pairs, "one string, other string, correlation double")
+    tiles = _tile_pairs(_bucket_entries(tables.signed(profiles.rows)), tile_size)
+    search = _Search(profiles.rows, tables, threshold)
+    pairs = search.compare(tiles, _TILE_PAIR, all_pairs, "one string, other string, correlation double")
     return pairs.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
 
 
@@ -91,17 +134,15 @@ def comovement_groups(
 ) -> DataFrame:
     """Each ticker's group, named after its smallest member: all it is linked to through chains of pairs.
 
-    With the defaults nothing is left to chance up to about 130,000 tickers. Beyond that the weakest
-    link is missed once in a trillion, and stronger ones far less often. A ``miss_chance`` of 0 is
-    exact at any size, at a cost that grows with the square of the tickers.
+    By default the weakest link is missed once in a trillion.
     """
     tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
-    coded = tables.with_codes(profiles.rows)
+    search, coded = _Search(profiles.rows, tables, threshold), tables.signed(profiles.rows)
     crowded = HotKeys.find(_bucket_entries(coded), _BUCKET, CROWD_TILES * tile_size, profiles.count)
     if crowded:
-        links = _links_with_crowds(coded, crowded, threshold, tile_size)
+        links = _links_with_crowds(search, coded, crowded, tile_size)
     else:
-        links = _spanning_links(_tile_pairs(_bucket_entries(coded), tile_size), threshold)
+        links = _spanning_links(search, _tile_pairs(_bucket_entries(coded), tile_size), _TILE_PAIR)
 
     groups = connected_groups(links)
     members = profiles.rows.join(_by_ticker(groups), "requested_symbol", "left").selectExpr(
@@ -120,7 +161,7 @@ def _bucket_entries(coded: DataFrame) -> DataFrame:
     return coded.selectExpr("*", "false AS linked", "posexplode(codes) AS (table_no, code)")
 
 
-def _links_with_crowds(coded: DataFrame, crowded: HotKeys, threshold: float, tile_size: int) -> DataFrame:
+def _links_with_crowds(search: _Search, coded: DataFrame, crowded: HotKeys, tile_size: int) -> DataFrame:
     """Connect each crowd of near copies cheaply first, so that its members need not all meet one another.
 
     The entries of a crowded bucket are dealt into tiles twice, in different ways, and compared only
@@ -129,11 +170,11 @@ def _links_with_crowds(coded: DataFrame, crowded: HotKeys, threshold: float, til
     _, entries = crowded.split(_bucket_entries(coded))
     dealt = crowded.dealt(entries.withColumn("deal", F.explode(F.lit([1, 2]))), [*_ENTRY, "deal"], "part")
     tile = F.col("part") * CROWD_TILES + F.pmod(F.hash(*_ENTRY, "deal"), CROWD_TILES)
-    tiles = dealt.withColumns({"tile": tile, "partner_tile": tile}).groupBy(*_BUCKET, "deal", "tile")
-    crowds = connected_groups(_spanning_links(tiles, threshold))
+    tiles = dealt.withColumns(dict.fromkeys(("tile", "partner_tile", "low_tile", "high_tile"), tile))
+    crowds = connected_groups(_spanning_links(search, tiles, [*_TILE_PAIR, "deal"]))
 
     known = _bucket_entries(coded.join(_by_ticker(crowds), "requested_symbol", "left"))
-    others = _spanning_links(_tile_pairs(_mark_largest_group(known, crowded), tile_size), threshold)
+    others = _spanning_links(search, _tile_pairs(_mark_largest_group(known, crowded), tile_size), _TILE_PAIR)
     return others.union(crowds.selectExpr("root AS low", "name AS high"))
 
 
@@ -145,8 +186,8 @@ def _mark_largest_group(entries: DataFrame, crowded: HotKeys) -> DataFrame:
     return marked.withColumn("linked", F.expr("(root = largest) IS TRUE"))
 
 
-def _tile_pairs(entries: DataFrame, tile_size: int) -> GroupedData:
-    """Group the entries by every pair of tiles of their bucket that can hold news.
+def _tile_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
+    """A copy of each entry for every pair of tiles of its bucket, ``low_tile`` and ``high_tile``, that can hold news.
 
     ``linked`` entries are known to belong together. They get tiles of their own, numbered after the
     open ones, and these are paired with open tiles only.
@@ -167,24 +208,21 @@ def _tile_pairs(entries: DataFrame, tile_size: int) -> GroupedData:
         .selectExpr(
             *_BUCKET,
             "requested_symbol",
-            "profile",
-            "codes",
+            "signature",
             "IF(linked, open_tiles + pmod(draw, linked_tiles), pmod(draw, open_tiles)) AS tile",
             "explode(sequence(0, open_tiles + IF(linked, 0, linked_tiles) - 1)) AS partner_tile",
         )
-        .groupBy(*_BUCKET, F.least("tile", "partner_tile"), F.greatest("tile", "partner_tile"))
+        .selectExpr("*", "least(tile, partner_tile) AS low_tile", "greatest(tile, partner_tile) AS high_tile")
     )
 
 
-def _spanning_links(tiles: GroupedData, threshold: float) -> DataFrame:
+def _spanning_links(search: _Search, tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``low, high`` links that connect what the pairs of each group of tiles connect, one per ticker at most."""
 
-    def spanning_links(tiles: pa.Table) -> pa.Table:
-        one, other, _ = vectors.similar_rows(tiles, threshold)
-        roots = vectors.smallest_connected(len(tiles), one, other)
-        attached = np.flatnonzero(roots != np.arange(len(tiles)))
-        symbols = tiles["requested_symbol"]
+    def forest(symbols: pa.ChunkedArray, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.Table:
+        roots = vectors.smallest_connected(len(symbols), one, other)
+        attached = np.flatnonzero(roots != np.arange(len(symbols)))
         return pa.table({"one": symbols.take(attached), "other": symbols.take(roots[attached])})
 
-    links = tiles.applyInArrow(spanning_links, "one string, other string")
+    links = search.compare(tiles, keys, forest, "one string, other string")
     return links.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")

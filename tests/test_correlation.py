@@ -52,54 +52,59 @@ def test_profiles_are_clipped_filled_centred_and_scaled(spark, awkward, awkward_
     assert all(np.allclose(found[ticker], expected[ticker]) for ticker in expected)
 
 
-@pytest.fixture
-def hash_as_if_many(monkeypatch):
-    """Makes so few tickers go through the hash tables that sixteen buckets would need."""
-
-    def hash_as_if_many(miss_chance):
-        same_bucket = (1 - math.acos(0.9) / math.pi) ** 4
-        tables = HashTables(count=math.ceil(math.log(miss_chance, 1 - same_bucket)), bits=4)
-        monkeypatch.setattr(HashTables, "sized_for", lambda *_: tables)
-
-    return hash_as_if_many
+@pytest.fixture(scope="module")
+def market(spark, large_dir):
+    """The profiles of the largest tables, and their tickers and matrix."""
+    profiles = return_profiles(*read_tables(spark, large_dir, "daily_prices", "trading_days"))
+    table = profiles.rows.toArrow().sort_by("requested_symbol")
+    return profiles, table["requested_symbol"].to_pylist(), vectors.to_matrix(table["profile"])
 
 
-@pytest.mark.parametrize(
-    "tile_size, miss_chance, hashed", [(TILE_SIZE, 1e-3, False), (60, 1e-3, True), (100, 0, False)]
-)
-def test_pairs_are_true_unique_and_nearly_all(crowd, profiles, hash_as_if_many, tile_size, miss_chance, hashed):
-    if hashed:
-        hash_as_if_many(miss_chance)
-    names, matrix = crowd
+def assert_true_unique_and_nearly_all(pairs, names, matrix):
     products = matrix @ matrix.T
     true_pairs = {(names[a], names[b]): products[a, b] for a, b in zip(*np.nonzero(np.triu(products >= 0.9, 1)))}
-    rows = correlated_pairs(profiles, miss_chance=miss_chance, tile_size=tile_size).collect()
-    assert len({row[:2] for row in rows}) == len(rows) >= (1 - 10 * miss_chance) * len(true_pairs)
+    rows = pairs.collect()
+    assert len({row[:2] for row in rows}) == len(rows) >= 0.99 * len(true_pairs) > 0
     assert all(abs(row.correlation - true_pairs[row[:2]]) < 1e-12 for row in rows)
 
 
-@pytest.mark.parametrize(
-    "tile_size, miss_chance, hashed", [(TILE_SIZE, 1e-12, False), (60, 1e-12, True), (40, 0, False), (250, 0, False)]
-)
-def test_groups_equal_those_from_all_pairs(
-    crowd, profiles, hash_as_if_many, monkeypatch, tile_size, miss_chance, hashed
-):
+def groups_from_all_pairs(names, matrix):
+    linked, groups = matrix @ matrix.T >= 0.9, {}
+    for first in range(len(names)):
+        if first not in groups:
+            reached = linked[first]
+            while (wider := linked[reached].any(axis=0)).sum() > reached.sum():
+                reached = wider
+            groups |= dict.fromkeys(np.flatnonzero(reached), (names[first], reached.sum()))
+    return [(names[row], *group) for row, group in groups.items()]
+
+
+@pytest.mark.parametrize("tile_size", [TILE_SIZE, 60])
+def test_pairs_are_true_unique_and_nearly_all(crowd, profiles, tile_size):
+    assert_true_unique_and_nearly_all(correlated_pairs(profiles, tile_size=tile_size), *crowd)
+
+
+@pytest.mark.parametrize("tile_size", [TILE_SIZE, 100, 40])
+def test_groups_equal_those_from_all_pairs(crowd, profiles, monkeypatch, tile_size):
     monkeypatch.setattr(correlation, "CROWD_TILES", 2)
-    if hashed:
-        hash_as_if_many(miss_chance)
-    names, matrix = crowd
-    reached = matrix @ matrix.T >= 0.9
-    for _ in range(len(names).bit_length()):
-        reached = reached.astype(float) @ reached > 0
-    expected = [(name, names[row.argmax()], row.sum()) for name, row in zip(names, reached)]
-    assert_same_rows(comovement_groups(profiles, miss_chance=miss_chance, tile_size=tile_size).collect(), expected)
-
-
-@pytest.mark.parametrize("tickers", [0, 1, 3_000, 130_000, 10**6, 10**9])
-def test_hash_tables_keep_to_the_chance_of_a_miss(tickers):
-    tables = HashTables.sized_for(tickers, 0.9, 1e-12, TILE_SIZE)
-    assert (1 - (1 - math.acos(0.9) / math.pi) ** tables.bits) ** tables.count <= 1e-12
-    assert (tables.bits > 0) == (tickers > 130_000)
+    assert_same_rows(comovement_groups(profiles, tile_size=tile_size).collect(), groups_from_all_pairs(*crowd))
+
+
+def test_a_whole_market_with_the_default_settings(market):
+    profiles, names, matrix = market
+    assert_true_unique_and_nearly_all(correlated_pairs(profiles), names, matrix)
+    assert_same_rows(comovement_groups(profiles).collect(), groups_from_all_pairs(names, matrix))
+
+
+@pytest.mark.parametrize("tickers", [0, 3_000, 10**6])
+def test_pairs_right_at_the_threshold_are_missed_as_rarely_as_asked(tickers):
+    tables = HashTables.sized_for(tickers, 0.9, 0.05, TILE_SIZE)
+    one, across = np.linalg.qr(np.random.default_rng(1).standard_normal((10_000, 250, 2)))[0].transpose(2, 0, 1)
+    pair = one, 0.9 * one + math.sqrt(1 - 0.9**2) * across
+    signatures = [vectors.hyperplane_signatures(side, correlation.SIGNATURE_BITS, tables.seed) for side in pair]
+    share_a_bucket = np.equal(*(vectors.bucket_codes(side, tables.places()) for side in signatures)).any(axis=1)
+    are_close = np.bitwise_count(np.bitwise_xor(*signatures).view(np.uint64)).sum(axis=1) <= tables.max_distance
+    assert tables.bits >= 4 and 0.95 <= np.mean(share_a_bucket & are_close) < 0.99
 
 
 def test_comparisons_grow_far_slower_than_the_pairs():
