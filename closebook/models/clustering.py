@@ -10,14 +10,14 @@ from closebook.operators.profiles import ReturnProfiles
 
 
 def cluster_profiles(
-    profiles: ReturnProfiles, clusters: int = 8, starts: int = 8, moving_share: float = 0.01, max_passes: int = 100
+    profiles: ReturnProfiles, clusters: int = 8, starts: int = 8, moving_share: float = 0.01
 ) -> DataFrame:
     """Each ticker's ``cluster_no`` and its ``distance`` to that cluster's mean.
 
     Several starts are refined in the same passes over the data and the tightest result is kept. They
     are the first tickers by name rather than a random draw, which unlike MLlib's k-means makes the
     result independent of how the input is partitioned. Refining ends when at most ``moving_share``
-    of the tickers would still change cluster.
+    of the tickers would still change cluster, which must come since every move tightens the clusters.
     """
     if not profiles.count:
         return profiles.rows.selectExpr("requested_symbol", "0 AS cluster_no", "0D AS distance")
@@ -28,13 +28,12 @@ def cluster_profiles(
 
     # Tickers are divided by their nearest of ``dividers``; ``means`` are the means of those clusters.
     means, _, _ = _refine(profiles, dividers, dividers)
-    for _ in range(max_passes):
+    while True:
         next_means, tightness, moved = _refine(profiles, means, dividers)
         best = int(tightness.round(9).argmax())
-        dividers, means, settled = means, next_means, (dividers[best], means[best])
         if moved[best] <= moving_share * profiles.count:
-            break
-    return _assign(profiles.rows, *settled)
+            return _assign(profiles.rows, dividers[best], means[best])
+        dividers, means = means, next_means
 
 
 def _refine(

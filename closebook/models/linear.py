@@ -1,5 +1,6 @@
 """Linear models fitted by MLlib and handed back as column expressions, so scoring stays in generated code."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,16 +15,16 @@ from closebook.functions.columns import named
 # Sums over partitions differ in their last digits from run to run; rounded coefficients do not.
 COEFFICIENT_DECIMALS = 6
 
-# With fewer training rows than this for each feature, no model is fitted.
-MIN_ROWS_PER_FEATURE = 2
+log = logging.getLogger(__name__)
 
 
 def fit_value(training: DataFrame, features: Sequence[str], label: str, fallback: Column) -> Column:
-    """The least-squares estimate of ``label``, or ``fallback`` if there is too little to learn from."""
+    """The ridge estimate of ``label``, with a penalty that weighs as much as one row; ``fallback`` without any row."""
     examples, row_count, _ = _examples(training, features, label)
-    if row_count < MIN_ROWS_PER_FEATURE * len(features):
+    if not row_count:
+        log.warning("No rows to learn %s from; using the fallback", label)
         return fallback
-    return _formula(LinearRegression(solver="normal").fit(examples), features)
+    return _formula(LinearRegression(solver="normal", regParam=1 / row_count).fit(examples), features)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -33,7 +34,8 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     Without examples of both outcomes the estimate is their smoothed share.
     """
     examples, row_count, positives = _examples(training, features, label)
-    if row_count < MIN_ROWS_PER_FEATURE * len(features) or positives in (0, row_count):
+    if positives in (0, row_count):
+        log.warning("The %d rows to learn %s from lack one outcome; using the smoothed share", row_count, label)
         return F.lit((positives + 1) / (row_count + 2))
     model = LogisticRegression(regParam=1 / row_count, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_formula(model, features)))

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from closebook.models.clustering import cluster_profiles
 from closebook.models.factors import return_factors
+from closebook.models.linear import fit_probability, fit_value
 from closebook.models.split_jumps import classify_jumps
 from closebook.models.volatility import forecast_volatility
 from closebook.models.weekly_drops import predict_weekly_drops
@@ -141,3 +143,14 @@ def test_models_still_answer_without_any_earlier_history(spark, awkward_dir):
     for rows in (forecast_volatility(recent), predict_weekly_drops(recent), classify_jumps(recent, notices)):
         estimates = rows.toPandas().iloc[:, -1]
         assert len(estimates) > 0 and estimates.between(0, 1).all()
+
+
+def test_two_rows_are_enough_to_fit_three_features_and_a_fallback_is_logged(frame, caplog):
+    rows, features = frame("a double, b double, c double, y int", [(0, 5, 1, 0), (1, 2, 1, 1)]), ["a", "b", "c"]
+    for estimate in (fit_value(rows, features, "y", F.lit(-1)), fit_probability(rows, features, "y")):
+        estimates = dict(rows.select("y", estimate).collect())
+        assert 0 < estimates[0] < 0.5 < estimates[1] < 1
+    assert rows.select(fit_value(rows.where("y = 1"), features, "y", F.lit(-1))).first()[0] == 1
+    assert not caplog.text
+    assert rows.select(fit_probability(rows.where("y = 1"), features, "y")).first()[0] == 2 / 3
+    assert "lack one outcome" in caplog.text
