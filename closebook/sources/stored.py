@@ -7,9 +7,13 @@ Together these let any job repeat an interrupted batch without losing or doublin
 Changing a table costs only the changed rows; the reader picks the row that stands for each key. When
 the batches have grown large or many, they are folded into a snapshot: snapshot ``n`` holds everything
 before batch ``n``. Nothing is deleted here; ``superseded_folders`` names what may be.
+
+A *bucketed* table divides each folder by a hash of its first key, so that a batch which touches few
+keys opens only their files.
 """
 
 from collections.abc import Iterator, Sequence
+from copy import copy
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -27,6 +31,11 @@ FOLD_EVERY = 16
 FOLD_SHARE = 0.25
 FOLD_COUNT = 512
 
+BUCKETS = 16
+
+# Up to this many keys are looked up by name, in their own buckets. More would touch every bucket anyway.
+PUSHDOWN_LIMIT = 200
+
 _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
@@ -38,14 +47,36 @@ class _Parts(NamedTuple):
     batches: list[str]
 
 
+class TouchedKeys:
+    """The values that one column has in a batch, and their buckets if they are few."""
+
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        self.key, self.rows = key, batch.select(key).distinct()
+        found = self.rows.select(key, _bucket_of(key)).head(PUSHDOWN_LIMIT + 1)
+        self.buckets = dict(found) if len(found) <= PUSHDOWN_LIMIT else None
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the values. A few are named in the scan, which then skips all other row groups."""
+        if self.buckets is None:
+            return rows.join(self.rows, self.key, "left_semi").select(*rows.columns)
+        return rows.where(F.col(self.key).isin(list(self.buckets)))
+
+
+def _bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), BUCKETS)
+
+
 class BatchTable:
     """A table that batches only add to. Its snapshots are sorted by ``keys``, so that a search skips most rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), bucketed: bool = False
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
+        self._buckets = set(range(BUCKETS)) if bucketed else None
 
     def is_initialised(self) -> bool:
         return bool(self._parts().snapshot)
@@ -68,6 +99,13 @@ class BatchTable:
         snapshot, batches = self._parts(before)
         return self._load(snapshot + batches)
 
+    def rows_of(self, touched: TouchedKeys, before: int | None = None) -> DataFrame:
+        """What ``read`` gives for the touched values of the first key, from no other buckets than theirs."""
+        narrowed = copy(self)
+        if self._buckets is not None and touched.buckets is not None:
+            narrowed._buckets = set(touched.buckets.values())
+        return touched.among(narrowed.read(before))
+
     def next_batch_id(self) -> int:
         return next(self._finished(_BATCH), -1) + 1
 
@@ -109,9 +147,18 @@ class BatchTable:
         return list(self.keys)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write
+        if self._buckets is not None:
+            dealt = rows.withColumn("bucket", _bucket_of(self.keys[0])).hint("rebalance", "bucket")
+            writer = dealt.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket")
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+        writer.mode("overwrite").options(**options).parquet(folder)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
+        if self._buckets is not None:
+            wanted = {f"bucket={bucket}" for bucket in self._buckets}
+            present = ((folder, name) for folder in folders for name in subfolder_names(self.spark, folder))
+            folders = [f"{folder}/{name}" for folder, name in present if name in wanted]
         if not folders:
             # The limit lets the optimiser drop every join and union with this side.
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -143,8 +190,10 @@ class OnceOnlyTable(BatchTable):
 class KeyedTable(BatchTable):
     """A table in which the latest batch to mention a key replaces or removes its row."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, removed boolean, batch_id int", keys)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], bucketed: bool = False
+    ) -> None:
+        super().__init__(spark, path, f"{schema}, removed boolean, batch_id int", keys, bucketed)
 
     def merge(self, batch_id: int, rows: DataFrame, removed: Column | bool = False) -> None:
         """Store one row per key; those that meet the condition ``removed`` delete their key."""

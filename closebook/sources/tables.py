@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     "companies": "company_name string, symbol string",
     "daily_prices": "symbol string, requested_symbol string, trade_date date, close_price double",
+    "delistings": "delisting_id bigint, requested_symbol string, delisting_date date, payout_price decimal(12, 4)",
     "portfolio_members": "portfolio_id bigint, requested_symbol string",
     "portfolios": (
         "portfolio_id bigint, allocation_per_stock decimal(12, 2), leftover_strategy string, "
         "start_date date, end_date date"
     ),
+    "price_arrivals": (
+        "arrival_id bigint, landed_at timestamp, update_id bigint, requested_symbol string, trade_date date, "
+        "close_price double, withdrawn boolean, published_at timestamp"
+    ),
     "price_lines": "line_id bigint, file_name string, line_text string",
     "price_updates": (
         "update_id bigint, requested_symbol string, trade_date date, close_price double, "

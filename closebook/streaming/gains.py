@@ -7,20 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.distributed.actions import run_together
-from closebook.distributed.checkpoints import checkpoint_counted
+from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.skew import HotKeys
 from closebook.functions.prices import MONEY, money, share_price
 from closebook.jobs.history import PriceTable
 from closebook.operators.growth import relative_gains, span_ends, with_relative_gain
 from closebook.operators.portfolio import totals
 from closebook.operators.portfolio.book import PortfolioBook
-from closebook.sources.stored import BatchTable, KeyedTable
+from closebook.sources.stored import BatchTable, KeyedTable, TouchedKeys
 from closebook.sources.tables import read_table
 from closebook.streaming.job import FeedJob
 
-# Up to this many tickers are named in the scan of the stored bars, which then skips all others.
-PUSHDOWN_LIMIT = 1_000
-
 
 class RunningGains(FeedJob):
     """Keeps each ticker's first bar, last bar and gain, rewriting only the tickers a batch touches.
@@ -38,17 +35,25 @@ class RunningGains(FeedJob):
             "requested_symbol string, start_date date, start_close double, end_date date, end_close double, "
             "relative_gain double",
             ["requested_symbol"],
+            bucketed=True,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._update_gains(batch, batch_id)
+
+    def _update_gains(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the new gains of the batch's tickers, and return their old ones."""
         changed = self.prices.touched_by(batch_id, self.prices.merge_batch(batch_id, batch))
-        touched, lost_count = checkpoint_counted(_moved_ends(self.gains.read(before=batch_id), changed), "lost_an_end")
+        tickers = TouchedKeys(self.prices.closes.batch(batch_id), "requested_symbol")
+        old_gains = self.gains.rows_of(tickers, before=batch_id)
+        touched, lost_count = checkpoint_counted(_moved_ends(old_gains, changed), "lost_an_end")
         ends = touched.where("NOT lost_an_end").drop("lost_an_end")
         if lost_count:
             lost = touched.where("lost_an_end").select("requested_symbol")
-            recomputed = span_ends(_of_tickers(self.prices.bars(before=batch_id + 1), lost, lost_count))
+            recomputed = span_ends(TouchedKeys(lost, "requested_symbol").among(self.prices.bars(before=batch_id + 1)))
             ends = ends.unionByName(lost.join(recomputed, "requested_symbol", "left"))
         self.gains.merge(batch_id, with_relative_gain(ends), removed=F.isnull("start_date"))
+        return old_gains
 
     def result(self) -> DataFrame:
         return self.gains.read()
@@ -81,6 +86,7 @@ class LivePortfolioValues(RunningGains):
     """Values fixed holdings at each ticker's latest close in the feed, or else at their period's last close.
 
     A batch adds the moves of the tickers whose latest close changed to the portfolios that hold them.
+    It looks up only those tickers' holdings and those portfolios' values.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -89,9 +95,15 @@ class LivePortfolioValues(RunningGains):
             spark,
             f"{folder}/holdings",
             f"portfolio_id bigint, requested_symbol string, shares bigint, end_close {MONEY}",
+            ["requested_symbol"],
+            bucketed=True,
         )
         self.values = KeyedTable(
-            spark, f"{folder}/values", f"portfolio_id bigint, live_value {MONEY}, repriced bigint", ["portfolio_id"]
+            spark,
+            f"{folder}/values",
+            f"portfolio_id bigint, live_value {MONEY}, repriced bigint",
+            ["portfolio_id"],
+            bucketed=True,
         )
 
     @classmethod
@@ -119,13 +131,13 @@ class LivePortfolioValues(RunningGains):
         return HotKeys.find(holdings, ["requested_symbol"], row_count=holdings.count())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
         price = share_price("end_close")
+        before = self._update_gains(batch, batch_id).select("requested_symbol", price.alias("old_price"))
         now = self.gains.batch(batch_id).select("requested_symbol", price.alias("new_price"))
-        before = self.gains.read(before=batch_id).select("requested_symbol", price.alias("old_price"))
-        moves = now.join(before, "requested_symbol", "left").where("NOT new_price <=> old_price")
-        changes = (
-            self._popular_tickers.join(self.holdings.read(), moves, "portfolio_id")
+        moves = checkpoint(now.join(before, "requested_symbol", "left").where("NOT new_price <=> old_price"))
+        holdings = self.holdings.rows_of(TouchedKeys(moves, "requested_symbol"))
+        changes = checkpoint(
+            self._popular_tickers.join(holdings, moves, "portfolio_id")
             .groupBy("portfolio_id")
             .agg(
                 F.expr("sum(shares * (coalesce(new_price, end_close) - coalesce(old_price, end_close))) AS gained"),
@@ -133,7 +145,7 @@ class LivePortfolioValues(RunningGains):
             )
         )
         revalued = {"live_value": money(F.expr("live_value + gained")), "repriced": F.expr("repriced + newly_priced")}
-        values = self.values.read(before=batch_id)
+        values = self.values.rows_of(TouchedKeys(changes, "portfolio_id"), before=batch_id)
         self.values.merge(batch_id, values.join(changes, "portfolio_id").withColumns(revalued).select(*values.columns))
 
     def result(self) -> DataFrame:
@@ -159,9 +171,3 @@ def _moved_ends(stored_ends: DataFrame, changed: DataFrame) -> DataFrame:
     )
     lost_an_end = F.expr("arrays_overlap(withdrawn_days, array(start_date, end_date)) IS TRUE")
     return ends.withColumn("lost_an_end", lost_an_end).drop("withdrawn_days")
-
-
-def _of_tickers(bars: DataFrame, tickers: DataFrame, ticker_count: int) -> DataFrame:
-    if ticker_count > PUSHDOWN_LIMIT:
-        return bars.join(tickers, "requested_symbol", "left_semi")
-    return bars.where(F.col("requested_symbol").isin([row.requested_symbol for row in tickers.collect()]))

@@ -13,27 +13,37 @@ from closebook.operators.companies import with_company_name
 from closebook.operators.updates import standing_closes, update_status, with_published_on
 from closebook.operators.weekly import weekly_returns
 from closebook.sources.stored import BatchTable
+from closebook.sources.tables import SCHEMAS
 from closebook.streaming.job import FeedJob
 
 
 class SealedWeeklyReport(FeedJob):
     """Publishes each week's best gain and worst drop against the week just before, as that was sealed.
 
-    The feed's own clock decides: a week is sealed by the first update published ``grace`` or more after
-    its Sunday ends in UTC. Updates for it that were published after that deadline, or that first arrive
-    after it was sealed, are set aside with the status ``too_late``, as are unusable ones with their own.
+    The receiver's clock decides, never the sender's: a week is sealed by the first usable update that
+    lands ``grace`` or more after its Sunday ends in UTC. An update is judged once, by its first delivery.
+    Set aside are those that are unusable, with their own status; those ``future_dated``, published more
+    than ``clock_skew`` after they landed; and those ``too_late`` for their week's deadline.
     A watermark would give the same timing, but it drops late rows without a trace.
     """
 
+    feed = "price_arrivals"
     lookup_tables = ("companies",)
 
     def __init__(
-        self, spark: SparkSession, folder: str, companies: DataFrame, grace: timedelta = timedelta(hours=12)
+        self,
+        spark: SparkSession,
+        folder: str,
+        companies: DataFrame,
+        grace: timedelta = timedelta(hours=12),
+        clock_skew: timedelta = timedelta(seconds=1),
     ) -> None:
         super().__init__(spark, folder)
         self.companies = companies
         self.grace_millis = grace // timedelta(milliseconds=1)
-        self.updates = update_table(spark, f"{folder}/updates")
+        self.skew_micros = clock_skew // timedelta(microseconds=1)
+        judged_update = f"{SCHEMAS['price_updates']}, landed_at timestamp, status string"
+        self.updates = update_table(spark, f"{folder}/updates", judged_update)
         self.progress = BatchTable(spark, f"{folder}/progress", "open_from date")
         self.report = BatchTable(
             spark,
@@ -42,18 +52,23 @@ class SealedWeeklyReport(FeedJob):
             "previous_week_close double, week_close double, weekly_return double, ticker_count bigint",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_published_on(stream)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         (was_open_from,) = self.progress.read(before=batch_id).agg(F.max("open_from")).first()
-        open_when_published = monday_of(utc_date(F.unix_millis("published_at") - self.grace_millis))
-        open_from = F.greatest(open_when_published, F.lit(was_open_from))
-        status = F.when(F.col("trade_date") < open_from, "too_late").otherwise(update_status())
-        progress = batch.agg(F.coalesce(F.max(open_from), F.lit(was_open_from)).alias("open_from"))
+        open_when_landed = monday_of(utc_date(F.unix_millis("landed_at") - self.grace_millis))
+        open_from = F.greatest(open_when_landed, F.lit(was_open_from))
+        status = (
+            F.when(update_status() != "ok", update_status())
+            .when(F.unix_micros("published_at") - F.unix_micros("landed_at") > self.skew_micros, "future_dated")
+            .when(F.col("trade_date") < open_from, "too_late")
+            .otherwise("ok")
+        )
+        update_columns = batch.drop("arrival_id", "landed_at").columns
+        first_deliveries = batch.groupBy(*update_columns).agg(F.min("landed_at").alias("landed_at"))
+        trusted = batch.where(status.isin("ok", "too_late"))
+        progress = trusted.agg(F.coalesce(F.max(open_from), F.lit(was_open_from)).alias("open_from"))
         _, now = run_together(
             self.spark,
-            lambda: self.updates.merge(batch_id, batch.withColumn("status", status)),
+            lambda: self.updates.merge(batch_id, with_published_on(first_deliveries).withColumn("status", status)),
             lambda: self.progress.write(batch_id, progress, open_from=F.max("open_from")),
         )
         if now["open_from"] != was_open_from:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import named
-from closebook.functions.dates import monday_of, utc_date, utc_midnight
-from closebook.operators.bars import close_on, per_weekday, traded_days
+from closebook.distributed.checkpoints import checkpoint_measured
+from closebook.functions.dates import day_numbers, is_among
+from closebook.operators.bars import by_ticker_week, close_on, per_weekday, traded_days
 from closebook.operators.companies import with_company_name
 from closebook.operators.updates import UPDATE_ORDER, usable_updates
 from closebook.operators.weekly import with_week_range, with_weekly_return
-from closebook.sources.stored import KeyedTable
+from closebook.sources.stored import KeyedTable, TouchedKeys
 from closebook.streaming.job import FeedJob
 
 _WEEK_KEYS = ["requested_symbol", "week_start"]
@@ -18,45 +18,45 @@ _WEEK_KEYS = ["requested_symbol", "week_start"]
 class WeeklyBars(FeedJob):
     """Keeps each ticker's weekly close, high, low and number of bars.
 
-    Spark's state holds the standing update of each weekday, so a correction yields the whole new week
-    without a look at the stored table. By default a correction counts however late it is. With a
-    ``horizon`` such as ``"8 weeks"``, weeks that much older than the newest are final and leave the state.
+    A stored week also holds the ``standing`` update of each weekday, withdrawals included. A batch looks
+    up and redoes only the weeks it touches, so a correction counts however late it is, and Spark keeps no state.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.horizon = horizon
         self.weeks = KeyedTable(
             spark,
             f"{folder}/weeks",
             "requested_symbol string, week_start date, week_end date, week_close double, "
-            "week_high double, week_low double, bar_count bigint",
+            "week_high double, week_low double, bar_count bigint, "
+            "standing array<struct<published_at: timestamp, update_id: bigint, close_price: double>>",
             _WEEK_KEYS,
+            bucketed=True,
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        updates = usable_updates(stream).withColumns(
-            {"week_opens": utc_midnight(monday_of("trade_date")), "weekday": F.weekday("trade_date")}
-        )
-        if self.horizon:
-            updates = updates.withWatermark("week_opens", self.horizon)
-        week = named(week_start=utc_date(F.unix_millis("week_opens")), closes="standing.close_price")
-        packed = (
-            updates.groupBy("requested_symbol", "week_opens")
-            .agg(per_weekday(F.max, F.struct(*UPDATE_ORDER, "close_price")).alias("standing"))
-            .select("requested_symbol", *week)
-            .withColumn("week_end", F.array_max(traded_days()))
-            .withColumn("week_close", close_on("week_end"))
-        )
-        return with_week_range(packed).drop("closes")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.weeks.merge(batch_id, batch, removed=F.col("bar_count") == 0)
+        self._update_weeks(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.weeks.read()
+        return _with_bars(self.weeks.read())
+
+    def _update_weeks(self, batch: DataFrame, batch_id: int) -> TouchedKeys:
+        """Store the weeks that the batch touches, and return their tickers."""
+        newest = per_weekday(F.max, F.struct(*UPDATE_ORDER, "close_price")).alias("newest")
+        packed = by_ticker_week(usable_updates(batch)).agg(newest)
+        news, found = checkpoint_measured(packed, weeks=day_numbers("week_start"))
+        tickers = TouchedKeys(news, "requested_symbol")
+        stored = self.weeks.rows_of(tickers, before=batch_id).where(is_among("week_start", found["weeks"]))
+        standing = F.zip_with("newest", F.coalesce("standing", "newest"), lambda new, old: F.greatest(new, old))
+        weeks = (
+            news.join(stored, _WEEK_KEYS, "left")
+            .select(*_WEEK_KEYS, standing.alias("standing"))
+            .withColumn("closes", F.col("standing.close_price"))
+            .withColumn("week_end", F.array_max(traded_days()))
+            .withColumn("week_close", close_on("week_end"))
+        )
+        self.weeks.merge(batch_id, with_week_range(weeks).drop("closes"))
+        return tickers
 
 
 class WeeklyDropAlerts(WeeklyBars):
@@ -64,10 +64,8 @@ class WeeklyDropAlerts(WeeklyBars):
 
     lookup_tables = ("companies",)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, companies: DataFrame, loss: float = 0.1, horizon: str | None = None
-    ) -> None:
-        super().__init__(spark, folder, horizon)
+    def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, loss: float = 0.1) -> None:
+        super().__init__(spark, folder)
         self.companies = companies
         self.loss = loss
         self.alerts = KeyedTable(
@@ -76,15 +74,19 @@ class WeeklyDropAlerts(WeeklyBars):
             "requested_symbol string, company_name string, week_start date, "
             "previous_week_close double, week_close double, weekly_return double",
             _WEEK_KEYS,
+            bucketed=True,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        touched = self.weeks.batch(batch_id).select("requested_symbol")
-        weeks = self.weeks.read(before=batch_id + 1).join(touched, "requested_symbol", "left_semi")
-        raised = self.alerts.read(before=batch_id).join(touched, "requested_symbol", "left_semi")
+        tickers = self._update_weeks(batch, batch_id)
+        weeks = _with_bars(self.weeks.rows_of(tickers, before=batch_id + 1))
+        raised = self.alerts.rows_of(tickers, before=batch_id)
         drops = with_weekly_return(weeks).where(F.col("weekly_return") <= -self.loss)
         self.alerts.replace(batch_id, raised, with_company_name(drops, self.companies).select(*raised.columns))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _with_bars(weeks: DataFrame) -> DataFrame:
+    return weeks.where("bar_count > 0").drop("standing")

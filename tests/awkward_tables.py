@@ -23,7 +23,7 @@ def build(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
     prices = _daily_prices(random)
     tickers = sorted({row[1] for row in prices if row[1] is not None})
-    return {
+    tables = {
         "daily_prices": prices,
         "price_lines": _price_lines(prices),
         "companies": _companies(),
@@ -35,6 +35,7 @@ def build(seed: int) -> dict[str, list[tuple]]:
         "stock_splits": _splits(random),
         "trading_days": calendar_rows(SESSIONS),
     }
+    return tables | {"price_arrivals": _arrivals(random, tables["price_updates"]), "delistings": _delistings(random)}
 
 
 def _walk(random: Random, start: float, decimals: int, missing: float) -> dict[date, float]:
@@ -155,6 +156,18 @@ def updates(random: Random, count: int) -> list[tuple]:
     return rows
 
 
+def _arrivals(random: Random, feed: list[tuple]) -> list[tuple]:
+    """Most deliveries land soon after they are published, some days later and some before."""
+    delays = [timedelta(minutes=minutes) for minutes in (0, 1, 1, 30, 30, 30, 5_000, -2, -20_000)]
+    return [(number, (row[-1] + random.choice(delays)).replace(microsecond=0), *row) for number, row in enumerate(feed)]
+
+
+def _delistings(random: Random) -> list[tuple]:
+    dates = [day("2025-04-01"), day("2025-06-01"), day("2025-08-14"), day("2025-10-31"), day("2027-01-01")]
+    payouts = [Decimal(0), Decimal("2.5"), Decimal("77.0001"), Decimal(-1), None]
+    return [(number, random.choice(TICKERS[4:]), random.choice(dates), random.choice(payouts)) for number in range(16)]
+
+
 def _portfolios(random: Random) -> list[tuple]:
     calendar = days_between("2023-12-01", "2026-03-01")
     periods = [

@@ -15,6 +15,7 @@ _TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "decimal(12, 2)": pa.decimal128(12, 2),
+    "decimal(12, 4)": pa.decimal128(12, 4),
     "decimal(28, 4)": pa.decimal128(28, 4),
     "double": pa.float64(),
     "int": pa.int32(),

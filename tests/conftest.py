@@ -38,14 +38,20 @@ def frame(spark: SparkSession) -> Callable[[str, Sequence[tuple]], DataFrame]:
     return lambda schema, rows: spark.createDataFrame(arrow_table(schema, rows))
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

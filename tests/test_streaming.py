@@ -2,14 +2,17 @@
 
 from collections import Counter
 from datetime import timedelta
-from itertools import pairwise
+from decimal import Decimal
+from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
-from closebook.defaults import BENCHMARK
+from closebook.defaults import BENCHMARK, CHEAPEST_FIRST
 from closebook.plans import shared_sql as sql
 from closebook.plans.ingest import UPSERT_PRICE_TABLE_SQL
 from closebook.sources import stored
@@ -20,7 +23,7 @@ from closebook.streaming.downloads import ThrottleEpisodes
 from closebook.streaming.sealed_weeks import SealedWeeklyReport
 from closebook.streaming.weekly import WeeklyBars, WeeklyDropAlerts
 from tests import brute_force
-from tests.building import arrow_table, day, instant
+from tests.building import arrow_table, day, instant, price_rows, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 FEED_BARS = f"WITH {sql.UPDATES}, bars AS (SELECT * FROM standing WHERE close_price IS NOT NULL)"
@@ -104,7 +107,7 @@ def test_lateness_counts_every_update_once(rough_run, awkward):
 
 
 def test_running_gains_equal_a_recomputation(rough_run, awkward_dir, monkeypatch):
-    monkeypatch.setattr(gains, "PUSHDOWN_LIMIT", 0)
+    monkeypatch.setattr(stored, "PUSHDOWN_LIMIT", 0)
     assert_matches_sql(rough_run("running_gains").result(), f"{FEED_BARS}, {sql.GAINS} FROM gains", awkward_dir)
 
 
@@ -149,11 +152,41 @@ def test_weekly_bars_keep_no_trace_of_replaced_closes(rough_run, awkward_dir):
     assert_matches_sql(rough_run("weekly_bars").result(), f"{FEED_BARS}, {sql.WEEKS} FROM weeks", awkward_dir)
 
 
-def test_weeks_beyond_the_horizon_are_final(spark, tmp_path, deliver):
-    job = WeeklyBars(spark, str(tmp_path / "job"), horizon="2 weeks")
-    deliver(job, [update(1, "A", "2025-01-06", 10), update(2, "A", "2025-03-03", 20)])
-    deliver(job, [update(3, "A", "2025-01-06", 11), update(4, "A", "2025-03-03", 21)])
-    assert sorted(row.week_close for row in job.result().collect()) == [10, 21]
+def test_a_correction_counts_however_late_and_spark_keeps_no_state(spark, tmp_path, deliver):
+    job = WeeklyBars(spark, str(tmp_path / "job"))
+    deliver(job, [update(1, "A", "2015-01-06", 10), update(2, "A", "2025-03-03", 20)])
+    deliver(job, [update(3, "A", "2015-01-06", 11, "2025-03-04"), update(4, "A", "2025-03-03", 21)])
+    assert sorted(row.week_close for row in job.result().collect()) == [11, 21]
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize(
+    "name, tables", [("weekly_drop_alerts", ["weeks", "alerts"]), ("portfolio_values", ["gains", "holdings", "values"])]
+)
+def test_a_batch_for_one_ticker_opens_one_bucket_of_each_table(spark, tmp_path, deliver, monkeypatch, name, tables):
+    tickers, year = [f"T{number}" for number in range(60)], (day("2025-01-01"), day("2025-12-31"))
+    book = {
+        "daily_prices": [row for ticker in tickers for row in price_rows(ticker, {"2025-01-02": 10})],
+        "portfolios": [(number, Decimal(100), CHEAPEST_FIRST, *year) for number in range(60)],
+        "portfolio_members": list(enumerate(tickers)),
+    }
+    job = FEED_JOBS[name].open(spark, str(tmp_path / "job"), write_tables(tmp_path, book))
+    closes = product(tickers, [("2025-01-10", 10), ("2025-01-17", 5)])
+    deliver(job, [update(number, ticker, *close) for number, (ticker, close) in enumerate(closes)])
+    before, opened, read_parquet = set(job.result().collect()), [], DataFrameReader.parquet
+
+    def note_and_read(reader, *paths):
+        opened.extend(map(Path, paths))
+        return read_parquet(reader, *paths)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", note_and_read)
+        deliver(job, [update(999, "T7", "2025-01-17", 4)])
+    assert len(set(job.result().collect()) - before) == 1
+    for folder in (tmp_path / "job" / table for table in tables):
+        assert len({bucket.name for bucket in folder.glob("*/bucket=*")}) > 12
+        (bucket,) = {path.name for path in opened if path.is_relative_to(folder)}
+        assert bucket.startswith("bucket=")
 
 
 def test_alerts_equal_a_recomputation(rough_run, awkward_dir):
@@ -204,26 +237,44 @@ def test_a_late_refusal_unites_two_episodes(spark, tmp_path, deliver):
     assert sorted(row.refusal_count for row in job.result().collect()) == [1, 3]
 
 
+def arrival(row, landed_at=None):
+    """A delivery of an update, by default at the moment it was published."""
+    return 0, instant(landed_at) if landed_at else row[-1], *row
+
+
 def test_a_sealed_week_is_published_once_and_never_revised(spark, frame, tmp_path, deliver):
     job = SealedWeeklyReport(spark, str(tmp_path / "job"), frame("companies", [("Up Corp", "UP")]))
-    deliver(job, [update(1, "UP", "2025-01-10", 10), update(2, "DOWN", "2025-01-10", 10)])
-    deliver(job, [update(3, "UP", "2025-01-17", 11), update(4, "DOWN", "2025-01-17", 5, "2025-01-20T11:59")])
+    last_minute = update(4, "DOWN", "2025-01-17", 5, "2025-01-20T11:59")
+    deliver(job, [arrival(update(1, "UP", "2025-01-10", 10)), arrival(update(2, "DOWN", "2025-01-10", 10))])
+    deliver(job, [arrival(update(3, "UP", "2025-01-17", 11)), arrival(last_minute)])
     assert job.result().collect() == []
 
     in_time = update(5, "UP", "2025-01-17", 15, "2025-01-18T09:00")
-    deliver(job, [in_time, update(6, "DOWN", "2025-01-17", 1, "2025-01-20T12:00")])
+    at_the_deadline = arrival(update(6, "DOWN", "2025-01-17", 1, "2025-01-20T12:00"))
+    deliver(job, [arrival(in_time), at_the_deadline, arrival(in_time, "2025-01-20T13:00")])
     published = [
         (day("2025-01-13"), "best_gain", "UP", "Up Corp", 10, 15, 0.5, 2),
         (day("2025-01-13"), "worst_drop", "DOWN", None, 10, 5, -0.5, 2),
     ]
     assert sorted(job.result().collect()) == published
 
-    deliver(job, [update(7, "UP", "2025-01-17", 99, "2025-01-19T09:00"), update(8, None, "2025-01-21", 3), in_time])
+    stragglers = [update(7, "UP", "2025-01-17", 99, "2025-01-19T09:00"), update(8, None, "2025-01-17", 3), in_time]
+    deliver(job, [arrival(row, "2025-01-21") for row in stragglers])
     assert sorted(job.result().collect()) == published
     set_aside = {row.update_id: row.status for row in job.set_aside().collect()}
     assert set_aside == {6: "too_late", 7: "too_late", 8: "no_ticker"}
 
 
+def test_updates_from_the_future_are_set_aside_and_later_weeks_are_still_published(spark, frame, tmp_path, deliver):
+    job = SealedWeeklyReport(spark, str(tmp_path / "job"), frame("companies", []))
+    ahead = [update(1, None, "2025-01-10", 1, "2035-01-01"), update(2, "A", "2025-01-10", 999, "2035-01-01")]
+    deliver(job, [arrival(row, "2025-01-10T21:00") for row in ahead])
+    closes = {"2025-01-10": 10, "2025-01-17": 12, "2025-01-24": 6}
+    deliver(job, [arrival(update(number, "A", *close)) for number, close in enumerate(closes.items(), 3)])
+    assert {(row.week_start, row.weekly_return) for row in job.result().collect()} == {(day("2025-01-13"), 0.2)}
+    assert {row.update_id: row.status for row in job.set_aside().collect()} == {1: "no_ticker", 2: "future_dated"}
+
+
 def test_a_repeated_batch_publishes_no_week_twice(rough_run):
     published = Counter((row.week_start, row.metric) for row in rough_run("sealed_weekly_report").result().collect())
     assert set(published.values()) == {1}
