@@ -39,6 +39,7 @@ _LEDGER = f"""array<struct<
 def growth_leader_backtest(
     book: PortfolioBook,
     notices: DataFrame,
+    delistings: DataFrame,
     trading_days: DataFrame,
     leaders: int = 5,
     months: int = GROWTH_MONTHS,
@@ -47,7 +48,7 @@ def growth_leader_backtest(
     """One row per portfolio and month: what it ``bought`` at the start and its ``wealth`` at the end."""
     calendar = TradingCalendar.load(trading_days)
     terms = _with_whole_months(book.funded_terms(), calendar)
-    fates = share_fates(book.prices, notices, calendar, months, silent_months)
+    fates = share_fates(book.prices, notices, delistings, calendar, months, silent_months)
     accounts = _opening_accounts(book, terms, fates, leaders)
     opening = record(cash="capital", lots=F.array().cast(_LOTS), ledger=F.array().cast(_LEDGER))
     closing = F.aggregate(F.sequence("first_month", "last_month"), opening, _after_month)

@@ -2,8 +2,10 @@
 
 * It is sold on the first later rebalancing day on which its ticker has a bar. Until then the ticker
   is *halted*, and the share is valued at its last close.
-* After ``silent_months`` whole months without a bar the ticker counts as *delisted*, and the share is
-  paid out at its last close on the next rebalancing day.
+* From the date of its first delisting notice the ticker is *delisted*: its later bars do not count, and the
+  share is paid out at the notice's price on the next rebalancing day.
+* After ``silent_months`` whole months without a bar or a notice the ticker counts as delisted too, and the
+  share is paid out at its last close.
 * A split changes the number of shares held. A fraction of a share is paid out with the rest.
 
 None of this depends on who bought the share, so it is worked out once per ticker and month.
@@ -12,16 +14,24 @@ None of this depends on who bought the share, so it is worked out once per ticke
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.distributed.checkpoints import checkpoint_counted
+from closebook.distributed.skew import broadcast_if_few
 from closebook.functions.columns import named, record
+from closebook.functions.dates import month_number
 from closebook.functions.prices import monthly_growth, share_price
-from closebook.operators.bars import per_ticker, so_far
+from closebook.operators.bars import packed_weeks, per_ticker, so_far, unpack_weeks
 from closebook.operators.calendar import TradingCalendar
 from closebook.operators.growth import month_ends
 from closebook.operators.splits import share_multiple, with_splits
 
 
 def share_fates(
-    prices: DataFrame, notices: DataFrame, calendar: TradingCalendar, months: int, silent_months: int
+    prices: DataFrame,
+    notices: DataFrame,
+    delistings: DataFrame,
+    calendar: TradingCalendar,
+    months: int,
+    silent_months: int,
 ) -> DataFrame:
     """One row per ticker and month in which it can be bought and has two bars in the ``months`` before.
 
@@ -35,13 +45,20 @@ def share_fates(
 
     growth = monthly_growth(latest.close * share_multiple(base.day, latest.day) / base.close, months)
     marks = F.transform("quotes", lambda quote: F.array_repeat(value_at(quote.closing), quote.months_standing))
-    spells = _holding_spells(_traded_months(prices, calendar, months), silent_months)
+    payouts, payout_count = checkpoint_counted(_payouts(delistings, calendar))
+    payouts = broadcast_if_few(payouts, payout_count)
+    bars = unpack_weeks(packed_weeks(prices).join(payouts, "requested_symbol", "left"), "delisting_date")
+    listed = bars.where("delisting_date IS NULL OR trade_date < delisting_date")
+    traded = _traded_months(listed, calendar, months).join(payouts, "requested_symbol", "left")
+    spells = _holding_spells(traded, silent_months)
+    last_quote = F.col("way_out.quote")
+    paid = F.col("way_out.payout") * share_multiple(bought.day, last_quote.day)
     fate = named(
         month_no="bought_in",
         start_close=share_price(bought.close),
         growth=growth,
         exit_month="way_out.month_no",
-        exit_value=value_at(F.col("way_out.quote")),
+        exit_value=F.coalesce(paid, value_at(last_quote)),
         delisted="way_out.delisted",
         marks=F.flatten(marks),
     )
@@ -49,6 +66,19 @@ def share_fates(
     return with_splits(with_lookback, notices).select("requested_symbol", *fate)
 
 
+def _payouts(delistings: DataFrame, calendar: TradingCalendar) -> DataFrame:
+    """Each ticker's earliest ``delisting_date``, its ``payout`` and the month that it is ``paid_in``.
+
+    A notice needs a payout that is not negative, and of several for one day the latest counts.
+    """
+    notice = record(day="delisting_date", age=F.bitwise_not("delisting_id"), price="payout_price")
+    day, payout = F.col("notice.day"), F.col("notice.price").cast("double")
+    rebalancing_day = calendar.date_of(calendar.next_session(F.trunc(day, "month")))
+    paid_in = month_number(day) + F.when(day <= rebalancing_day, 0).otherwise(1)
+    first = delistings.where("payout_price >= 0").groupBy("requested_symbol").agg(F.min(notice).alias("notice"))
+    return first.select("requested_symbol", *named(delisting_date=day, payout=payout, paid_in=paid_in))
+
+
 def _traded_months(prices: DataFrame, calendar: TradingCalendar, months: int) -> DataFrame:
     """Each month's ``opening`` and ``closing`` quote, the ends of its lookback, and the ``following`` month."""
     by_month = per_ticker("month_no")
@@ -72,9 +102,15 @@ def _holding_spells(traded_months: DataFrame, silent_months: int) -> DataFrame:
     """A spell is a month in which the ticker can be bought and the months up to the next such one."""
     month, following = F.col("month_no"), F.col("following")
     written_off_in = month + (silent_months + 1)
-    payout = record(month_no=written_off_in, quote="closing", delisted=F.lit(True))
-    sale = record(month_no=following.month_no, quote=following.opening, delisted=F.lit(False))
-    way_out = F.when(following.isNull() | (following.month_no >= written_off_in), payout).when(following.tradable, sale)
+    no_payout = F.lit(None)
+    payout = record(month_no="paid_in", quote="closing", delisted=F.lit(True), payout="payout")
+    write_off = record(month_no=written_off_in, quote="closing", delisted=F.lit(True), payout=no_payout)
+    sale = record(month_no=following.month_no, quote=following.opening, delisted=F.lit(False), payout=no_payout)
+    way_out = (
+        F.when(following.isNull() & (F.col("paid_in") <= written_off_in), payout)
+        .when(following.isNull() | (following.month_no >= written_off_in), write_off)
+        .when(following.tradable, sale)
+    )
     quote = record(closing="closing", months_standing=F.least(following.month_no, written_off_in) - month)
     return traded_months.groupBy("requested_symbol", "bought_in").agg(
         F.min(F.struct("opening", "base", "latest")).alias("entry"),

@@ -221,5 +221,5 @@ def quarterly_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_leader_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every portfolio's month-by-month wealth had it always held its five best six-month growers."""
-    notices, trading_days = read_tables(spark, data_dir, "stock_splits", "trading_days")
-    return backtest.growth_leader_backtest(PortfolioBook.open(spark, data_dir), notices, trading_days)
+    events = read_tables(spark, data_dir, "stock_splits", "delistings", "trading_days")
+    return backtest.growth_leader_backtest(PortfolioBook.open(spark, data_dir), *events)

@@ -25,16 +25,25 @@ def month_of(when):
 class Market:
     closes: dict[str, dict[date, float]]
     splits: dict[tuple[str, date], float]
+    payouts: dict[str, tuple[date, Decimal]]
 
     @classmethod
     def of(cls, tables):
         sessions = {row[0] for row in tables["trading_days"]}
         notices = sorted(row for row in tables["stock_splits"] if row[3] and row[4])
+        payable = [row for row in tables["delistings"] if row[3] is not None and row[3] >= 0]
+        payouts = {row[1]: row[2:] for row in sorted(payable, key=lambda row: (-row[2].toordinal(), row[0]))}
+        bars = [row for row in tables["daily_prices"] if row[2] in sessions]
         return cls(
-            brute_force.histories(row for row in tables["daily_prices"] if row[2] in sessions),
+            brute_force.histories(row for row in bars if row[1] not in payouts or row[2] < payouts[row[1]][0]),
             {(ticker, when): after / before for _, ticker, when, before, after in notices},
+            payouts,
         )
 
+    def payout(self, ticker, today):
+        since, price = self.payouts.get(ticker, (date.max, None))
+        return price if since <= today else None
+
     def multiple(self, ticker, since, until):
         splits = sorted(self.splits.items())
         return math.prod(ratio for (name, when), ratio in splits if name == ticker and since < when <= until)
@@ -42,10 +51,10 @@ class Market:
     def last_traded(self, ticker, until):
         return max(when for when in self.closes[ticker] if when <= until)
 
-    def worth(self, lot, on):
+    def worth(self, lot, on, payout=None):
         ticker, shares, bought_on = lot
         quoted = self.last_traded(ticker, on)
-        price = float(brute_force.share_price(self.closes[ticker][quoted]))
+        price = float(brute_force.share_price(self.closes[ticker][quoted]) if payout is None else payout)
         return brute_force.as_money(shares * (price * self.multiple(ticker, bought_on, quoted)))
 
     def leaders(self, tickers, today, count):
@@ -67,10 +76,12 @@ def replayed(tables, leaders):
         lots = []
         for today, *_, month_end in (days for days in months if capital > 0 and start <= days[0] and days[-1] <= end):
             eve = date.fromordinal(today.toordinal() - 1)
-            delisted = [lot for lot in lots if month_of(today) - month_of(market.last_traded(lot[0], eve)) > 3]
+            silent = [lot for lot in lots if month_of(today) - month_of(market.last_traded(lot[0], eve)) > 3]
+            delisted = [lot for lot in lots if lot in silent or market.payout(lot[0], today) is not None]
             sold = [lot for lot in lots if lot not in delisted and today in market.closes[lot[0]]]
             halted = [lot for lot in lots if lot not in delisted + sold]
-            cash += sum(market.worth(lot, eve) for lot in delisted) + sum(market.worth(lot, today) for lot in sold)
+            cash += sum(market.worth(lot, eve, market.payout(lot[0], today)) for lot in delisted)
+            cash += sum(market.worth(lot, today) for lot in sold)
             picks = market.leaders(lists[portfolio_id], today, leaders)
             shares, cash = brute_force.buy(picks, cash, strategy == DEAREST_FIRST)
             bought = [(ticker, count, today) for ticker, count in sorted(shares.items()) if count]
@@ -82,12 +93,12 @@ def replayed(tables, leaders):
 
 
 def backtest(frame, tables, group_limit=GROUP_LIMIT, **settings):
-    prices, terms, members, notices, sessions = (
+    prices, terms, members, *events = (
         frame(name, tables[name])
-        for name in ("daily_prices", "portfolios", "portfolio_members", "stock_splits", "trading_days")
+        for name in ("daily_prices", "portfolios", "portfolio_members", "stock_splits", "delistings", "trading_days")
     )
     book = PortfolioBook(prices, terms, members, group_limit)
-    return sorted(growth_leader_backtest(book, notices, sessions, **settings).collect())
+    return sorted(growth_leader_backtest(book, *events, **settings).collect())
 
 
 @pytest.mark.parametrize("leaders, group_limit", [(5, GROUP_LIMIT), (2, 8)])
@@ -103,12 +114,21 @@ def test_later_prices_and_notices_change_no_earlier_month(frame, awkward):
         **awkward,
         "daily_prices": [row for row in awkward["daily_prices"] if row[2] and row[2] < cut],
         "stock_splits": [row for row in awkward["stock_splits"] if row[2] < cut],
+        "delistings": [row for row in awkward["delistings"] if row[2] < cut],
     }
     before_cut = [[row for row in backtest(frame, tables) if row.month_start < cut] for tables in (awkward, known)]
     assert before_cut[0] == before_cut[1]
 
 
-def test_a_split_then_a_halt_then_a_delisting(frame):
+@pytest.mark.parametrize(
+    "payouts, last_month",
+    [
+        ([], ("FLAT:5", 0, 1, 36, 13 * 22)),
+        ([Decimal(4), Decimal(10), None], ("FLAT:2", 0, 1, 30, 13 * 10)),
+        ([Decimal(0)], ("none", 0, 1, 0, 0)),
+    ],
+)
+def test_a_split_then_a_halt_then_a_delisting(frame, payouts, last_month):
     sessions = [date(2025, month, day_of_month) for month in range(1, 7) for day_of_month in (3, 20)]
     tables = {
         "daily_prices": [
@@ -118,6 +138,7 @@ def test_a_split_then_a_halt_then_a_delisting(frame):
         "portfolios": [(1, Decimal(100), CHEAPEST_FIRST, day("2025-01-01"), day("2025-05-31"))],
         "portfolio_members": [(1, "UP"), (1, "FLAT")],
         "stock_splits": [(1, "UP", day("2025-02-10"), 1, 2)],
+        "delistings": [(number, "UP", day("2025-04-10"), payout) for number, payout in enumerate(payouts)],
         "trading_days": calendar_rows(sessions),
     }
     rows = backtest(frame, tables, leaders=1, silent_months=1)
@@ -126,5 +147,5 @@ def test_a_split_then_a_halt_then_a_delisting(frame):
         ("UP:6", 0, 0, 20, 20 + 12 * 16),
         ("UP:13", 0, 0, 0, 13 * 22),
         ("none", 1, 0, 0, 13 * 22),
-        ("FLAT:5", 0, 1, 36, 286),
+        last_month,
     ]
