@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.distributed.checkpoints import new_folder
 from closebook.functions.columns import record
 from closebook.functions.prices import is_usable
 from closebook.functions.text import plain_number
-from closebook.sources.tables import SCHEMAS
+from closebook.sources.folders import copy_file
 
+COMPANY_COLUMNS = ["company_name", "symbol"]
 PRICE_COLUMNS = ["symbol", "requested_symbol", "trade_date", "close_price"]
 RESULT_SCHEMA = (
     "metric string, symbol string, company_name string, value double, "
@@ -23,11 +25,16 @@ _DIALECT = {
 }
 
 # The shapes of a price line, a date and a close. Possessive quantifiers keep long lines linear.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _FOUR_FIELDS = rf"\A{_FIELD},{_FIELD},{_FIELD},{_FIELD}\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
+# The next record of a company list, after any byte order mark and line ends, with its first two fields as groups.
+_LIST_FIELD = rf"(?>{_QUOTED}(?![^,\r\n])|[^,\r\n]*+)"
+_LIST_RECORD = rf"\G(?:\A\uFEFF)?+[\r\n]*+(?!\z)({_LIST_FIELD})(?:,({_LIST_FIELD}))?(?:,{_LIST_FIELD})*+"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing an earlier one. Null is an empty field, empty text is ``""``."""
@@ -40,16 +47,46 @@ def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_company_list(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with the header ``company_name,symbol``; any other header is an error. Empty text is null."""
-    return spark.read.schema(SCHEMAS["companies"]).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    """CSV files with the header ``company_name,symbol``; any other header is an error. Empty text is null.
+
+    A pasted list may mix line ends, and a quoted name may hold any of them. Spark's CSV reader allows one
+    kind to a file, so the records are cut by a pattern. Either way a file cannot be split between tasks:
+    a very long list should come as several files.
+    """
+
+    def column(group: int, name: str) -> Column:
+        return F.regexp_extract_all("value", F.lit(_LIST_RECORD), group).alias(name)
+
+    records = F.arrays_zip(*(column(group, name) for group, name in enumerate(COMPANY_COLUMNS, 1)))
+    fields = (_unquoted(F.col("record")[name]).alias(name) for name in COMPANY_COLUMNS)
+    rows = spark.read.text(path, wholetext=True).select(F.posexplode(records).alias("place", "record"))
+    expected = ",".join(COMPANY_COLUMNS)
+    is_wrong = F.lower(F.concat_ws(",", *COMPANY_COLUMNS)) != expected
+    refusal = F.raise_error(F.lit(f"A company list's CSV header does not conform to {expected}."))
+    is_company = F.when(F.col("place") > 0, True).when(is_wrong, refusal).otherwise(False)
+    return rows.select("place", *fields).where(is_company).drop("place")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field), F.lit(""))
 
 
 def write_results(results: DataFrame, path: str) -> DataFrame:
-    """Write result rows, their values in plain notation, and return them as read back."""
+    """Write result rows as a folder of files, their values in plain notation, and return them as read back."""
     write_csv(results.withColumn("value", plain_number("value", 6)), path)
     return read_written_csv(results.sparkSession, path, RESULT_SCHEMA)
 
 
+def write_result_file(results: DataFrame, order: Column, file: str) -> DataFrame:
+    """Like ``write_results``, for a few rows that go into one file of exactly this name."""
+    spark = results.sparkSession
+    staging = new_folder(spark, "results")
+    (written,) = write_results(results.repartition(1).sortWithinPartitions(order), staging).inputFiles()
+    copy_file(spark, f"{staging}/{written.rpartition('/')[2]}", file)
+    return read_written_csv(spark, file, RESULT_SCHEMA)
+
+
 def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_text`` of price CSV files, for ``parse_price_lines``."""
     return spark.read.text(path).selectExpr("_metadata.file_name AS file_name", "value AS line_text")

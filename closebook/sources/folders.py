@@ -22,6 +22,13 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file over any earlier file of the target's name; never into or over a folder."""
+    (source_path, source_files), (target_path, target_files) = _locate(spark, source), _locate(spark, target)
+    streams = source_files.open(source_path), target_files.create(target_path, True)
+    getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes(*streams, 1 << 16, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as a full URI, so that it means the same place to every library and on every machine."""
     path, files = _locate(spark, location)

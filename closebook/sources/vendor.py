@@ -1,12 +1,14 @@
 """Landed answers of the price vendor: JSON like ``{"results": [{"t": <epoch ms>, "c": <close>}]}``."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.distributed.ordering import newest_per_key
 from closebook.functions.arrays import computed_once
 from closebook.functions.columns import named
-from closebook.functions.dates import utc_date
+from closebook.functions.dates import Period, utc_date
 from closebook.functions.prices import is_usable
 
 HTTP_OK = 200
@@ -39,7 +41,7 @@ def read_answers(responses: DataFrame) -> DataFrame:
     """Add each response's parsed ``items``, null unless it succeeded and is readable, and its ``outcome``."""
     status, item_count = F.col("http_status"), F.array_size("items")
     # One item of the wrong type fails the typed parse, but must not cost the others.
-    item_by_item = F.transform(_results("string"), lambda item: F.from_json(item, ITEM_SCHEMA, _STRICT_JSON))
+    item_by_item = F.zip_with(_results("string"), F.coalesce(_results("variant"), F.array()), _object_item)
     items = F.when(status == HTTP_OK, F.coalesce(_results(ITEM_SCHEMA), item_by_item))
     outcome = (
         F.when(status.isNull(), "no_answer")
@@ -53,20 +55,27 @@ def read_answers(responses: DataFrame) -> DataFrame:
     return responses.withColumn("items", items).withColumn("outcome", outcome)
 
 
+def _object_item(text: Column, value: Column) -> Column:
+    """One item from its text. That of a string comes without its quotes, and must not pass for an object."""
+    return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), F.from_json(text, ITEM_SCHEMA, _STRICT_JSON))
+
+
 def _results(item_schema: str) -> Column:
     """The payload's results as an array of ``item_schema``: empty if absent, null if anything is amiss.
 
-    ``from_json`` stops after the first complete value and would overlook whatever follows it, so the
-    payload is parsed inside an envelope whose last field must be reached.
+    ``from_json`` stops after the first complete value and would overlook whatever follows it. So the
+    payload is parsed in an array between two seals that it cannot guess. Only if it is exactly one
+    value does the array end up with three, and a seal at each end.
     """
+    seal = uuid.uuid4().hex
 
     def results_of(envelope: Column) -> Column:
-        body = F.get(envelope.bodies, 0)
-        is_sound = envelope.fault.isNull() & envelope.complete & (F.size(envelope.bodies) == 1) & body.isNotNull()
-        return F.when(is_sound, F.coalesce(body.results, F.array()))
+        opening, body, closing = (F.get(envelope.bodies, place) for place in range(3))
+        is_sealed = (F.size(envelope.bodies) == 3) & (opening.seal == seal) & (closing.seal == seal)
+        return F.when(envelope.fault.isNull() & is_sealed & body.isNotNull(), F.coalesce(body.results, F.array()))
 
-    wrapped = F.concat(F.lit('{"bodies": ['), "payload", F.lit('], "complete": true}'))
-    schema = f"bodies array<struct<results: array<{item_schema}>>>, complete boolean, fault string"
+    wrapped = F.concat(F.lit(f'{{"bodies": [{{"seal": "{seal}"}},'), "payload", F.lit(f',{{"seal": "{seal}"}}]}}'))
+    schema = f"bodies array<struct<results: array<{item_schema}>, seal: string>>, fault string"
     return computed_once(F.from_json(wrapped, schema, _STRICT_JSON), results_of)
 
 
@@ -80,6 +89,17 @@ def failed_answers(answers: DataFrame) -> DataFrame:
     return answers.where("items IS NULL").drop("items")
 
 
+def capped_answers(answers: DataFrame) -> DataFrame:
+    """The answers that the vendor cut off at its limit, with the ``first_date`` and ``last_date`` they do cover."""
+    covered = named(first_date=utc_date(F.array_min("items.t")), last_date=utc_date(F.array_max("items.t")))
+    return answers.where("outcome = 'capped'").select("*", *covered).drop("items", "payload", "outcome")
+
+
+def offers_within(period: Period) -> Column:
+    """Whether an answer has a usable item in the period, told without a row for each item."""
+    return F.exists("items", lambda item: period.holds(utc_date(item.t)) & is_usable(item.c))
+
+
 def answer_items(answers: DataFrame) -> DataFrame:
     """One row per item, usable or not, with its ``item_no`` from 0 and the UTC date of its time."""
     # A plain explode would add a filter on the array, and with it a second parse of every payload.

@@ -1,8 +1,11 @@
-"""Price lines and vendor payloads, each beside its verdict. The broken ones are made up for the tests."""
+"""Price lines, lists and vendor payloads, each beside its verdict. The broken ones are made up for the tests."""
+
+import json
 
 from closebook.sources import vendor
-from closebook.sources.csv_files import PRICE_COLUMNS, parse_price_lines
+from closebook.sources.csv_files import PRICE_COLUMNS, parse_price_lines, read_company_list
 from tests.building import day, instant
+from tests.comparing import assert_same_rows
 
 
 def parsed_lines(frame, lines):
@@ -59,6 +62,11 @@ def test_only_a_wholly_well_formed_payload_is_readable(frame):
         (200, good + " trailing"): "unreadable",
         (200, f"{good}, {good}"): "unreadable",
         (200, f"[{good}]"): "unreadable",
+        (200, good + '],"x":[1'): "unreadable",
+        (200, good + '], "complete": true}'): "unreadable",
+        (200, good + ',{"seal": ""}]}'): "unreadable",
+        (200, '{}],"bodies":[{},' + good): "unreadable",
+        (200, '{"seal": [1], "results": [{}]}'): "ok",
         (200, '{"results": {}}'): "unreadable",
         (200, '{"results": null}'): "empty",
         (200, "{}"): "empty",
@@ -70,7 +78,21 @@ def test_only_a_wholly_well_formed_payload_is_readable(frame):
 
 def test_a_stray_item_costs_none_of_the_others(frame):
     items = ['{"t": 0, "c": 2}', "7", '{"t": 0.5, "c": 2}', '{"t": 0, "c": "2"}', '{"c": 3, "t": 86400000}']
+    items.append(json.dumps('{"t": 172800000, "c": 4}'))
     read = answers(frame, [(200, '{"results": [' + ", ".join(items) + "]}")])
     offered = vendor.offered_closes(read).select("trade_date", "close_price")
     assert sorted(offered.collect()) == [(day("1970-01-01"), 2), (day("1970-01-02"), 3)]
-    assert sorted(row.item_no for row in vendor.unusable_items(read).collect()) == [1, 2, 3]
+    assert sorted(row.item_no for row in vendor.unusable_items(read).collect()) == [1, 2, 3, 5]
+
+
+def test_a_company_list_may_mix_line_ends_and_keeps_those_within_quotes(spark, tmp_path):
+    files = {
+        "mixed.csv": b'company_name,symbol\nI,A\r\n\r\n"a\r\nb","B"\r\n"c\nd\re", C \n"",D\r5" disks,"E\r"\n,\nCut',
+        "exported.csv": b'\xef\xbb\xbf"company_name","symbol"\r\n"x\r\n""y"", z",F,extra\r\n',
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [("I", "A"), ("a\r\nb", "B"), ("c\nd\re", " C "), (None, "D"), ('5" disks', "E\r"), (None, None)]
+    expected += [("Cut", None), ('x\r\n"y", z', "F")]
+    assert_same_rows(read_company_list(spark, str(tmp_path)).collect(), expected)
