@@ -2,16 +2,15 @@
 
 import argparse
 import logging
-import os
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook import defaults
+from closebook import defaults, example
 from closebook.functions.dates import Period
-from closebook.jobs import download, history, reports
+from closebook.jobs import consolidation, history, reports
 from closebook.jobs.loading import load_company_list
 from closebook.plans.catalog import named_queries
 from closebook.session import build_session
@@ -19,9 +18,6 @@ from closebook.sources.tables import read_parquet, save_table, stream_table
 from closebook.sources.vendor import read_payload_files
 from closebook.streaming.catalog import FEED_JOBS
 
-# Holds the vendor's URL template, which keeps an access key in it off the command line.
-URL_VARIABLE = "CLOSEBOOK_VENDOR_URL"
-
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the session given or in a new one."""
@@ -36,11 +32,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     for name, run, add_options in [
         ("report", _report, _add_report_options),
-        ("download", _download, _add_download_options),
+        ("consolidate", _consolidate, _add_consolidate_options),
         ("store", _store, _add_history_options),
         ("merge", _merge, _add_merge_options),
         ("query", _query, _add_query_options),
         ("stream", _stream, _add_stream_options),
+        ("example", _example, _add_output_option),
     ]:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -54,51 +51,45 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _add_list_options(command: argparse.ArgumentParser) -> None:
+def _add_output_option(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output-dir", required=True)
+
+
+def _add_report_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--companies", required=True, help="CSV with the header company_name,symbol")
     command.add_argument("--aliases", help="Parquet table of ticker renames")
     command.add_argument("--start-date", type=date.fromisoformat, default=defaults.REPORT_YEAR.start)
     command.add_argument("--end-date", type=date.fromisoformat, default=defaults.REPORT_YEAR.end)
-
-
-def _period(options: argparse.Namespace) -> Period:
-    return Period(options.start_date, options.end_date)
-
-
-def _aliases(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    return read_parquet(spark, options.aliases, "symbol_aliases") if options.aliases else None
-
-
-def _add_report_options(command: argparse.ArgumentParser) -> None:
-    _add_list_options(command)
     source = command.add_mutually_exclusive_group()
     source.add_argument("--price-files", help="price CSV files; all their dates count")
+    source.add_argument("--stored", help="the output folder of store, merge or consolidate; all its dates count")
     source.add_argument("--landing-dir", help="answers landed by a download; only the dates asked for count")
     source.add_argument("--payload-dir", help="answers saved as symbol=NAME/*.json; only the dates asked for count")
-    command.add_argument("--output-dir", required=True)
+    _add_output_option(command)
     command.add_argument("--leftover-strategy", choices=defaults.LEFTOVER_STRATEGIES, default=defaults.CHEAPEST_FIRST)
     command.add_argument("--allocation", type=Decimal, default=defaults.ALLOCATION, help="dollars per ticker")
     command.add_argument("--growth-year", type=int, default=defaults.FIRST_HALF.start.year)
-    command.add_argument("--no-extra-buys", action="store_true", help="do not list the tickers bought from leftovers")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the four answers, from price files, vendor answers, or the prices an earlier run saved."""
+    """Write the four answers, from price files, a stored table, vendor answers, or the prices an earlier run saved."""
     settings = {
         "output_dir": options.output_dir,
         "leftover_strategy": options.leftover_strategy,
         "allocation": options.allocation,
         "growth_year": options.growth_year,
-        "list_extra_buys": not options.no_extra_buys,
     }
     if options.price_files:
         report = reports.report_from_price_files(spark, options.companies, options.price_files, **settings)
+    elif options.stored:
+        prices = history.stored_prices(spark, options.stored)
+        report = reports.write_report(prices, load_company_list(spark, options.companies), **settings)
     elif options.landing_dir or options.payload_dir:
         report = reports.report_from_vendor_responses(
             load_company_list(spark, options.companies),
             _responses(spark, options),
-            period=_period(options),
-            aliases=_aliases(spark, options),
+            period=Period(options.start_date, options.end_date),
+            aliases=read_parquet(spark, options.aliases, "symbol_aliases") if options.aliases else None,
             **settings,
         )
     else:
@@ -112,26 +103,26 @@ def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_parquet(spark, options.landing_dir, "vendor_responses")
 
 
-def _add_download_options(command: argparse.ArgumentParser) -> None:
-    _add_list_options(command)
-    command.add_argument("--landing-dir", required=True)
-    command.add_argument("--pause-seconds", type=float, default=download.VendorAccess.pause_seconds)
-    command.add_argument("--connections", type=int, default=download.VendorAccess.connections)
+def _add_consolidate_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--data-dir", help="folder of Parquet tables; without it, a small invented example")
+    _add_output_option(command)
 
 
-def _download(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ask the vendor for the listed tickers that have no landed answer yet."""
-    if URL_VARIABLE not in os.environ:
-        raise SystemExit(f"Set {URL_VARIABLE} to the vendor's URL, with the fields {{symbol}}, {{start}} and {{end}}.")
-    access = download.VendorAccess(os.environ[URL_VARIABLE], options.pause_seconds, options.connections)
-    companies = load_company_list(spark, options.companies)
-    asked = download.download_prices(companies, access, options.landing_dir, _period(options), _aliases(spark, options))
-    print(f"Asked for {asked} symbols.")
+def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the feed, vendor answers, the history and price files into one price table, and report on it."""
+    data_dir = options.data_dir or example.write_inputs(spark, f"{options.output_dir}/example")
+    done = consolidation.consolidate(consolidation.PriceSources.open(spark, data_dir), options.output_dir)
+    done.results.show(truncate=100, vertical=True)
+
+
+def _example(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write small invented inputs to try the other commands on."""
+    example.write_inputs(spark, options.output_dir)
 
 
 def _add_history_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--prices", required=True, help="Parquet table of raw daily prices")
-    command.add_argument("--output-dir", required=True)
+    _add_output_option(command)
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,7 +148,7 @@ def _add_table_options(command: argparse.ArgumentParser, choices: Mapping[str, o
     command.epilog = "\n".join(f"{name}\n    {choices[name].__doc__.splitlines()[0]}" for name in sorted(choices))
     command.add_argument("name", choices=sorted(choices), metavar="NAME", help="one of the names below")
     command.add_argument("--data-dir", required=True, help="folder of Parquet tables")
-    command.add_argument("--output-dir", required=True)
+    _add_output_option(command)
 
 
 def _add_query_options(command: argparse.ArgumentParser) -> None:

@@ -9,6 +9,7 @@ from closebook.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(28, 4)"
 SMALLEST_AMOUNT = 0.0001
+MONEY_LIMIT = 1e24
 
 
 def is_usable(close: ColumnOrName) -> Column:
@@ -55,6 +56,18 @@ def share_price(close: ColumnOrName) -> Column:
     return money(F.when(close < SMALLEST_AMOUNT, SMALLEST_AMOUNT).otherwise(close))
 
 
+def within_money(close: ColumnOrName, day: ColumnOrName) -> Column:
+    """The close, or an error that names the row's ticker and the day if money cannot hold it."""
+    date = as_column(day).cast("string")
+    fault = F.format_string("The close %s of %s on %s is too large for money.", close, "requested_symbol", date)
+    return F.when(as_column(close) >= MONEY_LIMIT, F.raise_error(fault)).otherwise(as_column(close))
+
+
+def bar_price(close: ColumnOrName, day: ColumnOrName) -> Column:
+    """The ``share_price`` of a ticker's close on a day."""
+    return share_price(within_money(close, day))
+
+
 def times_affordable(cash: ColumnOrName, cost: ColumnOrName) -> Column:
     """How many whole times ``cash`` pays for ``cost``. Exact, which the floor of a rounded quotient is not."""
     return F.call_function("div", cash, cost)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from closebook.functions.arrays import computed_once
 from closebook.functions.columns import ColumnOrName
 
 
@@ -25,10 +26,15 @@ def details(**fields: ColumnOrName) -> Column:
     return F.format_string(" | ".join(f"{name}=%s" for name in fields), *fields.values())
 
 
+def listed(entries: Column) -> Column:
+    """An array of texts joined by semicolons, or ``none``."""
+    return F.when(F.size(entries) > 0, F.array_join(entries, ";")).otherwise("none")
+
+
 def share_list(lots: ColumnOrName) -> Column:
     """``TICKER:count;TICKER:count`` in ticker order, or ``none``.
 
     ``lots`` is an array of structs that start with ``requested_symbol`` and have ``shares``.
     """
     worded = F.transform(F.sort_array(lots), lambda lot: F.concat_ws(":", lot.requested_symbol, lot.shares))
-    return F.when(F.size(lots) > 0, F.array_join(worded, ";")).otherwise("none")
+    return computed_once(worded, listed)

@@ -14,7 +14,7 @@ from closebook.operators.bars import bars_with_symbol, daily_bars, rejected_pric
 from closebook.operators.revisions import revision_history
 from closebook.operators.updates import BAR_KEYS, UPDATE_ORDER, unusable_updates, usable_updates, with_published_on
 from closebook.sources.stored import OnceOnlyTable, VersionedTable
-from closebook.sources.tables import SCHEMAS, save_table
+from closebook.sources.tables import SCHEMAS, read_parquet, save_table
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +37,12 @@ def write_price_history(prices: DataFrame, output_dir: str) -> LoadedPrices:
     return LoadedPrices(*stored, counts.get["rejected"])
 
 
+def stored_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars in a job's output folder: those of its ``PriceTable`` if it has one, or else its ``prices``."""
+    table = PriceTable(spark, folder)
+    return table.bars() if table.closes.is_initialised() else read_parquet(spark, f"{folder}/prices", "daily_prices")
+
+
 def write_revision_history(updates: DataFrame, output_dir: str) -> DataFrame:
     """Write ``price_revisions``, every version of each close in the feed."""
     return save_table(revision_history(updates), f"{output_dir}/price_revisions")

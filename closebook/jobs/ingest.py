@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from closebook.defaults import REPORT_YEAR
 from closebook.distributed.actions import run_together
-from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
-from closebook.distributed.skew import HotKeys
+from closebook.distributed.checkpoints import checkpoint, checkpoint_counted, checkpoint_measured
+from closebook.distributed.skew import BROADCAST_LIMIT, HotKeys
+from closebook.functions.columns import named
 from closebook.functions.dates import Period
 from closebook.operators.companies import vendor_symbols
 from closebook.sources import csv_files, vendor
@@ -20,12 +21,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Ingest:
-    """The saved prices and the three reports on what is missing from them, all as read back."""
+    """The saved prices and the four reports on what is missing from them, all as read back."""
 
     prices: DataFrame
     failed_answers: DataFrame
     unusable_items: DataFrame
     unpriced_tickers: DataFrame
+    capped_answers: DataFrame
 
 
 def unpack_answers(responses: DataFrame, output_dir: str) -> DataFrame:
@@ -44,28 +46,59 @@ def ingest_prices(
 ) -> Ingest:
     """Write ``daily_prices`` as CSV: the latest close the vendor offered for each listed ticker and day."""
     spark = responses.sparkSession
-    parsed = vendor.without_readable_payloads(vendor.read_answers(responses))
-    (answers, failed_count), (tickers, ticker_count) = run_together(
+    answers, (tickers, ticker_count) = run_together(
         spark,
-        lambda: checkpoint_counted(parsed, F.isnull("items")),
+        lambda: parse_answers(responses),
         lambda: checkpoint_counted(vendor_symbols(companies, aliases).drop("renamed")),
     )
-    log.info("%d vendor answers failed or were unreadable", failed_count)
-
-    offers = vendor.offered_closes(answers).where(period.holds())
-    closes = vendor.latest_closes(offers)
-    prices = HotKeys.find(tickers, ["symbol"], row_count=ticker_count).join(tickers, closes, "requested_symbol")
-    unpriced = tickers.join(offers.select("symbol").distinct(), "symbol", "left_anti")
+    prices = listed_closes(vendor.offered_closes(answers).where(period.holds()), tickers, ticker_count)
+    priced = answers.where(vendor.offers_within(period)).select("symbol").distinct()
+    unpriced = tickers.join(priced, "symbol", "left_anti")
     _, *reports = run_together(
         spark,
         lambda: csv_files.write_csv(prices.select(*csv_files.PRICE_COLUMNS), f"{output_dir}/daily_prices"),
         lambda: save_table(vendor.failed_answers(answers), f"{output_dir}/failed_answers"),
         lambda: save_table(vendor.unusable_items(answers), f"{output_dir}/unusable_items"),
         lambda: save_table(unpriced, f"{output_dir}/unpriced_tickers"),
+        lambda: save_table(vendor.capped_answers(answers), f"{output_dir}/capped_answers"),
     )
     return Ingest(ingested_prices(spark, output_dir), *reports)
 
 
+def parse_answers(responses: DataFrame) -> DataFrame:
+    """Parse every payload once, for all that is made from it, and log the answers that fell short."""
+    answers, counts = checkpoint_measured(
+        vendor.without_readable_payloads(vendor.read_answers(responses)),
+        failed=F.count_if(F.isnull("items")),
+        capped=F.count_if(F.col("outcome") == "capped"),
+    )
+    log.info("%(failed)d vendor answers failed or were unreadable, and %(capped)d were cut at the limit", counts)
+    return answers
+
+
+def listed_closes(offers: DataFrame, tickers: DataFrame, ticker_count: int) -> DataFrame:
+    """The standing offer of each day for every listed ticker. A short list drops other symbols before the shuffle."""
+    if ticker_count <= BROADCAST_LIMIT:
+        offers = offers.join(F.broadcast(tickers), "symbol", "left_semi")
+    shared_symbols = HotKeys.find(tickers, ["symbol"], row_count=ticker_count)
+    return shared_symbols.join(tickers, vendor.latest_closes(offers), "requested_symbol")
+
+
+def pending_requests(
+    companies: DataFrame, responses: DataFrame, period: Period = REPORT_YEAR, aliases: DataFrame | None = None
+) -> DataFrame:
+    """The vendor symbols of listed tickers that have no readable, uncut answer for the whole period yet."""
+    covering = responses.where((F.col("range_start") <= period.start) & (F.col("range_end") >= period.end))
+    outcomes = vendor.outcomes_by_symbol(vendor.read_answers(covering))
+    return (
+        vendor_symbols(companies, aliases)
+        .groupBy("symbol")
+        .count()
+        .join(outcomes.where(vendor.has_outcome("ok", "empty")), "symbol", "left_anti")
+        .select("symbol", *named(range_start=F.lit(period.start), range_end=F.lit(period.end), listed_tickers="count"))
+    )
+
+
 def ingested_prices(spark: SparkSession, output_dir: str) -> DataFrame:
     """The prices that ``ingest_prices`` saved in this output folder."""
     return csv_files.read_written_csv(spark, f"{output_dir}/daily_prices", SCHEMAS["daily_prices"])

@@ -28,7 +28,7 @@ class ReportOptions(TypedDict, total=False):
 
     allocation: Decimal | int
     growth_year: int
-    list_extra_buys: bool
+    share_ends: DataFrame
 
 
 def write_report(
@@ -38,12 +38,12 @@ def write_report(
     leftover_strategy: str = CHEAPEST_FIRST,
     **options: Unpack[ReportOptions],
 ) -> Report:
-    """Write ``results``, one CSV file with the four answers in their fixed order."""
+    """Write ``results.csv``, with the four answers in their fixed order."""
     report = answers.all_answers(prices, companies, leftover_strategy=leftover_strategy, **options)
     log.info("%d price rows were rejected", report.rejected_count)
     place = F.array_position(F.lit(list(answers.METRICS)), F.col("metric"))
-    four_rows = report.results.repartition(1).sortWithinPartitions(place)
-    return Report(csv_files.write_results(four_rows, f"{output_dir}/results"), report.rejected_count)
+    written = csv_files.write_result_file(report.results, place, f"{output_dir}/results.csv")
+    return Report(written, report.rejected_count)
 
 
 def report_from_price_files(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, FIRST_HALF, GROWTH_MONTHS
 from closebook.distributed.checkpoints import checkpoint_counted, checkpoint_measured
+from closebook.distributed.skew import GROUP_LIMIT
 from closebook.functions.columns import named
 from closebook.functions.dates import Period
 from closebook.functions.text import details, plain_amount, plain_number
@@ -60,19 +61,11 @@ def max_weekly_drop(prices: DataFrame, companies: DataFrame, places: int = 1) ->
 
 
 def equal_weight_end_value(
-    prices: DataFrame,
-    allocation: Decimal | int = ALLOCATION,
-    leftover_strategy: str = CHEAPEST_FIRST,
-    list_extra_buys: bool = True,
+    prices: DataFrame, allocation: Decimal | int = ALLOCATION, leftover_strategy: str = CHEAPEST_FIRST
 ) -> DataFrame:
-    """The value, without cash, of the portfolio of all tickers at their last closes. Always one row.
-
-    The details name every ticker bought from leftovers, in one text. For a universe of many millions
-    pass ``list_extra_buys=False`` and read them as rows from ``universe_positions`` instead.
-    """
+    """The value, without cash, of the portfolio of all tickers at their last closes. Always one row."""
     terms = BuyingTerms(allocation, leftover_strategy)
-    ends, ticker_count = checkpoint_counted(span_ends(prices))
-    return _portfolio_value(ends, ticker_count, terms, list_extra_buys)
+    return _portfolio_value(*checkpoint_counted(span_ends(prices)), terms)
 
 
 def all_answers(
@@ -81,11 +74,12 @@ def all_answers(
     allocation: Decimal | int = ALLOCATION,
     leftover_strategy: str = CHEAPEST_FIRST,
     growth_year: int = FIRST_HALF.start.year,
-    list_extra_buys: bool = True,
+    share_ends: DataFrame | None = None,
 ) -> Report:
     """The four answers and the count of unusable rows, from a single scan of the prices.
 
     Growth is measured from January to June of ``growth_year``; the other answers take all dates.
+    If the prices are not those that shares were on sale for, ``share_ends`` gives the portfolio each ticker's.
     """
     terms = BuyingTerms(allocation, leftover_strategy)
     tickers, counts = checkpoint_measured(
@@ -97,7 +91,7 @@ def all_answers(
         tickers.select("requested_symbol", f"{figure}.*").dropna() for figure in ("gain", "growth", "worst_week")
     )
     leaders = _best_gains(gains, 1).union(_best_growth(growth, GROWTH_MONTHS, 1)).union(_worst_weeks(weeks, 1))
-    portfolio = _portfolio_value(gains, counts["tickers"], terms, list_extra_buys)
+    portfolio = _portfolio_value(gains if share_ends is None else share_ends, counts["tickers"], terms)
     return Report(_with_names(leaders, companies).unionByName(portfolio), counts["rejected"])
 
 
@@ -151,23 +145,23 @@ def _with_names(rows: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def _portfolio_value(ends: DataFrame, ticker_count: int, terms: BuyingTerms, list_extra_buys: bool) -> DataFrame:
-    figures = {
-        "total_invested": plain_amount(totals.total_invested()),
-        "cash_remaining": plain_amount(totals.cash_remaining()),
-        "total_shares": totals.total_shares(),
-        "extra_share_strategy": F.lit(terms.leftover_strategy),
-    }
-    if list_extra_buys:
-        figures["extra_share_buys"] = totals.extra_share_buys()
+def _portfolio_value(ends: DataFrame, ticker_count: int, terms: BuyingTerms) -> DataFrame:
+    wording = details(
+        total_invested=plain_amount("total_invested"),
+        cash_remaining=plain_amount("cash_remaining"),
+        total_shares="total_shares",
+        extra_share_strategy=F.lit(terms.leftover_strategy),
+        extra_share_buys="extra_share_buys",
+    )
     no_text = F.lit(None).cast("string")
     row = named(
         metric=F.lit(PORTFOLIO),
         symbol=no_text,
         company_name=no_text,
-        value=totals.end_value().cast("double"),
+        value=F.col("end_value").cast("double"),
         start_date=no_text,
         end_date=no_text,
-        details=details(**figures),
+        details=wording,
     )
-    return universe_holdings(ends, ticker_count, [terms]).agg(*row)
+    holdings = universe_holdings(ends, ticker_count, [terms], GROUP_LIMIT)
+    return totals.summarised(holdings, [], has_long_lists=ticker_count > GROUP_LIMIT).select(*row)

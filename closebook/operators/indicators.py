@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions import vectors
 from closebook.functions.columns import named, record
-from closebook.functions.prices import money, relative_change
+from closebook.functions.prices import money, relative_change, within_money
 from closebook.operators.bars import daily_bars, daily_moves, per_ticker, so_far
 from closebook.operators.histories import close_at, day_at, price_histories
 
@@ -88,7 +88,7 @@ def average_crossovers(prices: DataFrame, short: int = 50, long: int = 200) -> D
     def sum_of_last(bars: int) -> Column:
         return F.col("total") - F.lag("total", bars, 0).over(by_day)
 
-    total = money(F.sum(money("close_price")).over(so_far(by_day)))
+    total = money(F.sum(money(within_money("close_price", "trade_date"))).over(so_far(by_day)))
     return (
         daily_bars(prices)
         .withColumns({"total": total, "bar_no": F.row_number().over(by_day)})

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.defaults import DEAREST_FIRST
+from closebook.distributed.actions import run_together
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
-from closebook.distributed.skew import GROUP_LIMIT, HotKeys
+from closebook.distributed.skew import BROADCAST_LIMIT, GROUP_LIMIT, HotKeys
 from closebook.functions.columns import ColumnOrName, named
-from closebook.functions.prices import money, share_price
-from closebook.operators.histories import close_at, price_histories, with_period_bars
+from closebook.functions.prices import bar_price, money
+from closebook.operators.histories import close_at, day_at, price_histories, with_period_bars
 from closebook.operators.portfolio.allocation import buy_across_tasks, buy_in_one_task, check_strategy
 from closebook.sources.tables import read_tables
 
@@ -28,11 +29,15 @@ class PortfolioBook:
         self.prices = prices
         self.portfolios = portfolios
         self.group_limit = group_limit
-        self.members, member_bound = members.where("requested_symbol IS NOT NULL").distinct(), members.count()
-        if member_bound > group_limit:
-            self.members, member_bound = checkpoint_counted(self.members)
-        self.long_lists = HotKeys.find(self.members, ["portfolio_id"], group_limit, member_bound)
-        self.popular_tickers = HotKeys.find(self.members, ["requested_symbol"], group_limit, member_bound)
+        # Days come as numbers, which unlike very old dates reach Python unchanged.
+        span = portfolios.agg(F.unix_date(F.min("start_date")), F.unix_date(F.max("end_date")))
+        self.member_bound, self._span = run_together(prices.sparkSession, members.count, span.first)
+        self.members = members.where("requested_symbol IS NOT NULL").distinct()
+        self._held_tickers = members.select("requested_symbol") if self.member_bound <= BROADCAST_LIMIT else None
+        if self.member_bound > group_limit:
+            self.members, self.member_bound = checkpoint_counted(self.members)
+        self.long_lists = HotKeys.find(self.members, ["portfolio_id"], group_limit, self.member_bound)
+        self.popular_tickers = HotKeys.find(self.members, ["requested_symbol"], group_limit, self.member_bound)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "PortfolioBook":
@@ -41,7 +46,12 @@ class PortfolioBook:
 
     @cached_property
     def histories(self) -> DataFrame:
-        return price_histories(self.prices)
+        """The bars from the earliest period's start to the latest one's end; a small book skips other tickers too."""
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in self._span)
+        prices = self.prices.where(F.col("trade_date").between(first, last))
+        if self._held_tickers is not None:
+            prices = prices.join(F.broadcast(self._held_tickers), "requested_symbol", "left_semi")
+        return price_histories(prices)
 
     def terms(self, leftover_strategy: str | None = None) -> DataFrame:
         """Each portfolio's settings; ``leftover_strategy`` overrides the portfolios' own."""
@@ -64,12 +74,14 @@ class PortfolioBook:
         """Spark underestimates arrays, and without the hint would broadcast histories that are too large for it."""
         return self.popular_tickers.join(per_member, per_ticker.hint("merge"), "portfolio_id")
 
-    def priced_members(self, terms: DataFrame) -> DataFrame:
+    def priced_members(self, terms: DataFrame, histories: DataFrame | None = None) -> DataFrame:
         """The members with bars in their period, beside their history and ``first_bar, last_bar`` in it.
 
         A member meets one row of prices, not one per day, and finds its period there by binary search.
+        A caller that needs the histories again passes its saved copy of them.
         """
-        return with_period_bars(self.members_with(terms, self.histories)).where("first_bar <= last_bar")
+        members = self.members_with(terms, self.histories if histories is None else histories)
+        return with_period_bars(members).where("first_bar <= last_bar")
 
     def by_size(self, positions: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The positions of the portfolios that fit one task, and those of the others if there are any."""
@@ -94,5 +106,6 @@ class PortfolioBook:
 
 def as_positions(priced_members: DataFrame, *kept: ColumnOrName) -> DataFrame:
     """Trade each member's history for its ``start_close`` and ``end_close`` as money, and the ``kept`` columns."""
-    prices = named(start_close=share_price(close_at("first_bar")), end_close=share_price(close_at("last_bar")))
+    first, last = (bar_price(close_at(bar), day_at(bar)) for bar in ("first_bar", "last_bar"))
+    prices = named(start_close=first, end_close=last)
     return priced_members.select("portfolio_id", "requested_symbol", "allocation", "dearest_first", *prices, *kept)

@@ -45,7 +45,7 @@ def overlapping_portfolios(
     identical = lists.where("portfolio_id = original AND copies > 1").selectExpr(
         "original", "original AS partner", "length AS shared_tickers", "length AS all_tickers"
     )
-    return _portfolio_pairs(similar.unionByName(identical), lists)
+    return _portfolio_pairs(similar.unionByName(identical), lists, group_limit)
 
 
 def _at_least(share: Fraction, count: Column) -> Column:
@@ -99,14 +99,17 @@ def _candidates(ranked: DataFrame, min_overlap: Fraction) -> DataFrame:
     )
 
 
-def _portfolio_pairs(matches: DataFrame, lists: DataFrame) -> DataFrame:
+def _portfolio_pairs(matches: DataFrame, lists: DataFrame, group_limit: int) -> DataFrame:
     """Spell out matches between distinct lists for all portfolios that have them, part by part."""
     part = F.pmod(F.xxhash64("portfolio_id"), F.ceil(F.col("copies") / PART_SIZE))
     holders = lists.groupBy("original", part.alias("part")).agg(F.collect_list("portfolio_id").alias("holders"))
     partners = holders.selectExpr("original AS partner", "part AS partner_part", "holders AS partner_holders")
+    matches, match_count = checkpoint_counted(matches)
+    held = HotKeys.find(matches, ["original"], group_limit, match_count).join(matches, holders, "partner")
+    held, held_count = checkpoint_counted(held.withColumn("spread", F.xxhash64("original", "part")))
     return (
-        matches.join(holders, "original")
-        .join(partners, "partner")
+        HotKeys.find(held, ["partner"], group_limit, held_count)
+        .join(held, partners, "spread")
         .repartition("original", "part", "partner", "partner_part")
         .selectExpr("*", "explode(holders) AS one")
         .selectExpr("*", "explode(partner_holders) AS other")

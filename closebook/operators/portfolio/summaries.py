@@ -36,15 +36,8 @@ def leftover_purchases(book: PortfolioBook, leftover_strategy: str | None = None
 
 def portfolio_totals(book: PortfolioBook) -> DataFrame:
     """One row per portfolio: what it invested, kept and ended with, and what its leftovers bought."""
-    figures = [
-        totals.positions(),
-        totals.total_shares(),
-        totals.total_invested(),
-        totals.cash_remaining(),
-        totals.end_value(),
-        totals.extra_share_buys(),
-    ]
-    return for_every_portfolio(book, book.holdings().groupBy("portfolio_id").agg(*figures)).fillna(0).fillna("none")
+    summaries = totals.summarised(book.holdings(), ["portfolio_id"], has_long_lists=bool(book.long_lists))
+    return for_every_portfolio(book, summaries).fillna(0).fillna("none")
 
 
 def strategy_comparison(book: PortfolioBook) -> DataFrame:

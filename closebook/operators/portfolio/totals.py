@@ -1,11 +1,14 @@
 """Aggregates over holdings, each under its own name. Without any holding they are zero, or ``none``."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import record
+from closebook.distributed.ordering import in_blocks
+from closebook.functions.columns import named, record
 from closebook.functions.prices import money, money_sum
-from closebook.functions.text import share_list
+from closebook.functions.text import listed, share_list
 
 
 def positions() -> Column:
@@ -40,7 +43,29 @@ def end_wealth() -> Column:
     return money(end_value() + cash_remaining()).alias("end_wealth")
 
 
-def extra_share_buys() -> Column:
-    """``TICKER:count;TICKER:count`` for the shares bought from leftovers."""
+def summarised(holdings: DataFrame, keys: Sequence[str], has_long_lists: bool) -> DataFrame:
+    """One row of totals for each portfolio, with what its leftovers bought as ``extra_share_buys``.
+
+    Where a list was counted as too long for one task, every range of tickers is sorted and worded in
+    a task of its own, and only the finished texts of the ranges are put together.
+    """
+    figures = positions(), total_shares(), total_invested(), cash_remaining(), end_value(), _extra_share_buys()
+    if not has_long_lists:
+        return holdings.groupBy(*keys).agg(*figures)
+    ranges = in_blocks(holdings, keys, ["requested_symbol"]).groupBy(*keys, "block").agg(*figures, extra_shares())
+    texts = F.collect_list(F.when(F.col("extra_shares") > 0, F.struct("block", "extra_share_buys")))
+    combined = named(
+        positions=F.sum("positions"),
+        total_shares=F.sum("total_shares"),
+        total_invested=money_sum("total_invested"),
+        cash_remaining=cash_remaining(),
+        end_value=money_sum("end_value"),
+        extra_share_buys=listed(F.sort_array(texts).extra_share_buys),
+    )
+    return ranges.groupBy(*keys).agg(*combined)
+
+
+def _extra_share_buys() -> Column:
+    """``TICKER:count;TICKER:count`` for the shares bought from leftovers, in a group that fits one task."""
     buy = F.when(F.col("extra_shares") > 0, record(requested_symbol="requested_symbol", shares="extra_shares"))
     return share_list(F.collect_list(buy)).alias("extra_share_buys")

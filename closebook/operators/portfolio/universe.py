@@ -11,7 +11,7 @@ from closebook.defaults import ALLOCATION, CHEAPEST_FIRST, DEAREST_FIRST, LEFTOV
 from closebook.distributed.checkpoints import checkpoint_counted
 from closebook.distributed.skew import GROUP_LIMIT
 from closebook.functions.columns import named, record
-from closebook.functions.prices import money, share_price
+from closebook.functions.prices import bar_price, money
 from closebook.operators.growth import span_ends
 from closebook.operators.portfolio import totals
 from closebook.operators.portfolio.allocation import buy_across_tasks, buy_in_one_task, check_strategy
@@ -36,7 +36,7 @@ def universe_holdings(
     ends: DataFrame, ticker_count: int, scenarios: Sequence[BuyingTerms], group_limit: int = GROUP_LIMIT
 ) -> DataFrame:
     """The purchase of all ``ticker_count`` tickers of ``ends``, once for each of the scenarios."""
-    prices = named(start_close=share_price("start_close"), end_close=share_price("end_close"))
+    prices = named(start_close=bar_price("start_close", "start_date"), end_close=bar_price("end_close", "end_date"))
     positions = ends.select("requested_symbol", *prices, _row_for_each(scenarios)).withColumn(
         "dearest_first", F.col("leftover_strategy") == DEAREST_FIRST
     )

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.distributed.checkpoints import checkpoint
 from closebook.functions.arrays import successive
 from closebook.functions.columns import named
 from closebook.functions.prices import money, share_price
 from closebook.operators.bars import so_far
 from closebook.operators.calendar import TradingCalendar
-from closebook.operators.portfolio.book import PortfolioBook
+from closebook.operators.portfolio.book import PortfolioBook, as_positions
 
-# Holdings are expanded to days in bundles of this many, each bundle within one task.
+# A portfolio's holdings stay together in bundles of this many, so that a long list is spread over tasks.
 BUNDLE_SIZE = 256
 
+# A task values a block of bundles with about this many holdings at most.
+BLOCK_SIZE = 200_000
+
 
 def daily_values(book: PortfolioBook, trading_days: DataFrame) -> DataFrame:
     """``holdings_value`` at the latest closes of the period, without cash, and how far it is ``below_peak``."""
@@ -65,30 +69,29 @@ def _session_values(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame
 def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
     """``change`` in value per portfolio and session that has one; the first is the cost of all shares.
 
-    Working with changes needs no filling of days without a bar. A holding crosses the network with
-    its price steps as one array and is expanded only beside the other holdings of its bundle, so the
-    row per holding and day is summed away in the task that makes it.
+    Working with changes needs no filling of days without a bar. The prices are read once. A ticker's
+    steps cross the network once for each block that holds it, not once for each holding, and the row
+    per holding and day is summed away in the task that makes it.
     """
+    histories = checkpoint(book.histories.select("requested_symbol", "days", "closes"))
     period = named(first_session=calendar.next_session("start_date"), last_session=calendar.last_session("end_date"))
+    positions = as_positions(book.priced_members(book.funded_terms(), histories), "first_bar", "last_bar", *period)
+
+    block_count = max(histories.sparkSession.sparkContext.defaultParallelism, book.member_bound // BLOCK_SIZE + 1)
+    block = F.pmod(F.xxhash64("portfolio_id", F.floor(F.col("turn") / BUNDLE_SIZE)), block_count).cast("int")
+    holder = F.struct("portfolio_id", "shares", "start_close", "first_bar", "last_bar", "first_session", "last_session")
     return (
-        book.join_tickers(book.holdings("first_bar", "last_bar", *period), _price_steps(book.histories, calendar))
-        .selectExpr(
-            "portfolio_id",
-            "turn",
-            "last_session",
-            "shares",
-            "first_session",
-            "start_close",
-            "slice(sessions, first_bar + 1, last_bar - first_bar + 1) AS sessions",
-            "slice(steps, first_bar + 1, last_bar - first_bar + 1) AS steps",
-        )
-        .repartition("portfolio_id", F.floor(F.col("turn") / BUNDLE_SIZE))
-        .sortWithinPartitions("portfolio_id")
-        .selectExpr("*", "posexplode(sessions) AS (bar, session)")
-        .withColumn("changed_in", F.expr("IF(bar = 0, first_session, session)"))
+        book.buy(positions)
+        .groupBy("requested_symbol", block.alias("block"))
+        .agg(F.collect_list(holder).alias("holders"))
+        .join(_price_steps(histories, calendar).hint("merge"), "requested_symbol")
+        .repartitionById(block_count, "block")
+        .selectExpr("sessions", "steps", "inline_outer(holders)")
+        .withColumn("bar", F.explode(F.sequence("first_bar", "last_bar")))
+        .withColumn("changed_in", F.expr("IF(bar = first_bar, first_session, sessions[bar])"))
         .where("changed_in <= last_session")
         .groupBy("portfolio_id", "last_session", "changed_in")
-        .agg(F.expr("sum(shares * IF(bar = 0, start_close, steps[bar])) AS change"))
+        .agg(F.expr("sum(shares * IF(bar = first_bar, start_close, steps[bar])) AS change"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.columns import ColumnOrName, as_column, named
 from closebook.operators.bars import daily_bars, packed_weeks, per_ticker, unpack_weeks, with_previous_bar
+from closebook.operators.growth import span_ends
 from closebook.operators.weekly import compared_weeks
 
 # A close at or beyond these multiples of the one before is a jump.
@@ -60,6 +61,12 @@ def adjusted_prices(prices: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
+def held_share_ends(prices: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each ticker's ends for one share bought at its real first close: ``end_close`` values all it has split into."""
+    grown = F.col("end_close") * share_multiple("start_date", "end_date")
+    return with_splits(span_ends(prices), notices).withColumn("end_close", grown).drop("splits")
+
+
 def worst_adjusted_weeks(prices: DataFrame, notices: DataFrame, places: int = 20) -> DataFrame:
     """The lowest weekly returns once splits are taken out, beside the unadjusted ones."""
     ratio = F.expr("week_close / previous_week_close")

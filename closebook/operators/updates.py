@@ -1,6 +1,6 @@
 """The feed of new, corrected and withdrawn closes. Updates count in order of ``UPDATE_ORDER``, not of arrival."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ def standing_closes(updates: DataFrame) -> DataFrame:
 
 
 def bars_as_of(prices: DataFrame, updates: DataFrame, instant: datetime) -> DataFrame:
-    """The bars as they stood at an instant: the stored history with the updates published until then."""
-    standing = standing_closes(updates.where(F.col("published_at") <= instant))
-    untouched = unpack_weeks(packed_weeks(prices)).join(standing, BAR_KEYS, "left_anti")
+    """The bars known at an instant: those of the UTC days that had ended, with the updates published until then."""
+    has_ended = F.col("trade_date") < instant.astimezone(UTC).date()
+    standing = standing_closes(updates.where(has_ended & (F.col("published_at") <= instant)))
+    untouched = unpack_weeks(packed_weeks(prices.where(has_ended))).join(standing, BAR_KEYS, "left_anti")
     return untouched.unionByName(standing.where("close_price IS NOT NULL").drop(*UPDATE_ORDER))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.distributed.checkpoints import new_folder
-from closebook.jobs import download, history, ingest, loading
+from closebook.jobs import consolidation, history, ingest, loading
 from closebook.operators import companies
 from closebook.plans import shared_sql as sql
 from closebook.sources import vendor
@@ -123,7 +123,7 @@ FROM ({ALIAS_SYMBOLS_SQL}) JOIN vendor_closes USING (symbol) WHERE year(trade_da
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests still to be made before every listed company has an answer for the whole year."""
     listed, responses, aliases = read_tables(spark, data_dir, "companies", "vendor_responses", "symbol_aliases")
-    return download.pending_requests(listed, responses, aliases=aliases)
+    return ingest.pending_requests(listed, responses, aliases=aliases)
 
 
 PENDING_REQUESTS_SQL = f"""
@@ -150,6 +150,29 @@ UNION ALL
 SELECT *, NULL FROM bars ANTI JOIN standing USING (requested_symbol, trade_date)"""
 
 
+def consolidate_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price table from the feed, vendor answers, the history and price files, naming each close's source."""
+    sources = consolidation.PriceSources.open(spark, data_dir)
+    return consolidation.consolidate(sources, new_folder(spark, "consolidated")).prices
+
+
+CONSOLIDATE_PRICE_SOURCES_SQL = f"""
+WITH {sql.UPDATES}, {sql.VENDOR_ITEMS}, {sql.BARS},
+offers AS (
+    SELECT requested_symbol, trade_date, close_price, 1 AS rank, 'feed' AS source FROM standing
+    UNION ALL
+    SELECT requested_symbol, trade_date, close_price, 2, 'vendor'
+    FROM ({ALIAS_SYMBOLS_SQL}) JOIN vendor_closes USING (symbol)
+    UNION ALL
+    SELECT *, 3, 'history' FROM bars
+    UNION ALL
+    SELECT requested_symbol, trade_date, max(close_price), 4, 'files'
+    FROM ({LOAD_PRICES_SQL}) WHERE status = 'ok' GROUP BY ALL)
+SELECT requested_symbol, trade_date, arg_min(offers.close_price, rank) AS close_price, arg_min(source, rank) AS source,
+       count(*)::INTEGER AS source_count, count(DISTINCT offers.close_price) > 1 AS disputed
+FROM offers WHERE requested_symbol != '' GROUP BY ALL HAVING count(offers.close_price) = count(*)"""
+
+
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each close in the feed with its time of validity, written and read back."""
     return history.write_revision_history(read_table(spark, data_dir, "price_updates"), new_folder(spark, "history"))

@@ -8,7 +8,7 @@ from closebook.jobs import reports
 from closebook.operators import answers
 from closebook.operators.portfolio.book import PortfolioBook
 from closebook.operators.scorecards import scorecards
-from closebook.operators.splits import adjusted_prices
+from closebook.operators.splits import adjusted_prices, held_share_ends
 from closebook.operators.updates import bars_as_of
 from closebook.plans import shared_sql as sql
 from closebook.plans.ingest import INGEST_VENDOR_PRICES_SQL, UPSERT_PRICE_TABLE_SQL
@@ -52,10 +52,10 @@ _PORTFOLIO_VALUE = f"""SELECT 'equal_weight_portfolio_end_value' AS metric, NULL
 FROM (SELECT {sql.HOLDING_TOTALS}, {sql.EXTRA_SHARE_BUYS} FROM holdings)"""
 
 
-def four_answers_sql(bars: str) -> str:
-    """The whole report over the common table expression ``bars``."""
+def four_answers_sql(bars: str, positions: str = sql.UNIVERSE_POSITIONS) -> str:
+    """The whole report over the common table expressions ``bars`` and ``positions``."""
     return f"""
-WITH RECURSIVE {bars}, {sql.NAMES}, {sql.GAINS}, {sql.GROWTH}, {sql.WEEKS}, {sql.UNIVERSE_POSITIONS}, {sql.HOLDINGS}
+WITH RECURSIVE {bars}, {sql.NAMES}, {sql.GAINS}, {sql.GROWTH}, {sql.WEEKS}, {positions}, {sql.HOLDINGS}
 ({_BEST_GAIN}) UNION ALL ({_PORTFOLIO_VALUE}) UNION ALL ({_BEST_GROWTH}) UNION ALL ({_WORST_WEEK})"""
 
 
@@ -113,19 +113,38 @@ REPORT_FROM_VENDOR_RESPONSES_SQL = four_answers_sql(f"bars AS ({INGEST_VENDOR_PR
 
 
 def split_adjusted_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four answers over closes restated in the latest share units, so that no split passes for the worst week."""
+    """All four answers with the notified splits taken out. A split without a notice still looks like a crash.
+
+    Gain, growth and weekly drop compare closes restated in the latest share units. The portfolio buys whole
+    shares at the real first closes, and holds what later splits turn them into. ``unexplained_price_jumps``
+    lists the moves that may be splits without a notice.
+    """
     prices, notices, companies = read_tables(spark, data_dir, "daily_prices", "stock_splits", "companies")
     adjusted = adjusted_prices(prices, notices).drop("close_price").withColumnRenamed("adjusted_close", "close_price")
-    return reports.write_report(adjusted, companies, new_folder(spark, "report")).results
-
+    share_ends = held_share_ends(prices, notices)
+    return reports.write_report(adjusted, companies, new_folder(spark, "report"), share_ends=share_ends).results
+
+
+_HELD_SHARE_POSITIONS = f"""positions AS (
+    WITH {sql.BARS}, {sql.SPLITS},
+    ends AS (SELECT requested_symbol, {sql.FIRST_AND_LAST} FROM bars GROUP BY ALL),
+    gains AS (
+        SELECT ends.requested_symbol, start_close,
+               max(end_close) * coalesce(product(shares_after / shares_before ORDER BY split_date), 1) AS end_close
+        FROM ends LEFT JOIN splits
+        ON ends.requested_symbol = splits.requested_symbol AND split_date > start_date AND split_date <= end_date
+        GROUP BY ALL),
+    {sql.UNIVERSE_POSITIONS.replace("positions", "held", 1)}
+    SELECT * FROM held)"""
 
 SPLIT_ADJUSTED_RESULTS_SQL = four_answers_sql(
-    f"bars AS (SELECT requested_symbol, trade_date, adjusted_close AS close_price FROM ({SPLIT_ADJUSTED_PRICES_SQL}))"
+    f"bars AS (SELECT requested_symbol, trade_date, adjusted_close AS close_price FROM ({SPLIT_ADJUSTED_PRICES_SQL}))",
+    _HELD_SHARE_POSITIONS,
 )
 
 
 def results_as_of_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four answers as they could be known when the year ended: later corrections in the feed play no part."""
+    """All four answers as they could be known when the year ended: later bars and corrections play no part."""
     prices, updates, companies = read_tables(spark, data_dir, "daily_prices", "price_updates", "companies")
     bars = bars_as_of(prices, updates, REPORT_CUTOFF)
     return reports.write_report(bars, companies, new_folder(spark, "report")).results
@@ -133,7 +152,9 @@ def results_as_of_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESULTS_AS_OF_YEAR_END_SQL = four_answers_sql(f"""known AS (
     SELECT * FROM price_updates WHERE published_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'),
-bars AS (WITH price_updates AS (SELECT * FROM known) SELECT * FROM ({UPSERT_PRICE_TABLE_SQL}))""")
+bars AS (
+    WITH price_updates AS (SELECT * FROM known)
+    SELECT * FROM ({UPSERT_PRICE_TABLE_SQL}) WHERE trade_date <= DATE '2025-12-31')""")
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import Period
 from closebook.operators import answers, weekly
+from closebook.sources.tables import read_table
 from tests.building import day, price_rows
+from tests.comparing import plan_of
 
 DAYS = ["2025-01-02", "2025-01-31", "2025-02-28", "2025-06-30", "2025-07-04", "2025-07-11", "2025-12-31"]
 CLOSES = {"AAA": [10, 12, 15, 18, 16, 12, 25], "BBB": [100, 98, 96, 95, 90, 70, 90]}
@@ -79,8 +81,15 @@ def test_the_strategies_spend_the_same_leftovers_differently(frame, strategy, va
     assert (row.value, row.details) == (value, f"{totals} | extra_share_strategy={strategy} | extra_share_buys={buys}")
 
 
-def test_the_list_of_extra_buys_can_be_left_out(prices):
-    assert "extra_share_buys" not in only_row(answers.equal_weight_end_value(prices, list_extra_buys=False)).details
+def test_extra_buys_worded_range_by_range_give_the_same_text(spark, frame, sample_dir, monkeypatch):
+    prices = read_table(spark, sample_dir, "daily_prices")
+    in_one_task = only_row(answers.equal_weight_end_value(prices))
+    monkeypatch.setattr(answers, "GROUP_LIMIT", 0)
+    in_ranges = answers.equal_weight_end_value(prices)
+    assert only_row(in_ranges) == in_one_task and in_one_task.details.count(";") > 100
+    assert "rangepartitioning(requested_symbol" in plan_of(in_ranges)
+    nothing_left = frame("daily_prices", price_rows("A", {DAYS[0]: 10}))
+    assert only_row(answers.equal_weight_end_value(nothing_left)).details.endswith("extra_share_buys=none")
 
 
 def test_other_periods_and_more_places(prices, companies):

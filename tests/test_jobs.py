@@ -6,16 +6,16 @@ The broken lines and payloads here are made up for the tests.
 import csv
 import json
 import os
-from pathlib import Path
 
 import pytest
 
 from closebook import cli
-from closebook.jobs import download, history, ingest, loading, reports
+from closebook.jobs import consolidation, history, ingest, loading, reports
 from closebook.operators.answers import METRICS
 from closebook.operators.companies import listed_tickers
 from closebook.plans import shared_sql as sql
 from closebook.plans.ingest import UPSERT_PRICE_TABLE_SQL, WRITE_PRICES_SQL
+from closebook.plans.reports import four_answers_sql
 from closebook.sources import csv_files
 from closebook.sources.tables import read_table, read_tables
 from tests.building import day, instant
@@ -42,8 +42,7 @@ def inputs(tmp_path):
 
 
 def written_rows(folder):
-    (file,) = Path(folder).glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as text:
+    with (folder / "results.csv").open(newline="", encoding="utf-8") as text:
         return list(csv.reader(text))
 
 
@@ -54,7 +53,7 @@ def payload(closes):
 def test_the_offline_report_writes_one_ordered_file_and_replaces_it(spark, inputs, tmp_path):
     for strategy in ("maximize_utilization", "expensive_first"):
         report = reports.report_from_price_files(spark, *inputs, str(tmp_path), strategy)
-    header, gain, portfolio, growth, drop = written_rows(tmp_path / "results")
+    header, gain, portfolio, growth, drop = written_rows(tmp_path)
     assert header == ["metric", "symbol", "company_name", "value", "start_date", "end_date", "details"]
     assert (gain[0], portfolio[0], growth[0], drop[0]) == METRICS
     assert gain[1:4] == ["007", 'Agents, "Secret"', "0.5"] and drop[1:4] == ["FB", "Faces’ Inc.", "-0.3"]
@@ -118,7 +117,7 @@ def test_the_download_report_accounts_for_what_is_missing_and_can_restart(frame,
     assert {row.requested_symbol for row in saved.unpriced_tickers.collect()} == {"CUT", "NONE"}
 
     reports.report_from_saved_prices(companies, str(tmp_path))
-    assert written_rows(tmp_path / "results")[1][:4] == ["max_relative_gain", "FB", "Faces", "0.2"]
+    assert written_rows(tmp_path)[1][:4] == ["max_relative_gain", "FB", "Faces", "0.2"]
 
     ingest.unpack_answers(responses, str(tmp_path))
     without_bars = companies.sparkSession.read.parquet(str(tmp_path / "symbols_without_bars"))
@@ -156,29 +155,49 @@ def test_merges_may_be_interrupted_repeated_and_out_of_order(spark, awkward_dir,
     assert len({row.update_id for row in set_aside}) == len(set_aside)
 
 
-def test_refused_requests_are_tried_again_after_longer_pauses(monkeypatch):
-    pauses, urls, answers = [], [], iter([(429, ""), (429, ""), (200, "{}"), (500, "")])
-    monkeypatch.setattr(download.time, "sleep", pauses.append)
-    access = download.VendorAccess("{symbol}/{start}/{end}", 2, get=lambda url, _: urls.append(url) or next(answers))
-    assert [row.http_status for row in access.attempts("A/B", download.REPORT_YEAR)] == [429, 429, 200]
-    assert [row.http_status for row in access.attempts("C", download.REPORT_YEAR)] == [500]
-    assert pauses == [2, 4, 2, 2] and urls[0] == "A%2FB/2025-01-01/2025-12-31"
+def test_answers_cut_at_the_limit_are_reported(spark, awkward_dir, tmp_path):
+    companies, responses = read_tables(spark, awkward_dir, "companies", "vendor_responses")
+    capped = ingest.ingest_prices(companies, responses, str(tmp_path)).capped_answers
+    assert set(capped.select("first_date", "last_date").collect()) == {(day("1969-12-31"), day("1983-09-08"))}
 
 
-def test_the_command_line_downloads_what_is_missing_and_reports(spark, inputs, tmp_path, monkeypatch, capsys):
-    monkeypatch.setenv(cli.URL_VARIABLE, f"{tmp_path.as_uri()}/{{symbol}}-{{end}}.json")
-    shared = ["--companies", inputs[0], "--landing-dir", str(tmp_path / "landing"), "--end-date", "2025-01-31"]
-    for symbol, closes in [("META", {"2025-01-02": 10, "2025-01-09": 30, "2025-02-03": 1}), ("007", {"2025-01-02": 5})]:
-        (tmp_path / f"{symbol}-2025-01-31.json").write_text(payload(closes))
-        cli.main(["download", *shared, "--pause-seconds", "0", "--connections", "2"], spark)
-    cli.main(["download", *shared], spark)
-    assert capsys.readouterr().out.splitlines() == [f"Asked for {count} symbols." for count in (2, 1, 0)]
-
-    cli.main(["report", *shared, "--output-dir", str(tmp_path), "--allocation", "100"], spark)
-    _, gain, portfolio, *_ = written_rows(tmp_path / "results")
+def test_the_command_line_reports_from_landed_answers_within_the_dates_asked(spark, frame, inputs, tmp_path):
+    closes = {"META": {"2025-01-02": 10, "2025-01-09": 30, "2025-02-03": 1}, "007": {"2025-01-02": 5}}
+    asked = day("2025-01-01"), day("2025-01-31"), 1, 200, instant("2026-01-05")
+    answers = [(number, number, symbol, *asked, payload(closes[symbol])) for number, symbol in enumerate(closes)]
+    frame("vendor_responses", answers).write.parquet(str(tmp_path / "landing"))
+    source = ["--companies", inputs[0], "--landing-dir", str(tmp_path / "landing"), "--end-date", "2025-01-31"]
+    cli.main(["report", *source, "--output-dir", str(tmp_path), "--allocation", "100"], spark)
+    _, gain, portfolio, *_ = written_rows(tmp_path)
     assert (gain[1], gain[3], portfolio[3]) == ("FB", "2.0", "400.0")
 
 
+def test_consolidation_counts_and_keeps_what_every_source_offers_in_vain(spark, awkward_dir, tmp_path):
+    done = consolidation.consolidate(consolidation.PriceSources.open(spark, awkward_dir), str(tmp_path))
+    folders = {name: name for name in done.set_aside} | {"quarantined_lines": "loaded_prices/outcome=quarantined"}
+    stored = {name: spark.read.parquet(str(tmp_path / folder)).count() for name, folder in folders.items()}
+    assert done.set_aside == stored and len(stored) == 6 and all(stored.values())
+
+
+def test_without_inputs_consolidation_runs_on_the_example_and_can_be_reported_again(spark, tmp_path):
+    cli.main(["consolidate", "--output-dir", str(tmp_path)], spark)
+    prices = spark.read.parquet(str(tmp_path / "prices")).where("requested_symbol != 'CLDB'")
+    assert [row[2:] for row in sorted(prices.collect())] == [
+        (40, "history", 2, False),
+        (52.5, "history", 2, True),
+        (42, "feed", 2, True),
+        (310, "files", 1, False),
+        (295.5, "files", 1, False),
+        (330, "vendor", 1, False),
+    ]
+    _, gain, _, _, drop = first_report = written_rows(tmp_path)
+    assert (gain[1:4], drop[1:4]) == (["CLDB", "Cloudberry Foods", "0.6"], ["ACRN", "Acorn Robotics", "-0.2"])
+
+    folders = ["--stored", str(tmp_path), "--output-dir", str(tmp_path / "again")]
+    cli.main(["report", "--companies", str(tmp_path / "example" / "company_list"), *folders], spark)
+    assert written_rows(tmp_path / "again") == first_report
+
+
 def test_the_command_line_reports_from_saved_answers_and_the_newest_file_wins(spark, inputs, tmp_path):
     saved = {
         "symbol=007/first.json": payload({"2025-01-02": 5, "2025-01-09": 50}),
@@ -192,17 +211,26 @@ def test_the_command_line_reports_from_saved_answers_and_the_newest_file_wins(sp
         os.utime(file, (written_at, written_at))
     folders = ["--payload-dir", str(tmp_path / "answers"), "--output-dir", str(tmp_path)]
     cli.main(["report", "--companies", inputs[0], *folders], spark)
-    assert written_rows(tmp_path / "results")[1][1:4] == ["007", 'Agents, "Secret"', "1.0"]
+    assert written_rows(tmp_path)[1][1:4] == ["007", 'Agents, "Secret"', "1.0"]
     assert [row.symbol for row in spark.read.parquet(str(tmp_path / "failed_answers")).collect()] == ["META"]
 
 
-def test_the_command_line_stores_a_history_and_merges_updates(spark, awkward_dir, tmp_path):
+def test_the_command_line_stores_a_history_merges_updates_and_reports_on_either(spark, awkward_dir, tmp_path):
+    def assert_report_is_on(bars):
+        source = ["--companies", str(tmp_path / "list"), "--stored", str(tmp_path)]
+        cli.main(["report", *source, "--output-dir", str(tmp_path)], spark)
+        results = csv_files.read_written_csv(spark, str(tmp_path / "results.csv"), csv_files.RESULT_SCHEMA)
+        assert_matches_sql(results, four_answers_sql(f"bars AS ({bars})"), awkward_dir)
+
+    csv_files.write_csv(read_table(spark, awkward_dir, "companies"), str(tmp_path / "list"))
     folders = ["--prices", f"{awkward_dir}/daily_prices.parquet", "--output-dir", str(tmp_path)]
     cli.main(["store", *folders], spark)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "prices")), WRITE_PRICES_SQL, awkward_dir)
+    assert_report_is_on(WRITE_PRICES_SQL)
 
     cli.main(["merge", *folders, "--updates", f"{awkward_dir}/price_updates.parquet"], spark)
     assert_matches_sql(history.PriceTable(spark, str(tmp_path)).bars(), UPSERT_PRICE_TABLE_SQL, awkward_dir)
+    assert_report_is_on(f"FROM ({UPSERT_PRICE_TABLE_SQL})")
 
 
 @pytest.mark.parametrize("command, purpose", [("query", "five worst tickers"), ("stream", "Keeps an alert")])

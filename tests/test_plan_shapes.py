@@ -5,8 +5,10 @@ import re
 import pytest
 
 from closebook.operators.bars import bars_with_symbol
+from closebook.operators.portfolio.book import PortfolioBook
+from closebook.operators.portfolio.valuation import daily_values
 from closebook.plans.catalog import named_queries
-from closebook.sources.tables import read_table
+from closebook.sources.tables import read_table, read_tables
 from tests.comparing import plan_of
 
 QUERIES = named_queries()
@@ -68,3 +70,13 @@ def test_leaders_are_cut_before_the_shuffle(spark, sample_dir, name):
 @pytest.mark.parametrize("name", ["ticker_scorecard", "portfolio_summary", "quarterly_rebalance"])
 def test_several_figures_come_from_one_scan_of_the_prices(spark, sample_dir, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("daily_prices.parquet") == 1
+
+
+def test_daily_values_read_only_the_dates_and_tickers_of_the_book_and_those_once(spark, sample_dir):
+    names = "daily_prices", "portfolios", "portfolio_members", "trading_days"
+    prices, portfolios, members, trading_days = read_tables(spark, sample_dir, *names)
+    book = PortfolioBook(prices, portfolios.where("start_date = '2025-01-01' AND end_date = '2025-12-31'"), members)
+    saved = plan_of(book.histories)
+    assert saved.count("daily_prices.parquet") == 1 and "LeftSemi" in saved
+    assert "GreaterThanOrEqual(trade_date,2025-01-01), LessThanOrEqual(trade_date,2025-12-31)" in saved
+    assert "daily_prices.parquet" not in plan_of(daily_values(book, trading_days))
