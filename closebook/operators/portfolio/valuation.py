@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.distributed.checkpoints import checkpoint
 from closebook.functions.arrays import successive
 from closebook.functions.columns import named
 from closebook.functions.prices import money, share_price
 from closebook.operators.bars import so_far
 from closebook.operators.calendar import TradingCalendar
-from closebook.operators.portfolio.book import PortfolioBook, as_positions
+from closebook.operators.portfolio.book import PortfolioBook
 
 # A portfolio's holdings stay together in bundles of this many, so that a long list is spread over tasks.
 BUNDLE_SIZE = 256
@@ -69,29 +68,28 @@ def _session_values(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame
 def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
     """``change`` in value per portfolio and session that has one; the first is the cost of all shares.
 
-    Working with changes needs no filling of days without a bar. The prices are read once. A ticker's
-    steps cross the network once for each block that holds it, not once for each holding, and the row
-    per holding and day is summed away in the task that makes it.
+    Working with changes needs no filling of days without a bar. A ticker's steps cross the network once
+    for each block that holds it, not once for each holding, and only for the days that block needs. The
+    row per holding and day is summed away in the task that makes it.
     """
-    histories = checkpoint(book.histories.select("requested_symbol", "days", "closes"))
     period = named(first_session=calendar.next_session("start_date"), last_session=calendar.last_session("end_date"))
-    positions = as_positions(book.priced_members(book.funded_terms(), histories), "first_bar", "last_bar", *period)
-
-    block_count = max(histories.sparkSession.sparkContext.defaultParallelism, book.member_bound // BLOCK_SIZE + 1)
+    block_count = max(book.prices.sparkSession.sparkContext.defaultParallelism, book.member_bound // BLOCK_SIZE + 1)
     block = F.pmod(F.xxhash64("portfolio_id", F.floor(F.col("turn") / BUNDLE_SIZE)), block_count).cast("int")
     holder = F.struct("portfolio_id", "shares", "start_close", "first_bar", "last_bar", "first_session", "last_session")
+    needed = {path: F.expr(f"slice({path}, earliest + 1, latest - earliest + 1)") for path in ("sessions", "steps")}
     return (
-        book.buy(positions)
+        book.holdings("first_bar", "last_bar", *period)
         .groupBy("requested_symbol", block.alias("block"))
-        .agg(F.collect_list(holder).alias("holders"))
-        .join(_price_steps(histories, calendar).hint("merge"), "requested_symbol")
+        .agg(*named(holders=F.collect_list(holder), earliest=F.min("first_bar"), latest=F.max("last_bar")))
+        .join(_price_steps(book.histories, calendar).hint("merge"), "requested_symbol")
+        .withColumns(needed)
         .repartitionById(block_count, "block")
-        .selectExpr("sessions", "steps", "inline_outer(holders)")
+        .selectExpr("earliest", *needed, "inline_outer(holders)")
         .withColumn("bar", F.explode(F.sequence("first_bar", "last_bar")))
-        .withColumn("changed_in", F.expr("IF(bar = first_bar, first_session, sessions[bar])"))
+        .withColumn("changed_in", F.expr("IF(bar = first_bar, first_session, sessions[bar - earliest])"))
         .where("changed_in <= last_session")
         .groupBy("portfolio_id", "last_session", "changed_in")
-        .agg(F.expr("sum(shares * IF(bar = first_bar, start_close, steps[bar])) AS change"))
+        .agg(F.expr("sum(shares * IF(bar = first_bar, start_close, steps[bar - earliest])) AS change"))
     )
 
 

@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from closebook.sources.tables import SCHEMAS
 
@@ -59,3 +61,14 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)

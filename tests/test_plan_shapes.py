@@ -76,7 +76,11 @@ def test_daily_values_read_only_the_dates_and_tickers_of_the_book_and_those_once
     names = "daily_prices", "portfolios", "portfolio_members", "trading_days"
     prices, portfolios, members, trading_days = read_tables(spark, sample_dir, *names)
     book = PortfolioBook(prices, portfolios.where("start_date = '2025-01-01' AND end_date = '2025-12-31'"), members)
-    saved = plan_of(book.histories)
-    assert saved.count("daily_prices.parquet") == 1 and "LeftSemi" in saved
-    assert "GreaterThanOrEqual(trade_date,2025-01-01), LessThanOrEqual(trade_date,2025-12-31)" in saved
-    assert "daily_prices.parquet" not in plan_of(daily_values(book, trading_days))
+    values = daily_values(book, trading_days)
+    assert "GreaterThanOrEqual(trade_date,2025-01-01), LessThanOrEqual(trade_date,2025-12-31)" in plan_of(values)
+    assert "LeftSemi" in plan_of(values) and values.collect()
+
+    # The purchase and the valuation both ask for the histories; the plan that ran shares their scan.
+    ran, _, operator_notes = plan_of(values).partition("== Initial Plan ==")
+    price_scans = re.findall(r"\((\d+)\) Scan parquet \n.*close_price", operator_notes)
+    assert sum(f"({number})" in ran for number in price_scans) == 1 and "ReusedExchange" in ran

@@ -1,7 +1,6 @@
 """What a lost executor takes with it: running tasks, and whatever it kept in memory or on its own disk."""
 
 import pytest
-from pyspark import TaskContext
 
 from closebook.jobs import loading, reports
 from closebook.operators.bars import rejected_prices
@@ -10,20 +9,10 @@ from closebook.plans.ingest import LOAD_PRICES_SQL
 from closebook.plans.reports import COMBINED_RESULTS_SQL
 from closebook.sources.csv_files import PRICE_COLUMNS
 from closebook.sources.tables import read_table, read_tables
+from tests.building import failing_once
 from tests.comparing import assert_matches_sql
 
 
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt fails after it has passed them on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_repeated_tasks_change_neither_the_report_nor_its_count(spark, awkward_dir, tmp_path):
     prices, companies = read_tables(spark, awkward_dir, "daily_prices", "companies")
     report = reports.write_report(failing_once(prices), companies, str(tmp_path))
