@@ -60,12 +60,12 @@ class Winnowing:
             .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - run_words, F.lit(0)))))
         )
 
-        left_behind, *window = (F.get(grams, start + step) for step in range(-1, self.reach + 1))
-        smallest = F.least(*window)
-        leftmost = F.coalesce(*(F.when(gram == smallest, step) for step, gram in enumerate(window)))
+        # Windows are slices, not a lookup per k-gram: that keeps the generated loop small enough to be compiled.
+        window, previous = (F.slice(grams, first, self.reach + 1) for first in (start + 1, F.greatest(start, F.lit(1))))
+        smallest, before = F.array_min(window), F.array_min(previous)
+        leftmost = F.array_position(window, smallest).cast("int") - 1
         # The choice changes only when the last one slides out of the window or a smaller hash slides in.
-        before = F.least(left_behind, *window[:-1])
-        is_new = (left_behind == before) | (window[-1] < before)
+        is_new = (F.get(grams, start - 1) == before) | (F.get(grams, start + self.reach) < before)
         is_short = run_words < self.match_words
         chosen = runs.where((start == 0) | is_short | is_new).withColumns(
             {
