@@ -8,6 +8,10 @@ Crowds never meet in one task. Equal fingerprints become one row first. Those th
 value, a cell, are packed into blocks of bounded size, and it is the blocks that are indexed and
 paired. Each pair of blocks is verified by itself and yields a spanning forest, not all its links.
 
+Among billions of fingerprints every cell is full of strangers. The bits outside a segment are then cut
+into ``distance + 1`` pieces, one of which a link must agree on, and each piece narrows the cells in a
+table of its own. That changes the cost of the search, never its result.
+
 After Zhang, Qin, Wang, Sun and Lu, "HmSearch: An Efficient Hamming Distance Query Processing Algorithm" (2013).
 """
 
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.graphs import connected_groups
 from closebook.distributed.skew import HotKeys, broadcast_if_few
+from closebook.functions.arrays import constant_array
 from closebook.functions.columns import named, record
 from closebook.llm.corpus import only_documents, text_hash, unused_name, without_documents
 from closebook.llm.expressions import fold_ascii, matches, once, or_empty
@@ -33,6 +38,12 @@ BITS = 64
 # About the most fingerprints in a block; two blocks are compared as one matrix.
 BLOCK_SIZE = 1_024
 
+# Cells are narrowed once chance alone puts this many fingerprints into each.
+CROWDED_CELL = 256
+
+# The bits of a table's segment, and the further bits on which the fingerprints of one of its cells agree.
+_Table = tuple[np.ndarray, np.ndarray]
+
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id, text_hash, fingerprint, n_rows`` for every document; ``n_rows`` counts its repeated rows.
@@ -63,12 +74,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return counted.select("doc_id", "text_hash", reduce(operator.add, majorities).alias("fingerprint"), "n_rows")
 
 
-def spanning_links(distinct: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``low, high`` edges that connect exactly the ``fingerprint`` values that chains of links connect."""
-    if not 0 <= max_distance < BITS:
-        raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
-    blocks = checkpoint(_blocks(distinct, max_distance // 2 + 1, block_size))
-    pairs, pair_count = checkpoint_counted(_neighbouring_blocks(blocks, max_distance))
+def spanning_links(distinct: DataFrame, count: int, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``low, high`` edges that connect just what links connect among ``count`` distinct ``fingerprint`` values."""
+    if not 0 <= max_distance < BITS // 2:
+        raise ValueError(f"The distance must be from 0 to {BITS // 2 - 1} bits.")
+    tables = list(_tables(count, max_distance))
+    blocks = checkpoint(_blocks(distinct, tables, block_size))
+    pairs, pair_count = checkpoint_counted(_neighbouring_blocks(blocks, tables, max_distance))
 
     def with_members(rows: DataFrame, side: str) -> DataFrame:
         members = blocks.select(*named(**{side: "block", f"{side}_members": "members"}))
@@ -98,9 +110,9 @@ def near_duplicate_groups(
     """
     prints, count = checkpoint_counted(fingerprints(docs, shingle_words))
     rank = record(no_id=F.isnull("doc_id"), doc_id="doc_id", text_hash="text_hash")
-    classes = checkpoint(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+    classes, class_count = checkpoint_counted(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
-    roots = connected_groups(spanning_links(classes.select("fingerprint"), max_distance, block_size))
+    roots = connected_groups(spanning_links(classes.select("fingerprint"), class_count, max_distance, block_size))
     rooted = checkpoint(
         classes.join(roots.withColumnRenamed("name", "fingerprint"), "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
@@ -128,43 +140,46 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return single.union(numbered.where(F.col(copy) == 1).drop(copy))
 
 
-def _blocks(distinct: DataFrame, segment_count: int, block_size: int) -> DataFrame:
-    """``block, members`` with the bits that ``all_have`` and that ``any_has``.
+def _tables(count: int, max_distance: int) -> Iterator[_Table]:
+    for segment in np.array_split(np.arange(BITS), max_distance // 2 + 1):
+        others = np.setdiff1d(np.arange(BITS), segment)
+        is_crowded = count > CROWDED_CELL << len(segment)
+        for piece in np.array_split(others, max_distance + 1) if is_crowded else [others[:0]]:
+            yield segment, piece
 
-    A block is named by its segment's ``low`` and ``high`` bit, the segment's ``value``, and a ``part``.
-    """
-    cuts = [BITS * segment // segment_count for segment in range(segment_count + 1)]
 
-    def cell(low: int, end: int) -> Column:
-        mask = F.shiftleft(F.shiftrightunsigned(F.lit(-1).cast("bigint"), BITS - (end - low)), low)
-        return record(low=F.lit(low), high=F.lit(end - 1), value=F.col("fingerprint").bitwiseAND(mask))
+def _blocks(distinct: DataFrame, tables: list[_Table], block_size: int) -> DataFrame:
+    """The ``members`` of each block, and the ``value`` that they share.
 
-    cells = distinct.select("fingerprint", F.inline(F.array(*(cell(*bounds) for bounds in pairwise(cuts)))))
-    dealt = HotKeys.find(cells, ["low", "value"], block_size).dealt(cells, ["fingerprint"], "part")
+    A ``block`` is named by its table, its part of the cell, and the bits that all members have and that any has.
+    """
     bits = F.col("fingerprint")
-    contents = named(members=F.collect_list(bits), all_have=F.bit_and(bits), any_has=F.bit_or(bits))
-    packed = dealt.groupBy("low", "high", "value", "part").agg(*contents)
-    return packed.select(F.struct("low", "high", "value", "part").alias("block"), "members", "all_have", "any_has")
+    masks = [int(np.bitwise_or.reduce(1 << np.concatenate(table))) for table in tables]
+    cells = distinct.select(bits, F.posexplode(F.array(*map(bits.bitwiseAND, masks))).alias("table_no", "value"))
+    dealt = HotKeys.find(cells, ["value", "table_no"], block_size).dealt(cells, ["fingerprint"], "part")
+    block = record(table_no="table_no", part="part", all_have=F.bit_and(bits), any_has=F.bit_or(bits))
+    return dealt.groupBy("value", "table_no", "part").agg(*named(block=block, members=F.collect_list(bits)))
 
 
-def _neighbouring_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
+def _neighbouring_blocks(blocks: DataFrame, tables: list[_Table], max_distance: int) -> DataFrame:
     """``left, right`` for the blocks whose segments differ in at most one bit and that may hold a link.
 
     A bit that all of one block have and none of the other counts towards every distance between
     them. For blocks of one fingerprint that bound is the distance itself.
     """
-    bounded = F.expr(f"bit_count((l.all_have & ~r.any_has) | (r.all_have & ~l.any_has)) <= {max_distance}")
-    index = blocks.drop("members")
-    variants = index.withColumn("wildcard", F.explode(F.sequence("block.low", "block.high"))).withColumn(
-        "variant", F.expr("block.value & ~shiftleft(1L, wildcard)")
+    apart = "(l.block.all_have & ~r.block.any_has) | (r.block.all_have & ~l.block.any_has)"
+    may_link = F.expr(f"l.block.table_no = r.block.table_no AND bit_count({apart}) <= {max_distance}")
+    segments = constant_array((segment.tolist() for segment, _ in tables), "array<int>")
+    variants = blocks.withColumn("wildcard", F.explode(segments[F.col("table_no")])).withColumn(
+        "variant", F.expr("value & ~shiftleft(1L, wildcard)")
     )
-    zeros, ones = variants.where("variant = block.value"), variants.where("variant != block.value")
-    one_apart = zeros.alias("l").join(ones.alias("r"), ["wildcard", "variant"]).where(bounded)
+    zeros, ones = variants.where("variant = value"), variants.where("variant != value")
+    same_variant = F.expr("l.variant = r.variant AND l.wildcard = r.wildcard")
+    one_apart = zeros.alias("l").join(ones.alias("r"), same_variant & may_link)
 
     # Equal segments share all their variants, so they are paired once, by the segment itself.
-    cells = index.select("*", "block.low", "block.value")
-    in_order = F.expr("l.block.part < r.block.part OR (l.block.part = r.block.part AND l.all_have != l.any_has)")
-    equal = cells.alias("l").join(cells.alias("r"), ["low", "value"]).where(in_order & bounded)
+    in_order = F.expr("l.block.part < r.block.part OR (l.block = r.block AND l.block.all_have != l.block.any_has)")
+    equal = blocks.alias("l").join(blocks.alias("r"), F.expr("l.value = r.value") & may_link & in_order)
     sides = named(left="l.block", right="r.block")
     return one_apart.select(*sides).union(equal.select(*sides))
 
