@@ -15,15 +15,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.distributed.checkpoints import checkpoint, checkpoint_counted, checkpoint_measured
+from closebook.distributed.checkpoints import checkpoint, checkpoint_measured
 from closebook.distributed.ordering import running_totals
 from closebook.distributed.skew import BROADCAST_LIMIT, GROUP_LIMIT, HotKeys, broadcast_if_few
 from closebook.functions.columns import ColumnOrName, as_column, named
 from closebook.llm.corpus import text_hash, unused_name
 from closebook.llm.expressions import WORD, or_empty
 
-# A leaf's seeded order is cut into ranges by this many leading bits, and only one range is ever sorted.
-RANGE_BITS = 12
+# A leaf's seeded order is cut into ranges by this many bits. The range in which the budget ends is cut
+# again, until it is small enough to sort: no leaf is ever sorted, or gathered in one task.
+RANGE_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,8 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: ColumnOrName | None = None, epo
         docs.select(*named(path=recipe.path(), identity=identity, tokens=measure)), tokens=F.sum("tokens")
     )
     total = recipe.corpus_share * (corpus["tokens"] or 0) if recipe.total_tokens is None else recipe.total_tokens
-    leaves, leaf_count = checkpoint_counted(_leaves(sizes, recipe))
+    leaves, tree = checkpoint_measured(_leaves(sizes, recipe), leaves=F.count("*"), most_rows=F.max("rows"))
+    leaf_count = tree["leaves"]
     budgets = _budgets(leaves, leaf_count, recipe, total)
 
     hot_leaves = HotKeys.find(sizes, ["path"]) if leaf_count > BROADCAST_LIMIT else HotKeys(["path"], None)
@@ -110,9 +112,12 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: ColumnOrName | None = None, epo
 
     epochs = budgets.selectExpr("path", "int(budget DIV tokens) AS whole_epochs", "budget % tokens AS wanted")
     draw = F.xxhash64("identity", "whole_epochs")
-    drawn = with_leaf(sizes, epochs).withColumns({"draw": draw, "range": F.shiftright(draw, 64 - RANGE_BITS)})
-    last_ranges = _where_budget_ends(drawn, "range").withColumnRenamed("range", "last_range")
-    last_draws = _where_budget_ends(with_leaf(drawn.drop("wanted"), last_ranges).where("range = last_range"), "draw")
+    undecided = with_leaf(sizes, epochs).withColumn("draw", draw)
+    for leading_bits in range(RANGE_BITS, (tree["most_rows"] or 0).bit_length(), RANGE_BITS):
+        ranged = undecided.withColumn("range", F.shiftright("draw", 64 - leading_bits))
+        ends = _where_budget_ends(ranged, "range").withColumnRenamed("range", "last_range")
+        undecided = checkpoint(with_leaf(ranged.drop("wanted"), ends).where("range = last_range").drop("last_range"))
+    last_draws = _where_budget_ends(undecided, "draw")
     plan = checkpoint(epochs.join(last_draws, "path", "left").selectExpr("path", "whole_epochs", "draw AS last_draw"))
 
     rows = with_leaf(docs.select(*named(row=F.struct("*"), path=recipe.path(), identity=identity)), plan)
@@ -124,7 +129,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: ColumnOrName | None = None, epo
 
 def _leaves(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """The leaves that have tokens and no weight of 0 on their path."""
-    leaves = sizes.groupBy("path").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    leaves = sizes.groupBy("path").agg(*named(tokens=F.sum("tokens"), rows=F.count("*"))).where("tokens > 0")
     for depth, level in enumerate(recipe.levels, 1):
         leaves = leaves.where(level.weight(F.slice("path", 1, depth)) > 0)
     return leaves.withColumn("capacity", F.col("tokens") * recipe.max_epochs)
