@@ -7,6 +7,7 @@ equality join of the one-wildcard variants finds every link, and the full distan
 Crowds never meet in one task. Equal fingerprints become one row first. Those that share a segment
 value, a cell, are packed into blocks of bounded size, and it is the blocks that are indexed and
 paired. Each pair of blocks is verified by itself and yields a spanning forest, not all its links.
+A large crowd of near copies is connected within its blocks first, after which these need not meet.
 
 Among billions of fingerprints every cell is full of strangers. The bits outside a segment are then cut
 into ``distance + 1`` pieces, one of which a link must agree on, and each piece narrows the cells in a
@@ -38,8 +39,11 @@ BITS = 64
 # About the most fingerprints in a block; two blocks are compared as one matrix.
 BLOCK_SIZE = 1_024
 
+# A cell of more blocks than this is searched for a crowd before its blocks are paired.
+CROWD_BLOCKS = 16
+
 # Cells are narrowed once chance alone puts this many fingerprints into each.
-CROWDED_CELL = 256
+FULL_CELL = 256
 
 # The bits of a table's segment, and the further bits on which the fingerprints of one of its cells agree.
 _Table = tuple[np.ndarray, np.ndarray]
@@ -79,23 +83,16 @@ def spanning_links(distinct: DataFrame, count: int, max_distance: int, block_siz
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"The distance must be from 0 to {BITS // 2 - 1} bits.")
     tables = list(_tables(count, max_distance))
-    blocks = checkpoint(_blocks(distinct, tables, block_size))
-    pairs, pair_count = checkpoint_counted(_neighbouring_blocks(blocks, tables, max_distance))
+    unlinked = distinct.withColumn("crowd", F.lit(None).cast("bigint"))
+    blocks, crowded = checkpoint_counted(_blocks(unlinked, tables, block_size), F.col("part") >= CROWD_BLOCKS)
+    if not crowded:
+        return _links_between(blocks, tables, max_distance)
 
-    def with_members(rows: DataFrame, side: str) -> DataFrame:
-        members = blocks.select(*named(**{side: "block", f"{side}_members": "members"}))
-        needed = members.join(broadcast_if_few(pairs.select(side), pair_count), side, "left_semi")
-        return rows.join(needed, side)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            forest = _Forest()
-            for left, right in zip(*map(_arrays, batch.columns)):
-                forest.link_close(left, right, max_distance)
-            yield forest.edges()
-
-    tiles = with_members(with_members(pairs, "left"), "right").select("left_members", "right_members")
-    return tiles.mapInArrow(verify, "low bigint, high bigint")
+    groups = connected_groups(_verified(blocks.where("size(members) > 1"), "members", "members", max_distance))
+    large = broadcast_if_few(groups.groupBy("root").count().where(F.col("count") > block_size), count // block_size)
+    crowds = groups.join(large, "root", "left_semi").selectExpr("name AS fingerprint", "root AS crowd")
+    blocks = checkpoint(_blocks(distinct.join(crowds, "fingerprint", "left"), tables, block_size))
+    return _links_between(blocks, tables, max_distance).union(groups.where("root < name").select("root", "name"))
 
 
 def near_duplicate_groups(
@@ -143,22 +140,47 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 def _tables(count: int, max_distance: int) -> Iterator[_Table]:
     for segment in np.array_split(np.arange(BITS), max_distance // 2 + 1):
         others = np.setdiff1d(np.arange(BITS), segment)
-        is_crowded = count > CROWDED_CELL << len(segment)
-        for piece in np.array_split(others, max_distance + 1) if is_crowded else [others[:0]]:
+        is_full = count > FULL_CELL << len(segment)
+        for piece in np.array_split(others, max_distance + 1) if is_full else [others[:0]]:
             yield segment, piece
 
 
 def _blocks(distinct: DataFrame, tables: list[_Table], block_size: int) -> DataFrame:
     """The ``members`` of each block, and the ``value`` that they share.
 
-    A ``block`` is named by its table, its part of the cell, and the bits that all members have and that any has.
+    A ``block`` is named by its table, the ``crowd`` that all its members are known to be in if there is
+    one, its part of those, and the bits that all members have and that any has.
     """
     bits = F.col("fingerprint")
     masks = [int(np.bitwise_or.reduce(1 << np.concatenate(table))) for table in tables]
-    cells = distinct.select(bits, F.posexplode(F.array(*map(bits.bitwiseAND, masks))).alias("table_no", "value"))
-    dealt = HotKeys.find(cells, ["value", "table_no"], block_size).dealt(cells, ["fingerprint"], "part")
-    block = record(table_no="table_no", part="part", all_have=F.bit_and(bits), any_has=F.bit_or(bits))
-    return dealt.groupBy("value", "table_no", "part").agg(*named(block=block, members=F.collect_list(bits)))
+    cells = distinct.select("*", F.posexplode(F.array(*map(bits.bitwiseAND, masks))).alias("table_no", "value"))
+    cells = cells.withColumn("kin", F.struct("table_no", "crowd"))
+    dealt = HotKeys.find(cells, ["value", "kin"], block_size).dealt(cells, ["fingerprint", "table_no"], "part")
+    block = F.struct("table_no", "crowd", "part", *named(all_have=F.bit_and(bits), any_has=F.bit_or(bits)))
+    return dealt.groupBy("value", "table_no", "crowd", "part").agg(*named(block=block, members=F.collect_list(bits)))
+
+
+def _links_between(blocks: DataFrame, tables: list[_Table], max_distance: int) -> DataFrame:
+    """Only the blocks that have a neighbour fetch their members."""
+    pairs, pair_count = checkpoint_counted(_neighbouring_blocks(blocks, tables, max_distance))
+    tiles = pairs
+    for side in ("left", "right"):
+        members = blocks.select(*named(**{side: "block", f"{side}_members": "members"}))
+        tiles = tiles.join(members.join(broadcast_if_few(pairs.select(side), pair_count), side, "left_semi"), side)
+    return _verified(tiles, "left_members", "right_members", max_distance)
+
+
+def _verified(tiles: DataFrame, left: str, right: str, max_distance: int) -> DataFrame:
+    """A spanning forest of the links between each row's two arrays of fingerprints."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            forest = _Forest()
+            for sides in zip(*map(_arrays, batch.columns)):
+                forest.link_close(*sides, max_distance)
+            yield forest.edges()
+
+    return tiles.select(*named(left=left, right=right)).mapInArrow(verify, "low bigint, high bigint")
 
 
 def _neighbouring_blocks(blocks: DataFrame, tables: list[_Table], max_distance: int) -> DataFrame:
@@ -169,6 +191,7 @@ def _neighbouring_blocks(blocks: DataFrame, tables: list[_Table], max_distance:
     """
     apart = "(l.block.all_have & ~r.block.any_has) | (r.block.all_have & ~l.block.any_has)"
     may_link = F.expr(f"l.block.table_no = r.block.table_no AND bit_count({apart}) <= {max_distance}")
+    may_link &= F.expr("(l.block.crowd = r.block.crowd) IS NOT TRUE")
     segments = constant_array((segment.tolist() for segment, _ in tables), "array<int>")
     variants = blocks.withColumn("wildcard", F.explode(segments[F.col("table_no")])).withColumn(
         "variant", F.expr("value & ~shiftleft(1L, wildcard)")
@@ -178,7 +201,7 @@ def _neighbouring_blocks(blocks: DataFrame, tables: list[_Table], max_distance:
     one_apart = zeros.alias("l").join(ones.alias("r"), same_variant & may_link)
 
     # Equal segments share all their variants, so they are paired once, by the segment itself.
-    in_order = F.expr("l.block.part < r.block.part OR (l.block = r.block AND l.block.all_have != l.block.any_has)")
+    in_order = F.expr("l.block < r.block OR (l.block = r.block AND l.block.all_have != l.block.any_has)")
     equal = blocks.alias("l").join(blocks.alias("r"), F.expr("l.value = r.value") & may_link & in_order)
     sides = named(left="l.block", right="r.block")
     return one_apart.select(*sides).union(equal.select(*sides))
