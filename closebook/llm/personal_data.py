@@ -24,8 +24,11 @@ WINDOW = 384
 OVERLAP = 48
 WINDOWS_AT_ONCE = 1_024
 
-TRAINING_WINDOW = 96
-TRAINING_BATCH = 48
+TRAINING_WINDOW = 72
+TRAINING_BATCH = 32
+
+# A tagged span counts from odds of about twenty to one.
+MIN_SCORE = 3.0
 
 # Symbol 0 pads, ASCII has a symbol for each character, and all other characters share the last one.
 SYMBOL_COUNT = 130
@@ -62,7 +65,7 @@ def is_plausible(kind: str, value: str) -> bool:
     if kind == "ip":
         is_dotted = len(numbers) == 4 and all(int(number.lstrip("0")[:4] or 0) <= 255 for number in numbers)
         return is_dotted or "::" in value or value.count(":") == 7
-    return kind != "email" or bool(regex.search(r"(?i)@|\Wat\W", value))
+    return kind != "email" or bool(regex.search(r"(?i)@|[(\[{<] ?at ?[)\]}>]|\bdot\b", value))
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -114,7 +117,7 @@ class SpanModel:
     tagger: Tagger
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_rows: int = 20_000, steps: int = 500, seed: int = 0) -> "SpanModel":
+    def fit(cls, labelled: DataFrame, max_rows: int = 20_000, steps: int = 900, seed: int = 0) -> "SpanModel":
         """Learn from passages: rows of ``text`` and ``spans``, an array of ``kind, start, end`` in code points.
 
         The model is fitted on a seeded sample of at most ``max_rows`` of them. Null and empty texts and
@@ -144,7 +147,7 @@ class SpanModel:
         return {number: reconciled(spans) for number, spans in found.items()}
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel, min_score: float = 10.0) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``personal_data``: the ``kind, start, end, by_tagger`` of every finding, by start and then kind.
 
     All ``pattern_spans`` are findings. The tagger adds its plausible spans of at least ``min_score``
