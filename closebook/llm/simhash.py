@@ -16,14 +16,12 @@ table of its own. That changes the cost of the search, never its result.
 After Zhang, Qin, Wang, Sun and Lu, "HmSearch: An Efficient Hamming Distance Query Processing Algorithm" (2013).
 """
 
-import operator
 from collections.abc import Iterator
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
@@ -59,23 +57,22 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     words, first = F.col("words"), F.col("first")
     shingle = F.concat_ws(" ", *(F.get(words, first + step) for step in range(shingle_words)))
     hashes = (
-        docs.select("doc_id", "text", text_hash().alias("text_hash"))
+        docs.select("doc_id", "text", *named(text_hash=text_hash(), partition=F.spark_partition_id()))
         .withColumn("words", once(matches(fold_ascii(or_empty("text")))))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))))
         .withColumn("hash", F.when(F.size(words) > 0, F.xxhash64(shingle)).otherwise(0))
     )
-    # Each sum counts two bits at once, one in either half of a long.
+    # Each sum counts two bits at once, one in either half of a long. Repeats of a row vote together only
+    # within a partition, which has too few words to overflow a half.
     half = BITS // 2
-    votes = {f"votes{bit}": F.expr(f"sum(shiftright(hash, {bit}) & {1 << half | 1})") for bit in range(half)}
-    counted = hashes.groupBy("doc_id", "text_hash").agg(
-        *named(shingles=F.count("*"), n_rows=F.count_if(first == 0), **votes)
+    votes = F.array(*(F.expr(f"sum(shiftright(hash, {bit}) & {1 << half | 1})") for bit in range(half)))
+    counted = hashes.groupBy("doc_id", "text_hash", "partition").agg(
+        *named(shingles=F.count("*"), n_rows=F.count_if(first == 0), votes=votes)
     )
-    majorities = [
-        F.expr(f"shiftleft(bigint(2 * (shiftright(votes{bit}, {lane}) & {(1 << half) - 1}) > shingles), {bit + lane})")
-        for bit in range(half)
-        for lane in (0, half)
-    ]
-    return counted.select("doc_id", "text_hash", reduce(operator.add, majorities).alias("fingerprint"), "n_rows")
+    has_majority = f"2 * (shiftright(votes[bit % {half}], bit - bit % {half}) & {(1 << half) - 1}) > shingles"
+    bits = f"aggregate(sequence(0, {BITS - 1}), 0L, (so_far, bit) -> so_far | shiftleft(bigint({has_majority}), bit))"
+    voted = counted.withColumn("fingerprint", F.expr(bits))
+    return voted.groupBy("doc_id", "text_hash", "fingerprint").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def spanning_links(distinct: DataFrame, count: int, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -110,11 +107,8 @@ def near_duplicate_groups(
     classes, class_count = checkpoint_counted(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
     roots = connected_groups(spanning_links(classes.select("fingerprint"), class_count, max_distance, block_size))
-    rooted = checkpoint(
-        classes.join(roots.withColumnRenamed("name", "fingerprint"), "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-    )
+    rooted = classes.join(roots.withColumnRenamed("name", "fingerprint"), "fingerprint", "left")
+    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
     led = HotKeys.find(rooted, ["root"], row_count=count).join(rooted, leaders, "fingerprint")
     hot_copies = HotKeys.find(prints, ["fingerprint"], row_count=count)
@@ -154,6 +148,7 @@ def _blocks(distinct: DataFrame, tables: list[_Table], block_size: int) -> DataF
     bits = F.col("fingerprint")
     masks = [int(np.bitwise_or.reduce(1 << np.concatenate(table))) for table in tables]
     cells = distinct.select("*", F.posexplode(F.array(*map(bits.bitwiseAND, masks))).alias("table_no", "value"))
+    # In a struct, a null crowd is a join key like any other.
     cells = cells.withColumn("kin", F.struct("table_no", "crowd"))
     dealt = HotKeys.find(cells, ["value", "kin"], block_size).dealt(cells, ["fingerprint", "table_no"], "part")
     block = F.struct("table_no", "crowd", "part", *named(all_have=F.bit_and(bits), any_has=F.bit_or(bits)))
