@@ -5,12 +5,16 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 columns they were given, whatever their names. A null text counts as empty, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.distributed.checkpoints import new_folder
 from closebook.llm import decontamination, mixing, quality_rules, recipe, sharding, simhash
 from closebook.llm.corpus import read_corpus_table, unused_name
-from closebook.sources.folders import is_finished
+from closebook.session import build_session
+from closebook.sources.folders import is_finished, subfolder_names
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +62,24 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = f"{work_dir}/{name}"
-        if not is_finished(spark, folder):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(folder)
-        docs = spark.read.parquet(folder)
+        attempts = [f"{work_dir}/{name}/{attempt}" for attempt in subfolder_names(spark, f"{work_dir}/{name}")]
+        result = next((attempt for attempt in attempts if is_finished(spark, attempt)), None)
+        if result is None:
+            result = f"{work_dir}/{name}/attempt-{len(attempts)}"
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline and write its shards, in the session given or in a new one."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output-dir", required=True, help="new folder for the shards")
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that an interrupted run can carry on")
+    options = parser.parse_args(arguments)
+    sharding.write_shards(run(spark or build_session(), options.data_dir, options.work_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
