@@ -6,7 +6,7 @@ shard holds each slot. Rebalancing edits that map, so only the records of the mo
 
 import heapq
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,20 +94,25 @@ class SlotMapStore:
 
     def versions(self) -> list[int]:
         """The versions that were written to the end, oldest first."""
-        names = [name for name in subfolder_names(self.spark, self.folder) if name.startswith("version=")]
-        finished = [name for name in names if is_finished(self.spark, f"{self.folder}/{name}")]
-        return sorted(int(name.removeprefix("version=")) for name in finished)
+        return [version for version in self._begun() if is_finished(self.spark, f"{self.folder}/version={version}")]
 
     def load(self, version: int) -> SlotMap:
         rows = sorted(self.spark.read.parquet(f"{self.folder}/version={version}").collect())
         return SlotMap(version, rows[0].shard_count, tuple(row.shard for row in rows))
 
-    def save(self, slot_map: SlotMap) -> None:
+    def save(self, slot_map: SlotMap) -> SlotMap:
+        """Store a map under the next free number, past any that an interrupted writer took. Nothing is overwritten."""
+        version = max(self._begun(), default=0) + 1
         rows = self.spark.range(1, numPartitions=1).select(
             F.posexplode(constant_array(slot_map.shards, "int")).alias("virtual_slot", "shard"),
             F.lit(slot_map.shard_count).alias("shard_count"),
         )
-        rows.write.mode("overwrite").parquet(f"{self.folder}/version={slot_map.version}")
+        rows.write.parquet(f"{self.folder}/version={version}")
+        return replace(slot_map, version=version)
+
+    def _begun(self) -> list[int]:
+        names = subfolder_names(self.spark, self.folder)
+        return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
 
 
 def assign_shards(
@@ -136,7 +141,7 @@ def assign_shards(
     loads = slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()
     slot_map = current.edited({slot: size for slot, size, _ in loads}, shard_count, tolerance)
     if slot_map is not current:
-        store.save(slot_map)
+        slot_map = store.save(slot_map)
 
     slot = F.col("virtual_slot")
     first_positions = _first_positions(slot_map, {slot: rows for slot, _, rows in loads})
@@ -151,9 +156,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, output_dir: str) -> None:
-    """Write the result of ``assign_shards`` as Parquet, a folder per shard and each file in order of position."""
-    ordered = sharded.repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
-    ordered.write.partitionBy("shard").parquet(output_dir)
+    """Write the result of ``assign_shards`` as Parquet, a folder per shard and each file in order of position.
+
+    Numbering has already brought each slot's rows together, so they are not shuffled again.
+    """
+    sharded.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(output_dir)
 
 
 def _first_positions(slot_map: SlotMap, slot_rows: Mapping[int, int]) -> tuple[int, ...]:

@@ -20,7 +20,7 @@ def run(spark, frame, tmp_path):
         frame("doc_id bigint, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
         frame("item_id bigint, text string", items).write.parquet(str(tmp_path / "benchmark.parquet"))
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
-        return [spark.read.parquet(str(tmp_path / "work" / name)) for name in STAGE_NAMES]
+        return [spark.read.parquet(str(tmp_path / "work" / name / "attempt-0")) for name in STAGE_NAMES]
 
     return run
 
@@ -45,7 +45,23 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(corpus, run):
     assert_clashing_columns_survive(results[-1], but=("size", "shard", "position"))
 
 
-def test_empty_tables_pass_through_and_a_finished_run_is_not_redone(spark, corpus, run, tmp_path, monkeypatch):
+def test_empty_tables_pass_through(corpus, run):
     assert all(result.isEmpty() for result in run(corpus([]), [], []))
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name in STAGE_NAMES])
-    assert "shard" in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work")).columns
+
+
+def test_the_command_line_carries_on_after_the_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    def first(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs.where("doc_id > 0")
+
+    def interrupted(spark, docs, sf_dir):
+        return docs.where("doc_id > 1 OR raise_error('interrupted')")
+
+    corpus(documents(["a", "b", "c"])).write.parquet(str(tmp_path / "data" / "documents.parquet"))
+    calls, folders = [], [f"--{name}-dir={tmp_path / name}" for name in ("data", "work", "output")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("last", interrupted)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.main(folders, spark)
+    corpus_pipeline.STAGES[-1] = ("last", corpus_pipeline.split_into_shards)
+    corpus_pipeline.main(folders, spark)
+    assert len(calls) == 1 and {row.text for row in spark.read.parquet(str(tmp_path / "output")).collect()} == set("bc")

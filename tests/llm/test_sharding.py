@@ -46,9 +46,10 @@ def test_rebalancing_edits_the_stored_map_and_moves_little(spark, corpus, tmp_pa
     assert max(loads(grown).values()) < 1.02 * min(loads(grown).values())
 
 
-def test_a_map_that_was_not_written_to_the_end_is_ignored(spark, corpus, tmp_path):
+def test_a_map_that_was_not_written_to_the_end_is_passed_over(spark, corpus, tmp_path):
     (tmp_path / "version=1").mkdir()
-    assert assign_shards(corpus(documents(["a"])), 2, str(tmp_path)).first().map_version == 1
+    assert assign_shards(corpus(documents(["a"])), 2, str(tmp_path)).first().map_version == 2
+    assert SlotMapStore(spark, str(tmp_path)).versions() == [2]
 
 
 def test_removing_a_shard_moves_only_its_slots():
