@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import defaults, example
+from closebook.distributed.checkpoints import new_folder
 from closebook.functions.dates import Period
 from closebook.jobs import consolidation, history, reports
 from closebook.jobs.loading import load_company_list
@@ -110,7 +111,7 @@ def _add_consolidate_options(command: argparse.ArgumentParser) -> None:
 
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the feed, vendor answers, the history and price files into one price table, and report on it."""
-    data_dir = options.data_dir or example.write_inputs(spark, f"{options.output_dir}/example")
+    data_dir = options.data_dir or example.write_inputs(spark, new_folder(spark, "example"))
     done = consolidation.consolidate(consolidation.PriceSources.open(spark, data_dir), options.output_dir)
     done.results.show(truncate=100, vertical=True)
 

@@ -55,8 +55,3 @@ def month_start(number: ColumnOrName) -> Column:
 def utc_date(epoch_millis: ColumnOrName) -> Column:
     """The UTC day of an instant; null if no date can hold it."""
     return F.date_from_unix_date(F.floor(as_column(epoch_millis) / MILLIS_PER_DAY).try_cast("int"))
-
-
-def utc_midnight(day: ColumnOrName) -> Column:
-    """The instant at which a day begins in UTC."""
-    return F.timestamp_millis(F.unix_date(day).cast("bigint") * MILLIS_PER_DAY)

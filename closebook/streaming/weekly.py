@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebook.distributed.checkpoints import checkpoint_measured
 from closebook.functions.dates import day_numbers, is_among
 from closebook.operators.bars import by_ticker_week, close_on, per_weekday, traded_days
-from closebook.operators.companies import with_company_name
+from closebook.operators.companies import listed_tickers
 from closebook.operators.updates import UPDATE_ORDER, usable_updates
 from closebook.operators.weekly import with_week_range, with_weekly_return
 from closebook.sources.stored import KeyedTable, TouchedKeys
@@ -82,7 +82,8 @@ class WeeklyDropAlerts(WeeklyBars):
         weeks = _with_bars(self.weeks.rows_of(tickers, before=batch_id + 1))
         raised = self.alerts.rows_of(tickers, before=batch_id)
         drops = with_weekly_return(weeks).where(F.col("weekly_return") <= -self.loss)
-        self.alerts.replace(batch_id, raised, with_company_name(drops, self.companies).select(*raised.columns))
+        named_drops = drops.join(tickers.among(listed_tickers(self.companies)), "requested_symbol", "left")
+        self.alerts.replace(batch_id, raised, named_drops.select(*raised.columns))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

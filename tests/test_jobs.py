@@ -193,9 +193,15 @@ def test_without_inputs_consolidation_runs_on_the_example_and_can_be_reported_ag
     _, gain, _, _, drop = first_report = written_rows(tmp_path)
     assert (gain[1:4], drop[1:4]) == (["CLDB", "Cloudberry Foods", "0.6"], ["ACRN", "Acorn Robotics", "-0.2"])
 
-    folders = ["--stored", str(tmp_path), "--output-dir", str(tmp_path / "again")]
-    cli.main(["report", "--companies", str(tmp_path / "example" / "company_list"), *folders], spark)
-    assert written_rows(tmp_path / "again") == first_report
+    demo = tmp_path / "demo"
+    cli.main(["example", "--output-dir", str(demo)], spark)
+    report = ["report", "--companies", str(demo / "company_list"), "--output-dir", str(demo)]
+    cli.main([*report, "--stored", str(tmp_path)], spark)
+    assert written_rows(demo) == first_report
+    cli.main([*report, "--price-files", str(demo / "price_files")], spark)
+    assert written_rows(demo)[1] == gain and written_rows(demo)[4][1] == "BRKD"
+    with pytest.raises(FileExistsError):
+        cli.main(["example", "--output-dir", str(demo)], spark)
 
 
 def test_the_command_line_reports_from_saved_answers_and_the_newest_file_wins(spark, inputs, tmp_path):
