@@ -126,7 +126,7 @@ def assign_shards(
 
     Id and text together decide the slot, so copies of a text and rows that share or lack an id spread
     like any others. Repeated rows all stay, side by side. An empty table gives no rows and an even map.
-    Only a row per slot reaches the driver, and rows are numbered slot by slot, not shard by shard.
+    Only a row per slot is collected, and rows are numbered slot by slot, not shard by shard.
     """
     store = SlotMapStore(docs.sparkSession, map_dir)
     versions = store.versions()

@@ -32,7 +32,7 @@ from closebook.sources.folders import qualified
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
 
-# Smaller payloads are stored again, since a reference to them would be no shorter.
+# Smaller payloads are stored again, since a pointer to them would be no shorter.
 MIN_REVISIT_BYTES = 100
 
 # The name that the WARC 1.1 standard gives to revisits of an identical payload.
