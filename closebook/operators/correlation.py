@@ -89,7 +89,7 @@ class HashTables:
 
 @dataclass(frozen=True)
 class _Search:
-    """The two rounds in which tiles of entries are compared: by signature, and then what is left by profile."""
+    """The two steps in which tiles of entries are compared: by signature, and then what is left by profile."""
 
     profiles: DataFrame
     tables: HashTables
