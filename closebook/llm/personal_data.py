@@ -22,7 +22,7 @@ from closebook.llm.sequence_tagger import Tagger
 
 WINDOW = 384
 OVERLAP = 48
-WINDOWS_AT_ONCE = 1_024
+WINDOWS_AT_ONCE = 2_000
 
 TRAINING_WINDOW = 72
 TRAINING_BATCH = 32
@@ -136,6 +136,8 @@ class SpanModel:
 
     def spans(self, texts: Iterable[str]) -> dict[int, list[Span]]:
         """The reconciled spans of those texts that have any, by the text's number."""
+        if not self.kinds:
+            return {}
         found = defaultdict(list)
         # Windows of like length are decoded together, so that little of the work goes into padding.
         for pool in batched(_windows(texts), 16 * WINDOWS_AT_ONCE):

@@ -68,15 +68,14 @@ class Tagger:
 
     def decode(self, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """The spans on each window's best path: window, kind, start, end and the score that the span adds."""
-        best = self.emissions(symbols)
+        emissions = self.emissions(symbols)
+        windows = np.flatnonzero(self._best_span_bound(emissions) > 0)
+        best = emissions.take(windows, axis=2)
         best[0] += self.transitions[0][:, None]
         ways = np.empty((*self.transitions.shape, best.shape[2]), best.dtype)
         for before, here in zip(best, best[1:]):
             here += np.add(before[:, None], self.transitions[:, :, None], out=ways).max(axis=0)
 
-        # Only a path that beats staying outside has anything to trace back.
-        windows = np.flatnonzero(best[-1].max(axis=0) > 0)
-        best = best[:, :, windows]
         tags = np.zeros((len(best) + 1, len(windows)), np.intp)
         tags[-2] = best[-1].argmax(axis=0)
         for position in range(len(best) - 2, -1, -1):
@@ -98,6 +97,18 @@ class Tagger:
         by_embedding, by_gate_weight = self._through_time(symbols, self.tag_weights.T @ by_emission, tape)
         return loss, [by_embedding, by_gate_weight, by_tag_weight, by_transition]
 
+    def _best_span_bound(self, emissions: np.ndarray) -> np.ndarray:
+        """For each window, no less than any stretch of span tags can score. At 0 or below, staying outside is best.
+
+        It is the Viterbi recursion with all span tags taken for one, each reached by its best transition.
+        """
+        entering, staying = self.transitions[0, 1:, None], self.transitions[1:, 1:].max(axis=0)[:, None]
+        inside, peak = np.full((2, emissions.shape[2]), -np.inf, emissions.dtype)
+        for scores in emissions[:, 1:]:
+            inside = np.maximum((scores + entering).max(axis=0), inside + (scores + staying).max(axis=0))
+            np.maximum(peak, inside, out=peak)
+        return np.maximum(peak + self.transitions[1:, 0].max(), inside)
+
     def _emissions(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
         scores = self.tag_weights @ states
         positions, windows = np.nonzero(symbols == 0)
@@ -116,13 +127,16 @@ class Tagger:
         cell = np.zeros_like(hidden)
         gates = np.empty((2, 4 * HIDDEN_SIZE, width), number)
         keep, admit, show, candidate = np.split(gates, 4, axis=1)
-        shares = gates[:, : 3 * HIDDEN_SIZE]
+        # A gate's share is (x + 1) / 2, clipped. Doing the arithmetic to the weights spares it at every step.
+        weights, shares = self.gate_weights.copy(), gates[:, : 3 * HIDDEN_SIZE]
+        weights[:, : 3 * HIDDEN_SIZE, -1] += 1
+        weights[:, : 3 * HIDDEN_SIZE] /= 2
         states = np.empty((length, 2 * HIDDEN_SIZE, width), number)
         for step in range(length):
             inputs[0, :EMBEDDING_SIZE], inputs[1, :EMBEDDING_SIZE] = embedded[:, step], embedded[:, ~step]
-            np.matmul(self.gate_weights, inputs, out=gates).clip(-1, 1, out=gates)
-            shares += 1
-            shares *= 0.5
+            np.matmul(weights, inputs, out=gates)
+            shares.clip(0, 1, out=shares)
+            candidate.clip(-1, 1, out=candidate)
             before = None if tape is None else (inputs.copy(), gates.copy(), cell.copy())
             cell *= keep
             candidate *= admit

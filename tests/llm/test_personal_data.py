@@ -56,10 +56,12 @@ def path_scores(tagger, symbols, window):
     }
 
 
-def test_decoding_finds_the_best_of_all_paths(tiny):
+@pytest.mark.parametrize("entry_cost", [0, 2, 4, 6, 9, 13, 100])
+def test_decoding_finds_the_best_of_all_paths(tiny, entry_cost):
     tagger, symbols = tiny
+    tagger.transitions[0, 1:] -= entry_cost
     decoded = list(tagger.decode(symbols))
-    assert decoded
+    assert decoded or entry_cost
     for window in range(3):
         tags = [0] * len(symbols)
         for _, kind, start, end, _ in (span for span in decoded if span[0] == window):
