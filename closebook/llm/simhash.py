@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.graphs import connected_groups
-from closebook.distributed.skew import HotKeys, broadcast_if_few
+from closebook.distributed.skew import BROADCAST_LIMIT, HotKeys, broadcast_if_few
 from closebook.functions.arrays import constant_array
 from closebook.functions.columns import named, record
 from closebook.llm.corpus import only_documents, text_hash, unused_name, without_documents
@@ -107,10 +107,7 @@ def near_duplicate_groups(
     classes, class_count = checkpoint_counted(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
     roots = connected_groups(spanning_links(classes.select("fingerprint"), class_count, max_distance, block_size))
-    rooted = classes.join(roots.withColumnRenamed("name", "fingerprint"), "fingerprint", "left")
-    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    led = HotKeys.find(rooted, ["root"], row_count=count).join(rooted, leaders, "fingerprint")
+    led = _with_leaders(classes, roots.withColumnRenamed("name", "fingerprint"))
     hot_copies = HotKeys.find(prints, ["fingerprint"], row_count=count)
     return hot_copies.join(prints, led.select("fingerprint", "leader"), "doc_id").select(
         *prints.columns, *named(component_id="leader.doc_id", is_representative=rank == F.col("leader"))
@@ -131,6 +128,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return single.union(numbered.where(F.col(copy) == 1).drop(copy))
 
 
+def _with_leaders(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add ``leader``, the least ``first`` of a fingerprint's group. Most have no link, and are spared the search."""
+    linked, count = checkpoint_counted(classes.join(roots, "fingerprint"))
+    leaders = broadcast_if_few(linked.groupBy("root").agg(F.min("first").alias("leader")), count)
+    large_groups = HotKeys.find(linked, ["root"], BROADCAST_LIMIT, count)
+    led = broadcast_if_few(large_groups.join(linked, leaders, "fingerprint").select("fingerprint", "leader"), count)
+    return classes.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
+
+
 def _tables(count: int, max_distance: int) -> Iterator[_Table]:
     for segment in np.array_split(np.arange(BITS), max_distance // 2 + 1):
         others = np.setdiff1d(np.arange(BITS), segment)
