@@ -2,6 +2,7 @@
 
 One weight vector gives each row a score, and ordered thresholds cut the score into grades:
 ``P(grade above the j-th) = sigmoid(score - threshold[j])``. An L1 penalty leaves most weights at zero.
+It is lighter on features that tell the grades apart by themselves, so that rare words cannot memorise rows.
 
 After McCullagh, "Regression Models for Ordinal Data" (1980), fitted as in Andrew and Gao,
 "Scalable Training of L1-Regularized Log-Linear Models" (2007).
@@ -33,7 +34,8 @@ class OrdinalModel:
         grades, ranks = np.unique(ratings, return_inverse=True)
         if len(grades) < 2:
             return cls(tuple(grades.tolist()), (), {})
-        known, rows, columns = _cells(features, penalty)
+        known, penalties = _penalised_features(features, ranks, penalty)
+        rows, columns = _cells(features, known)
         cuts = len(grades) - 1
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -42,7 +44,7 @@ class OrdinalModel:
             gradient = np.concatenate([by_cut, np.bincount(columns, by_score[rows], len(known))])
             return loss + RIDGE * parameters @ parameters / 2, gradient + RIDGE * parameters
 
-        fitted = minimise_with_l1(objective, np.repeat([0.0, penalty], [cuts, len(known)]))
+        fitted = minimise_with_l1(objective, np.concatenate([np.zeros(cuts), penalties]))
         used = np.flatnonzero(fitted[cuts:])
         weights = dict(zip(known[used].tolist(), fitted[cuts:][used].tolist()))
         return cls(tuple(grades.tolist()), tuple(_thresholds(fitted[:cuts]).tolist()), weights)
@@ -51,17 +53,39 @@ class OrdinalModel:
         return sum(self.weights[feature] for feature in sorted(self.weights.keys() & features))
 
 
-def _cells(features: Sequence[np.ndarray], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features worth a column, and the row and column of each of their occurrences.
+def _penalised_features(
+    features: Sequence[np.ndarray], ranks: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features worth a column, ascending, and the L1 penalty of each.
 
-    A row pulls on a weight with less than 1, so a feature of no more rows than the penalty stays at zero.
+    A feature's evidence is the G statistic of its presence against the grades. It pays ``penalty`` if that
+    is as great as the best of so many features reaches by chance, and more if it is less. A row pulls on
+    a weight with less than 1, so a feature of no more rows than its penalty would stay at zero. It is
+    left out, and so is a feature of a single row.
     """
-    occurrences = np.concatenate(features)
-    seen, counts = np.unique(occurrences, return_counts=True)
-    places, is_common = np.searchsorted(seen, occurrences), counts > penalty
-    rows = np.repeat(np.arange(len(features)), [len(row) for row in features])
-    kept = is_common[places]
-    return seen[is_common], rows[kept], (np.cumsum(is_common) - 1)[places[kept]]
+    seen, grade_rows = np.unique(np.concatenate(features)), np.bincount(ranks)
+    present = np.zeros((len(grade_rows), len(seen)), np.int32)
+    for row, rank in zip(features, ranks):
+        present[rank, np.searchsorted(seen, row)] += 1
+    is_shared = present.sum(axis=0) > 1
+    seen, present = seen[is_shared], present[:, is_shared]
+
+    observed = np.stack([present, grade_rows[:, None] - present])
+    expected = observed.sum(axis=1, keepdims=True) * (grade_rows / len(ranks))[:, None]
+    surprise = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+    evidence = 2 * (observed * np.log(surprise)).sum(axis=(0, 1))
+    penalties = penalty * np.sqrt(2 * np.log1p(len(seen)) / np.maximum(evidence, 1e-6))
+    can_move = present.sum(axis=0) > penalties
+    return seen[can_move], penalties[can_move]
+
+
+def _cells(features: Sequence[np.ndarray], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of each occurrence of a ``known`` feature."""
+    columns = []
+    for row in features:
+        places = np.searchsorted(known, row)
+        columns.append(places[places < np.searchsorted(known, row, "right")])
+    return np.repeat(np.arange(len(columns)), list(map(len, columns))), np.concatenate(columns)
 
 
 def _thresholds(cuts: np.ndarray) -> np.ndarray:

@@ -22,8 +22,8 @@ from closebook.llm.ordinal_regression import OrdinalModel
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 
-# The forms of a word share a feature for their first so many characters.
-STEM_LENGTH = 5
+# The forms of a word share features for their first so many characters, since stems differ in length.
+STEM_LENGTHS = (3, 5, 7)
 
 # A share is described by each of these levels that it exceeds.
 SHARE_LEVELS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -39,8 +39,8 @@ def hashed_features(text: str) -> set[int]:
     }
     levels = (f"{name} over {level}" for name, share in shares.items() for level in SHARE_LEVELS if share > level)
     distinct = set(tokens)
-    stems = {f"{token[:STEM_LENGTH]} stem" for token in distinct if len(token) >= STEM_LENGTH}
-    return set(map(crc32, map(str.encode, chain(distinct, stems, levels))))
+    stems = {token[:length] for length in STEM_LENGTHS for token in distinct if len(token) >= length}
+    return set(map(crc32, map(str.encode, chain(distinct, [f"{stem} stem" for stem in stems], levels))))
 
 
 def learn_grades(
@@ -48,13 +48,16 @@ def learn_grades(
     ratings: DataFrame,
     grade: ColumnOrName = "grade",
     max_rows: int = 8_000,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
     seed: int = 0,
 ) -> OrdinalModel:
     """Fit the ``grade`` of the documents that ``ratings`` lists by ``doc_id``; higher is better.
 
     The model is fitted on the features of a seeded sample of at most ``max_rows`` rated documents.
     Null grades are ignored. A greater L1 ``penalty`` keeps fewer features.
+
+    Evidence adds up in one score, so a fault that one word proves as well as twenty, such as abuse, is
+    best rated as the lowest grade: only the two ends of the scale have room for any amount of it.
     """
 
     @F.arrow_udf("array<bigint>")

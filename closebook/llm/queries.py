@@ -23,9 +23,9 @@ from closebook.llm import (
 from closebook.llm.corpus import read_corpus_table
 from closebook.llm.expressions import or_empty, spans_text
 
-# Labels as grades: 0 is toxic junk, 1 other junk, 2 well written but toxic, and 3 clean.
-CLEAN_GRADE = 3
-GRADE_FROM_LABELS = "2 * quality + 1 - toxic"
+# Labels as grades: 0 is toxic however well it is written, 1 is harmless junk, and 2 is clean.
+CLEAN_GRADE = 2
+GRADE_FROM_LABELS = "CASE toxic WHEN 1 THEN 0 WHEN 0 THEN 1 + quality END"
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_ratings():
     assert OrdinalModel.fit(features, ratings, penalty=200.0).weights.keys() == {0, 1, 2}
 
 
+@pytest.mark.parametrize("features", [[[], [], [], []], [[1], [2], [3], [4]], [[7], [7], [7], [7]]])
+def test_features_that_tell_nothing_leave_only_the_shares_of_the_grades(features):
+    fitted = OrdinalModel.fit([np.array(row, np.int64) for row in features], np.array([0, 1, 1, 1]), penalty=0.3)
+    assert fitted.weights == {} and fitted.thresholds == pytest.approx([-np.log(3)], abs=0.05)
+
+
 def test_held_out_texts_get_their_grades(corpus, rated, model):
     rows, grades = rated
     graded = grade_documents(corpus(rows[600:]), model, min_grade=5).collect()

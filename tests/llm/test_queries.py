@@ -1,8 +1,9 @@
 """The corpus reports over the sample tables, against plain Python."""
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -54,6 +55,17 @@ def test_quality_grades(spark, sample_dir, table):
     assert len(rows) == len(table("documents")) and sum(agree) > 0.97 * len(agree)
 
 
+def test_quality_grades_of_documents_whose_labels_were_held_out(spark, large_dir, tmp_path):
+    labels = pq.read_table(f"{large_dir}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
+    pq.write_table(labels[: len(labels) // 2], tmp_path / "labels.parquet")
+    kept = dict(queries.quality_grades(spark, str(tmp_path)).select("doc_id", "kept").collect())
+    verdicts = defaultdict(list)
+    for doc_id, quality, toxic in tuples(labels[len(labels) // 2 :]):
+        verdicts["toxic" if toxic else "clean" if quality else "junk"].append(kept[doc_id])
+    assert fmean(verdicts["clean"]) > 0.98 and fmean(verdicts["toxic"]) < 0.08 and fmean(verdicts["junk"]) < 0.08
+
+
 def test_near_duplicates(spark, sample_dir, table):
     prints = [fingerprint_of(row[1]) for row in table("documents")]
     expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in enumerate(groups_by_all_pairs(prints))]
