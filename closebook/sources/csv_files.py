@@ -7,7 +7,7 @@ from closebook.distributed.checkpoints import new_folder
 from closebook.functions.columns import record
 from closebook.functions.prices import is_usable
 from closebook.functions.text import plain_number
-from closebook.sources.folders import copy_file
+from closebook.sources.folders import check_replaceable, copy_file
 
 COMPANY_COLUMNS = ["company_name", "symbol"]
 PRICE_COLUMNS = ["symbol", "requested_symbol", "trade_date", "close_price"]
@@ -16,6 +16,9 @@ RESULT_SCHEMA = (
     "start_date string, end_date string, details string"
 )
 
+# A quoted field may hold a line end, so one task reads a written file whole. This keeps each near a task's share.
+ROWS_PER_FILE = 2_000_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -38,7 +41,8 @@ _LIST_RECORD = rf"\G(?:\A\uFEFF)?+[\r\n]*+(?!\z)({_LIST_FIELD})(?:,({_LIST_FIELD
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing an earlier one. Null is an empty field, empty text is ``""``."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    check_replaceable(rows, path)
+    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

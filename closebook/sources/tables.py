@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.sources.folders import check_replaceable
+
 SCHEMAS = {
     "companies": "company_name string, symbol string",
     "daily_prices": "symbol string, requested_symbol string, trade_date date, close_price double",
@@ -47,7 +49,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write Parquet, replacing an earlier table, and return it as read back."""
+    """Write Parquet, replacing an earlier table but nothing else, and return it as read back."""
+    check_replaceable(rows, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -17,7 +17,7 @@ from closebook.plans import shared_sql as sql
 from closebook.plans.ingest import UPSERT_PRICE_TABLE_SQL, WRITE_PRICES_SQL
 from closebook.plans.reports import four_answers_sql
 from closebook.sources import csv_files
-from closebook.sources.tables import read_table, read_tables
+from closebook.sources.tables import read_table, read_tables, save_table
 from tests.building import day, instant
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -254,3 +254,33 @@ def test_the_command_line_runs_queries_and_streams(spark, awkward_dir, tmp_path)
     read_table(spark, awkward_dir, "price_updates").write.parquet(str(tmp_path / "landing"))
     cli.main(["stream", "update_log", *folders, "--landing-dir", str(tmp_path / "landing")], spark)
     assert list((tmp_path / "update_log" / "log").glob("batch-*/_SUCCESS"))
+
+
+@pytest.mark.parametrize("name", ["history", "père & fils 100%"])
+def test_a_job_does_not_replace_its_own_input(spark, frame, tmp_path, name):
+    folder = tmp_path / name
+    frame("daily_prices", [("A", "A", day("2025-01-02"), 1.0)]).write.parquet(str(folder / "prices"))
+    with pytest.raises(FileExistsError, match="reads from it"):
+        cli.main(["store", f"--prices={folder / 'prices'}", f"--output-dir={folder}"], spark)
+    assert spark.read.parquet(str(folder / "prices")).count() == 1
+
+
+@pytest.mark.parametrize("write", [csv_files.write_csv, save_table])
+@pytest.mark.parametrize("target", ["", "mine.csv"])
+def test_files_that_no_job_wrote_are_not_replaced(spark, tmp_path, write, target):
+    (tmp_path / "mine.csv").write_text(PRICE_FILE)
+    with pytest.raises(FileExistsError, match="mine.csv"):
+        write(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "mine.csv").read_text() == PRICE_FILE
+
+
+def test_an_interrupted_write_is_replaced(spark, tmp_path):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    assert save_table(spark.range(3), str(tmp_path)).count() == 3
+
+
+def test_long_csv_output_is_cut_into_files_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 4)
+    csv_files.write_csv(spark.range(10, numPartitions=1), str(tmp_path))
+    read = csv_files.read_written_csv(spark, str(tmp_path), "id bigint")
+    assert len(read.inputFiles()) == 3 and sorted(row.id for row in read.collect()) == list(range(10))
