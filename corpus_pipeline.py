@@ -7,6 +7,7 @@ columns they were given, whatever their names. A null text counts as empty, and
 
 import argparse
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,9 @@ from closebook.distributed.checkpoints import new_folder
 from closebook.llm import decontamination, mixing, quality_rules, recipe, sharding, simhash
 from closebook.llm.corpus import read_corpus_table, unused_name
 from closebook.session import build_session
-from closebook.sources.folders import is_finished, subfolder_names
+from closebook.sources.folders import folder_bytes, is_finished, qualified, subfolder_names
+
+INPUT_TABLES = ("documents.parquet", "labels.parquet", "benchmark.parquet")
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +60,14 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to the documents, writing each result as Parquet and reading it back for the next.
 
     The results go to ``work_dir``, by default a new folder in ``spark.checkpoint.dir``. A run that is
-    given the folder of an interrupted one carries on after the last stage that was finished.
+    given the folder of an interrupted one carries on after the last stage that was finished. It refuses
+    a folder that was begun on tables in another place or of other sizes.
     """
-    work_dir = work_dir or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
+    if work_dir:
+        _tie_to_input(spark, work_dir, sf_dir)
+    else:
+        work_dir = new_folder(spark, "corpus")
     for name, stage in STAGES:
         attempts = [f"{work_dir}/{name}/{attempt}" for attempt in subfolder_names(spark, f"{work_dir}/{name}")]
         result = next((attempt for attempt in attempts if is_finished(spark, attempt)), None)
@@ -71,6 +78,17 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def _tie_to_input(spark: SparkSession, work_dir: str, sf_dir: str) -> None:
+    """Mark a new work folder with its input, so that no later run takes its results for those of other tables."""
+    tables = [f"{sf_dir}/{name}" for name in sorted(subfolder_names(spark, sf_dir)) if name in INPUT_TABLES]
+    described = [(qualified(spark, table), folder_bytes(spark, table)) for table in tables]
+    mark, marks = sha256(repr(described).encode()).hexdigest(), subfolder_names(spark, f"{work_dir}/input")
+    if not marks:
+        spark.createDataFrame(described, "path string, bytes bigint").write.parquet(f"{work_dir}/input/{mark}")
+    elif marks != [mark]:
+        raise ValueError(f"{work_dir} holds the results for other input tables. Give a new work folder.")
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the pipeline and write its shards, in the session given or in a new one."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])

@@ -65,3 +65,15 @@ def test_the_command_line_carries_on_after_the_last_finished_stage(spark, corpus
     corpus_pipeline.STAGES[-1] = ("last", corpus_pipeline.split_into_shards)
     corpus_pipeline.main(folders, spark)
     assert len(calls) == 1 and {row.text for row in spark.read.parquet(str(tmp_path / "output")).collect()} == set("bc")
+
+
+def test_a_work_folder_is_not_carried_on_with_other_tables(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs)])
+    first, other, work = (str(tmp_path / name) for name in ("first", "other", "work"))
+    for folder in (first, other):
+        corpus(documents(["a"])).write.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, first, work).count() == corpus_pipeline.run(spark, f"{first}/", work).count() == 1
+    corpus(documents(["b"], first_id=1)).write.mode("append").parquet(f"{first}/documents.parquet")
+    for folder in (first, other):
+        with pytest.raises(ValueError, match="other input tables"):
+            corpus_pipeline.run(spark, folder, work)
