@@ -2,16 +2,22 @@
 
 A record's hash puts it into one of thousands of slots for good. A small, versioned map says which
 shard holds each slot. Rebalancing edits that map, so only the records of the moved slots change shard.
+
+No map can balance a record that is repeated so often that it swamps its slot. The rows of such a crowd
+are counted where they are read, and dealt out over all slots.
 """
 
 import heapq
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closebook.distributed.checkpoints import checkpoint
+from closebook.distributed.skew import HotKeys
 from closebook.functions.arrays import constant_array
+from closebook.functions.columns import named
 from closebook.llm.corpus import text_hash
 from closebook.llm.expressions import or_empty
 from closebook.sources.folders import is_finished, subfolder_names
@@ -21,6 +27,10 @@ SLOT_COUNT = 8_192
 # The bytes that a record takes beside its text.
 RECORD_OVERHEAD = 16
 
+# A crowd is a record with more rows than this, in a slot of more than so many times the mean load.
+CROWD_ROWS = 64
+CROWD_LOAD = 2
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -125,26 +135,28 @@ def assign_shards(
     documents and saved as a new version if it changed; ``slot_count`` applies to the first version only.
 
     Id and text together decide the slot, so copies of a text and rows that share or lack an id spread
-    like any others. Repeated rows all stay, side by side. An empty table gives no rows and an even map.
-    Only a row per slot is collected, and rows are numbered slot by slot, not shard by shard.
+    like any others. Repeated rows all stay: side by side, or dealt over all slots if they are a crowd.
+    An empty table gives no rows and an even map. Only a row per slot is collected, and rows are
+    numbered slot by slot, not shard by shard.
     """
     store = SlotMapStore(docs.sparkSession, map_dir)
     versions = store.versions()
     current = store.load(versions[-1]) if versions else SlotMap(0, 0, (-1,) * slot_count)
+    slot_count = len(current.shards)
 
-    slotted = docs.withColumns(
-        {
-            "size": F.octet_length(or_empty("text")).cast("bigint") + RECORD_OVERHEAD,
-            "virtual_slot": F.pmod(F.xxhash64("doc_id", text_hash()), F.lit(len(current.shards))).cast("int"),
-        }
-    )
-    loads = slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()
-    slot_map = current.edited({slot: size for slot, size, _ in loads}, shard_count, tolerance)
+    size = F.octet_length(or_empty("text")).cast("bigint") + RECORD_OVERHEAD
+    slotted = docs.withColumns({"size": size, "virtual_slot": _slot(_identity(), slot_count)})
+    slot_bytes, slot_rows = _loads(slotted)
+    if crowds := _find_crowds(slotted, slot_bytes, slot_rows, slot_count):
+        slotted = _deal_crowds(slotted, crowds, slot_count)
+        slot_bytes, slot_rows = _loads(slotted)
+
+    slot_map = current.edited(slot_bytes, shard_count, tolerance)
     if slot_map is not current:
         slot_map = store.save(slot_map)
 
     slot = F.col("virtual_slot")
-    first_positions = _first_positions(slot_map, {slot: rows for slot, _, rows in loads})
+    first_positions = _first_positions(slot_map, slot_rows)
     within_slot = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", text_hash()))
     return slotted.withColumns(
         {
@@ -163,6 +175,50 @@ def write_shards(sharded: DataFrame, output_dir: str) -> None:
     sharded.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(output_dir)
 
 
+def _identity() -> Column:
+    return F.xxhash64("doc_id", text_hash())
+
+
+def _slot(number: Column, slot_count: int) -> Column:
+    return F.pmod(number, F.lit(slot_count)).cast("int")
+
+
+def _loads(slotted: DataFrame) -> tuple[dict[int, int], dict[int, int]]:
+    """The bytes and the rows of each slot that has any."""
+    loads = slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect()
+    return {slot: size for slot, size, _ in loads}, {slot: rows for slot, _, rows in loads}
+
+
+def _find_crowds(
+    slotted: DataFrame, slot_bytes: Mapping[int, int], slot_rows: Mapping[int, int], slot_count: int
+) -> HotKeys | None:
+    """Records are counted only in the slots whose loads leave room for a crowd; usually there is no such slot."""
+    most_bytes = CROWD_LOAD * sum(slot_bytes.values()) / slot_count
+    swamped = [slot for slot, size in slot_bytes.items() if size > most_bytes and slot_rows[slot] > CROWD_ROWS]
+    if not swamped:
+        return None
+    suspects = slotted.where(F.col("virtual_slot").isin(swamped)).select(_identity().alias("identity"))
+    return HotKeys.find(suspects, ["identity"], CROWD_ROWS)
+
+
+def _deal_crowds(slotted: DataFrame, crowds: HotKeys, slot_count: int) -> DataFrame:
+    """Equal rows of a crowd become one row and a count, and are made again in the slots that they take in turn."""
+    ordinary, crowded = crowds.split(slotted.select(*named(row=F.struct("*"), identity=_identity())))
+    counted = checkpoint(crowded.groupBy("row").agg(F.count("*").alias("repeats")))
+    turns = (
+        counted.withColumn("first_slot", _slot(F.xxhash64(F.to_json("row")), slot_count))
+        .withColumn("turn", F.expr(f"explode(sequence(0, least(repeats, {slot_count}) - 1))"))
+        .withColumn("slot", _slot(F.expr("first_slot + turn"), slot_count))
+    )
+    # A turn is tiny beside the rows it stands for, so the tasks are not left to be merged by size.
+    spread = turns.repartition(slotted.sparkSession.sparkContext.defaultParallelism, "slot")
+    dealt = spread.select(
+        F.col("row").withField("virtual_slot", F.col("slot")).alias("row"),
+        F.expr(f"explode(sequence(turn, repeats - 1, {slot_count}))"),
+    )
+    return ordinary.select("row.*").union(dealt.select("row.*"))
+
+
 def _first_positions(slot_map: SlotMap, slot_rows: Mapping[int, int]) -> tuple[int, ...]:
     """Where each slot begins when every shard lays its slots end to end."""
     filled = [0] * slot_map.shard_count

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook.llm.sharding import SlotMap, SlotMapStore, assign_shards, write_shards
 from tests.llm.corpora import assert_clashing_columns_survive, documents, odd_documents, prose, with_clashing_columns
@@ -67,6 +68,25 @@ def test_an_outsize_slot_gets_a_shard_to_itself():
     assert sorted(Counter(skewed.shards).values()) == [1, 44, 45]
 
 
+@pytest.mark.parametrize("sources", [1, 1_500])
+def test_a_record_with_a_third_of_the_rows_is_dealt_over_shards_and_tasks(corpus, tmp_path, sources):
+    others = sized_documents(3_000)
+    crowd = [(None, "the same text " * 20, "en", f"src{n % sources}", None) for n in range(1_500)]
+
+    def placed(rows, name):
+        docs = with_clashing_columns(corpus(rows)).withColumn("tags", F.create_map(F.lit("of"), "source"))
+        sharded = assign_shards(docs, 7, str(tmp_path / name), slot_count=512)
+        return sharded.withColumn("task", F.spark_partition_id()).collect()
+
+    alone, together = placed(others, "alone"), placed(others + crowd, "together")
+    assert Counter(row[:5] for row in together) == Counter(others + crowd)
+    assert all(row.tags == {"of": row.source} and row["a.b"] == "a.b" for row in together)
+    assert_gapless(together)
+    assert max(loads(together).values()) < 1.02 * min(loads(together).values())
+    assert max(Counter(row.task for row in together if row.doc_id is None).values()) < len(crowd) / 2
+    assert {(row.doc_id, row.virtual_slot) for row in alone} < {(row.doc_id, row.virtual_slot) for row in together}
+
+
 def test_odd_rows_all_get_a_place(corpus, tmp_path):
     rows = odd_documents()
     result = assign_shards(with_clashing_columns(corpus(rows)), 3, str(tmp_path))
