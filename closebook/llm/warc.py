@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.distributed.checkpoints import checkpoint_counted
-from closebook.distributed.skew import BROADCAST_LIMIT, HotKeys
+from closebook.distributed.skew import BROADCAST_LIMIT, HotKeys, broadcast_if_few
 from closebook.functions.columns import named, record
 from closebook.llm.expressions import or_empty
 from closebook.llm.seekable_zstd import FrameReader, FrameWriter
@@ -123,6 +123,30 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.repartitionByRange(max(count, 1), "bundle").mapInArrow(parse_bundles, from_arrow_schema(RECORDS))
 
 
+def restore_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id, url, html`` for every record, each revisit with the payload of its response.
+
+    Repeated rows come back as often as they went in, and null html comes back empty. A payload that
+    is missing or does not match its record's digest stops the job. Only the payloads that are revisited
+    are shuffled, and one with very many revisits is copied to several tasks.
+    """
+    records = read_archive(spark, folder)
+    revisits, count = checkpoint_counted(
+        records.where("record_type = 'revisit'").select("page_id", "url", "payload_digest", "refers_to")
+    )
+    responses = records.where("record_type = 'response'").withColumn("refers_to", F.col("record_id"))
+    revisited = broadcast_if_few(revisits.select("refers_to").distinct(), count)
+    originals = responses.join(revisited, "refers_to", "left_semi").select("refers_to", "payload").distinct()
+    # Repeated rows differ in nothing but their place in the checkpoint.
+    placed = revisits.withColumn("place", F.monotonically_increasing_id())
+    filled = HotKeys.find(revisits, ["refers_to"], row_count=count).join(placed, originals, "place", "left")
+
+    is_intact = F.sha2("payload", 256) == F.col("payload_digest")
+    damage = F.raise_error(F.format_string("The payload of page %s is missing or damaged.", "page_id"))
+    page = ("page_id", "url", F.when(is_intact, F.col("payload").cast("string")).otherwise(damage).alias("html"))
+    return responses.select(*page).union(filled.select(*page))
+
+
 def fetch_records(folder: str, record_ids: DataFrame) -> DataFrame:
     """The records with these ``record_id`` values, read from only the frames that hold them."""
     spark = record_ids.sparkSession

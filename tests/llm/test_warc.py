@@ -11,6 +11,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.errors import SparkRuntimeException
 
 from closebook.llm import warc
 from closebook.llm.seekable_zstd import FrameReader, FrameWriter
@@ -54,6 +55,29 @@ def test_every_page_comes_back_once_although_tasks_were_repeated(spark, pages, a
     assert {row.captured_at for row in records} == {"2025-03-01T00:00:00Z"}
 
 
+def test_restored_pages_equal_the_archived_ones(spark, pages, archive):
+    restored = warc.restore_pages(spark, str(archive)).select("page_id", "html").collect()
+    assert Counter(restored) == Counter((page_id, html or "") for page_id, _, html in pages)
+
+
+def test_a_repeated_response_does_not_multiply_its_revisits(spark, frame, tmp_path):
+    rows = [(1, "a", SHARED)] * 3 + [(2, "b", SHARED)] * 2
+    warc.write_archive(frame(PAGES, rows), str(tmp_path))
+    assert Counter(warc.restore_pages(spark, str(tmp_path)).collect()) == Counter(rows)
+
+
+def test_a_changed_payload_is_not_restored(spark, frame, tmp_path):
+    warc.write_archive(frame(PAGES, [(7, "a", "first")]), str(tmp_path))
+    (bundle,) = (tmp_path / "bundles").iterdir()
+    changed = FrameReader(pa.BufferReader(bundle.read_bytes())).frame(0).replace(b"first", b"frost")
+    with pa.OSFile(str(bundle), "wb") as sink:
+        writer = FrameWriter(sink, warc.FRAME_BYTES)
+        writer.append(changed)
+        writer.finish()
+    with pytest.raises(SparkRuntimeException, match="page 7 is missing or damaged"):
+        warc.restore_pages(spark, str(tmp_path)).collect()
+
+
 def test_bundles_are_plain_zstandard_with_a_seek_table_that_the_index_agrees_with(spark, archive):
     index = warc.read_index(spark, str(archive)).collect()
     assert len({row.bundle for row in index}) > 2 and max(row.frame for row in index) > 1
@@ -85,6 +109,7 @@ def test_too_many_shared_payloads_to_broadcast(spark, frame, tmp_path, monkeypat
 def test_an_empty_table_gives_an_empty_archive(spark, frame, tmp_path):
     warc.write_archive(frame(PAGES, []), str(tmp_path))
     assert warc.read_archive(spark, str(tmp_path)).collect() == []
+    assert warc.restore_pages(spark, str(tmp_path)).collect() == []
 
 
 def test_damage_is_noticed_and_spares_the_other_frames():
