@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from closebook.defaults import REPORT_YEAR
 from closebook.sources.csv_files import write_csv
 from closebook.sources.folders import subfolder_names
-from closebook.sources.tables import SCHEMAS, save_table
+from closebook.sources.tables import SCHEMAS
 
 COMPANIES = [("Acorn Robotics", "ACRN"), ("Brook & Daughters, Ltd.", "BRKD"), ("Cloudberry Foods", "CLDB")]
 
@@ -45,10 +45,9 @@ def write_inputs(spark: SparkSession, folder: str) -> str:
     """Write the tables as Parquet, and ``company_list`` and ``price_files`` as CSV, and return the folder."""
     if subfolder_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty, and the example must not take the place of real tables.")
-    written = {
-        name: save_table(spark.createDataFrame(rows, SCHEMAS[name]).repartition(1), f"{folder}/{name}.parquet")
-        for name, rows in tables().items()
-    }
-    write_csv(written["companies"], f"{folder}/company_list")
-    written["price_lines"].sortWithinPartitions("line_id").select("line_text").write.text(f"{folder}/price_files")
+    inputs = {name: spark.createDataFrame(rows, SCHEMAS[name]).repartition(1) for name, rows in tables().items()}
+    for name, rows in inputs.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    write_csv(inputs["companies"], f"{folder}/company_list")
+    inputs["price_lines"].sortWithinPartitions("line_id").select("line_text").write.text(f"{folder}/price_files")
     return folder

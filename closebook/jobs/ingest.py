@@ -56,7 +56,7 @@ def ingest_prices(
     unpriced = tickers.join(priced, "symbol", "left_anti")
     _, *reports = run_together(
         spark,
-        lambda: csv_files.write_csv(prices.select(*csv_files.PRICE_COLUMNS), f"{output_dir}/daily_prices"),
+        lambda: csv_files.save_csv(prices.select(*csv_files.PRICE_COLUMNS), f"{output_dir}/daily_prices"),
         lambda: save_table(vendor.failed_answers(answers), f"{output_dir}/failed_answers"),
         lambda: save_table(vendor.unusable_items(answers), f"{output_dir}/unusable_items"),
         lambda: save_table(unpriced, f"{output_dir}/unpriced_tickers"),

@@ -7,7 +7,8 @@ from closebook.distributed.checkpoints import new_folder
 from closebook.functions.columns import record
 from closebook.functions.prices import is_usable
 from closebook.functions.text import plain_number
-from closebook.sources.folders import check_replaceable, copy_file
+from closebook.sources.folders import copy_file
+from closebook.sources.versions import MARK_FINISHED, current_files, next_version
 
 COMPANY_COLUMNS = ["company_name", "symbol"]
 PRICE_COLUMNS = ["symbol", "requested_symbol", "trade_date", "close_price"]
@@ -39,15 +40,20 @@ _LIST_FIELD = rf"(?>{_QUOTED}(?![^,\r\n])|[^,\r\n]*+)"
 _LIST_RECORD = rf"\G(?:\A\uFEFF)?+[\r\n]*+(?!\z)({_LIST_FIELD})(?:,({_LIST_FIELD}))?(?:,{_LIST_FIELD})*+"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, replacing an earlier one. Null is an empty field, empty text is ``""``."""
-    check_replaceable(rows, path)
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write a new folder of CSV files. Null is an empty field, empty text is ``""``."""
+    rows.write.options(**_DIALECT, **MARK_FINISHED, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+
+
+def save_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV files as the version that replaces the output at ``path``."""
+    write_csv(rows, next_version(rows.sparkSession, path))
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what ``write_csv`` wrote. Naming another null marker stops Spark from reading ``""`` as null."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue="\0", mode="FAILFAST").csv(path)
+    """Read what this module wrote. Naming another null marker stops Spark from reading ``""`` as null."""
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue="\0", mode="FAILFAST")
+    return reader.csv(current_files(spark, path))
 
 
 def read_company_list(spark: SparkSession, path: str) -> DataFrame:
@@ -78,7 +84,7 @@ def _unquoted(field: Column) -> Column:
 
 def write_results(results: DataFrame, path: str) -> DataFrame:
     """Write result rows as a folder of files, their values in plain notation, and return them as read back."""
-    write_csv(results.withColumn("value", plain_number("value", 6)), path)
+    save_csv(results.withColumn("value", plain_number("value", 6)), path)
     return read_written_csv(results.sparkSession, path, RESULT_SCHEMA)
 
 
@@ -87,7 +93,7 @@ def write_result_file(results: DataFrame, order: Column, file: str) -> DataFrame
     spark = results.sparkSession
     staging = new_folder(spark, "results")
     (written,) = write_results(results.repartition(1).sortWithinPartitions(order), staging).inputFiles()
-    copy_file(spark, f"{staging}/{written.rpartition('/')[2]}", file)
+    copy_file(spark, f"{current_files(spark, staging)}/{written.rpartition('/')[2]}", file)
     return read_written_csv(spark, file, RESULT_SCHEMA)
 
 

@@ -1,19 +1,17 @@
 """Looking at folders through Hadoop's file systems, so that any store Spark can read from will do."""
 
-import re
 from typing import Any
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-# What a Spark write leaves in its folder, finished or not: data files, partitions, markers and staging folders.
-_WRITTEN_NAME = re.compile(r"part-\d+-.+|\w+=.*|_SUCCESS|_temporary|__magic.*|\.spark-staging-.+|\..+\.crc")
 
-
-def subfolder_names(spark: SparkSession, parent: str) -> list[str]:
-    """The names in a folder; none if it does not exist yet."""
+def subfolder_names(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern; none if it does not exist yet."""
     path, files = _locate(spark, parent)
-    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+    if not files.exists(path):
+        return []
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [entry.getPath().getName() for entry in files.listStatus(path, matching)]
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -22,24 +20,6 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return files.exists(marker)
 
 
-def check_replaceable(rows: DataFrame, folder: str) -> None:
-    """Refuse to write ``rows`` over files that they are read from, or over anything but an earlier Spark write."""
-    spark = rows.sparkSession
-    names = subfolder_names(spark, folder)
-    if foreign := [name for name in names if not _WRITTEN_NAME.fullmatch(name)]:
-        raise FileExistsError(f"{folder} is not replaced, because no job wrote {min(foreign)} there.")
-    if names:
-        inside = f"{_plain_path(qualified(spark, folder))}/"
-        if any(_plain_path(file).startswith(inside) for file in rows.inputFiles()):
-            raise FileExistsError(f"{folder} is not replaced, because the job reads from it.")
-
-
-def _plain_path(uri: str) -> str:
-    """Spark and Hadoop spell the same place with different slashes and escapes."""
-    scheme, host, path, *_ = urlsplit(uri)
-    return f"{scheme}://{host}{unquote(path)}"
-
-
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     path, files = _locate(spark, folder)
     return files.getContentSummary(path).getLength()

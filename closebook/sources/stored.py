@@ -1,8 +1,8 @@
 """Parquet tables that grow one numbered batch at a time: the idempotent sinks of ``foreachBatch``.
 
 A batch is one folder, written whole and counted only once its success marker is there. Writing the
-same batch again replaces it, and ``read(before=batch_id)`` shows the table as that batch found it.
-Together these let any job repeat an interrupted batch without losing or doubling a row.
+same batch again makes a new version of it, and ``read(before=batch_id)`` shows the table as that batch
+found it. Together these let any job repeat an interrupted batch without losing or doubling a row.
 
 Changing a table costs only the changed rows; the reader picks the row that stands for each key. When
 the batches have grown large or many, they are folded into a snapshot: snapshot ``n`` holds everything
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from closebook.distributed.checkpoints import observed
 from closebook.distributed.ordering import newest_per_key
 from closebook.functions.dates import day_numbers, is_among
-from closebook.sources.folders import folder_bytes, is_finished, subfolder_names
+from closebook.sources.folders import folder_bytes, subfolder_names
+from closebook.sources.versions import MARK_FINISHED, current_files, finished_version, next_version
 
 # Folding is considered once in so many batches. It is done if they have grown to this share of the
 # snapshot, which keeps the cost of all folds proportional to the rows written, or to this number.
@@ -124,7 +125,7 @@ class BatchTable:
         names = (name.partition("-") for name in subfolder_names(self.spark, self.path))
         numbers = sorted((int(number) for prefix, _, number in names if prefix == kind), reverse=True)
         wanted = (number for number in numbers if at_least <= number and (below is None or number < below))
-        return (number for number in wanted if is_finished(self.spark, self._folder(kind, number)))
+        return (number for number in wanted if finished_version(self.spark, self._folder(kind, number)))
 
     def _parts(self, before: int | None = None) -> _Parts:
         snapshot = list(islice(self._finished(_SNAPSHOT, below=None if before is None else before + 1), 1))
@@ -151,10 +152,10 @@ class BatchTable:
         if self._buckets is not None:
             dealt = rows.withColumn("bucket", _bucket_of(self.keys[0])).hint("rebalance", "bucket")
             writer = dealt.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket")
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
-        writer.mode("overwrite").options(**options).parquet(folder)
+        writer.options(**MARK_FINISHED).parquet(next_version(self.spark, folder))
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
+        folders = [current_files(self.spark, folder) for folder in folders]
         if self._buckets is not None:
             wanted = {f"bucket={bucket}" for bucket in self._buckets}
             present = ((folder, name) for folder in folders for name in subfolder_names(self.spark, folder))

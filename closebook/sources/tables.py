@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.sources.folders import check_replaceable
+from closebook.sources.versions import MARK_FINISHED, current_files, next_version
 
 SCHEMAS = {
     "companies": "company_name string, symbol string",
@@ -35,8 +35,8 @@ SCHEMAS = {
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A Parquet file or folder with the schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """A Parquet file, folder or saved table with the schema of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(current_files(spark, path))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,10 +49,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write Parquet, replacing an earlier table but nothing else, and return it as read back."""
-    check_replaceable(rows, path)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write Parquet as the version that replaces the table at ``path``, and return it as read back."""
+    folder = next_version(rows.sparkSession, path)
+    rows.write.options(**MARK_FINISHED).partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def saved_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``save_table`` last finished writing at ``path``."""
+    return spark.read.parquet(current_files(spark, path))
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

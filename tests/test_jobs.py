@@ -6,6 +6,7 @@ The broken lines and payloads here are made up for the tests.
 import csv
 import json
 import os
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +18,8 @@ from closebook.plans import shared_sql as sql
 from closebook.plans.ingest import UPSERT_PRICE_TABLE_SQL, WRITE_PRICES_SQL
 from closebook.plans.reports import four_answers_sql
 from closebook.sources import csv_files
-from closebook.sources.tables import read_table, read_tables, save_table
+from closebook.sources.tables import read_table, read_tables, save_table, saved_table
+from closebook.sources.versions import current_files
 from tests.building import day, instant
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -120,7 +122,7 @@ def test_the_download_report_accounts_for_what_is_missing_and_can_restart(frame,
     assert written_rows(tmp_path)[1][:4] == ["max_relative_gain", "FB", "Faces", "0.2"]
 
     ingest.unpack_answers(responses, str(tmp_path))
-    without_bars = companies.sparkSession.read.parquet(str(tmp_path / "symbols_without_bars"))
+    without_bars = saved_table(companies.sparkSession, str(tmp_path / "symbols_without_bars"))
     assert without_bars.collect() == [("CUT", ["throttled", "unreadable"])]
 
 
@@ -130,7 +132,7 @@ def test_the_history_is_stored_by_year_and_a_rerun_replaces_it(spark, awkward_di
     history.write_price_history(shifted, str(tmp_path))
     stored = history.write_price_history(prices, str(tmp_path))
     assert_matches_sql(stored.prices, WRITE_PRICES_SQL, awkward_dir)
-    folders = {folder.name for folder in (tmp_path / "prices").glob("*=*")}
+    folders = {folder.name for folder in Path(current_files(spark, str(tmp_path / "prices"))).glob("*=*")}
     assert folders == {f"trade_year={year}" for year in range(2023, 2027)}
     is_usable = f"requested_symbol IS NOT NULL AND trade_date IS NOT NULL AND {sql.USABLE_CLOSE}"
     unusable = f"FROM daily_prices WHERE ({is_usable}) IS NOT TRUE"
@@ -174,14 +176,15 @@ def test_the_command_line_reports_from_landed_answers_within_the_dates_asked(spa
 
 def test_consolidation_counts_and_keeps_what_every_source_offers_in_vain(spark, awkward_dir, tmp_path):
     done = consolidation.consolidate(consolidation.PriceSources.open(spark, awkward_dir), str(tmp_path))
-    folders = {name: name for name in done.set_aside} | {"quarantined_lines": "loaded_prices/outcome=quarantined"}
-    stored = {name: spark.read.parquet(str(tmp_path / folder)).count() for name, folder in folders.items()}
+    lines = saved_table(spark, str(tmp_path / "loaded_prices"))
+    stored = {"quarantined_lines": lines.where("outcome = 'quarantined'").count()}
+    stored |= {name: saved_table(spark, str(tmp_path / name)).count() for name in done.set_aside.keys() - stored.keys()}
     assert done.set_aside == stored and len(stored) == 6 and all(stored.values())
 
 
 def test_without_inputs_consolidation_runs_on_the_example_and_can_be_reported_again(spark, tmp_path):
     cli.main(["consolidate", "--output-dir", str(tmp_path)], spark)
-    prices = spark.read.parquet(str(tmp_path / "prices")).where("requested_symbol != 'CLDB'")
+    prices = saved_table(spark, str(tmp_path / "prices")).where("requested_symbol != 'CLDB'")
     assert [row[2:] for row in sorted(prices.collect())] == [
         (40, "history", 2, False),
         (52.5, "history", 2, True),
@@ -218,7 +221,7 @@ def test_the_command_line_reports_from_saved_answers_and_the_newest_file_wins(sp
     folders = ["--payload-dir", str(tmp_path / "answers"), "--output-dir", str(tmp_path)]
     cli.main(["report", "--companies", inputs[0], *folders], spark)
     assert written_rows(tmp_path)[1][1:4] == ["007", 'Agents, "Secret"', "1.0"]
-    assert [row.symbol for row in spark.read.parquet(str(tmp_path / "failed_answers")).collect()] == ["META"]
+    assert [row.symbol for row in saved_table(spark, str(tmp_path / "failed_answers")).collect()] == ["META"]
 
 
 def test_the_command_line_stores_a_history_merges_updates_and_reports_on_either(spark, awkward_dir, tmp_path):
@@ -231,7 +234,7 @@ def test_the_command_line_stores_a_history_merges_updates_and_reports_on_either(
     csv_files.write_csv(read_table(spark, awkward_dir, "companies"), str(tmp_path / "list"))
     folders = ["--prices", f"{awkward_dir}/daily_prices.parquet", "--output-dir", str(tmp_path)]
     cli.main(["store", *folders], spark)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "prices")), WRITE_PRICES_SQL, awkward_dir)
+    assert_matches_sql(saved_table(spark, str(tmp_path / "prices")), WRITE_PRICES_SQL, awkward_dir)
     assert_report_is_on(WRITE_PRICES_SQL)
 
     cli.main(["merge", *folders, "--updates", f"{awkward_dir}/price_updates.parquet"], spark)
@@ -249,23 +252,23 @@ def test_the_help_tells_what_each_name_does(capsys, command, purpose):
 def test_the_command_line_runs_queries_and_streams(spark, awkward_dir, tmp_path):
     folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path)]
     cli.main(["query", "max_weekly_drop", *folders], spark)
-    assert spark.read.parquet(str(tmp_path / "max_weekly_drop")).count() == 1
+    assert saved_table(spark, str(tmp_path / "max_weekly_drop")).count() == 1
 
     read_table(spark, awkward_dir, "price_updates").write.parquet(str(tmp_path / "landing"))
     cli.main(["stream", "update_log", *folders, "--landing-dir", str(tmp_path / "landing")], spark)
-    assert list((tmp_path / "update_log" / "log").glob("batch-*/_SUCCESS"))
+    assert list((tmp_path / "update_log" / "log").glob("batch-*/version-*/_SUCCESS"))
 
 
 @pytest.mark.parametrize("name", ["history", "père & fils 100%"])
 def test_a_job_does_not_replace_its_own_input(spark, frame, tmp_path, name):
     folder = tmp_path / name
     frame("daily_prices", [("A", "A", day("2025-01-02"), 1.0)]).write.parquet(str(folder / "prices"))
-    with pytest.raises(FileExistsError, match="reads from it"):
+    with pytest.raises(FileExistsError, match="in use for something else"):
         cli.main(["store", f"--prices={folder / 'prices'}", f"--output-dir={folder}"], spark)
     assert spark.read.parquet(str(folder / "prices")).count() == 1
 
 
-@pytest.mark.parametrize("write", [csv_files.write_csv, save_table])
+@pytest.mark.parametrize("write", [csv_files.save_csv, save_table])
 @pytest.mark.parametrize("target", ["", "mine.csv"])
 def test_files_that_no_job_wrote_are_not_replaced(spark, tmp_path, write, target):
     (tmp_path / "mine.csv").write_text(PRICE_FILE)
@@ -275,12 +278,25 @@ def test_files_that_no_job_wrote_are_not_replaced(spark, tmp_path, write, target
 
 
 def test_an_interrupted_write_is_replaced(spark, tmp_path):
-    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    (tmp_path / "version-000001" / "_temporary" / "0").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="written to the end"):
+        saved_table(spark, str(tmp_path))
     assert save_table(spark.range(3), str(tmp_path)).count() == 3
 
 
+def test_a_rerun_deletes_nothing_and_counts_only_once_it_is_finished(spark, tmp_path):
+    first = save_table(spark.range(3), str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(Exception, match="interrupted"):
+        save_table(spark.range(8).where("id < 7 OR raise_error('interrupted')"), str(tmp_path))
+    assert saved_table(spark, str(tmp_path)).count() == 3
+    save_table(first.where("id > 0"), str(tmp_path))
+    assert saved_table(spark, str(tmp_path)).count() == 2
+    assert first.count() == 3 and files < set(tmp_path.rglob("*"))
+
+
 def test_long_csv_output_is_cut_into_files_that_tasks_can_share(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 4)
-    csv_files.write_csv(spark.range(10, numPartitions=1), str(tmp_path))
+    csv_files.save_csv(spark.range(10, numPartitions=1), str(tmp_path))
     read = csv_files.read_written_csv(spark, str(tmp_path), "id bigint")
     assert len(read.inputFiles()) == 3 and sorted(row.id for row in read.collect()) == list(range(10))

@@ -65,7 +65,7 @@ def test_many_small_batches_are_folded_and_then_no_longer_read(spark, frame, tmp
     superseded = {Path(folder).name for folder in table.superseded_folders()}
     assert superseded == {"snapshot-000000002", *(f"batch-00000000{number}" for number in range(4))}
     needed = [table.read(), table.read(before=5), table.batch(5), table.read(before=0)]
-    assert superseded.isdisjoint(Path(file).parent.name for rows in needed for file in rows.inputFiles())
+    assert superseded.isdisjoint(Path(file).parents[1].name for rows in needed for file in rows.inputFiles())
 
 
 def test_replacing_stores_only_the_differences(spark, frame, tmp_path):

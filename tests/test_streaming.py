@@ -184,7 +184,7 @@ def test_a_batch_for_one_ticker_opens_one_bucket_of_each_table(spark, tmp_path,
         deliver(job, [update(999, "T7", "2025-01-17", 4)])
     assert len(set(job.result().collect()) - before) == 1
     for folder in (tmp_path / "job" / table for table in tables):
-        assert len({bucket.name for bucket in folder.glob("*/bucket=*")}) > 12
+        assert len({bucket.name for bucket in folder.glob("*/version-*/bucket=*")}) > 12
         (bucket,) = {path.name for path in opened if path.is_relative_to(folder)}
         assert bucket.startswith("bucket=")
 
