@@ -3,16 +3,20 @@
 A text is split into pieces as the tokenizer does. The bytes of a piece form a linked list, and a heap
 hands out the adjacent pair of lowest merge rank until none is left. The piece then has as many tokens
 as it had bytes, less the merges. That takes n log n steps, so a piece of a million bytes is no threat.
+
+No piece runs on from a visible character into a blank. A batch of texts is cut there first, without
+copying, so that Python sees each of its distinct words once.
 """
 
 import json
 import os
+import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -24,6 +28,9 @@ from closebook.llm.expressions import once, python_text
 # How byte-level tokenizers split a text before merging: contractions, letters, digits, marks, white space.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# The commonest piece by far, which needs no splitting.
+PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+
 # The bytes that stand for themselves in a vocabulary file. The others take the code points from 256 on.
 PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 
@@ -31,8 +38,23 @@ PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 REMEMBERED_PIECES = 600_000
 REMEMBERED_LENGTH = 64
 
-# A pair of symbols, to its rank and the symbol that it becomes. The symbols below 256 are the bytes.
-Merges = dict[tuple[int, int], tuple[int, int]]
+# The neighbour of both ends of a piece, and what a merged-away symbol becomes. It merges with nothing.
+NO_SYMBOL = -1
+
+
+class Merges:
+    """The ``left, right, merged`` symbols of each merge, lowest rank first. Those below 256 are the bytes.
+
+    ``ranks[left][right]`` is a pair's rank, counted from 1, and ``results[rank]`` the symbol that it becomes.
+    """
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]]) -> None:
+        self.results = [NO_SYMBOL, *(merged for _, _, merged in merges)]
+        partners: dict[int, dict[int, int]] = {}
+        for rank, (left, right, _) in enumerate(merges, 1):
+            partners.setdefault(left, {})[right] = rank
+        unpaired: dict[int, int] = {}
+        self.ranks = [partners.get(left, unpaired) for left in (*range(max(255, *self.results) + 1), NO_SYMBOL)]
 
 
 def read_tokenizer(path: str) -> tuple[Merges, list[str]]:
@@ -56,33 +78,35 @@ def read_tokenizer(path: str) -> tuple[Merges, list[str]]:
         return symbols.setdefault(token, len(symbols))
 
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = {(symbol(left), symbol(right)): (rank, symbol(left + right)) for rank, (left, right) in enumerate(pairs)}
+    merges = Merges([(symbol(left), symbol(right), symbol(left + right)) for left, right in pairs])
     return merges, [token["content"] for token in added]
 
 
 def merged_length(piece: bytes, merges: Merges) -> int:
     """The symbols left of a piece after all merges, lowest rank first and leftmost among equals."""
-    # The extra None is the neighbour of both ends, and a merged-away symbol becomes None too.
-    symbols: list[int | None] = [*piece, None]
-    following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(piece)))
-    heap = [(merge, place) for place, merge in enumerate(map(merges.get, pairwise(piece))) if merge]
+    ranks, results, size = merges.ranks, merges.results, len(piece)
+    symbols = [*piece, NO_SYMBOL]
+    following, preceding = [*range(1, size + 2)], [*range(-1, size)]
+    # An entry is a pair's rank and place in one number, which compares faster than a tuple.
+    heap = [rank * size + left for left in range(size - 1) if (rank := ranks[symbols[left]].get(symbols[left + 1]))]
     heapify(heap)
     merge_count = 0
     while heap:
-        merge, left = heappop(heap)
+        entry = heappop(heap)
+        rank, left = entry // size, entry % size
         right = following[left]
-        if merges.get((symbols[left], symbols[right])) is not merge:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
         merge_count += 1
-        merged = symbols[left] = merge[1]
-        symbols[right] = None
+        merged = symbols[left] = results[rank]
+        symbols[right] = NO_SYMBOL
         before, after = preceding[left], following[right]
         following[left], preceding[after] = after, left
-        if merge := merges.get((symbols[before], merged)):
-            heappush(heap, (merge, before))
-        if merge := merges.get((merged, symbols[after])):
-            heappush(heap, (merge, left))
-    return len(piece) - merge_count
+        if rank := ranks[symbols[before]].get(merged):
+            heappush(heap, rank * size + before)
+        if rank := ranks[merged].get(symbols[after]):
+            heappush(heap, rank * size + left)
+    return size - merge_count
 
 
 class _UnassignedCharacter(Exception):
@@ -94,6 +118,8 @@ class TokenCounter(dict[str, int]):
 
     def __init__(self, merges: Merges, specials: list[str]) -> None:
         self.merges = merges
+        # A special string could be cut at its blank, or hide inside a plain word.
+        self.needs_whole_texts = any(" " in special or special.isalpha() for special in specials)
         self.special = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True))) or "(?!)")
 
     def __missing__(self, piece: str) -> int:
@@ -106,10 +132,25 @@ class TokenCounter(dict[str, int]):
             self[piece] = length
         return length
 
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        """The count of each text of an array without nulls."""
+        if self.needs_whole_texts:
+            return np.array([self.count(text.as_py()) for text in texts], np.int64)
+        words, firsts = _cut_into_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.array([self.get(word) or self._count_word(word) for word in distinct], np.int32)
+        totals = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(counts[coded.indices.to_numpy()], out=totals[1:])
+        return np.diff(totals[firsts])
+
     def count(self, text: str) -> int:
         stretches = self.special.split(text)
         return sum(map(self._count_ordinary, stretches)) + len(stretches) - 1
 
+    def _count_word(self, word: str) -> int:
+        return self[word] if PLAIN_WORD.fullmatch(word) else self.count(word)
+
     def _count_ordinary(self, text: str) -> int:
         try:
             return sum(map(self.__getitem__, PIECE.findall(text)))
@@ -118,6 +159,20 @@ class TokenCounter(dict[str, int]):
             return sum(merged_length(text[start:end].encode(), self.merges) for _, (start, end) in pieces)
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut before each blank that follows a visible ASCII character, and where each text's words begin."""
+    texts = texts.cast(pa.large_string())
+    _, offset_buffer, data = texts.buffers()
+    bounds = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    octets = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    is_cut = np.zeros(len(octets) + 1, bool)
+    # Read with a sign, the bytes beyond ASCII are negative.
+    is_cut[1:-1] = (octets[1:] == ord(" ")) & (octets[:-1].view(np.int8) > ord(" "))
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut) + bounds[0]
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, bounds)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``n_tokens`` for every whole text: what the tokenizer gives without adding begin or end tokens.
 
@@ -132,6 +187,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, tokenizer_dir: str | None
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = TokenCounter(*tokenizer.value)
         for texts in batches:
-            yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+            yield pa.array(counter.count_all(texts))
 
     return docs.withColumn("n_tokens", once(token_count(python_text("text"))))

@@ -4,12 +4,13 @@ import os
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from closebook.llm import token_counts
 from closebook.llm.recipe import TOKENIZER_FILE
-from closebook.llm.token_counts import TokenCounter, count_tokens, merged_length, read_tokenizer
+from closebook.llm.token_counts import Merges, TokenCounter, count_tokens, merged_length, read_tokenizer
 from tests.llm.corpora import assert_clashing_columns_survive, odd_documents, with_clashing_columns
 
 
@@ -26,9 +27,9 @@ def library_counts(path):
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
     a, b, c = b"abc"
-    assert merged_length(b"abc", {(b, c): (0, 256), (a, b): (1, 257), (257, c): (2, 258)}) == 2
-    assert merged_length(b"aaab", {(a, a): (0, 256), (a, b): (1, 257), (256, 257): (2, 258)}) == 1
-    assert merged_length(b"", {}) == 0
+    assert merged_length(b"abc", Merges([(b, c, 256), (a, b, 257), (257, c, 258)])) == 2
+    assert merged_length(b"aaab", Merges([(a, a, 256), (a, b, 257), (256, 257, 258)])) == 1
+    assert merged_length(b"", Merges([])) == 0
 
 
 def test_awkward_texts_count_as_in_the_library(path, library_counts, monkeypatch):
@@ -39,11 +40,26 @@ def test_awkward_texts_count_as_in_the_library(path, library_counts, monkeypatch
     texts = ["".join(random.choices(pieces, k=random.randint(0, 20))) for _ in range(5_000)]
     counter = TokenCounter(*read_tokenizer(path))
     assert list(map(counter.count, texts)) == library_counts(texts) and len(counter) <= 50
+    assert counter.count_all(pa.array(texts)[3:]).tolist() == library_counts(texts[3:])
+
+
+@pytest.mark.parametrize("texts", [[], [""], ["", ""], ["", "a", "", " ", ""]])
+def test_batches_with_few_bytes_or_none(path, library_counts, texts):
+    assert TokenCounter(*read_tokenizer(path)).count_all(pa.array(texts, pa.string())).tolist() == library_counts(texts)
+
+
+@pytest.mark.parametrize("special", ["<end of text>", "STOP"])
+def test_a_special_string_is_found_across_and_inside_words(path, special):
+    tokenizer, text = Tokenizer.from_file(path), f"one{special}two {special} three"
+    tokenizer.add_special_tokens([special])
+    counter = TokenCounter(read_tokenizer(path)[0], [special])
+    assert counter.count_all(pa.array([text])).tolist() == [len(tokenizer.encode(text, add_special_tokens=False))]
 
 
 def test_characters_of_any_age_count_as_in_the_library(path, library_counts):
     texts = [f"a{chr(point)}'s {chr(point)}1" for point in [*range(0, 0xD800, 7), *range(0xE000, 0x40000, 23)]]
-    assert list(map(TokenCounter(*read_tokenizer(path)).count, texts)) == library_counts(texts)
+    counter = TokenCounter(*read_tokenizer(path))
+    assert list(map(counter.count, texts)) == counter.count_all(pa.array(texts)).tolist() == library_counts(texts)
 
 
 def test_odd_rows_are_all_counted(corpus, library_counts):
