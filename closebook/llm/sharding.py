@@ -21,6 +21,7 @@ from closebook.functions.columns import named
 from closebook.llm.corpus import text_hash
 from closebook.llm.expressions import or_empty
 from closebook.sources.folders import is_finished, subfolder_names
+from closebook.sources.versions import MARK_FINISHED
 
 SLOT_COUNT = 8_192
 
@@ -117,7 +118,7 @@ class SlotMapStore:
             F.posexplode(constant_array(slot_map.shards, "int")).alias("virtual_slot", "shard"),
             F.lit(slot_map.shard_count).alias("shard_count"),
         )
-        rows.write.parquet(f"{self.folder}/version={version}")
+        rows.write.options(**MARK_FINISHED).parquet(f"{self.folder}/version={version}")
         return replace(slot_map, version=version)
 
     def _begun(self) -> list[int]:
