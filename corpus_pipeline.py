@@ -15,7 +15,9 @@ from closebook.distributed.checkpoints import new_folder
 from closebook.llm import decontamination, mixing, quality_rules, recipe, sharding, simhash
 from closebook.llm.corpus import read_corpus_table, unused_name
 from closebook.session import build_session
-from closebook.sources.folders import folder_bytes, is_finished, qualified, subfolder_names
+from closebook.sources.folders import folder_bytes, qualified, subfolder_names
+from closebook.sources.tables import save_table
+from closebook.sources.versions import finished_version
 
 INPUT_TABLES = ("documents.parquet", "labels.parquet", "benchmark.parquet")
 
@@ -69,12 +71,10 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     else:
         work_dir = new_folder(spark, "corpus")
     for name, stage in STAGES:
-        attempts = [f"{work_dir}/{name}/{attempt}" for attempt in subfolder_names(spark, f"{work_dir}/{name}")]
-        result = next((attempt for attempt in attempts if is_finished(spark, attempt)), None)
-        if result is None:
-            result = f"{work_dir}/{name}/attempt-{len(attempts)}"
-            stage(spark, docs, sf_dir).write.parquet(result)
-        docs = spark.read.parquet(result)
+        if result := finished_version(spark, f"{work_dir}/{name}"):
+            docs = spark.read.parquet(result)
+        else:
+            docs = save_table(stage(spark, docs, sf_dir), f"{work_dir}/{name}")
     return docs
 
 

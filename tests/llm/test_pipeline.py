@@ -20,7 +20,7 @@ def run(spark, frame, tmp_path):
         frame("doc_id bigint, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
         frame("item_id bigint, text string", items).write.parquet(str(tmp_path / "benchmark.parquet"))
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
-        return [spark.read.parquet(str(tmp_path / "work" / name / "attempt-0")) for name in STAGE_NAMES]
+        return [spark.read.parquet(str(tmp_path / "work" / name / "version-000001")) for name in STAGE_NAMES]
 
     return run
 
