@@ -1,6 +1,8 @@
 """The array arithmetic that runs inside Python tasks, one Arrow batch at a time."""
 
+import itertools
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,13 @@ from pyspark import cloudpickle
 # Tasks receive these functions with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# About this many pairs are listed at a time, and this many of them compared, which then fit the processor's cache.
+_LISTED_PAIRS = 1_000_000
+_COMPARED_PAIRS = 2_000
+
+# Crowds of near copies are looked for in this many hash tables.
+_CROWD_TABLES = 8
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with a row for each."""
@@ -49,37 +58,110 @@ def hyperplane_signatures(vectors: np.ndarray, bits: int, seed: int) -> np.ndarr
 
 def bucket_codes(signatures: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each signature and each table, a row of ``places``, the bits at those places as one integer."""
-    sides = np.unpackbits(signatures.view(np.uint8), axis=1)
-    codes = np.zeros((len(signatures), len(places)), np.int64)
-    for column in places.T:
-        codes = codes << 1 | sides[:, column]
-    return codes
+    octets = np.ascontiguousarray(signatures.T).view(np.uint8).reshape(-1, len(signatures), 8)
+    codes = np.zeros((len(places), len(signatures)), np.int64)
+    for code, table in zip(codes, places.tolist()):
+        for place in table:
+            code <<= 1
+            code |= octets[place // 64, :, place // 8 % 8] & (128 >> place % 8) > 0
+    return codes.T
 
 
-def candidate_rows(tiles: pa.Table, places: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the pairs whose ``signature`` is close and that no table before ``table_no`` has paired.
+def read_sides(batches: Iterable[pa.RecordBatch], column: str) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The tickers, the matrix of a column, and the numbers of the rows on the left and on the right.
 
-    The rows are either one tile, compared within itself, or two that name each other as ``partner_tile``.
+    The sides are two blocks that name each other as ``partner``, or one and the same array for a single ``block``.
     """
-    signatures = to_matrix(tiles["signature"])
-    side = tiles["tile"].to_numpy() - tiles["partner_tile"].to_numpy()
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    distances = np.zeros((len(left), len(right)), np.uint16)
-    for word in signatures.view(np.uint64).T:
-        distances += np.bitwise_count(word[left, None] ^ word[right])
-    close = distances <= max_distance
-    rows, columns = np.nonzero(close if side.any() else np.triu(close, 1))
-    one, other = left[rows], right[columns]
-    for codes in bucket_codes(signatures, places[: tiles["table_no"][0].as_py()]).T:
-        is_new = codes[one] != codes[other]
-        one, other = one[is_new], other[is_new]
-    return one, other
-
-
-def products_of(vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The dot products of pairs of unit vectors. One matrix product beats gathering two rows for every pair."""
-    (left, rows), (right, columns) = np.unique(one, return_inverse=True), np.unique(other, return_inverse=True)
-    return np.minimum((vectors[left] @ vectors[right].T)[rows, columns], 1.0)
+    rows = pa.Table.from_batches(batches)
+    side = rows["block"].to_numpy() - rows["partner"].to_numpy()
+    left = np.flatnonzero(side <= 0)
+    right = np.flatnonzero(side > 0) if side.any() else left
+    return rows["requested_symbol"].combine_chunks(), to_matrix(rows[column]), left, right
+
+
+def tiles_of(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
+
+
+def candidate_roots(
+    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, places: np.ndarray, max_distance: int
+) -> np.ndarray:
+    """A root for each row. A left and a right row that share a bucket and have close signatures get the same."""
+    by_word, roots = np.asfortranarray(signatures), np.arange(len(signatures))
+    # Neighbours in a table's order connect most of a crowd, whose members then need not meet in any bucket.
+    for codes in bucket_codes(by_word, places[:_CROWD_TABLES]).T:
+        order = np.argsort(codes)
+        roots = _joined(roots, *_close_pairs(signatures, order[:-1], order[1:], max_distance))
+    for table in places:
+        for one, other in _bucket_mates(bucket_codes(by_word, table[None]).ravel(), roots, left, right):
+            roots = _joined(roots, *_close_pairs(signatures, one, other, max_distance))
+    return roots
+
+
+def _bucket_mates(
+    codes: np.ndarray, roots: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of a left and a right row that have the same code but not the same root, a portion at a time."""
+    size, is_one_block = len(roots), left is right
+    keys = codes * size + roots
+    left = left[np.isin(codes[left], codes[right], kind="table" if codes.max() < 2**26 else None)]
+    left, right = left[np.argsort(keys[left])], right[np.argsort(keys[right])]
+    bucket, own = codes[left] * size, keys[left]
+    bucket_start, own_start, own_end, bucket_end = np.searchsorted(keys[right], [bucket, own, own + 1, bucket + size])
+    for start, end in [(own_end, bucket_end), (bucket_start, own_start)][: 1 if is_one_block else 2]:
+        counts = end - start
+        cuts = np.searchsorted(counts.cumsum(), range(_LISTED_PAIRS, counts.sum(), _LISTED_PAIRS))
+        for rows, ends, mates in zip(*(np.split(column, cuts) for column in (left, end, counts))):
+            yield rows.repeat(mates), right[np.arange(mates.sum()) + (ends - mates.cumsum()).repeat(mates)]
+
+
+def _close_pairs(
+    signatures: np.ndarray, one: np.ndarray, other: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    portions = zip(tiles_of(one, _COMPARED_PAIRS), tiles_of(other, _COMPARED_PAIRS))
+    differences = (signatures.take(these, axis=0) ^ signatures.take(those, axis=0) for these, those in portions)
+    distances = [np.einsum("ij->i", np.bitwise_count(words.view(np.uint64)), dtype=np.uint16) for words in differences]
+    close = np.concatenate(distances) <= max_distance
+    return one[close], other[close]
+
+
+def bundled(roots: np.ndarray, left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that share their root with one on the other side, and a bundle for each that keeps roots whole."""
+    on_left, on_right = (np.bincount(roots[side], minlength=len(roots))[roots] for side in (left, right))
+    rows = np.flatnonzero(on_left > 1 if left is right else (on_left > 0) & (on_right > 0))
+    return rows, np.searchsorted(np.sort(roots[rows]), roots[rows]) // size
+
+
+def linked_rows(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of a left and a right row whose unit vectors' dot product reaches the threshold, and that product."""
+    products = np.minimum(vectors[left] @ vectors[right].T, 1.0)
+    rows, columns = np.nonzero(products >= threshold)
+    return left[rows], right[columns], products[rows, columns]
+
+
+def linked_roots(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float, tile_size: int, crowded: bool
+) -> np.ndarray:
+    """A root for each row, the same for all that links connect. Tiles that are already connected do not meet.
+
+    ``crowded`` rows are first dealt into tiles twice, in different ways, and compared only within a
+    tile. The second deal joins up what the tiles of the first have connected.
+    """
+    roots = np.arange(len(vectors))
+    for deal in (1, 2) if crowded else ():
+        for tile in tiles_of(np.random.default_rng(deal).permutation(len(vectors)), tile_size):
+            roots = _joined(roots, *linked_rows(vectors, tile, tile, threshold)[:2])
+    by_size = (side[np.lexsort((roots[side], -np.bincount(roots)[roots[side]]))] for side in (left, right))
+    for tiles in itertools.product(*(tiles_of(side, tile_size) for side in by_size)):
+        if np.ptp(roots[np.concatenate(tiles)]):
+            roots = _joined(roots, *linked_rows(vectors, *tiles, threshold)[:2])
+    return roots
+
+
+def _joined(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return smallest_connected(len(roots), roots[one], roots[other])[roots] if len(one) else roots
 
 
 def smallest_connected(size: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:

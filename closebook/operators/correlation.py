@@ -1,29 +1,31 @@
 """Strongly correlated tickers, found without comparing every pair.
 
 A profile's *signature* is the sides of 1,536 random hyperplanes that it lies on (Charikar, "Similarity
-Estimation Techniques from Rounding Algorithms", 2002). Each of several hash tables buckets the tickers by a
-few of those bits. Only signatures, a tenth of a profile, go to the buckets, where pairs that are far
-apart or known from an earlier table are pruned. The tickers left over fetch their profiles, and the true
-correlation decides. A bucket too large for one task is cut into tiles.
+Estimation Techniques from Rounding Algorithms", 2002). Each of many hash tables buckets the tickers by a
+few of those bits, and tickers that share a bucket and have close signatures are candidates.
+
+The signatures, a tenth of a profile each, are dealt into a few blocks, and every pair of blocks goes through
+all tables in one task. So a signature moves once per block, however many tables there are. Only the tickers
+with a candidate fetch their profiles, and the true correlation decides among those that candidates connect.
 
 The guarantee is the same at every size: no link is false, and a pair right at the threshold is missed
 with at most ``miss_chance``, a stronger one far less often.
 """
 
+import itertools
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closebook.distributed.checkpoints import checkpoint, checkpoint_counted
 from closebook.distributed.graphs import connected_groups
-from closebook.distributed.skew import HotKeys, broadcast_if_few
+from closebook.distributed.skew import HotKeys
 from closebook.functions import vectors
 from closebook.operators.profiles import ReturnProfiles
 
@@ -34,18 +36,14 @@ SIGNATURE_BITS = 1_536
 # The fewest bits of a hash table, however few the tickers are.
 MIN_TABLE_BITS = 4
 
-# About this many signatures are compared with one another, or with as many others, as one matrix.
+# This many profiles are compared with one another, or with as many others, as one matrix.
 TILE_SIZE = 1_000
 
-# A bucket of more tiles than this is searched for a crowd of near copies before its tiles meet.
-CROWD_TILES = 16
-
-_BUCKET = ["table_no", "code"]
-_ENTRY = ["requested_symbol", "table_no"]
-_TILE_PAIR = [*_BUCKET, "low_tile", "high_tile"]
+# A block holds at most about this many tiles' worth of signatures, and a task two blocks.
+BLOCK_TILES = 150
 
-# Turns a tile's tickers and its linked pairs, as two arrays of row numbers and their correlations, into rows.
-_Report = Callable[[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray], pa.Table]
+# Candidates of more tiles than this are searched for a crowd of near copies before all their tiles meet.
+CROWD_TILES = 16
 
 
 @dataclass(frozen=True)
@@ -59,74 +57,53 @@ class HashTables:
 
     @classmethod
     def sized_for(cls, tickers: int, threshold: float, miss_chance: float, tile_size: int) -> "HashTables":
-        """Bits for buckets of half a tile. Pruning and bucketing may each lose a third of ``miss_chance``."""
+        """Bits with which all of a ticker's buckets add up to half a tile.
+
+        Pruning and bucketing may each lose a third of ``miss_chance``.
+        """
         if not 0 < miss_chance < 1:
             raise ValueError(f"The chance of a miss must lie between 0 and 1, not at {miss_chance}.")
-        bits = math.ceil(math.log2(max(2 * tickers / tile_size, 2**MIN_TABLE_BITS)))
         flip, distances = math.acos(threshold) / math.pi, np.arange(SIGNATURE_BITS + 1)
         chances = reduce(np.convolve, [(1 - flip, flip)] * SIGNATURE_BITS)
         kept = chances[::-1].cumsum()[::-1] > miss_chance / 3
-        apart = 1 - (1 - distances[kept] / SIGNATURE_BITS) ** bits
-        count = bisect_left(range(2**31), True, key=lambda tables: chances[kept] @ apart**tables <= miss_chance / 3)
-        return cls(count, bits, int(distances[kept][-1]))
+        for bits in itertools.count(MIN_TABLE_BITS):
+            apart = 1 - (1 - distances[kept] / SIGNATURE_BITS) ** bits
+            count = bisect_left(range(2**31), True, key=lambda tables: chances[kept] @ apart**tables <= miss_chance / 3)
+            # Once the buckets far outnumber the tickers, a further bit costs more in tables than it saves.
+            if count * tickers / 2**bits <= tile_size / 2 or 2**bits >= 2 * tickers:
+                return cls(count, bits, int(distances[kept][-1]))
 
     def places(self) -> np.ndarray:
         """The signature bits that each table reads."""
         return np.random.default_rng([self.seed, self.bits]).integers(SIGNATURE_BITS, size=(self.count, self.bits))
 
     def signed(self, profiles: DataFrame) -> DataFrame:
-        """Each ticker's ``signature``, and its bucket in each table as ``codes``."""
-        places, seed = self.places(), self.seed
+        """Each ticker's ``signature``."""
+        seed = self.seed
 
-        @F.arrow_udf("signature array<bigint>, codes array<bigint>")
+        @F.arrow_udf("array<bigint>")
         def sign(profile: pa.Array) -> pa.Array:
-            signatures = vectors.hyperplane_signatures(vectors.to_matrix(profile), SIGNATURE_BITS, seed)
-            columns = [vectors.to_lists(signatures), vectors.to_lists(vectors.bucket_codes(signatures, places))]
-            return pa.StructArray.from_arrays(columns, ["signature", "codes"])
-
-        return checkpoint(profiles.withColumn("signed", sign("profile")).select("requested_symbol", "signed.*"))
+            return vectors.to_lists(vectors.hyperplane_signatures(vectors.to_matrix(profile), SIGNATURE_BITS, seed))
 
-
-@dataclass(frozen=True)
-class _Search:
-    """The two steps in which tiles of entries are compared: by signature, and then what is left by profile."""
-
-    profiles: DataFrame
-    tables: HashTables
-    threshold: float
-
-    def compare(self, entries: DataFrame, keys: Sequence[str], report: _Report, schema: str) -> DataFrame:
-        places, max_distance, threshold = self.tables.places(), self.tables.max_distance, self.threshold
-
-        def with_a_candidate(tiles: pa.Table) -> pa.Table:
-            return tiles.take(np.union1d(*vectors.candidate_rows(tiles, places, max_distance)))
-
-        def verified(tiles: pa.Table) -> pa.Table:
-            one, other = vectors.candidate_rows(tiles, places, max_distance)
-            correlation = vectors.products_of(vectors.to_matrix(tiles["profile"]), one, other)
-            linked = correlation >= threshold
-            return report(tiles["requested_symbol"], one[linked], other[linked], correlation[linked])
-
-        light = entries.select(*keys, "requested_symbol", "signature", "tile", "partner_tile")
-        survivors = light.groupBy(*keys).applyInArrow(with_a_candidate, light.schema)
-        # Spark underestimates arrays, and without the hint would broadcast profiles that are too large for it.
-        loaded = survivors.join(self.profiles.hint("merge"), "requested_symbol")
-        return loaded.groupBy(*keys).applyInArrow(verified, schema)
+        return profiles.select("requested_symbol", sign("profile").alias("signature"))
 
 
 def correlated_pairs(
     profiles: ReturnProfiles, threshold: float = MIN_CORRELATION, miss_chance: float = 1e-3, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """``symbol_a, symbol_b, correlation`` for the pairs at or above the threshold, each at most once."""
-    tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
 
-    def all_pairs(symbols: pa.ChunkedArray, one: np.ndarray, other: np.ndarray, correlation: np.ndarray) -> pa.Table:
-        return pa.table({"one": symbols.take(one), "other": symbols.take(other), "correlation": correlation})
+    def all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols, matrix, left, right = vectors.read_sides(batches, "profile")
+        for tiles in itertools.product(vectors.tiles_of(left, tile_size), vectors.tiles_of(right, tile_size)):
+            one, other, correlation = vectors.linked_rows(matrix, *tiles, threshold)
+            pairs = pa.record_batch({"one": symbols.take(one), "other": symbols.take(other), "value": correlation})
+            yield pairs.filter(one < other) if left is right else pairs
 
-    tiles = _tile_pairs(_bucket_entries(tables.signed(profiles.rows)), tile_size)
-    search = _Search(profiles.rows, tables, threshold)
-    pairs = search.compare(tiles, _TILE_PAIR, all_pairs, "one string, other string, correlation double")
-    return pairs.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
+    candidates = _candidates(profiles, threshold, miss_chance, tile_size)
+    return candidates.applyInArrow(all_pairs, "one string, other string, value double").selectExpr(
+        "least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "value AS correlation"
+    )
 
 
 def comovement_groups(
@@ -136,16 +113,9 @@ def comovement_groups(
 
     By default the weakest link is missed once in a trillion.
     """
-    tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
-    search, coded = _Search(profiles.rows, tables, threshold), tables.signed(profiles.rows)
-    crowded = HotKeys.find(_bucket_entries(coded), _BUCKET, CROWD_TILES * tile_size, profiles.count)
-    if crowded:
-        links = _links_with_crowds(search, coded, crowded, tile_size)
-    else:
-        links = _spanning_links(search, _tile_pairs(_bucket_entries(coded), tile_size), _TILE_PAIR)
-
-    groups = connected_groups(links)
-    members = profiles.rows.join(_by_ticker(groups), "requested_symbol", "left").selectExpr(
+    links = _spanning_links(_candidates(profiles, threshold, miss_chance, tile_size), threshold, tile_size)
+    groups = connected_groups(links).withColumnRenamed("name", "requested_symbol")
+    members = profiles.rows.join(groups, "requested_symbol", "left").selectExpr(
         "requested_symbol", "coalesce(root, requested_symbol) AS group_symbol"
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
@@ -153,76 +123,50 @@ def comovement_groups(
     return large_groups.join(members, sizes, "requested_symbol").select(*members.columns, "group_size")
 
 
-def _by_ticker(groups: DataFrame) -> DataFrame:
-    return groups.withColumnRenamed("name", "requested_symbol")
-
-
-def _bucket_entries(coded: DataFrame) -> DataFrame:
-    return coded.selectExpr("*", "false AS linked", "posexplode(codes) AS (table_no, code)")
+def _block_pairs(rows: DataFrame, row_count: int, block_size: int) -> GroupedData:
+    """A copy of each ticker's row for every ``partner`` of its ``block``, grouped by ``block_pair``, each in a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(row_count / block_size, math.sqrt(2 * cores)))
+    return (
+        rows.withColumn("block", F.pmod(F.xxhash64("requested_symbol"), blocks).cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .selectExpr("* EXCEPT (low, high)", "int(high * (high + 1) div 2 + low) AS block_pair")
+        .repartitionById(blocks * (blocks + 1) // 2, "block_pair")
+        .groupBy("block_pair")
+    )
 
 
-def _links_with_crowds(search: _Search, coded: DataFrame, crowded: HotKeys, tile_size: int) -> DataFrame:
-    """Connect each crowd of near copies cheaply first, so that its members need not all meet one another.
+def _candidates(profiles: ReturnProfiles, threshold: float, miss_chance: float, tile_size: int) -> GroupedData:
+    """The tickers that have a candidate in a pair of blocks, with their profiles.
 
-    The entries of a crowded bucket are dealt into tiles twice, in different ways, and compared only
-    within a tile. The second deal joins up what the tiles of the first have connected.
+    They are grouped in bundles of about a tile; tickers that candidates connect share one however many they are.
     """
-    _, entries = crowded.split(_bucket_entries(coded))
-    dealt = crowded.dealt(entries.withColumn("deal", F.explode(F.lit([1, 2]))), [*_ENTRY, "deal"], "part")
-    tile = F.col("part") * CROWD_TILES + F.pmod(F.hash(*_ENTRY, "deal"), CROWD_TILES)
-    tiles = dealt.withColumns(dict.fromkeys(("tile", "partner_tile", "low_tile", "high_tile"), tile))
-    crowds = connected_groups(_spanning_links(search, tiles, [*_TILE_PAIR, "deal"]))
-
-    known = _bucket_entries(coded.join(_by_ticker(crowds), "requested_symbol", "left"))
-    others = _spanning_links(search, _tile_pairs(_mark_largest_group(known, crowded), tile_size), _TILE_PAIR)
-    return others.union(crowds.selectExpr("root AS low", "name AS high"))
-
-
-def _mark_largest_group(entries: DataFrame, crowded: HotKeys) -> DataFrame:
-    """Mark as ``linked`` the entries of the largest group known so far in each bucket."""
-    largest = entries.where("root IS NOT NULL").groupBy(*_BUCKET, "root").count()
-    largest = largest.groupBy(*_BUCKET).agg(F.max(F.struct("count", "root")).root.alias("largest"))
-    marked = crowded.join(entries, largest, "requested_symbol", "left")
-    return marked.withColumn("linked", F.expr("(root = largest) IS TRUE"))
-
+    tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
+    places, max_distance = tables.places(), tables.max_distance
 
-def _tile_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
-    """A copy of each entry for every pair of tiles of its bucket, ``low_tile`` and ``high_tile``, that can hold news.
+    def with_a_candidate(blocks: pa.Table) -> pa.Table:
+        _, signatures, left, right = vectors.read_sides(blocks.to_batches(), "signature")
+        roots = vectors.candidate_roots(signatures, left, right, places, max_distance)
+        rows, bundles = vectors.bundled(roots, left, right, tile_size)
+        return blocks.drop_columns("signature").take(rows).append_column("bundle", pa.array(bundles))
 
-    ``linked`` entries are known to belong together. They get tiles of their own, numbered after the
-    open ones, and these are paired with open tiles only.
-    """
-    tile_counts, crowded_count = checkpoint_counted(
-        entries.groupBy(*_BUCKET)
-        .agg(
-            F.ceil(F.count_if(~F.col("linked")) / tile_size).alias("open_tiles"),
-            F.ceil(F.count_if("linked") / tile_size).alias("linked_tiles"),
-        )
-        .where("open_tiles > 1 OR linked_tiles > 0")
-    )
-    return (
-        entries.join(broadcast_if_few(tile_counts, crowded_count), _BUCKET, "left")
-        .fillna({"open_tiles": 1, "linked_tiles": 0})
-        .where("open_tiles > 0")
-        .withColumn("draw", F.xxhash64(*_ENTRY))
-        .selectExpr(
-            *_BUCKET,
-            "requested_symbol",
-            "signature",
-            "IF(linked, open_tiles + pmod(draw, linked_tiles), pmod(draw, open_tiles)) AS tile",
-            "explode(sequence(0, open_tiles + IF(linked, 0, linked_tiles) - 1)) AS partner_tile",
-        )
-        .selectExpr("*", "least(tile, partner_tile) AS low_tile", "greatest(tile, partner_tile) AS high_tile")
-    )
+    pairs = _block_pairs(tables.signed(profiles.rows), profiles.count, BLOCK_TILES * tile_size)
+    schema = "requested_symbol string, block int, partner int, block_pair int, bundle bigint"
+    # Spark underestimates arrays, and without the hint would broadcast profiles that are too large for it.
+    loaded = pairs.applyInArrow(with_a_candidate, schema).join(profiles.rows.hint("merge"), "requested_symbol")
+    return loaded.groupBy("block_pair", "bundle")
 
 
-def _spanning_links(search: _Search, tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``low, high`` links that connect what the pairs of each group of tiles connect, one per ticker at most."""
+def _spanning_links(candidates: GroupedData, threshold: float, tile_size: int) -> DataFrame:
+    """``low, high`` links that connect what the pairs of each bundle connect, one per ticker at most."""
+    crowd_size = CROWD_TILES * tile_size
 
-    def forest(symbols: pa.ChunkedArray, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.Table:
-        roots = vectors.smallest_connected(len(symbols), one, other)
+    def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols, matrix, left, right = vectors.read_sides(batches, "profile")
+        roots = vectors.linked_roots(matrix, left, right, threshold, tile_size, len(matrix) > crowd_size)
         attached = np.flatnonzero(roots != np.arange(len(symbols)))
-        return pa.table({"one": symbols.take(attached), "other": symbols.take(roots[attached])})
+        yield pa.record_batch({"one": symbols.take(attached), "other": symbols.take(roots[attached])})
 
-    links = search.compare(tiles, keys, forest, "one string, other string")
+    links = candidates.applyInArrow(forest, "one string, other string")
     return links.selectExpr("least(one, other) AS low", "greatest(one, other) AS high")

@@ -1,6 +1,7 @@
 """Profiles, correlated pairs and groups against comparing every pair."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from closebook.operators.profiles import ReturnProfiles, return_profiles
 from closebook.sources.tables import read_tables
 from tests import brute_force
 from tests.comparing import assert_same_rows
+from tests.measuring import shuffled_bytes, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +115,43 @@ def test_comparisons_grow_far_slower_than_the_pairs():
         return tables.count * tickers**2 / 2**tables.bits
 
     assert comparisons(10**9) / comparisons(10**6) < 1_000**1.3
+
+
+def test_the_hash_tables_that_a_surer_search_needs_add_nothing_to_its_shuffles(spark, profiles):
+    for shuffled in (shuffled_rows, shuffled_bytes):
+        rough = shuffled(spark, lambda: comovement_groups(profiles, miss_chance=1e-2).collect())
+        assert shuffled(spark, lambda: comovement_groups(profiles).collect()) < 1.5 * rough
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_every_close_pair_that_shares_a_bucket_gets_into_one_bundle(monkeypatch, blocks):
+    monkeypatch.setattr(vectors, "_LISTED_PAIRS", 500)
+    random = np.random.default_rng(2)
+    matrix = np.tile(random.standard_normal((201, 60)), (3, 1)) + 0.4 * random.standard_normal((603, 60))
+    tables = HashTables(count=3, bits=5, max_distance=280)
+    signatures = vectors.hyperplane_signatures(matrix, correlation.SIGNATURE_BITS, tables.seed)
+    sides = np.unpackbits(signatures.view(np.uint8), axis=1)
+    share_a_bucket = (sides[:, None, tables.places()] == sides[None, :, tables.places()]).all(axis=3).any(axis=2)
+    are_close = np.bitwise_count((signatures[:, None] ^ signatures).view(np.uint64)).sum(axis=2) <= 280
+    left = np.arange(0, 603, blocks)
+    right = left if blocks == 1 else np.arange(1, 603, 2)
+
+    roots = vectors.candidate_roots(signatures, left, right, tables.places(), tables.max_distance)
+    bundles = dict(zip(*vectors.bundled(roots, left, right, size=1)))
+    wanted = [(a, b) for a, b in np.argwhere(share_a_bucket & are_close) if a != b and a in left and b in right]
+    assert len(set(bundles.values())) > 100 and all(bundles[a] == bundles[b] for a, b in wanted)
+
+
+def test_the_members_of_a_crowd_do_not_all_meet(monkeypatch):
+    compared = {name: Mock(wraps=getattr(vectors, name)) for name in ("_close_pairs", "linked_rows")}
+    for name, watched in compared.items():
+        monkeypatch.setattr(vectors, name, watched)
+    matrix = 1 + 0.05 * np.random.default_rng(3).standard_normal((4_000, 60))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    tables, sides = HashTables.sized_for(4_000, 0.9, 1e-12, 100), np.split(np.arange(4_000), 2)
+    signatures = vectors.hyperplane_signatures(matrix, correlation.SIGNATURE_BITS, tables.seed)
+
+    assert not vectors.candidate_roots(signatures, *sides, tables.places(), tables.max_distance).any()
+    assert not vectors.linked_roots(matrix, *sides, 0.9, tile_size=100, crowded=True).any()
+    assert sum(len(call.args[1]) for call in compared["_close_pairs"].call_args_list) < 10 * 4_000
+    assert compared["linked_rows"].call_count == 2 * 40
