@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields
 from functools import partial, reduce
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.defaults import CHEAPEST_FIRST
@@ -16,7 +16,14 @@ from closebook.functions.columns import named
 from closebook.jobs.ingest import listed_closes, parse_answers
 from closebook.jobs.loading import load_price_lines
 from closebook.jobs.reports import ReportOptions, write_report
-from closebook.operators.bars import rejected_prices, usable_prices
+from closebook.operators.bars import (
+    DAYS_PER_WEEK,
+    by_ticker_week,
+    per_weekday,
+    rejected_prices,
+    spread_by_ticker,
+    usable_prices,
+)
 from closebook.operators.companies import vendor_symbols
 from closebook.operators.portfolio.allocation import check_strategy
 from closebook.operators.updates import BAR_KEYS, standing_closes, unusable_updates
@@ -94,14 +101,23 @@ def consolidate(
 
 
 def most_trusted_closes(offers: Mapping[str, DataFrame]) -> DataFrame:
-    """For each ticker and day, the close of the first source that has one, in a single hash aggregate.
+    """For each ticker and day, the close of the first source that has one. The sources meet as packed weeks.
 
     Adds that ``source``, the ``source_count`` and whether the sources' closes are ``disputed``. Of a
     source's several closes the largest counts, and a null close withdraws the bar.
     """
+
+    def closes_of(rank: int) -> Column:
+        closes = F.when(F.col("rank") == rank, F.col("closes"))
+        return F.array(*(F.max(F.get(closes, weekday)) for weekday in range(DAYS_PER_WEEK)))
+
     tables = enumerate(offers.values())
     ranked = (rows.select(*BAR_KEYS, "close_price", F.lit(rank).alias("rank")) for rank, rows in tables)
-    closes = {source: F.max(F.when(F.col("rank") == rank, F.col("close_price"))) for rank, source in enumerate(offers)}
+    withdrawn_mask = F.expr("bit_or(IF(close_price IS NULL, 1 << weekday, 0))")
+    weeks = by_ticker_week(reduce(DataFrame.union, ranked), "rank").agg(
+        *named(closes=per_weekday(F.max, "close_price"), withdrawn_mask=withdrawn_mask)
+    )
+    by_source = {source: closes_of(rank) for rank, source in enumerate(offers)}
     verdict = named(
         close_price=F.coalesce(*offers),
         source=F.coalesce(*(F.when(F.isnotnull(source), source) for source in offers)),
@@ -109,11 +125,14 @@ def most_trusted_closes(offers: Mapping[str, DataFrame]) -> DataFrame:
         disputed=F.array_min(F.array(*offers)) != F.array_max(F.array(*offers)),
     )
     return (
-        reduce(DataFrame.union, ranked)
-        .groupBy(*BAR_KEYS)
-        .agg(*named(withdrawn=F.bool_or(F.isnull("close_price")), **closes))
-        .where("NOT withdrawn")
+        spread_by_ticker(weeks)
+        .groupBy("requested_symbol", "week_start")
+        .agg(*named(withdrawn_mask=F.bit_or("withdrawn_mask"), **by_source))
+        .select("requested_symbol", "week_start", "withdrawn_mask", F.posexplode_outer(F.arrays_zip(*offers)))
+        .where("getbit(withdrawn_mask, pos) = 0")
+        .selectExpr("requested_symbol", "date_add(week_start, pos) AS trade_date", "col.*")
         .select(*BAR_KEYS, *verdict)
+        .where("source_count > 0")
     )
 
 

@@ -9,6 +9,7 @@ aggregate which does most of its work before the shuffle, and it shuffles a fift
 grouping by day would.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 from closebook.functions.columns import ColumnOrName, as_column, named
 from closebook.functions.dates import Period, monday_of
 from closebook.functions.prices import is_usable
+from closebook.sources.folders import input_bytes
 
 DAYS_PER_WEEK = 7
 
+# A task that works ticker by ticker gets the bars of this much input: about a million, from Parquet.
+TASK_BYTES = 4_000_000
+
 
 def per_ticker(order: ColumnOrName = "trade_date") -> WindowSpec:
     """A window over one ticker's bars, or over its weeks or months. Never use it on raw rows."""
@@ -106,6 +111,18 @@ def unpack_weeks(weeks: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def spread_by_ticker(weeks: DataFrame) -> DataFrame:
+    """Bring each ticker's weeks together, in a number of tasks that grows with the files they come from.
+
+    Left to itself, Spark fills a task by the compressed size of the packed rows, and their bars then
+    take ten times as much memory.
+    """
+    if not (size := input_bytes(weeks)):
+        return weeks.repartition("requested_symbol")
+    cores = weeks.sparkSession.sparkContext.defaultParallelism
+    return weeks.repartition(max(math.ceil(size / TASK_BYTES), cores), "requested_symbol")
+
+
 def _in_ticker_order(weeks: DataFrame) -> DataFrame:
     """Shuffle and sort while the rows are still packed, which leaves later windows nothing to move."""
     return weeks.repartition("requested_symbol").sortWithinPartitions("requested_symbol", "week_start")

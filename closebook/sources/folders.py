@@ -1,8 +1,12 @@
 """Looking at folders through Hadoop's file systems, so that any store Spark can read from will do."""
 
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The size of a table of many files is judged by about this many of them.
+PROBED_FILES = 32
 
 
 def subfolder_names(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
@@ -25,6 +29,13 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(path).getLength()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """About how large the files are that ``rows`` come from; 0 if they come from none."""
+    files = sorted(rows.inputFiles())
+    sizes = [folder_bytes(rows.sparkSession, unquote(file)) for file in files[:: len(files) // PROBED_FILES + 1]]
+    return sum(sizes) * len(files) // len(sizes) if files else 0
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small file over any earlier file of the target's name; never into or over a folder."""
     (source_path, source_files), (target_path, target_files) = _locate(spark, source), _locate(spark, target)
