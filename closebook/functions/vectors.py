@@ -36,9 +36,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 def exponential_average(histories: pa.Array, span: int) -> pa.Array:
     """Smooth each list by itself, starting from its first value."""
     offsets = np.concatenate([[0], histories.value_lengths().to_numpy().cumsum()]).astype(np.int32)
-    owners = histories.value_parent_indices().to_numpy()
-    values = pd.Series(histories.flatten().to_numpy())
-    return pa.ListArray.from_arrays(offsets, values.groupby(owners).ewm(span=span, adjust=False).mean().to_numpy())
+    values = histories.flatten().to_numpy()
+    averages = np.empty(len(values))
+    # Grouping the batch by list instead would build indexes of many times its size.
+    for start, end in itertools.pairwise(offsets):
+        averages[start:end] = pd.Series(values[start:end]).ewm(span=span, adjust=False).mean().to_numpy()
+    return pa.ListArray.from_arrays(offsets, averages)
 
 
 def unit_vectors(entries: pa.Array, width: int) -> pa.Array:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closebook.functions.arrays import count_at_most, successive
 from closebook.functions.columns import ColumnOrName
 from closebook.functions.prices import relative_change
-from closebook.operators.bars import packed_weeks, traded_days
+from closebook.operators.bars import packed_weeks, spread_by_ticker, traded_days
 
 
 def price_histories(prices: DataFrame) -> DataFrame:
@@ -19,8 +19,7 @@ def price_histories(prices: DataFrame) -> DataFrame:
     the last bar of each week, and ``week_returns`` its change since the week before.
     """
     return (
-        packed_weeks(prices)
-        .repartition("requested_symbol")
+        spread_by_ticker(packed_weeks(prices))
         .withColumn("days", traded_days())
         .groupBy("requested_symbol")
         .agg(F.sort_array(F.collect_list(F.struct("week_end", "week_close", "days", "closes"))).alias("weeks"))
