@@ -125,7 +125,7 @@ def spread_by_ticker(weeks: DataFrame) -> DataFrame:
 
 def _in_ticker_order(weeks: DataFrame) -> DataFrame:
     """Shuffle and sort while the rows are still packed, which leaves later windows nothing to move."""
-    return weeks.repartition("requested_symbol").sortWithinPartitions("requested_symbol", "week_start")
+    return spread_by_ticker(weeks).sortWithinPartitions("requested_symbol", "week_start")
 
 
 def daily_bars(prices: DataFrame) -> DataFrame:
