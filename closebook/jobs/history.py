@@ -13,7 +13,7 @@ from closebook.operators import sketches
 from closebook.operators.bars import bars_with_symbol, daily_bars, rejected_prices
 from closebook.operators.revisions import revision_history
 from closebook.operators.updates import BAR_KEYS, UPDATE_ORDER, unusable_updates, usable_updates, with_published_on
-from closebook.sources.stored import OnceOnlyTable, VersionedTable
+from closebook.sources.stored import OnceOnlyTable, TouchedKeys, VersionedTable
 from closebook.sources.tables import SCHEMAS, read_parquet, save_table
 
 log = logging.getLogger(__name__)
@@ -102,3 +102,7 @@ class PriceTable:
     def bars(self, before: int | None = None) -> DataFrame:
         """The standing bars, with the ``update_id`` that set each or null for an untouched one."""
         return self.closes.read(before).where("close_price IS NOT NULL").drop("published_at")
+
+    def bars_of(self, tickers: TouchedKeys, before: int | None = None) -> DataFrame:
+        """What ``bars`` gives for some tickers, without moving the bars of the others."""
+        return self.closes.rows_of(tickers, before).where("close_price IS NOT NULL").drop("published_at")

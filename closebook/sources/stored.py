@@ -12,7 +12,7 @@ A *bucketed* table divides each folder by a hash of its first key, so that a bat
 keys opens only their files.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 from itertools import islice
 from typing import Any, NamedTuple
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from closebook.distributed.checkpoints import observed
 from closebook.distributed.ordering import newest_per_key
+from closebook.distributed.skew import broadcast_if_few
 from closebook.functions.dates import day_numbers, is_among
 from closebook.sources.folders import folder_bytes, subfolder_names
 from closebook.sources.versions import MARK_FINISHED, current_files, finished_version, next_version
@@ -49,12 +50,17 @@ class _Parts(NamedTuple):
 
 
 class TouchedKeys:
-    """The values that one column has in a batch, and their buckets if they are few."""
+    """The values that one column has in a batch, and their buckets if they are few.
 
-    def __init__(self, batch: DataFrame, key: str) -> None:
+    With a counted ``row_count`` of the batch, a table can be searched for them without being shuffled.
+    """
+
+    def __init__(self, batch: DataFrame, key: str, row_count: int | None = None) -> None:
         self.key, self.rows = key, batch.select(key).distinct()
         found = self.rows.select(key, _bucket_of(key)).head(PUSHDOWN_LIMIT + 1)
         self.buckets = dict(found) if len(found) <= PUSHDOWN_LIMIT else None
+        if row_count is not None:
+            self.rows = broadcast_if_few(self.rows, row_count)
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the values. A few are named in the scan, which then skips all other row groups."""
@@ -234,11 +240,18 @@ class VersionedTable(BatchTable):
         return self.write(batch_id, self._newest(rows), **measures)
 
     def read(self, before: int | None = None) -> DataFrame:
+        return self._standing(before, self._load)
+
+    def rows_of(self, touched: TouchedKeys, before: int | None = None) -> DataFrame:
+        """Other keys are dropped as the folders are read. Spark would first join all of the snapshot to the batches."""
+        return self._standing(before, lambda folders: touched.among(self._load(folders)))
+
+    def _standing(self, before: int | None, load: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
         snapshot, batches = self._parts(before)
-        changes = self._load(batches)
+        changes = load(batches)
         if not snapshot:
             return self._newest(changes) if len(batches) > 1 else changes
-        folded, has_version = self._load(snapshot), self._has_version()
+        folded, has_version = load(snapshot), self._has_version()
         untouched = folded.where(~has_version).join(changes, self.keys, "left_anti")
         return self._newest(folded.where(has_version).union(changes)).unionByName(untouched)
 

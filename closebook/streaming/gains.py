@@ -50,8 +50,8 @@ class RunningGains(FeedJob):
         ends = touched.where("NOT lost_an_end").drop("lost_an_end")
         if lost_count:
             lost = touched.where("lost_an_end").select("requested_symbol")
-            recomputed = span_ends(TouchedKeys(lost, "requested_symbol").among(self.prices.bars(before=batch_id + 1)))
-            ends = ends.unionByName(lost.join(recomputed, "requested_symbol", "left"))
+            bars = self.prices.bars_of(TouchedKeys(lost, "requested_symbol", lost_count), before=batch_id + 1)
+            ends = ends.unionByName(lost.join(span_ends(bars), "requested_symbol", "left"))
         self.gains.merge(batch_id, with_relative_gain(ends), removed=F.isnull("start_date"))
         return old_gains
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from closebook.sources import stored
 from closebook.sources.stored import BatchTable, KeyedTable, OnceOnlyTable, VersionedTable
-from tests.building import day
+from closebook.streaming.gains import RefreshedGains
+from tests.building import day, instant
+from tests.measuring import shuffled_bytes
 
 NAMED = "name string, value int"
 VERSIONED = "name string, value int, version int"
@@ -86,3 +88,22 @@ def test_an_older_version_never_wins_even_after_a_fold(spark, frame, tmp_path, m
     assert len(list(tmp_path.glob("snapshot-*"))) == 2
     assert sorted(table.read().collect()) == [("a", 9, 9), ("b", 1, 1), ("c", 0, None), ("d", 6, 6)]
     assert sorted(table.touched_by(2, "name != 'd'").collect()) == [("a", 9, 9), ("b", 1, 1)]
+
+
+def test_withdrawn_ends_are_replaced_without_shuffling_the_bars_of_other_tickers(spark, frame, tmp_path):
+    session, lost = spark.newSession(), stored.PUSHDOWN_LIMIT + 1
+    # As with a large feed, no table is small enough for Spark to broadcast it unasked.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    prices = session.range(1_000_000).selectExpr(
+        "concat('T', id div 100) AS requested_symbol",
+        "date_add(DATE '2025-01-01', int(id % 100)) AS trade_date",
+        "sqrt(id + 1) AS close_price",
+    )
+    job = RefreshedGains(session, str(tmp_path))
+    job.load_history(prices)
+    published = instant("2025-06-01T12:00")
+    withdrawals = frame("price_updates", [(n, f"T{n}", day("2025-01-01"), None, True, published) for n in range(lost)])
+
+    assert shuffled_bytes(session, lambda: job.apply(withdrawals, 0)) < 2_000_000
+    moved = job.result().where("start_date != '2025-01-01'").select("requested_symbol", "start_date")
+    assert dict(moved.collect()) == {f"T{n}": day("2025-01-02") for n in range(lost)}
