@@ -155,3 +155,9 @@ def test_the_members_of_a_crowd_do_not_all_meet(monkeypatch):
     assert not vectors.linked_roots(matrix, *sides, 0.9, tile_size=100, crowded=True).any()
     assert sum(len(call.args[1]) for call in compared["_close_pairs"].call_args_list) < 10 * 4_000
     assert compared["linked_rows"].call_count == 2 * 40
+
+
+@pytest.mark.parametrize("tickers", [30_000, 300_000, 2_000_000])
+def test_a_ticker_meets_no_more_others_in_a_larger_market(tickers):
+    tables = HashTables.sized_for(tickers, 0.9, 1e-3, TILE_SIZE)
+    assert tables.count * tickers / 2**tables.bits <= TILE_SIZE / 2
