@@ -10,6 +10,7 @@ from closebook.functions.columns import ColumnOrName, as_column
 MONEY = "decimal(28, 4)"
 SMALLEST_AMOUNT = 0.0001
 MONEY_LIMIT = 1e24
+RETURN_LIMIT = 0.1
 
 
 def is_usable(close: ColumnOrName) -> Column:
@@ -29,7 +30,7 @@ def monthly_growth(ratio: ColumnOrName, months: int) -> Column:
     return F.pow(ratio, 1 / months) - 1
 
 
-def clipped(change: ColumnOrName, limit: float = 0.1) -> Column:
+def clipped(change: ColumnOrName, limit: float = RETURN_LIMIT) -> Column:
     """A return kept within the limit either way, so that splits and bad quotes do not dominate. Null stays null."""
     change = as_column(change)
     return F.when(change > limit, limit).when(change < -limit, -limit).otherwise(change)

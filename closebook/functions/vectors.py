@@ -12,9 +12,12 @@ from pyspark import cloudpickle
 # Tasks receive these functions with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About this many pairs are listed at a time, and this many of them compared, which then fit the processor's cache.
-_LISTED_PAIRS = 1_000_000
-_COMPARED_PAIRS = 2_000
+# About this many pairs are listed at a time, and this many of their words compared, to fit the processor's cache.
+_LISTED_PAIRS = 60_000
+_COMPARED_WORDS = 32_000
+
+# The leading words of a signature, which are compared before the rest is fetched.
+HEAD_WORDS = 4
 
 # Crowds of near copies are looked for in this many hash tables.
 _CROWD_TABLES = 8
@@ -44,13 +47,28 @@ def exponential_average(histories: pa.Array, span: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, averages)
 
 
-def unit_vectors(entries: pa.Array, width: int) -> pa.Array:
-    """Lists of ``struct<slot, value>`` as dense vectors, zero elsewhere, then centred and scaled to length 1."""
-    flat = entries.flatten()
-    dense = np.zeros((len(entries), width))
-    dense[entries.value_parent_indices().to_numpy(), flat.field("slot").to_numpy()] = flat.field("value").to_numpy()
-    dense -= dense.mean(axis=1, keepdims=True)
-    return to_lists(dense / np.linalg.norm(dense, axis=1, keepdims=True))
+def daily_returns(weeks: pa.Array, earlier_closes: pa.Array, days: np.ndarray) -> np.ndarray:
+    """For each list of weeks, its return on each of the sorted ``days``; NaN where there is none.
+
+    The weeks are ``struct<monday, closes>`` in date order. A list's first bar follows its earlier close, if it has one.
+    """
+    flat = weeks.flatten()
+    by_weekday = flat.field("closes").flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
+    week, weekday = np.nonzero(~np.isnan(by_weekday))
+    rows, closes = weeks.value_parent_indices().to_numpy()[week], by_weekday[week, weekday]
+    previous, firsts = np.roll(closes, 1), np.flatnonzero(np.diff(rows, prepend=-1))
+    previous[firsts] = earlier_closes.to_numpy(zero_copy_only=False)[rows[firsts]]
+    dates = flat.field("monday").to_numpy()[week] + weekday
+    wanted, returns = np.isin(dates, days), np.full((len(weeks), len(days)), np.nan)
+    with np.errstate(over="ignore"):
+        returns[rows[wanted], np.searchsorted(days, dates[wanted])] = (closes / previous - 1)[wanted]
+    return returns
+
+
+def unit_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows as lists, centred and scaled to length 1."""
+    centred = matrix - matrix.mean(axis=1, keepdims=True)
+    return to_lists(centred / np.linalg.norm(centred, axis=1, keepdims=True))
 
 
 def hyperplane_signatures(vectors: np.ndarray, bits: int, seed: int) -> np.ndarray:
@@ -61,13 +79,23 @@ def hyperplane_signatures(vectors: np.ndarray, bits: int, seed: int) -> np.ndarr
 
 def bucket_codes(signatures: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each signature and each table, a row of ``places``, the bits at those places as one integer."""
-    octets = np.ascontiguousarray(signatures.T).view(np.uint8).reshape(-1, len(signatures), 8)
-    codes = np.zeros((len(places), len(signatures)), np.int64)
-    for code, table in zip(codes, places.tolist()):
-        for place in table:
-            code <<= 1
-            code |= octets[place // 64, :, place // 8 % 8] & (128 >> place % 8) > 0
-    return codes.T
+    return np.stack(list(_codes_by_table(signatures, places)), axis=1)
+
+
+def _codes_by_table(signatures: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns of ``bucket_codes``. Bits are gathered in bytes, which take an eighth of the time of whole codes."""
+    by_word = np.ascontiguousarray(signatures.T).view(np.uint8).reshape(-1, len(signatures), 8)
+    octets = by_word.transpose(0, 2, 1).reshape(-1, len(signatures))
+    for table in places.tolist():
+        codes = np.zeros(len(signatures), np.int64)
+        for group in itertools.batched(table, 8):
+            gathered = np.zeros(len(signatures), np.uint8)
+            for place in group:
+                gathered += gathered
+                gathered += (octets[place // 8] & (128 >> place % 8) > 0).view(np.uint8)
+            codes <<= len(group)
+            codes |= gathered
+        yield codes
 
 
 def read_sides(batches: Iterable[pa.RecordBatch], column: str) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,44 +115,100 @@ def tiles_of(rows: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def candidate_roots(
-    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, places: np.ndarray, max_distance: int
+    signatures: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    places: np.ndarray,
+    max_distance: int,
+    max_head_distance: int = 64 * HEAD_WORDS,
 ) -> np.ndarray:
-    """A root for each row. A left and a right row that share a bucket and have close signatures get the same."""
-    by_word, roots = np.asfortranarray(signatures), np.arange(len(signatures))
+    """A root for each row. A left and a right row that share a bucket and have close signatures get the same.
+
+    Close signatures differ in at most ``max_distance`` bits, and their heads in at most ``max_head_distance``.
+    """
+    heads, roots = signatures[:, :HEAD_WORDS].copy(), np.arange(len(signatures))
     # Neighbours in a table's order connect most of a crowd, whose members then need not meet in any bucket.
-    for codes in bucket_codes(by_word, places[:_CROWD_TABLES]).T:
+    for codes in bucket_codes(signatures, places[:_CROWD_TABLES]).T:
         order = np.argsort(codes)
         roots = _joined(roots, *_close_pairs(signatures, order[:-1], order[1:], max_distance))
-    for table in places:
-        for one, other in _bucket_mates(bucket_codes(by_word, table[None]).ravel(), roots, left, right):
-            roots = _joined(roots, *_close_pairs(signatures, one, other, max_distance))
+    is_right = None if left is right else np.isin(np.arange(len(roots)), right)
+    for codes in _codes_by_table(signatures, places):
+        rows, mates = _bucket_mates(codes, roots, is_right)
+        by_bucket = heads.take(rows, axis=0)
+        for likely in _in_full_portions(_close_pairs(by_bucket, *portion, max_head_distance) for portion in mates):
+            roots = _joined(roots, *_close_pairs(signatures, *rows[likely], max_distance))
     return roots
 
 
 def _bucket_mates(
-    codes: np.ndarray, roots: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of a left and a right row that have the same code but not the same root, a portion at a time."""
-    size, is_one_block = len(roots), left is right
-    keys = codes * size + roots
-    left = left[np.isin(codes[left], codes[right], kind="table" if codes.max() < 2**26 else None)]
-    left, right = left[np.argsort(keys[left])], right[np.argsort(keys[right])]
-    bucket, own = codes[left] * size, keys[left]
-    bucket_start, own_start, own_end, bucket_end = np.searchsorted(keys[right], [bucket, own, own + 1, bucket + size])
-    for start, end in [(own_end, bucket_end), (bucket_start, own_start)][: 1 if is_one_block else 2]:
-        counts = end - start
-        cuts = np.searchsorted(counts.cumsum(), range(_LISTED_PAIRS, counts.sum(), _LISTED_PAIRS))
-        for rows, ends, mates in zip(*(np.split(column, cuts) for column in (left, end, counts))):
-            yield rows.repeat(mates), right[np.arange(mates.sum()) + (ends - mates.cumsum()).repeat(mates)]
+    codes: np.ndarray, roots: np.ndarray, is_right: np.ndarray | None
+) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+    """The rows in the order of their codes, and the pairs of places in it with the same code but not the same root.
+
+    Where there are two sides, a pair has a row from each.
+    """
+    root_bits = len(roots).bit_length()
+    rows, keys = _sorted_rows((codes << 1 | (0 if is_right is None else is_right)) << root_bits | roots)
+    starts, ends = _run_ends(keys if is_right is None else keys >> root_bits), _run_ends(keys >> (root_bits + 1))
+    places = np.flatnonzero(starts < ends)
+    starts, ends = starts[places], ends[places]
+    if is_right is None:
+        return rows, _listed_pairs(places, starts, ends)
+    # The right rows of a bucket follow its left ones. A left row skips the stretch of them that has its own root.
+    joined = np.flatnonzero((np.bincount(roots) > 1)[keys[places] & (2**root_bits - 1)])
+    own = keys[places[joined]] + 2**root_bits
+    own_starts, own_ends = np.searchsorted(keys, [own, own + 1])
+    before_own = _listed_pairs(places[joined], starts[joined], own_starts)
+    starts[joined] = own_ends
+    return rows, itertools.chain(before_own, _listed_pairs(places, starts, ends))
+
+
+def _sorted_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in the order of their keys, and those keys. Where both fit one word, they sort much faster as one."""
+    row_bits = len(keys).bit_length()
+    if keys.max() >> (63 - row_bits):
+        rows = np.argsort(keys)
+        return rows, keys[rows]
+    words = np.sort(keys << row_bits | np.arange(len(keys)))
+    return words & (2**row_bits - 1), words >> row_bits
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For each of the sorted values, the place after the last that equals it."""
+    changes = values[1:] != values[:-1]
+    return (np.flatnonzero(np.append(changes, True)) + 1)[np.append(False, changes).cumsum()]
+
+
+def _listed_pairs(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each place beside every number from its start to before its end, a portion at a time."""
+    counts = ends - starts
+    cuts = np.searchsorted(counts.cumsum(), range(_LISTED_PAIRS, counts.sum(), _LISTED_PAIRS))
+    for these, their_ends, mates in zip(*(np.split(column, cuts) for column in (places, ends, counts))):
+        owners = np.arange(len(these)).repeat(mates)
+        yield these[owners], np.arange(len(owners)) + (their_ends - mates.cumsum())[owners]
+
+
+def _in_full_portions(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Small portions of pairs put together, so that the roots of all rows are not renewed for each."""
+    held, count = [], 0
+    for portion in pairs:
+        held.append(portion)
+        count += len(portion[0])
+        if count >= _LISTED_PAIRS:
+            yield np.concatenate(held, axis=1)
+            held, count = [], 0
+    if count:
+        yield np.concatenate(held, axis=1)
 
 
 def _close_pairs(
     signatures: np.ndarray, one: np.ndarray, other: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    portions = zip(tiles_of(one, _COMPARED_PAIRS), tiles_of(other, _COMPARED_PAIRS))
+    size, ones = _COMPARED_WORDS // signatures.shape[1], np.ones(signatures.shape[1], np.float32)
+    portions = zip(tiles_of(one, size), tiles_of(other, size))
     differences = (signatures.take(these, axis=0) ^ signatures.take(those, axis=0) for these, those in portions)
-    distances = [np.einsum("ij->i", np.bitwise_count(words.view(np.uint64)), dtype=np.uint16) for words in differences]
-    close = np.concatenate(distances) <= max_distance
+    distances = [np.bitwise_count(words.view(np.uint64)).astype(np.float32) @ ones for words in differences]
+    close = np.flatnonzero(np.concatenate(distances) <= max_distance)
     return one[close], other[close]
 
 

@@ -2,7 +2,8 @@
 
 A profile's *signature* is the sides of 1,536 random hyperplanes that it lies on (Charikar, "Similarity
 Estimation Techniques from Rounding Algorithms", 2002). Each of many hash tables buckets the tickers by a
-few of those bits, and tickers that share a bucket and have close signatures are candidates.
+few of those bits, and tickers that share a bucket and have close signatures are candidates. Most bucket
+mates merely follow the same market, and the signatures' first 256 bits, their *heads*, tell them apart.
 
 The signatures, a tenth of a profile each, are dealt into a few blocks, and every pair of blocks goes through
 all tables in one task. So a signature moves once per block, however many tables there are. Only the tickers
@@ -32,6 +33,7 @@ from closebook.operators.profiles import ReturnProfiles
 MIN_CORRELATION = 0.9
 
 SIGNATURE_BITS = 1_536
+HEAD_BITS = 64 * vectors.HEAD_WORDS
 
 # The fewest bits of a hash table, however few the tickers are.
 MIN_TABLE_BITS = 4
@@ -48,30 +50,36 @@ CROWD_TILES = 16
 
 @dataclass(frozen=True)
 class HashTables:
-    """``count`` hash tables of ``bits`` signature bits each. Signatures beyond ``max_distance`` are no candidates."""
+    """``count`` hash tables of ``bits`` signature bits each.
+
+    Signatures beyond ``max_distance``, or with heads beyond ``max_head_distance``, are no candidates.
+    """
 
     count: int
     bits: int
     max_distance: int
     seed: int = 1
+    max_head_distance: int = HEAD_BITS
 
     @classmethod
     def sized_for(cls, tickers: int, threshold: float, miss_chance: float, tile_size: int) -> "HashTables":
         """Bits with which all of a ticker's buckets add up to half a tile.
 
-        Pruning and bucketing may each lose a third of ``miss_chance``.
+        Pruning and bucketing may each lose a third of ``miss_chance``, and the heads a thousandth.
         """
         if not 0 < miss_chance < 1:
             raise ValueError(f"The chance of a miss must lie between 0 and 1, not at {miss_chance}.")
         flip, distances = math.acos(threshold) / math.pi, np.arange(SIGNATURE_BITS + 1)
         chances = reduce(np.convolve, [(1 - flip, flip)] * SIGNATURE_BITS)
         kept = chances[::-1].cumsum()[::-1] > miss_chance / 3
+        head_chances = reduce(np.convolve, [(1 - flip, flip)] * HEAD_BITS)
+        max_head_distance = int(np.flatnonzero(head_chances[::-1].cumsum()[::-1] > miss_chance / 1_000)[-1])
         for bits in itertools.count(MIN_TABLE_BITS):
             apart = 1 - (1 - distances[kept] / SIGNATURE_BITS) ** bits
             count = bisect_left(range(2**31), True, key=lambda tables: chances[kept] @ apart**tables <= miss_chance / 3)
             # Once the buckets far outnumber the tickers, a further bit costs more in tables than it saves.
             if count * tickers / 2**bits <= tile_size / 2 or 2**bits >= 2 * tickers:
-                return cls(count, bits, int(distances[kept][-1]))
+                return cls(count, bits, int(distances[kept][-1]), max_head_distance=max_head_distance)
 
     def places(self) -> np.ndarray:
         """The signature bits that each table reads."""
@@ -143,11 +151,11 @@ def _candidates(profiles: ReturnProfiles, threshold: float, miss_chance: float,
     They are grouped in bundles of about a tile; tickers that candidates connect share one however many they are.
     """
     tables = HashTables.sized_for(profiles.count, threshold, miss_chance, tile_size)
-    places, max_distance = tables.places(), tables.max_distance
+    places, limits = tables.places(), (tables.max_distance, tables.max_head_distance)
 
     def with_a_candidate(blocks: pa.Table) -> pa.Table:
         _, signatures, left, right = vectors.read_sides(blocks.to_batches(), "signature")
-        roots = vectors.candidate_roots(signatures, left, right, places, max_distance)
+        roots = vectors.candidate_roots(signatures, left, right, places, *limits)
         rows, bundles = vectors.bundled(roots, left, right, tile_size)
         return blocks.drop_columns("signature").take(rows).append_column("bundle", pa.array(bundles))
 

@@ -14,8 +14,8 @@ from closebook.distributed.checkpoints import checkpoint_counted
 from closebook.functions import vectors
 from closebook.functions.columns import named
 from closebook.functions.dates import Period
-from closebook.functions.prices import clipped
-from closebook.operators.bars import daily_moves
+from closebook.functions.prices import RETURN_LIMIT
+from closebook.operators.bars import packed_weeks, spread_by_ticker
 from closebook.operators.calendar import TradingCalendar
 
 
@@ -50,22 +50,30 @@ def return_profiles(
     mean and scaled to length 1.
     """
     calendar = TradingCalendar.load(trading_days.where(period.holds()))
-    width = len(calendar.days)
+    days = np.array(calendar.days, "datetime64[D]").astype(np.int64)
 
-    @F.arrow_udf("array<double>")
-    def unit_vector(entries: pa.Array) -> pa.Array:
-        return vectors.unit_vectors(entries, width)
+    def eligible_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            returns = vectors.daily_returns(batch["weeks"], batch["earlier_close"], days)
+            values = np.nan_to_num(returns.clip(-RETURN_LIMIT, RETURN_LIMIT), copy=False)
+            eligible = ((~np.isnan(returns)).sum(axis=1) >= min_returns) & (values != values[:, :1]).any(axis=1)
+            if eligible.any():
+                symbols = batch["requested_symbol"].filter(eligible)
+                yield pa.record_batch({"requested_symbol": symbols, "profile": vectors.unit_vectors(values[eligible])})
 
-    daily_return, return_count = F.expr("close_price / previous_close - 1"), F.count("*")
-    entry = named(slot=calendar.last_session("trade_date") - 1, value=clipped(daily_return))
-    varies = (F.min("value") < F.max("value")) | ((return_count < width) & (F.max("value") != 0))
+    # The weeks stay packed, and of those before the period only the last close is of use.
+    is_earlier = F.col("week_end") < period.start
+    week = F.struct(F.unix_date("week_start").alias("monday"), "closes")
+    history = named(
+        weeks=F.sort_array(F.collect_list(F.when(~is_earlier, week))),
+        earlier_close=F.max_by("week_close", F.when(is_earlier, F.col("week_end"))),
+    )
+    weeks = packed_weeks(prices.where(F.col("trade_date") <= period.end))
     profiles = (
-        daily_moves(prices.where(F.col("trade_date") <= period.end))
-        .where(calendar.is_open("trade_date"))
-        .select("requested_symbol", *entry)
+        spread_by_ticker(weeks.withColumn("closes", F.when(~is_earlier, F.col("closes"))))
         .groupBy("requested_symbol")
-        .agg(*named(entries=F.collect_list(F.struct("slot", "value")), eligible=(return_count >= min_returns) & varies))
-        .where("eligible")
-        .select("requested_symbol", unit_vector("entries").alias("profile"))
+        .agg(*history)
+        .where("size(weeks) > 0")
+        .mapInArrow(eligible_profiles, "requested_symbol string, profile array<double>")
     )
     return ReturnProfiles(*checkpoint_counted(profiles), calendar.days)

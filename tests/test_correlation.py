@@ -1,6 +1,7 @@
 """Profiles, correlated pairs and groups against comparing every pair."""
 
 import math
+from datetime import date
 from unittest.mock import Mock
 
 import numpy as np
@@ -8,12 +9,14 @@ import pyarrow as pa
 import pytest
 
 from closebook.functions import vectors
+from closebook.functions.dates import Period
 from closebook.operators import correlation
 from closebook.operators.correlation import TILE_SIZE, HashTables, comovement_groups, correlated_pairs
 from closebook.operators.profiles import ReturnProfiles, return_profiles
 from closebook.sources.tables import read_tables
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.building import calendar_rows, price_rows, weekdays_between
+from tests.comparing import assert_same_rows, plan_of
 from tests.measuring import shuffled_bytes, shuffled_rows
 
 
@@ -161,3 +164,64 @@ def test_the_members_of_a_crowd_do_not_all_meet(monkeypatch):
 def test_a_ticker_meets_no_more_others_in_a_larger_market(tickers):
     tables = HashTables.sized_for(tickers, 0.9, 1e-3, TILE_SIZE)
     assert tables.count * tickers / 2**tables.bits <= TILE_SIZE / 2
+
+
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_tickers_that_only_share_a_market_are_told_apart_by_their_heads(monkeypatch, blocks):
+    random = np.random.default_rng(5)
+    moves = 0.7 * random.standard_normal(250) + random.standard_normal((3_001, 250))
+    matrix = np.vstack([moves, moves[:200] + 0.4 * random.standard_normal((200, 250))])
+    tables, left = HashTables.sized_for(len(matrix), 0.9, 1e-3, TILE_SIZE), np.arange(0, len(matrix), blocks)
+    signatures = vectors.hyperplane_signatures(matrix, correlation.SIGNATURE_BITS, tables.seed)
+    search = signatures, left, left if blocks == 1 else left[1:] - 1, tables.places(), tables.max_distance
+    expected = vectors.candidate_roots(*search)
+
+    monkeypatch.setattr(vectors, "_close_pairs", compared := Mock(wraps=vectors._close_pairs))
+    roots = vectors.candidate_roots(*search, tables.max_head_distance)
+    assert np.array_equal(roots, expected) and np.array_equal(roots[-200:], np.arange(200))
+    in_buckets = compared.call_args_list[vectors._CROWD_TABLES :]
+    pairs = [(call.args[0].shape == signatures.shape, len(call.args[1])) for call in in_buckets]
+    assert sum(count for whole, count in pairs if whole) < sum(count for _, count in pairs) / 50
+
+
+def test_the_heads_lose_a_thousandth_of_what_may_be_missed():
+    tables = HashTables.sized_for(3_000, 0.9, 0.5, TILE_SIZE)
+    one, across = np.linalg.qr(np.random.default_rng(1).standard_normal((20_000, 250, 2)))[0].transpose(2, 0, 1)
+    pair = one, 0.9 * one + math.sqrt(1 - 0.9**2) * across
+    signatures = [vectors.hyperplane_signatures(side, correlation.SIGNATURE_BITS, tables.seed) for side in pair]
+    distances = np.bitwise_count(np.bitwise_xor(*signatures).view(np.uint64))[:, : vectors.HEAD_WORDS].sum(axis=1)
+    assert 0 < np.mean(distances > tables.max_head_distance) < 2 * 0.5 / 1_000
+
+
+@pytest.mark.parametrize("code_bits", [3, 50])
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_bucket_mates_are_listed_once_unless_they_are_connected(monkeypatch, blocks, code_bits):
+    monkeypatch.setattr(vectors, "_LISTED_PAIRS", 100)
+    codes, roots, sides = np.random.default_rng(6).integers([[8], [100], [2]], size=(3, 200))
+    rows, mates = vectors._bucket_mates(codes << (code_bits - 3), roots, None if blocks == 1 else sides == 1)
+    listed = np.sort(rows[np.concatenate(list(mates), axis=1)], axis=0).T
+    wanted = (codes[:, None] == codes) & (roots[:, None] != roots) & ((sides[:, None] != sides) | (blocks == 1))
+    assert sorted(listed.tolist()) == np.argwhere(np.triu(wanted)).tolist()
+
+
+def test_profiles_come_from_packed_weeks_and_the_last_close_before_them(frame, monkeypatch):
+    monkeypatch.setattr("closebook.operators.profiles.checkpoint_counted", lambda rows: (rows, rows.count()))
+    days = weekdays_between("2025-01-08", "2025-01-13")
+    closes = dict(zip(days, [102.0, 51.0, 51.0, 53.55]))
+    earlier = {
+        "NEW": {},
+        "PAUSED": {date(2023, 5, 1): 7.0, date(2024, 6, 1): 100.0},
+        "SAME WEEK": {date(2025, 1, 3): 7.0, date(2025, 1, 6): 100.0},
+    }
+    rows = [row for ticker, before in earlier.items() for row in price_rows(ticker, before | closes)]
+    rows += price_rows("ENDED", earlier["PAUSED"]) + price_rows("FROZEN", dict.fromkeys(days, 5.0))
+    tables = frame("daily_prices", rows), frame("trading_days", calendar_rows(days))
+    profiles = return_profiles(*tables, Period(days[0], days[-1]), min_returns=3)
+
+    found = dict(profiles.rows.collect())
+    assert found.keys() == earlier.keys()
+    for ticker, before in earlier.items():
+        values = np.array([0.02 if before else 0, -0.1, 0, 0.05])
+        assert np.allclose(found[ticker], (values - values.mean()) / np.linalg.norm(values - values.mean()))
+    assert "Window" not in plan_of(profiles.rows) and "Generate" not in plan_of(profiles.rows)
+    assert return_profiles(*tables, Period(date(2025, 1, 11), date(2025, 1, 12)), min_returns=0).count == 0
