@@ -1,9 +1,17 @@
 """Parquet tables, and the declared schemas of the input tables. Nothing is ever inferred from the data."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.sources.folders import input_bytes
 from closebook.sources.versions import MARK_FINISHED, current_files, next_version
 
+# A task reads about this much of the price files, two or three million rows, or else one whole row group.
+PRICE_SCAN_BYTES = 8_000_000
+
+SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
 SCHEMAS = {
     "companies": "company_name string, symbol string",
     "daily_prices": "symbol string, requested_symbol string, trade_date date, close_price double",
@@ -36,7 +44,27 @@ SCHEMAS = {
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet file, folder or saved table with the schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(current_files(spark, path))
+    files = current_files(spark, path)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(files)
+    return _in_tasks_of(PRICE_SCAN_BYTES, rows, files) if name == "daily_prices" else rows
+
+
+def _in_tasks_of(task_bytes: int, rows: DataFrame, files: str) -> DataFrame:
+    """The ``rows`` of Parquet ``files``, read in a number of tasks that grows with them.
+
+    Left to itself, Spark gives a task up to 128 MB. That is forty million prices, and a task that packs
+    them into weeks holds them all.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(input_bytes(rows) / task_bytes)
+    if tasks <= int(spark.conf.get(SCAN_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism):
+        return rows
+    # Files are split by the settings of the session that opens them, and the caller's must stay as they are.
+    reader = spark.newSession()
+    for setting in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(*setting)
+    reader.conf.set(SCAN_TASKS_SETTING, tasks)
+    # The union belongs to the caller's session, and its empty side drops out of the plan.
+    return rows.limit(0).union(reader.read.schema(rows.schema).parquet(files))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

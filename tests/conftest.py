@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            # Shuffles are measured from the record of stages, which loses even recent ones once it is full.
+            "spark.ui.retainedStages": "100000",
             # Thousands of tiny jobs end before the optimising compiler could pay for itself.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
