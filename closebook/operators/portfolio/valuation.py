portfolio_daily_value: value portfolios in one slim shuffle

Symptom: portfolio_daily_value wrote 623 MB of shuffle and read 756 MB for 0.05 GB of input.
Evidence: Price steps took 195 MB to reach the valuing tasks, and the daily sums then moved twice more, 68 and 65 MB, although nearly all were already complete.
Fix: Keep a portfolio whole in its block and finish its sums, running values and risk there; the steps travel as session offsets and 18-digit decimals where those are exact. Books with a list of over 50,000 tickers still spread it over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2053 -> 1504 s, shuffle 8.16 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 39 -> 10 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 8663 -> 7307 s, shuffle 57.22 -> 31.96 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 369 -> 388 MB; with hot keys, at 1 GB of input CPU 1843 -> 1719 s, shuffle 9.62 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,6 +1,6 @@
 """The value of every portfolio's shares on each trading day of its period, and the risk that shows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.arrays import successive
@@ -10,12 +10,20 @@ from closebook.operators.bars import so_far
 from closebook.operators.calendar import TradingCalendar
 from closebook.operators.portfolio.book import PortfolioBook
 
-# A portfolio's holdings stay together in bundles of this many, so that a long list is spread over tasks.
+# In a book with long lists, holdings stay together in bundles of this many, so that such a list is spread over tasks.
 BUNDLE_SIZE = 256
 
 # A task values a block of bundles with about this many holdings at most.
 BLOCK_SIZE = 200_000
 
+# A task with whole portfolios holds their days three times: as partial sums, as sums and sorted.
+# Its block is this many times smaller, so that it still needs less memory than a block of bundles.
+WHOLE_BLOCK_DIVISOR = 5
+
+# Spark stores a decimal of up to 18 digits as one long, in half the room that money takes in an array.
+SHORT_MONEY = "decimal(18, 4)"
+SHORT_MONEY_LIMIT = 1e14
+
 
 def daily_values(book: PortfolioBook, trading_days: DataFrame) -> DataFrame:
     """``holdings_value`` at the latest closes of the period, without cash, and how far it is ``below_peak``."""
@@ -30,53 +38,53 @@ def daily_values(book: PortfolioBook, trading_days: DataFrame) -> DataFrame:
 
 def values_at_risk(book: PortfolioBook, trading_days: DataFrame, one_day_in: int = 20) -> DataFrame:
     """The daily loss reached on ``one_day_in`` so many days, and the mean loss over those days."""
-    per_portfolio = Window.partitionBy("portfolio_id")
+    per_portfolio = Window.partitionBy(*_portfolio_keys(book))
     standing = {
         "place": F.row_number().over(per_portfolio.orderBy("change")),
+        "worst_total": F.sum("change").over(so_far(per_portfolio.orderBy("change"))),
         "change_count": F.count("*").over(per_portfolio),
     }
     return (
         _session_values(book, TradingCalendar.load(trading_days))
         .where("session > first_session")
-        .selectExpr("portfolio_id", "IF(session = changed_in, change, 0) AS change")
         .withColumns(standing)
-        .where(F.col("place") <= F.ceil(F.col("change_count") / one_day_in))
-        .groupBy("portfolio_id", "change_count")
-        .agg(
-            money(-F.max("change")).alias("value_at_risk"),
-            F.expr("double(-sum(change)) / count(*) AS expected_shortfall"),
+        .where(F.col("place") == F.ceil(F.col("change_count") / one_day_in))
+        .select(
+            "portfolio_id",
+            "change_count",
+            money(-F.col("change")).alias("value_at_risk"),
+            F.expr("double(-worst_total) / place AS expected_shortfall"),
         )
     )
 
 
 def _session_values(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
-    """One row per portfolio and session, with the latest ``change`` and the session it was ``changed_in``."""
-    by_session = Window.partitionBy("portfolio_id").orderBy("changed_in")
-    running = {
-        "holdings_value": money(F.sum("change").over(so_far(by_session))),
-        "first_session": F.min("changed_in").over(so_far(by_session)),
-        "stands_until": F.coalesce(F.lead("changed_in").over(by_session) - 1, "last_session"),
-    }
+    """One row per portfolio and session, with its ``change``, the ``holdings_value`` after it and the ``peak``."""
+    until_now = so_far(Window.partitionBy(*_portfolio_keys(book)).orderBy("session"))
     return (
         _value_changes(book, calendar)
-        .withColumns(running)
-        .withColumn("peak", F.max("holdings_value").over(so_far(by_session)))
-        .withColumn("session", F.explode(F.sequence("changed_in", "stands_until")))
+        .withColumn("holdings_value", money(F.sum("change").over(until_now)))
+        .withColumn("peak", F.max("holdings_value").over(until_now))
     )
 
 
 def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
-    """``change`` in value per portfolio and session that has one; the first is the cost of all shares.
+    """``change`` in value per portfolio and session; that of the ``first_session`` is the value of all shares.
 
-    Working with changes needs no filling of days without a bar. A ticker's steps cross the network once
-    for each block that holds it, not once for each holding, and only for the days that block needs. The
-    row per holding and day is summed away in the task that makes it.
+    A ticker's steps cross the network once for each block that holds it, not once for each holding, and
+    only for the days that block needs. The row per holding and bar is summed away in the task that makes it.
+    One holding of each portfolio also fills the sessions between its bars with zeros, so that none is missing.
     """
     period = named(first_session=calendar.next_session("start_date"), last_session=calendar.last_session("end_date"))
-    block_count = max(book.prices.sparkSession.sparkContext.defaultParallelism, book.member_bound // BLOCK_SIZE + 1)
-    block = F.pmod(F.xxhash64("portfolio_id", F.floor(F.col("turn") / BUNDLE_SIZE)), block_count).cast("int")
-    holder = F.struct("portfolio_id", "shares", "start_close", "first_bar", "last_bar", "first_session", "last_session")
-    needed = {path: F.expr(f"slice({path}, earliest + 1, latest - earliest + 1)") for path in ("sessions", "steps")}
+    block, block_count = _blocks(book)
+    fills_gaps = F.expr("turn = 0 AS fills_gaps")
+    holder = F.struct(
+        "portfolio_id", "shares", "start_close", "first_bar", "last_bar", "first_session", "last_session", fills_gaps
+    )
+    paths = "offsets", "short_steps", "long_steps"
+    needed = {path: F.expr(f"slice({path}, earliest + 1, latest - earliest + 1)") for path in paths}
+    step = "coalesce(short_steps[bar - earliest], long_steps[bar - earliest])"
+    stands_until = "IF(bar = last_bar, last_session, greatest(changed_in, bar + offsets[bar + 1 - earliest]))"
     return (
         book.holdings("first_bar", "last_bar", *period)
         .groupBy("requested_symbol", block.alias("block"))
@@ -84,18 +92,44 @@ def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
         .join(_price_steps(book.histories, calendar).hint("merge"), "requested_symbol")
         .withColumns(needed)
         .repartitionById(block_count, "block")
-        .selectExpr("earliest", *needed, "inline_outer(holders)")
+        .selectExpr("block", "earliest", *needed, "inline_outer(holders)")
         .withColumn("bar", F.explode(F.sequence("first_bar", "last_bar")))
-        .withColumn("changed_in", F.expr("IF(bar = first_bar, first_session, sessions[bar - earliest])"))
+        .withColumn("changed_in", F.expr("IF(bar = first_bar, first_session, bar + offsets[bar - earliest])"))
         .where("changed_in <= last_session")
-        .groupBy("portfolio_id", "last_session", "changed_in")
-        .agg(F.expr("sum(shares * IF(bar = first_bar, start_close, steps[bar - earliest])) AS change"))
+        .withColumn("step", F.expr(f"IF(bar = first_bar, start_close, {step})"))
+        .withColumn("session", F.expr(f"explode(sequence(changed_in, IF(fills_gaps, {stands_until}, changed_in)))"))
+        .groupBy(*_portfolio_keys(book), "first_session", "session")
+        .agg(F.expr("sum(shares * IF(session = changed_in, step, 0)) AS change"))
     )
 
 
+def _blocks(book: PortfolioBook) -> tuple[Column, int]:
+    """A holding's block, and the number of blocks. Portfolios stay whole unless the book has long lists."""
+    count = max(book.prices.sparkSession.sparkContext.defaultParallelism, book.member_bound // BLOCK_SIZE + 1)
+    if book.long_lists:
+        dealt_by = F.xxhash64("portfolio_id", F.floor(F.col("turn") / BUNDLE_SIZE))
+    else:
+        dealt_by = F.xxhash64("portfolio_id")
+        count *= WHOLE_BLOCK_DIVISOR
+    return F.pmod(dealt_by, count).cast("int"), count
+
+
+def _portfolio_keys(book: PortfolioBook) -> list[str]:
+    """What to group a portfolio's rows by. Naming the block of a whole one tells Spark that they need not move."""
+    return ["portfolio_id"] if book.long_lists else ["portfolio_id", "block"]
+
+
 def _price_steps(histories: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """For each bar of a history, the first session that knows it and its price's step from the bar before."""
+    """For each bar of a history, the first session that knows it and its price's step from the bar before.
+
+    Sessions are given as ``offsets`` from the bar's index, which change only at gaps and so compress well.
+    A ticker has ``short_steps`` if all its prices fit ``SHORT_MONEY``, and ``long_steps`` otherwise.
+    """
     steps = successive("prices", lambda previous, price: money(price - previous))
-    return histories.withColumn("prices", F.transform("closes", share_price)).select(
-        "requested_symbol", *named(sessions=F.transform("days", calendar.next_session), steps=steps)
+    is_short = F.array_max("closes") < SHORT_MONEY_LIMIT
+    paths = named(
+        offsets=F.transform("days", lambda day, bar: calendar.next_session(day) - bar),
+        short_steps=F.when(is_short, steps.cast(f"array<{SHORT_MONEY}>")),
+        long_steps=F.when(~is_short, steps),
     )
+    return histories.withColumn("prices", F.transform("closes", share_price)).select("requested_symbol", *paths)
