portfolio_value_at_risk: shuffle less of the price histories

Symptom: portfolio_value_at_risk wrote 623 MB of shuffle and read 756 MB for 0.05 GB of input, measured before the previous commit.
Evidence: Gathering each ticker's history took two shuffles of 117 and 133 MB, the second read twice, with each week's last bar carried beside the closes it follows from. A ticker on over 50,000 lists made all histories move a third time.
Fix: Shape the weeks for their join before they are gathered: leave the last bar out until afterwards, and copy a popular ticker's weeks at that point, so that its salted joins need no further shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1952 -> 1561 s, shuffle 8.16 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 706 -> 268 MB; at 6 GB of input CPU 9034 -> 7465 s, shuffle 57.22 -> 31.96 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 504 -> 388 MB; with hot keys, at 1 GB of input CPU 1816 -> 1858 s, shuffle 9.62 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 706 -> 436 MB.

@@ -56,15 +56,18 @@ class HotKeys:
         """An inner or left join on the keys in which each hot key is salted over several tasks.
 
         The hot rows of ``skewed`` are dealt out by the column ``spread_by``, and only their
-        partners in ``lookup`` are copied.
+        partners in ``lookup`` are copied, unless it comes from rows that were ``copied`` already.
         """
         if not self:
             return skewed.join(lookup, self.keys, how)
-        salts = F.least(F.coalesce("ways", F.lit(1)), F.lit(MAX_SALTS))
-        salted = self._with(skewed, "salt", F.pmod(F.xxhash64(spread_by), salts))
-        copied = self._with(lookup, "salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = self._with(skewed, "salt", F.pmod(F.xxhash64(spread_by), _salt_count()))
+        copied = lookup if "salt" in lookup.columns else self.copied(lookup)
         return salted.join(copied.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
+    def copied(self, lookup: DataFrame) -> DataFrame:
+        """Each row once for every ``salt`` of its key. Copying before a shuffle saves ``join`` another one."""
+        return self._with(lookup, "salt", F.explode(F.sequence(F.lit(0), _salt_count() - 1)))
+
     def dealt(self, rows: DataFrame, spread_by: Sequence[str], name: str) -> DataFrame:
         """Add a column ``name`` that cuts each hot key into parts that fit a task; 0 for other keys."""
         if not self:
@@ -73,3 +76,7 @@ class HotKeys:
 
     def _with(self, rows: DataFrame, name: str, column: Column) -> DataFrame:
         return rows.join(self.ways, self.keys, "left").withColumn(name, column).drop("ways")
+
+
+def _salt_count() -> Column:
+    return F.least(F.coalesce("ways", F.lit(1)), F.lit(MAX_SALTS))

@@ -111,16 +111,16 @@ def unpack_weeks(weeks: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def spread_by_ticker(weeks: DataFrame) -> DataFrame:
+def spread_by_ticker(weeks: DataFrame, *other_keys: str) -> DataFrame:
     """Bring each ticker's weeks together, in a number of tasks that grows with the files they come from.
 
     Left to itself, Spark fills a task by the compressed size of the packed rows, and their bars then
     take ten times as much memory.
     """
     if not (size := input_bytes(weeks)):
-        return weeks.repartition("requested_symbol")
+        return weeks.repartition("requested_symbol", *other_keys)
     cores = weeks.sparkSession.sparkContext.defaultParallelism
-    return weeks.repartition(max(math.ceil(size / TASK_BYTES), cores), "requested_symbol")
+    return weeks.repartition(max(math.ceil(size / TASK_BYTES), cores), "requested_symbol", *other_keys)
 
 
 def _in_ticker_order(weeks: DataFrame) -> DataFrame:

@@ -6,25 +6,35 @@ Such a row has at most one entry per calendar day, so it stays small however lar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.distributed.skew import HotKeys
 from closebook.functions.arrays import count_at_most, successive
 from closebook.functions.columns import ColumnOrName
 from closebook.functions.prices import relative_change
-from closebook.operators.bars import packed_weeks, spread_by_ticker, traded_days
+from closebook.operators.bars import close_on, packed_weeks, spread_by_ticker, traded_days
 
 
-def price_histories(prices: DataFrame) -> DataFrame:
+def price_histories(prices: DataFrame, hot_tickers: HotKeys | None = None) -> DataFrame:
     """One row per ticker.
 
     ``days`` and ``closes`` hold its bars in date order. ``week_days`` and ``week_closes`` hold only
     the last bar of each week, and ``week_returns`` its change since the week before.
+
+    With ``hot_tickers`` there is a row per ticker and ``salt``, made in the task where their join needs it.
     """
+    # A week's last bar follows from its closes, so it is worked out after the shuffles, not carried through them.
+    weeks, salt = packed_weeks(prices).drop("week_end", "week_close"), []
+    if hot_tickers:
+        weeks, salt = hot_tickers.copied(weeks), ["salt"]
     return (
-        spread_by_ticker(packed_weeks(prices))
+        spread_by_ticker(weeks, *salt)
         .withColumn("days", traded_days())
-        .groupBy("requested_symbol")
+        .withColumn("week_end", F.array_max("days"))
+        .withColumn("week_close", close_on("week_end"))
+        .groupBy("requested_symbol", *salt)
         .agg(F.sort_array(F.collect_list(F.struct("week_end", "week_close", "days", "closes"))).alias("weeks"))
         .selectExpr(
             "requested_symbol",
+            *salt,
             "array_compact(flatten(weeks.days)) AS days",
             "array_compact(flatten(weeks.closes)) AS closes",
             "weeks.week_end AS week_days",

@@ -51,7 +51,7 @@ class PortfolioBook:
         prices = self.prices.where(F.col("trade_date").between(first, last))
         if self._held_tickers is not None:
             prices = prices.join(F.broadcast(self._held_tickers), "requested_symbol", "left_semi")
-        return price_histories(prices)
+        return price_histories(prices, self.popular_tickers)
 
     def terms(self, leftover_strategy: str | None = None) -> DataFrame:
         """Each portfolio's settings; ``leftover_strategy`` overrides the portfolios' own."""

@@ -85,11 +85,13 @@ def _value_changes(book: PortfolioBook, calendar: TradingCalendar) -> DataFrame:
     needed = {path: F.expr(f"slice({path}, earliest + 1, latest - earliest + 1)") for path in paths}
     step = "coalesce(short_steps[bar - earliest], long_steps[bar - earliest])"
     stands_until = "IF(bar = last_bar, last_session, greatest(changed_in, bar + offsets[bar + 1 - earliest]))"
-    return (
+    held = (
         book.holdings("first_bar", "last_bar", *period)
         .groupBy("requested_symbol", block.alias("block"))
         .agg(*named(holders=F.collect_list(holder), earliest=F.min("first_bar"), latest=F.max("last_bar")))
-        .join(_price_steps(book.histories, calendar).hint("merge"), "requested_symbol")
+    )
+    return (
+        book.popular_tickers.join(held, _price_steps(book.histories, calendar).hint("merge"), spread_by="block")
         .withColumns(needed)
         .repartitionById(block_count, "block")
         .selectExpr("block", "earliest", *needed, "inline_outer(holders)")
@@ -120,16 +122,16 @@ def _portfolio_keys(book: PortfolioBook) -> list[str]:
 
 
 def _price_steps(histories: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """For each bar of a history, the first session that knows it and its price's step from the bar before.
+    """Add, for each bar of a history, the first session that knows it and its price's step from the bar before.
 
     Sessions are given as ``offsets`` from the bar's index, which change only at gaps and so compress well.
     A ticker has ``short_steps`` if all its prices fit ``SHORT_MONEY``, and ``long_steps`` otherwise.
     """
     steps = successive("prices", lambda previous, price: money(price - previous))
     is_short = F.array_max("closes") < SHORT_MONEY_LIMIT
-    paths = named(
-        offsets=F.transform("days", lambda day, bar: calendar.next_session(day) - bar),
-        short_steps=F.when(is_short, steps.cast(f"array<{SHORT_MONEY}>")),
-        long_steps=F.when(~is_short, steps),
-    )
-    return histories.withColumn("prices", F.transform("closes", share_price)).select("requested_symbol", *paths)
+    paths = {
+        "offsets": F.transform("days", lambda day, bar: calendar.next_session(day) - bar),
+        "short_steps": F.when(is_short, steps.cast(f"array<{SHORT_MONEY}>")),
+        "long_steps": F.when(~is_short, steps),
+    }
+    return histories.withColumn("prices", F.transform("closes", share_price)).withColumns(paths)

@@ -1,16 +1,19 @@
 """Daily values and their risk: what they move between tasks, and their results on odd rows."""
 
+import re
 from decimal import Decimal
+from random import Random
 
 import pytest
 
 from closebook.defaults import CHEAPEST_FIRST
 from closebook.distributed.skew import GROUP_LIMIT
+from closebook.operators.histories import price_histories
 from closebook.operators.portfolio.book import PortfolioBook
 from closebook.operators.portfolio.valuation import daily_values, values_at_risk
 from tests.building import calendar_rows, day, price_rows, weekdays_between
-from tests.comparing import assert_same_rows
-from tests.measuring import shuffled_rows
+from tests.comparing import assert_same_rows, plan_of
+from tests.measuring import shuffled_bytes, shuffled_rows
 
 DAYS = weekdays_between("2025-01-06", "2025-12-31")
 
@@ -41,7 +44,30 @@ def test_the_days_of_a_portfolio_stay_in_the_task_that_sums_them(spark, book_of,
     assert len(rows) == row_count
 
 
-@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 1], ids=["whole", "bundled"])
+def test_the_last_bar_of_a_week_is_not_shuffled_beside_its_closes(frame):
+    closes = {"2025-01-06": 1, "2025-01-08": 2, "2025-01-10": None, "2025-01-13": 3, "2025-01-19": 4}
+    histories = price_histories(frame("daily_prices", 2 * price_rows("A", closes)))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(histories))
+    assert [columns.count("#") for columns in shuffled] == [2 + 7, 2 + 1]
+    assert histories.select("week_days", "week_closes").collect() == [([day("2025-01-08"), day("2025-01-19")], [2, 4])]
+
+
+def test_a_popular_ticker_does_not_make_all_histories_move_again(spark, book_of, trading_days):
+    random, numbers = Random(1), range(200)
+    closes = {f"T{number}": {when: random.uniform(10, 10.01) for when in DAYS} for number in numbers}
+    prices = [row for ticker in closes for row in price_rows(ticker, closes[ticker])]
+    periods = [(number, "2025-01-01", "2025-12-31") for number in numbers]
+    members = [(number, ticker) for number in numbers for ticker in ("T0", f"T{number}")]
+    plain, salted = (book_of(prices, periods, members, group_limit) for group_limit in (GROUP_LIMIT, 50))
+    assert salted.popular_tickers and not plain.popular_tickers
+
+    risks = [values_at_risk(book, trading_days) for book in (plain, salted)]
+    plain_bytes, salted_bytes = (shuffled_bytes(spark, risk.collect) for risk in risks)
+    assert salted_bytes < 1.1 * plain_bytes
+    assert_same_rows(*(risk.collect() for risk in risks))
+
+
+@pytest.mark.parametrize("group_limit", [GROUP_LIMIT, 2, 1], ids=["whole", "salted", "bundled"])
 def test_gaps_weekends_repeats_and_nulls_leave_one_value_per_session(book_of, trading_days, group_limit):
     prices = [
         *2 * price_rows("GAPS", {"2025-01-07": 10, "2025-01-09": 8, "2025-01-11": 30, "2025-01-12": 9}),
