refresh_ticker_gains: stop searching the history for updates

Symptom: refresh_ticker_gains read 169.4 million rows for 15.5 million prices and 1.4 million updates.
Evidence: Each of its three batches scanned the 13.4 million stored bars three times. Two of those scans looked for earlier updates, which the starting history never holds, with a timestamp filter that skipped no rows.
Fix: Look for earlier updates only in batches and folded snapshots, so that a batch reads the starting history at most once, to replace a withdrawn first or last bar.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 1336 s, shuffle 3.98 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.03 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 275 -> 275 MB; at 6 GB of input CPU 5207 -> 4942 s, shuffle 24.52 -> 23.59 GB, spill 0.00 -> 0.00 GB, read 47.20 -> 30.50 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 1297 -> 1132 s, shuffle 3.69 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 4.95 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 275 -> 275 MB.

@@ -249,21 +249,28 @@ class VersionedTable(BatchTable):
     def _standing(self, before: int | None, load: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
         snapshot, batches = self._parts(before)
         changes = load(batches)
+        newest = self._newest(changes) if len(batches) > 1 else changes
         if not snapshot:
-            return self._newest(changes) if len(batches) > 1 else changes
+            return newest
         folded, has_version = load(snapshot), self._has_version()
-        untouched = folded.where(~has_version).join(changes, self.keys, "left_anti")
-        return self._newest(folded.where(has_version).union(changes)).unionByName(untouched)
+        if self._may_hold_versions(snapshot):
+            newest = self._newest(folded.where(has_version).union(changes))
+        return newest.unionByName(folded.where(~has_version).join(changes, self.keys, "left_anti"))
 
     def touched_by(self, batch_id: int, among: Column | str) -> DataFrame:
         """The rows that stand after a batch for the keys it mentions, searched ``among`` those that meet a filter."""
         snapshot, batches = self._parts(before=batch_id)
         batch = self.batch(batch_id).where(among)
-        if not snapshot and not batches:
+        folders = snapshot + batches if self._may_hold_versions(snapshot) else batches
+        if not folders:
             return batch
-        earlier = self._load(snapshot + batches).where(self._has_version()).where(among)
+        earlier = self._load(folders).where(self._has_version()).where(among)
         return self._newest(batch.unionByName(earlier.join(batch, self.keys, "left_semi")))
 
+    def _may_hold_versions(self, snapshot: Sequence[str]) -> bool:
+        """False for the rows the table starts from. Filtering by a timestamp would read them all to find none."""
+        return any(folder != self._folder(_SNAPSHOT, 0) for folder in snapshot)
+
     def _snapshot_order(self) -> list[Column | str]:
         """Rows without a version lie apart, so that a search among the others skips them."""
         return [self._has_version(), *self.keys]

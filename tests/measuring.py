@@ -17,6 +17,11 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], Any]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
 
 
+def scanned_rows(spark: SparkSession, work: Callable[[], Any]) -> int:
+    """The rows that those jobs read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
 def _stages_of(spark: SparkSession, work: Callable[[], Any]) -> list[Any]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

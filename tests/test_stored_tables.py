@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from closebook.sources import stored
 from closebook.sources.stored import BatchTable, KeyedTable, OnceOnlyTable, VersionedTable
 from closebook.streaming.gains import RefreshedGains
-from tests.building import day, instant
-from tests.measuring import shuffled_bytes
+from tests.building import day, days_between, instant, price_rows
+from tests.measuring import scanned_rows, shuffled_bytes
 
 NAMED = "name string, value int"
 VERSIONED = "name string, value int, version int"
@@ -107,3 +107,32 @@ def test_withdrawn_ends_are_replaced_without_shuffling_the_bars_of_other_tickers
     assert shuffled_bytes(session, lambda: job.apply(withdrawals, 0)) < 2_000_000
     moved = job.result().where("start_date != '2025-01-01'").select("requested_symbol", "start_date")
     assert dict(moved.collect()) == {f"T{n}": day("2025-01-02") for n in range(lost)}
+
+
+def test_the_history_is_read_only_to_replace_a_withdrawn_end_and_then_once(spark, frame, tmp_path):
+    closes = dict.fromkeys(days_between("2025-01-01", "2025-12-31"), 10.0)
+    job, published = RefreshedGains(spark, str(tmp_path)), instant("2026-01-05T12:00")
+    job.load_history(frame("daily_prices", price_rows("A", closes)))
+    correction = frame("price_updates", [(1, "A", day("2025-12-31"), 15.0, False, published)])
+    withdrawal = frame("price_updates", [(2, "A", day("2025-01-01"), None, True, published)])
+
+    assert scanned_rows(spark, lambda: job.apply(correction, 0)) < len(closes)
+    assert scanned_rows(spark, lambda: job.apply(withdrawal, 1)) < 2 * len(closes)
+    assert job.result().collect() == [("A", day("2025-01-02"), 10, day("2025-12-31"), 15, 0.5, 0)]
+
+
+@pytest.mark.parametrize("fold_every", [stored.FOLD_EVERY, 2])
+def test_null_keys_null_versions_copies_and_empty_batches_are_merged(spark, frame, tmp_path, monkeypatch, fold_every):
+    monkeypatch.setattr(stored, "FOLD_EVERY", fold_every)
+    table = VersionedTable(spark, str(tmp_path), VERSIONED, ["name"], ["version"])
+    start = {("a", 0, None), ("b", 0, None), ("c", 0, None), (None, 0, None)}
+    table.initialise(frame(VERSIONED, list(start)))
+    assert set(table.read().collect()) == start
+
+    first = {("a", 1, 5), ("b", 1, None)}
+    for batch_id, rows in enumerate([2 * list(first), [], [("a", 2, 4), ("a", 1, 5)]]):
+        table.merge(batch_id, frame(VERSIONED, rows))
+        standing = table.read().collect()
+        assert len(standing) == 4 and set(standing) == {*first, ("c", 0, None), (None, 0, None)}
+    touched = [sorted(table.touched_by(batch_id, "true").collect()) for batch_id in range(3)]
+    assert touched == [sorted(first), [], [("a", 1, 5)]]
